@@ -1,0 +1,31 @@
+"""Which runs have a link graph that fits into one task.
+
+A crawl of many sites is mostly small graphs and a few huge ones. Iterating over all of them by
+joins would shuffle the small ones again in every iteration. So graph operators measure each run:
+a small one is solved in a single task after one shuffle, and only large ones iterate by joins.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from doctriage.operators.joins import lookup_join
+
+# The most link data that one task is given to hold in memory.
+TASK_BYTES = 128 * 1024 * 1024
+
+_BYTES_PER_LINK = 100
+
+
+def link_bytes() -> Column:
+    """The aggregate size of rows that hold a ``from_page`` and a ``url``."""
+    return F.sum(F.octet_length(F.concat_ws("", "from_page", "url")) + _BYTES_PER_LINK)
+
+
+def of_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:
+    return lookup_join(rows, runs.select("run_id"), ["run_id"], "semi")
+
+
+def of_other_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:
+    return lookup_join(rows, runs.select("run_id"), ["run_id"], "anti")

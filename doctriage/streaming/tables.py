@@ -1,0 +1,67 @@
+"""Stored tables that micro-batches add to. Writing the same batch twice counts once."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from doctriage.sources.tables import Table
+
+# A keyed table folds its changes into a new snapshot after this many batches.
+BATCHES_PER_SNAPSHOT = 50
+
+
+def _read(spark: SparkSession, folders: Iterable[str], schema: StructType | str) -> DataFrame:
+    folders = list(folders)
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*folders)
+
+
+class AppendTable:
+    """A Parquet table that is the union of one published version per micro-batch."""
+
+    def __init__(self, spark: SparkSession, location: str, schema: StructType | str) -> None:
+        self._batches = Table(spark, f"{location}/batches")
+        self._schema = schema
+
+    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store a batch and read it back."""
+        return self._batches.publish(rows, version=batch_id)
+
+    def read(self) -> DataFrame:
+        return _read(self._batches.spark, self._batches.versions().values(), self._schema)
+
+
+class KeyedTable:
+    """A table with one row per key, into which micro-batches are upserted.
+
+    ``merge`` reduces rows to one per key, and must give the same answer in any order and grouping.
+    A batch stores only its own rows, so its cost does not grow with the table. Reading merges the
+    last snapshot with the batches since.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: StructType | str,
+        merge: Callable[[DataFrame], DataFrame],
+    ) -> None:
+        self._changes = Table(spark, f"{location}/changes")
+        self._snapshots = Table(spark, f"{location}/snapshots")
+        self._schema = schema
+        self._merge = merge
+
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        self._changes.publish(self._merge(rows), version=batch_id)
+        if (batch_id + 1) % BATCHES_PER_SNAPSHOT == 0:
+            self._snapshots.publish(self.read(), version=batch_id)
+
+    def read(self) -> DataFrame:
+        folded, snapshot = self._snapshots.current() or (-1, None)
+        parts = list(filter(None, [snapshot, *self._changes.versions(folded + 1).values()]))
+        rows = _read(self._changes.spark, parts, self._schema)
+        return self._merge(rows) if len(parts) > 1 else rows
