@@ -1 +1 @@
-"""Column expressions. All but the PDF reader run inside the JVM."""
+"""Column expressions. They run inside the JVM, except for inflating a compressed PDF stream."""

@@ -13,6 +13,7 @@ from html.entities import html5
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from doctriage.functions import text
 from doctriage.functions.binding import let
 
 _SPACE = "\t\n\f\r "
@@ -51,11 +52,6 @@ _NEXT_LINK = (
 _ENTITY_OR_TEXT = "&#[xX][0-9A-Fa-f]++;?|&#[0-9]++;?|&[A-Za-z0-9]*+[;=]?|[^&]++"
 _NAMED_ENTITIES = json.dumps({f"&{name}": value for name, value in html5.items()})
 
-# Browsers read the code points 128 to 159 as Windows-1252 wherever that code page defines them.
-_WINDOWS_1252 = {
-    chr(code): bytes([code]).decode("cp1252", "ignore") or chr(code) for code in range(128, 160)
-}
-
 
 def hrefs(html: Column) -> Column:
     """The decoded and trimmed ``href`` of each ``<a>`` start tag, in page order."""
@@ -90,9 +86,5 @@ def _code_point(entity: Column) -> Column:
 def _character(code: Column) -> Column:
     is_character = code.between(1, 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
     with_byte_order_mark = F.unhex(F.concat(F.lit("0000FEFF"), F.lpad(F.hex(code), 8, "0")))
-    character = F.translate(
-        F.decode(with_byte_order_mark, "UTF-32"),
-        "".join(_WINDOWS_1252),
-        "".join(_WINDOWS_1252.values()),
-    )
+    character = text.as_windows_1252(F.decode(with_byte_order_mark, "UTF-32"))
     return F.when(is_character, character).otherwise("\N{REPLACEMENT CHARACTER}")

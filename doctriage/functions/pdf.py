@@ -1,220 +1,174 @@
-"""The text, page count and fillable flag of one PDF file. Spark has no function for this.
+"""The pieces of a PDF file: its numbered objects, their entries, and the text a stream shows.
 
-It reads plain and deflated page content, object streams and Unicode maps of fonts. It does not
-decrypt, lay out columns or recognise scanned text; ``extract_text`` accepts another reader for that.
+Bytes are handled as Latin-1 text, one character each, so that Spark's patterns apply to them.
 """
 
 from __future__ import annotations
 
-import re
 import zlib
-from collections.abc import Iterator
-from typing import Any, NamedTuple
+from functools import reduce
 
-# A stream that inflates beyond this is taken for a decompression bomb, and its file is refused.
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from doctriage.functions import text
+from doctriage.functions.binding import let
+
+# A stream that inflates beyond this is taken for a decompression bomb, and counts as unreadable.
 MAX_STREAM_BYTES = 256 * 1024 * 1024
 
-_TOKEN = re.compile(
-    rb"(?P<number>[+-]?(?:\d+\.?\d*|\.\d+))|/(?P<name>[^\s()<>\[\]/%]*)|(?P<open><<|\[)"
-    rb"|(?P<close>>>|\])|<(?P<hex>[\s\dA-Fa-f]*)>|(?P<string>\()|%[^\r\n]*|(?P<word>[A-Za-z*'\"]+)"
+_BYTES = "ISO-8859-1"
+
+_STREAM_START = r"(?<=>>)\s*+stream\r?\n"
+_OBJECT = rf"(?s)(?<!\d)\d++\s++\d++\s++obj.*?(?:{_STREAM_START}.*?(?:endstream|\z)|endobj|\z)"
+_POINTER = r"(?<!\d)(\d{1,18}+)\s++\d++\s++R"
+
+# A string may hold balanced brackets without escapes; the pattern follows them eight deep.
+_STRING = reduce(lambda inner, _: rf"\((?:[^\\()]++|\\.|{inner})*+\)?", range(8), "(?!)")
+_HEX_STRING = r"<[0-9A-Fa-f\s]*+>"
+_NOT_SHOWN = r"%[^\r\n]*+|<<.*?(?:>>|\z)|\bID\s.*?(?:\sEI\b|\z)"
+# Moving on by 0.15 of the font size between two strings, or along the same line, reads as a space.
+_WORD_GAP = r"-(?:\d{4,}+|1[5-9]\d|[2-9]\d\d)(?:\.\d*+)?(?=\s*+[(<])|(?<![\d.])0[.0]*+\s++T[dD]"
+_NEW_LINE = r"(?<![\w/])(?:T[*dDm]|ET)"
+_TEXT_PIECE = (
+    rf"""(?s){_NOT_SHOWN}|((?:{_STRING}|{_HEX_STRING})(?:\s*+['"])?|{_WORD_GAP}|{_NEW_LINE})"""
 )
-_BRACKET = re.compile(rb"(?s)\\.|[()]")
-_ESCAPE = re.compile(rb"(?s)\\(?:([0-7]{1,3})|\r\n?|\n|(.))")
-_ESCAPED = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f"}
-_RAW_DATA_END = {b"stream": re.compile(rb"endstream"), b"ID": re.compile(rb"\sEI\b")}
-
-# Field types that take input: text boxes, buttons and choices. A signature field does not.
-_INPUT_FIELDS = ("Tx", "Btn", "Ch")
-
-# Moving on by this many thousandths of the font size between two strings reads as a space.
-_WORD_GAP = 150
-
-
-class PdfContent(NamedTuple):
-    """``pages`` has the text of every page, or ``None`` for a page that could not be read."""
-
-    pages: list[str | None]
-    fillable: bool
-
-
-class _ObjectNumber(int):
-    """Stands for the object that is stored elsewhere in the file under this number."""
-
-
-def read_pdf(body: bytes) -> PdfContent:
-    """Read every page of a PDF. Raises if the file is damaged beyond single pages, or encrypted."""
-    document = _Document(body[body.index(b"%PDF-") :])
-    catalog = document.get(document.trailer, "Root")
-    nodes = document.tree([catalog["Pages"]], "Resources")
-    pages = [document.page_text(node) for node in nodes if "Kids" not in node]
-    fields = document.tree(document.get(catalog, "AcroForm", "Fields") or [], "FT")
-    return PdfContent(pages, any(field.get("FT") in _INPUT_FIELDS for field in fields))
-
-
-def _operations(data: bytes) -> Iterator[tuple[bytes, list]]:
-    """Each keyword with the values before it. Files, page content and font maps all read so."""
-    nested: list[list] = [[]]
-    position = 0
-    while match := _TOKEN.search(data, position):
-        kind, token, position = match.lastgroup, match[match.lastindex or 0], match.end()
-        if kind == "number":
-            nested[-1].append(float(token))
-        elif kind == "name":
-            nested[-1].append(token.decode("latin-1"))
-        elif kind == "hex":
-            digits = "".join(token.decode().split())
-            nested[-1].append(bytes.fromhex(digits + "0" * (len(digits) % 2)))
-        elif kind == "string":
-            string, position = _string(data, position)
-            nested[-1].append(string)
-        elif kind == "open":
-            nested.append([])
-        elif kind == "close":
-            items = nested.pop()
-            nested[-1].append(items if token == b"]" else dict(zip(items[::2], items[1::2])))
-        elif token == b"R":
-            nested[-1][-2:] = [_ObjectNumber(nested[-1][-2])]
-        elif token in (b"true", b"false", b"null"):
-            nested[-1].append(token == b"true" or None)
-        elif token in _RAW_DATA_END:
-            start, end = position, _RAW_DATA_END[token].search(data, position)
-            position = end.end()
-            if token == b"stream":
-                raw = data[start : end.start()].removeprefix(b"\r").removeprefix(b"\n")
-                nested[-1][-1]["stream"] = raw
-        elif kind == "word":
-            yield token, nested[0]
-            nested = [[]]
-
-
-def _string(data: bytes, start: int) -> tuple[bytes, int]:
-    def unescape(match: re.Match) -> bytes:
-        octal, letter = match.groups(b"")
-        return bytes([int(octal, 8) % 256]) if octal else _ESCAPED.get(letter, letter)
-
-    depth = 1
-    for match in _BRACKET.finditer(data, start):
-        depth += (match[0] == b"(") - (match[0] == b")")
-        if depth == 0:
-            return _ESCAPE.sub(unescape, data[start : match.start()]), match.end()
-    raise ValueError("a string is never closed")
-
-
-class _Document:
-    """The objects of a file, found by reading it through: offset tables are often wrong."""
-
-    def __init__(self, data: bytes) -> None:
-        self.objects: dict[int, Any] = {}
-        self.trailer: dict = {}
-        number = 0
-        for keyword, values in _operations(data):
-            if keyword == b"obj":
-                number = int(values[-2])
-            elif keyword == b"startxref" and values:
-                self.trailer.update(values[-1])
-            elif keyword == b"endobj" and values:
-                self._add(number, values[-1])
-        if "Encrypt" in self.trailer:
-            raise ValueError("the file is encrypted")
-
-    def _add(self, number: int, value: Any) -> None:
-        self.objects[number] = value
-        if self.get(value, "Type") == "XRef":
-            self.trailer.update(value)
-        elif self.get(value, "Type") == "ObjStm":
-            _, packed = next(_operations(self.stream(value) + b" end"))
-            index_end = 2 * int(self.get(value, "N"))
-            self.objects.update(zip(map(int, packed[:index_end:2]), packed[index_end:]))
-
-    def get(self, value: Any, *keys: str) -> Any:
-        """Follow ``keys`` through dictionaries and object numbers; ``None`` where one is absent."""
-        if isinstance(value, _ObjectNumber):
-            value = self.objects.get(value)
-        if not keys:
-            return value
-        return self.get(value.get(keys[0]), *keys[1:]) if isinstance(value, dict) else None
-
-    def tree(self, roots: list, inherited: str) -> Iterator[dict]:
-        """The nodes of a tree in order, each once, with one entry handed down from its parent."""
-        todo, seen = [(root, None) for root in reversed(roots)], set()
-        while todo:
-            item, from_parent = todo.pop()
-            node = self.get(item)
-            if isinstance(node, dict) and id(node) not in seen:
-                seen.add(id(node))
-                node = {inherited: from_parent, **node}
-                todo += [(kid, node[inherited]) for kid in reversed(self.get(node, "Kids") or [])]
-                yield node
-
-    def _as_list(self, value: Any, key: str) -> list:
-        found = self.get(value, key)
-        return found if isinstance(found, list) else [found] * (key in self.get(value))
-
-    def stream(self, value: Any) -> bytes:
-        data = self.get(value, "stream")
-        for name in self._as_list(value, "Filter"):
-            if name != "FlateDecode":
-                raise ValueError(f"filter {name} is not supported")
-            inflater = zlib.decompressobj()
-            data = inflater.decompress(data, MAX_STREAM_BYTES)
-            if not inflater.eof:
-                raise ValueError("a stream is cut off or too large")
-        return data
-
-    def page_text(self, page: dict) -> str | None:
-        try:
-            content = b"\n".join(map(self.stream, self._as_list(page, "Contents")))
-            lines = "".join(self._shown(content, page["Resources"], set())).split("\n")
-        except (ArithmeticError, AttributeError, LookupError, TypeError, ValueError, zlib.error):
-            return None
-        return "\n".join(filter(None, (line.strip(" ") for line in lines)))
-
-    def _shown(self, content: bytes, resources: Any, drawn: set[int]) -> Iterator[str]:
-        font, height = None, None
-        for keyword, values in _operations(content):
-            if keyword == b"Tf":
-                font = self.get(resources, "Font", values[0])
-            elif keyword in (b"Td", b"TD"):
-                yield "\n" if values[1] else " "
-            elif keyword == b"Tm":
-                yield " " if values[5] == height else "\n"
-                height = values[5]
-            elif keyword in (b"T*", b"ET", b"'", b'"'):
-                yield "\n"
-            elif keyword == b"Do":
-                part = self.get(resources, "XObject", values[0])
-                if self.get(part, "Subtype") == "Form" and id(part) not in drawn:
-                    drawn.add(id(part))
-                    own_resources = part.get("Resources", resources)
-                    yield from self._shown(self.stream(part), own_resources, drawn)
-            if keyword in (b"Tj", b"TJ", b"'", b'"'):
-                for item in values[-1] if keyword == b"TJ" else values[-1:]:
-                    is_string = isinstance(item, bytes)
-                    yield self._decode(item, font) if is_string else " " * (item <= -_WORD_GAP)
-
-    def _decode(self, string: bytes, font: dict | None) -> str:
-        if font and "characters" not in font:
-            font["characters"] = self._unicode_map(font)
-        characters = font and font["characters"]
-        if not characters:
-            is_mac = self.get(font, "Encoding") == "MacRomanEncoding"
-            return string.decode("mac_roman" if is_mac else "cp1252", "replace")
-        width = 2 if font.get("Subtype") == "Type0" else 1
-        codes = (string[start : start + width] for start in range(0, len(string), width))
-        return "".join(characters.get(int.from_bytes(code, "big"), "�") for code in codes)
-
-    def _unicode_map(self, font: dict) -> dict[int, str]:
-        if not self.get(font, "ToUnicode", "stream"):
-            return {}
-        found = {}
-        for keyword, values in _operations(self.stream(font["ToUnicode"])):
-            if keyword == b"endbfchar":
-                found.update(zip((int.from_bytes(c, "big") for c in values[::2]), values[1::2]))
-            elif keyword == b"endbfrange":
-                for low, high, to in zip(values[::3], values[1::3], values[2::3]):
-                    codes = range(int.from_bytes(low, "big"), int.from_bytes(high[-2:], "big") + 1)
-                    if isinstance(to, bytes):
-                        first = int.from_bytes(to, "big") - codes.start
-                        to = [(first + code).to_bytes(len(to), "big") for code in codes]
-                    found.update(zip(codes, to))
-        return {code: text.decode("utf-16-be", "replace") for code, text in found.items()}
+
+# Embedded fonts often number their glyphs from 0 or 1, which no character encoding does.
+_GLYPH_NUMBER = r"[\x00-\x07\x0b\x0e-\x1f]"
+_UNDECODED = "\x00"
+
+
+def objects(body: Column) -> Column:
+    """The objects of a file as written, found by reading it through: offset tables can be wrong."""
+    return F.regexp_extract_all(F.decode(body, _BYTES), F.lit(_OBJECT), 0)
+
+
+def is_encrypted(body: Column) -> Column:
+    has_entry = F.decode(body, _BYTES).rlike(rf"/Encrypt\s*+(?:<<|{_POINTER})")
+    return F.contains(body, F.lit(b"/Encrypt")) & has_entry
+
+
+def object_number(written: Column) -> Column:
+    return F.regexp_extract(written, r"^\d+", 0).try_cast("long")
+
+
+def entries(written: Column) -> Column:
+    """An object without its number and its stream."""
+    return F.regexp_extract(written, rf"(?s)obj(.*?)(?:{_STREAM_START}|\z)", 1)
+
+
+def stream_data(written: Column) -> Column:
+    """An object's stream as stored; null if it has none."""
+    data = F.regexp_extract(written, rf"(?s){_STREAM_START}(.*)endstream\z", 1)
+    return F.when(written.endswith("endstream"), data)
+
+
+def has_name(object_entries: Column, key: str, *names: str) -> Column:
+    """Whether the entry ``key`` is one of the ``names``."""
+    return object_entries.rlike(rf"/{key}\s*+/(?:{'|'.join(names)})\b")
+
+
+def pointers(object_entries: Column, key: str) -> Column:
+    """The numbers of the objects that the entry ``key`` points to, in order."""
+    value = F.regexp_extract(object_entries, rf"/{key}\s*+(\[[^\]]*+|<<[^>]*+|{_POINTER})", 1)
+    return F.regexp_extract_all(value, F.lit(_POINTER), 1).cast("array<bigint>")
+
+
+def decoded(data: Column, object_entries: Column) -> Column:
+    """The content of a plain or deflated stream; null if it is damaged or packed otherwise."""
+
+    @F.arrow_udf("binary")
+    def inflate_all(streams: pa.Array) -> pa.Array:
+        return pa.array([stream and _inflate(stream) for stream in streams.to_pylist()], pa.binary())
+
+    is_deflated = object_entries.rlike(r"/Filter\s*+(?:/FlateDecode|\[\s*+/FlateDecode\s*+\])")
+    inflated = F.decode(inflate_all(F.when(is_deflated, F.encode(data, _BYTES))), _BYTES)
+    return F.when(object_entries.contains("/Filter"), inflated).otherwise(data)
+
+
+def _inflate(stream: bytes) -> bytes | None:
+    inflater = zlib.decompressobj()
+    try:
+        content = inflater.decompress(stream, MAX_STREAM_BYTES)
+    except zlib.error:
+        return None
+    return content if inflater.eof else None
+
+
+def packed_objects(content: Column, object_entries: Column) -> Column:
+    """The ``number`` and ``entries`` of each object in an object stream.
+
+    Such a stream starts with pairs of number and offset; offsets count from its entry ``First``.
+    """
+    first = F.regexp_extract(object_entries, r"/First\s++(\d{1,9})", 1).try_cast("int")
+    numbers, offsets = (
+        F.regexp_extract_all(F.left(content, first), F.lit(r"(\d{1,9})\s+(\d{1,9})"), part)
+        for part in (1, 2)
+    )
+    starts = F.transform(offsets, lambda offset: first + offset.cast("int"))
+    ends = F.filter(F.array_append(starts, F.length(content)), lambda _, index: index > 0)
+    bodies = F.zip_with(starts, ends, lambda start, end: content.substr(start + 1, end - start))
+    return F.arrays_zip(numbers.cast("array<bigint>").alias("number"), bodies.alias("entries"))
+
+
+def leaves(root: Column, children: Column) -> Column:
+    """The leaves of a tree from left to right, given a map from its inner nodes to their children.
+
+    No tree is deeper than it has inner nodes, so a damaged one with a cycle comes to an end too.
+    """
+    inner = F.map_keys(children)
+
+    def descend(nodes: Column, _: Column) -> Column:
+        below = F.transform(nodes, lambda n: F.coalesce(F.try_element_at(children, n), F.array(n)))
+        deeper = F.array_distinct(F.flatten(below))
+        return F.when(F.arrays_overlap(nodes, inner), deeper).otherwise(nodes)
+
+    return F.when(root.isNotNull(), F.array_except(F.aggregate(inner, F.array(root), descend), inner))
+
+
+def shown_text(content: Column) -> Column:
+    """The lines that a content stream shows; null if it shows only glyphs without known letters."""
+
+    def tidy(shown: Column) -> Column:
+        known = F.replace(shown, F.lit(_UNDECODED), F.lit(" "))
+        lines = F.btrim(F.regexp_replace(known, r"(?<! ) *+\n[ \n]*+", "\n"), F.lit(" \n"))
+        is_legible = ~shown.contains(_UNDECODED) | shown.rlike(r"[^\x00\s]")
+        return F.when(is_legible, text.as_windows_1252(lines))
+
+    pieces = F.regexp_extract_all(content, F.lit(_TEXT_PIECE), 1)
+    return let(F.array_join(F.transform(pieces, _piece_text), ""), tidy)
+
+
+def _piece_text(piece: Column) -> Column:
+    def letters(codes: Column) -> Column:
+        return F.when(codes.rlike(_GLYPH_NUMBER), _UNDECODED).otherwise(codes)
+
+    inside = F.regexp_extract(piece, r"(?s)^.(.*)[)>]", 1)
+    # A hex string with an odd number of digits ends in an implied zero.
+    digits = F.concat(F.regexp_replace(inside, r"\s", ""), F.lit("0"))
+    from_hex = F.decode(F.unhex(F.regexp_extract(digits, "^(?:..)*+", 0)), _BYTES)
+    codes = F.when(piece.startswith("("), let(inside, _unescaped)).otherwise(from_hex)
+    line_break = F.when(piece.endswith("'") | piece.endswith('"'), "\n").otherwise("")
+    is_string = piece.startswith("(") | piece.startswith("<")
+    return (
+        F.when(is_string, F.concat(line_break, let(codes, letters)))
+        .when(piece.startswith("T") | (piece == "ET"), "\n")
+        .when(piece != "", " ")
+    )
+
+
+def _unescaped(string: Column) -> Column:
+    def unescape(part: Column) -> Column:
+        escaped = F.substring(part, 2, 3)
+        return (
+            F.when(~part.startswith("\\"), part)
+            .when(escaped.rlike("^[0-7]"), F.char(F.conv(escaped, 8, 10).cast("int")))
+            # The line breaks have no counterpart here, so an escaped one is dropped.
+            .otherwise(F.translate(escaped, "nrtbf\r\n", "\n\r\t\b\f"))
+        )
+
+    parts = F.regexp_extract_all(string, F.lit(r"(?s)[^\\]++|\\(?:[0-7]{1,3}|\r\n|.)"), 0)
+    plain = F.array_join(F.transform(parts, unescape), "")
+    return F.when(string.contains("\\"), plain).otherwise(string)

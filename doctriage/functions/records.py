@@ -12,6 +12,9 @@ from pyspark.sql.types import DataType
 
 SEPARATOR = "`"
 
+# The verdicts on a record that are not the name of a fault.
+GOOD, HEADER = "good", "header"
+
 _NEXT_FIELD = rf'\G("(?:[^"]++|"")*+"|(?!")[^{SEPARATOR}]*+){SEPARATOR}'
 
 

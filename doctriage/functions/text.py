@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -12,19 +13,25 @@ FILLABLE = "Fillable PDF."
 NOT_FILLABLE = "Not fillable."
 UNREADABLE = "Unreadable PDF."
 
+_WORD = "[a-z0-9_]+"
 
-def words(text: Column) -> Column:
-    """The runs of ASCII letters, digits and underscores in the lower-cased text, in order."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"\w+"), 0)
+_WINDOWS_1252 = {
+    chr(code): bytes([code]).decode("cp1252", "ignore") or chr(code) for code in range(128, 160)
+}
 
 
-def without_stop_words(all_words: Column, stop_words: Sequence[str]) -> Column:
-    """The words that are not on the lower-case stop list, with order and repeats kept."""
-    return F.filter(all_words, lambda word: ~word.isin(list(stop_words)))
+def words(text: Column) -> Column:
+    """The runs of ASCII letters, digits and underscores in the lower-cased text, in order."""
+    return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
 
 
-def tokens(text: Column, stop_words: Sequence[str]) -> Column:
-    return without_stop_words(words(text), stop_words)
+def without_stop_words(column: str, stop_words: Sequence[str]) -> Column:
+    """The ``words`` in a column that are not on the stop list, with order and repeats kept."""
+    # Entries that are not words can never match, and those that are need no escaping. As SQL the
+    # list reaches the JVM in one call, where ``isin`` takes several for each word.
+    entries = sorted({word.lower() for word in stop_words})
+    listed = "', '".join(entry for entry in entries if re.fullmatch(_WORD, entry))
+    return F.expr(f"filter(`{column}`, word -> word NOT IN ('{listed}'))")
 
 
 def is_blank(text: Column) -> Column:
@@ -32,6 +39,11 @@ def is_blank(text: Column) -> Column:
     return ~text.rlike(r"[^ \t\n\r\f]")
 
 
+def as_windows_1252(text: Column) -> Column:
+    """Read the control codes 128 to 159 as the quotes, dashes and signs of that code page."""
+    return F.translate(text, "".join(_WINDOWS_1252), "".join(_WINDOWS_1252.values()))
+
+
 def preview(text: Column, width: int = 40) -> Column:
     """The text as a table cell: whole if it fits ``width``, else cut and ended with dots."""
     shortened = F.concat(F.substring(text, 1, width - 3), F.lit("..."))

@@ -6,14 +6,13 @@ rejects. These expressions take any string.
 
 from __future__ import annotations
 
-import re
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from doctriage.functions.binding import let
-
 # A crawl skips every URL that contains one of these words.
 SKIP_WORDS = ("department", "spec", "council", "please", "311", "phone", "press", "release", "news")
 
@@ -32,59 +31,68 @@ def site(url: Column) -> Column:
     return F.coalesce(F.lower(host), F.lit(""))
 
 
-def path(url: Column) -> Column:
-    """What follows host and port, up to any query or fragment."""
-    return F.regexp_extract(url, r"://[^/?#]*([^?#]*)", 1)
-
-
 def section(url: Column) -> Column:
     """The lower-cased first path segment, which usually names an office; empty if none."""
-    return F.coalesce(F.lower(F.regexp_extract(path(url), r"^/([^/]*)", 1)), F.lit(""))
+    return F.coalesce(F.lower(F.regexp_extract(url, r"://[^/?#]*/?([^/?#]*)", 1)), F.lit(""))
+
 
+def is_web(lowered: Column) -> Column:
+    """Whether a lower-cased URL is a web address."""
+    return lowered.startswith("https://") | lowered.startswith("http://")
 
-def is_web(url: Column) -> Column:
-    return url.rlike(r"^(?i:https?)://")
 
+def is_pdf(lowered: Column) -> Column:
+    """Whether the path of a lower-cased web address ends in ``.pdf``."""
+    before_query = F.substring_index(F.substring_index(lowered, "?", 1), "#", 1)
+    has_path = F.substring_index(lowered, "/", 3) < before_query
+    return before_query.endswith(".pdf") & has_path
 
-def is_pdf(url: Column) -> Column:
-    return F.lower(url).contains(".pdf") & F.lower(path(url)).endswith(".pdf")
 
+def has_skip_word(lowered: Column, skip_words: Sequence[str] = SKIP_WORDS) -> Column:
+    """Whether a lower-cased URL holds one of the words. One pattern would be five times slower."""
+    return reduce(operator.or_, (lowered.contains(w.lower()) for w in skip_words), F.lit(False))
 
-def has_skip_word(url: Column, skip_words: Sequence[str] = SKIP_WORDS) -> Column:
-    if not skip_words:
-        return F.lit(False)
-    return F.lower(url).rlike("|".join(re.escape(word.lower()) for word in skip_words))
+
+def base_of(page_url: Column) -> Column:
+    """The parts of a page's URL that its relative links inherit, to be worked out once per page."""
+    page = F.substring_index(page_url, "#", 1)
+    document = F.substring_index(page, "?", 1)
+    # A bare host stands for its root directory.
+    is_bare_host = page.rlike(rf"^(?:{_SCHEME})?+//[^/?]*+(?!/)")
+    directory = F.when(is_bare_host, F.concat(document, F.lit("/"))).otherwise(
+        F.regexp_extract(page, rf"^{_ORIGIN}(?:[^?]*/)?", 0)
+    )
+    return F.struct(
+        page.alias("page"),
+        document.alias("document"),
+        directory.alias("directory"),
+        F.regexp_extract(page, f"^{_ORIGIN}", 0).alias("origin"),
+        F.regexp_extract(page, f"^{_SCHEME}", 0).alias("scheme"),
+    )
 
 
-def resolve(base: Column, href: Column) -> Column:
-    """The absolute URL that ``href`` names on the page ``base``, without fragment.
+def absolute(base: Column, href: Column) -> Column:
+    """``href`` with what it inherits from the ``base_of`` its page, and without fragment.
 
-    Dot segments are removed. Case, ports, spaces and percent escapes stay as written.
+    Case, ports, spaces and percent escapes stay as written.
     """
-    page = F.substring_index(base, "#", 1)
-    target = F.substring_index(href, "#", 1)
     inherited = (
-        F.when(target.startswith("//"), F.regexp_extract(page, f"^{_SCHEME}", 0))
-        .when(target.startswith("/"), F.regexp_extract(page, f"^{_ORIGIN}", 0))
-        .when(target.rlike(f"^{_SCHEME}"), "")
-        .otherwise(_directory(page))
-    )
-    return (
-        F.when(target == "", page)
-        .when(target.startswith("?"), F.concat(F.substring_index(page, "?", 1), target))
-        .otherwise(let(F.concat(inherited, target), _without_dot_segments))
+        F.when(href.startswith("//"), base["scheme"])
+        .when(href.startswith("/"), base["origin"])
+        .when(href.startswith("?"), base["document"])
+        .when(href.startswith("#") | (href == ""), base["page"])
+        .when(href.rlike(f"^{_SCHEME}"), "")
+        .otherwise(base["directory"])
     )
+    return F.concat(inherited, F.substring_index(href, "#", 1))
 
 
-def _directory(page: Column) -> Column:
-    """The page's URL up to the last slash of its path; a bare host stands for its root."""
-    is_bare_host = page.rlike(rf"^(?:{_SCHEME})?+//[^/?]*+(?!/)")
-    return F.when(is_bare_host, F.concat(F.substring_index(page, "?", 1), F.lit("/"))).otherwise(
-        F.regexp_extract(page, rf"^{_ORIGIN}(?:[^?]*/)?", 0)
-    )
+def without_dot_segments(url: Column, href: Column) -> Column:
+    """The ``absolute`` URL of an ``href``, with the ``.`` and ``..`` in its path worked out.
 
+    An ``href`` without a path of its own keeps that of its page as it is.
+    """
 
-def _without_dot_segments(url: Column) -> Column:
     def follow(so_far: Column, segment: Column) -> Column:
         return (
             F.when(segment == ".", so_far)
@@ -97,6 +105,6 @@ def _without_dot_segments(url: Column) -> Column:
     )
     # A path that ends in a dot segment names a directory, so it keeps a closing slash.
     segments = F.split(F.regexp_replace(rooted, r"(?<![^/])\.\.?\z", "$0/"), "/")
-    has_dots = url.contains("/.") & url.rlike(f"^{_ORIGIN}/")
+    has_dots = url.contains("/.") & url.rlike(f"^{_ORIGIN}/") & href.rlike("^[^?#]")
     cleaned = F.concat(origin, F.aggregate(segments, F.lit(""), follow), query)
     return F.when(has_dots, cleaned).otherwise(url)

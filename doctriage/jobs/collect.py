@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doctriage.concurrency import concurrently
-from doctriage.operators import links, reach
+from doctriage.functions.urls import SKIP_WORDS
+from doctriage.operators import anchors, links, queues, reach
 from doctriage.operators.extracts import with_last_attempt
 from doctriage.operators.shards import with_shard_name
 from doctriage.operators.walk import walk
@@ -16,14 +19,18 @@ from doctriage.sources.tables import Steps
 
 
 def collect_corpus(
-    runs: DataFrame, fetches: DataFrame, extracts: DataFrame, output: str
+    runs: DataFrame,
+    fetches: DataFrame,
+    extracts: DataFrame,
+    output: str,
+    skip_words: Sequence[str] = SKIP_WORDS,
 ) -> DataFrame:
     """Walk each run's site within its budgets and store the PDFs found; return the shards.
 
     Tables under ``output``:
 
     * ``shards``: corpus rows, in a folder per run and PDF worker.
-    * ``pages``: every reachable page in visiting order; those not ``visited`` are still queued.
+    * ``pages``: the pages found, in visiting order; those not ``visited`` are still queued.
     * ``failed_urls``: the visited pages that were dead or never reached.
     * ``reached`` and ``walk``: the visited and queued URLs of the walk, saved level by level.
 
@@ -33,7 +40,8 @@ def collect_corpus(
     steps = Steps(spark, output, "collect")
 
     def walk_sites() -> DataFrame:
-        return walk(runs, links.kept_links(links.page_links(fetches), runs), keep=steps.keep)
+        kept = links.kept_links(anchors.page_links(fetches), runs, skip_words, keys_like=fetches)
+        return walk(runs, kept, page_budget=queues.page_budget(), keep=steps.keep)
 
     reached = steps.keep("reached", walk_sites)
     pages = steps.keep("pages", lambda: reach.visit_order(reached, runs))

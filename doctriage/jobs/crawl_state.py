@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from doctriage.operators import queues
+from doctriage.operators.links import PAGE_KEY
 from doctriage.sources.scratch import checkpoint
 from doctriage.sources.tables import publish
 
@@ -22,6 +23,6 @@ def extend_queue(
 ) -> DataFrame:
     """Store ``visit_queue`` with each new page link added once; return the new links."""
     new_links = checkpoint(queues.new_page_links(link_log, runs, fetches, queue))
-    additions = new_links.select(*queues.PAGE_KEY, "first_found_at")
-    publish(queue.select(*queues.PAGE_KEY, "queued_at").union(additions), f"{output}/visit_queue")
+    additions = new_links.select(*PAGE_KEY, "first_found_at")
+    publish(queue.select(*PAGE_KEY, "queued_at").union(additions), f"{output}/visit_queue")
     return new_links

@@ -13,14 +13,34 @@ from doctriage.sources.models import load_model, save_model
 from doctriage.sources.tables import Table, publish, publish_csv
 
 
-def score_corpus(corpus: DataFrame, model: FormModel, output: str) -> DataFrame:
-    """Store the ``scores`` of every usable PDF and the ranked CSV ``results``; return the scores."""
+def score_corpus(
+    corpus: DataFrame, model: FormModel, output: str, *, refit_idf: bool = True
+) -> DataFrame:
+    """Store the ``scores`` of every usable PDF and the ranked CSV ``results``; return the scores.
+
+    Document frequencies are fitted on this corpus. Without ``refit_idf``, a model that holds its
+    own uses those, so that a score does not depend on the other documents.
+    """
+    if refit_idf:
+        model = model.with_frequencies(None)
     scored = scoring.with_prediction(scoring.score(cleaning.scoring_documents(corpus), model))
     scores = publish(scored.select("pdf_id", *reports.RESULT_COLUMNS), f"{output}/scores")
     publish_csv(reports.result_list(scores), f"{output}/results")
     return scores
 
 
+def pinned_model(corpus: DataFrame, model: FormModel, location: str) -> FormModel:
+    """The model with the corpus's frequencies, as they were when first saved at ``location``."""
+    spark = corpus.sparkSession
+    if Table(spark, location).current():
+        return load_model(spark, location)
+    texts = cleaning.scoring_documents(corpus).select("text")
+    counted = features.term_counts(texts, model.stop_words)
+    pinned = model.with_frequencies(features.fit_frequencies(counted))
+    save_model(spark, pinned, location)
+    return pinned
+
+
 def store_url_scores(corpus: DataFrame, model: FormModel, output: str) -> None:
     """Store the corpus's ``url_scores``, and the ``model`` with the corpus's frequencies."""
     spark = corpus.sparkSession

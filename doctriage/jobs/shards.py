@@ -1,6 +1,7 @@
 """From the workers' records to Parquet shards, one corpus, and a ranking.
 
-Each job takes the records as ``operators.shards.parse`` returns them, repeated ones included.
+Jobs take ``parsed`` records, repeated ones included, from ``operators.shards.parse`` or from
+``sources.delimited.read_worker_files``.
 """
 
 from __future__ import annotations
@@ -11,8 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from doctriage.concurrency import concurrently
 from doctriage.model import FormModel
-from doctriage.operators import cleaning, reports, scoring, shards
+from doctriage.operators import cleaning, links, reports, scoring, shards
+from doctriage.operators.extracts import as_corpus_rows
 from doctriage.operators.ordering import ranked
+from doctriage.sources.delimited import read_worker_files, write_worker_files
+from doctriage.sources.scratch import checkpoint
 from doctriage.sources.shard_files import SHARD_FOLDERS, by_shard, read_parquet_shards
 from doctriage.sources.tables import Steps, Table, publish
 
@@ -21,11 +25,23 @@ def _shard_rows(good: DataFrame, runs: DataFrame | None) -> DataFrame:
     return by_shard(shards.with_shard_name(good, runs), "record_no")
 
 
+def write_worker_shards(
+    extracts: DataFrame, link_log: DataFrame, runs: DataFrame, output: str
+) -> DataFrame:
+    """Store each worker's attempts, with their linking pages, as delimited ``worker_files``.
+
+    Returns the records as read back from those files, in which an empty field is null.
+    """
+    rows = as_corpus_rows(extracts, checkpoint(links.distinct_pdf_links(link_log, runs)))
+    folder = write_worker_files(by_shard(rows, "pdf_id"), f"{output}/worker_files")
+    return shards.good_records(read_worker_files(extracts.sparkSession, folder)).drop("record_no")
+
+
 def convert_shards(parsed: DataFrame, runs: DataFrame | None, output: str) -> DataFrame:
     """Store the good records as Parquet ``shards`` and the rest in ``quarantine``.
 
     Returns the stored ``manifest``. The job reads its input once, into a ``working`` copy, which it
-    moves to ``retired`` only when all else is stored. A stopped job goes on from that copy.
+    moves to ``retired/<pass>`` only when all else is stored. A stopped job goes on from that copy.
     """
     spark = parsed.sparkSession
     steps = Steps(spark, output, "convert")
@@ -40,7 +56,7 @@ def convert_shards(parsed: DataFrame, runs: DataFrame | None, output: str) -> Da
         ],
     )
     steps.finish()
-    steps.table("working").move_versions_to(steps.table("retired"))
+    steps.table("working").move_versions_to(steps.table(f"retired/{steps.number}"))
     return manifest
 
 

@@ -15,9 +15,6 @@ MIN_DOC_FREQ = 5
 # A document is called a form when its probability exceeds this.
 FORM_THRESHOLD = 0.5
 
-# Scores are published, ranked and compared at this many decimals.
-SCORE_DECIMALS = 6
-
 
 @dataclass(frozen=True, eq=False)
 class DocumentFrequencies:

@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doctriage.functions import text
-from doctriage.functions.pdf import PdfContent, read_pdf
 from doctriage.operators.partitions import spread
+from doctriage.operators.pdf_pages import read_pdfs
 from doctriage.sources.schemas import CORPUS
 
 OK = "ok"
@@ -18,8 +15,6 @@ OK = "ok"
 # A PDF names itself within this many bytes of its start, and marks its end as close to the end.
 _MARKER_WINDOW = 1024
 
-_PAGE_BREAK = "\f"
-
 
 def _size() -> Column:
     return F.coalesce(F.length("body"), F.lit(0))
@@ -46,57 +41,31 @@ def triage(downloads: DataFrame) -> DataFrame:
     return judged.distinct()
 
 
-def extract_text(
-    downloads: DataFrame, reader: Callable[[bytes], PdfContent] = read_pdf
-) -> DataFrame:
+def extract_text(downloads: DataFrame) -> DataFrame:
     """One corpus row per download, under its id, with ``run_id`` and the ``verdict`` of ``triage``.
 
-    Pages are separated by form feeds, so a scan gives a blank text. The text is null if no file
-    came or none of its pages could be read; a file that came is then flagged as unreadable.
+    The text is null if no file came or none of its pages could be read; a file that came is then
+    flagged as unreadable.
     """
-
-    def read_bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            contents = [_read_or_none(reader, body.as_py()) for body in batch["body"]]
-            pages = pa.array([found and found.pages for found in contents], pa.list_(pa.string()))
-            fillable = pa.array([found and found.fillable for found in contents], pa.bool_())
-            kept = batch.drop_columns("body")
-            yield kept.append_column("pages", pages).append_column("fillable", fillable)
-
-    judged = spread(downloads).withColumn("verdict", _verdict())
-    read = judged.select(
-        F.col("download_id").alias("pdf_id"),
-        "run_id",
-        "pdf_url",
-        "verdict",
-        F.when(F.col("verdict") == OK, F.col("body")).alias("body"),
-    ).mapInArrow(
-        read_bodies,
-        "pdf_id bigint, run_id bigint, pdf_url string, verdict string, "
-        "pages array<string>, fillable boolean",
+    verdict = F.col("verdict")
+    files = (
+        spread(downloads)
+        .withColumn("verdict", _verdict())
+        .select(
+            F.col("download_id").alias("pdf_id"),
+            "run_id",
+            "pdf_url",
+            "verdict",
+            F.when(verdict == OK, F.col("body")).alias("body"),
+        )
     )
-
-    pages_read = F.array_size(F.array_compact("pages"))
+    has_text = F.col("text").isNotNull()
     flag = (
-        F.when((pages_read > 0) & F.col("fillable"), text.FILLABLE)
-        .when(pages_read > 0, text.NOT_FILLABLE)
-        .when(F.col("verdict").isin(OK, "not_pdf", "truncated"), text.UNREADABLE)
+        F.when(has_text & F.col("has_fields"), text.FILLABLE)
+        .when(has_text, text.NOT_FILLABLE)
+        .when(verdict.isin(OK, "not_pdf", "truncated"), text.UNREADABLE)
     )
-    rows = read.withColumns(
-        {
-            "text": F.when(pages_read > 0, F.array_join("pages", _PAGE_BREAK, "")),
-            "from_page": F.lit(None).cast("string"),
-            "num_pages": F.array_size("pages"),
-            "num_pages_scraped": pages_read,
-            "is_fillable": flag,
-        }
+    rows = read_pdfs(files).withColumns(
+        {"from_page": F.lit(None).cast("string"), "is_fillable": flag}
     )
-    return rows.select(*CORPUS.names, "run_id", "verdict").dropDuplicates(["pdf_id"])
-
-
-def _read_or_none(reader: Callable[[bytes], PdfContent], body: bytes | None) -> PdfContent | None:
-    # Bytes from the web can break a reader in any way, and one file must not stop the job.
-    try:
-        return None if body is None else reader(body)
-    except Exception:
-        return None
+    return rows.select(*CORPUS.names, "run_id", "verdict")

@@ -11,8 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from doctriage.functions.numbers import SCORE_STEPS
 from doctriage.model import FORM_THRESHOLD
-from doctriage.operators.ordering import running
+from doctriage.operators.ordering import block_of, running
 
 TOP_PERCENTS = (1, 2, 5, 10, 20, 50, 100)
 
@@ -33,6 +34,7 @@ def confusion_by_threshold(scored: DataFrame, group: Sequence[str] = ()) -> Data
         group=group,
         sums={"point": F.lit(1), "tp": F.col("new_tp"), "fp": F.col("new_fp")},
         totals={"positives": F.col("new_tp"), "negatives": F.col("new_fp")},
+        block=block_of(-F.coalesce("threshold", F.lit(0.0)) * SCORE_STEPS),
     )
 
 
@@ -184,9 +186,3 @@ def verdict_changes(scored: DataFrame) -> DataFrame:
         F.sum("label").alias("positives"),
         F.avg(F.abs(F.col("prob") - F.col("previous_prob"))).alias("mean_abs_change"),
     )
-
-
-def log_loss(log_odds: Column, label: Column) -> Column:
-    """The log loss of one document, in a form that stays finite for any finite log odds."""
-    against = F.when(label == 1, -log_odds).otherwise(log_odds)
-    return F.greatest(against, F.lit(0.0)) + F.log1p(F.exp(-F.abs(log_odds)))

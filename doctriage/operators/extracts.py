@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doctriage.functions import times
 from doctriage.operators.joins import lookup_join
 from doctriage.operators.ordering import latest, running
 from doctriage.sources.schemas import CORPUS, EXTRACTED_COLUMNS
-from doctriage.sources.scratch import stage
+from doctriage.sources.scratch import checkpoint, stage
 
 # Attempts are ordered by their time, and by id where the times are equal.
 ATTEMPT_ORDER = ("scraped_at", "extract_id")
@@ -41,16 +41,23 @@ def with_last_attempt(pdf_links: DataFrame, extracts: DataFrame) -> DataFrame:
     return joined.select(*pdf_links.columns, *EXTRACTED_COLUMNS, status.alias("status"))
 
 
+def as_corpus_rows(extracts: DataFrame, pdf_links: DataFrame) -> DataFrame:
+    """Each attempt once, under its id, with the ``from_page`` of its URL among distinct links."""
+    key = ["run_id", "pdf_url"]
+    rows = lookup_join(extracts, pdf_links.select(*key, "from_page"), key, "left")
+    renamed = rows.withColumnRenamed("extract_id", "pdf_id")
+    return renamed.select("run_id", "worker", *CORPUS.names).distinct()
+
+
 def failed_last(extracts: DataFrame) -> DataFrame:
     """The URLs whose last attempt failed, with the length of their streak of failures."""
-    attempts = (
+    attempts = checkpoint(
         extracts.filter(F.col("pdf_url").isNotNull())
         .select("pdf_url", *ATTEMPT_ORDER, F.col("text").isNull().alias("failed"))
         .distinct()
     )
-    attempts = stage(attempts)
     attempt = F.struct(*ATTEMPT_ORDER)
-    last_success = (
+    last_success = checkpoint(
         attempts.filter(~F.col("failed")).groupBy("pdf_url").agg(F.max(attempt).alias("success"))
     )
     in_streak = F.col("success").isNull() | (attempt > F.col("success"))
@@ -73,14 +80,15 @@ def merge_into_corpus(corpus: DataFrame, extracts: DataFrame) -> DataFrame:
     Every row of a known URL takes the new values. An unknown URL is inserted under the id of its
     extraction.
     """
-    extracted = F.struct(*EXTRACTED_COLUMNS)
     source = stage(newest_texts(extracts))
-    updates = source.select("pdf_url", extracted.alias("_new"))
+    new_values = {name: f"_new_{name}" for name in EXTRACTED_COLUMNS}
+    updates = source.select("pdf_url", *EXTRACTED_COLUMNS).withColumnsRenamed(new_values)
 
-    changed = F.col("_new").isNotNull() & ~F.col("_new").eqNullSafe(extracted)
+    has_update = F.col(new_values["text"]).isNotNull()
+    changed = has_update & ~F.struct(*new_values.values()).eqNullSafe(F.struct(*new_values))
     merged = {
-        name: F.when(F.col("_new").isNull(), F.col(name)).otherwise(F.col(f"_new.{name}"))
-        for name in EXTRACTED_COLUMNS
+        name: F.when(has_update, F.col(new)).otherwise(F.col(name))
+        for name, new in new_values.items()
     }
     known = lookup_join(corpus, updates, ["pdf_url"], "left").withColumns(
         {**merged, "action": F.when(changed, "updated").otherwise("unchanged")}
@@ -96,6 +104,11 @@ def merge_into_corpus(corpus: DataFrame, extracts: DataFrame) -> DataFrame:
     return known.select(*columns).union(inserted.select(*columns))
 
 
+def earliest_cause(scraped_at: Column) -> Column:
+    """The earliest time at which a link can have been found that led to an attempt."""
+    return scraped_at - F.make_dt_interval(hours=F.lit(MAX_QUEUE_WAIT_HOURS))
+
+
 def queue_waits(sightings: DataFrame, attempts: DataFrame) -> DataFrame:
     """Each attempt with the earliest sighting of its URL in the day before, and the wait since.
 
@@ -104,7 +117,7 @@ def queue_waits(sightings: DataFrame, attempts: DataFrame) -> DataFrame:
     at the start of its day, where it looks for the next sighting.
     """
     key = ["run_id", "pdf_url"]
-    day_before = F.col("scraped_at") - F.make_dt_interval(hours=F.lit(MAX_QUEUE_WAIT_HOURS))
+    day_before = earliest_cause(F.col("scraped_at"))
     probes = attempts.select(*key, "extract_id", "scraped_at", day_before.alias("at"))
     marks = sightings.select(*key, "found_at", F.col("found_at").alias("at"))
     line = probes.unionByName(marks, allowMissingColumns=True).dropna(subset=key).distinct()

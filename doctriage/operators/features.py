@@ -42,7 +42,7 @@ def idf(doc_freq: Column, documents: Column | int) -> Column:
 def tokenized(documents: DataFrame, stop_words: Sequence[str]) -> DataFrame:
     """Replace ``text`` by ``tokens`` and by ``n_words``, the count before stop words go."""
     words = spread(documents).withColumn("_words", text.words(F.col("text")))
-    kept = text.without_stop_words(F.col("_words"), stop_words)
+    kept = text.without_stop_words("_words", stop_words)
     return words.withColumns({"n_words": F.size("_words"), "tokens": kept}).drop("text", "_words")
 
 

@@ -3,23 +3,26 @@
 from __future__ import annotations
 
 import operator
+import re
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructType
 
-from doctriage.operators.partitions import estimated_bytes
 from doctriage.sources.scratch import checkpoint
 
 # A key with more rows than this is spread over several tasks.
-ROWS_PER_SLICE = 200_000
+ROWS_PER_SLICE = 100_000
 _PROBES_PER_SLICE = 200
 
 # Only the heaviest keys are spread, which bounds their list. Any other key then holds less than a
 # ten-thousandth of the rows and is joined as usual.
 MAX_HOT_KEYS = 10_000
 
+_BYTES_PER_FIELD = 8
+
 
 def lookup_join(
     facts: DataFrame,
@@ -27,32 +30,61 @@ def lookup_join(
     keys: Sequence[str],
     how: str = "inner",
     *,
-    table_bytes: int | None = None,
     keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``facts`` to a ``table`` that has at most one row per key.
 
-    ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. The table is broadcast if its size is
-    within ``spark.sql.autoBroadcastJoinThreshold``; ``table_bytes`` gives that size where the
-    caller knows a bound. A larger table is joined by shuffle with the hot keys salted. Finding
-    those reads the keys of ``facts`` once more, or of ``keys_like`` if that is cheaper to read.
+    ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. The table is measured first, so it should
+    be stored or cheap to compute. It is broadcast if it fits the session's broadcast threshold, and
+    otherwise joined by shuffle with the hot keys salted. Finding those reads the keys of ``facts``
+    once more, or of ``keys_like`` if that is cheaper to read.
 
     Adaptive execution alone would not do: it leaves a skewed partition whole when one side of the
     join is an aggregate or when the next step reuses the join's partitioning.
     """
     keys = list(keys)
-    limit = facts.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if (estimated_bytes(table) if table_bytes is None else table_bytes) <= limit:
+    if fits_in(table, broadcast_limit(table.sparkSession)):
         return facts.join(F.broadcast(table), keys, how)
     hot_keys = _hot_keys(facts if keys_like is None else keys_like, keys)
     return _salted_join(facts, table, keys, how, hot_keys)
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are off."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+
+
+def fits_in(rows: DataFrame, limit: int) -> bool:
+    """Whether ``rows`` take at most ``limit`` bytes in memory.
+
+    File sizes and plan estimates prove nothing: Parquet stores a million copies of a long text in a
+    few kilobytes. So the rows are measured, but no more of them than could possibly fit.
+    """
+    if limit < 0:
+        return False
+    fixed = _BYTES_PER_FIELD * (len(rows.columns) + 1)
+    size = sum(_variable_bytes(rows.schema), F.lit(fixed).cast("long"))
+    sizes = rows.select(size.alias("bytes")).limit(limit // fixed + 1).toArrow()
+    return sizes["bytes"].to_numpy().sum() <= limit
+
+
+def _variable_bytes(schema: StructType) -> list[Column]:
+    plain = [F.col(c.name) for c in schema if isinstance(c.dataType, (StringType, BinaryType))]
+    nested = [F.to_json(c.name) for c in schema if not isinstance(c.dataType, AtomicType)]
+    return [F.coalesce(F.octet_length(value), F.lit(0)) for value in plain + nested]
+
+
 def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
-    """The heaviest keys and the ``_slices`` each needs. An estimate: it only steers the layout."""
+    """Hashes of the heaviest keys and the ``_slices`` each needs.
+
+    This is an estimate from a sample. It only steers the layout of the join, never its result.
+    """
     share = min(1.0, _PROBES_PER_SLICE / ROWS_PER_SLICE)
     slices = F.ceil(F.count("*") / (share * ROWS_PER_SLICE)).cast("int").alias("_slices")
-    counted = facts.select(*keys).sample(share, seed=0).groupBy(*keys).agg(slices)
+    probes = facts.select(*keys).sample(share, seed=0)
+    counted = probes.groupBy(F.xxhash64(*keys).alias("_key")).agg(slices)
     heaviest = counted.filter(F.col("_slices") > 1).orderBy(F.desc("_slices")).limit(MAX_HOT_KEYS)
     return checkpoint(heaviest)
 
@@ -60,16 +92,18 @@ def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
 def _salted_join(
     facts: DataFrame, table: DataFrame, keys: list[str], how: str, hot_keys: DataFrame
 ) -> DataFrame:
-    hot_keys = F.broadcast(hot_keys)
-    slices = F.coalesce("_slices", F.lit(1))
+    def with_salt(rows: DataFrame, salt: Column) -> DataFrame:
+        hashed = rows.withColumn("_key", F.xxhash64(*keys))
+        sliced = hashed.join(F.broadcast(hot_keys), "_key", "left")
+        return sliced.withColumn("_salt", salt).drop("_key", "_slices")
 
     # Salting by input partition also splits exact copies, and a retried task salts as before.
     # Null keys match nothing, so they may go anywhere.
-    origin = F.spark_partition_id()
+    origin, slices = F.spark_partition_id(), F.coalesce("_slices", F.lit(1))
     has_null = reduce(operator.or_, (F.col(key).isNull() for key in keys))
-    salt = F.when(has_null, origin).otherwise(origin % slices)
-    every_salt = F.explode(F.sequence(F.lit(0), slices - 1))
+    salted = with_salt(facts, F.when(has_null, origin).otherwise(origin % slices))
 
-    salted = facts.join(hot_keys, keys, "left").withColumn("_salt", salt).drop("_slices")
-    copies = table.join(hot_keys, keys, "left").withColumn("_salt", every_salt).drop("_slices")
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    # Equal keys hash alike only if they have the same type.
+    table = table.withColumns({key: F.col(key).cast(facts.schema[key].dataType) for key in keys})
+    copies = with_salt(table, F.explode(F.sequence(F.lit(0), slices - 1)))
+    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")

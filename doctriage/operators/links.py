@@ -1,145 +1,130 @@
-"""Links: finding them in fetched pages, and sorting them by the rules of the crawl."""
+"""Sorting links by the rules of the crawl.
+
+Sites repeat their menus on every page, so a log holds each URL many times. Where the result allows
+it, the log is reduced to one row per URL before the rules are tested.
+"""
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doctriage.functions import html, urls
+from doctriage.functions import urls
+from doctriage.functions.binding import once
 from doctriage.functions.urls import SKIP_WORDS
 from doctriage.operators.joins import lookup_join
 from doctriage.operators.ordering import top_per_group
-from doctriage.operators.partitions import spread
-from doctriage.sources.scratch import stage
-
-
-def fetch_succeeded() -> Column:
-    """Whether a fetch got its page. No status means that the server was not reached."""
-    return F.col("http_status").eqNullSafe(200)
-
-
-def page_hrefs(fetches: DataFrame) -> DataFrame:
-    """The link targets of each successful fetch as written, numbered in page order."""
-    pages = spread(fetches.filter(fetch_succeeded()).select("fetch_id", "html"))
-    # Copies of a fetch are dropped after parsing, so that no HTML is shuffled.
-    parsed = pages.select("fetch_id", html.hrefs(F.col("html")).alias("hrefs"))
-    return (
-        parsed.dropDuplicates(["fetch_id"])
-        .select("fetch_id", F.posexplode("hrefs").alias("position", "href"))
-        .withColumn("position", F.col("position") + 1)
-    )
+from doctriage.sources.scratch import checkpoint
 
+PAGE_KEY = ["run_id", "url"]
 
-def page_links(fetches: DataFrame) -> DataFrame:
-    """One row per anchor of each successful fetch, with its absolute ``url``.
 
-    Repeated fetch rows give repeated links. Works on streams too.
-    """
-    pages = fetches.filter(fetch_succeeded()).select(
-        "fetch_id", "run_id", F.col("url").alias("from_page"), "html"
-    )
-    targets = F.transform(
-        html.hrefs(F.col("html")), lambda href: urls.resolve(F.col("from_page"), href)
+def with_url_tests(links: DataFrame, skip_words: Sequence[str] = SKIP_WORDS) -> DataFrame:
+    """Add what the rules ask of each ``url``: ``is_web``, ``host``, ``skipped`` and ``is_pdf``."""
+    lowered = F.col("lowered")
+    return links.withColumn("lowered", once(F.lower("url"))).withColumns(
+        {
+            "is_web": urls.is_web(lowered),
+            "host": urls.site(lowered),
+            "skipped": urls.has_skip_word(lowered, skip_words),
+            "is_pdf": urls.is_pdf(lowered),
+        }
     )
-    anchors = F.posexplode(targets).alias("anchor", "url")
-    return spread(pages).select("fetch_id", "run_id", "from_page", anchors)
-
-
-def link_graph(fetches: DataFrame) -> DataFrame:
-    """Each run's distinct links, with the number of anchors behind them."""
-    anchors = page_links(fetches).distinct()
-    return anchors.groupBy("run_id", "from_page", "url").agg(F.count("*").alias("n_links"))
 
 
-def _with_run_site(links: DataFrame, runs: DataFrame) -> DataFrame:
+def _with_run_site(links: DataFrame, runs: DataFrame, keys_like: DataFrame | None) -> DataFrame:
     sites = runs.select("run_id", urls.bare_host(F.col("site_domain")).alias("site"))
-    return lookup_join(links, sites, ["run_id"])
-
-
-def on_site(links: DataFrame, runs: DataFrame) -> DataFrame:
-    """The links whose ``url`` is a web address on their run's own site."""
-    url = F.col("url")
-    joined = _with_run_site(links.filter(urls.is_web(url)), runs)
-    return joined.filter(urls.site(url) == F.col("site")).drop("site")
+    return lookup_join(links, sites, ["run_id"], keys_like=keys_like)
 
 
 def kept_links(
-    links: DataFrame, runs: DataFrame, skip_words: Sequence[str] = SKIP_WORDS
+    links: DataFrame,
+    runs: DataFrame,
+    skip_words: Sequence[str] = SKIP_WORDS,
+    *,
+    keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """The links that a crawl follows: on its site and free of skip words. Adds ``is_pdf``."""
-    url = F.col("url")
-    wanted = on_site(links.filter(~urls.has_skip_word(url, skip_words)), runs)
-    return wanted.withColumn("is_pdf", urls.is_pdf(url))
+    wanted = with_url_tests(links, skip_words).filter(F.col("is_web") & ~F.col("skipped"))
+    sited = _with_run_site(wanted, runs, links if keys_like is None else keys_like)
+    return sited.filter(F.col("host") == F.col("site")).select(*links.columns, "is_pdf")
 
 
 def kept_page_links(links: DataFrame, runs: DataFrame) -> DataFrame:
-    return kept_links(links.filter(~urls.is_pdf(F.col("url"))), runs).drop("is_pdf")
+    return kept_links(links, runs).filter(~F.col("is_pdf")).drop("is_pdf")
 
 
 def kept_pdf_links(links: DataFrame, runs: DataFrame) -> DataFrame:
     """The kept links to PDFs, with ``url`` renamed to ``pdf_url``."""
-    kept = kept_links(links.filter(urls.is_pdf(F.col("url"))), runs)
-    return kept.drop("is_pdf").withColumnRenamed("url", "pdf_url")
+    pdfs = kept_links(links, runs).filter("is_pdf")
+    return pdfs.drop("is_pdf").withColumnRenamed("url", "pdf_url")
+
+
+def to_pdfs(links: DataFrame) -> DataFrame:
+    """The links to PDFs on any web site. This needs no join, and works on streams too."""
+    return with_url_tests(links).filter(F.col("is_web") & F.col("is_pdf")).select(*links.columns)
+
+
+def first_found(link_log: DataFrame) -> DataFrame:
+    """Each URL of a run once, with its earliest ``found_at``."""
+    return link_log.groupBy(*PAGE_KEY).agg(F.min("found_at").alias("found_at"))
 
 
 def classify(
     link_log: DataFrame, runs: DataFrame, skip_words: Sequence[str] = SKIP_WORDS
 ) -> DataFrame:
     """What the crawl does with each URL it saw, and how often the URL was reported."""
-    url = F.col("url")
     verdict = (
-        F.when(~urls.is_web(url), "not_web")
-        .when(urls.site(url) != F.col("site"), "off_domain")
-        .when(urls.has_skip_word(url, skip_words), "skipped")
-        .when(urls.is_pdf(url), "pdf")
+        F.when(~F.col("is_web"), "not_web")
+        .when(F.col("host") != F.col("site"), "off_domain")
+        .when(F.col("skipped"), "skipped")
+        .when(F.col("is_pdf"), "pdf")
         .otherwise("page")
     )
-    return (
-        _with_run_site(link_log.filter(url.isNotNull()), runs)
-        .groupBy("run_id", "site", "url")
+    counted = (
+        link_log.filter(F.col("url").isNotNull())
+        .groupBy(*PAGE_KEY)
         .agg(F.count_distinct("link_id").alias("n_links"))
-        .select("run_id", "url", verdict.alias("verdict"), "n_links")
     )
+    tested = _with_run_site(with_url_tests(counted, skip_words), runs, link_log)
+    return tested.select(*PAGE_KEY, verdict.alias("verdict"), "n_links")
 
 
 def skip_word_losses(
     link_log: DataFrame, runs: DataFrame, skip_words: Sequence[str] = SKIP_WORDS
 ) -> DataFrame:
     """Per skip word, the on-site pages and PDFs it hides, and those that it alone hides."""
-    url = F.col("url")
-    skipped = on_site(link_log.filter(urls.has_skip_word(url, skip_words)), runs)
+    words = F.lit([word.lower() for word in skip_words])
+    on_site = kept_links(link_log.select(*PAGE_KEY).distinct(), runs, (), keys_like=link_log)
     hidden = (
-        skipped.select("run_id", "url")
-        .distinct()
-        .select(F.lower(url).alias("url"), urls.is_pdf(url).alias("is_pdf"))
+        with_url_tests(on_site, skip_words)
+        .filter("skipped")
+        .withColumn("causes", F.filter(words, F.col("lowered").contains))
+        .select(F.explode_outer("causes").alias("word"), "is_pdf", F.size("causes").alias("causes"))
     )
-    hides = {word: url.contains(word.lower()) for word in skip_words}
-    one_word = reduce(operator.add, (test.cast("int") for test in hides.values())) == 1
-    losses = [
-        F.struct(
-            F.lit(word).alias("word"),
-            F.count_if(test & ~F.col("is_pdf")).alias("pages"),
-            F.count_if(test & F.col("is_pdf")).alias("pdfs"),
-            F.count_if(test & F.col("one_word")).alias("sole_cause"),
+    every_word = link_log.sparkSession.tvf.explode(words).toDF("word")
+    return (
+        hidden.unionByName(every_word, allowMissingColumns=True)
+        .groupBy("word")
+        .agg(
+            F.count_if(~F.col("is_pdf")).alias("pages"),
+            F.count_if("is_pdf").alias("pdfs"),
+            F.count_if(F.col("causes") == 1).alias("sole_cause"),
         )
-        for word, test in hides.items()
-    ]
-    totals = hidden.withColumn("one_word", one_word).agg(F.array(*losses).alias("losses"))
-    return totals.select(F.inline("losses"))
+    )
 
 
 def distinct_pdf_links(link_log: DataFrame, runs: DataFrame, *measures: Column) -> DataFrame:
     """Each run's PDFs once, with the page and time of the first sighting, and any ``measures``."""
     first_page = F.min_by("from_page", F.struct("found_at", "link_id"))
-    return (
-        kept_pdf_links(link_log, runs)
-        .groupBy("run_id", "pdf_url")
+    sightings = (
+        to_pdfs(link_log)
+        .groupBy(*PAGE_KEY)
         .agg(first_page.alias("from_page"), F.min("found_at").alias("found_at"), *measures)
     )
+    return kept_pdf_links(sightings, runs)
 
 
 def pdf_link_changes(link_log: DataFrame, runs: DataFrame) -> DataFrame:
@@ -147,16 +132,19 @@ def pdf_link_changes(link_log: DataFrame, runs: DataFrame) -> DataFrame:
     sited = runs.withColumn("site", urls.bare_host(F.col("site_domain")))
     last_two = top_per_group(sited, 2, [F.desc("started_at"), F.desc("run_id")], ["site"])
     new_run, old_run = (F.max(F.when(F.col("position") == n, F.col("run_id"))) for n in (1, 2))
-    compared = stage(
+    compared = checkpoint(
         last_two.groupBy("site")
         .agg(old_run.alias("old_run_id"), new_run.alias("new_run_id"))
         .filter(F.col("old_run_id").isNotNull())
         .withColumn("run_id", F.explode(F.array("old_run_id", "new_run_id")))
     )
+    seen = lookup_join(link_log.select(*PAGE_KEY), compared, ["run_id"]).distinct()
+    on_site = F.col("is_web") & (F.col("host") == F.col("site"))
     is_new = F.col("run_id") == F.col("new_run_id")
     return (
-        lookup_join(kept_pdf_links(link_log, runs), compared, ["run_id"])
-        .groupBy("site", "pdf_url", "old_run_id", "new_run_id")
+        with_url_tests(seen)
+        .filter(F.col("is_pdf") & on_site & ~F.col("skipped"))
+        .groupBy("site", F.col("url").alias("pdf_url"), "old_run_id", "new_run_id")
         .agg(F.bool_or(is_new).alias("in_new"), F.bool_or(~is_new).alias("in_old"))
         .filter(F.col("in_new") != F.col("in_old"))
         .withColumn("change", F.when(F.col("in_new"), "added").otherwise("removed"))

@@ -12,10 +12,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doctriage.operators.joins import lookup_join
-from doctriage.sources.scratch import checkpoint, stage
+from doctriage.sources.scratch import checkpoint
 
 Order = Sequence[Column | str]
 
+_VALUES_PER_BLOCK = 1000
+
+
+def block_of(whole_number: Column) -> Column:
+    """Blocks for rows that are distinct in a dense number, such as a depth or a length."""
+    return F.floor(whole_number / _VALUES_PER_BLOCK)
+
 
 def running(
     rows: DataFrame,
@@ -25,37 +32,41 @@ def running(
     sums: Mapping[str, Column] | None = None,
     minima: Mapping[str, Column] | None = None,
     totals: Mapping[str, Column] | None = None,
+    block: Column | None = None,
 ) -> DataFrame:
     """Add columns that accumulate along ``order`` within each group.
 
     ``sums`` and ``minima`` cover the rows up to and including the current one; ``totals`` sum the
     whole group. ``order`` must not tie within a group, and ``group`` columns must not be null.
+
+    Blocks come from a range partitioning, and are checkpointed so that they cannot shift. A caller
+    that knows how its values are spread can spare that shuffle with a ``block`` number that is
+    never null and never falls along ``order``.
     """
     sums, minima, totals = sums or {}, minima or {}, totals or {}
-    blocks = checkpoint(
-        rows.repartitionByRange(*group, *order).withColumns(
-            {"_table": F.lit(0), "_block": F.spark_partition_id()}
-        )
-    )
+    if block is None:
+        rows, block = rows.repartitionByRange(*group, *order), F.spark_partition_id()
+    blocks = checkpoint(rows.withColumns({"_table": F.lit(0), "_block": block}))
     whole = list(group) or ["_table"]
-    block = [*whole, "_block"]
+    block_key = [*whole, "_block"]
 
     by_block = Window.partitionBy(*whole).orderBy("_block")
     earlier = by_block.rowsBetween(Window.unboundedPreceding, -1)
     every = by_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    summaries = blocks.groupBy(*block).agg(
+    summaries = blocks.groupBy(*block_key).agg(
         *(F.sum(value).alias(f"_{name}") for name, value in {**sums, **totals}.items()),
         *(F.min(value).alias(f"_{name}") for name, value in minima.items()),
     )
     carried = summaries.select(
-        *block,
+        *block_key,
         *(F.sum(f"_{name}").over(earlier).alias(f"_{name}") for name in sums),
         *(F.min(f"_{name}").over(earlier).alias(f"_{name}") for name in minima),
         *(F.sum(f"_{name}").over(every).alias(name) for name in totals),
     )
 
-    so_far = Window.partitionBy(*block).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return blocks.join(carried, block).select(
+    in_block = Window.partitionBy(*block_key).orderBy(*order)
+    so_far = in_block.rowsBetween(Window.unboundedPreceding, 0)
+    return blocks.join(carried, block_key).select(
         *rows.columns,
         *(
             (F.coalesce(f"_{name}", F.lit(0)) + F.sum(value).over(so_far)).alias(name)
@@ -82,7 +93,7 @@ def ranked(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     levels = rows.groupBy(*by).agg(F.count("*").alias("tied"))
     levels = running(levels, [F.desc(name) for name in by], sums={"reached": F.col("tied")})
     ranks = levels.select(*by, (F.col("reached") - F.col("tied") + 1).alias("rank"))
-    return lookup_join(rows, stage(ranks), by).select(*rows.columns, "rank")
+    return lookup_join(rows, checkpoint(ranks), by).select(*rows.columns, "rank")
 
 
 def top_per_group(rows: DataFrame, count: int, order: Order, group: Sequence[str]) -> DataFrame:

@@ -11,9 +11,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doctriage.operators import joins, run_sizes
+from doctriage.operators import joins
 from doctriage.operators.joins import lookup_join
-from doctriage.sources.scratch import stage
+from doctriage.operators.run_sizes import large_runs, of_other_runs, of_runs
+from doctriage.sources.scratch import checkpoint, stage
 
 DAMPING = 0.85
 ITERATIONS = 20
@@ -25,13 +26,11 @@ def page_rank(links: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
     """The ``importance`` of both ends of the distinct links, leaving out self-links."""
     proper = links.filter(F.col("from_page") != F.col("url"))
     edges = stage(proper.select("run_id", "from_page", "url").distinct())
-    sizes = edges.groupBy("run_id").agg(run_sizes.link_bytes().alias("bytes"))
-    large = sizes.filter(F.col("bytes") > run_sizes.TASK_BYTES)
-    if large.isEmpty():
+    large = large_runs(edges)
+    if large is None:
         return _rank_in_tasks(edges, iterations)
-    large = stage(large)
-    by_joins = _rank_by_joins(run_sizes.of_runs(edges, large), large.count(), iterations)
-    return _rank_in_tasks(run_sizes.of_other_runs(edges, large), iterations).union(by_joins)
+    by_joins = _rank_by_joins(of_runs(edges, large), iterations)
+    return _rank_in_tasks(of_other_runs(edges, large), iterations).union(by_joins)
 
 
 def _rank_in_tasks(edges: DataFrame, iterations: int) -> DataFrame:
@@ -50,7 +49,7 @@ def _rank_in_tasks(edges: DataFrame, iterations: int) -> DataFrame:
     return edges.groupBy("run_id").applyInArrow(rank_run, _RESULT)
 
 
-def _rank_by_joins(edges: DataFrame, n_runs: int, iterations: int) -> DataFrame:
+def _rank_by_joins(edges: DataFrame, iterations: int) -> DataFrame:
     """Iterate on numbered pages, shuffling values while the links stay where they are."""
     ends = F.array(
         F.struct(F.col("from_page").alias("url"), F.lit(1).alias("out")),
@@ -77,7 +76,7 @@ def _rank_by_joins(edges: DataFrame, n_runs: int, iterations: int) -> DataFrame:
     routes.persist()
     try:
         for _ in range(iterations):
-            sent = _with_importance(state, n_runs).filter(F.col("out_degree") > 0)
+            sent = _with_importance(state).filter(F.col("out_degree") > 0)
             sent = sent.select(
                 "page",
                 F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice"),
@@ -96,12 +95,11 @@ def _rank_by_joins(edges: DataFrame, n_runs: int, iterations: int) -> DataFrame:
             )
     finally:
         routes.unpersist()
-    ranks = _with_importance(state, n_runs).select("page", "importance")
+    ranks = _with_importance(state).select("page", "importance")
     return pages.join(ranks, "page").select("run_id", "url", "importance")
 
 
-def _with_importance(state: DataFrame, n_runs: int) -> DataFrame:
+def _with_importance(state: DataFrame) -> DataFrame:
     even_share = ((1 - F.sum("inflow")) / F.count("*")).alias("even_share")
-    shares = state.groupBy("run_id").agg(even_share)
-    shared = lookup_join(state, shares, ["run_id"], table_bytes=16 * n_runs)
+    shared = lookup_join(state, checkpoint(state.groupBy("run_id").agg(even_share)), ["run_id"])
     return shared.withColumn("importance", F.col("inflow") + F.col("even_share"))

@@ -1,21 +1,21 @@
-"""Sizes of DataFrames, and enough partitions for work that is heavy per row."""
+"""Enough partitions for work that is heavy per row."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-# Below this many stored bytes per core, a scan has too few row groups to keep all cores busy.
-SMALL_INPUT_BYTES_PER_CORE = 16 * 1024 * 1024
-
+from doctriage.sources import files
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The size of the files that ``rows`` are read from, scaled to the columns they keep."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+# A few files below this many stored bytes per core have too few row groups to keep all cores busy.
+SMALL_INPUT_BYTES_PER_CORE = 16 * 1024 * 1024
+_FEW_FILES = 64
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a small input out to all cores. A large one has splits enough and is left alone."""
+    """Deal the rows of a few small files out to all cores. Any other input is left alone."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or estimated_bytes(rows) > cores * SMALL_INPUT_BYTES_PER_CORE:
+    sources = [] if rows.isStreaming else rows.inputFiles()
+    if not 0 < len(sources) < min(cores, _FEW_FILES):
         return rows
-    return rows.repartition(cores)
+    stored_bytes = sum(files.size(rows.sparkSession, uri) for uri in sources)
+    return rows.repartition(cores) if stored_bytes <= cores * SMALL_INPUT_BYTES_PER_CORE else rows

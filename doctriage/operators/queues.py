@@ -6,16 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doctriage.operators import links
+from doctriage.operators.anchors import fetch_succeeded
 from doctriage.operators.joins import lookup_join
-from doctriage.operators.links import fetch_succeeded
+from doctriage.operators.links import PAGE_KEY
 from doctriage.operators.ordering import numbered
-from doctriage.sources.scratch import stage
+from doctriage.sources.scratch import checkpoint
 
 # The last PDF worker of a run may take this many PDFs beyond the common budget.
 LAST_WORKER_EXTRA = 20
 
-PAGE_KEY = ["run_id", "url"]
-
 
 def page_budget() -> Column:
     """The pages that a run may visit, from the columns of its ``crawl_runs`` row."""
@@ -51,15 +50,17 @@ def visited_pages(fetches: DataFrame) -> DataFrame:
 def new_page_links(
     link_log: DataFrame, runs: DataFrame, fetches: DataFrame, queue: DataFrame
 ) -> DataFrame:
-    """The page links that their run has neither fetched nor queued."""
+    """The page links that their run has neither fetched nor queued.
+
+    Few links are new, so they are found first and only their reports are shuffled to be counted.
+    """
     known = fetches.select(*PAGE_KEY).union(queue.select(*PAGE_KEY)).distinct()
+    pages = links.kept_page_links(links.first_found(link_log), runs)
+    new = checkpoint(pages.join(known, PAGE_KEY, "anti"))
     return (
-        links.kept_page_links(link_log, runs)
-        .groupBy(*PAGE_KEY)
-        .agg(
-            F.min("found_at").alias("first_found_at"), F.count_distinct("link_id").alias("n_links")
-        )
-        .join(known, PAGE_KEY, "anti")
+        lookup_join(link_log.select(*PAGE_KEY, "link_id"), new, PAGE_KEY)
+        .groupBy(*PAGE_KEY, F.col("found_at").alias("first_found_at"))
+        .agg(F.count_distinct("link_id").alias("n_links"))
     )
 
 
@@ -70,7 +71,7 @@ def rebuild_queue(
     candidates = (
         runs.select("run_id", "start_page", "started_at")
         .union(queue.select(*PAGE_KEY, "queued_at"))
-        .union(links.kept_page_links(link_log, runs).select(*PAGE_KEY, "found_at"))
+        .union(links.kept_page_links(links.first_found(link_log), runs))
         .toDF(*PAGE_KEY, "seen_at")
     )
     waiting = (
@@ -82,14 +83,14 @@ def rebuild_queue(
 
     spent = visited.groupBy("run_id").agg(F.count("*").alias("spent"))
     left = (page_budget() - F.coalesce("spent", F.lit(0))).alias("budget_left")
-    budgets = stage(runs.join(spent, "run_id", "left").select("run_id", left))
+    budgets = checkpoint(runs.join(spent, "run_id", "left").select("run_id", left))
     within_budget = (F.col("queue_position") <= F.col("budget_left")).alias("within_budget")
     return lookup_join(ordered, budgets, ["run_id"]).select(*ordered.columns, within_budget)
 
 
 def dead_links(fetches: DataFrame, link_log: DataFrame) -> DataFrame:
     """The URLs that a run tried and never got, with the pages that link to them."""
-    dead = stage(
+    dead = checkpoint(
         fetches.select("fetch_id", *PAGE_KEY, "fetched_at", "http_status")
         .distinct()
         .groupBy(*PAGE_KEY)
@@ -115,11 +116,7 @@ def dead_links(fetches: DataFrame, link_log: DataFrame) -> DataFrame:
 
 def assign_pdf_workers(link_log: DataFrame, runs: DataFrame) -> DataFrame:
     """Each run's PDF links in order of arrival, with the worker that takes them, if any does."""
-    found = (
-        links.kept_pdf_links(link_log, runs)
-        .groupBy("run_id", "pdf_url")
-        .agg(F.min("found_at").alias("found_at"))
-    )
+    found = links.kept_pdf_links(links.first_found(link_log), runs)
     queue = numbered(found, "queue_position", ["found_at", "pdf_url"], ["run_id"])
     worker = pdf_worker(F.col("queue_position"))
     return with_budgets(queue, runs).select(
@@ -143,3 +140,51 @@ def crawler_budgets(fetches: DataFrame, runs: DataFrame) -> DataFrame:
         F.max_by("url", F.when(allowed, F.col("page_no"))).alias("last_url"),
         F.max(F.when(allowed, F.col("first_at"))).alias("last_at"),
     )
+
+
+def worker_budgets(extracts: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per PDF worker, its budget, its distinct PDFs, the excess, and those it never got text of."""
+    worker = ["run_id", "worker"]
+    used = (
+        extracts.filter(F.col("pdf_url").isNotNull())
+        .groupBy(*worker, "pdf_url")
+        .agg(F.count("text").alias("texts"))
+        .groupBy(*worker)
+        .agg(F.count("*").alias("pdfs"), F.count_if(F.col("texts") == 0).alias("without_text"))
+    )
+    extra = F.when(F.col("worker") == F.col("pdf_processes"), LAST_WORKER_EXTRA).otherwise(0)
+    budget = F.col("pdfs_per_process").cast("long") + extra
+    return used.join(runs, "run_id").select(
+        *worker,
+        budget.alias("budget"),
+        "pdfs",
+        F.greatest(F.col("pdfs") - budget, F.lit(0)).alias("over_budget"),
+        "without_text",
+    )
+
+
+def run_summary(
+    link_log: DataFrame, runs: DataFrame, fetches: DataFrame, queue: DataFrame
+) -> DataFrame:
+    """Per run, the pages it got, tried in vain and has yet to try, and its distinct PDF links."""
+    found = links.kept_links(link_log.select(*PAGE_KEY).distinct(), runs, keys_like=link_log)
+    mentions = (
+        found.select(*PAGE_KEY, F.when(F.col("is_pdf"), "pdf").otherwise("wanted").alias("role"))
+        .union(runs.select("run_id", "start_page", F.lit("wanted")))
+        .union(queue.select(*PAGE_KEY, F.lit("wanted")))
+        .union(fetches.select(*PAGE_KEY, F.when(fetch_succeeded(), "got").otherwise("refused")))
+    )
+    roles = ("pdf", "wanted", "got", "refused")
+    pdf, wanted, got, refused = map(F.col, roles)
+    return (
+        mentions.groupBy(*PAGE_KEY)
+        .agg(*(F.bool_or(F.col("role") == role).alias(role) for role in roles))
+        .groupBy("run_id")
+        .agg(
+            F.count_if(got).alias("visited"),
+            F.count_if(refused & ~got).alias("failed"),
+            F.count_if(wanted & ~got & ~refused).alias("waiting"),
+            F.count_if(pdf).alias("pdf_links"),
+        )
+        .join(runs.select("run_id", page_budget().alias("page_budget")), "run_id")
+    )

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from doctriage.concurrency import concurrently
 from doctriage.operators import queues
+from doctriage.operators.anchors import fetch_succeeded
 from doctriage.operators.joins import lookup_join
-from doctriage.operators.links import fetch_succeeded, kept_links
-from doctriage.operators.ordering import numbered, running
-from doctriage.operators.queues import PAGE_KEY
+from doctriage.operators.links import PAGE_KEY, kept_links
+from doctriage.operators.ordering import block_of, numbered, running
 from doctriage.operators.run_sizes import of_runs
 from doctriage.operators.walk import walk
 from doctriage.sources.scratch import checkpoint
@@ -26,7 +26,8 @@ def visit_order(reached: DataFrame, runs: DataFrame) -> DataFrame:
 
 def crawl_order(link_log: DataFrame, runs: DataFrame) -> DataFrame:
     """The pages that each run visits, by depth and then URL, until its budget is spent."""
-    reached = checkpoint(walk(runs, kept_links(link_log, runs).filter(~F.col("is_pdf"))))
+    page_links = kept_links(link_log, runs).filter(~F.col("is_pdf"))
+    reached = checkpoint(walk(runs, page_links, page_budget=queues.page_budget()))
     return visit_order(reached, runs).filter("visited").drop("visited")
 
 
@@ -78,7 +79,7 @@ def yield_by_depth(link_log: DataFrame, runs: DataFrame) -> DataFrame:
         .agg(F.count_if(~is_pdf).alias("pages"), F.count_if(is_pdf).alias("new_pdfs"))
     )
     sums = {"pages_so_far": F.col("pages"), "pdfs_so_far": F.col("new_pdfs")}
-    return running(levels, ["depth"], group=["run_id"], sums=sums)
+    return running(levels, ["depth"], group=["run_id"], sums=sums, block=block_of(F.col("depth")))
 
 
 def unreachable_pages(link_log: DataFrame, runs: DataFrame, fetches: DataFrame) -> DataFrame:

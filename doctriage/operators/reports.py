@@ -9,7 +9,7 @@ from doctriage.functions import text, urls
 from doctriage.operators.joins import lookup_join
 from doctriage.operators.ordering import ranked, top_per_group
 from doctriage.operators.scoring import is_form
-from doctriage.sources.scratch import checkpoint, stage
+from doctriage.sources.scratch import checkpoint
 
 # The columns of the ranked result list, in the order in which they are written.
 RESULT_COLUMNS = (
@@ -102,7 +102,7 @@ def forms_by_section(scored: DataFrame) -> DataFrame:
 def paper_only_forms(scored: DataFrame, corpus: DataFrame, link_log: DataFrame) -> DataFrame:
     """Likely forms that were never seen with input fields, ranked by how widely they are linked."""
     fillable = corpus.filter(F.col("is_fillable") == text.FILLABLE).select("pdf_url").distinct()
-    forms = stage(url_scores(scored).filter(is_form()).join(fillable, "pdf_url", "anti"))
+    forms = checkpoint(url_scores(scored).filter(is_form()).join(fillable, "pdf_url", "anti"))
     links = link_log.select(F.col("url").alias("pdf_url"), "from_page")
     linking = (
         lookup_join(links, forms.select("pdf_url"), ["pdf_url"], "semi")

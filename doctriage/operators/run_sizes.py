@@ -7,20 +7,24 @@ a small one is solved in a single task after one shuffle, and only large ones it
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doctriage.operators.joins import lookup_join
+from doctriage.sources.scratch import checkpoint
 
 # The most link data that one task is given to hold in memory.
-TASK_BYTES = 128 * 1024 * 1024
+TASK_BYTES = 64 * 1024 * 1024
 
 _BYTES_PER_LINK = 100
 
 
-def link_bytes() -> Column:
-    """The aggregate size of rows that hold a ``from_page`` and a ``url``."""
-    return F.sum(F.octet_length(F.concat_ws("", "from_page", "url")) + _BYTES_PER_LINK)
+def large_runs(links: DataFrame) -> DataFrame | None:
+    """The ``run_id`` of every run whose links are too many for one task; ``None`` if none are."""
+    size = F.sum(F.octet_length(F.concat_ws("", "from_page", "url")) + _BYTES_PER_LINK)
+    sizes = links.groupBy("run_id").agg(size.alias("bytes"))
+    large = checkpoint(sizes.filter(F.col("bytes") > TASK_BYTES).select("run_id"))
+    return None if large.isEmpty() else large
 
 
 def of_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:

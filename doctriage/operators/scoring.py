@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doctriage.functions.binding import once
-from doctriage.model import FORM_THRESHOLD, MIN_DOC_FREQ, SCORE_DECIMALS, FormModel
+from doctriage.functions.numbers import probability, rounded
+from doctriage.model import FORM_THRESHOLD, MIN_DOC_FREQ, FormModel
 from doctriage.operators import features
 from doctriage.operators.features import buckets_of, values_of
 from doctriage.operators.joins import lookup_join
-from doctriage.sources.scratch import checkpoint, stage
+from doctriage.sources.scratch import checkpoint
 
 
 def is_form(prob: str = "prob") -> Column:
@@ -22,10 +23,6 @@ def with_prediction(scored: DataFrame) -> DataFrame:
     return scored.withColumn("prediction", is_form().cast("double"))
 
 
-def probability(log_odds: Column) -> Column:
-    return F.round(1 / (1 + F.exp(-log_odds)), SCORE_DECIMALS)
-
-
 def with_log_odds(counted: DataFrame, model: FormModel, name: str = "log_odds") -> DataFrame:
     """Add the model's linear score of each ``counts`` vector."""
     parts = features.scaled(counted, model.bucket_weights, "_parts")
@@ -73,7 +70,7 @@ def score_within_batches(documents: DataFrame, model: FormModel, batch: str) ->
     sizes = counted.groupBy(batch).agg(F.count("*").alias("documents"))
     coefficients = features.per_bucket(documents.sparkSession, coefficient=model.coefficients)
     weight = features.idf(F.col("doc_freq"), F.col("documents")) * F.col("coefficient")
-    weights = stage(
+    weights = checkpoint(
         doc_freq.join(sizes, batch)
         .join(F.broadcast(coefficients), "bucket")
         .select(batch, "bucket", weight.alias("weight"))
@@ -111,9 +108,7 @@ def explain_forms(documents: DataFrame, model: FormModel, count: int = 3) -> Dat
     by_loss = F.zip_with(
         values_of("parts"),
         buckets_of("parts"),
-        lambda part, bucket: F.struct(
-            (-F.round(part, SCORE_DECIMALS)).alias("loss"), bucket.alias("bucket")
-        ),
+        lambda part, bucket: F.struct((-rounded(part)).alias("loss"), bucket.alias("bucket")),
     )
     strongest = F.slice(F.sort_array(F.filter(by_loss, lambda part: part["loss"] < 0)), 1, count)
     terms = forms.withColumn("strongest", once(strongest)).select(

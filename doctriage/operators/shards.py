@@ -8,6 +8,7 @@ from pyspark.sql.types import StringType
 
 from doctriage.functions import records
 from doctriage.functions.binding import once
+from doctriage.functions.records import GOOD, HEADER
 from doctriage.operators.joins import lookup_join
 from doctriage.sources.schemas import CORPUS
 
@@ -17,14 +18,12 @@ RECORD_KEY = [*SHARD_KEY, "record_no"]
 # The file prefix of a run whose arguments are not on record.
 DEFAULT_PREFIX = "scrape"
 
-# Any other verdict names a fault: quoting, field_count, pdf_id or page_count.
-GOOD, HEADER = "good", "header"
-
 
 def parse(raw: DataFrame) -> DataFrame:
     """Judge each ``raw_record`` alone: add its ``verdict`` and its typed corpus fields.
 
-    Only faulty records keep their raw text. This is a plain map, and works on streams too.
+    The faults are ``quoting``, ``field_count``, ``pdf_id`` and ``page_count``, and only records
+    with one keep their raw text. This is a plain map, and works on streams too.
     """
     record, fields = F.col("raw_record"), F.col("_fields")
     values = {

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from doctriage.concurrency import concurrently
 from doctriage.functions import sampling
+from doctriage.functions.numbers import log_loss, probability
 from doctriage.model import DocumentFrequencies, FormModel
 from doctriage.operators import evaluation, features, scoring
 from doctriage.operators.joins import lookup_join
 from doctriage.operators.ordering import numbered
-from doctriage.sources.scratch import checkpoint, stage
+from doctriage.sources.scratch import checkpoint
 
 # L2 penalty on the standardised coefficients, and the optimiser's iteration limit.
 REG_PARAM = 0.3
@@ -110,10 +111,8 @@ def split_metrics(rows: DataFrame, model: FormModel | None) -> DataFrame:
         unknown = F.lit(None).cast("double")
         return rows.groupBy("split").agg(*sizes, unknown.alias("auc"), unknown.alias("log_loss"))
 
-    scored = scoring.with_log_odds(rows, model).withColumn(
-        "prob", scoring.probability(F.col("log_odds"))
-    )
-    loss = F.avg(evaluation.log_loss(F.col("log_odds"), F.col("label")))
+    scored = scoring.with_log_odds(rows, model).withColumn("prob", probability(F.col("log_odds")))
+    loss = F.avg(log_loss(F.col("log_odds"), F.col("label")))
     losses = scored.groupBy("split").agg(*sizes, loss.alias("log_loss"))
     confusion = evaluation.confusion_by_threshold(scored, ["split"])
     areas = evaluation.area_under_roc(confusion, ["split"]).select("split", "auc")
@@ -172,4 +171,4 @@ def with_group_folds(rows: DataFrame, group: str, folds: int = FOLDS) -> DataFra
     sizes = rows.groupBy(group).agg(F.count("*").alias("size"))
     dealt = numbered(sizes, "turn", [F.desc("size"), group])
     fold = ((F.col("turn") - 1) % folds).cast("int").alias("fold")
-    return lookup_join(rows, stage(dealt.select(group, fold)), [group])
+    return lookup_join(rows, checkpoint(dealt.select(group, fold)), [group])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from doctriage.functions import text, urls
 from doctriage.operators.joins import lookup_join
-from doctriage.sources.scratch import stage
+from doctriage.sources.scratch import checkpoint
 
 ANY_RULE = "any"
 
@@ -19,7 +19,7 @@ def _rules() -> dict[str, Column]:
     return {
         "missing_text": F.col("text").isNull(),
         "missing_from_page": F.col("from_page").isNull(),
-        "bad_url": url.isNull() | ~urls.is_web(url),
+        "bad_url": url.isNull() | ~urls.is_web(F.lower(url)),
         "bad_page_count": (pages < 1) | (read < 0),
         "scraped_over_total": read > pages,
         "flag_near_miss": F.lower(flag).startswith("fillable") & (flag != text.FILLABLE),
@@ -29,7 +29,7 @@ def _rules() -> dict[str, Column]:
 
 def _shared_ids(corpus: DataFrame) -> DataFrame:
     """The ids on more than one row, stored so that the join can tell whether they are few."""
-    return stage(corpus.groupBy("pdf_id").count().filter(F.col("count") > 1).select("pdf_id"))
+    return checkpoint(corpus.groupBy("pdf_id").count().filter(F.col("count") > 1).drop("count"))
 
 
 def with_id_is_unique(corpus: DataFrame) -> DataFrame:

@@ -5,14 +5,15 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doctriage.model import MIN_DOC_FREQ, SCORE_DECIMALS, FormModel
+from doctriage.functions.numbers import rounded
+from doctriage.model import MIN_DOC_FREQ, FormModel
 from doctriage.operators import features
 from doctriage.operators.joins import lookup_join
 from doctriage.operators.ordering import top_per_group
-from doctriage.sources.scratch import checkpoint, stage
+from doctriage.sources.scratch import checkpoint
 
 # No token is empty, so the empty term can stand for "any document" in a count per term.
 _ALL_DOCUMENTS = ""
@@ -27,7 +28,7 @@ def _held_terms(tokenized: DataFrame, *keep: str) -> DataFrame:
     return tokenized.select(*keep, F.explode(terms).alias("term"))
 
 
-def _total(per_term: DataFrame, column: str):
+def _total(per_term: DataFrame, column: str) -> Column:
     """The value that ``column`` has for ``_ALL_DOCUMENTS``, as a scalar subquery."""
     return per_term.filter(F.col("term") == _ALL_DOCUMENTS).select(column).scalar()
 
@@ -64,7 +65,7 @@ def top_terms(tokenized: DataFrame, count: int = 5) -> DataFrame:
     documents = checkpoint(
         tokenized.select("pdf_id", "tokens", F.monotonically_increasing_id().alias("document"))
     )
-    doc_freq = stage(
+    doc_freq = checkpoint(
         _held_terms(documents)
         .groupBy("term")
         .agg(F.count("*").alias("doc_freq"))
@@ -82,7 +83,7 @@ def top_terms(tokenized: DataFrame, count: int = 5) -> DataFrame:
     )
     weighted = (
         lookup_join(uses, weights, ["term"])
-        .withColumn("weight", F.round(F.col("uses") * F.col("idf"), SCORE_DECIMALS))
+        .withColumn("weight", rounded(F.col("uses") * F.col("idf")))
         .filter(F.col("weight") > 0)
     )
     best = top_per_group(weighted, count, [F.desc("weight"), "term"], ["document"])
@@ -105,7 +106,7 @@ def indicative_terms(tokenized: DataFrame) -> DataFrame:
         for holders in ("form_docs", "other_docs")
     )
     terms = counts.filter(F.col("term") != _ALL_DOCUMENTS)
-    return terms.withColumn("log_odds", F.round(forms - others, SCORE_DECIMALS))
+    return terms.withColumn("log_odds", rounded(forms - others))
 
 
 def coefficient_terms(tokenized: DataFrame, model: FormModel) -> DataFrame:
@@ -150,12 +151,14 @@ def frequent_terms(tokenized: DataFrame, share: float = 0.001) -> DataFrame:
         )
         .filter(F.col("tokens") > 0)
     )
-    merged = sketches.agg(
+    # Spark cannot combine no sketches at all; with a grouping there is then simply no row.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
         F.sum("tokens").alias("total_tokens"),
     )
+    heaviest = F.expr(f"approx_top_k_estimate(sketch, {reported})")
     return (
-        merged.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {reported})")), "total_tokens")
+        merged.select(F.inline(heaviest), "total_tokens")
         .toDF("term", "approx_count", "total_tokens")
         .filter(F.col("approx_count") >= 0.75 * share * F.col("total_tokens"))
     )

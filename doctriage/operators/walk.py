@@ -9,16 +9,17 @@ a run fits into a task, that task finishes it.
 from __future__ import annotations
 
 import itertools
+import math
 from collections import defaultdict
 from collections.abc import Callable
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doctriage.operators import run_sizes
 from doctriage.operators.joins import lookup_join
+from doctriage.operators.run_sizes import large_runs, of_other_runs, of_runs
 from doctriage.sources.scratch import stage
 
 Keep = Callable[[str, Callable[[], DataFrame]], DataFrame]
@@ -31,7 +32,12 @@ def _keep_in_scratch(name: str, build: Callable[[], DataFrame]) -> DataFrame:
 
 
 def walk(
-    runs: DataFrame, links: DataFrame, *, with_paths: bool = False, keep: Keep = _keep_in_scratch
+    runs: DataFrame,
+    links: DataFrame,
+    *,
+    page_budget: Column | None = None,
+    with_paths: bool = False,
+    keep: Keep = _keep_in_scratch,
 ) -> DataFrame:
     """Every page and PDF that can be reached from its run's ``start_page``.
 
@@ -40,27 +46,27 @@ def walk(
     code point among the nearest pages that link to ``url``, and null for the start page.
     ``with_paths`` adds, for PDFs, the ``path`` of pages from the start page to ``from_page``.
 
+    Given a ``page_budget`` over the columns of ``runs``, the walk of a run may stop once it has
+    that many of the nearest pages and all that they link to.
+
     ``keep`` stores each level's state under a name; give ``Steps.keep`` to make a walk resumable.
     """
     pending = keep("walk/0/pending", lambda: _initial_state(runs, links, with_paths))
+    pages_left = F.lit(math.inf) if page_budget is None else page_budget
+    budgets = runs.select("run_id", pages_left.alias("pages_left"))
     reached = []
     for level in itertools.count():
-        sizes = pending.groupBy("run_id").agg(
-            run_sizes.link_bytes().alias("bytes"), F.count("depth").alias("queued")
-        )
-        large = sizes.filter(F.col("bytes") > run_sizes.TASK_BYTES)
-        if large.isEmpty():
+        large = large_runs(pending)
+        if large is None:
             reached.append(_finish_in_tasks(pending))
             break
-        large = stage(large)
-        reached.append(_finish_in_tasks(run_sizes.of_other_runs(pending, large)))
-        advancing = large.filter(F.col("queued") > 0)
-        if advancing.isEmpty():
+        visited = keep(f"walk/{level}/visited", lambda: _visit_queued(of_runs(pending, large)))
+        reached += [_finish_in_tasks(of_other_runs(pending, large)), visited]
+        budgets = stage(_going_on(budgets, visited))
+        if budgets.isEmpty():
             break
-        state = run_sizes.of_runs(pending, advancing)
-        visited = keep(f"walk/{level}/visited", lambda: _visit_queued(state))
+        state = of_runs(pending, budgets)
         pending = keep(f"walk/{level + 1}/pending", lambda: _advance(state, visited))
-        reached.append(visited)
     return reduce(DataFrame.unionByName, reached)
 
 
@@ -84,6 +90,13 @@ def _visit_queued(state: DataFrame) -> DataFrame:
     return first.select(*_TARGET, "link.*")
 
 
+def _going_on(budgets: DataFrame, visited: DataFrame) -> DataFrame:
+    """The runs that had budget for a page of this level, with what they have left."""
+    spent = visited.filter(~F.col("is_pdf")).groupBy("run_id").agg(F.count("*").alias("pages"))
+    going_on = budgets.filter(F.col("pages_left") > 0).join(spent, "run_id")
+    return going_on.select("run_id", (F.col("pages_left") - F.col("pages")).alias("pages_left"))
+
+
 def _advance(state: DataFrame, visited: DataFrame) -> DataFrame:
     """Drop the links to what was just visited, and queue the links on it."""
     waiting = state.filter(F.col("depth").isNull()).select(*_TARGET, "from_page")

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doctriage.jobs import collect, crawl_state
-from doctriage.operators import extracts, links, pagerank, queues, reach, sketches
-from doctriage.operators.queues import PAGE_KEY
+from doctriage.operators import anchors, extracts, links, pagerank, queues, reach, sketches
+from doctriage.operators.links import PAGE_KEY
 from doctriage.sources.folder import DataFolder
 from doctriage.sources.schemas import EXTRACTED_COLUMNS
 from doctriage.sources.scratch import checkpoint, output_folder
@@ -23,12 +23,12 @@ def collect_corpus(spark: SparkSession, data_dir: str, output: str | None = None
 
 def extract_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every link target in the fetched HTML, in page order."""
-    return links.page_hrefs(DataFolder(spark, data_dir).table("page_fetches"))
+    return anchors.page_hrefs(DataFolder(spark, data_dir).table("page_fetches"))
 
 
 def resolve_links(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store each run's link graph: the links of its fetched pages as absolute URLs."""
-    graph = links.link_graph(DataFolder(spark, data_dir).table("page_fetches"))
+    graph = anchors.link_graph(DataFolder(spark, data_dir).table("page_fetches"))
     return publish(graph, f"{output_folder(spark, output)}/links")
 
 
@@ -92,6 +92,16 @@ def crawler_page_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     return queues.crawler_budgets(*DataFolder(spark, data_dir).tables("page_fetches", "crawl_runs"))
 
 
+def pdf_worker_budget(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of its budget each PDF worker used, and how many of its PDFs gave no text."""
+    return queues.worker_budgets(*DataFolder(spark, data_dir).tables("pdf_extracts", "crawl_runs"))
+
+
+def crawl_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each run stands: its visited, failed and waiting pages, and the PDF links it found."""
+    return queues.run_summary(*_crawl_state(spark, data_dir))
+
+
 def crawl_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The breadth-first order in which a run visits its site until the budget is spent."""
     return reach.crawl_order(*DataFolder(spark, data_dir).tables("link_log", "crawl_runs"))

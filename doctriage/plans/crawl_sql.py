@@ -145,6 +145,36 @@ SELECT run_id, crawler, count(*) AS pages,
 FROM visits JOIN crawl_runs USING (run_id) GROUP BY run_id, crawler
 """
 
+PDF_WORKER_BUDGET = """
+SELECT run_id, worker,
+    pdfs_per_process::BIGINT + CASE WHEN worker = pdf_processes THEN 20 ELSE 0 END AS budget,
+    count(DISTINCT pdf_url) AS pdfs, greatest(pdfs - budget, 0) AS over_budget,
+    pdfs - count(DISTINCT pdf_url) FILTER (text IS NOT NULL) AS without_text
+FROM pdf_extracts JOIN crawl_runs USING (run_id)
+WHERE pdf_url IS NOT NULL GROUP BY run_id, worker, pdfs_per_process, pdf_processes
+"""
+
+CRAWL_SUMMARY = f"""
+WITH {LINKS},
+untried AS (
+    SELECT * FROM (
+        SELECT run_id, start_page AS url FROM crawl_runs
+        UNION SELECT run_id, url FROM visit_queue
+        UNION SELECT run_id, url FROM page_links
+    ) ANTI JOIN page_fetches USING (run_id, url)
+)
+SELECT run_id,
+    (SELECT count(DISTINCT url) FROM page_fetches WHERE run_id = run.run_id AND http_status = 200)
+        AS visited,
+    (SELECT count(DISTINCT url) FROM page_fetches WHERE run_id = run.run_id)
+    - (SELECT count(DISTINCT url) FROM page_fetches WHERE run_id = run.run_id AND http_status = 200)
+        AS failed,
+    (SELECT count(*) FROM untried WHERE run_id = run.run_id) AS waiting,
+    (SELECT count(DISTINCT url) FROM pdf_links WHERE run_id = run.run_id) AS pdf_links,
+    web_processes::BIGINT * pages_per_process AS page_budget
+FROM crawl_runs run
+"""
+
 CRAWL_ORDER = f"""
 {_WALK}
 SELECT run_id, url, depth, row_number() OVER (PARTITION BY run_id ORDER BY depth, url) AS visit_no

@@ -3,28 +3,26 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from doctriage.jobs import corpus as corpus_jobs
+from doctriage.jobs import downloads as download_jobs
 from doctriage.jobs import shards as shard_jobs
-from doctriage.operators import downloads, extracts, shards
+from doctriage.operators import extracts, shards
 from doctriage.sources.folder import DataFolder
-from doctriage.sources.scratch import checkpoint, output_folder
+from doctriage.sources.scratch import output_folder
 from doctriage.sources.tables import publish
 
 
 def triage_downloads(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Tell usable downloads from failed ones, and store the list of the failed."""
-    judged = checkpoint(downloads.triage(DataFolder(spark, data_dir).table("pdf_downloads")))
-    failed = judged.filter(F.col("verdict") != downloads.OK)
-    publish(failed, f"{output_folder(spark, output)}/failed_downloads")
-    return judged
+    files = DataFolder(spark, data_dir).table("pdf_downloads")
+    return download_jobs.triage_downloads(files, output_folder(spark, output))
 
 
 def extract_pdf_text(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the text, page counts and fillable flag of each download as a corpus row."""
-    rows = downloads.extract_text(DataFolder(spark, data_dir).table("pdf_downloads"))
-    return publish(rows, f"{output_folder(spark, output)}/extracted")
+    files = DataFolder(spark, data_dir).table("pdf_downloads")
+    return download_jobs.extract_pdf_text(files, output_folder(spark, output))
 
 
 def retry_failed_pdfs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +30,12 @@ def retry_failed_pdfs(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracts.failed_last(DataFolder(spark, data_dir).table("pdf_extracts"))
 
 
+def write_worker_shards(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write each PDF worker's attempts as backtick-delimited files, and read them back."""
+    tables = DataFolder(spark, data_dir).tables("pdf_extracts", "link_log", "crawl_runs")
+    return shard_jobs.write_worker_shards(*tables, output_folder(spark, output))
+
+
 def quarantine_shard_records(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

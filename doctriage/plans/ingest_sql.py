@@ -1,6 +1,6 @@
 """What the queries of ``plans.ingest`` return, in DuckDB's SQL."""
 
-from doctriage.plans.shared_sql import CORPUS_COLUMNS, RECORDS
+from doctriage.plans.shared_sql import CORPUS_COLUMNS, LINKS, RECORDS
 
 TRIAGE_DOWNLOADS = """
 SELECT DISTINCT download_id, pdf_url, coalesce(octet_length(body), 0) AS n_bytes,
@@ -24,6 +24,18 @@ SELECT pdf_url, count(*) AS attempts, count(*) FILTER (successes_since = 0) AS f
 FROM history GROUP BY pdf_url HAVING failures_in_a_row > 0
 """
 
+WRITE_WORKER_SHARDS = f"""
+WITH {LINKS},
+first_pages AS (
+    SELECT run_id, pdf_url, first(from_page ORDER BY found_at, link_id) AS from_page
+    FROM pdf_links GROUP BY run_id, pdf_url
+)
+SELECT DISTINCT run_id, worker, extract_id AS pdf_id, nullif(text, '') AS text,
+    nullif(from_page, '') AS from_page, nullif(pdf_url, '') AS pdf_url,
+    num_pages, num_pages_scraped, nullif(is_fillable, '') AS is_fillable
+FROM pdf_extracts LEFT JOIN first_pages USING (run_id, pdf_url)
+"""
+
 QUARANTINE_SHARD_RECORDS = f"""
 WITH {RECORDS}
 SELECT run_id, worker, record_no, verdict AS reason, raw_record

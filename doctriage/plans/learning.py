@@ -7,9 +7,9 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doctriage.functions import sampling, urls
+from doctriage.functions import sampling, text, urls
 from doctriage.jobs import train
-from doctriage.operators import cleaning, features, scoring, training
+from doctriage.operators import cleaning, features, reports, scoring, training
 from doctriage.operators.training import TrainingSet, in_training_split
 from doctriage.sources.folder import DataFolder
 from doctriage.sources.models import load_model
@@ -19,9 +19,10 @@ from doctriage.sources.scratch import output_folder
 def _training_set(
     data: DataFolder, *columns: str | Column, frequencies_from: Column | None = None
 ) -> TrainingSet:
-    documents = cleaning.with_split(cleaning.training_documents(data.table("pdf_corpus")))
+    corpus, stop_words = data.corpus_and_stop_words()
+    documents = cleaning.with_split(cleaning.training_documents(corpus))
     documents = documents.select(*columns, "label", "text")
-    return TrainingSet.from_documents(documents, data.stop_words(), frequencies_from)
+    return TrainingSet.from_documents(documents, stop_words, frequencies_from)
 
 
 def train_form_classifier(
@@ -29,8 +30,7 @@ def train_form_classifier(
 ) -> DataFrame:
     """Clean, label, split, fit, evaluate, rank the test rows and save the model."""
     data, output = DataFolder(spark, data_dir), output_folder(spark, output)
-    corpus = data.table("pdf_corpus")
-    scores = train.train_classifier(corpus, data.stop_words(), f"{output}/model", output)
+    scores = train.train_classifier(*data.corpus_and_stop_words(), f"{output}/model", output)
     return scores.select("pdf_id", "pdf_url", "label", "split", "prob", "prediction")
 
 
@@ -46,6 +46,14 @@ def holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.split_metrics(data.rows, training.fit(data.where(in_training_split())))
 
 
+def preview_test_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 held-out documents that a fresh model rates highest, for a check by eye."""
+    preview = text.preview(F.col("text")).alias("preview")
+    data = _training_set(DataFolder(spark, data_dir), "pdf_id", "pdf_url", preview, "split")
+    model = training.fit(data.where(in_training_split()))
+    return reports.top_documents(training.apply(data.rows.filter(~in_training_split()), model))
+
+
 def train_class_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores from a model that weighs both classes equally, since forms are rare."""
     data = _training_set(DataFolder(spark, data_dir), "pdf_id", "pdf_url", "split")

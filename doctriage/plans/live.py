@@ -1,92 +1,86 @@
 """The streaming jobs as queries: each catches up with its input and returns its table.
 
-Given the same ``output`` again, a query processes only the files that have arrived since.
+Given the same ``output`` again, a query processes only the files that have arrived since. Given an
+``interval`` such as ``"5 minutes"``, it keeps looking for new files until it is stopped.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from doctriage.model import FormModel
-from doctriage.operators import cleaning, features
+from doctriage.jobs.score import pinned_model
 from doctriage.sources.folder import DataFolder
-from doctriage.sources.models import load_model, save_model
 from doctriage.sources.scratch import output_folder
-from doctriage.sources.tables import Table
 from doctriage.streaming import crawl, extracts, ingest
 
 
 def stream_ingest_shards(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Load shard records into the corpus table as they are written, each exactly once."""
     records = DataFolder(spark, data_dir).stream("shard_records")
-    return ingest.ingest_shards(records, output_folder(spark, output)).catch_up()
+    return ingest.ingest_shards(records, output_folder(spark, output)).run(interval)
 
 
-def stream_pdf_links(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_pdf_links(
+    spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Feed the PDF workers: as pages arrive, queue every PDF link of a run once."""
-    data, output = DataFolder(spark, data_dir), output_folder(spark, output)
-    return crawl.pdf_links(data.stream("page_fetches"), data.table("crawl_runs"), output).catch_up()
+    data = DataFolder(spark, data_dir)
+    fetches, read_runs = data.stream("page_fetches"), partial(data.table, "crawl_runs")
+    return crawl.pdf_links(fetches, read_runs, output_folder(spark, output)).run(interval)
 
 
-def stream_frontier(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_frontier(
+    spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
+) -> DataFrame:
     """Keep the queued, visited and failed pages of each run up to date."""
-    data, output = DataFolder(spark, data_dir), output_folder(spark, output)
+    data = DataFolder(spark, data_dir)
     link_log, fetches = data.stream("link_log"), data.stream("page_fetches")
-    return crawl.frontier(link_log, fetches, data.table("crawl_runs"), output).catch_up()
+    read_runs = partial(data.table, "crawl_runs")
+    return crawl.frontier(link_log, fetches, read_runs, output_folder(spark, output)).run(interval)
 
 
 def stream_crawl_progress(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Keep the fetches and failures per run and hour up to date."""
     fetches = DataFolder(spark, data_dir).stream("page_fetches")
-    return crawl.progress(fetches, output_folder(spark, output)).catch_up()
+    return crawl.progress(fetches, output_folder(spark, output)).run(interval)
 
 
 def stream_latest_extracts(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Keep each PDF's newest good text up to date while attempts arrive out of order."""
     attempts = DataFolder(spark, data_dir).stream("pdf_extracts")
-    return extracts.latest_extracts(attempts, output_folder(spark, output)).catch_up()
+    return extracts.latest_extracts(attempts, output_folder(spark, output)).run(interval)
 
 
 def stream_pdf_queue_wait(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Match extractions with their links as both arrive, to see how far the workers lag."""
-    data, output = DataFolder(spark, data_dir), output_folder(spark, output)
+    data = DataFolder(spark, data_dir)
     link_log, attempts = data.stream("link_log"), data.stream("pdf_extracts")
-    return extracts.queue_wait(link_log, attempts, output).catch_up()
+    return extracts.queue_wait(link_log, attempts, output_folder(spark, output)).run(interval)
 
 
 def stream_document_frequencies(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Keep the hashed document frequencies current without reading earlier texts again."""
     data, output = DataFolder(spark, data_dir), output_folder(spark, output)
     attempts = data.stream("pdf_extracts")
-    return extracts.document_frequencies(attempts, data.stop_words(), output).catch_up()
+    return extracts.document_frequencies(attempts, data.stop_words(), output).run(interval)
 
 
 def stream_score_extracts(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Score PDFs as their text arrives, with the corpus's document frequencies held fixed."""
     data, output = DataFolder(spark, data_dir), output_folder(spark, output)
-    model = _pinned_model(data, f"{output}/stream_model")
-    return extracts.score_extracts(data.stream("pdf_extracts"), model, output).catch_up()
-
-
-def _pinned_model(data: DataFolder, location: str) -> FormModel:
-    """The saved model with the corpus's frequencies as they were when the stream first ran."""
-    if Table(data.spark, location).current():
-        return load_model(data.spark, location)
-    model = data.model()
-    texts = cleaning.scoring_documents(data.table("pdf_corpus")).select("text")
-    frequencies = features.fit_frequencies(features.term_counts(texts, model.stop_words))
-    model = model.with_frequencies(frequencies)
-    save_model(data.spark, model, location)
-    return model
+    model = pinned_model(*data.corpus_and_model(), f"{output}/stream_model")
+    return extracts.score_extracts(data.stream("pdf_extracts"), model, output).run(interval)

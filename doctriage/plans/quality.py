@@ -62,8 +62,8 @@ def calibration_bins(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many verdicts change when the current saved model replaces the previous one."""
     data = DataFolder(spark, data_dir)
-    scored, frequencies = features.count_and_fit(documents_of(data, "label"), data.stop_words())
-    for name, column in (("previous", "previous_prob"), ("current", "prob")):
-        model = data.model(name).with_frequencies(frequencies)
-        scored = scoring.with_probability(scored, model, column)
+    corpus, current = data.corpus_and_model()
+    scored, frequencies = features.count_and_fit(documents_of(corpus, "label"), current.stop_words)
+    for model, column in ((data.model("previous"), "previous_prob"), (current, "prob")):
+        scored = scoring.with_probability(scored, model.with_frequencies(frequencies), column)
     return evaluation.verdict_changes(scored)

@@ -14,21 +14,22 @@ from doctriage.sources.scratch import checkpoint, output_folder
 from doctriage.sources.tables import publish_csv
 
 
-def documents_of(data: DataFolder, *columns: str | Column) -> DataFrame:
+def documents_of(corpus: DataFrame, *columns: str | Column) -> DataFrame:
     """The texts to score, with chosen columns of the corpus, ``label`` or ``site``."""
-    labelled = cleaning.with_label(cleaning.scoring_documents(data.table("pdf_corpus")))
+    labelled = cleaning.with_label(cleaning.scoring_documents(corpus))
     return labelled.withColumn("site", urls.site(F.col("pdf_url"))).select(*columns, "text")
 
 
 def scores_of(data: DataFolder, *columns: str | Column) -> DataFrame:
-    """``documents_of`` with the current saved model's ``prob`` in place of the text."""
-    return scoring.score(documents_of(data, *columns), data.model())
+    """``documents_of`` the corpus with the current saved model's ``prob`` in place of the text."""
+    corpus, model = data.corpus_and_model()
+    return scoring.score(documents_of(corpus, *columns), model)
 
 
 def score_corpus(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Score every usable PDF and write the list ranked by the probability of being a form."""
-    data = DataFolder(spark, data_dir)
-    return score.score_corpus(data.table("pdf_corpus"), data.model(), output_folder(spark, output))
+    corpus, model = DataFolder(spark, data_dir).corpus_and_model()
+    return score.score_corpus(corpus, model, output_folder(spark, output))
 
 
 def shards_to_ranking(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -42,15 +43,15 @@ def refresh_scores(spark: SparkSession, data_dir: str, output: str | None = None
     """Merge the scores of newly extracted PDFs into the stored ones, scoring the corpus once."""
     data, output = DataFolder(spark, data_dir), output_folder(spark, output)
     if not score.has_url_scores(spark, output):
-        score.store_url_scores(data.table("pdf_corpus"), data.model(), output)
+        score.store_url_scores(*data.corpus_and_model(), output)
     return score.refresh_scores(data.table("pdf_extracts"), output)
 
 
 def score_site_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each PDF's score beside the one it gets when its site is scored as a batch of its own."""
-    data = DataFolder(spark, data_dir)
-    documents = documents_of(data, "pdf_id", "pdf_url", "site")
-    scored = scoring.score_within_batches(documents, data.model(), "site")
+    corpus, model = DataFolder(spark, data_dir).corpus_and_model()
+    documents = documents_of(corpus, "pdf_id", "pdf_url", "site")
+    scored = scoring.score_within_batches(documents, model, "site")
     flipped = scoring.is_form("prob") != scoring.is_form("site_prob")
     return scored.withColumnRenamed("batch_prob", "site_prob").withColumn("flipped", flipped)
 
@@ -91,5 +92,5 @@ def forms_by_site_section(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each PDF called a form, the three features and their words that raised it most."""
-    data = DataFolder(spark, data_dir)
-    return scoring.explain_forms(documents_of(data, "pdf_id"), data.model())
+    corpus, model = DataFolder(spark, data_dir).corpus_and_model()
+    return scoring.explain_forms(documents_of(corpus, "pdf_id"), model)

@@ -10,17 +10,15 @@ from doctriage.sources.scratch import output_folder
 from doctriage.sources.tables import publish
 
 
-def _training_texts(data: DataFolder, *columns: str) -> DataFrame:
-    return cleaning.training_documents(data.table("pdf_corpus")).select(*columns, "text")
+def _training_texts(
+    spark: SparkSession, data_dir: str, *columns: str
+) -> tuple[DataFrame, tuple[str, ...]]:
+    corpus, stop_words = DataFolder(spark, data_dir).corpus_and_stop_words()
+    return cleaning.training_documents(corpus).select(*columns, "text"), stop_words
 
 
 def _training_tokens(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    data = DataFolder(spark, data_dir)
-    return features.tokenized(_training_texts(data, *columns), data.stop_words())
-
-
-def _scoring_texts(data: DataFolder, *columns: str) -> DataFrame:
-    return cleaning.scoring_documents(data.table("pdf_corpus")).select(*columns, "text")
+    return features.tokenized(*_training_texts(spark, data_dir, *columns))
 
 
 def tokenize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,17 +28,15 @@ def tokenize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bucket_idf(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit and store the inverse document frequencies of the hashed features."""
-    data = DataFolder(spark, data_dir)
-    counted = features.term_counts(_training_texts(data), data.stop_words())
+    counted = features.term_counts(*_training_texts(spark, data_dir))
     location = f"{output_folder(spark, output)}/bucket_idf"
     return publish(features.bucket_statistics(counted), location).drop("documents")
 
 
 def tfidf_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the labelled TF-IDF vector of every training document, and list its entries."""
-    data = DataFolder(spark, data_dir)
-    documents = _training_texts(data, "pdf_id", "label")
-    counted, frequencies = features.count_and_fit(documents, data.stop_words())
+    documents, stop_words = _training_texts(spark, data_dir, "pdf_id", "label")
+    counted, frequencies = features.count_and_fit(documents, stop_words)
     vectors = features.scaled(counted, frequencies.idf, "features")
     stored = publish(vectors, f"{output_folder(spark, output)}/features")
     return features.feature_rows(stored, "pdf_id")
@@ -63,14 +59,13 @@ def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_terms_per_document(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most telling words of each PDF."""
-    data = DataFolder(spark, data_dir)
-    documents = _scoring_texts(data, "pdf_id")
-    return vocabulary.top_terms(features.tokenized(documents, data.stop_words()))
+    corpus, stop_words = DataFolder(spark, data_dir).corpus_and_stop_words()
+    documents = cleaning.scoring_documents(corpus).select("pdf_id", "text")
+    return vocabulary.top_terms(features.tokenized(documents, stop_words))
 
 
 def coefficient_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model's coefficients in order, each with the words behind its bucket."""
-    data = DataFolder(spark, data_dir)
-    model = data.model()
-    tokens = features.tokenized(_scoring_texts(data), model.stop_words)
-    return vocabulary.coefficient_terms(tokens, model)
+    corpus, model = DataFolder(spark, data_dir).corpus_and_model()
+    documents = cleaning.scoring_documents(corpus).select("text")
+    return vocabulary.coefficient_terms(features.tokenized(documents, model.stop_words), model)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
 
@@ -20,6 +22,12 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return system.exists(path) and system.getFileStatus(path).isFile()
 
 
+def size(spark: SparkSession, uri: str) -> int:
+    """The bytes in a file, named the way ``DataFrame.inputFiles`` does."""
+    system, path = _locate(spark, unquote(uri))
+    return system.getFileStatus(path).getLen()
+
+
 def child_names(spark: SparkSession, location: str) -> list[str]:
     """Sorted names of what a folder holds; none if it does not exist."""
     system, path = _locate(spark, location)

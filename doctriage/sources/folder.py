@@ -50,3 +50,9 @@ class DataFolder:
 
     def model(self, name: str = CURRENT) -> FormModel:
         return load_model(self.spark, self.path("saved_models"), name, self.path("stop_words"))
+
+    def corpus_and_stop_words(self) -> tuple[DataFrame, tuple[str, ...]]:
+        return tuple(concurrently(self.spark, [partial(self.table, "pdf_corpus"), self.stop_words]))
+
+    def corpus_and_model(self) -> tuple[DataFrame, FormModel]:
+        return tuple(concurrently(self.spark, [partial(self.table, "pdf_corpus"), self.model]))

@@ -16,7 +16,7 @@ MAX_STOP_WORDS = 100_000
 BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
 
 
-def read_parquet(spark: SparkSession, location: str) -> DataFrame:
+def read_stored(spark: SparkSession, location: str) -> DataFrame:
     """A Parquet file, a folder of them, or the current version of a published table."""
     table = Table(spark, location)
     current = table.current()
@@ -29,7 +29,7 @@ def read_table(spark: SparkSession, location: str, schema: StructType) -> DataFr
     Spark would fill a declared column that the files lack with nulls, so the stored schema is
     compared with the declared one first, and a missing or mistyped column fails the read.
     """
-    stored = read_parquet(spark, location)
+    stored = read_stored(spark, location)
     schemas.require_columns(stored.schema, schema, location)
     return stored.select(*schema.names)
 

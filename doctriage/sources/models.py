@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from datetime import datetime, timezone
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,9 +12,10 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from doctriage.concurrency import concurrently
 from doctriage.model import DocumentFrequencies, FormModel
 from doctriage.sources import files, schemas
-from doctriage.sources.inputs import read_parquet, read_stop_words
+from doctriage.sources.inputs import read_stored, read_stop_words
 from doctriage.sources.tables import publish
 
 CURRENT = "current"
@@ -49,24 +51,25 @@ def load_model(
     saved Spark ML ``LogisticRegressionModel``. The last two hold no stop list; for them it is read
     from the table at ``stop_words``, or is Spark's English list.
     """
-    if files.exists(spark, f"{location}/metadata"):
-        fitted = LogisticRegressionModel.load(location)
-        saved = {"intercept": fitted.intercept, "coefficients": fitted.coefficients.toArray()}
-    else:
-        saved = _named_row(spark, location, name)
-
+    saved, listed_words = concurrently(
+        spark,
+        [partial(_saved_fields, spark, location, name), partial(read_stop_words, spark, stop_words)],
+    )
     words, doc_freq = saved.get("stop_words"), saved.get("doc_freq")
     return FormModel(
         intercept=saved["intercept"],
         coefficients=np.array(saved["coefficients"], dtype=float),
-        stop_words=read_stop_words(spark, stop_words) if words is None else tuple(words),
+        stop_words=listed_words if words is None else tuple(words),
         frequencies=doc_freq and DocumentFrequencies(saved["documents"], np.array(doc_freq)),
         parameters=json.loads(saved.get("parameters", "{}")),
     )
 
 
-def _named_row(spark: SparkSession, location: str, name: str) -> dict:
-    models = read_parquet(spark, location)
+def _saved_fields(spark: SparkSession, location: str, name: str) -> dict:
+    if files.exists(spark, f"{location}/metadata"):
+        fitted = LogisticRegressionModel.load(location)
+        return {"intercept": fitted.intercept, "coefficients": fitted.coefficients.toArray()}
+    models = read_stored(spark, location)
     schemas.require_columns(models.schema, schemas.SAVED_MODELS, location)
     rows = models.filter(F.col("model_name") == name).take(2)
     if len(rows) != 1:

@@ -41,7 +41,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Like ``checkpoint`` but through Parquet: readers prune columns and joins know the size."""
+    """Like ``checkpoint`` but through Parquet, so that readers can prune columns.
+
+    Loops need this form: a checkpoint keeps its size estimate, which each join multiplies.
+    """
     spark = rows.sparkSession
     folder = new_folder(spark, "staged")
     rows.write.parquet(folder)

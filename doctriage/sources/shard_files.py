@@ -1,4 +1,4 @@
-"""Shards on storage: the workers' delimited files, and the Parquet shards made from them."""
+"""Parquet shards on storage: one folder per run and PDF worker."""
 
 from __future__ import annotations
 
@@ -14,7 +14,6 @@ from doctriage.functions.records import SEPARATOR
 from doctriage.sources.schemas import CORPUS, SchemaError, require_columns
 from doctriage.sources.tables import Table
 
-# Parquet shards are stored in one folder per run and shard.
 SHARD_FOLDERS = ("run_id", "shard_name")
 
 # A longer shard is written by several tasks, as several files in its folder.
@@ -24,7 +23,7 @@ _RECORDS_PER_TASK = 100_000
 def by_shard(rows: DataFrame, sequence: str) -> DataFrame:
     """Partition rows for writing, so that a shard of ordinary length becomes a single file."""
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(tasks, *SHARD_FOLDERS, F.floor(F.col(sequence) / _RECORDS_PER_TASK))
+    return rows.repartition(tasks, "run_id", "worker", F.floor(F.col(sequence) / _RECORDS_PER_TASK))
 
 
 def read_parquet_shards(spark: SparkSession, locations: Sequence[str]) -> DataFrame:

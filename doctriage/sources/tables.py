@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
@@ -61,37 +61,41 @@ class Table:
     def read_folder(self, folder: str) -> DataFrame:
         marker = json.loads(files.read_text(self.spark, f"{folder}/{_MARKER}"))
         schema = StructType.fromJson(marker["schema"])
-        reader = self.spark.read.schema(schema)
-        if marker["format"] == "csv":
-            return reader.options(**CSV_OPTIONS).csv(folder)
-        return reader.parquet(folder).select(*schema.names)
+        rows = self.spark.read.load(folder, marker["format"], schema, **marker["options"])
+        return rows.select(*schema.names)
 
     def publish(
         self, rows: DataFrame, *, version: int | None = None, partition_by: Sequence[str] = ()
     ) -> DataFrame:
         """Store ``rows`` as Parquet, by default as the next version, and read them back."""
-        writer = rows.write.partitionBy(*partition_by) if partition_by else rows.write
-        return self.read_folder(self._write(writer, "parquet", rows.schema, version))
+        return self.read_folder(self._write(rows, "parquet", {}, version, partition_by))
 
-    def publish_csv(self, rows: DataFrame, *, version: int | None = None) -> str:
+    def publish_csv(
+        self, rows: DataFrame, *, separator: str = ",", partition_by: Sequence[str] = ()
+    ) -> str:
         """Store ``rows`` as CSV files whose names keep the rows' order; return their folder."""
-        return self._write(rows.write.options(**CSV_OPTIONS), "csv", rows.schema, version)
+        return self._write(rows, "csv", {**CSV_OPTIONS, "sep": separator}, None, partition_by)
 
     def move_versions_to(self, archive: Table) -> None:
         """Hand every published version over to another table, where it stays readable."""
-        for folder in self.versions().values():
+        for folder in filter(self._is_published, (folder for _, folder in self._attempts())):
             files.move(self.spark, folder, archive.location + folder.removeprefix(self.location))
 
     def _write(
-        self, writer: DataFrameWriter, kind: str, schema: StructType, version: int | None
+        self,
+        rows: DataFrame,
+        kind: str,
+        options: Mapping[str, str],
+        version: int | None,
+        partition_by: Sequence[str],
     ) -> str:
         if version is None:
             current = self.current()
             version = current[0] + 1 if current else 1
         folder = f"{self.location}/v{version:06d}-{uuid.uuid4().hex[:8]}"
-        writer.format(kind).save(folder)
-        marker = json.dumps({"format": kind, "schema": schema.jsonValue()})
-        files.write_text(self.spark, f"{folder}/{_MARKER}", marker)
+        rows.write.save(folder, kind, partitionBy=list(partition_by) or None, **options)
+        marker = {"format": kind, "options": options, "schema": rows.schema.jsonValue()}
+        files.write_text(self.spark, f"{folder}/{_MARKER}", json.dumps(marker))
         return folder
 
     def _attempts(self) -> list[tuple[int, str]]:
@@ -124,7 +128,8 @@ class Steps:
         self.output = output.rstrip("/")
         progress = f"{self.output}/_progress/{job}"
         finished = [name for name in files.child_names(spark, progress) if name.endswith(".done")]
-        self._pass = f"{progress}/{len(finished) + 1:06d}"
+        self.number = len(finished) + 1
+        self._pass = f"{progress}/{self.number:06d}"
 
     def table(self, name: str) -> Table:
         return Table(self.spark, f"{self.output}/{name}")

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doctriage.functions import times, urls
-from doctriage.operators import links
-from doctriage.operators.links import fetch_succeeded
-from doctriage.operators.queues import PAGE_KEY
+from doctriage.functions import times
+from doctriage.operators import anchors, links
+from doctriage.operators.anchors import fetch_succeeded
+from doctriage.operators.links import PAGE_KEY
 from doctriage.operators.run_sizes import of_runs
 from doctriage.sources.scratch import checkpoint
 from doctriage.streaming.job import StreamJob, first_deliveries
@@ -20,46 +22,46 @@ PAGE_STATES = ("queued", "failed", "visited")
 _HOUR_KEY = ["run_id", "hour_start"]
 
 
-def pdf_links(fetches: DataFrame, runs: DataFrame, output: str) -> StreamJob:
-    """Append every PDF link of a run to ``pdf_queue`` when a page first shows it."""
-    url = F.col("url")
-    queue = AppendTable(
-        fetches.sparkSession,
-        f"{output}/pdf_queue",
-        "run_id bigint, pdf_url string, from_page string",
-    )
-    candidates = (
-        links.page_links(fetches)
-        .filter(urls.is_pdf(url) & urls.is_web(url) & ~urls.has_skip_word(url))
-        .select(*PAGE_KEY, "from_page")
-    )
+def pdf_links(fetches: DataFrame, read_runs: Callable[[], DataFrame], output: str) -> StreamJob:
+    """Append every PDF link of a run to ``pdf_queue`` when a page first shows it.
+
+    The runs are read again for each batch, so those that start later are picked up.
+    """
+    spark, schema = fetches.sparkSession, "run_id bigint, pdf_url string, from_page string"
+    queue = AppendTable(spark, f"{output}/pdf_queue", schema)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        # The site test needs ``runs``. Here it is a batch join, which can salt a hot run.
-        on_site = links.on_site(checkpoint(batch), runs)
-        queue.append(on_site.select("run_id", url.alias("pdf_url"), "from_page"), batch_id)
+        # The site test needs the runs. Here it is a batch join, which can salt a hot run.
+        kept = links.kept_pdf_links(checkpoint(batch), read_runs())
+        queue.append(kept.select("run_id", "pdf_url", "from_page"), batch_id)
 
-    new_links = first_deliveries(candidates, PAGE_KEY)
-    return StreamJob(new_links, store, queue.read, f"{output}/_checkpoints/pdf_links")
+    new_links = first_deliveries(links.to_pdfs(anchors.page_links(fetches)), PAGE_KEY)
+    sink = new_links.writeStream.foreachBatch(store)
+    return StreamJob(spark, sink, f"{output}/_checkpoints/pdf_links", queue.read)
 
 
-def frontier(link_log: DataFrame, fetches: DataFrame, runs: DataFrame, output: str) -> StreamJob:
+def frontier(
+    link_log: DataFrame, fetches: DataFrame, read_runs: Callable[[], DataFrame], output: str
+) -> StreamJob:
     """Keep in ``frontier`` the state of every page of a run, and when it was first seen."""
-    queued, failed, visited = PAGE_STATES
-    events = link_log.select(
-        *PAGE_KEY, F.lit(queued).alias("state"), F.col("found_at").alias("first_seen")
-    ).union(
-        fetches.select(*PAGE_KEY, F.when(fetch_succeeded(), visited).otherwise(failed), "fetched_at")
+    spark, (queued, failed, visited) = fetches.sparkSession, PAGE_STATES
+    outcome = F.when(fetch_succeeded(), visited).otherwise(failed)
+    events = (
+        link_log.select(*PAGE_KEY, F.lit(queued), "found_at")
+        .union(fetches.select(*PAGE_KEY, outcome, "fetched_at"))
+        .toDF(*PAGE_KEY, "state", "first_seen")
     )
-    table = KeyedTable(runs.sparkSession, f"{output}/frontier", events.schema, _furthest_state)
+    table = KeyedTable(spark, f"{output}/frontier", events.schema, _furthest_state)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        is_link = F.col("state") == queued
-        found = links.kept_page_links(batch.filter(is_link), runs)
-        tried = of_runs(batch.filter(~is_link), runs)
-        table.upsert(found.unionByName(tried), batch_id)
+        runs, is_link = read_runs(), F.col("state") == queued
+        earliest = F.min("first_seen").alias("first_seen")
+        pages = checkpoint(batch.groupBy(*PAGE_KEY, "state").agg(earliest))
+        found = links.kept_page_links(pages.filter(is_link), runs)
+        table.upsert(found.unionByName(of_runs(pages.filter(~is_link), runs)), batch_id)
 
-    return StreamJob(events, store, table.read, f"{output}/_checkpoints/frontier")
+    sink = events.writeStream.foreachBatch(store)
+    return StreamJob(spark, sink, f"{output}/_checkpoints/frontier", table.read)
 
 
 def _furthest_state(events: DataFrame) -> DataFrame:
@@ -91,5 +93,7 @@ def progress(fetches: DataFrame, output: str) -> StreamJob:
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*_HOUR_KEY).agg(*(F.sum(name).alias(name) for name in figures))
 
-    table = KeyedTable(fetches.sparkSession, f"{output}/progress", new_fetches.schema, add_up)
-    return StreamJob(new_fetches, table.upsert, table.read, f"{output}/_checkpoints/progress")
+    spark = fetches.sparkSession
+    table = KeyedTable(spark, f"{output}/progress", new_fetches.schema, add_up)
+    sink = new_fetches.writeStream.foreachBatch(table.upsert)
+    return StreamJob(spark, sink, f"{output}/_checkpoints/progress", table.read)

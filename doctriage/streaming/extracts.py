@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from doctriage.model import FormModel
 from doctriage.operators import cleaning, features, scoring
-from doctriage.operators.extracts import newest_texts, queue_waits
+from doctriage.operators.extracts import earliest_cause, newest_texts, queue_waits
 from doctriage.operators.joins import lookup_join
+from doctriage.sources.scratch import checkpoint
 from doctriage.streaming.job import StreamJob, first_deliveries
 from doctriage.streaming.tables import AppendTable, KeyedTable
 
+_PDF_KEY = ["run_id", "pdf_url"]
+
 
 def _new_documents(extracts: DataFrame, *columns: str) -> DataFrame:
     usable = cleaning.scoring_documents(extracts).select("extract_id", *columns, "text")
@@ -28,15 +31,21 @@ def score_extracts(extracts: DataFrame, model: FormModel, output: str) -> Stream
     results = scoring.with_prediction(scored).select(
         "extract_id", "run_id", "pdf_url", "prediction", "prob"
     )
-    table = AppendTable(extracts.sparkSession, f"{output}/extract_scores", results.schema)
-    return StreamJob(results, table.append, table.read, f"{output}/_checkpoints/scores")
+    spark, location = extracts.sparkSession, f"{output}/extract_scores"
+
+    def result() -> DataFrame:
+        return spark.read.schema(results.schema).parquet(location)
+
+    sink = results.writeStream.format("parquet").option("path", location)
+    return StreamJob(spark, sink, f"{output}/_checkpoints/scores", result)
 
 
 def latest_extracts(extracts: DataFrame, output: str) -> StreamJob:
     """Keep in ``latest_extracts`` the newest text of every URL."""
-    schema = newest_texts(extracts).schema
-    table = KeyedTable(extracts.sparkSession, f"{output}/latest_extracts", schema, newest_texts)
-    return StreamJob(extracts, table.upsert, table.read, f"{output}/_checkpoints/latest")
+    spark, schema = extracts.sparkSession, newest_texts(extracts).schema
+    table = KeyedTable(spark, f"{output}/latest_extracts", schema, newest_texts)
+    sink = extracts.writeStream.foreachBatch(table.upsert)
+    return StreamJob(spark, sink, f"{output}/_checkpoints/latest", table.read)
 
 
 def document_frequencies(extracts: DataFrame, stop_words: Sequence[str], output: str) -> StreamJob:
@@ -61,7 +70,8 @@ def document_frequencies(extracts: DataFrame, stop_words: Sequence[str], output:
         return counts.filter(~is_total).withColumn("idf", idf)
 
     counted = features.term_counts(_new_documents(extracts), stop_words)
-    return StreamJob(counted, store, result, f"{output}/_checkpoints/frequencies")
+    sink = counted.writeStream.foreachBatch(store)
+    return StreamJob(extracts.sparkSession, sink, f"{output}/_checkpoints/frequencies", result)
 
 
 def queue_wait(link_log: DataFrame, extracts: DataFrame, output: str) -> StreamJob:
@@ -71,10 +81,11 @@ def queue_wait(link_log: DataFrame, extracts: DataFrame, output: str) -> StreamJ
     that it touches, so either side may come first and by any margin. A stream-to-stream join would
     hold the same history in its state and emit every pair of link and extraction.
     """
-    spark, key = extracts.sparkSession, ["run_id", "pdf_url"]
+    spark = extracts.sparkSession
+    attempts = extracts.select(*_PDF_KEY, "extract_id", "scraped_at")
     events = (
         link_log.select("run_id", F.col("url").alias("pdf_url"), "found_at")
-        .unionByName(extracts.select(*key, "extract_id", "scraped_at"), allowMissingColumns=True)
+        .unionByName(attempts, allowMissingColumns=True)
         .filter(F.col("pdf_url").isNotNull())
     )
     log = AppendTable(spark, f"{output}/queue_events", events.schema)
@@ -87,15 +98,26 @@ def queue_wait(link_log: DataFrame, extracts: DataFrame, output: str) -> StreamJ
     )
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        touched = log.append(batch, batch_id).select(*key).distinct()
-        history = log.read()
-        is_attempt = F.col("extract_id").isNotNull()
-        attempts = lookup_join(history.filter(is_attempt), touched, key, "semi")
-        attempted = attempts.select(*key).distinct()
-        sightings = lookup_join(history.filter(~is_attempt), attempted, key, "semi")
-        waits.upsert(queue_waits(sightings, attempts), batch_id)
-
-    return StreamJob(events, store, waits.read, f"{output}/_checkpoints/queue_wait")
+        arrived = log.append(batch, batch_id)
+        waits.upsert(queue_waits(*_affected(log.read(), arrived)), batch_id)
+
+    sink = events.writeStream.foreachBatch(store)
+    return StreamJob(spark, sink, f"{output}/_checkpoints/queue_wait", waits.read)
+
+
+def _affected(history: DataFrame, arrived: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The logged sightings and attempts that have to be matched again after an arrival.
+
+    Only attempts from the oldest arrival on can change. That bound reaches the Parquet scan, which
+    then passes over the files of older batches by their statistics.
+    """
+    (oldest,) = arrived.agg(F.min(F.coalesce("found_at", "scraped_at")).cast("string")).first()
+    since = F.lit(oldest).cast("timestamp_ntz")
+    touched = checkpoint(arrived.select(*_PDF_KEY).distinct())
+    attempts = lookup_join(history.filter(F.col("scraped_at") >= since), touched, _PDF_KEY, "semi")
+    attempted = checkpoint(attempts.select(*_PDF_KEY).distinct())
+    sightings = history.filter(F.col("found_at") >= earliest_cause(since))
+    return lookup_join(sightings, attempted, _PDF_KEY, "semi"), attempts
 
 
 def _longest_wait(waits: DataFrame) -> DataFrame:

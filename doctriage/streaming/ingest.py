@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
+from doctriage.concurrency import concurrently
 from doctriage.operators import shards
 from doctriage.sources.tables import Table
 from doctriage.streaming.job import StreamJob, first_deliveries
@@ -17,22 +20,21 @@ def ingest_shards(records: DataFrame, output: str) -> StreamJob:
     once both tables have its rows. The arriving files themselves are left alone.
     """
     spark = records.sparkSession
-
-    def good(raw: DataFrame) -> DataFrame:
-        return shards.good_records(shards.parse(raw), "written_at")
-
-    def bad(raw: DataFrame) -> DataFrame:
-        return shards.bad_records(shards.parse(raw))
-
-    corpus = AppendTable(spark, f"{output}/corpus", good(records).schema)
-    quarantine = AppendTable(spark, f"{output}/quarantine", bad(records).schema)
+    good, bad = _good_and_bad(records)
+    corpus = AppendTable(spark, f"{output}/corpus", good.schema)
+    quarantine = AppendTable(spark, f"{output}/quarantine", bad.schema)
     working, archive = Table(spark, f"{output}/working"), Table(spark, f"{output}/archive")
 
     def store(batch: DataFrame, batch_id: int) -> None:
         copy = working.publish(batch, version=batch_id)
-        corpus.append(good(copy), batch_id)
-        quarantine.append(bad(copy), batch_id)
+        loads = zip((corpus, quarantine), _good_and_bad(copy))
+        concurrently(spark, [partial(table.append, rows, batch_id) for table, rows in loads])
         working.move_versions_to(archive)
 
-    new_records = first_deliveries(records, shards.RECORD_KEY)
-    return StreamJob(new_records, store, corpus.read, f"{output}/_checkpoints/ingest")
+    sink = first_deliveries(records, shards.RECORD_KEY).writeStream.foreachBatch(store)
+    return StreamJob(spark, sink, f"{output}/_checkpoints/ingest", corpus.read)
+
+
+def _good_and_bad(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    parsed = shards.parse(records)
+    return shards.good_records(parsed, "written_at"), shards.bad_records(parsed)

@@ -10,9 +10,9 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -24,39 +24,37 @@ _STATE_DEFAULTS = {
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream, what to store of each micro-batch, and how to read the result.
+    """A stream with its sink, where it keeps its progress, and how to read what it has stored.
 
     Spark hands a batch over again, under the same id, if the job stopped before finishing it.
-    ``store`` files its rows under that id, so a restart neither loses nor doubles any.
+    Every sink files its rows under that id, so a restart neither loses nor doubles any.
     """
 
-    rows: DataFrame
-    store: Callable[[DataFrame, int], object]
-    result: Callable[[], DataFrame]
+    spark: SparkSession
+    sink: DataStreamWriter
     checkpoint: str
+    result: Callable[[], DataFrame]
 
-    def start(self, interval: str = "1 minute") -> StreamingQuery:
-        """Keep processing arrivals, a micro-batch every ``interval``, until stopped."""
-        return self._start(processingTime=interval)
-
-    def catch_up(self) -> DataFrame:
-        """Process all that has arrived since the last time, stop, and return the result."""
-        self._start(availableNow=True).awaitTermination()
-        return self.result()
-
-    def _start(self, **trigger: str | bool) -> StreamingQuery:
-        writer = self.rows.writeStream.foreachBatch(self.store).trigger(**trigger)
+    def start(self, interval: str | None = None) -> StreamingQuery:
+        """Process arrivals every ``interval`` until stopped, or without one just those so far."""
+        trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
+        writer = self.sink.trigger(**trigger).option("checkpointLocation", self.checkpoint)
         # A query copies the session's settings as it starts, so they can be put back at once.
-        settings = self.rows.sparkSession.conf
+        settings = self.spark.conf
         unset = [name for name in _STATE_DEFAULTS if settings.get(name, None) is None]
         for name in unset:
             settings.set(name, _STATE_DEFAULTS[name])
         try:
-            return writer.option("checkpointLocation", self.checkpoint).start()
+            return writer.start()
         finally:
             for name in unset:
                 settings.unset(name)
 
+    def run(self, interval: str | None = None) -> DataFrame:
+        """``start``, wait for the end, and return the result."""
+        self.start(interval).awaitTermination()
+        return self.result()
+
 
 def first_deliveries(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key for the life of the stream.

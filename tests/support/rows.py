@@ -1,5 +1,6 @@
 """Moving rows between Python, Parquet, DuckDB and Spark, and comparing them."""
 
+import csv
 import math
 from pathlib import Path
 
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from doctriage.sources.folder import TABLES
+from doctriage.sources.tables import Table
 
 
 def arrow_table(name, records):
@@ -33,13 +35,24 @@ def deliver(location, name, records):
     """Add one more file to a table of a data folder, as a running crawl would."""
     table = Path(location) / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, records), table / f"{len(list(table.iterdir()))}.parquet")
+    pq.write_table(arrow_table(name, records), table / ".unfinished")
+    (table / ".unfinished").rename(table / f"{len(list(table.iterdir()))}.parquet")
 
 
 def read(location, name):
     return pq.read_table(f"{location}/{name}.parquet").to_pylist()
 
 
+def read_report(spark, location):
+    """The lines of a published CSV report, taking its files in the order of their names."""
+    _, folder = Table(spark, location).current()
+    lines = []
+    for part in sorted(Path(folder).glob("part-*.csv")):
+        with part.open(newline="", encoding="utf-8") as file:
+            lines += csv.DictReader(file)
+    return lines
+
+
 def run_sql(location, statement):
     """The result of a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as database:
