@@ -10,7 +10,7 @@ SCORE_STEPS = 1_000_000
 
 
 def rounded(value: Column) -> Column:
-    """``value`` to six decimals. ``round`` would make a decimal number of every value on the way."""
+    """``value`` to six decimals. ``round`` would build a slow decimal number each time."""
     # Adding zero turns a negative zero into a plain one.
     return F.rint(value * SCORE_STEPS) / SCORE_STEPS + 0.0
 

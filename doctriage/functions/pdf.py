@@ -26,6 +26,7 @@ _POINTER = r"(?<!\d)(\d{1,18}+)\s++\d++\s++R"
 
 # A string may hold balanced brackets without escapes; the pattern follows them eight deep.
 _STRING = reduce(lambda inner, _: rf"\((?:[^\\()]++|\\.|{inner})*+\)?", range(8), "(?!)")
+_PLAIN_STRING = r"^\([ -\[\]-\xff]*+(?<=\))\z"
 _HEX_STRING = r"<[0-9A-Fa-f\s]*+>"
 _NOT_SHOWN = r"%[^\r\n]*+|<<.*?(?:>>|\z)|\bID\s.*?(?:\sEI\b|\z)"
 # Moving on by 0.15 of the font size between two strings, or along the same line, reads as a space.
@@ -81,7 +82,7 @@ def decoded(data: Column, object_entries: Column) -> Column:
 
     @F.arrow_udf("binary")
     def inflate_all(streams: pa.Array) -> pa.Array:
-        return pa.array([stream and _inflate(stream) for stream in streams.to_pylist()], pa.binary())
+        return pa.array([one and _inflate(one) for one in streams.to_pylist()], pa.binary())
 
     is_deflated = object_entries.rlike(r"/Filter\s*+(?:/FlateDecode|\[\s*+/FlateDecode\s*+\])")
     inflated = F.decode(inflate_all(F.when(is_deflated, F.encode(data, _BYTES))), _BYTES)
@@ -125,7 +126,8 @@ def leaves(root: Column, children: Column) -> Column:
         deeper = F.array_distinct(F.flatten(below))
         return F.when(F.arrays_overlap(nodes, inner), deeper).otherwise(nodes)
 
-    return F.when(root.isNotNull(), F.array_except(F.aggregate(inner, F.array(root), descend), inner))
+    lowest = F.aggregate(inner, F.array(root), descend)
+    return F.when(root.isNotNull(), F.array_except(lowest, inner))
 
 
 def shown_text(content: Column) -> Column:
@@ -153,8 +155,9 @@ def _piece_text(piece: Column) -> Column:
     line_break = F.when(piece.endswith("'") | piece.endswith('"'), "\n").otherwise("")
     is_string = piece.startswith("(") | piece.startswith("<")
     return (
-        F.when(is_string, F.concat(line_break, let(codes, letters)))
-        .when(piece.startswith("T") | (piece == "ET"), "\n")
+        F.when(piece.startswith("T") | (piece == "ET"), "\n")
+        .when(piece.rlike(_PLAIN_STRING), F.substring(piece, 2, F.length(piece) - 2))
+        .when(is_string, F.concat(line_break, let(codes, letters)))
         .when(piece != "", " ")
     )
 

@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from doctriage.functions.binding import let
+
 # The values of ``is_fillable`` that the PDF workers write.
 FILLABLE = "Fillable PDF."
 NOT_FILLABLE = "Not fillable."
@@ -34,6 +36,27 @@ def without_stop_words(column: str, stop_words: Sequence[str]) -> Column:
     return F.expr(f"filter(`{column}`, word -> word NOT IN ('{listed}'))")
 
 
+def term_uses(tokens: Column) -> Column:
+    """Each distinct token as ``term`` with its number of ``uses``, counted without a shuffle."""
+
+    def run_lengths(ordered: Column) -> Column:
+        def lengths(ends: Column) -> Column:
+            return F.transform(
+                ends,
+                lambda end, run: F.struct(
+                    ordered[end].alias("term"),
+                    (end - F.coalesce(F.get(ends, run - 1), F.lit(-1))).alias("uses"),
+                ),
+            )
+
+        def if_last(token: Column, index: Column) -> Column:
+            return F.when(~token.eqNullSafe(F.get(ordered, index + 1)), index)
+
+        return let(F.filter(F.transform(ordered, if_last), F.isnotnull), lengths)
+
+    return let(F.sort_array(tokens), run_lengths)
+
+
 def is_blank(text: Column) -> Column:
     """Whether a text holds only the white space that scanned pages leave behind."""
     return ~text.rlike(r"[^ \t\n\r\f]")
@@ -41,7 +64,8 @@ def is_blank(text: Column) -> Column:
 
 def as_windows_1252(text: Column) -> Column:
     """Read the control codes 128 to 159 as the quotes, dashes and signs of that code page."""
-    return F.translate(text, "".join(_WINDOWS_1252), "".join(_WINDOWS_1252.values()))
+    translated = F.translate(text, "".join(_WINDOWS_1252), "".join(_WINDOWS_1252.values()))
+    return F.when(F.length(text) == F.octet_length(text), text).otherwise(translated)
 
 
 def preview(text: Column, width: int = 40) -> Column:

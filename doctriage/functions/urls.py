@@ -44,6 +44,7 @@ def is_web(lowered: Column) -> Column:
 def is_pdf(lowered: Column) -> Column:
     """Whether the path of a lower-cased web address ends in ``.pdf``."""
     before_query = F.substring_index(F.substring_index(lowered, "?", 1), "#", 1)
+    # Both are prefixes of the URL, so the smaller one is the shorter one.
     has_path = F.substring_index(lowered, "/", 3) < before_query
     return before_query.endswith(".pdf") & has_path
 

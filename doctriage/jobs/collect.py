@@ -25,11 +25,12 @@ def collect_corpus(
     output: str,
     skip_words: Sequence[str] = SKIP_WORDS,
 ) -> DataFrame:
-    """Walk each run's site within its budgets and store the PDFs found; return the shards.
+    """Walk each run's site within its budgets and store the PDFs found; return ``collected``.
 
     Tables under ``output``:
 
-    * ``shards``: corpus rows, in a folder per run and PDF worker.
+    * ``collected``: a corpus row per PDF, with its run and the worker that takes it.
+    * ``shards``: the same rows in a folder per run and PDF worker.
     * ``pages``: the pages found, in visiting order; those not ``visited`` are still queued.
     * ``failed_urls``: the visited pages that were dead or never reached.
     * ``reached`` and ``walk``: the visited and queued URLs of the walk, saved level by level.
@@ -46,19 +47,21 @@ def collect_corpus(
     reached = steps.keep("reached", walk_sites)
     pages = steps.keep("pages", lambda: reach.visit_order(reached, runs))
 
-    def shard_rows() -> DataFrame:
+    def corpus_rows() -> DataFrame:
         pdfs = with_shard_name(reach.pdfs_within_budget(reached, pages, runs), runs)
         # The id depends only on run and URL, so it is the same in every rerun.
         pdf_id = F.shiftrightunsigned(F.xxhash64("run_id", "pdf_url"), 1)
-        rows = with_last_attempt(pdfs, extracts).withColumn("pdf_id", pdf_id)
-        return by_shard(rows, "queue_position").select(*SHARD_FOLDERS, *CORPUS.names)
+        return with_last_attempt(pdfs, extracts).withColumn("pdf_id", pdf_id)
 
-    shards, _ = concurrently(
-        spark,
-        [
-            lambda: steps.keep("shards", shard_rows, SHARD_FOLDERS),
-            lambda: steps.keep("failed_urls", lambda: reach.failed_visits(pages, fetches)),
-        ],
-    )
+    def store_pdfs() -> DataFrame:
+        collected = steps.keep("collected", corpus_rows)
+        shards = by_shard(collected, "queue_position").select(*SHARD_FOLDERS, *CORPUS.names)
+        steps.store("shards", lambda: shards, SHARD_FOLDERS)
+        return collected
+
+    def store_failures() -> None:
+        steps.store("failed_urls", lambda: reach.failed_visits(pages, fetches))
+
+    collected, _ = concurrently(spark, [store_pdfs, store_failures])
     steps.finish()
-    return shards
+    return collected

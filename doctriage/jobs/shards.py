@@ -33,7 +33,7 @@ def write_worker_shards(
     Returns the records as read back from those files, in which an empty field is null.
     """
     rows = as_corpus_rows(extracts, checkpoint(links.distinct_pdf_links(link_log, runs)))
-    folder = write_worker_files(by_shard(rows, "pdf_id"), f"{output}/worker_files")
+    folder = write_worker_files(rows, f"{output}/worker_files")
     return shards.good_records(read_worker_files(extracts.sparkSession, folder)).drop("record_no")
 
 
@@ -50,8 +50,8 @@ def convert_shards(parsed: DataFrame, runs: DataFrame | None, output: str) -> Da
     *_, manifest = concurrently(
         spark,
         [
-            lambda: steps.keep("shards", lambda: _shard_rows(good, runs), SHARD_FOLDERS),
-            lambda: steps.keep("quarantine", lambda: shards.bad_records(working)),
+            lambda: steps.store("shards", lambda: _shard_rows(good, runs), SHARD_FOLDERS),
+            lambda: steps.store("quarantine", lambda: shards.bad_records(working)),
             lambda: steps.keep("manifest", lambda: shards.manifest(working, runs)),
         ],
     )
@@ -69,7 +69,7 @@ def merge_shards(parsed: DataFrame, output: str) -> DataFrame:
     """Store the good records as Parquet ``shards``, and those as one ``corpus``; return that."""
     spark, location = parsed.sparkSession, f"{output}/shards"
     good = shards.without_copies(shards.good_records(parsed))
-    Table(spark, location).publish(_shard_rows(good, None), partition_by=SHARD_FOLDERS)
+    Table(spark, location).store(_shard_rows(good, None), partition_by=SHARD_FOLDERS)
     return unify_shards(spark, [location], output)
 
 
@@ -85,7 +85,7 @@ def rank_shards(parsed: DataFrame, model: FormModel, output: str) -> DataFrame:
         spark,
         [
             lambda: steps.keep("corpus", lambda: shards.without_copies(good)),
-            lambda: steps.keep("quarantine", lambda: shards.without_copies(bad)),
+            lambda: steps.store("quarantine", lambda: shards.without_copies(bad)),
         ],
     )
     documents = cleaning.scoring_documents(corpus).select(
@@ -93,6 +93,6 @@ def rank_shards(parsed: DataFrame, model: FormModel, output: str) -> DataFrame:
     )
     scores = steps.keep("scores", lambda: scoring.score(documents, model))
     ranks = steps.keep("ranks", lambda: ranked(scores, ["prob"]))
-    steps.table("ranking").publish_csv(reports.by_score(ranks))
+    steps.table("ranking").store_csv(reports.by_score(ranks))
     steps.finish()
     return ranks

@@ -59,7 +59,9 @@ def term_counts(documents: DataFrame, stop_words: Sequence[str]) -> DataFrame:
 def with_bucket(terms: DataFrame) -> DataFrame:
     """Add the ``bucket`` of each ``term``. SQL's ``hash`` pads strings and would differ."""
     vectors = hashed(terms.withColumn("_term", F.array("term")), "_term", "_vector")
-    return vectors.select(*terms.columns, buckets_of("_vector")[0].alias("bucket"))
+    # If it could be null, a later join would test that below any grouping and hash every token.
+    bucket = F.coalesce(buckets_of("_vector")[0], F.lit(0))
+    return vectors.select(*terms.columns, bucket.alias("bucket"))
 
 
 def bucket_doc_freq(counted: DataFrame) -> DataFrame:

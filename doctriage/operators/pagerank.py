@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from doctriage.operators import joins
 from doctriage.operators.joins import lookup_join
 from doctriage.operators.run_sizes import large_runs, of_other_runs, of_runs
+from doctriage.session import shuffle_partitions
 from doctriage.sources.scratch import checkpoint, stage
 
 DAMPING = 0.85
@@ -68,7 +69,7 @@ def _rank_by_joins(edges: DataFrame, iterations: int) -> DataFrame:
     routes = lookup_join(edges, sources, ["run_id", "from_page"])
     routes = lookup_join(routes, targets, ["run_id", "url"], keys_like=edges)
     routes = stage(routes.select("page", F.pmod(F.hash("target"), slices).alias("slice"), "target"))
-    partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(edges.sparkSession)
     routes = routes.repartition(partitions, "page", "slice").sortWithinPartitions("page", "slice")
 
     unfed = pages.select("page", "run_id", "out_degree", F.lit(0.0).alias("inflow"))

@@ -47,6 +47,12 @@ class TrainingSet:
         basis = rows if frequencies_from is None else rows.filter(frequencies_from)
         return cls(rows, tuple(stop_words), features.fit_frequencies(basis))
 
+    @classmethod
+    def from_features(cls, stored: DataFrame, stop_words: Sequence[str]) -> TrainingSet:
+        """Start from a stored feature table, without reading the texts again."""
+        rows = stored.drop("features")
+        return cls(rows, tuple(stop_words), features.fit_frequencies(rows))
+
     def where(self, condition: Column) -> TrainingSet:
         return replace(self, rows=self.rows.filter(condition))
 

@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from doctriage.functions import text
 from doctriage.functions.numbers import rounded
 from doctriage.model import MIN_DOC_FREQ, FormModel
 from doctriage.operators import features
@@ -62,11 +63,11 @@ def vocabulary(tokenized: DataFrame) -> DataFrame:
 def top_terms(tokenized: DataFrame, count: int = 5) -> DataFrame:
     """The ``count`` terms with the highest TF-IDF weight in each document."""
     # Rows that share a pdf_id are separate documents, so each gets a number of its own.
-    documents = checkpoint(
-        tokenized.select("pdf_id", "tokens", F.monotonically_increasing_id().alias("document"))
-    )
+    document = F.monotonically_increasing_id().alias("document")
+    counted = text.term_uses(F.col("tokens")).alias("counted")
+    documents = checkpoint(tokenized.select(document, "pdf_id", counted))
     doc_freq = checkpoint(
-        _held_terms(documents)
+        documents.select(F.explode(F.array_append("counted.term", _ALL_DOCUMENTS)).alias("term"))
         .groupBy("term")
         .agg(F.count("*").alias("doc_freq"))
         .filter(F.col("doc_freq") >= MIN_DOC_FREQ)
@@ -74,13 +75,7 @@ def top_terms(tokenized: DataFrame, count: int = 5) -> DataFrame:
     weights = doc_freq.select(
         "term", features.idf(F.col("doc_freq"), _total(doc_freq, "doc_freq")).alias("idf")
     )
-    # Whole documents are cheaper to shuffle than their terms, and serve the ranking below as well.
-    uses = (
-        documents.repartition("document")
-        .select("document", "pdf_id", F.explode("tokens").alias("term"))
-        .groupBy("document", "pdf_id", "term")
-        .agg(F.count("*").alias("uses"))
-    )
+    uses = documents.select("document", "pdf_id", F.inline("counted"))
     weighted = (
         lookup_join(uses, weights, ["term"])
         .withColumn("weight", rounded(F.col("uses") * F.col("idf")))
@@ -130,7 +125,7 @@ def coefficient_terms(tokenized: DataFrame, model: FormModel) -> DataFrame:
     coefficients = features.per_bucket(
         tokenized.sparkSession, coefficient=model.coefficients, position=position
     )
-    explained = coefficients.join(F.broadcast(per_bucket), "bucket", "left")
+    explained = coefficients.join(per_bucket, "bucket", "left")
     return explained.fillna(0, ["n_terms", "top_term_count"])
 
 

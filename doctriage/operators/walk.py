@@ -115,15 +115,14 @@ def _finish_in_tasks(pending: DataFrame) -> DataFrame:
 
 def _finish_run(pending: pa.Table) -> pa.Table:
     """Walk what is left of one run. Each reached target is reported on the link that led to it."""
-    pages, depths = pending["from_page"].to_pylist(), pending["depth"].to_pylist()
-    targets = list(zip(pending["url"].to_pylist(), pending["is_pdf"].to_pylist()))
-    links_on = defaultdict(list)
+    pages, urls, is_pdf = (pending[name].to_numpy() for name in ("from_page", "url", "is_pdf"))
+    depths = pending["depth"].fill_null(-1).to_numpy().tolist()
+    targets = list(zip(urls, is_pdf.tolist()))
+    links_on, queue = defaultdict(list), []
     for link, page in enumerate(pages):
-        if depths[link] is None:
-            links_on[page, False].append(link)
+        (queue if depths[link] >= 0 else links_on[page, False]).append(link)
 
     led_to = {}
-    queue = [link for link, depth in enumerate(depths) if depth is not None]
     while queue:
         level, queue = sorted(queue, key=pages.__getitem__), []
         for link in level:

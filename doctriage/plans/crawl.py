@@ -17,8 +17,8 @@ from doctriage.sources.tables import publish
 def collect_corpus(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Walk each site within its budgets and store the text of the PDFs found as shards."""
     tables = DataFolder(spark, data_dir).tables("crawl_runs", "page_fetches", "pdf_extracts")
-    shards = collect.collect_corpus(*tables, output_folder(spark, output))
-    return shards.select("run_id", "pdf_url", "from_page", *EXTRACTED_COLUMNS)
+    collected = collect.collect_corpus(*tables, output_folder(spark, output))
+    return collected.select("run_id", "pdf_url", "from_page", *EXTRACTED_COLUMNS)
 
 
 def extract_links(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,7 +59,8 @@ SELECT run_id, worker, record_no, {CORPUS_COLUMNS} FROM records WHERE verdict =
 
 UPSERT_CORPUS = """
 WITH newest AS (
-    SELECT pdf_url, extract_id, struct_pack(text, num_pages, num_pages_scraped, is_fillable) AS fresh
+    SELECT pdf_url, extract_id,
+        struct_pack(text, num_pages, num_pages_scraped, is_fillable) AS fresh
     FROM pdf_extracts WHERE pdf_url IS NOT NULL AND text IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY pdf_url ORDER BY scraped_at DESC, extract_id DESC) = 1
 ),

@@ -127,7 +127,8 @@ def terms(source: str, longer_than: int, prefix: str = "") -> str:
 
 
 IDF = """
-CASE WHEN count(*) < 5 THEN 0 ELSE ln(((SELECT count(*) FROM documents) + 1) / (count(*) + 1)) END"""
+CASE WHEN count(*) < 5 THEN 0
+     ELSE ln(((SELECT count(*) FROM documents) + 1) / (count(*) + 1)) END"""
 
 FREQUENCIES = f"""
 frequencies AS (

@@ -38,7 +38,8 @@ FROM terms GROUP BY term, bucket
 FORM_INDICATIVE_TERMS = f"""
 WITH {_TRAINING_TERMS},
 held AS (
-    SELECT term, count(*) FILTER (label = 1) AS form_docs, count(*) FILTER (label = 0) AS other_docs,
+    SELECT term, count(*) FILTER (label = 1) AS form_docs,
+        count(*) FILTER (label = 0) AS other_docs,
         (SELECT count(*) FROM documents WHERE label = 1) AS forms,
         (SELECT count(*) FROM documents WHERE label = 0) AS others
     FROM terms JOIN documents USING (document) GROUP BY term HAVING count(*) >= 5

@@ -20,3 +20,8 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Master, memory and partition counts are left to the deployment."""
     builder = SparkSession.builder.appName("doctriage")
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's partition count, for shuffles that adaptive execution should not shrink."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from doctriage.functions.records import GOOD, SEPARATOR
+from doctriage.session import shuffle_partitions
 from doctriage.sources.schemas import CORPUS
 from doctriage.sources.tables import CSV_OPTIONS, Table
 
@@ -16,10 +17,15 @@ _WITH_RAW_RECORD = StructType([*CORPUS, StructField("raw_record", StringType())]
 
 
 def write_worker_files(rows: DataFrame, location: str) -> str:
-    """Store corpus rows in a folder per ``run_id`` and ``worker``; return the folder above them."""
-    table = Table(rows.sparkSession, location)
-    columns = rows.select(*CORPUS.names, "run_id", "worker")
-    return table.publish_csv(columns, separator=SEPARATOR, partition_by=("run_id", "worker"))
+    """Store corpus rows in a folder per ``run_id`` and ``worker``; return the folder above them.
+
+    Tasks take ranges of rows, so a small shard stays together and a large one is shared out.
+    """
+    spark, shard = rows.sparkSession, ("run_id", "worker")
+    ranges = rows.select(*CORPUS.names, *shard).repartitionByRange(
+        shuffle_partitions(spark), *shard, "pdf_id"
+    )
+    return Table(spark, location).store_csv(ranges, separator=SEPARATOR, partition_by=shard)
 
 
 def read_worker_files(spark: SparkSession, location: str, run_id: int = 1) -> DataFrame:

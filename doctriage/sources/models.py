@@ -51,10 +51,9 @@ def load_model(
     saved Spark ML ``LogisticRegressionModel``. The last two hold no stop list; for them it is read
     from the table at ``stop_words``, or is Spark's English list.
     """
-    saved, listed_words = concurrently(
-        spark,
-        [partial(_saved_fields, spark, location, name), partial(read_stop_words, spark, stop_words)],
-    )
+    read_model = partial(_saved_fields, spark, location, name)
+    read_words = partial(read_stop_words, spark, stop_words)
+    saved, listed_words = concurrently(spark, [read_model, read_words])
     words, doc_freq = saved.get("stop_words"), saved.get("doc_freq")
     return FormModel(
         intercept=saved["intercept"],

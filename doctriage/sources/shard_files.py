@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from doctriage.functions.records import SEPARATOR
+from doctriage.session import shuffle_partitions
 from doctriage.sources.schemas import CORPUS, SchemaError, require_columns
 from doctriage.sources.tables import Table
 
@@ -22,8 +22,8 @@ _RECORDS_PER_TASK = 100_000
 
 def by_shard(rows: DataFrame, sequence: str) -> DataFrame:
     """Partition rows for writing, so that a shard of ordinary length becomes a single file."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(tasks, "run_id", "worker", F.floor(F.col(sequence) / _RECORDS_PER_TASK))
+    stretch = F.floor(F.col(sequence) / _RECORDS_PER_TASK)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), "run_id", "worker", stretch)
 
 
 def read_parquet_shards(spark: SparkSession, locations: Sequence[str]) -> DataFrame:

@@ -64,16 +64,20 @@ class Table:
         rows = self.spark.read.load(folder, marker["format"], schema, **marker["options"])
         return rows.select(*schema.names)
 
-    def publish(
+    def store(
         self, rows: DataFrame, *, version: int | None = None, partition_by: Sequence[str] = ()
-    ) -> DataFrame:
-        """Store ``rows`` as Parquet, by default as the next version, and read them back."""
-        return self.read_folder(self._write(rows, "parquet", {}, version, partition_by))
+    ) -> str:
+        """Publish ``rows`` as Parquet, by default as the next version; return their folder."""
+        return self._write(rows, "parquet", {}, version, partition_by)
+
+    def publish(self, rows: DataFrame, *, version: int | None = None) -> DataFrame:
+        """``store`` the rows and read them back."""
+        return self.read_folder(self.store(rows, version=version))
 
-    def publish_csv(
+    def store_csv(
         self, rows: DataFrame, *, separator: str = ",", partition_by: Sequence[str] = ()
     ) -> str:
-        """Store ``rows`` as CSV files whose names keep the rows' order; return their folder."""
+        """Publish ``rows`` as CSV files whose names keep the rows' order; return their folder."""
         return self._write(rows, "csv", {**CSV_OPTIONS, "sep": separator}, None, partition_by)
 
     def move_versions_to(self, archive: Table) -> None:
@@ -113,7 +117,7 @@ def publish(rows: DataFrame, location: str) -> DataFrame:
 
 def publish_csv(rows: DataFrame, location: str) -> str:
     """Replace the CSV report at ``location`` by ``rows`` and return the folder of its files."""
-    return Table(rows.sparkSession, location).publish_csv(rows)
+    return Table(rows.sparkSession, location).store_csv(rows)
 
 
 class Steps:
@@ -134,16 +138,18 @@ class Steps:
     def table(self, name: str) -> Table:
         return Table(self.spark, f"{self.output}/{name}")
 
-    def keep(
+    def store(
         self, name: str, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()
-    ) -> DataFrame:
-        """The table ``name`` of this pass, calling ``build`` only if it is not stored yet."""
+    ) -> None:
+        """Store the table ``name``, unless this pass has done so already."""
         table, note = self.table(name), f"{self._pass}/{name}"
-        if files.exists(self.spark, note):
-            return table.read()
-        rows = table.publish(build(), partition_by=partition_by)
-        files.write_text(self.spark, note, table.location)
-        return rows
+        if not files.exists(self.spark, note):
+            files.write_text(self.spark, note, table.store(build(), partition_by=partition_by))
+
+    def keep(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """``store`` a table and read it back."""
+        self.store(name, build)
+        return self.table(name).read()
 
     def finish(self) -> None:
         files.write_text(self.spark, f"{self._pass}.done", self.output)

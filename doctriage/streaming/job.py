@@ -6,7 +6,9 @@ keys only, in RocksDB unless the session names another provider; all else lives
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import pandas as pd
@@ -20,6 +22,21 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = threading.Lock()
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """A query copies the session's settings as it starts, so they can be put back at once."""
+    with _STARTING:
+        unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, _STATE_DEFAULTS[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
 
 
 @dataclass(frozen=True)
@@ -39,16 +56,8 @@ class StreamJob:
         """Process arrivals every ``interval`` until stopped, or without one just those so far."""
         trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
         writer = self.sink.trigger(**trigger).option("checkpointLocation", self.checkpoint)
-        # A query copies the session's settings as it starts, so they can be put back at once.
-        settings = self.spark.conf
-        unset = [name for name in _STATE_DEFAULTS if settings.get(name, None) is None]
-        for name in unset:
-            settings.set(name, _STATE_DEFAULTS[name])
-        try:
+        with _state_defaults(self.spark):
             return writer.start()
-        finally:
-            for name in unset:
-                settings.unset(name)
 
     def run(self, interval: str | None = None) -> DataFrame:
         """``start``, wait for the end, and return the result."""

@@ -56,9 +56,9 @@ class KeyedTable:
         self._merge = merge
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        self._changes.publish(self._merge(rows), version=batch_id)
+        self._changes.store(self._merge(rows), version=batch_id)
         if (batch_id + 1) % BATCHES_PER_SNAPSHOT == 0:
-            self._snapshots.publish(self.read(), version=batch_id)
+            self._snapshots.store(self.read(), version=batch_id)
 
     def read(self) -> DataFrame:
         folded, snapshot = self._snapshots.current() or (-1, None)

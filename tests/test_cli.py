@@ -18,9 +18,8 @@ def run(spark, capsys):
 
 
 def test_collect_merge_train_and_score(spark, run, awkward_folder, output):
-    fetches, extracts, corpus = (
-        f"{awkward_folder}/{name}.parquet" for name in ("page_fetches", "pdf_extracts", "pdf_corpus")
-    )
+    names = "page_fetches", "pdf_extracts", "pdf_corpus"
+    fetches, extracts, corpus = (f"{awkward_folder}/{name}.parquet" for name in names)
     start = "https://www.alder.example/"
     run("collect", fetches, extracts, output, "--start-page", start, "--pages-per-process", 2)
     run("merge", f"{output}/shards", output)

@@ -154,7 +154,8 @@ def test_results_are_ordered_across_files_and_replaced(
 ):
     set_option("spark.sql.adaptive.coalescePartitions.enabled", "false")
     ranking.score_corpus(spark, small_folder, output)
-    scores = [row["prob"] for row in rows.dicts(ranking.score_corpus(spark, awkward_folder, output))]
+    scored = rows.dicts(ranking.score_corpus(spark, awkward_folder, output))
+    scores = [row["prob"] for row in scored]
     listed = rows.read_report(spark, f"{output}/results")
     assert len(read_stored(spark, f"{output}/results").inputFiles()) > 1
     assert tuple(listed[0]) == reports.RESULT_COLUMNS
@@ -163,7 +164,8 @@ def test_results_are_ordered_across_files_and_replaced(
 
 def test_pages_are_listed_best_first(spark, awkward_folder, output):
     pages = rows.dicts(ranking.pages_with_forms(spark, awkward_folder, output))
-    listed = [float(row["max_prob"]) for row in rows.read_report(spark, f"{output}/pages_with_forms")]
+    report = rows.read_report(spark, f"{output}/pages_with_forms")
+    listed = [float(row["max_prob"]) for row in report]
     assert listed == sorted((page["max_prob"] for page in pages), reverse=True)
 
 
@@ -190,9 +192,11 @@ def test_training_view_is_replaced(spark, small_folder, awkward_folder, output):
 def test_split_sides_are_stored_apart(spark, sample_folder, output):
     sides = rows.dicts(corpus.train_test_split(spark, sample_folder, output))
     for side in ("train", "test"):
-        stored = Counter(row["pdf_id"] for row in rows.dicts(read_corpus(spark, f"{output}/{side}")))
-        assert stored == {row["pdf_id"]: row["n_rows"] for row in sides if row["split"] == side}
-    assert sum(row["split"] == "train" for row in sides) / len(sides) == pytest.approx(0.7, abs=0.06)
+        stored = read_corpus(spark, f"{output}/{side}").groupBy("pdf_id").count()
+        expected = [(row["pdf_id"], row["n_rows"]) for row in sides if row["split"] == side]
+        rows.assert_same_rows(stored, expected)
+    training_share = sum(row["split"] == "train" for row in sides) / len(sides)
+    assert training_share == pytest.approx(0.7, abs=0.06)
 
 
 def test_weights_are_stored_with_the_number_of_documents(spark, awkward_folder, output):

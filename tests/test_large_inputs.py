@@ -131,7 +131,12 @@ def test_queries_without_broadcasts(spark, awkward_folder, no_broadcasts, name):
 
 @pytest.mark.parametrize(
     "name, task_bytes",
-    [("pdf_click_paths", 0), ("pdf_click_paths", 8000), ("crawl_order", 0), ("page_importance", 8000)],
+    [
+        ("pdf_click_paths", 0),
+        ("pdf_click_paths", 8000),
+        ("crawl_order", 0),
+        ("page_importance", 8000),
+    ],
 )
 def test_graphs_too_large_for_a_task(spark, awkward_folder, monkeypatch, name, task_bytes):
     monkeypatch.setattr(run_sizes, "TASK_BYTES", task_bytes)

@@ -1,14 +1,30 @@
 """Every query whose result SQL can state returns what DuckDB computes from the same tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import rows
 from tests.support.statements import QUERIES, STATEMENTS, assert_matches_statement
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, folder):
+    """The selected comparisons, run side by side because each leaves most cores idle."""
+
+    def compare(name):
+        assert_matches_statement(QUERIES[name](spark, folder), name, folder)
+
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(compare, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_statement(spark, folder, name):
-    assert_matches_statement(QUERIES[name](spark, folder), name, folder)
+def test_query_matches_its_statement(comparisons, name):
+    comparisons[name].result()
 
 
 def test_awkward_crawl_gives_every_statement_rows(awkward_folder):

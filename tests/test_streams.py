@@ -1,4 +1,4 @@
-"""Streams give the batch answer, however their rows are cut up, delayed, repeated or interrupted."""
+"""Streams give the batch answer, however rows are cut up, delayed, repeated or interrupted."""
 
 import random
 from pathlib import Path

@@ -6,8 +6,10 @@ import numpy as np
 import pytest
 
 from doctriage.jobs.score import score_corpus
-from doctriage.plans import learning
+from doctriage.operators import training
+from doctriage.plans import learning, terms
 from doctriage.sources.folder import DataFolder
+from doctriage.sources.inputs import read_stored
 from doctriage.sources.models import load_model
 from tests.support import awkward_crawl, plain_model, rows
 from tests.support.plain_model import auc, minimiser
@@ -84,6 +86,15 @@ def test_coefficients_minimise_the_objective(spark, folder, features, labels, tr
     assert not fitted.coefficients[features[train].std(axis=0) == 0].any()
 
 
+def test_training_from_stored_features(spark, folder, output, features, labels):
+    terms.tfidf_features(spark, folder, output)
+    stored = read_stored(spark, f"{output}/features")
+    stop_words = DataFolder(spark, folder).stop_words()
+    model = training.fit(training.TrainingSet.from_features(stored, stop_words))
+    found = plain_model.Fit(model.intercept, model.coefficients).objective(features, labels)
+    assert found <= 1.001 * minimiser(features, labels).objective(features, labels)
+
+
 def test_holdout_metrics(spark, folder, documents, labels, train):
     found = {row["split"]: row for row in rows.dicts(learning.holdout_metrics(spark, folder))}
     features = documents.counts * documents.idf(train)
