@@ -17,7 +17,7 @@ from doctriage.sources.delimited import read_worker_files, write_worker_files
 from doctriage.sources.folder import DataFolder
 from doctriage.sources.inputs import read_corpus
 from doctriage.sources.models import load_model, save_model
-from doctriage.sources.schemas import CORPUS, SchemaError
+from doctriage.sources.schemas import SchemaError
 from doctriage.sources.shard_files import read_parquet_shards
 from doctriage.sources.tables import Table
 from tests.support import awkward_crawl, rows
