@@ -56,7 +56,7 @@ def _convert(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _merge(spark: SparkSession, args: Arguments) -> DataFrame:
     """Unify sets of Parquet shards into one corpus."""
-    return shards.unify_shards(spark, args.shards, args.output)
+    return shards.unify_shards(spark, args.shards, args.output, convert_types=args.convert_types)
 
 
 def _validate(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -120,6 +120,9 @@ def build_parser() -> argparse.ArgumentParser:
     merging = add(_merge)
     merging.add_argument("shards", nargs="+")
     merging.add_argument("output")
+    merging.add_argument(
+        "--convert-types", action="store_true", help="accept guessed types, such as pandas writes"
+    )
     add(_validate, "corpus", "output")
     training = add(_train, "corpus", "model", "output")
     scoring = add(_score, "corpus", "model", "output")

@@ -60,9 +60,12 @@ def convert_shards(parsed: DataFrame, runs: DataFrame | None, output: str) -> Da
     return manifest
 
 
-def unify_shards(spark: SparkSession, locations: Sequence[str], output: str) -> DataFrame:
+def unify_shards(
+    spark: SparkSession, locations: Sequence[str], output: str, *, convert_types: bool = False
+) -> DataFrame:
     """Concatenate the Parquet shards under ``locations`` into one ``corpus`` table."""
-    return publish(read_parquet_shards(spark, locations).drop("shard_name"), f"{output}/corpus")
+    rows = read_parquet_shards(spark, locations, convert_types=convert_types)
+    return publish(rows.drop("shard_name"), f"{output}/corpus")
 
 
 def merge_shards(parsed: DataFrame, output: str) -> DataFrame:

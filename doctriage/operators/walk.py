@@ -2,8 +2,8 @@
 
 The state of a walk is one table of pending links: those whose target has not been reached yet. A
 link is queued, and has a ``depth``, once the page that it is on has been reached. Large runs
-advance one level at a time by joins, which shrinks their pending links; as soon as what is left of
-a run fits into a task, that task finishes it.
+advance by joins, a few levels per pass, and each pass shrinks their pending links. As soon as what
+is left of a run fits into a task, that task finishes it.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import itertools
 import math
 from collections import defaultdict
 from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -24,6 +24,10 @@ from doctriage.sources.scratch import stage
 
 Keep = Callable[[str, Callable[[], DataFrame]], DataFrame]
 
+# A level only reads the pending links; writing out what is left of them costs several times more.
+LEVELS_PER_PASS = 4
+
+_SOURCE = ["run_id", "from_page"]
 _TARGET = ["run_id", "url", "is_pdf"]
 
 
@@ -55,18 +59,18 @@ def walk(
     pages_left = F.lit(math.inf) if page_budget is None else page_budget
     budgets = runs.select("run_id", pages_left.alias("pages_left"))
     reached = []
-    for level in itertools.count():
+    for first_depth in itertools.count(step=LEVELS_PER_PASS):
         large = large_runs(pending)
         if large is None:
             reached.append(_finish_in_tasks(pending))
             break
-        visited = keep(f"walk/{level}/visited", lambda: _visit_queued(of_runs(pending, large)))
+        depths = range(first_depth, first_depth + LEVELS_PER_PASS)
+        visited = _visit_levels(pending, large, depths, keep)
         reached += [_finish_in_tasks(of_other_runs(pending, large)), visited]
-        budgets = stage(_going_on(budgets, visited))
+        budgets = stage(_going_on(budgets, visited, depths[-1]))
         if budgets.isEmpty():
             break
-        state = of_runs(pending, budgets)
-        pending = keep(f"walk/{level + 1}/pending", lambda: _advance(state, visited))
+        pending = keep(f"walk/{depths.stop}/pending", partial(_advance, pending, budgets, visited))
     return reduce(DataFrame.unionByName, reached)
 
 
@@ -83,30 +87,60 @@ def _initial_state(runs: DataFrame, links: DataFrame, with_paths: bool) -> DataF
     return edges.unionByName(starts, allowMissingColumns=True)
 
 
-def _visit_queued(state: DataFrame) -> DataFrame:
-    details = ["from_page", *(name for name in ("depth", "path") if name in state.columns)]
-    queued = state.filter(F.col("depth").isNotNull())
+def _visit_levels(pending: DataFrame, runs: DataFrame, depths: range, keep: Keep) -> DataFrame:
+    """What the given runs reach at each of the next ``depths``."""
+    levels: list[DataFrame] = []
+
+    def next_level() -> DataFrame:
+        if not levels:
+            return _first_links(of_runs(pending.filter(F.col("depth").isNotNull()), runs))
+        targets = _first_links(lookup_join(_waiting(pending), _handed_on(levels[-1]), _SOURCE))
+        seen = reduce(DataFrame.union, (level.select(*_TARGET) for level in levels))
+        return targets.join(seen, _TARGET, "anti")
+
+    for depth in depths:
+        levels.append(keep(f"walk/{depth}/visited", next_level))
+    return reduce(DataFrame.unionByName, levels)
+
+
+def _waiting(pending: DataFrame) -> DataFrame:
+    return pending.filter(F.col("depth").isNull()).select(*_TARGET, "from_page")
+
+
+def _first_links(queued: DataFrame) -> DataFrame:
+    """Of the queued links to each target, the one whose page comes first."""
+    details = [name for name in ("from_page", "depth", "path") if name in queued.columns]
     first = queued.groupBy(*_TARGET).agg(F.min(F.struct(*details)).alias("link"))
     return first.select(*_TARGET, "link.*")
 
 
-def _going_on(budgets: DataFrame, visited: DataFrame) -> DataFrame:
-    """The runs that had budget for a page of this level, with what they have left."""
-    spent = visited.filter(~F.col("is_pdf")).groupBy("run_id").agg(F.count("*").alias("pages"))
-    going_on = budgets.filter(F.col("pages_left") > 0).join(spent, "run_id")
-    return going_on.select("run_id", (F.col("pages_left") - F.col("pages")).alias("pages_left"))
+def _handed_on(visited: DataFrame) -> DataFrame:
+    """Per visited page, as ``from_page``, the depth and path of the links on it."""
+    columns = [F.col("url").alias("from_page"), (F.col("depth") + 1).alias("depth")]
+    if "path" in visited.columns:
+        columns.append(F.array_append("path", F.col("url")).alias("path"))
+    return visited.filter(~F.col("is_pdf")).select("run_id", *columns)
+
+
+def _going_on(budgets: DataFrame, visited: DataFrame, last_depth: int) -> DataFrame:
+    """The runs that had budget for a page at ``last_depth``, with what they have left."""
+    pages = visited.filter(~F.col("is_pdf"))
+    spent = pages.groupBy("run_id").agg(
+        F.count("*").alias("pages"), F.count_if(F.col("depth") < last_depth).alias("nearer")
+    )
+    return (
+        budgets.join(spent, "run_id")
+        .filter(F.col("nearer") < F.least("pages", "pages_left"))
+        .select("run_id", (F.col("pages_left") - F.col("pages")).alias("pages_left"))
+    )
 
 
-def _advance(state: DataFrame, visited: DataFrame) -> DataFrame:
-    """Drop the links to what was just visited, and queue the links on it."""
-    waiting = state.filter(F.col("depth").isNull()).select(*_TARGET, "from_page")
+def _advance(pending: DataFrame, runs: DataFrame, visited: DataFrame) -> DataFrame:
+    """For the given runs, drop the links to what was just visited and queue the links on it."""
+    waiting = of_runs(_waiting(pending), runs)
     open_links = lookup_join(waiting, visited.select(*_TARGET), _TARGET, "anti")
-    handed_on = [F.col("url").alias("from_page"), (F.col("depth") + 1).alias("depth")]
-    if "path" in state.columns:
-        handed_on.append(F.array_append("path", F.col("url")).alias("path"))
-    pages = visited.filter(~F.col("is_pdf")).select("run_id", *handed_on)
-    queued = lookup_join(open_links, pages, ["run_id", "from_page"], "left", keys_like=waiting)
-    return queued.select(*state.columns)
+    queued = lookup_join(open_links, _handed_on(visited), _SOURCE, "left", keys_like=waiting)
+    return queued.select(*pending.columns)
 
 
 def _finish_in_tasks(pending: DataFrame) -> DataFrame:

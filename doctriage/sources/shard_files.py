@@ -6,9 +6,9 @@ from collections.abc import Sequence
 from functools import reduce
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from doctriage.session import shuffle_partitions
 from doctriage.sources.schemas import CORPUS, SchemaError, require_columns
@@ -26,13 +26,20 @@ def by_shard(rows: DataFrame, sequence: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), "run_id", "worker", stretch)
 
 
-def read_parquet_shards(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
+def read_parquet_shards(
+    spark: SparkSession, locations: Sequence[str], *, convert_types: bool = False
+) -> DataFrame:
     """All Parquet shards under the locations as one table, provided that their schemas agree.
 
     The footer of every file is read, in parallel. Each location must have the corpus columns, and
     all of them the same columns with the same types.
+
+    ``convert_types`` is for shards from a writer that guesses types: pandas turns counts with
+    gaps into floats. Just the corpus columns are then kept, each cast to its declared type.
     """
     shard_sets = [_read_shard_set(spark, location) for location in locations]
+    if convert_types:
+        shard_sets = [_with_declared_types(shards) for shards in shard_sets]
     for location, shards in zip(locations, shard_sets):
         require_columns(shards.schema, CORPUS, location)
         require_columns(shards.schema, shard_sets[0].schema, location)
@@ -40,6 +47,17 @@ def read_parquet_shards(spark: SparkSession, locations: Sequence[str]) -> DataFr
     return reduce(DataFrame.unionByName, shard_sets)
 
 
+def _with_declared_types(shards: DataFrame) -> DataFrame:
+    def converted(column: StructField) -> Column:
+        stored = F.col(column.name)
+        cast = stored.try_cast(column.dataType)
+        is_same = cast.try_cast(shards.schema[column.name].dataType).eqNullSafe(stored)
+        problem = f"{column.name} holds a value that is no {column.dataType.simpleString()}"
+        return F.when(is_same, cast).otherwise(F.raise_error(problem)).alias(column.name)
+
+    return shards.select(*(converted(column) for column in CORPUS if column.name in shards.columns))
+
+
 def _read_shard_set(spark: SparkSession, location: str) -> DataFrame:
     table = Table(spark, location)
     current = table.current()

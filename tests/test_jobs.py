@@ -80,7 +80,7 @@ def test_collector(spark, folder, output):
 def test_collector_goes_on_from_its_saved_walk(data, output, stopping_at, monkeypatch):
     monkeypatch.setattr("doctriage.operators.run_sizes.TASK_BYTES", 12_000)
     runs, fetches, extracts = data.tables("crawl_runs", "page_fetches", "pdf_extracts")
-    with stopping_at("walk/2/pending"):
+    with stopping_at("walk/2/visited"):
         collect.collect_corpus(runs, fetches, extracts, output)
     without_html = fetches.withColumn("html", F.lit(""))
     resumed = collect.collect_corpus(runs, without_html, extracts, output)

@@ -157,7 +157,18 @@ def test_a_walk_has_no_depth_limit(spark):
     rows.assert_same_rows(found, [(str(depth), depth) for depth in range(20_001)])
 
 
-def test_a_large_walk_ends_with_its_budget(spark, monkeypatch):
+def test_a_task_takes_over_a_large_walk_with_its_paths(spark, monkeypatch):
+    monkeypatch.setattr(run_sizes, "TASK_BYTES", 600)
+    runs, links = chain(spark, 12)
+    found = walk(runs, links.withColumn("is_pdf", F.col("url") == "12"), with_paths=True)
+    expected = [(depth, None) for depth in range(12)] + [(12, [str(page) for page in range(12)])]
+    rows.assert_same_rows(found.select("depth", F.when(F.col("is_pdf"), F.col("path"))), expected)
+
+
+@pytest.mark.parametrize("budget, last_depth", [(2, 3), (3, 3), (4, 7)])
+def test_a_large_walk_ends_in_the_pass_that_spends_its_budget(
+    spark, monkeypatch, budget, last_depth
+):
     monkeypatch.setattr(run_sizes, "TASK_BYTES", 0)
-    found = walk(*chain(spark, 1000), page_budget=F.lit(2)).select("depth")
-    rows.assert_same_rows(found, [(0,), (1,), (2,)])
+    found = walk(*chain(spark, 1000), page_budget=F.lit(budget)).select("depth")
+    rows.assert_same_rows(found, [(depth,) for depth in range(last_depth + 1)])

@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer, StopWordsRemover
@@ -17,7 +18,7 @@ from doctriage.sources.delimited import read_worker_files, write_worker_files
 from doctriage.sources.folder import DataFolder
 from doctriage.sources.inputs import read_corpus
 from doctriage.sources.models import load_model, save_model
-from doctriage.sources.schemas import SchemaError
+from doctriage.sources.schemas import CORPUS, SchemaError
 from doctriage.sources.shard_files import read_parquet_shards
 from doctriage.sources.tables import Table
 from tests.support import awkward_crawl, rows
@@ -49,6 +50,20 @@ def test_shards_that_disagree_are_refused(spark, corpus, output, second):
         read_parquet_shards(spark, sorted({f"{output}/first", f"{output}/{second}"}))
 
 
+def test_guessed_types_are_converted_only_without_loss(spark, tmp_path):
+    def shard(name, *page_counts):
+        columns = {"pdf_id": 7, "text": np.nan, "from_page": "p", "pdf_url": "u"}
+        counts = {"num_pages": page_counts, "num_pages_scraped": 1, "is_fillable": "f"}
+        pd.DataFrame({**columns, **counts}).to_parquet(tmp_path / name)
+        return str(tmp_path / name)
+
+    merged = read_parquet_shards(spark, [shard("a", 3), shard("b", 4, None)], convert_types=True)
+    assert merged.schema.simpleString() == CORPUS.simpleString()
+    rows.assert_same_rows(merged, [(7, None, "p", "u", pages, 1, "f") for pages in (3, 4, None)])
+    with pytest.raises(SparkRuntimeException, match="num_pages holds a value that is no int"):
+        read_parquet_shards(spark, [shard("c", 2.5)], convert_types=True).collect()
+
+
 def test_a_table_can_be_rewritten_from_itself(spark, output):
     table = Table(spark, output)
     with pytest.raises(FileNotFoundError):
