@@ -11,15 +11,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructType
 
+from doctriage.session import shuffle_partitions
 from doctriage.sources.scratch import checkpoint
 
-# A key with more rows than this is spread over several tasks.
-ROWS_PER_SLICE = 100_000
-_PROBES_PER_SLICE = 200
+# Rows are thought of as this many equal slices per shuffle partition, and a key that fills more
+# than one slice is hot. So the hot keys, and the copies made for them, do not grow with the data.
+_SLICES_PER_PARTITION = 8
 
-# Only the heaviest keys are spread, which bounds their list. Any other key then holds less than a
-# ten-thousandth of the rows and is joined as usual.
-MAX_HOT_KEYS = 10_000
+# The share of rows from which the weight of each key is estimated.
+PROBED_SHARE = 0.01
 
 _BYTES_PER_FIELD = 8
 
@@ -81,12 +81,12 @@ def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
 
     This is an estimate from a sample. It only steers the layout of the join, never its result.
     """
-    share = min(1.0, _PROBES_PER_SLICE / ROWS_PER_SLICE)
-    slices = F.ceil(F.count("*") / (share * ROWS_PER_SLICE)).cast("int").alias("_slices")
-    probes = facts.select(*keys).sample(share, seed=0)
-    counted = probes.groupBy(F.xxhash64(*keys).alias("_key")).agg(slices)
-    heaviest = counted.filter(F.col("_slices") > 1).orderBy(F.desc("_slices")).limit(MAX_HOT_KEYS)
-    return checkpoint(heaviest)
+    probes = facts.select(*keys).sample(PROBED_SHARE, seed=0)
+    counted = probes.groupBy(F.xxhash64(*keys).alias("_key")).count()
+    share = F.col("count") / counted.agg(F.sum("count")).scalar()
+    slices = F.ceil(share * _SLICES_PER_PARTITION * shuffle_partitions(facts.sparkSession))
+    sliced = counted.select("_key", slices.cast("int").alias("_slices"))
+    return checkpoint(sliced.filter(F.col("_slices") > 1))
 
 
 def _salted_join(

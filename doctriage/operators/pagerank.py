@@ -11,7 +11,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doctriage.operators import joins
 from doctriage.operators.joins import lookup_join
 from doctriage.operators.run_sizes import large_runs, of_other_runs, of_runs
 from doctriage.session import shuffle_partitions
@@ -20,6 +19,9 @@ from doctriage.sources.scratch import checkpoint, stage
 DAMPING = 0.85
 ITERATIONS = 20
 
+# The links of a hub page are cut into slices of this size, and its value is sent to each slice.
+LINKS_PER_SLICE = 100_000
+
 _RESULT = "run_id bigint, url string, importance double"
 
 
@@ -62,8 +64,7 @@ def _rank_by_joins(edges: DataFrame, iterations: int) -> DataFrame:
         .agg(F.sum("out").alias("out_degree"))
         .withColumn("page", F.monotonically_increasing_id())
     )
-    # The links of a hub page are cut into slices, and its value is sent to each slice.
-    slices = F.ceil(F.col("out_degree") / joins.ROWS_PER_SLICE)
+    slices = F.ceil(F.col("out_degree") / LINKS_PER_SLICE)
     sources = pages.select("run_id", F.col("url").alias("from_page"), "page", "out_degree")
     targets = pages.select("run_id", "url", F.col("page").alias("target"))
     routes = lookup_join(edges, sources, ["run_id", "from_page"])

@@ -177,4 +177,4 @@ def with_group_folds(rows: DataFrame, group: str, folds: int = FOLDS) -> DataFra
     sizes = rows.groupBy(group).agg(F.count("*").alias("size"))
     dealt = numbered(sizes, "turn", [F.desc("size"), group])
     fold = ((F.col("turn") - 1) % folds).cast("int").alias("fold")
-    return lookup_join(rows, checkpoint(dealt.select(group, fold)), [group])
+    return checkpoint(lookup_join(rows, checkpoint(dealt.select(group, fold)), [group]))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from doctriage.operators import joins, ordering, reports, run_sizes
+from doctriage.operators import joins, ordering, pagerank, reports, run_sizes
 from doctriage.operators.partitions import spread
 from doctriage.operators.walk import walk
 from doctriage.sources.scratch import stage
@@ -19,7 +19,7 @@ from tests.support.statements import QUERIES, assert_matches_statement
 def no_broadcasts(set_option, monkeypatch):
     set_option("spark.sql.autoBroadcastJoinThreshold", "-1")
     set_option("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    monkeypatch.setattr(joins, "ROWS_PER_SLICE", 10)
+    monkeypatch.setattr(joins, "PROBED_SHARE", 0.5)
 
 
 @pytest.fixture
@@ -140,7 +140,7 @@ def test_queries_without_broadcasts(spark, awkward_folder, no_broadcasts, name):
 )
 def test_graphs_too_large_for_a_task(spark, awkward_folder, monkeypatch, name, task_bytes):
     monkeypatch.setattr(run_sizes, "TASK_BYTES", task_bytes)
-    monkeypatch.setattr(joins, "ROWS_PER_SLICE", 3)
+    monkeypatch.setattr(pagerank, "LINKS_PER_SLICE", 3)
     assert_matches_statement(QUERIES[name](spark, awkward_folder), name, awkward_folder)
 
 
