@@ -134,10 +134,10 @@ def shown_text(content: Column) -> Column:
     """The lines that a content stream shows; null if it shows only glyphs without known letters."""
 
     def tidy(shown: Column) -> Column:
-        known = F.replace(shown, F.lit(_UNDECODED), F.lit(" "))
+        known = F.replace(text.as_windows_1252(shown), F.lit(_UNDECODED), F.lit(" "))
         lines = F.btrim(F.regexp_replace(known, r"(?<! ) *+\n[ \n]*+", "\n"), F.lit(" \n"))
         is_legible = ~shown.contains(_UNDECODED) | shown.rlike(r"[^\x00\s]")
-        return F.when(is_legible, text.as_windows_1252(lines))
+        return F.when(is_legible, lines)
 
     pieces = F.regexp_extract_all(content, F.lit(_TEXT_PIECE), 1)
     return let(F.array_join(F.transform(pieces, _piece_text), ""), tidy)

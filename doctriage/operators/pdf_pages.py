@@ -2,7 +2,8 @@
 
 A PDF is a graph: a catalog points to a tree of pages, and each page to the streams that draw it.
 Files are exploded into objects, and streams are reduced to their text before the first shuffle, so
-images and fonts never travel. Joins then follow the pointers, and a grouping puts pages in order.
+images and fonts never travel. One grouping keeps the last version of each object, which also drops
+copies of a file, and a second one follows the pointers to put the pages in order.
 """
 
 from __future__ import annotations
@@ -11,63 +12,57 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doctriage.functions import pdf
+from doctriage.functions.binding import once
 from doctriage.operators.ordering import latest
-from doctriage.sources.scratch import checkpoint
 
 PAGE_BREAK = "\f"
 
 # Field types that take input: text boxes, buttons and choices. A signature field does not.
 _INPUT_FIELDS = ("Tx", "Btn", "Ch")
 
-_OBJECT_KEY = ["pdf_id", "number"]
-
 
 def read_pdfs(files: DataFrame) -> DataFrame:
     """Replace ``body`` by ``text``, ``num_pages``, ``num_pages_scraped`` and ``has_fields``.
 
-    Rows with the same ``pdf_id`` are copies and give one row. Pages are separated by form feeds,
-    so a scan gives a blank text. The text is null if no page could be read, and the counts are
-    null if not even the list of pages could.
+    The other columns must identify a file; its copies give one row. Pages are separated by form
+    feeds, so a scan gives a blank text. The text is null if no page could be read, and the counts
+    are null if not even the list of pages could.
     """
     file_key = [name for name in files.columns if name != "body"]
-    objects = checkpoint(_objects(files, file_key))
-
-    branch = F.when(F.col("kids").isNotNull(), F.struct("number", "kids"))
-    outlines = objects.groupBy(*file_key).agg(
-        F.max_by("number", F.when(F.col("is_catalog"), F.col("position"))).alias("catalog"),
-        F.map_from_entries(F.collect_list(branch)).alias("tree"),
-        F.bool_or("is_field").alias("has_fields"),
-    )
-    document = [*file_key, "has_fields"]
-    page_numbers = pdf.leaves(F.col("catalog"), F.col("tree"))
-    drawings = (
-        outlines.select(*document, F.posexplode_outer(page_numbers).alias("page_no", "number"))
-        .join(objects.select(*_OBJECT_KEY, "streams").dropna(), _OBJECT_KEY, "left")
-        .drop("number")
-        .select("*", F.posexplode_outer("streams").alias("stream_no", "number"))
-        .join(objects.select(*_OBJECT_KEY, "text").dropna(), _OBJECT_KEY, "left")
+    documents = (
+        _objects(files, file_key)
+        .groupBy(*file_key)
+        .agg(
+            F.max_by("number", F.when(F.col("is_catalog"), F.col("position"))).alias("catalog"),
+            F.bool_or("is_field").alias("has_fields"),
+            *(_by_number(name).alias(f"{name}_of") for name in ("kids", "streams", "text")),
+        )
     )
 
-    was_read = F.bool_and(F.col("text").isNotNull() | F.array_size("streams").eqNullSafe(0))
-    page_text = _in_order(F.nullif("text", F.lit("")), "stream_no", "\n")
-    pages = (
-        drawings.repartition("pdf_id")
-        .groupBy(*document, "page_no")
-        .agg(F.when(was_read, page_text).alias("text"))
-    )
-    has_pages = F.count("page_no") > 0
-    whole_text = _in_order(F.coalesce("text", F.lit("")), "page_no", PAGE_BREAK)
-    return pages.groupBy(*document).agg(
-        F.when(F.count("text") > 0, whole_text).alias("text"),
-        F.when(has_pages, F.count("page_no")).cast("int").alias("num_pages"),
-        F.when(has_pages, F.count("text")).cast("int").alias("num_pages_scraped"),
+    def stream_texts(page: Column) -> Column:
+        streams = F.try_element_at("streams_of", page)
+        return F.transform(streams, lambda stream: F.try_element_at("text_of", stream))
+
+    def page_text(texts: Column) -> Column:
+        return F.when(F.forall(texts, F.isnotnull), F.array_join(F.array_remove(texts, ""), "\n"))
+
+    page_numbers = pdf.leaves(F.col("catalog"), F.col("kids_of"))
+    pages = F.transform(F.transform(page_numbers, stream_texts), page_text)
+    has_pages = F.array_size("pages") > 0
+    pages_read = F.when(has_pages, F.array_size(F.array_compact("pages")))
+    return documents.withColumn("pages", once(pages)).select(
+        *file_key,
+        "has_fields",
+        F.when(pages_read > 0, F.array_join("pages", PAGE_BREAK, "")).alias("text"),
+        F.when(has_pages, F.array_size("pages")).alias("num_pages"),
+        pages_read.alias("num_pages_scraped"),
     )
 
 
-def _in_order(text: Column, order: str, separator: str) -> Column:
-    """The texts of one file's group joined up; they came from a single row, so they fit in one."""
-    ordered = F.sort_array(F.collect_list(F.struct(order, text.alias("text"))))
-    return F.array_join(ordered["text"], separator)
+def _by_number(name: str) -> Column:
+    """A column of one file's objects as a map. They came from a single row, so they fit in one."""
+    entry = F.when(F.col(name).isNotNull() & F.col("number").isNotNull(), F.struct("number", name))
+    return F.map_from_entries(F.collect_list(entry))
 
 
 def _objects(files: DataFrame, file_key: list[str]) -> DataFrame:
@@ -103,7 +98,7 @@ def _objects(files: DataFrame, file_key: list[str]) -> DataFrame:
         "position",
         is_catalog.alias("is_catalog"),
         pdf.has_name(entries, "FT", *_INPUT_FIELDS).alias("is_field"),
-        F.when(F.col("number").isNotNull(), kids).alias("kids"),
+        kids.alias("kids"),
         F.when(pdf.has_name(entries, "Type", "Page"), streams).alias("streams"),
         F.when(is_image, "").otherwise(F.col("text")).alias("text"),
     )

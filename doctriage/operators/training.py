@@ -27,7 +27,7 @@ REG_PARAM_GRID = (0.1, 0.3, 1.0, 3.0)
 FOLDS = 3
 
 # Each iteration is a Spark job; on fewer rows than this a task costs more to start than to run.
-_MIN_ROWS_PER_TASK = 10_000
+_MIN_ROWS_PER_TASK = 2_500
 
 
 @dataclass(frozen=True, eq=False)
