@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from doctriage.concurrency import concurrently
 from doctriage.functions.urls import SKIP_WORDS
+from doctriage.jobs.steps import Steps
 from doctriage.operators import anchors, links, queues, reach
 from doctriage.operators.extracts import with_last_attempt
 from doctriage.operators.shards import with_shard_name
 from doctriage.operators.walk import walk
 from doctriage.sources.schemas import CORPUS
 from doctriage.sources.shard_files import SHARD_FOLDERS, by_shard
-from doctriage.sources.tables import Steps
 
 
 def collect_corpus(

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from doctriage.concurrency import concurrently
+from doctriage.jobs.steps import Steps
 from doctriage.model import FormModel
 from doctriage.operators import cleaning, links, reports, scoring, shards
 from doctriage.operators.extracts import as_corpus_rows
@@ -18,7 +19,7 @@ from doctriage.operators.ordering import ranked
 from doctriage.sources.delimited import read_worker_files, write_worker_files
 from doctriage.sources.scratch import checkpoint
 from doctriage.sources.shard_files import SHARD_FOLDERS, by_shard, read_parquet_shards
-from doctriage.sources.tables import Steps, Table, publish
+from doctriage.sources.tables import Table, publish
 
 
 def _shard_rows(good: DataFrame, runs: DataFrame | None) -> DataFrame:
@@ -41,7 +42,8 @@ def convert_shards(parsed: DataFrame, runs: DataFrame | None, output: str) -> Da
     """Store the good records as Parquet ``shards`` and the rest in ``quarantine``.
 
     Returns the stored ``manifest``. The job reads its input once, into a ``working`` copy, which it
-    moves to ``retired/<pass>`` only when all else is stored. A stopped job goes on from that copy.
+    moves to ``retired`` only when all else is stored. After a stop it goes on from the copy that it
+    finds, and leaves that one in place.
     """
     spark = parsed.sparkSession
     steps = Steps(spark, output, "convert")
@@ -56,7 +58,7 @@ def convert_shards(parsed: DataFrame, runs: DataFrame | None, output: str) -> Da
         ],
     )
     steps.finish()
-    steps.table("working").move_versions_to(steps.table(f"retired/{steps.number}"))
+    steps.table("working").move_own_versions_to(steps.table("retired"))
     return manifest
 
 

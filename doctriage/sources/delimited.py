@@ -51,7 +51,7 @@ def read_worker_files(spark: SparkSession, location: str, run_id: int = 1) -> Da
     worker = F.coalesce(in_path(r"/worker=(\d+)/"), in_path(r"(\d{1,9})\.[^/]*$"), F.lit(1))
     is_good = F.col("raw_record").isNull() & F.col("pdf_id").isNotNull()
     as_written = F.to_csv(F.struct(*CORPUS.names), {**CSV_OPTIONS, "sep": SEPARATOR})
-    return reader.csv(current[1] if current else location).select(
+    return reader.csv(current.folder if current else location).select(
         F.coalesce(in_path(r"/run_id=(-?\d+)/"), F.lit(run_id)).alias("run_id"),
         worker.cast("int").alias("worker"),
         (F.monotonically_increasing_id() + 1).alias("record_no"),

@@ -20,7 +20,7 @@ def read_stored(spark: SparkSession, location: str) -> DataFrame:
     """A Parquet file, a folder of them, or the current version of a published table."""
     table = Table(spark, location)
     current = table.current()
-    return table.read_folder(current[1]) if current else spark.read.parquet(location)
+    return table.read_folder(current.folder) if current else spark.read.parquet(location)
 
 
 def read_table(spark: SparkSession, location: str, schema: StructType) -> DataFrame:

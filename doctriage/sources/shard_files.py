@@ -65,10 +65,10 @@ def _read_shard_set(spark: SparkSession, location: str) -> DataFrame:
     try:
         if current is None:
             return reader.parquet(location)
-        shards = table.read_folder(current[1])
+        shards = table.read_folder(current.folder)
         if not shards.isEmpty():
             in_files = StructType([c for c in shards.schema if c.name not in SHARD_FOLDERS])
-            require_columns(reader.parquet(current[1]).schema, in_files, location)
+            require_columns(reader.parquet(current.folder).schema, in_files, location)
         return shards
     except Py4JJavaError as error:
         if "CANNOT_MERGE" in str(error):

@@ -11,7 +11,8 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -31,12 +32,18 @@ CSV_OPTIONS = {
 }
 
 
+class Version(NamedTuple):
+    number: int
+    folder: str
+
+
 class Table:
     """The published versions under one location."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
         self.location = location.rstrip("/")
+        self._own_folders: list[str] = []
 
     def versions(self, first: int = 0) -> dict[int, str]:
         """The folder of each published version from ``first`` on, oldest first."""
@@ -46,10 +53,10 @@ class Table:
             if version >= first and self._is_published(folder)
         }
 
-    def current(self) -> tuple[int, str] | None:
-        """Number and folder of the newest published version, if there is one."""
+    def current(self) -> Version | None:
+        """The newest published version, if there is one."""
         newest_first = reversed(self._attempts())
-        return next((found for found in newest_first if self._is_published(found[1])), None)
+        return next((found for found in newest_first if self._is_published(found.folder)), None)
 
     def read(self) -> DataFrame:
         """The rows of the newest published version."""
@@ -80,10 +87,16 @@ class Table:
         """Publish ``rows`` as CSV files whose names keep the rows' order; return their folder."""
         return self._write(rows, "csv", {**CSV_OPTIONS, "sep": separator}, None, partition_by)
 
-    def move_versions_to(self, archive: Table) -> None:
-        """Hand every published version over to another table, where it stays readable."""
-        for folder in filter(self._is_published, (folder for _, folder in self._attempts())):
-            files.move(self.spark, folder, archive.location + folder.removeprefix(self.location))
+    def move_own_versions_to(self, archive: Table, *, version: int | None = None) -> None:
+        """Hand what this very object wrote over to another table, where it stays readable."""
+        while self._own_folders:
+            files.move(self.spark, self._own_folders.pop(0), archive._new_folder(version))
+
+    def _new_folder(self, version: int | None = None) -> str:
+        if version is None:
+            current = self.current()
+            version = current.number + 1 if current else 1
+        return f"{self.location}/v{version:06d}-{uuid.uuid4().hex[:8]}"
 
     def _write(
         self,
@@ -93,18 +106,18 @@ class Table:
         version: int | None,
         partition_by: Sequence[str],
     ) -> str:
-        if version is None:
-            current = self.current()
-            version = current[0] + 1 if current else 1
-        folder = f"{self.location}/v{version:06d}-{uuid.uuid4().hex[:8]}"
+        folder = self._new_folder(version)
         rows.write.save(folder, kind, partitionBy=list(partition_by) or None, **options)
         marker = {"format": kind, "options": options, "schema": rows.schema.jsonValue()}
         files.write_text(self.spark, f"{folder}/{_MARKER}", json.dumps(marker))
+        self._own_folders.append(folder)
         return folder
 
-    def _attempts(self) -> list[tuple[int, str]]:
+    def _attempts(self) -> list[Version]:
         matches = map(_VERSION_FOLDER.fullmatch, files.child_names(self.spark, self.location))
-        return sorted((int(match[1]), f"{self.location}/{match[0]}") for match in matches if match)
+        return sorted(
+            Version(int(match[1]), f"{self.location}/{match[0]}") for match in matches if match
+        )
 
     def _is_published(self, folder: str) -> bool:
         return files.exists(self.spark, f"{folder}/{_MARKER}")
@@ -118,38 +131,3 @@ def publish(rows: DataFrame, location: str) -> DataFrame:
 def publish_csv(rows: DataFrame, location: str) -> str:
     """Replace the CSV report at ``location`` by ``rows`` and return the folder of its files."""
     return Table(rows.sparkSession, location).store_csv(rows)
-
-
-class Steps:
-    """The tables of one pass of a job, remembered so that a restart skips the finished ones.
-
-    A pass stays open until ``finish`` is called. Starting the job again continues an open pass;
-    after a finished one it begins afresh and replaces every table.
-    """
-
-    def __init__(self, spark: SparkSession, output: str, job: str) -> None:
-        self.spark = spark
-        self.output = output.rstrip("/")
-        progress = f"{self.output}/_progress/{job}"
-        finished = [name for name in files.child_names(spark, progress) if name.endswith(".done")]
-        self.number = len(finished) + 1
-        self._pass = f"{progress}/{self.number:06d}"
-
-    def table(self, name: str) -> Table:
-        return Table(self.spark, f"{self.output}/{name}")
-
-    def store(
-        self, name: str, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()
-    ) -> None:
-        """Store the table ``name``, unless this pass has done so already."""
-        table, note = self.table(name), f"{self._pass}/{name}"
-        if not files.exists(self.spark, note):
-            files.write_text(self.spark, note, table.store(build(), partition_by=partition_by))
-
-    def keep(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """``store`` a table and read it back."""
-        self.store(name, build)
-        return self.table(name).read()
-
-    def finish(self) -> None:
-        files.write_text(self.spark, f"{self._pass}.done", self.output)

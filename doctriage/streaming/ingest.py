@@ -29,7 +29,7 @@ def ingest_shards(records: DataFrame, output: str) -> StreamJob:
         copy = working.publish(batch, version=batch_id)
         loads = zip((corpus, quarantine), _good_and_bad(copy))
         concurrently(spark, [partial(table.append, rows, batch_id) for table, rows in loads])
-        working.move_versions_to(archive)
+        working.move_own_versions_to(archive, version=batch_id)
 
     sink = first_deliveries(records, shards.RECORD_KEY).writeStream.foreachBatch(store)
     return StreamJob(spark, sink, f"{output}/_checkpoints/ingest", corpus.read)

@@ -91,14 +91,18 @@ def test_collector_goes_on_from_its_saved_walk(data, output, stopping_at, monkey
 def test_conversion_retires_its_copy_last(spark, data, tmp_path, stopping_at):
     output = tmp_path.as_uri()
     parsed, runs = parse(data.table("shard_records")), data.table("crawl_runs")
-    working, retired = Table(spark, f"{output}/working"), Table(spark, f"{output}/retired/1")
+    working, retired = Table(spark, f"{output}/working"), Table(spark, f"{output}/retired")
+    shards.convert_shards(parsed.limit(5), runs, output)
+    assert retired.current() and not working.current()
+
     with stopping_at("shards"):
         shards.convert_shards(parsed, runs, output)
-    assert working.current() and not retired.current()
+    left_by_the_stop = working.current()
+    assert left_by_the_stop and len(retired.versions()) == 1
 
     manifest = shards.convert_shards(parsed.limit(0), runs, output)
     assert_matches_statement(manifest, "convert_shards", data.location)
-    assert retired.current() and not working.current()
+    assert working.current() == left_by_the_stop
     written = read_stored(spark, f"{output}/shards").groupBy("run_id", "shard_name").count()
     promised = manifest.filter("good_records > 0").select("run_id", "shard_name", "good_records")
     rows.assert_same_rows(written, promised)

@@ -79,11 +79,13 @@ def test_ingest_archives_only_what_is_stored(spark, awkward_folder, output, monk
     with monkeypatch.context() as broken, pytest.raises(StreamingQueryException):
         broken.setattr(files, "write_text", fail_at_corpus)
         live.stream_ingest_shards(spark, awkward_folder, output)
-    assert working.current() and not archive.current()
+    left_by_the_stop = working.current()
+    assert left_by_the_stop and not archive.current()
 
     result = live.stream_ingest_shards(spark, awkward_folder, output)
     assert_matches_statement(result, "stream_ingest_shards", awkward_folder)
-    assert archive.current() and not working.current()
+    assert archive.current()
+    assert [str(copy) for copy in Path(working.location).iterdir()] == [left_by_the_stop.folder]
     expected = rows.run_sql(awkward_folder, ingest_sql.QUARANTINE_SHARD_RECORDS)
     rows.assert_same_rows(Table(spark, f"{output}/quarantine/batches").read(), expected)
 
