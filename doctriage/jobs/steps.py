@@ -21,7 +21,7 @@ class Steps:
         self.spark = spark
         self.output = output.rstrip("/")
         progress = f"{self.output}/_progress/{job}"
-        finished = [name for name in files.child_names(spark, progress) if name.endswith(".done")]
+        finished = files.child_names(spark, progress, "*.done")
         self._pass = f"{progress}/{len(finished) + 1:06d}"
         self._tables: dict[str, Table] = {}
 

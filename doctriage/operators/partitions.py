@@ -14,8 +14,7 @@ _FEW_FILES = 64
 def spread(rows: DataFrame) -> DataFrame:
     """Deal the rows of a few small files out to all cores. Any other input is left alone."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    sources = [] if rows.isStreaming else rows.inputFiles()
-    if not 0 < len(sources) < min(cores, _FEW_FILES):
+    size = None if rows.isStreaming else files.input_bytes(rows, min(cores - 1, _FEW_FILES))
+    if size is None or size > cores * SMALL_INPUT_BYTES_PER_CORE:
         return rows
-    stored_bytes = sum(files.size(rows.sparkSession, uri) for uri in sources)
-    return rows.repartition(cores) if stored_bytes <= cores * SMALL_INPUT_BYTES_PER_CORE else rows
+    return rows.repartition(cores)

@@ -1,10 +1,13 @@
-"""The few file-system calls that the DataFrame API lacks, for any Hadoop URI."""
+"""The few file-system calls that the DataFrame API lacks, for any Hadoop URI.
+
+Names cross from the JVM one at a time, so long lists are filtered or counted on that side.
+"""
 
 from __future__ import annotations
 
 from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, location: str):
@@ -22,18 +25,22 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return system.exists(path) and system.getFileStatus(path).isFile()
 
 
-def size(spark: SparkSession, uri: str) -> int:
-    """The bytes in a file, named the way ``DataFrame.inputFiles`` does."""
-    system, path = _locate(spark, unquote(uri))
-    return system.getFileStatus(path).getLen()
+def input_bytes(rows: DataFrame, max_files: int) -> int | None:
+    """The size of the files that ``rows`` come from; ``None`` if there are none or too many."""
+    uris = rows._jdf.inputFiles()
+    if not 0 < len(uris) <= max_files:
+        return None
+    located = (_locate(rows.sparkSession, unquote(uri)) for uri in uris)
+    return sum(system.getFileStatus(path).getLen() for system, path in located)
 
 
-def child_names(spark: SparkSession, location: str) -> list[str]:
-    """Sorted names of what a folder holds; none if it does not exist."""
+def child_names(spark: SparkSession, location: str, pattern: str) -> list[str]:
+    """The sorted names in a folder that match a glob pattern; none if it does not exist."""
     system, path = _locate(spark, location)
     if not system.exists(path):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(path))
+    matching = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+    return sorted(status.getPath().getName() for status in system.listStatus(path, matching))
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

@@ -15,6 +15,9 @@ MAX_STOP_WORDS = 100_000
 # A backlog is worked off in micro-batches of at most this many bytes per core.
 BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
 
+# By default Spark passes over a file that turns up with a time more than a week behind the newest.
+_MAX_FILE_AGE = "36500d"
+
 
 def read_stored(spark: SparkSession, location: str) -> DataFrame:
     """A Parquet file, a folder of them, or the current version of a published table."""
@@ -38,18 +41,15 @@ def read_corpus(spark: SparkSession, location: str) -> DataFrame:
     return read_table(spark, location, schemas.CORPUS)
 
 
-def read_stream(
-    spark: SparkSession, location: str, schema: StructType, **options: str
-) -> DataFrame:
+def read_stream(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
     """The Parquet files that arrive in a folder (or one file) as a stream."""
     if files.is_file(spark, location):
         # The file source watches folders and patterns only; braces make a name a pattern.
         folder, slash, name = location.rpartition("/")
         location = f"{folder}{slash}{{{name}}}"
-    if "maxFilesPerTrigger" not in options:
-        batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-        options.setdefault("maxBytesPerTrigger", str(batch_bytes))
-    return spark.readStream.schema(schema).options(**options).parquet(location)
+    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge=_MAX_FILE_AGE)
+    return reader.schema(schema).parquet(location)
 
 
 def read_stop_words(spark: SparkSession, location: str | None) -> tuple[str, ...]:

@@ -114,7 +114,7 @@ class Table:
         return folder
 
     def _attempts(self) -> list[Version]:
-        matches = map(_VERSION_FOLDER.fullmatch, files.child_names(self.spark, self.location))
+        matches = map(_VERSION_FOLDER.fullmatch, files.child_names(self.spark, self.location, "v*"))
         return sorted(
             Version(int(match[1]), f"{self.location}/{match[0]}") for match in matches if match
         )

@@ -1,5 +1,6 @@
 """Streams give the batch answer, however rows are cut up, delayed, repeated or interrupted."""
 
+import os
 import random
 from pathlib import Path
 
@@ -67,6 +68,18 @@ def test_restarts_and_a_repeated_batch(
     assert_final_result(result, name, awkward_folder)
 
 
+def test_a_backlog_and_a_file_with_an_old_date(spark, awkward_folder, tmp_path, monkeypatch):
+    monkeypatch.setattr("doctriage.sources.inputs.BATCH_BYTES_PER_CORE", 1)
+    data, output = tmp_path / "data", tmp_path / "output"
+    for part in deliveries(data, 4):
+        if part == 2:
+            live.stream_crawl_progress(spark, str(data), str(output))
+    os.utime(data / "page_fetches.parquet" / "3.parquet", (86_400, 86_400))
+    result = live.stream_crawl_progress(spark, str(data), str(output))
+    assert_final_result(result, "stream_crawl_progress", awkward_folder)
+    assert list(Table(spark, f"{output}/progress/changes").versions()) == [0, 1, 2, 3]
+
+
 def test_ingest_archives_only_what_is_stored(spark, awkward_folder, output, monkeypatch):
     write_text = files.write_text
 
