@@ -24,17 +24,19 @@ def confusion_by_threshold(scored: DataFrame, group: Sequence[str] = ()) -> Data
     ``tp`` and ``fp`` count the documents scoring at least ``threshold``, ``new_tp`` and ``new_fp``
     those scoring exactly that, and ``positives`` and ``negatives`` all of the group's.
     """
+    # Rows without a score are left out after counting; a filter before it would score twice.
+    label = F.when(F.col("prob").isNotNull(), F.col("label"))
     levels = scored.groupBy(*group, F.col("prob").alias("threshold")).agg(
-        F.count_if(F.col("label") == 1).alias("new_tp"),
-        F.count_if(F.col("label") == 0).alias("new_fp"),
+        F.count_if(label == 1).alias("new_tp"),
+        F.count_if(label == 0).alias("new_fp"),
     )
     return running(
-        levels,
+        levels.filter(F.col("new_tp") + F.col("new_fp") > 0),
         [F.desc("threshold")],
         group=group,
         sums={"point": F.lit(1), "tp": F.col("new_tp"), "fp": F.col("new_fp")},
         totals={"positives": F.col("new_tp"), "negatives": F.col("new_fp")},
-        block=block_of(-F.coalesce("threshold", F.lit(0.0)) * SCORE_STEPS),
+        block=block_of(-F.col("threshold") * SCORE_STEPS),
     )
 
 
@@ -46,6 +48,10 @@ def _rates() -> list[Column]:
     return [_share("fp", "negatives").alias("fpr"), _share("tp", "positives").alias("tpr")]
 
 
+def _precision() -> Column:
+    return (F.col("tp") / (F.col("tp") + F.col("fp"))).alias("precision")
+
+
 def _f_measure() -> Column:
     tp = F.col("tp")
     return F.when(tp > 0, 2 * tp / (tp + F.col("fp") + F.col("positives"))).otherwise(0.0)
@@ -65,6 +71,12 @@ def area_under_roc(confusion: DataFrame, group: Sequence[str] = ()) -> DataFrame
     )
 
 
+def curve_points(confusion: DataFrame, group: Sequence[str] = ()) -> DataFrame:
+    """Per group and threshold, the point of the ROC, precision-recall and F-measure curves."""
+    f_measure = _f_measure().alias("f_measure")
+    return confusion.select(*group, "threshold", *_rates(), _precision(), f_measure)
+
+
 def roc_curve(confusion: DataFrame) -> DataFrame:
     """One point per threshold, between the corners (0, 0) and (1, 1), which have none."""
 
@@ -95,7 +107,7 @@ def binned_roc_curve(confusion: DataFrame, max_points: int = 1000) -> DataFrame:
 
 def pr_curve(confusion: DataFrame) -> DataFrame:
     """Recall and precision per threshold, led by a point of recall 0 at the first precision."""
-    precision = (F.col("tp") / (F.col("tp") + F.col("fp"))).alias("precision")
+    precision = _precision()
     point = F.struct("point", "threshold", _share("tp", "positives").alias("recall"), precision)
     start = F.struct(
         F.lit(0).cast("long").alias("point"),
@@ -153,7 +165,7 @@ def gains(confusion: DataFrame, top_percents: Sequence[int] = TOP_PERCENTS) -> D
         F.col("threshold").alias("cutoff"),
         reviewed.alias("reviewed"),
         F.col("tp").alias("found"),
-        (F.col("tp") / reviewed).alias("precision"),
+        _precision(),
         _share("tp", "positives").alias("recall"),
     )
     return (

@@ -156,7 +156,7 @@ def cross_validate(
     """Mean held-out AUC of each penalty; ``is_best`` marks the highest, the stronger on a tie."""
     scored = held_out_scores(data, reg_params, folds)
     group = ["reg_param", "fold"]
-    confusion = evaluation.confusion_by_threshold(scored.filter(F.col("prob").isNotNull()), group)
+    confusion = evaluation.confusion_by_threshold(scored, group)
     # Rounding keeps the order in which the folds are added up from deciding a tie.
     means = [
         F.struct(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from doctriage.functions import sampling, text, urls
 from doctriage.jobs import train
-from doctriage.operators import cleaning, features, reports, scoring, training
+from doctriage.operators import cleaning, evaluation, features, reports, scoring, training
 from doctriage.operators.training import TrainingSet, in_training_split
 from doctriage.sources.folder import DataFolder
 from doctriage.sources.models import load_model
@@ -46,6 +46,13 @@ def holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.split_metrics(data.rows, training.fit(data.where(in_training_split())))
 
 
+def holdout_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC, precision and F-measure of a fresh model by threshold, on each split."""
+    data = _training_set(DataFolder(spark, data_dir), "split", frequencies_from=in_training_split())
+    scored = training.apply(data.rows, training.fit(data.where(in_training_split())))
+    return evaluation.curve_points(evaluation.confusion_by_threshold(scored, ["split"]), ["split"])
+
+
 def preview_test_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 held-out documents that a fresh model rates highest, for a check by eye."""
     preview = text.preview(F.col("text")).alias("preview")

@@ -109,6 +109,17 @@ def test_holdout_metrics(spark, folder, documents, labels, train):
         }
 
 
+def test_holdout_curves(spark, folder, documents, labels, train):
+    found = rows.dicts(learning.holdout_curves(spark, folder))
+    features = documents.counts * documents.idf(train)
+    exact = minimiser(features[train], labels[train]).prob(features)
+    for split, side in (("train", train), ("test", ~train)):
+        points = sorted((row["fpr"], row["tpr"]) for row in found if row["split"] == split)
+        fpr, tpr = zip((0, 0), *points)
+        assert points[-1] == (1, 1)
+        assert np.trapezoid(tpr, fpr) == pytest.approx(auc(exact[side], labels[side]), abs=0.005)
+
+
 def test_preview_lists_the_best_held_out_rows(spark, folder, documents, features, labels, train):
     found = rows.dicts(learning.preview_test_scores(spark, folder).orderBy("position"))
     exact = minimiser(features[train], labels[train]).prob(features[~train])
@@ -168,6 +179,15 @@ def test_a_single_class_is_always_predicted(spark, tmp_path, flag, label):
     assert rows.tuples(metrics) == [(None, None)] * 2
 
 
+def test_without_training_rows_scores_are_unknown(spark, tmp_path, output):
+    held_out = [{"pdf_id": 0, "text": "the only document", "pdf_url": "https://town.example/a.pdf"}]
+    folder = rows.write_folder(tmp_path, {"pdf_corpus": held_out})
+    found = learning.train_form_classifier(spark, folder, output)
+    assert rows.tuples(found.select("split", "prob")) == [("test", None)]
+    assert rows.tuples(learning.score_unseen_sites(spark, folder).select("prob")) == [(None,)]
+    assert learning.holdout_curves(spark, folder).isEmpty()
+
+
 def test_without_features_the_share_of_forms_is_predicted(spark, tmp_path):
     flags = ["Fillable PDF.", None, None, None]
     corpus = [{"pdf_id": 1, "text": "." * 30, "is_fillable": flag} for flag in flags]
@@ -182,6 +202,7 @@ def test_without_features_the_share_of_forms_is_predicted(spark, tmp_path):
         learning.train_form_classifier,
         learning.fit_coefficients,
         learning.holdout_metrics,
+        learning.holdout_curves,
         learning.preview_test_scores,
         learning.train_class_weighted,
         learning.score_unseen_sites,
