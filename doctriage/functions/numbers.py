@@ -16,6 +16,7 @@ def rounded(value: Column) -> Column:
 
 
 def probability(log_odds: Column) -> Column:
+    """The logistic function of the log odds, as a rounded score."""
     return rounded(1 / (1 + F.exp(-log_odds)))
 
 

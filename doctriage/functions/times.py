@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 
 def hour_start(time: Column) -> Column:
+    """The start of the clock hour that a time lies in."""
     day = time.cast("date")
     hour = F.substring(time.cast("string"), 12, 2).cast("int")
     return F.make_timestamp_ntz(F.year(day), F.month(day), F.day(day), hour, F.lit(0), F.lit(0))

@@ -44,4 +44,5 @@ class Steps:
         return self.table(name).read_folder(self.store(name, build))
 
     def finish(self) -> None:
+        """Close the pass, so that the next start of the job begins a new one."""
         files.write_text(self.spark, f"{self._pass}.done", self.output)

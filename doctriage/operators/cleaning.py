@@ -24,6 +24,7 @@ def usable(rows: DataFrame, length: int) -> DataFrame:
 
 
 def with_label(rows: DataFrame) -> DataFrame:
+    """Add ``label``: 1 for a PDF with input fields, else 0."""
     return rows.withColumn("label", text.weak_label(F.col("is_fillable")))
 
 
@@ -33,8 +34,10 @@ def with_split(rows: DataFrame, seed: int = sampling.SEED) -> DataFrame:
 
 
 def training_documents(corpus: DataFrame) -> DataFrame:
+    """The rows with enough text to learn from, labelled."""
     return with_label(usable(corpus, TRAINING_LENGTH))
 
 
 def scoring_documents(rows: DataFrame) -> DataFrame:
+    """The rows with enough text to be given a score."""
     return usable(rows, SCORING_LENGTH)

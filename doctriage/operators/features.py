@@ -79,6 +79,7 @@ def collect_frequencies(doc_freq: DataFrame) -> DocumentFrequencies:
 
 
 def fit_frequencies(counted: DataFrame) -> DocumentFrequencies:
+    """The document frequencies of the ``counts`` vectors."""
     return collect_frequencies(bucket_doc_freq(counted))
 
 

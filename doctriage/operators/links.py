@@ -53,6 +53,7 @@ def kept_links(
 
 
 def kept_page_links(links: DataFrame, runs: DataFrame) -> DataFrame:
+    """The kept links to anything but a PDF."""
     return kept_links(links, runs).filter(~F.col("is_pdf")).drop("is_pdf")
 
 

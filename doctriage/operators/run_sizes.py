@@ -28,8 +28,10 @@ def large_runs(links: DataFrame) -> DataFrame | None:
 
 
 def of_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:
+    """The rows whose ``run_id`` is among the ``runs``."""
     return lookup_join(rows, runs.select("run_id"), ["run_id"], "semi")
 
 
 def of_other_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:
+    """The rows whose ``run_id`` is not among the ``runs``."""
     return lookup_join(rows, runs.select("run_id"), ["run_id"], "anti")

@@ -92,6 +92,7 @@ def score_within_batches(documents: DataFrame, model: FormModel, batch: str) ->
 def explain_forms(documents: DataFrame, model: FormModel, count: int = 3) -> DataFrame:
     """For each document called a form, the buckets that raised its score most, with their terms."""
     counted = features.hashed(features.tokenized(documents, model.stop_words))
+    # Tokens wait for the frequencies as one string, which takes a third of the space of a list.
     counted = checkpoint(
         counted.select(
             "pdf_id",

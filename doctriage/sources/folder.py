@@ -52,7 +52,9 @@ class DataFolder:
         return load_model(self.spark, self.path("saved_models"), name, self.path("stop_words"))
 
     def corpus_and_stop_words(self) -> tuple[DataFrame, tuple[str, ...]]:
+        """What training starts from, opened side by side."""
         return tuple(concurrently(self.spark, [partial(self.table, "pdf_corpus"), self.stop_words]))
 
     def corpus_and_model(self) -> tuple[DataFrame, FormModel]:
+        """What scoring starts from, opened side by side."""
         return tuple(concurrently(self.spark, [partial(self.table, "pdf_corpus"), self.model]))

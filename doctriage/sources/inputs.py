@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from doctriage.sources import files, schemas
-from doctriage.sources.tables import Table
+from doctriage.sources.tables import Table, appended_batches
 
 # A stop list is compiled into the query plan, so a table beyond this size is refused.
 MAX_STOP_WORDS = 100_000
@@ -20,10 +20,14 @@ _MAX_FILE_AGE = "36500d"
 
 
 def read_stored(spark: SparkSession, location: str) -> DataFrame:
-    """A Parquet file, a folder of them, or the current version of a published table."""
+    """A published table, a table that a stream appends to, or a Parquet file or folder."""
+    if files.is_file(spark, location):
+        return spark.read.parquet(location)
     table = Table(spark, location)
-    current = table.current()
-    return table.read_folder(current.folder) if current else spark.read.parquet(location)
+    if current := table.current():
+        return table.read_folder(current.folder)
+    batches = list(appended_batches(spark, location).versions().values())
+    return spark.read.parquet(*(batches or [location]))
 
 
 def read_table(spark: SparkSession, location: str, schema: StructType) -> DataFrame:

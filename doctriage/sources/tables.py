@@ -66,6 +66,7 @@ class Table:
         return self.read_folder(current[1])
 
     def read_folder(self, folder: str) -> DataFrame:
+        """The rows of one version, with the schema and column order in which they were written."""
         marker = json.loads(files.read_text(self.spark, f"{folder}/{_MARKER}"))
         schema = StructType.fromJson(marker["schema"])
         rows = self.spark.read.load(folder, marker["format"], schema, **marker["options"])
@@ -123,6 +124,11 @@ class Table:
         return files.exists(self.spark, f"{folder}/{_MARKER}")
 
 
+def appended_batches(spark: SparkSession, location: str) -> Table:
+    """The parts of a table that a stream appends to: a version per batch, all of which count."""
+    return Table(spark, f"{location.rstrip('/')}/batches")
+
+
 def publish(rows: DataFrame, location: str) -> DataFrame:
     """Replace the Parquet table at ``location`` by ``rows`` and read it back."""
     return Table(rows.sparkSession, location).publish(rows)

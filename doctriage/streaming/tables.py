@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from doctriage.sources.tables import Table
+from doctriage.sources.tables import Table, appended_batches
 
 # A keyed table folds its changes into a new snapshot after this many batches.
 BATCHES_PER_SNAPSHOT = 50
@@ -24,7 +24,7 @@ class AppendTable:
     """A Parquet table that is the union of one published version per micro-batch."""
 
     def __init__(self, spark: SparkSession, location: str, schema: StructType | str) -> None:
-        self._batches = Table(spark, f"{location}/batches")
+        self._batches = appended_batches(spark, location)
         self._schema = schema
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
@@ -56,6 +56,7 @@ class KeyedTable:
         self._merge = merge
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch's changes, and now and then a new snapshot."""
         self._changes.store(self._merge(rows), version=batch_id)
         if (batch_id + 1) % BATCHES_PER_SNAPSHOT == 0:
             self._snapshots.store(self.read(), version=batch_id)

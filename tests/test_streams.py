@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from doctriage.plans import ingest_sql, live
 from doctriage.sources import files
 from doctriage.sources.folder import DataFolder
+from doctriage.sources.inputs import read_corpus, read_stored
 from doctriage.sources.tables import Table
 from doctriage.streaming import crawl, tables
 from tests.support import awkward_crawl, plain_crawl, rows
@@ -80,6 +81,14 @@ def test_a_backlog_and_a_file_with_an_old_date(spark, awkward_folder, tmp_path,
     assert list(Table(spark, f"{output}/progress/changes").versions()) == [0, 1, 2, 3]
 
 
+def test_batch_jobs_can_read_a_streamed_corpus(spark, awkward_folder, tmp_path, output):
+    for _ in deliveries(tmp_path / "data", 2):
+        live.stream_ingest_shards(spark, str(tmp_path / "data"), output)
+    corpus = read_corpus(spark, f"{output}/corpus")
+    expected = rows.run_sql(awkward_folder, ingest_sql.MERGE_SHARDS)
+    rows.assert_same_rows(corpus, expected.select(corpus.columns))
+
+
 def test_ingest_archives_only_what_is_stored(spark, awkward_folder, output, monkeypatch):
     write_text = files.write_text
 
@@ -100,7 +109,7 @@ def test_ingest_archives_only_what_is_stored(spark, awkward_folder, output, monk
     assert archive.current()
     assert [str(copy) for copy in Path(working.location).iterdir()] == [left_by_the_stop.folder]
     expected = rows.run_sql(awkward_folder, ingest_sql.QUARANTINE_SHARD_RECORDS)
-    rows.assert_same_rows(Table(spark, f"{output}/quarantine/batches").read(), expected)
+    rows.assert_same_rows(read_stored(spark, f"{output}/quarantine"), expected)
 
 
 def test_running_stream_picks_up_a_run_that_starts_later(spark, tmp_path, output):
