@@ -15,7 +15,8 @@ FILLABLE = "Fillable PDF."
 NOT_FILLABLE = "Not fillable."
 UNREADABLE = "Unreadable PDF."
 
-_WORD = "[a-z0-9_]+"
+# In Java this is a run of ASCII letters, digits and underscores.
+WORD = r"\w+"
 
 _WINDOWS_1252 = {
     chr(code): bytes([code]).decode("cp1252", "ignore") or chr(code) for code in range(128, 160)
@@ -24,7 +25,7 @@ _WINDOWS_1252 = {
 
 def words(text: Column) -> Column:
     """The runs of ASCII letters, digits and underscores in the lower-cased text, in order."""
-    return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
+    return F.regexp_extract_all(F.lower(text), F.lit(WORD), 0)
 
 
 def without_stop_words(column: str, stop_words: Sequence[str]) -> Column:
@@ -32,7 +33,7 @@ def without_stop_words(column: str, stop_words: Sequence[str]) -> Column:
     # Entries that are not words can never match, and those that are need no escaping. As SQL the
     # list reaches the JVM in one call, where ``isin`` takes several for each word.
     entries = sorted({word.lower() for word in stop_words})
-    listed = "', '".join(entry for entry in entries if re.fullmatch(_WORD, entry))
+    listed = "', '".join(entry for entry in entries if re.fullmatch(WORD, entry, re.ASCII))
     return F.expr(f"filter(`{column}`, word -> word NOT IN ('{listed}'))")
 
 

@@ -11,6 +11,7 @@ from doctriage.concurrency import concurrently
 from doctriage.functions.sampling import TEST, TRAIN
 from doctriage.operators import cleaning, validation
 from doctriage.operators.extracts import merge_into_corpus
+from doctriage.sources.schemas import CORPUS
 from doctriage.sources.tables import Table, publish
 
 TRAINING_VIEW = "labelled_documents"
@@ -31,13 +32,24 @@ def validate_corpus(corpus: DataFrame, output: str) -> DataFrame:
 def upsert_corpus(initial: DataFrame, extracts: DataFrame, output: str) -> DataFrame:
     """Merge the newest texts into the stored ``corpus``, which starts out as ``initial``.
 
-    Returns the merged rows with the ``action`` taken on each; that column is not stored, so that
-    merging the same extracts again stores the same values.
+    Returns the merged rows with the ``action`` that this merge took on each. A stored row keeps its
+    ``last_action`` and the version of the table in which that happened, ``changed_in``, so merging
+    the same extracts again stores the same values.
     """
     table = Table(initial.sparkSession, f"{output}/corpus")
-    merged = merge_into_corpus(table.read() if table.current() else initial, extracts)
-    table.publish(merged.drop("action"))
-    return merged
+    current = table.current()
+    corpus, version = (table.read(), current.number + 1) if current else (initial, 1)
+    if "changed_in" not in corpus.columns:
+        corpus = corpus.withColumns({"last_action": F.lit("loaded"), "changed_in": F.lit(0)})
+
+    action = F.col("action")
+    history = {
+        name: F.when(action == "unchanged", F.col(name)).otherwise(value)
+        for name, value in {"last_action": action, "changed_in": version}.items()
+    }
+    merged = merge_into_corpus(corpus, extracts).withColumns(history).drop("action")
+    taken = F.when(F.col("changed_in") == version, F.col("last_action")).otherwise("unchanged")
+    return table.publish(merged, version=version).select(*CORPUS.names, taken.alias("action"))
 
 
 def publish_training_set(corpus: DataFrame, output: str, view: str = TRAINING_VIEW) -> DataFrame:

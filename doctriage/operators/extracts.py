@@ -78,7 +78,7 @@ def merge_into_corpus(corpus: DataFrame, extracts: DataFrame) -> DataFrame:
     """The corpus with the newest text of every URL, and the ``action`` taken on each row.
 
     Every row of a known URL takes the new values. An unknown URL is inserted under the id of its
-    extraction.
+    extraction. Further columns of the corpus are kept, and are null in inserted rows.
     """
     source = stage(newest_texts(extracts))
     new_values = {name: f"_new_{name}" for name in EXTRACTED_COLUMNS}
@@ -93,15 +93,13 @@ def merge_into_corpus(corpus: DataFrame, extracts: DataFrame) -> DataFrame:
     known = lookup_join(corpus, updates, ["pdf_url"], "left").withColumns(
         {**merged, "action": F.when(changed, "updated").otherwise("unchanged")}
     )
-    inserted = source.join(corpus.select("pdf_url").distinct(), "pdf_url", "anti").withColumns(
-        {
-            "pdf_id": F.col("extract_id"),
-            "from_page": F.lit(None).cast("string"),
-            "action": F.lit("inserted"),
-        }
+    inserted = source.join(corpus.select("pdf_url").distinct(), "pdf_url", "anti").select(
+        F.col("extract_id").alias("pdf_id"),
+        "pdf_url",
+        *EXTRACTED_COLUMNS,
+        F.lit("inserted").alias("action"),
     )
-    columns = [*CORPUS.names, "action"]
-    return known.select(*columns).union(inserted.select(*columns))
+    return known.select(*corpus.columns, "action").unionByName(inserted, allowMissingColumns=True)
 
 
 def earliest_cause(scraped_at: Column) -> Column:

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.feature import ElementwiseProduct, HashingTF
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from doctriage.functions import text
@@ -23,6 +23,9 @@ from doctriage.sources.scratch import checkpoint
 # Every document counts towards this extra bucket, so one aggregate also counts the documents.
 ALL_DOCUMENTS = -1
 
+# Spark searches a map from its start, so weights per bucket are split into this many short maps.
+_MAP_PARTS = 100
+
 
 def buckets_of(vector: str) -> Column:
     """The buckets that a sparse vector column uses, ascending."""
@@ -64,10 +67,36 @@ def with_bucket(terms: DataFrame) -> DataFrame:
     return vectors.select(*terms.columns, bucket.alias("bucket"))
 
 
-def bucket_doc_freq(counted: DataFrame) -> DataFrame:
-    """``doc_freq`` of each used bucket, and of ``ALL_DOCUMENTS``. Works on streams too."""
+def bucket_doc_freq(counted: DataFrame, *group: str) -> DataFrame:
+    """Per group, the ``doc_freq`` of each used bucket and of ``ALL_DOCUMENTS``."""
     buckets = F.explode(F.array_append(buckets_of("counts"), ALL_DOCUMENTS)).alias("bucket")
-    return counted.select(buckets).groupBy("bucket").agg(F.count("*").alias("doc_freq"))
+    held = counted.select(*group, buckets)
+    return held.groupBy(*group, "bucket").agg(F.count("*").alias("doc_freq"))
+
+
+def idf_per_group(counted: DataFrame, group: str) -> DataFrame:
+    """One row per group whose documents give any bucket a weight, with all of them as ``idf``.
+
+    A row holds at most 10,001 weights, however large its group is. Read them with ``idf_of``.
+    """
+    common = bucket_doc_freq(counted, group).filter(F.col("doc_freq") >= MIN_DOC_FREQ)
+    documents = F.max("doc_freq").over(Window.partitionBy(group))
+
+    def as_map(key: str) -> Column:
+        return F.map_from_entries(F.collect_list(F.struct(key, "idf"))).alias("idf")
+
+    return (
+        common.withColumn("idf", idf(F.col("doc_freq"), documents))
+        .groupBy(group, (F.col("bucket") % _MAP_PARTS).alias("part"))
+        .agg(as_map("bucket"))
+        .groupBy(group)
+        .agg(as_map("part"))
+    )
+
+
+def idf_of(weights: Column, bucket: Column) -> Column:
+    """The weight of a bucket in the ``idf`` of ``idf_per_group``; 0 if it has none."""
+    return F.coalesce(weights[bucket % _MAP_PARTS][bucket], F.lit(0.0))
 
 
 def collect_frequencies(doc_freq: DataFrame) -> DocumentFrequencies:

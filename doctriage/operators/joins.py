@@ -9,7 +9,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType, StructType
+from pyspark.sql import types as T
 
 from doctriage.session import shuffle_partitions
 from doctriage.sources.scratch import checkpoint
@@ -64,16 +64,28 @@ def fits_in(rows: DataFrame, limit: int) -> bool:
     """
     if limit < 0:
         return False
-    fixed = _BYTES_PER_FIELD * (len(rows.columns) + 1)
-    size = sum(_variable_bytes(rows.schema), F.lit(fixed).cast("long"))
-    sizes = rows.select(size.alias("bytes")).limit(limit // fixed + 1).toArrow()
+    size = _bytes_of(F.struct(*rows.columns), rows.schema)
+    most_rows = limit // (_BYTES_PER_FIELD * (len(rows.columns) + 1))
+    sizes = rows.select(size.alias("bytes")).limit(most_rows + 1).toArrow()
     return sizes["bytes"].to_numpy().sum() <= limit
 
 
-def _variable_bytes(schema: StructType) -> list[Column]:
-    plain = [F.col(c.name) for c in schema if isinstance(c.dataType, (StringType, BinaryType))]
-    nested = [F.to_json(c.name) for c in schema if not isinstance(c.dataType, AtomicType)]
-    return [F.coalesce(F.octet_length(value), F.lit(0)) for value in plain + nested]
+def _bytes_of(value: Column, kind: T.DataType) -> Column:
+    """The space that a value takes in a row: a word, and whatever that word points to."""
+    word, nothing = F.lit(_BYTES_PER_FIELD).cast("long"), F.lit(0)
+    if isinstance(kind, (T.StringType, T.BinaryType)):
+        return word + F.coalesce(F.octet_length(value), nothing)
+    if isinstance(kind, T.StructType):
+        return sum((_bytes_of(value[field.name], field.dataType) for field in kind), word)
+    if isinstance(kind, T.ArrayType):
+        items = F.aggregate(value, word, lambda size, item: size + _bytes_of(item, kind.elementType))
+        return word + F.coalesce(items, nothing)
+    if isinstance(kind, T.MapType):
+        keys = _bytes_of(F.map_keys(value), T.ArrayType(kind.keyType))
+        return keys + _bytes_of(F.map_values(value), T.ArrayType(kind.valueType))
+    if isinstance(kind, T.UserDefinedType):
+        return _bytes_of(F.unwrap_udt(value), kind.sqlType())
+    return word
 
 
 def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:

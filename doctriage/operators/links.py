@@ -27,7 +27,7 @@ def with_url_tests(links: DataFrame, skip_words: Sequence[str] = SKIP_WORDS) ->
     return links.withColumn("lowered", once(F.lower("url"))).withColumns(
         {
             "is_web": urls.is_web(lowered),
-            "host": urls.site(lowered),
+            "host": urls.web_host(lowered),
             "skipped": urls.has_skip_word(lowered, skip_words),
             "is_pdf": urls.is_pdf(lowered),
         }

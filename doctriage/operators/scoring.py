@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from doctriage.functions.binding import once
 from doctriage.functions.numbers import probability, rounded
-from doctriage.model import FORM_THRESHOLD, MIN_DOC_FREQ, FormModel
+from doctriage.model import FORM_THRESHOLD, FormModel
 from doctriage.operators import features
 from doctriage.operators.features import buckets_of, values_of
 from doctriage.operators.joins import lookup_join
@@ -26,8 +26,11 @@ def with_prediction(scored: DataFrame) -> DataFrame:
 def with_log_odds(counted: DataFrame, model: FormModel, name: str = "log_odds") -> DataFrame:
     """Add the model's linear score of each ``counts`` vector."""
     parts = features.scaled(counted, model.bucket_weights, "_parts")
-    total = F.aggregate(values_of("_parts"), F.lit(0.0), lambda so_far, part: so_far + part)
-    return parts.withColumn(name, total + model.intercept).drop("_parts")
+    return parts.withColumn(name, _total(values_of("_parts")) + model.intercept).drop("_parts")
+
+
+def _total(parts: Column) -> Column:
+    return F.aggregate(parts, F.lit(0.0), lambda so_far, part: so_far + part)
 
 
 def with_probability(counted: DataFrame, model: FormModel, name: str = "prob") -> DataFrame:
@@ -52,41 +55,21 @@ def score(documents: DataFrame, model: FormModel) -> DataFrame:
 def score_within_batches(documents: DataFrame, model: FormModel, batch: str) -> DataFrame:
     """Replace ``text`` by ``prob`` and by ``batch_prob``, whose IDF comes from the batch alone.
 
-    There are as many weight vectors as batches, so they are a table that is joined per bucket.
+    The weights of a batch are one row, which is joined to its documents. So a document stays whole
+    and is shuffled at most once.
     """
-    numbered = features.term_counts(documents, model.stop_words).withColumn(
-        "_document", F.monotonically_increasing_id()
-    )
-    counted = checkpoint(numbered)
-    model = model.with_frequencies(features.fit_frequencies(counted))
-
-    entries = F.arrays_zip(buckets_of("counts").alias("bucket"), values_of("counts").alias("uses"))
-    uses = counted.select("_document", batch, F.inline(entries))
-    doc_freq = (
-        uses.groupBy(batch, "bucket")
-        .agg(F.count("*").alias("doc_freq"))
-        .filter(F.col("doc_freq") >= MIN_DOC_FREQ)
+    counted, frequencies = features.count_and_fit(documents, model.stop_words)
+    weights = checkpoint(features.idf_per_group(counted, batch))
+    joined = lookup_join(counted, weights, [batch], "left")
+    weighted = F.zip_with(
+        buckets_of("_parts"),
+        values_of("_parts"),
+        lambda bucket, part: part * features.idf_of(F.col("idf"), bucket),
     )
-    sizes = counted.groupBy(batch).agg(F.count("*").alias("documents"))
-    coefficients = features.per_bucket(documents.sparkSession, coefficient=model.coefficients)
-    weight = features.idf(F.col("doc_freq"), F.col("documents")) * F.col("coefficient")
-    weights = checkpoint(
-        doc_freq.join(sizes, batch)
-        .join(F.broadcast(coefficients), "bucket")
-        .select(batch, "bucket", weight.alias("weight"))
-    )
-    sums = (
-        lookup_join(uses, weights, [batch, "bucket"])
-        .groupBy("_document")
-        .agg(F.sum(F.col("uses") * F.col("weight")).alias("_sum"))
-    )
-    return (
-        with_probability(counted, model)
-        .drop("counts")
-        .join(sums, "_document", "left")
-        .withColumn("batch_prob", probability(F.coalesce("_sum", F.lit(0.0)) + model.intercept))
-        .drop("_document", "_sum")
+    scored = features.scaled(joined, model.coefficients, "_parts").select(
+        *counted.columns, probability(_total(weighted) + model.intercept).alias("batch_prob")
     )
+    return with_probability(scored, model.with_frequencies(frequencies)).drop("counts")
 
 
 def explain_forms(documents: DataFrame, model: FormModel, count: int = 3) -> DataFrame:

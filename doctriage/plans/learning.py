@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from doctriage.functions import sampling, text, urls
 from doctriage.jobs import train
-from doctriage.operators import cleaning, evaluation, features, reports, scoring, training
+from doctriage.operators import cleaning, evaluation, features, reports, training
 from doctriage.operators.training import TrainingSet, in_training_split
 from doctriage.sources.folder import DataFolder
 from doctriage.sources.models import load_model
@@ -88,13 +88,11 @@ def train_save_and_apply(
 ) -> DataFrame:
     """Train on the whole corpus, save the model, and score new extractions before and after."""
     data, location = DataFolder(spark, data_dir), f"{output_folder(spark, output)}/model"
-    corpus, extracts = data.tables("pdf_corpus", "pdf_extracts")
-    texts = cleaning.scoring_documents(extracts).select("extract_id", "text")
-    texts = texts.dropDuplicates(["extract_id"])
-    fitted = train.train_final_model(corpus, data.stop_words(), location)
-    if fitted is None:
-        unknown = F.lit(None).cast("double")
-        return texts.select("extract_id", unknown.alias("prob"), unknown.alias("prob_before_save"))
-    reloaded = load_model(spark, location)
-    scored = scoring.with_probability(features.term_counts(texts, reloaded.stop_words), reloaded)
-    return scoring.with_probability(scored, fitted, "prob_before_save").drop("counts")
+    corpus, stop_words = data.corpus_and_stop_words()
+    texts = cleaning.scoring_documents(data.table("pdf_extracts")).select("extract_id", "text")
+    fitted = train.train_final_model(corpus, stop_words, location)
+    reloaded = fitted and load_model(spark, location)
+    counted = features.term_counts(texts, reloaded.stop_words if reloaded else stop_words)
+    scored = training.apply(training.apply(counted, reloaded), fitted, "prob_before_save")
+    # Repeated rows are dropped once they are scored, so that no text is shuffled for it.
+    return scored.drop("counts").distinct()

@@ -52,8 +52,9 @@ def score_site_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     corpus, model = DataFolder(spark, data_dir).corpus_and_model()
     documents = documents_of(corpus, "pdf_id", "pdf_url", "site")
     scored = scoring.score_within_batches(documents, model, "site")
-    flipped = scoring.is_form("prob") != scoring.is_form("site_prob")
-    return scored.withColumnRenamed("batch_prob", "site_prob").withColumn("flipped", flipped)
+    site_prob = F.col("batch_prob").alias("site_prob")
+    flipped = (scoring.is_form("prob") != scoring.is_form("batch_prob")).alias("flipped")
+    return scored.select("pdf_id", "pdf_url", "site", "prob", site_prob, flipped)
 
 
 def top_forms(spark: SparkSession, data_dir: str) -> DataFrame:

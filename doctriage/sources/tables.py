@@ -9,9 +9,10 @@ One job at a time may write to a table.
 from __future__ import annotations
 
 import json
+import logging
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,15 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# On a local disk Hadoop puts a hidden checksum file beside each data file, which nearly doubles the
+# time for a table of many small shards. These options leave it out; other stores ignore them.
+_NO_SIDE_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
+_log = logging.getLogger(__name__)
+
 
 class Version(NamedTuple):
     number: int
@@ -63,7 +73,7 @@ class Table:
         current = self.current()
         if current is None:
             raise FileNotFoundError(f"no table has been published at {self.location}")
-        return self.read_folder(current[1])
+        return self.read_folder(current.folder)
 
     def read_folder(self, folder: str) -> DataFrame:
         """The rows of one version, with the schema and column order in which they were written."""
@@ -88,6 +98,10 @@ class Table:
         """Publish ``rows`` as CSV files whose names keep the rows' order; return their folder."""
         return self._write(rows, "csv", {**CSV_OPTIONS, "sep": separator}, None, partition_by)
 
+    def store_files(self, save: Callable[[str], None]) -> str:
+        """Publish what ``save`` writes to the folder that it is given; return that folder."""
+        return self._add_version(save, {}, None)
+
     def move_own_versions_to(self, archive: Table, *, version: int | None = None) -> None:
         """Hand what this very object wrote over to another table, where it stays readable."""
         while self._own_folders:
@@ -107,11 +121,18 @@ class Table:
         version: int | None,
         partition_by: Sequence[str],
     ) -> str:
-        folder = self._new_folder(version)
-        rows.write.save(folder, kind, partitionBy=list(partition_by) or None, **options)
+        writer = rows.write.format(kind).options(**options, **_NO_SIDE_FILES)
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
         marker = {"format": kind, "options": options, "schema": rows.schema.jsonValue()}
+        return self._add_version(writer.save, marker, version)
+
+    def _add_version(self, save: Callable[[str], None], marker: dict, version: int | None) -> str:
+        folder = self._new_folder(version)
+        save(folder)
         files.write_text(self.spark, f"{folder}/{_MARKER}", json.dumps(marker))
         self._own_folders.append(folder)
+        _log.info("published %s", folder)
         return folder
 
     def _attempts(self) -> list[Version]:

@@ -113,11 +113,13 @@ def _affected(history: DataFrame, arrived: DataFrame) -> tuple[DataFrame, DataFr
     """
     (oldest,) = arrived.agg(F.min(F.coalesce("found_at", "scraped_at")).cast("string")).first()
     since = F.lit(oldest).cast("timestamp_ntz")
-    touched = checkpoint(arrived.select(*_PDF_KEY).distinct())
-    attempts = lookup_join(history.filter(F.col("scraped_at") >= since), touched, _PDF_KEY, "semi")
-    attempted = checkpoint(attempts.select(*_PDF_KEY).distinct())
-    sightings = history.filter(F.col("found_at") >= earliest_cause(since))
-    return lookup_join(sightings, attempted, _PDF_KEY, "semi"), attempts
+    is_attempt = F.col("scraped_at") >= since
+    is_sighting = F.col("found_at") >= earliest_cause(since)
+    attempted = history.filter(is_attempt).select(*_PDF_KEY).distinct()
+    touched = checkpoint(arrived.select(*_PDF_KEY).distinct().join(attempted, _PDF_KEY))
+    recent = history.filter(is_sighting | is_attempt)
+    events = checkpoint(lookup_join(recent, touched, _PDF_KEY, "semi"))
+    return events.filter(is_sighting), events.filter(is_attempt)
 
 
 def _longest_wait(waits: DataFrame) -> DataFrame:

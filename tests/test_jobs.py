@@ -138,11 +138,21 @@ def test_upsert_is_repeatable_and_all_or_nothing(
     spark, awkward_folder, small_folder, output, stopping_at
 ):
     merged = rows.tuples(ingest.upsert_corpus(spark, awkward_folder, output).drop("action"))
+    stored = rows.tuples(read_stored(spark, f"{output}/corpus"))
     with stopping_at("corpus"):
         ingest.upsert_corpus(spark, small_folder, output)
     again = ingest.upsert_corpus(spark, awkward_folder, output)
     assert {row["action"] for row in rows.dicts(again)} == {"unchanged"}
     rows.assert_same_rows(read_corpus(spark, f"{output}/corpus"), merged)
+    rows.assert_same_rows(read_stored(spark, f"{output}/corpus"), stored)
+
+
+def test_upsert_goes_on_from_merged_shards(spark, awkward_folder, output):
+    key = ["run_id", "worker", "record_no"]
+    records = rows.tuples(ingest.merge_shards(spark, awkward_folder, output).select(*key))
+    ingest.upsert_corpus(spark, awkward_folder, output)
+    stored = read_stored(spark, f"{output}/corpus")
+    rows.assert_same_rows(stored.filter("last_action <> 'inserted'").select(*key), records)
 
 
 def test_extended_queue_leaves_nothing_new(spark, data, output):
