@@ -4,20 +4,24 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doctriage.catalog import named_queries
-from doctriage.functions import urls
+from doctriage.functions import sampling, urls
 from doctriage.jobs import collect, corpus, downloads, score, shards, train
 from doctriage.operators import reports
 from doctriage.operators.shards import DEFAULT_PREFIX, parse
+from doctriage.operators.training import DEFAULTS, Settings, coefficient_table
 from doctriage.session import build_session
 from doctriage.sources import inputs, schemas
 from doctriage.sources.delimited import read_worker_files
 from doctriage.sources.models import CURRENT, load_model
+from doctriage.sources.pdf_files import read_pdf_files
+from doctriage.sources.tables import publish
 
 Arguments = argparse.Namespace
 
@@ -38,7 +42,10 @@ def _collect(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _extract(spark: SparkSession, args: Arguments) -> DataFrame:
     """Turn downloaded PDF files into corpus rows."""
-    files = inputs.read_table(spark, args.downloads, schemas.PDF_DOWNLOADS)
+    if args.files:
+        files = read_pdf_files(spark, args.downloads)
+    else:
+        files = inputs.read_table(spark, args.downloads, schemas.PDF_DOWNLOADS)
     return downloads.extract_pdf_text(files, args.output)
 
 
@@ -64,14 +71,28 @@ def _validate(spark: SparkSession, args: Arguments) -> DataFrame:
     return corpus.validate_corpus(inputs.read_corpus(spark, args.corpus), args.output)
 
 
+def _settings(args: Arguments) -> Settings:
+    return Settings(args.reg_param, args.elastic_net, args.max_iter, args.balanced)
+
+
 def _train(spark: SparkSession, args: Arguments) -> DataFrame:
     """Train the classifier on a corpus, report on it, and save the model."""
     stop_words = inputs.read_stop_words(spark, args.stop_words)
-    documents = inputs.read_corpus(spark, args.corpus)
-    train.train_classifier(documents, stop_words, args.model, args.output)
+    documents, settings = inputs.read_corpus(spark, args.corpus), _settings(args)
+    train.train_classifier(documents, stop_words, args.model, args.output, settings, args.seed)
     return inputs.read_stored(spark, f"{args.output}/counts")
 
 
+def _export(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Train on a whole corpus and save the model as a Spark ML pipeline."""
+    stop_words = inputs.read_stop_words(spark, args.stop_words)
+    documents = inputs.read_corpus(spark, args.corpus)
+    folder = train.export_model(documents, stop_words, args.model, _settings(args))
+    if folder is None:
+        raise SystemExit(f"{args.corpus} holds no text to train on")
+    return coefficient_table(spark, load_model(spark, folder)).orderBy(F.desc("coefficient"))
+
+
 def _score(spark: SparkSession, args: Arguments) -> DataFrame:
     """Rank the PDFs of a corpus by their probability of being a form."""
     model = load_model(spark, args.model, args.model_name, args.stop_words)
@@ -104,6 +125,8 @@ def build_parser() -> argparse.ArgumentParser:
     display = argparse.ArgumentParser(add_help=False)
     display.add_argument("--rows", type=int, default=20, help="rows of the result to print")
     display.add_argument("--width", type=int, default=40, help="characters to print per cell")
+    display.add_argument("--save", metavar="TABLE", help="also store the whole result there")
+    display.add_argument("--quiet", action="store_true", help="print no progress messages")
 
     def add(run: Callable[..., DataFrame], *locations: str) -> argparse.ArgumentParser:
         name, summary = run.__name__.lstrip("_"), run.__doc__
@@ -114,7 +137,10 @@ def build_parser() -> argparse.ArgumentParser:
         return command
 
     _add_crawl_options(add(_collect, "fetches", "extracts", "output"))
-    add(_extract, "downloads", "output")
+    extracting = add(_extract, "downloads", "output")
+    extracting.add_argument(
+        "--files", action="store_true", help="downloads are a folder of PDF files, not a table"
+    )
     converting = add(_convert, "shards", "output")
     converting.add_argument("--runs", help="table of crawl runs, for their file prefixes")
     merging = add(_merge)
@@ -125,6 +151,8 @@ def build_parser() -> argparse.ArgumentParser:
     )
     add(_validate, "corpus", "output")
     training = add(_train, "corpus", "model", "output")
+    training.add_argument("--seed", type=int, default=sampling.SEED, help="decides the 70/30 split")
+    exporting = add(_export, "corpus", "model")
     scoring = add(_score, "corpus", "model", "output")
     scoring.add_argument(
         "--saved-idf", action="store_true", help="use the model's document frequencies, if any"
@@ -137,7 +165,9 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument(
             "--delimited", action="store_true", help="shards are text files, not a record table"
         )
-    for command in (training, scoring, ranking):
+    for command in (training, exporting):
+        _add_fit_options(command)
+    for command in (training, exporting, scoring, ranking):
         command.add_argument("--stop-words", help="table of stop words; default: English")
     for command in (scoring, ranking):
         command.add_argument("--model-name", default=CURRENT, help="row of a table of models")
@@ -162,6 +192,14 @@ def _add_crawl_options(command: argparse.ArgumentParser) -> None:
     single.add_argument("--file-prefix", default=DEFAULT_PREFIX)
 
 
+def _add_fit_options(command: argparse.ArgumentParser) -> None:
+    fit = command.add_argument_group("the logistic regression")
+    fit.add_argument("--reg-param", type=float, default=DEFAULTS.reg_param, help="penalty")
+    fit.add_argument("--elastic-net", type=float, default=DEFAULTS.elastic_net, help="its L1 share")
+    fit.add_argument("--max-iter", type=int, default=DEFAULTS.max_iter)
+    fit.add_argument("--balanced", action="store_true", help="weigh both classes equally")
+
+
 def _add_named_queries(parser: argparse.ArgumentParser, display: argparse.ArgumentParser) -> None:
     names = parser.add_subparsers(required=True, metavar="name")
     for name, query in named_queries().items():
@@ -177,4 +215,9 @@ def _add_named_queries(parser: argparse.ArgumentParser, display: argparse.Argume
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
-    args.run(build_session(), args).show(args.rows, truncate=args.width)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("doctriage").setLevel(logging.WARNING if args.quiet else logging.INFO)
+    result = args.run(build_session(), args)
+    if args.save:
+        result = publish(result, args.save)
+    result.show(args.rows, truncate=args.width)

@@ -22,3 +22,8 @@ def fold(key: Column, folds: int, seed: int = SEED) -> Column:
 def split(key: Column, train_tenths: int = 7, seed: int = SEED) -> Column:
     """``train`` for about ``train_tenths`` keys in ten, else ``test``."""
     return F.when(fold(key, 10, seed) < train_tenths, TRAIN).otherwise(TEST)
+
+
+def stable_id(*key: str) -> Column:
+    """A non-negative 63-bit id that depends only on the columns ``key``, so a rerun repeats it."""
+    return F.shiftrightunsigned(F.xxhash64(*key), 1)

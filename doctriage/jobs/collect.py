@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doctriage.concurrency import concurrently
+from doctriage.functions.sampling import stable_id
 from doctriage.functions.urls import SKIP_WORDS
 from doctriage.jobs.steps import Steps
 from doctriage.operators import anchors, links, queues, reach
@@ -49,8 +50,7 @@ def collect_corpus(
 
     def corpus_rows() -> DataFrame:
         pdfs = with_shard_name(reach.pdfs_within_budget(reached, pages, runs), runs)
-        # The id depends only on run and URL, so it is the same in every rerun.
-        pdf_id = F.shiftrightunsigned(F.xxhash64("run_id", "pdf_url"), 1)
+        pdf_id = stable_id("run_id", "pdf_url")
         return with_last_attempt(pdfs, extracts).withColumn("pdf_id", pdf_id)
 
     def store_pdfs() -> DataFrame:

@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doctriage.operators import downloads
+from doctriage.concurrency import concurrently
+from doctriage.jobs.score import score_corpus
+from doctriage.jobs.steps import Steps
+from doctriage.model import FormModel
+from doctriage.operators import downloads, links
+from doctriage.operators.extracts import with_from_page
 from doctriage.sources.scratch import checkpoint
 from doctriage.sources.tables import publish
 
@@ -20,3 +25,26 @@ def triage_downloads(files: DataFrame, output: str) -> DataFrame:
 def extract_pdf_text(files: DataFrame, output: str) -> DataFrame:
     """Store a corpus row per download as ``extracted``, and return those rows."""
     return publish(downloads.extract_text(files), f"{output}/extracted")
+
+
+def rank_downloads(
+    files: DataFrame, link_log: DataFrame, runs: DataFrame, model: FormModel, output: str
+) -> DataFrame:
+    """Store ``extracted`` and ``pdf_links``, then the ``scores`` and the ranked CSV ``results``.
+
+    Returns the scores, each with the page on which its PDF was first seen. A stopped job does not
+    read the files again once their text is stored.
+    """
+    spark = files.sparkSession
+    steps = Steps(spark, output, "rank_downloads")
+    extracted, pdf_links = concurrently(
+        spark,
+        [
+            lambda: steps.keep("extracted", lambda: downloads.extract_text(files)),
+            lambda: steps.keep("pdf_links", lambda: links.distinct_pdf_links(link_log, runs)),
+        ],
+    )
+    corpus = with_from_page(extracted.drop("from_page"), pdf_links)
+    scores = score_corpus(corpus, model, output, refit_idf=False)
+    steps.finish()
+    return scores

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from doctriage.sources import files
 from doctriage.sources.tables import Table
 
+_log = logging.getLogger(__name__)
+
 
 class Steps:
     """The tables of one pass of a job, remembered so that a restart skips the finished ones.
@@ -34,6 +37,7 @@ class Steps:
         """Store the table ``name``, unless this pass has done so already; return its folder."""
         note = f"{self._pass}/{name}"
         if files.exists(self.spark, note):
+            _log.info("%s/%s was finished before the stop", self.output, name)
             return files.read_text(self.spark, note)
         folder = self.table(name).store(build(), partition_by=partition_by)
         files.write_text(self.spark, note, folder)

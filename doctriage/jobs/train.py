@@ -8,16 +8,23 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from doctriage.concurrency import concurrently
+from doctriage.functions.sampling import SEED
 from doctriage.model import FormModel
 from doctriage.operators import cleaning, evaluation, profiling, reports, scoring, training
-from doctriage.operators.training import TrainingSet, in_training_split
+from doctriage.operators.training import DEFAULTS, Settings, TrainingSet, in_training_split
+from doctriage.sources import spark_ml
 from doctriage.sources.models import save_model
 from doctriage.sources.scratch import checkpoint
 from doctriage.sources.tables import publish, publish_csv
 
 
 def train_classifier(
-    corpus: DataFrame, stop_words: Sequence[str], model_location: str, output: str
+    corpus: DataFrame,
+    stop_words: Sequence[str],
+    model_location: str,
+    output: str,
+    settings: Settings = DEFAULTS,
+    seed: int = SEED,
 ) -> DataFrame:
     """Fit on 70% of the documents, report on the fit, and save the model.
 
@@ -27,9 +34,9 @@ def train_classifier(
     training document there is no model to save, and all scores are null.
     """
     spark = corpus.sparkSession
-    documents = cleaning.with_split(cleaning.training_documents(corpus))
+    documents = cleaning.with_split(cleaning.training_documents(corpus), seed)
     data = TrainingSet.from_documents(documents, stop_words)
-    model = training.fit(data.where(in_training_split()))
+    model = training.fit(data.where(in_training_split()), settings)
     scored = scoring.with_prediction(training.apply(data.rows, model).drop("counts"))
     scores = publish(scored, f"{output}/scores")
 
@@ -52,11 +59,19 @@ def train_classifier(
 
 
 def train_final_model(
-    corpus: DataFrame, stop_words: Sequence[str], model_location: str
+    corpus: DataFrame, stop_words: Sequence[str], model_location: str, settings: Settings = DEFAULTS
 ) -> FormModel | None:
     """Fit on every document and save the model; ``None`` if there are no documents."""
     documents = cleaning.training_documents(corpus).select("label", "text")
-    model = training.fit(TrainingSet.from_documents(documents, stop_words))
+    model = training.fit(TrainingSet.from_documents(documents, stop_words), settings)
     if model is not None:
         save_model(corpus.sparkSession, model, model_location)
     return model
+
+
+def export_model(
+    corpus: DataFrame, stop_words: Sequence[str], model_location: str, settings: Settings = DEFAULTS
+) -> str | None:
+    """Like ``train_final_model``, but save a Spark ML ``PipelineModel`` and return its folder."""
+    model = training.fit_spark_ml(cleaning.training_documents(corpus), stop_words, settings)
+    return model and spark_ml.save(corpus.sparkSession, model, model_location)

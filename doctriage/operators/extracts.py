@@ -41,11 +41,15 @@ def with_last_attempt(pdf_links: DataFrame, extracts: DataFrame) -> DataFrame:
     return joined.select(*pdf_links.columns, *EXTRACTED_COLUMNS, status.alias("status"))
 
 
+def with_from_page(rows: DataFrame, pdf_links: DataFrame) -> DataFrame:
+    """Add the ``from_page`` that each row's PDF has among distinct links; null if it has none."""
+    key = ["run_id", "pdf_url"]
+    return lookup_join(rows, pdf_links.select(*key, "from_page"), key, "left")
+
+
 def as_corpus_rows(extracts: DataFrame, pdf_links: DataFrame) -> DataFrame:
     """Each attempt once, under its id, with the ``from_page`` of its URL among distinct links."""
-    key = ["run_id", "pdf_url"]
-    rows = lookup_join(extracts, pdf_links.select(*key, "from_page"), key, "left")
-    renamed = rows.withColumnRenamed("extract_id", "pdf_id")
+    renamed = with_from_page(extracts, pdf_links).withColumnRenamed("extract_id", "pdf_id")
     return renamed.select("run_id", "worker", *CORPUS.names).distinct()
 
 

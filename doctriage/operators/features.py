@@ -10,7 +10,8 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import ElementwiseProduct, HashingTF
+from pyspark.ml import Transformer
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF, RegexTokenizer, StopWordsRemover
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -51,7 +52,11 @@ def tokenized(documents: DataFrame, stop_words: Sequence[str]) -> DataFrame:
 
 def hashed(rows: DataFrame, tokens: str = "tokens", counts: str = "counts") -> DataFrame:
     """Add the sparse vector of tokens per bucket (MurmurHash3, seed 42)."""
-    return HashingTF(inputCol=tokens, outputCol=counts, numFeatures=NUM_BUCKETS).transform(rows)
+    return _hashing(tokens, counts).transform(rows)
+
+
+def _hashing(tokens: str, counts: str) -> HashingTF:
+    return HashingTF(inputCol=tokens, outputCol=counts, numFeatures=NUM_BUCKETS)
 
 
 def term_counts(documents: DataFrame, stop_words: Sequence[str]) -> DataFrame:
@@ -129,6 +134,17 @@ def scaled(counted: DataFrame, weights: np.ndarray, name: str) -> DataFrame:
     return scale.transform(counted)
 
 
+def spark_ml_stages(counted: DataFrame, stop_words: Sequence[str]) -> list[Transformer]:
+    """Stock stages that turn ``text`` into the same ``features``, with the IDF of ``counted``."""
+    listed = sorted({word.lower() for word in stop_words})
+    return [
+        RegexTokenizer(inputCol="text", outputCol="runs", pattern=text.WORD, gaps=False),
+        StopWordsRemover(inputCol="runs", outputCol="tokens", stopWords=listed, caseSensitive=True),
+        _hashing("tokens", "counts"),
+        IDF(inputCol="counts", outputCol="features", minDocFreq=MIN_DOC_FREQ).fit(counted),
+    ]
+
+
 def feature_rows(featured: DataFrame, *keys: str) -> DataFrame:
     """One row per document and used bucket, from the vectors ``counts`` and ``features``."""
     entries = F.arrays_zip(

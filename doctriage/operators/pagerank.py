@@ -6,6 +6,8 @@ including all that pages without links hold, is shared evenly, so a run's values
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,6 +26,8 @@ LINKS_PER_SLICE = 100_000
 
 _RESULT = "run_id bigint, url string, importance double"
 
+_log = logging.getLogger(__name__)
+
 
 def page_rank(links: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
     """The ``importance`` of both ends of the distinct links, leaving out self-links."""
@@ -77,7 +81,8 @@ def _rank_by_joins(edges: DataFrame, iterations: int) -> DataFrame:
     state = unfed
     routes.persist()
     try:
-        for _ in range(iterations):
+        for iteration in range(1, iterations + 1):
+            _log.info("ranking the large runs: iteration %d of %d", iteration, iterations)
             sent = _with_importance(state).filter(F.col("out_degree") > 0)
             sent = sent.select(
                 "page",

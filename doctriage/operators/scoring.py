@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.ml import Transformer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,10 +13,12 @@ from doctriage.model import FORM_THRESHOLD, FormModel
 from doctriage.operators import features
 from doctriage.operators.features import buckets_of, values_of
 from doctriage.operators.joins import lookup_join
+from doctriage.operators.partitions import spread
 from doctriage.sources.scratch import checkpoint
 
 
 def is_form(prob: str = "prob") -> Column:
+    """Whether the score in the column ``prob`` is high enough to call a document a form."""
     return F.col(prob) > FORM_THRESHOLD
 
 
@@ -52,6 +56,20 @@ def score(documents: DataFrame, model: FormModel) -> DataFrame:
     return with_probability(counted, model).drop("counts")
 
 
+def score_with_spark_ml(documents: DataFrame, model: Transformer | None) -> DataFrame:
+    """Replace ``text`` by the ``log_odds``, ``prob`` and ``prediction`` of a logistic pipeline.
+
+    Without a model, as after training on nothing, all three are null.
+    """
+    kept = [name for name in documents.columns if name != "text"]
+    if model is None:
+        scored = documents.select(*kept, F.lit(None).cast("double").alias("log_odds"))
+    else:
+        log_odds = vector_to_array("rawPrediction")[1].alias("log_odds")
+        scored = model.transform(spread(documents)).select(*kept, log_odds)
+    return with_prediction(scored.withColumn("prob", probability(F.col("log_odds"))))
+
+
 def score_within_batches(documents: DataFrame, model: FormModel, batch: str) -> DataFrame:
     """Replace ``text`` by ``prob`` and by ``batch_prob``, whose IDF comes from the batch alone.
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from functools import partial, reduce
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,15 +21,31 @@ from doctriage.operators.joins import lookup_join
 from doctriage.operators.ordering import numbered
 from doctriage.sources.scratch import checkpoint
 
-# L2 penalty on the standardised coefficients, and the optimiser's iteration limit.
-REG_PARAM = 0.3
-MAX_ITER = 20
-
 REG_PARAM_GRID = (0.1, 0.3, 1.0, 3.0)
 FOLDS = 3
 
 # Each iteration is a Spark job; on fewer rows than this a task costs more to start than to run.
 _MIN_ROWS_PER_TASK = 2_500
+_MANY_DOCUMENTS = 1_000_000_000
+
+_log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class Settings:
+    """How the logistic regression is fitted.
+
+    ``reg_param`` is the penalty on the standardised coefficients, and ``elastic_net`` the share of
+    it that is L1 rather than L2. With ``balanced``, each class carries half of the total weight.
+    """
+
+    reg_param: float = 0.3
+    elastic_net: float = 0.0
+    max_iter: int = 20
+    balanced: bool = False
+
+
+DEFAULTS = Settings()
 
 
 @dataclass(frozen=True, eq=False)
@@ -54,6 +72,7 @@ class TrainingSet:
         return cls(rows, tuple(stop_words), features.fit_frequencies(rows))
 
     def where(self, condition: Column) -> TrainingSet:
+        """The documents that meet a condition, with the frequencies unchanged."""
         return replace(self, rows=self.rows.filter(condition))
 
 
@@ -61,38 +80,60 @@ def in_training_split() -> Column:
     return F.col("split") == sampling.TRAIN
 
 
-def fit(
-    data: TrainingSet,
-    reg_param: float = REG_PARAM,
-    *,
-    max_iter: int = MAX_ITER,
-    balanced: bool = False,
-) -> FormModel | None:
-    """Logistic regression on TF-IDF features; ``None`` if there is nothing to train on.
+def fit(data: TrainingSet, settings: Settings = DEFAULTS) -> FormModel | None:
+    """Logistic regression on TF-IDF features; ``None`` if there is nothing to train on."""
+    fitted = _fit_regression(data, settings)
+    if fitted is None:
+        return None
+    return FormModel(
+        intercept=fitted.intercept,
+        coefficients=fitted.coefficients.toArray(),
+        stop_words=data.stop_words,
+        frequencies=data.frequencies,
+        parameters=asdict(settings),
+    )
+
+
+def fit_spark_ml(
+    documents: DataFrame, stop_words: Sequence[str], settings: Settings = DEFAULTS
+) -> PipelineModel | None:
+    """The model that ``fit`` gives on these documents, made of stock Spark ML stages.
 
-    With ``balanced``, each class carries half of the total weight.
+    It reads a ``text`` column without nulls, in any language that Spark has, without this package.
     """
+    data = TrainingSet.from_documents(documents.select("label", "text"), stop_words)
+    fitted = _fit_regression(data, settings)
+    if fitted is None:
+        return None
+    return PipelineModel([*features.spark_ml_stages(data.rows, data.stop_words), fitted])
+
+
+def _fit_regression(data: TrainingSet, settings: Settings) -> LogisticRegressionModel | None:
     class_sizes = dict(data.rows.groupBy("label").count().collect())
     size = sum(class_sizes.values())
     if size == 0:
         return None
+    _log.info("fitting %s on %d documents, %d of them forms", settings, size, class_sizes.get(1, 0))
 
     rows = features.scaled(data.rows, data.frequencies.idf, "features")
     rows = rows.select("label", "features").coalesce(size // _MIN_ROWS_PER_TASK + 1)
-    regression = LogisticRegression(family="binomial", regParam=reg_param, maxIter=max_iter)
-    if balanced and len(class_sizes) == 2:
+    regression = LogisticRegression(
+        family="binomial",
+        regParam=settings.reg_param,
+        elasticNetParam=settings.elastic_net,
+        maxIter=settings.max_iter,
+        aggregationDepth=_aggregation_depth(size),
+    )
+    if settings.balanced and len(class_sizes) == 2:
         own_class = F.when(F.col("label") == 1, class_sizes[1]).otherwise(class_sizes[0])
         rows = rows.withColumn("weight", size / 2 / own_class)
         regression.setWeightCol("weight")
+    return regression.fit(rows)
 
-    fitted = regression.fit(rows)
-    return FormModel(
-        intercept=fitted.intercept,
-        coefficients=fitted.coefficients.toArray(),
-        stop_words=data.stop_words,
-        frequencies=data.frequencies,
-        parameters={"reg_param": reg_param, "max_iter": max_iter, "balanced": balanced},
-    )
+
+def _aggregation_depth(documents: int) -> int:
+    """Levels in which the tasks' gradients are added up; many tasks need one more."""
+    return 2 if documents < _MANY_DOCUMENTS else 3
 
 
 def apply(rows: DataFrame, model: FormModel | None, name: str = "prob") -> DataFrame:
@@ -132,11 +173,14 @@ def split_metrics(rows: DataFrame, model: FormModel | None) -> DataFrame:
 
 
 def held_out_scores(
-    data: TrainingSet, reg_params: Sequence[float] = (REG_PARAM,), folds: int = FOLDS
+    data: TrainingSet, reg_params: Sequence[float] = (DEFAULTS.reg_param,), folds: int = FOLDS
 ) -> DataFrame:
     """Per document and ``reg_param``, the ``prob`` from a model that never saw its ``fold``."""
     pairs = [(fold, reg_param) for fold in range(folds) for reg_param in reg_params]
-    fits = [partial(fit, data.where(F.col("fold") != fold), value) for fold, value in pairs]
+    fits = [
+        partial(fit, data.where(F.col("fold") != fold), Settings(reg_param))
+        for fold, reg_param in pairs
+    ]
     models = dict(zip(pairs, concurrently(data.rows.sparkSession, fits)))
 
     def score_fold(fold: int) -> DataFrame:

@@ -9,6 +9,7 @@ is left of a run fits into a task, that task finishes it.
 from __future__ import annotations
 
 import itertools
+import logging
 import math
 from collections import defaultdict
 from collections.abc import Callable
@@ -30,6 +31,8 @@ LEVELS_PER_PASS = 4
 _SOURCE = ["run_id", "from_page"]
 _TARGET = ["run_id", "url", "is_pdf"]
 
+_log = logging.getLogger(__name__)
+
 
 def _keep_in_scratch(name: str, build: Callable[[], DataFrame]) -> DataFrame:
     return stage(build())
@@ -65,6 +68,7 @@ def walk(
             reached.append(_finish_in_tasks(pending))
             break
         depths = range(first_depth, first_depth + LEVELS_PER_PASS)
+        _log.info("walking the large runs from depth %d", first_depth)
         visited = _visit_levels(pending, large, depths, keep)
         reached += [_finish_in_tasks(of_other_runs(pending, large)), visited]
         budgets = stage(_going_on(budgets, visited, depths[-1]))

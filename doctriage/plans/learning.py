@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from dataclasses import replace
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doctriage.functions import sampling, text, urls
 from doctriage.jobs import train
-from doctriage.operators import cleaning, evaluation, features, reports, training
+from doctriage.operators import cleaning, evaluation, features, reports, scoring, training
 from doctriage.operators.training import TrainingSet, in_training_split
 from doctriage.sources.folder import DataFolder
 from doctriage.sources.models import load_model
@@ -64,7 +65,7 @@ def preview_test_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_class_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores from a model that weighs both classes equally, since forms are rare."""
     data = _training_set(DataFolder(spark, data_dir), "pdf_id", "pdf_url", "split")
-    model = training.fit(data.where(in_training_split()), balanced=True)
+    model = training.fit(data.where(in_training_split()), training.Settings(balanced=True))
     return training.apply(data.rows, model).select("pdf_id", "pdf_url", "label", "split", "prob")
 
 
@@ -96,3 +97,15 @@ def train_save_and_apply(
     scored = training.apply(training.apply(counted, reloaded), fitted, "prob_before_save")
     # Repeated rows are dropped once they are scored, so that no text is shuffled for it.
     return scored.drop("counts").distinct()
+
+
+def export_spark_ml_model(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Save a model of stock Spark ML stages, load it, and score the held-out documents with it."""
+    corpus, stop_words = DataFolder(spark, data_dir).corpus_and_stop_words()
+    documents = cleaning.with_split(cleaning.training_documents(corpus))
+    location = f"{output_folder(spark, output)}/spark_ml_model"
+    folder = train.export_model(documents.filter(in_training_split()), stop_words, location)
+    held_out = documents.filter(~in_training_split()).select("pdf_id", "pdf_url", "label", "text")
+    return scoring.score_with_spark_ml(held_out, folder and PipelineModel.load(folder))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from doctriage.functions import text, urls
 from doctriage.jobs import score
+from doctriage.jobs.downloads import rank_downloads
 from doctriage.jobs.shards import rank_shards
 from doctriage.operators import cleaning, reports, scoring, shards
 from doctriage.sources.folder import DataFolder
@@ -39,6 +40,15 @@ def shards_to_ranking(spark: SparkSession, data_dir: str, output: str | None = N
     return rank_shards(parsed, data.model(), output_folder(spark, output))
 
 
+def downloads_to_ranking(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Read the downloaded PDFs, find their linking pages, and score and rank them in one job."""
+    data = DataFolder(spark, data_dir)
+    tables = data.tables("pdf_downloads", "link_log", "crawl_runs")
+    return rank_downloads(*tables, data.model(), output_folder(spark, output))
+
+
 def refresh_scores(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the scores of newly extracted PDFs into the stored ones, scoring the corpus once."""
     data, output = DataFolder(spark, data_dir), output_folder(spark, output)

@@ -8,13 +8,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from doctriage.concurrency import concurrently
 from doctriage.model import DocumentFrequencies, FormModel
-from doctriage.sources import files, schemas
+from doctriage.sources import schemas, spark_ml
 from doctriage.sources.inputs import read_stored, read_stop_words
 from doctriage.sources.tables import publish
 
@@ -47,9 +46,9 @@ def load_model(
 ) -> FormModel:
     """Load a model, refusing one that does not weigh exactly 10,000 buckets.
 
-    ``location`` is what ``save_model`` wrote, a table of named intercepts and coefficients, or a
-    saved Spark ML ``LogisticRegressionModel``. The last two hold no stop list; for them it is read
-    from the table at ``stop_words``, or is Spark's English list.
+    ``location`` is what ``save_model`` wrote, a Spark ML ``PipelineModel``, a Spark ML
+    ``LogisticRegressionModel``, or a table of named intercepts and coefficients. The last two hold
+    no stop list; for them it is read from the table at ``stop_words``, or is Spark's English list.
     """
     read_model = partial(_saved_fields, spark, location, name)
     read_words = partial(read_stop_words, spark, stop_words)
@@ -65,9 +64,8 @@ def load_model(
 
 
 def _saved_fields(spark: SparkSession, location: str, name: str) -> dict:
-    if files.exists(spark, f"{location}/metadata"):
-        fitted = LogisticRegressionModel.load(location)
-        return {"intercept": fitted.intercept, "coefficients": fitted.coefficients.toArray()}
+    if folder := spark_ml.find(spark, location):
+        return spark_ml.saved_fields(spark, folder)
     models = read_stored(spark, location)
     schemas.require_columns(models.schema, schemas.SAVED_MODELS, location)
     rows = models.filter(F.col("model_name") == name).take(2)

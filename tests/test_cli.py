@@ -3,9 +3,10 @@
 import pytest
 
 from doctriage.cli import main
-from doctriage.sources.inputs import read_corpus
+from doctriage.sources.inputs import read_corpus, read_stored
 from tests.support import plain_crawl, rows
-from tests.support.statements import QUERIES
+from tests.support.pdf_files import pdf
+from tests.support.statements import QUERIES, assert_matches_statement
 
 
 @pytest.fixture
@@ -56,6 +57,32 @@ def test_extract_and_show(run, awkward_folder, output):
     assert "|Name of a...|" in run("show", f"{output}/extracted", "--sql", statement, "--width", 12)
 
 
+def test_a_folder_of_files_is_scored_by_an_exported_model(spark, run, awkward_folder, tmp_path):
+    texts = {
+        "a b.pdf": "Name of applicant, date and signature",
+        "clerk/B.PDF": "Minutes of the budget meeting",
+    }
+    (tmp_path / "site" / "clerk").mkdir(parents=True)
+    (tmp_path / "site" / "index.html").write_text("no PDF")
+    for name, text in texts.items():
+        (tmp_path / "site" / name).write_bytes(pdf([[text]], compress=True))
+
+    run("extract", tmp_path / "site", tmp_path, "--files")
+    extracted = read_corpus(spark, f"{tmp_path}/extracted")
+    rows.assert_same_rows(extracted.select("text"), [(text,) for text in texts.values()])
+    corpus, model = f"{awkward_folder}/pdf_corpus.parquet", tmp_path / "model"
+    assert "coefficient" in run("export", corpus, model, "--balanced", "--max-iter", 5)
+    run("score", tmp_path / "extracted", model, tmp_path, "--saved-idf")
+    listed = [row["pdf_url"] for row in rows.read_report(spark, f"{tmp_path}/results")]
+    assert [url.rpartition("/site/")[2] for url in listed] == list(texts)
+
+
+def test_a_result_is_saved_whole(spark, run, awkward_folder, output, caplog):
+    run("query", "length_histogram", awkward_folder, "--rows", 1, "--save", output)
+    assert_matches_statement(read_stored(spark, output), "length_histogram", awkward_folder)
+    assert f"published {output}" in caplog.text
+
+
 def test_help_describes_every_query(capsys):
     with pytest.raises(SystemExit):
         main(["query", "--help"])

@@ -17,7 +17,7 @@ from doctriage.sources.inputs import read_corpus, read_stored
 from doctriage.sources.schemas import EXTRACTED_COLUMNS
 from doctriage.sources.tables import Table
 from tests.support import plain_crawl, rows
-from tests.support.statements import assert_matches_statement
+from tests.support.statements import STATEMENTS, assert_matches_statement
 
 
 @pytest.fixture
@@ -121,6 +121,20 @@ def test_ranking_goes_on_after_a_stop_and_then_starts_afresh(spark, data, output
     assert shards.rank_shards(parsed.limit(0), model, output).isEmpty()
 
 
+def test_downloads_are_ranked_with_their_linking_pages(spark, folder, output, tmp_path):
+    found = ranking.downloads_to_ranking(spark, folder, output)
+    first_seen = rows.dicts(rows.run_sql(folder, STATEMENTS["distinct_pdf_links"]))
+    pages = {(link["run_id"], link["pdf_url"]): link["from_page"] for link in first_seen}
+    tables = {name: rows.read(folder, name) for name in ("stop_words", "saved_models")}
+    tables["pdf_corpus"] = [
+        {**row, "from_page": pages.get((row["run_id"], row["pdf_url"]))}
+        for row in rows.dicts(read_stored(spark, f"{output}/extracted"))
+    ]
+    assert_matches_statement(found, "score_corpus", rows.write_folder(tmp_path / "read", tables))
+    listed = [float(row["prob"]) for row in rows.read_report(spark, f"{output}/results")]
+    assert listed == sorted((row["prob"] for row in rows.dicts(found)), reverse=True)
+
+
 @pytest.mark.parametrize("job", [ingest.merge_shards, crawl.resume_crawl, ranking.refresh_scores])
 def test_a_rerun_changes_nothing(spark, awkward_folder, output, job):
     job(spark, awkward_folder, output)

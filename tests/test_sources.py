@@ -1,10 +1,12 @@
 """Reading inputs, and storing tables and models."""
 
+import json
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.errors import SparkRuntimeException
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
@@ -118,8 +120,14 @@ def test_a_model_of_another_width_is_refused(spark, tmp_path, job):
         job(spark, rows.write_folder(tmp_path, {"saved_models": [narrow]}))
 
 
-def test_a_spark_ml_model_scores_as_in_its_pipeline(spark, corpus, output):
-    documents = cleaning.training_documents(corpus).select("pdf_id", "label", "text")
+@pytest.fixture(scope="module")
+def documents(spark, awkward_folder):
+    corpus = DataFolder(spark, awkward_folder).table("pdf_corpus")
+    return cleaning.training_documents(corpus).select("pdf_id", "label", "text")
+
+
+@pytest.fixture(scope="module")
+def pipeline(documents):
     stages = [
         RegexTokenizer(inputCol="text", outputCol="split", pattern=r"\W"),
         StopWordsRemover(inputCol="split", outputCol="kept", locale="en_US"),
@@ -127,13 +135,33 @@ def test_a_spark_ml_model_scores_as_in_its_pipeline(spark, corpus, output):
         IDF(inputCol="counts", outputCol="features", minDocFreq=5),
         LogisticRegression(maxIter=5, regParam=0.3),
     ]
-    pipeline = Pipeline(stages=stages).fit(documents)
-    pipeline.stages[-1].save(output)
+    return Pipeline(stages=stages).fit(documents)
+
+
+@pytest.mark.parametrize("saved", ["last stage", "all stages"])
+def test_a_spark_ml_model_scores_as_in_its_pipeline(spark, documents, pipeline, output, saved):
+    (pipeline if saved == "all stages" else pipeline.stages[-1]).save(output)
     prob = F.round(vector_to_array("probability")[1], 6)
     found = scoring.score(documents, load_model(spark, output)).select("pdf_id", "prob")
     rows.assert_same_rows(found, pipeline.transform(documents).select("pdf_id", prob))
 
 
+def test_a_pipeline_with_other_features_is_refused(spark, pipeline, output):
+    by_spaces = RegexTokenizer(inputCol="text", outputCol="split")
+    PipelineModel([by_spaces, *pipeline.stages[1:]]).save(output)
+    with pytest.raises(ValueError, match="builds other features"):
+        load_model(spark, output)
+
+
+def test_a_model_for_the_old_hash_function_is_refused(spark, tmp_path):
+    # Made-up metadata of a model from an old Spark.
+    metadata = {"class": "LogisticRegressionModel", "sparkVersion": "2.3.1"}
+    (tmp_path / "metadata").mkdir()
+    (tmp_path / "metadata" / "part-0").write_text(json.dumps(metadata))
+    with pytest.raises(ValueError, match="Spark 2.3.1 hashed words differently"):
+        load_model(spark, str(tmp_path))
+
+
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(scratch, "CHECKPOINT_SETTING", "a.setting.that.is.unset")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

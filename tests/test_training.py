@@ -1,12 +1,14 @@
 """Fitted models are held against the exact minimiser of the same objective."""
 
 from collections import Counter
+from itertools import compress
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 
 from doctriage.jobs.score import score_corpus
-from doctriage.operators import training
+from doctriage.operators import cleaning, scoring, training
 from doctriage.plans import learning, terms
 from doctriage.sources.folder import DataFolder
 from doctriage.sources.inputs import read_stored
@@ -167,12 +169,39 @@ def test_saved_model_scores_new_texts_alike(spark, folder, documents, features,
     assert_close_scores(found, new, exact, keys=["extract_id"])
 
 
+def test_exported_model(spark, folder, output, documents, labels, train):
+    exported = learning.export_spark_ml_model(spark, folder, output)
+    found = rows.dicts(exported)
+    features = documents.counts * documents.idf(train)
+    exact = minimiser(features[train], labels[train]).prob(features[~train])
+    held_out = SimpleNamespace(records=list(compress(documents.records, ~train)))
+    assert_close_scores(found, held_out, exact)
+    assert all(row["prediction"] == (row["log_odds"] > 0) for row in found)
+
+    corpus = cleaning.training_documents(DataFolder(spark, folder).table("pdf_corpus"))
+    texts = cleaning.with_split(corpus).filter("split = 'test'").select("pdf_id", "text")
+    imported = load_model(spark, f"{output}/spark_ml_model")
+    rows.assert_same_rows(scoring.score(texts, imported), exported.select("pdf_id", "prob"))
+
+
+def test_an_l1_penalty_leaves_few_coefficients(spark, awkward_folder):
+    corpus, stop_words = DataFolder(spark, awkward_folder).corpus_and_stop_words()
+    data = training.TrainingSet.from_documents(cleaning.training_documents(corpus), stop_words)
+    dense, sparse = (training.fit(data, training.Settings(0.1, share)) for share in (0.0, 1.0))
+    assert np.count_nonzero(sparse.coefficients) < np.count_nonzero(dense.coefficients) / 2
+    assert sparse.parameters["elastic_net"] == 1.0
+
+
 @pytest.mark.parametrize("flag, label", [("Fillable PDF.", 1.0), (None, 0.0)])
 def test_a_single_class_is_always_predicted(spark, tmp_path, flag, label):
     tables = awkward_crawl.tables()
     corpus = [{**row, "is_fillable": flag} for row in tables["pdf_corpus"]]
     folder = rows.write_folder(tmp_path, {**tables, "pdf_corpus": corpus})
-    for query in (learning.train_class_weighted, learning.train_save_and_apply):
+    for query in (
+        learning.train_class_weighted,
+        learning.train_save_and_apply,
+        learning.export_spark_ml_model,
+    ):
         assert {row["prob"] for row in rows.dicts(query(spark, folder))} == {label}
     assert learning.fit_coefficients(spark, folder).isEmpty()
     metrics = learning.holdout_metrics(spark, folder).select("auc", "log_loss")
@@ -207,6 +236,7 @@ def test_without_features_the_share_of_forms_is_predicted(spark, tmp_path):
         learning.train_class_weighted,
         learning.score_unseen_sites,
         learning.train_save_and_apply,
+        learning.export_spark_ml_model,
     ],
 )
 def test_no_documents_give_no_rows(spark, empty_folder, query):
