@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from doctriage.operators.joins import lookup_join
@@ -44,45 +44,70 @@ def running(
     never null and never falls along ``order``.
     """
     sums, minima, totals = sums or {}, minima or {}, totals or {}
-    if block is None:
+    by_range = block is None
+    if by_range:
         rows, block = rows.repartitionByRange(*group, *order), F.spark_partition_id()
-    blocks = checkpoint(rows.withColumns({"_table": F.lit(0), "_block": block}))
-    whole = list(group) or ["_table"]
-    block_key = [*whole, "_block"]
+    blocks, block_key = _stored_blocks(rows.withColumns({**sums, **minima, **totals}), group, block)
 
-    by_block = Window.partitionBy(*whole).orderBy("_block")
-    earlier = by_block.rowsBetween(Window.unboundedPreceding, -1)
-    every = by_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    earlier = _by_block(block_key).rowsBetween(Window.unboundedPreceding, -1)
+    every = _by_block(block_key).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     summaries = blocks.groupBy(*block_key).agg(
-        *(F.sum(value).alias(f"_{name}") for name, value in {**sums, **totals}.items()),
-        *(F.min(value).alias(f"_{name}") for name, value in minima.items()),
+        *(F.sum(name).alias(name) for name in [*sums, *totals]),
+        *(F.min(name).alias(name) for name in minima),
     )
-    carried = summaries.select(
-        *block_key,
-        *(F.sum(f"_{name}").over(earlier).alias(f"_{name}") for name in sums),
-        *(F.min(f"_{name}").over(earlier).alias(f"_{name}") for name in minima),
-        *(F.sum(f"_{name}").over(every).alias(name) for name in totals),
+    carried = summaries.withColumns(
+        {
+            **{name: F.sum(name).over(earlier) for name in sums},
+            **{name: F.min(name).over(earlier) for name in minima},
+            **{name: F.sum(name).over(every) for name in totals},
+            "_carried": F.lit(True),
+        }
     )
 
-    in_block = Window.partitionBy(*block_key).orderBy(*order)
+    # What the other blocks contribute enters each block as an extra first row.
+    together = blocks.unionByName(carried, allowMissingColumns=True)
+    if by_range:
+        # Each of these blocks fills a task, and hashing would put several into the same one.
+        together = together.repartitionById(max(blocks.rdd.getNumPartitions(), 1), "_block")
+    in_block = Window.partitionBy(*block_key).orderBy(F.desc_nulls_last("_carried"), *order)
     so_far = in_block.rowsBetween(Window.unboundedPreceding, 0)
-    return blocks.join(carried, block_key).select(
-        *rows.columns,
-        *(
-            (F.coalesce(f"_{name}", F.lit(0)) + F.sum(value).over(so_far)).alias(name)
-            for name, value in sums.items()
-        ),
-        *(
-            F.least(f"_{name}", F.min(value).over(so_far)).alias(name)
-            for name, value in minima.items()
-        ),
-        *totals,
+    accumulated = together.withColumns(
+        {
+            **{name: F.sum(name).over(so_far) for name in sums},
+            **{name: F.min(name).over(so_far) for name in minima},
+            **{name: F.first(name).over(so_far) for name in totals},
+        }
     )
+    return accumulated.filter(F.isnull("_carried")).select(*rows.columns, *sums, *minima, *totals)
 
 
 def numbered(rows: DataFrame, name: str, order: Order, group: Sequence[str] = ()) -> DataFrame:
-    """Add each row's position in its group, counted from 1."""
-    return running(rows, order, group=group, sums={name: F.lit(1)})
+    """Add each row's position in its group, counted from 1. ``group`` columns must not be null.
+
+    Rows are sorted once and counted through in each block. They then stay in place, and only learn
+    how far that count is from their position.
+    """
+    counted = rows.orderBy(*group, *order).withColumn("_row", F.monotonically_increasing_id())
+    blocks, block_key = _stored_blocks(counted, group, F.spark_partition_id())
+    ends = blocks.groupBy(*block_key).agg(F.count("*").alias("rows"), F.max("_row").alias("last"))
+    shift = F.sum("rows").over(_by_block(block_key)) - F.col("last")
+    shifts = checkpoint(ends.select(*block_key, shift.alias("_shift")))
+    position = (F.col("_row") + F.col("_shift")).alias(name)
+    return lookup_join(blocks, shifts, block_key).select(*rows.columns, position)
+
+
+def _stored_blocks(
+    rows: DataFrame, group: Sequence[str], block: Column
+) -> tuple[DataFrame, list[str]]:
+    """The rows with their ``_block``, fixed by a checkpoint, and the columns that name a block."""
+    marks = {"_block": block} if group else {"_table": F.lit(0), "_block": block}
+    return checkpoint(rows.withColumns(marks)), [*group, *marks]
+
+
+def _by_block(block_key: list[str]) -> WindowSpec:
+    """A window over the summaries of a group, of which there is one per block."""
+    *group, block = block_key
+    return Window.partitionBy(*group).orderBy(block)
 
 
 def ranked(rows: DataFrame, by: Sequence[str]) -> DataFrame:

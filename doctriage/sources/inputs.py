@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -46,7 +47,15 @@ def read_corpus(spark: SparkSession, location: str) -> DataFrame:
 
 
 def read_stream(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
-    """The Parquet files that arrive in a folder (or one file) as a stream."""
+    """The Parquet files that arrive in a folder (or one file) as a stream.
+
+    If files are there already, a missing or mistyped column fails the start, as in ``read_table``.
+    """
+    try:
+        schemas.require_columns(spark.read.parquet(location).schema, schema, location)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
     if files.is_file(spark, location):
         # The file source watches folders and patterns only; braces make a name a pattern.
         folder, slash, name = location.rpartition("/")

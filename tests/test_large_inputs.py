@@ -83,7 +83,18 @@ def test_running_totals_equal_a_window_but_are_balanced(skewed, no_broadcasts, k
     upwards = group.orderBy("id")
     windows = [F.sum(value).over(upwards), F.min(value).over(upwards), F.sum(value).over(group)]
     rows.assert_same_rows(found, data.select("*", *windows))
-    assert largest_partition_share(found.filter("so_far IS NOT NULL")) < 1 / 3
+    most = 1 / 3 if known_blocks else 1 / 5
+    assert largest_partition_share(found.filter("so_far IS NOT NULL")) < most
+
+
+@pytest.mark.parametrize("group", [["key"], []])
+def test_positions_equal_a_window_but_rows_stay_in_place(skewed, set_option, group):
+    set_option("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    data = skewed.fillna(0)
+    found = ordering.numbered(data, "position", [F.desc("id")], group)
+    by_window = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("id")))
+    rows.assert_same_rows(found, data.select("*", by_window))
+    assert largest_partition_share(found) < 1 / 5
 
 
 def test_a_common_score_is_sorted_by_several_tasks(skewed, no_broadcasts):

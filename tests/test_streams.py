@@ -11,6 +11,7 @@ from doctriage.plans import ingest_sql, live
 from doctriage.sources import files
 from doctriage.sources.folder import DataFolder
 from doctriage.sources.inputs import read_corpus, read_stored
+from doctriage.sources.schemas import SchemaError
 from doctriage.sources.tables import Table
 from doctriage.streaming import crawl, tables
 from tests.support import awkward_crawl, plain_crawl, rows
@@ -81,6 +82,15 @@ def test_a_backlog_and_a_file_with_an_old_date(spark, awkward_folder, tmp_path,
     assert list(Table(spark, f"{output}/progress/changes").versions()) == [0, 1, 2, 3]
 
 
+def test_a_stream_starts_on_an_empty_folder_but_not_on_wrong_files(spark, tmp_path):
+    table = tmp_path / "pdf_extracts.parquet"
+    table.mkdir()
+    assert live.stream_latest_extracts(spark, str(tmp_path)).isEmpty()
+    rows.frame(spark, "pdf_extracts", [{}]).drop("text").write.mode("append").parquet(str(table))
+    with pytest.raises(SchemaError, match="text is missing"):
+        live.stream_latest_extracts(spark, str(tmp_path))
+
+
 def test_batch_jobs_can_read_a_streamed_corpus(spark, awkward_folder, tmp_path, output):
     for _ in deliveries(tmp_path / "data", 2):
         live.stream_ingest_shards(spark, str(tmp_path / "data"), output)
