@@ -14,6 +14,7 @@ from doctriage.catalog import named_queries
 from doctriage.functions import sampling, urls
 from doctriage.jobs import collect, corpus, downloads, score, shards, train
 from doctriage.operators import reports
+from doctriage.operators.downloads import as_attempts, extract_text
 from doctriage.operators.shards import DEFAULT_PREFIX, parse
 from doctriage.operators.training import DEFAULTS, Settings, coefficient_table
 from doctriage.session import build_session
@@ -26,6 +27,13 @@ from doctriage.sources.tables import publish
 Arguments = argparse.Namespace
 
 
+def _attempts(spark: SparkSession, args: Arguments) -> DataFrame:
+    if not args.downloads:
+        return inputs.read_table(spark, args.extracts, schemas.PDF_EXTRACTS)
+    files = inputs.read_table(spark, args.extracts, schemas.PDF_DOWNLOADS)
+    return as_attempts(extract_text(files))
+
+
 def _collect(spark: SparkSession, args: Arguments) -> DataFrame:
     """Walk sites through their stored fetches and write the text of their PDFs as shards."""
     if args.runs:
@@ -36,7 +44,7 @@ def _collect(spark: SparkSession, args: Arguments) -> DataFrame:
         own_site = urls.site(F.col("start_page"))
         runs = runs.withColumn("site_domain", F.coalesce("site_domain", own_site))
     fetches = inputs.read_table(spark, args.fetches, schemas.PAGE_FETCHES)
-    extracts = inputs.read_table(spark, args.extracts, schemas.PDF_EXTRACTS)
+    extracts = _attempts(spark, args)
     return collect.collect_corpus(runs, fetches, extracts, args.output, args.skip_words)
 
 
@@ -66,6 +74,13 @@ def _merge(spark: SparkSession, args: Arguments) -> DataFrame:
     return shards.unify_shards(spark, args.shards, args.output, convert_types=args.convert_types)
 
 
+def _update(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Merge the newest text of each PDF into a corpus, and count what changed."""
+    initial = inputs.read_corpus(spark, args.corpus)
+    merged = corpus.upsert_corpus(initial, _attempts(spark, args), args.output)
+    return merged.groupBy("action").count()
+
+
 def _validate(spark: SparkSession, args: Arguments) -> DataFrame:
     """Check a corpus against its schema and rules."""
     return corpus.validate_corpus(inputs.read_corpus(spark, args.corpus), args.output)
@@ -120,6 +135,7 @@ def _show(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser whose result holds the chosen command as ``run``."""
     parser = argparse.ArgumentParser("doctriage", description="Find the forms among crawled PDFs.")
     commands = parser.add_subparsers(required=True, metavar="command")
     display = argparse.ArgumentParser(add_help=False)
@@ -136,7 +152,8 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(location)
         return command
 
-    _add_crawl_options(add(_collect, "fetches", "extracts", "output"))
+    collecting = add(_collect, "fetches", "extracts", "output")
+    _add_crawl_options(collecting)
     extracting = add(_extract, "downloads", "output")
     extracting.add_argument(
         "--files", action="store_true", help="downloads are a folder of PDF files, not a table"
@@ -149,6 +166,7 @@ def build_parser() -> argparse.ArgumentParser:
     merging.add_argument(
         "--convert-types", action="store_true", help="accept guessed types, such as pandas writes"
     )
+    updating = add(_update, "corpus", "extracts", "output")
     add(_validate, "corpus", "output")
     training = add(_train, "corpus", "model", "output")
     training.add_argument("--seed", type=int, default=sampling.SEED, help="decides the 70/30 split")
@@ -161,6 +179,10 @@ def build_parser() -> argparse.ArgumentParser:
     showing = add(_show, "table")
     showing.add_argument("--sql", default="TABLE data", help="a query; the table is named data")
 
+    for command in (collecting, updating):
+        command.add_argument(
+            "--downloads", action="store_true", help="extracts are downloads, yet to be read"
+        )
     for command in (converting, ranking):
         command.add_argument(
             "--delimited", action="store_true", help="shards are text files, not a record table"
@@ -168,7 +190,7 @@ def build_parser() -> argparse.ArgumentParser:
     for command in (training, exporting):
         _add_fit_options(command)
     for command in (training, exporting, scoring, ranking):
-        command.add_argument("--stop-words", help="table of stop words; default: English")
+        command.add_argument("--stop-words", help="table or text file; default: English")
     for command in (scoring, ranking):
         command.add_argument("--model-name", default=CURRENT, help="row of a table of models")
 
@@ -214,6 +236,7 @@ def _add_named_queries(parser: argparse.ArgumentParser, display: argparse.Argume
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command and print the first rows of its result."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("doctriage").setLevel(logging.WARNING if args.quiet else logging.INFO)

@@ -47,11 +47,13 @@ def objects(body: Column) -> Column:
 
 
 def is_encrypted(body: Column) -> Column:
+    """Whether a file names an encryption, without whose key its streams are noise."""
     has_entry = F.decode(body, _BYTES).rlike(rf"/Encrypt\s*+(?:<<|{_POINTER})")
     return F.contains(body, F.lit(b"/Encrypt")) & has_entry
 
 
 def object_number(written: Column) -> Column:
+    """The number by which other objects point to this one."""
     return F.regexp_extract(written, r"^\d+", 0).try_cast("long")
 
 

@@ -42,7 +42,7 @@ def is_web(lowered: Column) -> Column:
 
 
 def web_host(lowered: Column) -> Column:
-    """The ``site`` of a lower-cased web address, found in half the time; empty for other URLs."""
+    """The ``site`` of a lower-cased web address, by a cheaper pattern; empty for other URLs."""
     return F.regexp_extract(lowered, r"^https?://(?:www\.)?+([^/:?#]*+)", 1)
 
 

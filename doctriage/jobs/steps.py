@@ -29,6 +29,7 @@ class Steps:
         self._tables: dict[str, Table] = {}
 
     def table(self, name: str) -> Table:
+        """The table ``name`` under the job's output."""
         return self._tables.setdefault(name, Table(self.spark, f"{self.output}/{name}"))
 
     def store(

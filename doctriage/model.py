@@ -54,6 +54,7 @@ class FormModel:
 
     @property
     def saw_both_classes(self) -> bool:
+        """Whether training had both forms and other documents to learn from."""
         return math.isfinite(self.intercept)
 
     @property
@@ -64,4 +65,5 @@ class FormModel:
         return self.frequencies.idf * self.coefficients
 
     def with_frequencies(self, frequencies: DocumentFrequencies | None) -> FormModel:
+        """The same weights with other document frequencies, or with none."""
         return replace(self, frequencies=frequencies)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from doctriage.functions import text
 from doctriage.operators.partitions import spread
 from doctriage.operators.pdf_pages import read_pdfs
-from doctriage.sources.schemas import CORPUS
+from doctriage.sources.schemas import CORPUS, EXTRACTED_COLUMNS
 
 OK = "ok"
 
@@ -42,7 +42,7 @@ def triage(downloads: DataFrame) -> DataFrame:
 
 
 def extract_text(downloads: DataFrame) -> DataFrame:
-    """One corpus row per download, under its id, with ``run_id`` and the ``verdict`` of ``triage``.
+    """One corpus row per download, under its id, with its run, time and ``triage`` verdict.
 
     The text is null if no file came or none of its pages could be read; a file that came is then
     flagged as unreadable.
@@ -55,6 +55,7 @@ def extract_text(downloads: DataFrame) -> DataFrame:
             F.col("download_id").alias("pdf_id"),
             "run_id",
             "pdf_url",
+            "downloaded_at",
             "verdict",
             F.when(verdict == OK, F.col("body")).alias("body"),
         )
@@ -68,4 +69,10 @@ def extract_text(downloads: DataFrame) -> DataFrame:
     rows = read_pdfs(files).withColumns(
         {"from_page": F.lit(None).cast("string"), "is_fillable": flag}
     )
-    return rows.select(*CORPUS.names, "run_id", "verdict")
+    return rows.select(*CORPUS.names, "run_id", "downloaded_at", "verdict")
+
+
+def as_attempts(extracted: DataFrame) -> DataFrame:
+    """The rows of ``extract_text`` as attempts, for the jobs that keep a URL's latest text."""
+    renamed = extracted.withColumnsRenamed({"pdf_id": "extract_id", "downloaded_at": "scraped_at"})
+    return renamed.select("extract_id", "run_id", "pdf_url", "scraped_at", *EXTRACTED_COLUMNS)

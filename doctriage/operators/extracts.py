@@ -18,10 +18,14 @@ ATTEMPT_ORDER = ("scraped_at", "extract_id")
 MAX_QUEUE_WAIT_HOURS = 24
 
 
+def with_text(extracts: DataFrame) -> DataFrame:
+    """The attempts that gave a text, even a blank one, for a known URL."""
+    return extracts.filter(F.col("pdf_url").isNotNull() & F.col("text").isNotNull())
+
+
 def newest_texts(extracts: DataFrame) -> DataFrame:
     """Per URL, the latest attempt that gave a text. A later failure does not erase it."""
-    good = extracts.filter(F.col("pdf_url").isNotNull() & F.col("text").isNotNull())
-    good = good.select("pdf_url", "extract_id", "scraped_at", *EXTRACTED_COLUMNS)
+    good = with_text(extracts).select("pdf_url", "extract_id", "scraped_at", *EXTRACTED_COLUMNS)
     return latest(good, ["pdf_url"], ATTEMPT_ORDER)
 
 

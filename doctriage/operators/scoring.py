@@ -73,21 +73,24 @@ def score_with_spark_ml(documents: DataFrame, model: Transformer | None) -> Data
 def score_within_batches(documents: DataFrame, model: FormModel, batch: str) -> DataFrame:
     """Replace ``text`` by ``prob`` and by ``batch_prob``, whose IDF comes from the batch alone.
 
-    The weights of a batch are one row, which is joined to its documents. So a document stays whole
-    and is shuffled at most once.
+    The weights of a batch are one row, which is joined to whole documents. Their buckets are spread
+    into rows only after that, and are added up again before any shuffle.
     """
-    counted, frequencies = features.count_and_fit(documents, model.stop_words)
-    weights = checkpoint(features.idf_per_group(counted, batch))
-    joined = lookup_join(counted, weights, [batch], "left")
-    weighted = F.zip_with(
-        buckets_of("_parts"),
-        values_of("_parts"),
-        lambda bucket, part: part * features.idf_of(F.col("idf"), bucket),
-    )
-    scored = features.scaled(joined, model.coefficients, "_parts").select(
-        *counted.columns, probability(_total(weighted) + model.intercept).alias("batch_prob")
+    numbered = documents.withColumn("_document", F.monotonically_increasing_id())
+    counted, frequencies = features.count_and_fit(numbered, model.stop_words)
+    scored = with_probability(counted, model.with_frequencies(frequencies))
+    kept = [name for name in scored.columns if name != "counts"]
+    vectors = features.scaled(scored, model.coefficients, "_parts").select(
+        *kept, buckets_of("_parts").alias("_buckets"), values_of("_parts").alias("_parts")
     )
-    return with_probability(scored, model.with_frequencies(frequencies)).drop("counts")
+    weights = checkpoint(features.idf_per_group(counted, batch))
+    joined = lookup_join(vectors, weights, [batch], "left", keys_like=counted)
+
+    # An array function in place of the generator would copy the batch's weights for each document.
+    entries = joined.select("*", F.posexplode_outer("_buckets").alias("_index", "_bucket"))
+    part = F.col("_parts")[F.col("_index")] * features.idf_of(F.col("idf"), F.col("_bucket"))
+    log_odds = F.coalesce(F.sum(part), F.lit(0.0)) + model.intercept
+    return entries.groupBy(*kept).agg(probability(log_odds).alias("batch_prob")).drop("_document")
 
 
 def explain_forms(documents: DataFrame, model: FormModel, count: int = 3) -> DataFrame:

@@ -61,10 +61,12 @@ def without_copies(rows: DataFrame) -> DataFrame:
 
 
 def is_good() -> Column:
+    """Whether a parsed record can be loaded."""
     return F.col("verdict") == GOOD
 
 
 def is_faulty() -> Column:
+    """Whether a parsed record is damaged. A shard's header is neither good nor faulty."""
     return ~F.col("verdict").isin(GOOD, HEADER)
 
 

@@ -26,7 +26,6 @@ FOLDS = 3
 
 # Each iteration is a Spark job; on fewer rows than this a task costs more to start than to run.
 _MIN_ROWS_PER_TASK = 2_500
-_MANY_DOCUMENTS = 1_000_000_000
 
 _log = logging.getLogger(__name__)
 
@@ -77,6 +76,7 @@ class TrainingSet:
 
 
 def in_training_split() -> Column:
+    """Whether ``cleaning.with_split`` put a document on the side that is learned from."""
     return F.col("split") == sampling.TRAIN
 
 
@@ -109,31 +109,28 @@ def fit_spark_ml(
 
 
 def _fit_regression(data: TrainingSet, settings: Settings) -> LogisticRegressionModel | None:
-    class_sizes = dict(data.rows.groupBy("label").count().collect())
-    size = sum(class_sizes.values())
-    if size == 0:
+    if data.rows.isEmpty():
         return None
-    _log.info("fitting %s on %d documents, %d of them forms", settings, size, class_sizes.get(1, 0))
-
+    _log.info("fitting a model with %s", settings)
+    tasks = data.frequencies.documents // _MIN_ROWS_PER_TASK + 1
     rows = features.scaled(data.rows, data.frequencies.idf, "features")
-    rows = rows.select("label", "features").coalesce(size // _MIN_ROWS_PER_TASK + 1)
+    rows = rows.select("label", "features").coalesce(tasks)
     regression = LogisticRegression(
         family="binomial",
         regParam=settings.reg_param,
         elasticNetParam=settings.elastic_net,
         maxIter=settings.max_iter,
-        aggregationDepth=_aggregation_depth(size),
     )
-    if settings.balanced and len(class_sizes) == 2:
-        own_class = F.when(F.col("label") == 1, class_sizes[1]).otherwise(class_sizes[0])
-        rows = rows.withColumn("weight", size / 2 / own_class)
+    if settings.balanced:
+        rows = rows.withColumn("weight", _class_weight(data.rows))
         regression.setWeightCol("weight")
     return regression.fit(rows)
 
 
-def _aggregation_depth(documents: int) -> int:
-    """Levels in which the tasks' gradients are added up; many tasks need one more."""
-    return 2 if documents < _MANY_DOCUMENTS else 3
+def _class_weight(rows: DataFrame) -> Column:
+    """The weight per row that gives each class half of the total."""
+    size, forms = rows.agg(F.count("*"), F.sum("label")).first()
+    return size / 2 / F.when(F.col("label") == 1, max(forms, 1)).otherwise(max(size - forms, 1))
 
 
 def apply(rows: DataFrame, model: FormModel | None, name: str = "prob") -> DataFrame:
@@ -158,7 +155,8 @@ def split_metrics(rows: DataFrame, model: FormModel | None) -> DataFrame:
         unknown = F.lit(None).cast("double")
         return rows.groupBy("split").agg(*sizes, unknown.alias("auc"), unknown.alias("log_loss"))
 
-    scored = scoring.with_log_odds(rows, model).withColumn("prob", probability(F.col("log_odds")))
+    scored = checkpoint(scoring.with_log_odds(rows, model).select("split", "label", "log_odds"))
+    scored = scored.withColumn("prob", probability(F.col("log_odds")))
     loss = F.avg(log_loss(F.col("log_odds"), F.col("label")))
     losses = scored.groupBy("split").agg(*sizes, loss.alias("log_loss"))
     confusion = evaluation.confusion_by_threshold(scored, ["split"])

@@ -16,11 +16,13 @@ def _locate(spark: SparkSession, location: str):
 
 
 def exists(spark: SparkSession, location: str) -> bool:
+    """Whether a file or a folder lies at ``location``."""
     system, path = _locate(spark, location)
     return system.exists(path)
 
 
 def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether a single file lies at ``location``."""
     system, path = _locate(spark, location)
     return system.exists(path) and system.getFileStatus(path).isFile()
 
@@ -44,6 +46,7 @@ def child_names(spark: SparkSession, location: str, pattern: str) -> list[str]:
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder, creating the folders above its target."""
     system, target_path = _locate(spark, target)
     system.mkdirs(target_path.getParent())
     if not system.rename(_locate(spark, source)[1], target_path):
@@ -63,6 +66,7 @@ def write_text(spark: SparkSession, location: str, text: str) -> None:
 
 
 def read_text(spark: SparkSession, location: str) -> str:
+    """The content of a small file, such as ``write_text`` makes."""
     system, path = _locate(spark, location)
     stream = system.open(path)
     try:

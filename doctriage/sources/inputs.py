@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from doctriage.sources import files, schemas
-from doctriage.sources.tables import Table, appended_batches
+from doctriage.sources.stream_tables import read_stream_table
+from doctriage.sources.tables import Table
 
 # A stop list is compiled into the query plan, so a table beyond this size is refused.
 MAX_STOP_WORDS = 100_000
@@ -21,14 +23,14 @@ _MAX_FILE_AGE = "36500d"
 
 
 def read_stored(spark: SparkSession, location: str) -> DataFrame:
-    """A published table, a table that a stream appends to, or a Parquet file or folder."""
+    """A published table, a table that a stream keeps, or a Parquet file or folder."""
     if files.is_file(spark, location):
         return spark.read.parquet(location)
     table = Table(spark, location)
     if current := table.current():
         return table.read_folder(current.folder)
-    batches = list(appended_batches(spark, location).versions().values())
-    return spark.read.parquet(*(batches or [location]))
+    streamed = read_stream_table(spark, table.location)
+    return spark.read.parquet(location) if streamed is None else streamed
 
 
 def read_table(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
@@ -66,12 +68,18 @@ def read_stream(spark: SparkSession, location: str, schema: StructType) -> DataF
 
 
 def read_stop_words(spark: SparkSession, location: str | None) -> tuple[str, ...]:
-    """The lower-cased stop list at ``location``, or Spark's English list without one."""
+    """The lower-cased stop list at ``location``, or Spark's English list without one.
+
+    The list is a table with the column ``word``. A single file whose name does not end in
+    ``.parquet`` is read as text instead, with a word on each line.
+    """
     if location is None:
-        words = StopWordsRemover.loadDefaultStopWords("english")
+        return tuple(sorted(StopWordsRemover.loadDefaultStopWords("english")))
+    if not location.endswith(".parquet") and files.is_file(spark, location):
+        listed = spark.read.text(location).select(F.trim("value"))
     else:
-        rows = read_table(spark, location, schemas.STOP_WORDS).take(MAX_STOP_WORDS + 1)
-        if len(rows) > MAX_STOP_WORDS:
-            raise ValueError(f"{location} holds more than {MAX_STOP_WORDS} stop words")
-        words = [row.word for row in rows]
-    return tuple(sorted({word.lower() for word in words if word}))
+        listed = read_table(spark, location, schemas.STOP_WORDS)
+    rows = listed.take(MAX_STOP_WORDS + 1)
+    if len(rows) > MAX_STOP_WORDS:
+        raise ValueError(f"{location} holds more than {MAX_STOP_WORDS} stop words")
+    return tuple(sorted({word.lower() for (word,) in rows if word}))

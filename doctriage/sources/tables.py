@@ -32,13 +32,6 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# On a local disk Hadoop puts a hidden checksum file beside each data file, which nearly doubles the
-# time for a table of many small shards. These options leave it out; other stores ignore them.
-_NO_SIDE_FILES = {
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
-
 _log = logging.getLogger(__name__)
 
 
@@ -121,7 +114,7 @@ class Table:
         version: int | None,
         partition_by: Sequence[str],
     ) -> str:
-        writer = rows.write.format(kind).options(**options, **_NO_SIDE_FILES)
+        writer = rows.write.format(kind).options(**options)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         marker = {"format": kind, "options": options, "schema": rows.schema.jsonValue()}
@@ -145,11 +138,6 @@ class Table:
         return files.exists(self.spark, f"{folder}/{_MARKER}")
 
 
-def appended_batches(spark: SparkSession, location: str) -> Table:
-    """The parts of a table that a stream appends to: a version per batch, all of which count."""
-    return Table(spark, f"{location.rstrip('/')}/batches")
-
-
 def publish(rows: DataFrame, location: str) -> DataFrame:
     """Replace the Parquet table at ``location`` by ``rows`` and read it back."""
     return Table(rows.sparkSession, location).publish(rows)

@@ -13,13 +13,18 @@ from doctriage.operators.anchors import fetch_succeeded
 from doctriage.operators.links import PAGE_KEY
 from doctriage.operators.run_sizes import of_runs
 from doctriage.sources.scratch import checkpoint
+from doctriage.sources.stream_tables import AppendTable, KeyedTable
 from doctriage.streaming.job import StreamJob, first_deliveries
-from doctriage.streaming.tables import AppendTable, KeyedTable
 
 # A page only ever moves forward through these states, in whatever order its rows arrive.
 PAGE_STATES = ("queued", "failed", "visited")
 
-_HOUR_KEY = ["run_id", "hour_start"]
+_PDF_QUEUE = "run_id bigint, pdf_url string, from_page string"
+_FRONTIER = "run_id bigint, url string, state string, first_seen timestamp_ntz"
+_PROGRESS = (
+    "run_id bigint, hour_start timestamp_ntz, fetches bigint, ok bigint, unreachable bigint, "
+    "http_errors bigint, html_chars bigint"
+)
 
 
 def pdf_links(fetches: DataFrame, read_runs: Callable[[], DataFrame], output: str) -> StreamJob:
@@ -27,8 +32,8 @@ def pdf_links(fetches: DataFrame, read_runs: Callable[[], DataFrame], output: st
 
     The runs are read again for each batch, so those that start later are picked up.
     """
-    spark, schema = fetches.sparkSession, "run_id bigint, pdf_url string, from_page string"
-    queue = AppendTable(spark, f"{output}/pdf_queue", schema)
+    spark = fetches.sparkSession
+    queue = AppendTable(spark, f"{output}/pdf_queue", _PDF_QUEUE)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         # The site test needs the runs. Here it is a batch join, which can salt a hot run.
@@ -51,7 +56,12 @@ def frontier(
         .union(fetches.select(*PAGE_KEY, outcome, "fetched_at"))
         .toDF(*PAGE_KEY, "state", "first_seen")
     )
-    table = KeyedTable(spark, f"{output}/frontier", events.schema, _furthest_state)
+    states = f"array({', '.join(map(repr, PAGE_STATES))})"
+    merges = {
+        "state": f"element_at({states}, int(max(array_position({states}, state))))",
+        "first_seen": "min(first_seen)",
+    }
+    table = KeyedTable(spark, f"{output}/frontier", _FRONTIER, merges)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         runs, is_link = read_runs(), F.col("state") == queued
@@ -64,14 +74,6 @@ def frontier(
     return StreamJob(spark, sink, f"{output}/_checkpoints/frontier", table.read)
 
 
-def _furthest_state(events: DataFrame) -> DataFrame:
-    states = F.lit(list(PAGE_STATES))
-    furthest = F.max(F.array_position(states, F.col("state"))).cast("int")
-    return events.groupBy(*PAGE_KEY).agg(
-        F.element_at(states, furthest).alias("state"), F.min("first_seen").alias("first_seen")
-    )
-
-
 def progress(fetches: DataFrame, output: str) -> StreamJob:
     """Keep in ``progress`` the fetches, failures and HTML volume of each run and hour."""
     ok, status = fetch_succeeded(), F.col("http_status")
@@ -88,12 +90,7 @@ def progress(fetches: DataFrame, output: str) -> StreamJob:
         times.hour_start(F.col("fetched_at")).alias("hour_start"),
         *(figure.cast("long").alias(name) for name, figure in figures.items()),
     )
-    new_fetches = first_deliveries(measured, ["fetch_id"]).drop("fetch_id")
-
-    def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*_HOUR_KEY).agg(*(F.sum(name).alias(name) for name in figures))
-
-    spark = fetches.sparkSession
-    table = KeyedTable(spark, f"{output}/progress", new_fetches.schema, add_up)
-    sink = new_fetches.writeStream.foreachBatch(table.upsert)
+    spark, sums = fetches.sparkSession, {name: f"sum({name})" for name in figures}
+    table = KeyedTable(spark, f"{output}/progress", _PROGRESS, sums)
+    sink = first_deliveries(measured, ["fetch_id"]).writeStream.foreachBatch(table.upsert)
     return StreamJob(spark, sink, f"{output}/_checkpoints/progress", table.read)

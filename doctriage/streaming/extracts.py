@@ -9,14 +9,23 @@ from pyspark.sql import functions as F
 
 from doctriage.model import FormModel
 from doctriage.operators import cleaning, features, scoring
-from doctriage.operators.extracts import earliest_cause, newest_texts, queue_waits
+from doctriage.operators.extracts import ATTEMPT_ORDER, earliest_cause, queue_waits, with_text
 from doctriage.operators.joins import lookup_join
+from doctriage.sources.schemas import EXTRACTED_COLUMNS
 from doctriage.sources.scratch import checkpoint
+from doctriage.sources.stream_tables import AppendTable, KeyedTable
 from doctriage.streaming.job import StreamJob, first_deliveries
-from doctriage.streaming.tables import AppendTable, KeyedTable
 
 _PDF_KEY = ["run_id", "pdf_url"]
 
+_LATEST_EXTRACTS = (
+    "pdf_url string, extract_id bigint, scraped_at timestamp_ntz, text string, num_pages int, "
+    "num_pages_scraped int, is_fillable string"
+)
+_QUEUE_WAITS = (
+    "extract_id bigint, run_id bigint, pdf_url string, found_at timestamp_ntz, wait_seconds bigint"
+)
+
 
 def _new_documents(extracts: DataFrame, *columns: str) -> DataFrame:
     usable = cleaning.scoring_documents(extracts).select("extract_id", *columns, "text")
@@ -42,9 +51,10 @@ def score_extracts(extracts: DataFrame, model: FormModel, output: str) -> Stream
 
 def latest_extracts(extracts: DataFrame, output: str) -> StreamJob:
     """Keep in ``latest_extracts`` the newest text of every URL."""
-    spark, schema = extracts.sparkSession, newest_texts(extracts).schema
-    table = KeyedTable(spark, f"{output}/latest_extracts", schema, newest_texts)
-    sink = extracts.writeStream.foreachBatch(table.upsert)
+    spark, attempt = extracts.sparkSession, f"struct({', '.join(ATTEMPT_ORDER)})"
+    newest = {name: f"max_by({name}, {attempt})" for name in (*ATTEMPT_ORDER, *EXTRACTED_COLUMNS)}
+    table = KeyedTable(spark, f"{output}/latest_extracts", _LATEST_EXTRACTS, newest)
+    sink = with_text(extracts).writeStream.foreachBatch(table.upsert)
     return StreamJob(spark, sink, f"{output}/_checkpoints/latest", table.read)
 
 
@@ -53,12 +63,8 @@ def document_frequencies(extracts: DataFrame, stop_words: Sequence[str], output:
 
     The result has the ``idf`` of each used bucket as of the last batch.
     """
-
-    def add_up(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("bucket").agg(F.sum("doc_freq").alias("doc_freq"))
-
     location, schema = f"{output}/document_frequencies", "bucket int, doc_freq bigint"
-    table = KeyedTable(extracts.sparkSession, location, schema, add_up)
+    table = KeyedTable(extracts.sparkSession, location, schema, {"doc_freq": "sum(doc_freq)"})
 
     def store(batch: DataFrame, batch_id: int) -> None:
         table.upsert(features.bucket_doc_freq(batch), batch_id)
@@ -89,13 +95,8 @@ def queue_wait(link_log: DataFrame, extracts: DataFrame, output: str) -> StreamJ
         .filter(F.col("pdf_url").isNotNull())
     )
     log = AppendTable(spark, f"{output}/queue_events", events.schema)
-    waits = KeyedTable(
-        spark,
-        f"{output}/queue_waits",
-        "extract_id bigint, run_id bigint, pdf_url string, found_at timestamp_ntz, "
-        "wait_seconds bigint",
-        _longest_wait,
-    )
+    longest = {"found_at": "min(found_at)", "wait_seconds": "max(wait_seconds)"}
+    waits = KeyedTable(spark, f"{output}/queue_waits", _QUEUE_WAITS, longest)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         arrived = log.append(batch, batch_id)
@@ -120,9 +121,3 @@ def _affected(history: DataFrame, arrived: DataFrame) -> tuple[DataFrame, DataFr
     recent = history.filter(is_sighting | is_attempt)
     events = checkpoint(lookup_join(recent, touched, _PDF_KEY, "semi"))
     return events.filter(is_sighting), events.filter(is_attempt)
-
-
-def _longest_wait(waits: DataFrame) -> DataFrame:
-    return waits.groupBy("extract_id", "run_id", "pdf_url").agg(
-        F.min("found_at").alias("found_at"), F.max("wait_seconds").alias("wait_seconds")
-    )

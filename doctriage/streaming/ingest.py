@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 
 from doctriage.concurrency import concurrently
 from doctriage.operators import shards
+from doctriage.sources.stream_tables import AppendTable
 from doctriage.sources.tables import Table
 from doctriage.streaming.job import StreamJob, first_deliveries
-from doctriage.streaming.tables import AppendTable
 
 
 def ingest_shards(records: DataFrame, output: str) -> StreamJob:

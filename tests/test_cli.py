@@ -1,5 +1,7 @@
 """The command line, from fetched pages to the ranked list."""
 
+from datetime import datetime
+
 import pytest
 
 from doctriage.cli import main
@@ -39,6 +41,31 @@ def test_collect_merge_train_and_score(spark, run, awkward_folder, output):
     assert usable and listed == usable
 
 
+def test_downloads_are_collected_and_later_update_the_corpus(spark, run, tmp_path, output):
+    start = "https://town.example/"
+
+    def download(number, name, text):
+        fields = {"download_id": number, "run_id": 1, "pdf_url": start + name, "http_status": 200}
+        return {**fields, "downloaded_at": datetime(2024, 1, number), "body": pdf([[text]])}
+
+    def stored():
+        return read_corpus(spark, f"{output}/corpus").select("pdf_url", "from_page", "text")
+
+    page = {"fetch_id": 1, "run_id": 1, "url": start, "http_status": 200, "html": "<a href=a.pdf>"}
+    files = [download(2, "a.pdf", "new"), download(1, "a.pdf", "old"), download(3, "b.pdf", "b")]
+    data = rows.write_folder(tmp_path / "old", {"page_fetches": [page], "pdf_downloads": files})
+    inputs = f"{data}/page_fetches.parquet", f"{data}/pdf_downloads.parquet"
+    run("collect", *inputs, output, "--start-page", start, "--downloads")
+    run("merge", f"{output}/shards", output)
+    rows.assert_same_rows(stored(), [(f"{start}a.pdf", start, "new")])
+
+    later = [*files, download(4, "a.pdf", "newer")]
+    data = rows.write_folder(tmp_path / "new", {"pdf_downloads": later})
+    run("update", f"{output}/corpus", f"{data}/pdf_downloads.parquet", output, "--downloads")
+    expected = [(f"{start}a.pdf", start, "newer"), (f"{start}b.pdf", None, "b")]
+    rows.assert_same_rows(stored(), expected)
+
+
 def test_delimited_files_to_ranking(spark, run, small_folder, output):
     files, models = f"{output}/worker_files", f"{small_folder}/saved_models.parquet"
     run("query", "write_worker_shards", small_folder, "--output", output)

@@ -18,7 +18,7 @@ from doctriage.plans import live, ranking
 from doctriage.sources import scratch
 from doctriage.sources.delimited import read_worker_files, write_worker_files
 from doctriage.sources.folder import DataFolder
-from doctriage.sources.inputs import read_corpus
+from doctriage.sources.inputs import read_corpus, read_stop_words
 from doctriage.sources.models import load_model, save_model
 from doctriage.sources.schemas import CORPUS, SchemaError
 from doctriage.sources.shard_files import read_parquet_shards
@@ -44,6 +44,11 @@ def test_a_pandas_index_is_left_behind(spark, corpus, output):
     rows.assert_same_rows(read_corpus(spark, output), corpus)
 
 
+def test_a_stop_list_can_be_a_text_file(spark, tmp_path):
+    (tmp_path / "english").write_bytes(b"The\r\n of \n\nthe\nit's")
+    assert read_stop_words(spark, str(tmp_path / "english")) == ("it's", "of", "the")
+
+
 @pytest.mark.parametrize("second", ["first", "second"])
 def test_shards_that_disagree_are_refused(spark, corpus, output, second):
     corpus.write.parquet(f"{output}/first")

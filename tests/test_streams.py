@@ -8,17 +8,27 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from doctriage.plans import ingest_sql, live
-from doctriage.sources import files
+from doctriage.sources import files, stream_tables
 from doctriage.sources.folder import DataFolder
 from doctriage.sources.inputs import read_corpus, read_stored
 from doctriage.sources.schemas import SchemaError
 from doctriage.sources.tables import Table
-from doctriage.streaming import crawl, tables
+from doctriage.streaming import crawl
 from tests.support import awkward_crawl, plain_crawl, rows
 from tests.support.statements import QUERIES, assert_matches_statement
 
 LOGS = ("page_fetches", "link_log", "pdf_extracts", "shard_records")
 STREAMS = [name for name, query in QUERIES.items() if query.__module__ == live.__name__]
+STORED_AS = {
+    "stream_ingest_shards": "corpus",
+    "stream_pdf_links": "pdf_queue",
+    "stream_frontier": "frontier",
+    "stream_crawl_progress": "progress",
+    "stream_latest_extracts": "latest_extracts",
+    "stream_pdf_queue_wait": "queue_waits",
+    "stream_document_frequencies": "document_frequencies",
+    "stream_score_extracts": "extract_scores",
+}
 
 
 def deliveries(folder, count):
@@ -61,13 +71,17 @@ def test_pdf_links_match_a_parser(spark, folder):
 def test_restarts_and_a_repeated_batch(
     spark, awkward_folder, tmp_path, output, monkeypatch, set_option, name
 ):
-    monkeypatch.setattr(tables, "BATCHES_PER_SNAPSHOT", 2)
+    monkeypatch.setattr(stream_tables, "BATCHES_PER_SNAPSHOT", 2)
     set_option("spark.sql.session.timeZone", "America/Chicago")
     for part in deliveries(tmp_path / "data", 3):
         result = QUERIES[name](spark, str(tmp_path / "data"), output)
         if part == 1:
             forget_commit(output, 1)
     assert_final_result(result, name, awkward_folder)
+    stored = read_stored(spark, f"{output}/{STORED_AS[name]}")
+    if name == "stream_document_frequencies":
+        stored = stored.filter("bucket >= 0")
+    rows.assert_same_rows(stored, result.drop("idf"))
 
 
 def test_a_backlog_and_a_file_with_an_old_date(spark, awkward_folder, tmp_path, monkeypatch):
