@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from doctriage.concurrency import concurrently
 from doctriage.functions.sampling import stable_id

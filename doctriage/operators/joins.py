@@ -78,7 +78,7 @@ def _bytes_of(value: Column, kind: T.DataType) -> Column:
     if isinstance(kind, T.StructType):
         return sum((_bytes_of(value[field.name], field.dataType) for field in kind), word)
     if isinstance(kind, T.ArrayType):
-        items = F.aggregate(value, word, lambda size, item: size + _bytes_of(item, kind.elementType))
+        items = F.aggregate(value, word, lambda size, one: size + _bytes_of(one, kind.elementType))
         return word + F.coalesce(items, nothing)
     if isinstance(kind, T.MapType):
         keys = _bytes_of(F.map_keys(value), T.ArrayType(kind.keyType))

@@ -33,9 +33,11 @@ class DataFolder:
         self.location = str(location).rstrip("/")
 
     def path(self, name: str) -> str:
+        """Where a table lies."""
         return f"{self.location}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
+        """A table as it is now, held to its declared schema."""
         return inputs.read_table(self.spark, self.path(name), TABLES[name])
 
     def tables(self, *names: str) -> list[DataFrame]:
@@ -43,12 +45,15 @@ class DataFolder:
         return concurrently(self.spark, [partial(self.table, name) for name in names])
 
     def stream(self, name: str) -> DataFrame:
+        """A table's files as they arrive."""
         return inputs.read_stream(self.spark, self.path(name), TABLES[name])
 
     def stop_words(self) -> tuple[str, ...]:
+        """The folder's stop list, lower-cased."""
         return inputs.read_stop_words(self.spark, self.path("stop_words"))
 
     def model(self, name: str = CURRENT) -> FormModel:
+        """A row of ``saved_models``, with the folder's stop list."""
         return load_model(self.spark, self.path("saved_models"), name, self.path("stop_words"))
 
     def corpus_and_stop_words(self) -> tuple[DataFrame, tuple[str, ...]]:

@@ -45,6 +45,7 @@ def read_table(spark: SparkSession, location: str, schema: StructType) -> DataFr
 
 
 def read_corpus(spark: SparkSession, location: str) -> DataFrame:
+    """The seven corpus columns of a table, as training and scoring take them."""
     return read_table(spark, location, schemas.CORPUS)
 
 

@@ -36,6 +36,8 @@ _log = logging.getLogger(__name__)
 
 
 class Version(NamedTuple):
+    """One write of a table, and the folder of its files."""
+
     number: int
     folder: str
 

@@ -55,7 +55,9 @@ def test_size_is_measured_in_memory_not_on_disk(spark):
     assert not joins.fits_in(spark.range(10**12), 1000)
 
 
-@pytest.mark.parametrize("nested", ["zeros", "struct(zeros)", "map(1, zeros)", "array(zeros, null)"])
+@pytest.mark.parametrize(
+    "nested", ["zeros", "struct(zeros)", "map(1, zeros)", "array(zeros, null)"]
+)
 def test_small_numbers_in_nested_values_count_in_full(spark, nested):
     table = spark.range(10).selectExpr("array_repeat(0L, 1000) AS zeros").selectExpr(f"{nested} x")
     assert joins.fits_in(table, 81_000) and not joins.fits_in(table, 80_000)
