@@ -19,10 +19,11 @@ from doctriage.operators.shards import DEFAULT_PREFIX, parse
 from doctriage.operators.training import DEFAULTS, Settings, coefficient_table
 from doctriage.session import build_session
 from doctriage.sources import inputs, schemas
-from doctriage.sources.delimited import read_worker_files
+from doctriage.sources.delimited import read_worker_files, stream_worker_files
 from doctriage.sources.models import CURRENT, load_model
 from doctriage.sources.pdf_files import read_pdf_files
 from doctriage.sources.tables import publish
+from doctriage.streaming.ingest import ingest_worker_files
 
 Arguments = argparse.Namespace
 
@@ -69,6 +70,12 @@ def _convert(spark: SparkSession, args: Arguments) -> DataFrame:
     return shards.convert_shards(_parsed_shards(spark, args), runs, args.output)
 
 
+def _watch(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Append the PDF workers' delimited files to a corpus as they arrive, each file once."""
+    records = stream_worker_files(spark, args.shards)
+    return ingest_worker_files(records, args.output).run(args.interval)
+
+
 def _merge(spark: SparkSession, args: Arguments) -> DataFrame:
     """Unify sets of Parquet shards into one corpus."""
     return shards.unify_shards(spark, args.shards, args.output, convert_types=args.convert_types)
@@ -160,6 +167,8 @@ def build_parser() -> argparse.ArgumentParser:
     )
     converting = add(_convert, "shards", "output")
     converting.add_argument("--runs", help="table of crawl runs, for their file prefixes")
+    watching = add(_watch, "shards", "output")
+    watching.add_argument("--interval", help="keep running, with a batch this often")
     merging = add(_merge)
     merging.add_argument("shards", nargs="+")
     merging.add_argument("output")

@@ -10,7 +10,7 @@ import logging
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doctriage.operators.joins import lookup_join
@@ -25,6 +25,7 @@ ITERATIONS = 20
 LINKS_PER_SLICE = 100_000
 
 _RESULT = "run_id bigint, url string, importance double"
+_ROUTE_KEY = ["page", "slice"]
 
 _log = logging.getLogger(__name__)
 
@@ -58,55 +59,71 @@ def _rank_in_tasks(edges: DataFrame, iterations: int) -> DataFrame:
 
 def _rank_by_joins(edges: DataFrame, iterations: int) -> DataFrame:
     """Iterate on numbered pages, shuffling values while the links stay where they are."""
+    pages = _numbered_pages(edges)
+    routes = _routes(edges, pages)
+    state = unfed = pages.select("page", "run_id", "out_degree", F.lit(0.0).alias("inflow"))
+    routes.persist()
+    try:
+        for iteration in range(1, iterations + 1):
+            _log.info("ranking the large runs: iteration %d of %d", iteration, iterations)
+            state = stage(_passed_on(_with_importance(state), routes, unfed))
+    finally:
+        routes.unpersist()
+    ranks = _with_importance(state).select("page", "importance")
+    return pages.join(ranks, "page").select("run_id", "url", "importance")
+
+
+def _numbered_pages(edges: DataFrame) -> DataFrame:
+    """Both ends of the links, each with a number as ``page`` and its ``out_degree``."""
     ends = F.array(
         F.struct(F.col("from_page").alias("url"), F.lit(1).alias("out")),
         F.struct("url", F.lit(0).alias("out")),
     )
-    pages = stage(
+    return stage(
         edges.select("run_id", F.inline(ends))
         .groupBy("run_id", "url")
         .agg(F.sum("out").alias("out_degree"))
         .withColumn("page", F.monotonically_increasing_id())
     )
-    slices = F.ceil(F.col("out_degree") / LINKS_PER_SLICE)
+
+
+def _slices() -> Column:
+    return F.ceil(F.col("out_degree") / LINKS_PER_SLICE)
+
+
+def _routes(edges: DataFrame, pages: DataFrame) -> DataFrame:
+    """The links as ``page``, ``slice`` and ``target``, laid out for the join of each iteration."""
     sources = pages.select("run_id", F.col("url").alias("from_page"), "page", "out_degree")
     targets = pages.select("run_id", "url", F.col("page").alias("target"))
     routes = lookup_join(edges, sources, ["run_id", "from_page"])
     routes = lookup_join(routes, targets, ["run_id", "url"], keys_like=edges)
-    routes = stage(routes.select("page", F.pmod(F.hash("target"), slices).alias("slice"), "target"))
+    sliced = routes.select("page", F.pmod(F.hash("target"), _slices()).alias("slice"), "target")
     partitions = shuffle_partitions(edges.sparkSession)
-    routes = routes.repartition(partitions, "page", "slice").sortWithinPartitions("page", "slice")
-
-    unfed = pages.select("page", "run_id", "out_degree", F.lit(0.0).alias("inflow"))
-    state = unfed
-    routes.persist()
-    try:
-        for iteration in range(1, iterations + 1):
-            _log.info("ranking the large runs: iteration %d of %d", iteration, iterations)
-            sent = _with_importance(state).filter(F.col("out_degree") > 0)
-            sent = sent.select(
-                "page",
-                F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice"),
-                (DAMPING * F.col("importance") / F.col("out_degree")).alias("inflow"),
-            )
-            received = routes.join(sent, ["page", "slice"])
-            state = stage(
-                received.select(F.col("target").alias("page"), "inflow")
-                .unionByName(unfed, allowMissingColumns=True)
-                .groupBy("page")
-                .agg(
-                    F.max("run_id").alias("run_id"),
-                    F.max("out_degree").alias("out_degree"),
-                    F.sum("inflow").alias("inflow"),
-                )
-            )
-    finally:
-        routes.unpersist()
-    ranks = _with_importance(state).select("page", "importance")
-    return pages.join(ranks, "page").select("run_id", "url", "importance")
+    return stage(sliced).repartition(partitions, *_ROUTE_KEY).sortWithinPartitions(*_ROUTE_KEY)
 
 
 def _with_importance(state: DataFrame) -> DataFrame:
+    """Add to each page's ``inflow`` an even share of what its run did not pass along links."""
     even_share = ((1 - F.sum("inflow")) / F.count("*")).alias("even_share")
     shared = lookup_join(state, checkpoint(state.groupBy("run_id").agg(even_share)), ["run_id"])
     return shared.withColumn("importance", F.col("inflow") + F.col("even_share"))
+
+
+def _passed_on(ranks: DataFrame, routes: DataFrame, unfed: DataFrame) -> DataFrame:
+    """The ``unfed`` pages with the ``inflow`` that they receive from pages of these ranks."""
+    sent = ranks.filter(F.col("out_degree") > 0).select(
+        "page",
+        F.explode(F.sequence(F.lit(0), _slices() - 1)).alias("slice"),
+        (DAMPING * F.col("importance") / F.col("out_degree")).alias("inflow"),
+    )
+    return (
+        routes.join(sent, _ROUTE_KEY)
+        .select(F.col("target").alias("page"), "inflow")
+        .unionByName(unfed, allowMissingColumns=True)
+        .groupBy("page")
+        .agg(
+            F.max("run_id").alias("run_id"),
+            F.max("out_degree").alias("out_degree"),
+            F.sum("inflow").alias("inflow"),
+        )
+    )

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
 from doctriage.functions.records import GOOD, SEPARATOR
 from doctriage.session import shuffle_partitions
+from doctriage.sources.inputs import arriving_files
 from doctriage.sources.schemas import CORPUS
 from doctriage.sources.tables import CSV_OPTIONS, Table
 
@@ -38,7 +40,20 @@ def read_worker_files(spark: SparkSession, location: str, run_id: int = 1) -> Da
     is never closed takes the following lines with it, up to the next quote.
     """
     current = Table(spark, location).current()
-    reader = spark.read.schema(_WITH_RAW_RECORD).options(
+    records = _records(spark.read, current.folder if current else location, run_id)
+    return records.withColumn("record_no", F.monotonically_increasing_id() + 1)
+
+
+def stream_worker_files(spark: SparkSession, location: str, run_id: int = 1) -> DataFrame:
+    """Like ``read_worker_files``, for the files that arrive at ``location``; ``record_no`` is null.
+
+    A file is read once, so a worker must finish it elsewhere and then move it into place.
+    """
+    return _records(arriving_files(spark), location, run_id)
+
+
+def _records(reader: DataFrameReader | DataStreamReader, location: str, run_id: int) -> DataFrame:
+    reader = reader.schema(_WITH_RAW_RECORD).options(
         **CSV_OPTIONS,
         sep=SEPARATOR,
         columnNameOfCorruptRecord="raw_record",
@@ -51,10 +66,10 @@ def read_worker_files(spark: SparkSession, location: str, run_id: int = 1) -> Da
     worker = F.coalesce(in_path(r"/worker=(\d+)/"), in_path(r"(\d{1,9})\.[^/]*$"), F.lit(1))
     is_good = F.col("raw_record").isNull() & F.col("pdf_id").isNotNull()
     as_written = F.to_csv(F.struct(*CORPUS.names), {**CSV_OPTIONS, "sep": SEPARATOR})
-    return reader.csv(current.folder if current else location).select(
+    return reader.csv(location).select(
         F.coalesce(in_path(r"/run_id=(-?\d+)/"), F.lit(run_id)).alias("run_id"),
         worker.cast("int").alias("worker"),
-        (F.monotonically_increasing_id() + 1).alias("record_no"),
+        F.lit(None).cast("long").alias("record_no"),
         F.when(~is_good, F.coalesce("raw_record", as_written)).alias("raw_record"),
         *CORPUS.names,
         F.when(is_good, GOOD).otherwise(MALFORMED).alias("verdict"),

@@ -6,6 +6,7 @@ from pyspark.errors import AnalysisException
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from doctriage.sources import files, schemas
@@ -63,9 +64,13 @@ def read_stream(spark: SparkSession, location: str, schema: StructType) -> DataF
         # The file source watches folders and patterns only; braces make a name a pattern.
         folder, slash, name = location.rpartition("/")
         location = f"{folder}{slash}{{{name}}}"
+    return arriving_files(spark).schema(schema).parquet(location)
+
+
+def arriving_files(spark: SparkSession) -> DataStreamReader:
+    """A stream reader that takes every file, however old, in batches that suit the cluster."""
     batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    reader = spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge=_MAX_FILE_AGE)
-    return reader.schema(schema).parquet(location)
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge=_MAX_FILE_AGE)
 
 
 def read_stop_words(spark: SparkSession, location: str | None) -> tuple[str, ...]:

@@ -73,6 +73,8 @@ class Table:
     def read_folder(self, folder: str) -> DataFrame:
         """The rows of one version, with the schema and column order in which they were written."""
         marker = json.loads(files.read_text(self.spark, f"{folder}/{_MARKER}"))
+        if "schema" not in marker:
+            raise ValueError(f"{folder} holds files, such as a model, rather than rows")
         schema = StructType.fromJson(marker["schema"])
         rows = self.spark.read.load(folder, marker["format"], schema, **marker["options"])
         return rows.select(*schema.names)

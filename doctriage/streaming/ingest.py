@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,8 @@ from doctriage.sources.stream_tables import AppendTable
 from doctriage.sources.tables import Table
 from doctriage.streaming.job import StreamJob, first_deliveries
 
+GoodAndBad = tuple[DataFrame, DataFrame]
+
 
 def ingest_shards(records: DataFrame, output: str) -> StreamJob:
     """Append each good record to ``corpus`` and each bad one to ``quarantine``, exactly once.
@@ -19,22 +22,37 @@ def ingest_shards(records: DataFrame, output: str) -> StreamJob:
     The new records of a batch are first saved as a ``working`` copy, which moves to ``archive``
     once both tables have its rows. The arriving files themselves are left alone.
     """
+    return _ingest(first_deliveries(records, shards.RECORD_KEY), output, _parse_and_split)
+
+
+def ingest_worker_files(records: DataFrame, output: str) -> StreamJob:
+    """Like ``ingest_shards``, for the records of ``sources.delimited.stream_worker_files``.
+
+    Each file comes once, so this needs neither a shuffle nor any state.
+    """
+    return _ingest(records, output, _split)
+
+
+def _ingest(records: DataFrame, output: str, split: Callable[[DataFrame], GoodAndBad]) -> StreamJob:
     spark = records.sparkSession
-    good, bad = _good_and_bad(records)
+    good, bad = split(records)
     corpus = AppendTable(spark, f"{output}/corpus", good.schema)
     quarantine = AppendTable(spark, f"{output}/quarantine", bad.schema)
     working, archive = Table(spark, f"{output}/working"), Table(spark, f"{output}/archive")
 
     def store(batch: DataFrame, batch_id: int) -> None:
         copy = working.publish(batch, version=batch_id)
-        loads = zip((corpus, quarantine), _good_and_bad(copy))
+        loads = zip((corpus, quarantine), split(copy))
         concurrently(spark, [partial(table.append, rows, batch_id) for table, rows in loads])
         working.move_own_versions_to(archive, version=batch_id)
 
-    sink = first_deliveries(records, shards.RECORD_KEY).writeStream.foreachBatch(store)
+    sink = records.writeStream.foreachBatch(store)
     return StreamJob(spark, sink, f"{output}/_checkpoints/ingest", corpus.read)
 
 
-def _good_and_bad(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    parsed = shards.parse(records)
-    return shards.good_records(parsed, "written_at"), shards.bad_records(parsed)
+def _parse_and_split(records: DataFrame) -> GoodAndBad:
+    return _split(shards.parse(records), "written_at")
+
+
+def _split(parsed: DataFrame, *extra: str) -> GoodAndBad:
+    return shards.good_records(parsed, *extra), shards.bad_records(parsed)

@@ -6,7 +6,7 @@ import pytest
 
 from doctriage.cli import main
 from doctriage.sources.inputs import read_corpus, read_stored
-from tests.support import plain_crawl, rows
+from tests.support import awkward_crawl, plain_crawl, rows
 from tests.support.pdf_files import pdf
 from tests.support.statements import QUERIES, assert_matches_statement
 
@@ -78,6 +78,26 @@ def test_delimited_files_to_ranking(spark, run, small_folder, output):
     assert sorted(ranked) == sorted(key for key, text in texts.items() if len(text or "") > 20)
 
 
+def test_arriving_worker_files_are_loaded_once(spark, run, tmp_path, output):
+    # Made-up records, one of them damaged on purpose.
+    arrivals = {
+        "run_id=7/scrape1.csv": ['1`"two\nlines"`p`u`2`1`f', "2`too`few"],
+        "scrape2.csv": ["3`NA`p`u`1`1`f"],
+    }
+    for name, records in arrivals.items():
+        file = tmp_path / "workers" / name
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_text("\n".join([awkward_crawl.HEADER, *records]) + "\n")
+        run("watch", tmp_path / "workers", output)
+    run("watch", tmp_path / "workers", output)
+
+    loaded = read_stored(spark, f"{output}/corpus").select("run_id", "worker", "pdf_id", "text")
+    rows.assert_same_rows(loaded, [(7, 1, 1, "two\nlines"), (1, 2, 3, "NA")])
+    set_aside = rows.dicts(read_stored(spark, f"{output}/quarantine"))
+    assert [row["raw_record"].strip() for row in set_aside] == ["2`too`few"]
+    assert all((tmp_path / "workers" / name).exists() for name in arrivals)
+
+
 def test_extract_and_show(run, awkward_folder, output):
     run("extract", f"{awkward_folder}/pdf_downloads.parquet", output)
     statement = "SELECT DISTINCT text FROM data WHERE is_fillable == 'Fillable PDF.'"

@@ -163,6 +163,15 @@ def test_graphs_too_large_for_a_task(spark, awkward_folder, monkeypatch, name, t
     assert_matches_statement(QUERIES[name](spark, awkward_folder), name, awkward_folder)
 
 
+def test_page_ranks_by_joins_need_no_broadcast(spark, no_broadcasts, monkeypatch):
+    links = spark.range(60).selectExpr(
+        "id % 2 AS run_id", "string(id % 7) AS from_page", "string(id * id % 11) AS url"
+    )
+    in_tasks = rows.tuples(pagerank.page_rank(links, iterations=2))
+    monkeypatch.setattr(run_sizes, "TASK_BYTES", 0)
+    rows.assert_same_rows(pagerank.page_rank(links, iterations=2), in_tasks)
+
+
 def chain(spark, length):
     runs = rows.frame(spark, "crawl_runs", [{"run_id": 1, "start_page": "0"}])
     links = spark.range(length).selectExpr(

@@ -81,6 +81,13 @@ def test_a_table_can_be_rewritten_from_itself(spark, output):
     assert first.count() == 3
 
 
+def test_a_published_folder_of_files_holds_no_rows(spark, output):
+    table = Table(spark, output)
+    table.store_files(HashingTF().save)
+    with pytest.raises(ValueError, match="rather than rows"):
+        table.read()
+
+
 def test_worker_files_keep_every_character(spark, output):
     texts = ['a`b "c" ""', '"', " padded ", "NA", "\\", "#", "a\r\nb\rc\n", "\x00\f", "é" * 200_000]
     records = [{"pdf_id": number, "text": text} for number, text in enumerate(texts)]
