@@ -23,6 +23,9 @@ PROBED_SHARE = 0.01
 
 _BYTES_PER_FIELD = 8
 
+# A table's first rows tell how many more must be read to reach a size limit.
+_FIRST_ROWS_MEASURED = 20_000
+
 
 def lookup_join(
     facts: DataFrame,
@@ -31,8 +34,9 @@ def lookup_join(
     how: str = "inner",
     *,
     keys_like: DataFrame | None = None,
+    has_copies: bool = False,
 ) -> DataFrame:
-    """Join ``facts`` to a ``table`` that has at most one row per key.
+    """Join ``facts`` to a ``table`` that has one row per key, or with ``has_copies`` copies of it.
 
     ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. The table is measured first, so it should
     be stored or cheap to compute. It is broadcast if it fits the session's broadcast threshold, and
@@ -44,9 +48,12 @@ def lookup_join(
     """
     keys = list(keys)
     if fits_in(table, broadcast_limit(table.sparkSession)):
-        return facts.join(F.broadcast(table), keys, how)
+        return facts.join(F.broadcast(table.dropDuplicates(keys) if has_copies else table), keys, how)
     hot_keys = _hot_keys(facts if keys_like is None else keys_like, keys)
-    return _salted_join(facts, table, keys, how, hot_keys)
+    facts, table = _salted(facts, table, keys, hot_keys)
+    if has_copies:
+        table = table.dropDuplicates([*keys, "_salt"])
+    return facts.join(table.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -60,14 +67,19 @@ def fits_in(rows: DataFrame, limit: int) -> bool:
     """Whether ``rows`` take at most ``limit`` bytes in memory.
 
     File sizes and plan estimates prove nothing: Parquet stores a million copies of a long text in a
-    few kilobytes. So the rows are measured, but no more of them than could possibly fit.
+    few kilobytes. So the rows are measured, a few partitions at a time and only until they
+    exceed the limit.
     """
     if limit < 0:
         return False
-    size = _bytes_of(F.struct(*rows.columns), rows.schema)
-    most_rows = limit // (_BYTES_PER_FIELD * (len(rows.columns) + 1))
-    sizes = rows.select(size.alias("bytes")).limit(most_rows + 1).toArrow()
-    return sizes["bytes"].to_numpy().sum() <= limit
+    sizes = rows.select(_bytes_of(F.struct(*rows.columns), rows.schema))
+    wanted = min(_FIRST_ROWS_MEASURED, limit // (_BYTES_PER_FIELD * len(rows.columns)) + 1)
+    while True:
+        measured = sizes.take(wanted)
+        total = sum(size for (size,) in measured)
+        if total > limit or len(measured) < wanted:
+            return total <= limit
+        wanted += wanted * limit // total
 
 
 def _bytes_of(value: Column, kind: T.DataType) -> Column:
@@ -101,9 +113,11 @@ def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
     return checkpoint(sliced.filter(F.col("_slices") > 1))
 
 
-def _salted_join(
-    facts: DataFrame, table: DataFrame, keys: list[str], how: str, hot_keys: DataFrame
-) -> DataFrame:
+def _salted(
+    facts: DataFrame, table: DataFrame, keys: list[str], hot_keys: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a ``_salt``; the table's row for a hot key is there once for each salt."""
+
     def with_salt(rows: DataFrame, salt: Column) -> DataFrame:
         hashed = rows.withColumn("_key", F.xxhash64(*keys))
         sliced = hashed.join(F.broadcast(hot_keys), "_key", "left")
@@ -117,5 +131,4 @@ def _salted_join(
 
     # Equal keys hash alike only if they have the same type.
     table = table.withColumns({key: F.col(key).cast(facts.schema[key].dataType) for key in keys})
-    copies = with_salt(table, F.explode(F.sequence(F.lit(0), slices - 1)))
-    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    return salted, with_salt(table, F.explode(F.sequence(F.lit(0), slices - 1)))
