@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +31,10 @@ ORDER = 4
 MAX_NGRAMS = 2_000_000
 FALSE_REJECTION_RATE = 0.005
 
-_TRIAL_FOLDS = 10
-_SHARPNESS_CHOICES = 2.0 ** np.arange(-6, 2.5, 0.5)
+_TRIAL_FOLDS, _MIN_TRIAL_TEXTS = 10, 5
+
+# Of choices that do equally well in the trial the first is taken, so the moderate ones lead.
+_SHARPNESS_CHOICES = 2.0 ** np.array(sorted(np.arange(-6, 2.5, 0.5), key=abs))
 _BINS_PER_BIT = 100
 _COUNTS_IN_MEMORY = 500_000
 _PREDICTION = "lang_pred string, score double, cross_entropy double, rejected boolean"
@@ -67,7 +70,7 @@ def fit_language_model(
 
     The model is broadcast, so it holds at most ``max_ngrams`` n-grams: lower orders before higher
     ones, and the frequent before the rare. About ``false_rejection_rate`` of the texts in a known
-    language will be rejected; a language without a text in the trial rejects none.
+    language will be rejected; a language with hardly a text in the trial rejects none.
     """
     if order < 2:
         raise ValueError("order must be at least 2")
@@ -77,7 +80,8 @@ def fit_language_model(
     rows = spread(rows.dropna())
     counts = stage(_kneser_ney_counts(rows, order))
     if counts.count() > max_ngrams:
-        counts = counts.orderBy(F.length("gram"), F.desc("all"), "lang", "gram").limit(max_ngrams)
+        worth = [F.length("gram"), F.desc("outside_trial"), F.xxhash64("lang", "gram")]
+        counts = counts.orderBy(*worth).limit(max_ngrams)
     counts = counts.toArrow()
     model = _assemble(counts, "all", order)
     if not model.languages:
@@ -190,7 +194,11 @@ def _calibrate(rows: DataFrame, model: LanguageModel, rate: float) -> tuple[np.n
     for language in np.unique(table[table[:, 0] >= 0, 0]):
         bins, texts = table[table[:, 0] == language, 1:3].T
         limit = np.quantile(bins, 1 - rate, weights=texts, method="inverted_cdf")
-        limits[int(language)] = limit / _BINS_PER_BIT
+        # A few texts do not reach far into the tail, so a normal curve extends it.
+        deviation = np.sqrt(np.cov(bins, fweights=texts.astype(int), ddof=0))
+        normal = np.average(bins, weights=texts) + NormalDist().inv_cdf(1 - rate) * deviation
+        if texts.sum() >= _MIN_TRIAL_TEXTS:
+            limits[int(language)] = max(limit, normal) / _BINS_PER_BIT
     return limits, float(_SHARPNESS_CHOICES[table[:, 3:].sum(axis=0).round(6).argmin()])
 
 
