@@ -26,6 +26,10 @@ _STOPS, _EXCLAMATIONS, _ODD_PUNCTUATION = ".?。？।", "!¡！", "#%&*@\\_•
 # Shares are damped as if each text had this many more ordinary words, so a short one proves little.
 _PRIOR_WORDS = 5
 
+# A pair of words that returns this soon is a loop. Repeats over longer distances are natural in
+# long texts, and a matter for deduplication.
+_LOOP_WORDS = 8
+
 
 class Profile:
     """What each word of a batch of texts looks like."""
@@ -43,8 +47,10 @@ class Profile:
         uses = _numbered(self.owners * len(words.vocabulary) + words.codes)
         self.uses = np.bincount(uses)[uses]
         self.is_echo = self.follows & (uses == np.roll(uses, 1))
-        pairs = _numbered(uses * (len(uses) + 1) + np.where(self.follows, np.roll(uses, 1), -1))
-        self.is_fresh = np.diff(np.maximum.accumulate(pairs), prepend=-1) > 0
+        self.is_fresh = ~self.is_echo
+        for distance in range(2, _LOOP_WORDS + 1):
+            is_same = uses[distance:] == uses[:-distance]
+            self.is_fresh[distance + 1 :] &= ~(is_same[1:] & is_same[:-1])
         self.is_plain = self.has(_LOWER) & ~self.has(_DIGIT | _EXCLAMATION | _SYMBOL)
 
     def has(self, classes: int) -> np.ndarray:
@@ -77,9 +83,9 @@ LABELLERS = (
     Labeller("exclamations", lambda text: text.share(text.has(_EXCLAMATION)), 0.25),
     Labeller("echoes", lambda text: text.share(text.is_echo), 0.2),
     Labeller("dominant_word", lambda text: text.share(text.is_dominant()), 0.2),
-    Labeller("stale_pairs", lambda text: text.share(~text.is_fresh), 0.6),
+    Labeller("loops", lambda text: text.share(~text.is_fresh), 0.35),
     Labeller("odd_words", lambda text: text.share(~text.is_plain | text.is_echo), 0.35, 0.2),
-    Labeller("monotony", lambda text: text.share(~(text.is_plain & text.is_fresh)), 0.65, 0.3),
+    Labeller("monotony", lambda text: text.share(~(text.is_plain & text.is_fresh)), 0.4, 0.2),
     Labeller(
         "sentence_length",
         lambda text: 1 / text.share(text.is_plain & text.has(_STOP) & ~text.is_echo, 0.1),
@@ -112,8 +118,7 @@ def feature_buckets(profile: Profile, buckets: int) -> np.ndarray:
 
 
 def _numbered(values: np.ndarray) -> np.ndarray:
-    """Distinct values numbered in the order in which they first appear."""
-    return pa.array(values).dictionary_encode().indices.to_numpy().astype(np.int64)
+    return pa.array(values).dictionary_encode().indices.to_numpy()
 
 
 def _character_class(character: str) -> int:
