@@ -14,7 +14,7 @@ from doctriage.llm.logistic import sigmoid
 
 _BINS = 16
 _LEARNING_RATE, _PENALTY = 0.3, 5.0
-_FEATURE_SHARE, _ROW_SHARE = 0.5, 0.15
+_FEATURE_SHARE, _ROW_SHARE = 0.4, 0.1
 
 
 class BoostedTrees(NamedTuple):
@@ -33,7 +33,7 @@ class BoostedTrees(NamedTuple):
 
 
 def fit_boosted_trees(
-    columns: np.ndarray, labels: np.ndarray, trees: int = 80, depth: int = 5, seed: int = 0
+    columns: np.ndarray, labels: np.ndarray, trees: int = 100, depth: int = 6, seed: int = 0
 ) -> BoostedTrees:
     """Minimise the logistic loss by Newton steps, one tree of at most 8 levels per step.
 

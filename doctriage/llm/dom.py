@@ -52,8 +52,7 @@ HINTS = {
     "comment": "cmt comment commentlist comments discussion disqus feedback replies reply respond"
     " responses thread",
     "sharing": "author byline dateline follow meta share sharing social tags",
-    "layout": "col column container grid has inner layout no outer page row site with without"
-    " wrap wrapper",
+    "layout": "col column container grid inner layout outer page row site wrap wrapper",
     "hidden": "hidden invisible offscreen sr",
 }
 HINT_BITS = {name: 1 << bit for bit, name in enumerate(HINTS)}
@@ -70,6 +69,11 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
+# Names such as "has-sidebar", "tag-social" or "comments-open" do not tell what their element is.
+_STATE_NAME = re.compile(
+    r"(?<![\w-])(?:(?:category|has|no|tag|with|without)[-_][\w-]*+"
+    r"|[\w-]*?[-_](?:closed|enabled|free|open)(?![\w-]))"
+)
 _NAMING_ATTRIBUTES = frozenset("class id role itemprop aria-label".split())
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -87,11 +91,12 @@ class Forest:
         for html in pages:
             self._read(html or "")
         columns = zip(*self._nodes)
-        self.tags, self.parents, self.depths, self.hints, self.texts, self.linked, self.joins = columns
+        self.tags, self.parents, self.depths, self.hints, self.attributes, *of_runs = columns
+        self.texts, self.linked, self.joins = of_runs
 
     def _read(self, html: str) -> None:
         self._open, self._open_tags = [len(self._nodes)], Counter()
-        self._nodes.append((ROOT, len(self._nodes), 0, 0, "", 0, False))
+        self._nodes.append((ROOT, len(self._nodes), 0, 0, "", "", 0, False))
         self._run, self._linked, self._in_link, self._joins = [], 0, False, False
         self._inline: list[tuple[str, int]] = []
         parts = _MARKUP.split(html)
@@ -118,7 +123,7 @@ class Forest:
         if text := "".join(self._run):
             if not text.isspace():
                 parent, depth = self._open[-1], len(self._open)
-                self._nodes.append((TEXT, parent, depth, 0, text, self._linked, self._joins))
+                self._nodes.append((TEXT, parent, depth, 0, "", text, self._linked, self._joins))
             self._run, self._linked, self._joins = [], 0, not text.isspace()
         self._joins &= joins
 
@@ -140,7 +145,8 @@ class Forest:
         if not in_line:
             self._end_implied(tag)
         if not is_empty:
-            self._nodes.append((tag, self._open[-1], len(self._open), hints, "", 0, False))
+            parent, depth = self._open[-1], len(self._open)
+            self._nodes.append((tag, parent, depth, hints, attributes, "", 0, False))
             self._open.append(len(self._nodes) - 1)
             self._open_tags[tag] += 1
 
@@ -194,7 +200,7 @@ def _hints(attributes: str) -> int:
     for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()
         if name in _NAMING_ATTRIBUTES:
-            for word in _NAME_WORD.findall(value):
+            for word in _NAME_WORD.findall(_STATE_NAME.sub("", value)):
                 hints |= _BITS_OF_WORD.get(word.lower(), 0)
         elif (
             name == "hidden"

@@ -21,7 +21,8 @@ _ROLES = {
     "control": "audio button canvas label legend object option select svg video",
     "paragraph": "blockquote p pre",
     "headline": "h1",
-    "heading": "h2 h3 h4 h5 h6",
+    "heading": "h2",
+    "subheading": "h3 h4 h5 h6",
     "list": "dd dl dt li ol ul",
     "table": "caption table tbody td th thead tr",
 }
@@ -83,71 +84,114 @@ class Trees:
 
 def node_features(forest: Forest, trees: Trees) -> np.ndarray:
     """One row per feature and one column per node. None depends on the language of the text."""
-    parents, page = trees.parents, trees.roots[trees.pages]
-    marks = np.array(forest.hints) | np.array([_BITS_OF_TAG.get(tag, 0) for tag in forest.tags])
-    own_size = np.array([len(text.strip()) for text in forest.texts], float)
-    size, linked = trees.upwards(own_size), trees.upwards(np.array(forest.linked, float))
-    nodes, link_density = trees.upwards(np.ones(len(size))), linked / (size + 1)
-    below = trees.upwards(marks, np.bitwise_or)
-    has_headline = below & _ROLE_BITS["headline"] > 0
-    page_share = size / (size[page] + 1)
-
-    # A name like "has-sidebar" on something that holds the article says nothing about its text.
-    holds_article = (has_headline | (below & _ROLE_BITS["main"] > 0)) & (page_share > 0.5)
-    marks = np.where(holds_article | (page_share > 0.98) & (nodes > 8), marks & ~_CLUTTER, marks)
-    above = trees.downwards(marks, np.bitwise_or)
-    clutter, content = trees.nearest(marks & _CLUTTER > 0), trees.nearest(marks & _CONTENT > 0)
-    is_open = above & (_CLUTTER | _HEADER) == 0
-
-    # The core of a page is the element whose own paragraphs hold the most unlinked, unmarked text.
-    own_prose = np.maximum(own_size - np.array(forest.linked), 0) * is_open
-    prose = trees.upwards(own_prose)
-    is_frame = ~trees.is_text & (marks & (_ROLE_BITS["paragraph"] | _ROLE_BITS["list"]) == 0)
-    is_frame &= (trees.upwards(trees.is_text * 1.0) > 1) | (marks & _CONTENT > 0)
-    frame = trees.nearest(is_frame)
-    held = np.bincount(frame, own_prose, len(size)) * (1 + 2 * has_headline)
-    held *= 1 + 2 * (above & _CONTENT > 0)
-    core_share = held / (np.maximum.reduceat(held, trees.roots)[trees.pages] + 1e-9)
-    has_core = trees.upwards(core_share > 0.999, np.logical_or)
-    story = trees.nearest(has_headline & (size > 0) & (prose > own_prose) & is_frame)
-    branch = trees.nearest(has_core[parents])
-
-    siblings = np.bincount(parents, minlength=len(size))[parents]
-    before = np.cumsum(own_size) - own_size
-    columns = [
-        *(marks & bit > 0 for bit in _ROLE_BITS.values()),
-        *(above & bit > 0 for bit in (*HINT_BITS.values(), *_ROLE_BITS.values())),
-        *(above & bits > 0 for bits in (_CLUTTER, _CONTENT, _HEADER)),
-        *(below & bits > 0 for bits in (_CLUTTER, _CONTENT, _ROLE_BITS["control"])),
-        *(below[page] & bits > 0 for bits in (_CONTENT, _ROLE_BITS["article"], _ROLE_BITS["headline"])),
-        has_headline,
-        has_headline[content],
-        has_headline[frame],
-        has_core,
-        has_core[parents],
-        has_core[content],
-        has_core[story],
-        core_share[frame],
-        trees.downwards(core_share, np.maximum),
-        trees.depths,
-        trees.depths - trees.depths[branch],
-        trees.depths - trees.depths[story],
-        trees.depths[content] - trees.depths[clutter],
-        size,
-        size / nodes,
-        size / (size[parents] + 1),
-        size[branch],
-        page_share,
-        page_share[clutter],
-        page_share[story],
-        prose / (prose[page] + 1),
-        prose[branch] / (size[branch] + 1),
-        link_density,
-        link_density[parents],
-        link_density[frame],
-        link_density[branch],
-        siblings,
-        size[parents] / siblings,
-        (before - before[page]) / (size[page] + 1),
-    ]
-    return np.array(columns, np.float32)
+    nodes = _Nodes(forest, trees)
+    groups = (nodes.markup(), nodes.density(), nodes.relation_to_core(), nodes.siblings())
+    return np.array([column for group in groups for column in group], np.float32)
+
+
+class _Nodes:
+    """Measures of all nodes of some pages, from which the groups of features are made."""
+
+    def __init__(self, forest: Forest, trees: Trees) -> None:
+        self.forest, self.trees, self.page = forest, trees, trees.roots[trees.pages]
+        self.own_size = np.array([len(text.strip()) for text in forest.texts], float)
+        self.size = trees.upwards(self.own_size)
+        self.page_share = self.size / (self.size[self.page] + 1)
+        self.link_density = trees.upwards(np.array(forest.linked, float)) / (self.size + 1)
+        self.runs = trees.upwards(trees.is_text * 1.0)
+
+        marks = np.array(forest.hints) | np.array([_BITS_OF_TAG.get(tag, 0) for tag in forest.tags])
+        self.below = trees.upwards(marks, np.bitwise_or)
+        self.has_headline = self.below & _ROLE_BITS["headline"] > 0
+        # A form or a "sidebar-layout" that is wrapped around the article says nothing about it.
+        wraps = (self.has_headline | (self.below & _ROLE_BITS["main"] > 0)) & (self.page_share > 0.5)
+        wraps |= (self.page_share > 0.98) & (self.runs > 2) & (self.link_density < 0.5)
+        self.marks = np.where(wraps, marks & ~_CLUTTER, marks)
+        self.above = trees.downwards(self.marks, np.bitwise_or)
+
+        # Prose is unlinked text outside known clutter. A frame is an element with several runs.
+        is_open = self.above & (_CLUTTER | _HEADER) == 0
+        self.own_prose = np.maximum(self.own_size - np.array(forest.linked), 0) * is_open
+        self.prose = trees.upwards(self.own_prose)
+        is_frame = (self.runs > 1) | (self.marks & _CONTENT > 0)
+        self.is_frame = is_frame & (self.marks & (_ROLE_BITS["paragraph"] | _ROLE_BITS["list"]) == 0)
+        self.frame = trees.nearest(self.is_frame)
+
+    def markup(self) -> list[np.ndarray]:
+        """Tags and attribute words of a node, its ancestors, its descendants and its page."""
+        depths, roles = self.trees.depths, _ROLE_BITS
+        clutter, content = (self.trees.nearest(self.marks & bits > 0) for bits in (_CLUTTER, _CONTENT))
+        on_page = self.below[self.page]
+        return [
+            *(self.marks & bit > 0 for bit in roles.values()),
+            *(self.above & bits > 0 for bits in (*roles.values(), _CLUTTER, _CONTENT, _HEADER)),
+            *(self.above & HINT_BITS[name] > 0 for name in ("prose", "layout", "comment")),
+            *(self.below & bits > 0 for bits in (_CLUTTER, _CONTENT, roles["control"])),
+            *(on_page & bits > 0 for bits in (_CONTENT, _CLUTTER, roles["article"], roles["headline"])),
+            *(self.has_headline[node] for node in (slice(None), content, self.frame)),
+            self.below[self.frame] & roles["control"] > 0,
+            depths[content] - depths[clutter],
+            self.page_share[clutter],
+            self.prose[content] / (self.prose[self.page] + 1),
+        ]
+
+    def density(self) -> list[np.ndarray]:
+        """How much text a subtree has, and how much of it is linked."""
+        return [
+            self.size,
+            self.size / (self.runs + 1),
+            self.page_share,
+            self.prose / (self.prose[self.page] + 1),
+            self.runs[self.frame],
+            *(self.link_density[node] for node in (slice(None), self.trees.parents, self.frame)),
+        ]
+
+    def relation_to_core(self) -> list[np.ndarray]:
+        """Where a node lies from the frame with the most prose, and from the page's headline."""
+        trees, depths = self.trees, self.trees.depths
+        has_heading = self.below & _ROLE_BITS["heading"] > 0
+        held = np.bincount(self.frame, self.own_prose, len(depths)) * (1 - self.link_density) ** 3
+        held *= (1 + has_heading + 2 * self.has_headline) * (1 + 2 * (self.above & _CONTENT > 0))
+        core_share = self._share_of_best(held)
+        has_core = trees.upwards(core_share > 0.999, np.logical_or)
+        branch = trees.nearest(has_core[trees.parents])
+        story = trees.nearest(self.has_headline & self.is_frame)
+        return [
+            has_core,
+            has_core[trees.parents],
+            has_core[story],
+            core_share[self.frame],
+            trees.downwards(core_share, np.maximum),
+            depths,
+            depths - depths[branch],
+            depths - depths[story],
+            self.page_share[story],
+            self.size[branch],
+            self.prose[branch] / (self.size[branch] + 1),
+            self.marks[branch] & (_ROLE_BITS["paragraph"] | _ROLE_BITS["heading"]) > 0,
+            self.link_density[branch],
+            self.link_density[trees.parents[branch]],
+            self.page_share[trees.parents[branch]],
+        ]
+
+    def siblings(self) -> list[np.ndarray]:
+        """A node among its siblings, and among the nodes that the same start tags lead to."""
+        trees, parents = self.trees, self.trees.parents
+        count = np.bincount(parents, minlength=len(parents))[parents]
+        before = np.cumsum(self.own_size) - self.own_size
+        start_tags = zip(self.forest.tags, self.forest.attributes, trees.pages.tolist())
+        own = np.array(list(map(hash, start_tags))).view(np.uint64)
+        _, alike = np.unique(trees.downwards(own, arrays.combine_hashes), return_inverse=True)
+        path_share = self._share_of_best(np.bincount(alike, self.own_prose)[alike])
+        return [
+            count,
+            self.size[parents] / count,
+            self.size / (self.size[parents] + 1),
+            np.bincount(alike)[alike],
+            trees.upwards(path_share, np.maximum),
+            (before - before[self.page]) / (self.size[self.page] + 1),
+            self.size[self.page] - (before - before[self.page]) - self.size,
+        ]
+
+    def _share_of_best(self, values: np.ndarray) -> np.ndarray:
+        return values / (np.maximum.reduceat(values, self.trees.roots)[self.trees.pages] + 1e-9)

@@ -33,11 +33,13 @@ class _Layout:
         self.semantic = draw.choice([0, 0, 0.6, 1, 1])
         self.named = draw.choice([0, 0.8, 1, 1])
         self.paragraph_words = draw.choice([6, 25, 50, 100])
+        self.variety = draw.choice([0, 0.1, 0.3])
+        self.has_opaque_names = self.chance(0.5)
         self.main_blocks: list[str] = []
 
     def page(self) -> str:
         """Everything from the top of the body to its end."""
-        column = self.some(0.15, self.menu, self.advert) + self.maybe(0.96, self.article)
+        column = self.some(0.15, self.menu, self.advert) + self.maybe(1 - 0.05 * (self.named == 1), self.article)
         column += self.some(0.25, self.sharing, self.related, self.advert, self.form, self.comments)
         columns = [self.main(column), *(self.sidebar() for _ in range(self.draw.choice([0, 0, 1, 2])))]
         self.draw.shuffle(columns)
@@ -46,7 +48,7 @@ class _Layout:
         else:
             middle = self.wrap("".join(columns))
         top = self.some(0.6, self.header, self.menu) + self.some(0.35, self.notice, self.advert)
-        bottom = self.some(0.15, self.comments, self.advert, self.form) + self.maybe(0.9, self.footer)
+        bottom = self.some(0.15, self.comments, self.advert, self.form, self.teasers) + self.maybe(0.9, self.footer)
         body = self.wrap(top + middle + bottom + self.maybe(0.15, self.notice))
         if self.chance(0.04):
             body = f"<form>{body}</form>"
@@ -54,11 +56,13 @@ class _Layout:
 
     def article(self) -> str:
         """The main text, with some clutter among its blocks."""
-        headline = self.maybe(0.88, self.headline)
+        headline = self.maybe(0.8, self.headline)
         count = self.draw.choice([1, 1, 2, 3, 5, 8, 12, 20])
-        style = self.draw.choices(["p", "div", "br"], [16, 2, 1])[0]
-        blocks = [self.block(style) + self.maybe(0.07, self.inset) for _ in range(count)]
-        if count > 3 and self.chance(0.25):
+        style = self.draw.choices(["p", "div", "br", "wrapped"], [16, 2, 1, 2])[0]
+        blocks = [self.block(style) + self.maybe(0.05, self.inset) for _ in range(count)]
+        if count > 1 and self.chance(0.2):
+            if self.chance(0.5):
+                blocks[0], headline = headline + blocks[0], ""
             cut, tag = self.draw.randrange(1, count), self.draw.choice(["section", "div"])
             halves = (f"<{tag}>{''.join(half)}</{tag}>" for half in (blocks[:cut], blocks[cut:]))
             blocks = [self.maybe(0.4, self.advert).join(halves)]
@@ -69,12 +73,15 @@ class _Layout:
         ending += self.maybe(0.15 * (self.named == 1), self.comments)
         ending += self.maybe(0.1 * (self.semantic == 1), self.footer)
         tag = self.draw.choice(["article", "article", "main"]) if self.chance(self.semantic) else "div"
+        if self.chance(0.15 * (self.named == 1)):
+            return headline + body + ending
+        name = self.maybe(0.85, lambda: self.name("content"))
         if self.chance(0.1):
-            return f"{headline}<{tag}{self.name('content')}>{body}{ending}</{tag}>"
-        return f"<{tag}{self.name('content')}>{headline}{body}{ending}</{tag}>"
+            return f"{headline}<{tag}{name}>{body}{ending}</{tag}>"
+        return f"<{tag}{name}>{headline}{body}{ending}</{tag}>"
 
     def headline(self) -> str:
-        tag = "h1" if self.chance(0.9) else "h2"
+        tag = "h1" if self.chance(0.75) else "h2"
         headline = f"<{tag}{self.maybe(0.3, lambda: self.name('prose'))}>{self.prose(7)}</{tag}>"
         if self.named and self.chance(0.25):
             headline += f"<p class='{self.word('sharing')}'>{self.filler(4)} {self.links(1)}</p>"
@@ -82,7 +89,7 @@ class _Layout:
 
     def block(self, style: str) -> str:
         """One part of the article."""
-        kind, words = self.draw.random(), self.paragraph_words
+        kind, words = self.draw.random() if self.variety else 1, self.paragraph_words
         if kind < 0.07:
             return f"<h2>{self.prose(5)}</h2>"
         if kind < 0.12:
@@ -97,9 +104,11 @@ class _Layout:
         if kind < 0.22:
             return f"<figure><img><figcaption>{self.prose(8)}</figcaption></figure>"
         text = self.prose(words)
-        if self.chance(0.2):
+        if self.chance(self.variety):
             cut = self.draw.randint(1, 40)
             text = f"<a href=/>{text[:cut]}</a>{text[cut:]}"
+        if style == "wrapped":
+            return f"<div><p>{text}</p></div>"
         return f"{text}<br><br>" if style == "br" else f"<{style}>{text}</{style}>"
 
     def inset(self) -> str:
@@ -137,11 +146,16 @@ class _Layout:
     def related(self) -> str:
         return self.box("sidebar", self.maybe(0.7, self.title) + self.link_list(6))
 
-    def sidebar(self) -> str:
+    def teasers(self) -> str:
+        tag, level = self.draw.choice(["div", "article"]), self.draw.randint(2, 4)
+
         def teaser() -> str:
-            return f"<div><h4>{self.links(1, 6)}</h4>{self.paragraphs(1, 25)}</div>"
+            return f"<{tag}><h{level}>{self.links(1, 6)}</h{level}>{self.paragraphs(1, 20)}</{tag}>"
 
-        parts = [self.related, self.advert, self.form, teaser, lambda: self.paragraphs(2, 35)]
+        return f"<div>{self.repeat(1, 5, teaser)}</div>"
+
+    def sidebar(self) -> str:
+        parts = [self.related, self.advert, self.form, self.teasers, lambda: self.paragraphs(2, 35)]
         return self.box("sidebar", self.title() + self.repeat(1, 3, lambda: self.draw.choice(parts)()))
 
     def form(self) -> str:
@@ -185,7 +199,9 @@ class _Layout:
         return inner
 
     def name(self, *kinds: str) -> str:
-        return f" class='{'-'.join(map(self.word, kinds))}'" if self.chance(self.named) else ""
+        if self.chance(self.named):
+            return f" class='{'-'.join(map(self.word, kinds))}'"
+        return f" class='c{self.draw.randrange(1000)}'" if self.has_opaque_names else ""
 
     def misleading_name(self) -> str:
         kind = self.draw.choice(["sidebar", "navigation", "comment", "advert", "content"])
@@ -195,7 +211,8 @@ class _Layout:
         return self.draw.choice(HINTS[kind].split())
 
     def title(self) -> str:
-        return f"<h3>{self.filler(2)}</h3>"
+        tag = self.draw.choice(["h2", "h3", "h3", "h4"])
+        return f"<{tag}>{self.filler(2)}</{tag}>"
 
     def loose_text(self, words: int) -> str:
         text = self.filler(words) + self.maybe(0.4, lambda: " " + self.links(2))
