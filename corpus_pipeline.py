@@ -28,7 +28,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the passages that an earlier document holds; a document that loses every word goes."""
-    rows = docs.select("doc_id", "text", F.struct(*map(named, docs.drop("text").columns)).alias("rest"))
+    rows = docs.select(
+        "doc_id", "text", F.struct(*map(named, docs.drop("text").columns)).alias("rest")
+    )
     cut = substrings.remove_repeats(rows)
     left = cut.filter((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_words")))
     return _with_lengths(left.select("text", "rest.*").select(*map(named, docs.columns)))

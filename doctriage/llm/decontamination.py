@@ -97,7 +97,9 @@ def find_leaks(
     for items in _item_blocks(benchmark):
         words = split_terms(items["text"].combine_chunks())
         frequencies = _word_frequencies(texts, words.vocabulary)
-        index = broadcast(spark, _index(items["item_id"].combine_chunks(), words, frequencies, rules))
+        index = broadcast(
+            spark, _index(items["item_id"].combine_chunks(), words, frequencies, rules)
+        )
         found.append(stage(texts.mapInArrow(partial(_search, index, rules), _MATCHES)))
         index.destroy()
     return reduce(DataFrame.union, found)
@@ -141,7 +143,9 @@ def drop_contaminated(
 
 def _identity() -> Column:
     """A join key that tells rows apart even where their ids are null or equal."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+    return F.struct(
+        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")
+    )
 
 
 def _item_blocks(benchmark: DataFrame) -> Iterator[pa.Table]:
@@ -176,7 +180,9 @@ def _word_frequencies(texts: DataFrame, vocabulary: pa.Array) -> np.ndarray:
     return counts[:-1] / counts.sum()
 
 
-def _index(item_ids: pa.Array, words: Words, frequencies: np.ndarray, rules: LeakRules) -> _SeedIndex:
+def _index(
+    item_ids: pa.Array, words: Words, frequencies: np.ndarray, rules: LeakRules
+) -> _SeedIndex:
     hashes = words.hashes()
     starts = np.flatnonzero(words.remaining() >= rules.seed_words)
     items, keys = words.owners()[starts], window_hashes(hashes, rules.seed_words)[starts]

@@ -101,7 +101,9 @@ class Forest:
         self._inline: list[tuple[str, int]] = []
         parts = _MARKUP.split(html)
         self._add_text(parts[0])
-        for closing, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
+        for closing, tag, attributes, text in zip(
+            parts[2::5], parts[3::5], parts[4::5], parts[5::5]
+        ):
             if tag and (tag := tag.lower()) not in _IGNORED:
                 if tag == "br":
                     self._run.append(" ")
@@ -190,7 +192,7 @@ class Forest:
 def _decode(text: str) -> str:
     # Python refuses to read thousands of digits as a number, and no character has over seven.
     if "&#" in text:
-        text = re.sub(r"&#[0-9]{8,};?", "�", re.sub(r"&#0+(?=[0-9])", "&#", text))
+        text = re.sub(r"&#[0-9]{8,};?", "\ufffd", re.sub(r"&#0+(?=[0-9])", "&#", text))
     return unescape(text)
 
 

@@ -102,7 +102,9 @@ def _meetings(vectors: DataFrame, join: _SubspaceJoin) -> GroupedData:
     )
     placed = placed.withColumn("cell", F.slice("cell", 1, F.col("axes")))
     place = ["space", "block", "cell"]
-    cells = stage(placed.groupBy(*place).agg(F.ceil(F.count("*") / VECTORS_PER_TILE).alias("pieces")))
+    cells = stage(
+        placed.groupBy(*place).agg(F.ceil(F.count("*") / VECTORS_PER_TILE).alias("pieces"))
+    )
 
     tile = F.struct(*place, "piece").alias("tile")
     members = lookup_join(placed, cells, place)
@@ -165,7 +167,7 @@ class _SubspaceJoin:
         return arrays.lists(np.searchsorted(block_starts, starts), cells)
 
     def link(self, meeting: pa.Table) -> pa.Table:
-        """The linked nodes of one or two tiles, with their ``links`` and the ``root`` they reach."""
+        """The linked nodes of one or two tiles, with their ``links`` and their ``root``."""
         block = meeting["block"][0].as_py()
         tiles = [self._tile(members.values) for members in meeting["members"]]
         everyone = _Tile(*map(np.concatenate, zip(*tiles)))

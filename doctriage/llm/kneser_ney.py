@@ -24,7 +24,7 @@ _HASH_PRIME = np.uint64(0x100000001B3)
 
 
 class Grams(NamedTuple):
-    """The n-grams of texts: text ``i`` has the rows ``distinct[codes[offsets[i]:offsets[i+1]]]``."""
+    """Text ``i`` has the n-grams ``distinct[codes[offsets[i]:offsets[i + 1]]]``."""
 
     distinct: np.ndarray
     codes: np.ndarray

@@ -47,7 +47,9 @@ def fit_logistic(rows: SparseRows, targets: np.ndarray, penalty: float) -> np.nd
         predicted = sigmoid(rows.times(weights))
         gradient = rows.transposed_times(predicted - targets) + penalty * weights
 
-        def curve(vector: np.ndarray, spread: np.ndarray = predicted * (1 - predicted)) -> np.ndarray:
+        def curve(
+            vector: np.ndarray, spread: np.ndarray = predicted * (1 - predicted)
+        ) -> np.ndarray:
             return rows.transposed_times(spread * rows.times(vector)) + penalty * vector
 
         step = _conjugate_gradients(curve, gradient)

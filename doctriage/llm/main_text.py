@@ -41,7 +41,9 @@ def extract_main_text(pages: DataFrame, model: BoostedTrees | None = None) -> Da
         pieces = (_main_texts(html[piece].to_pylist(), trees) for piece in text_pieces(html))
         return pa.concat_arrays([pa.array(texts, pa.string()) for texts in pieces])
 
-    return spread(pages).withColumn("text", main_text(F.make_valid_utf8(F.col("html").cast("string"))))
+    return spread(pages).withColumn(
+        "text", main_text(F.make_valid_utf8(F.col("html").cast("string")))
+    )
 
 
 @cache
@@ -51,7 +53,9 @@ def layout_model(pages: int = LAYOUT_PAGES) -> BoostedTrees:
     return fit_boosted_trees(*_labelled_nodes(html, main_texts))
 
 
-def fit_extractor(labelled: DataFrame, max_training_nodes: int = MAX_TRAINING_NODES) -> BoostedTrees:
+def fit_extractor(
+    labelled: DataFrame, max_training_nodes: int = MAX_TRAINING_NODES
+) -> BoostedTrees:
     """Train on pages with their ``html`` and the ``text`` that should be extracted from it.
 
     Spark describes all their nodes, and at most ``max_training_nodes`` are drawn for the fit.
@@ -65,7 +69,9 @@ def fit_extractor(labelled: DataFrame, max_training_nodes: int = MAX_TRAINING_NO
                 features = arrays.lists(offsets, columns.ravel("F"))
                 yield pa.record_batch({"features": features, "label": labels})
 
-    nodes = labelled.select("html", "text").mapInArrow(describe, "features array<float>, label boolean")
+    nodes = labelled.select("html", "text").mapInArrow(
+        describe, "features array<float>, label boolean"
+    )
     sample = nodes.orderBy(F.xxhash64("features", "label")).limit(max_training_nodes).toArrow()
     if len(sample) == 0:
         raise ValueError("there are no labelled pages to train on")
@@ -73,7 +79,9 @@ def fit_extractor(labelled: DataFrame, max_training_nodes: int = MAX_TRAINING_NO
     return fit_boosted_trees(columns, sample["label"].to_numpy())
 
 
-def _labelled_nodes(html: list[str | None], texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+def _labelled_nodes(
+    html: list[str | None], texts: list[str | None]
+) -> tuple[np.ndarray, np.ndarray]:
     """The features of all nodes, and whether each holds a run of its page's main text."""
     forest = Forest(html)
     trees = Trees(forest)
@@ -86,7 +94,9 @@ def _labelled_nodes(html: list[str | None], texts: list[str | None]) -> tuple[np
 def _main_texts(html: list[str | None], model: BoostedTrees) -> list[str]:
     forest = Forest(html)
     trees = Trees(forest)
-    chosen = np.flatnonzero(trees.decode(model.log_odds(node_features(forest, trees))) & trees.is_text)
+    chosen = np.flatnonzero(
+        trees.decode(model.log_odds(node_features(forest, trees))) & trees.is_text
+    )
     breaks = np.cumsum(trees.is_text & ~np.array(forest.joins))[chosen]
     runs = [[] for _ in html]
     for node, page, gap in zip(chosen.tolist(), trees.pages[chosen], np.diff(breaks, prepend=0)):

@@ -43,8 +43,12 @@ class Recipe:
 
     def __post_init__(self) -> None:
         weights = self.weights.values() if isinstance(self.weights, Mapping) else self.weights
-        if not weights or min(self.scale, *weights) < 0 or min(self.max_epochs, self.block_words) < 1:
-            raise ValueError("weights and scale must not be negative, epochs and blocks not below 1")
+        if not weights or min(self.scale, *weights) < 0 or min(
+            self.max_epochs, self.block_words
+        ) < 1:
+            raise ValueError(
+                "weights and scale must not be negative, epochs and blocks not below 1"
+            )
 
 
 def plan_mix(documents: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
@@ -133,7 +137,9 @@ def _quotas(shards: DataFrame, recipe: Recipe) -> DataFrame:
     blocks = F.ceil(F.sum("target").over(everyone) / recipe.block_words)
     sources = sainte_lague(sources.withColumn("blocks", blocks), "target", "blocks", "source")
     sources = sources.select("source", "source_size", "target", F.col("seats").alias("blocks"))
-    quotas = sainte_lague(shards.join(sources, "source"), "shard_size", "blocks", "shard", ["source"])
+    quotas = sainte_lague(
+        shards.join(sources, "source"), "shard_size", "blocks", "shard", ["source"]
+    )
 
     ring_blocks = F.greatest(F.ceil(F.col("shard_size") / recipe.block_words), F.lit(1))
     first_block = F.pmod(F.xxhash64(F.lit(recipe.seed), "source", "shard"), ring_blocks)
@@ -146,7 +152,9 @@ def _quotas(shards: DataFrame, recipe: Recipe) -> DataFrame:
 def _weight(weights: Mapping[str | None, float] | Sequence[float]) -> Column:
     if isinstance(weights, Mapping):
         name = F.col("source.name")
-        cases = (F.when(name.eqNullSafe(source), float(weight)) for source, weight in weights.items())
+        cases = (
+            F.when(name.eqNullSafe(source), float(weight)) for source, weight in weights.items()
+        )
         return F.coalesce(*cases, F.lit(0.0))
     turn = (F.row_number().over(Window.orderBy("source")) - 1) % len(weights)
     return F.lit([float(weight) for weight in weights])[turn]

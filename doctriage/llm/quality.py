@@ -81,7 +81,7 @@ def fit_quality_model(
 def score_quality(
     documents: DataFrame, model: QualityModel, min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """Add or replace ``quality_score``, from 0 to 1, and ``kept``: whether it reaches ``min_score``.
+    """Add or replace ``quality_score`` (0 to 1) and ``kept``: whether it reaches ``min_score``.
 
     A score depends only on the row's whole ``text``, so repeated rows agree. A null text or one
     without words scores 0.

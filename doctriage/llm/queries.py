@@ -9,8 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doctriage.llm import decontamination, embeddings, language, main_text, mixing, quality
-from doctriage.llm import simhash, substrings
+from doctriage.llm import (
+    decontamination,
+    embeddings,
+    language,
+    main_text,
+    mixing,
+    quality,
+    simhash,
+    substrings,
+)
 from doctriage.llm.words import SPACE
 from doctriage.sources.folder import DataFolder
 from doctriage.sources.inputs import read_stored
@@ -63,7 +71,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page, and its length."""
     extracted = main_text.extract_main_text(read(spark, data_dir, "pages"))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    return extracted.select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
+    )
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 
 def broadcast(spark: SparkSession, value: object) -> Broadcast:
-    """Broadcast ``value`` together with the code of its classes, which plain pickling leaves out."""
+    """Broadcast ``value`` with the code of its classes, which plain pickling leaves out."""
     return spark.sparkContext.broadcast(_WithCode(value))
 
 

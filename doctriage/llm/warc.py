@@ -1,4 +1,4 @@
-"""Records of web archives (WARC, ISO 28500) and their HTTP messages, parsed by Spark expressions."""
+"""Records of web archives (WARC, ISO 28500) and their HTTP messages, parsed in Spark SQL."""
 
 from __future__ import annotations
 
@@ -61,7 +61,9 @@ def parse_records(records: DataFrame) -> DataFrame:
 
 def header(lines: Column, name: str) -> Column:
     """The first value of a field in header lines, whatever its case; null if absent or empty."""
-    return F.nullif(F.rtrim(F.regexp_extract(lines, rf"(?im)^{name}:[ \t]*+([^\r\n]*+)", 1)), F.lit(""))
+    return F.nullif(
+        F.rtrim(F.regexp_extract(lines, rf"(?im)^{name}:[ \t]*+([^\r\n]*+)", 1)), F.lit("")
+    )
 
 
 def canonical_url(url: Column) -> Column:

@@ -23,8 +23,12 @@ def test_every_stage_takes_effect(spark, tmp_path):
         303: f"{prose(200, 'leaky')} {ITEM}",
     }
     texts = [*(clean | junk | planted).items(), (3, clean[3])]
-    documents = [(key, text, None, [None, "a", "b"][(key or 0) % 3], len(text or "")) for key, text in texts]
-    docs = with_clashing_columns(spark.createDataFrame(documents, SCHEMA), "n_removed", "rest", "size")
+    documents = [
+        (key, text, None, [None, "a", "b"][(key or 0) % 3], len(text or "")) for key, text in texts
+    ]
+    docs = with_clashing_columns(
+        spark.createDataFrame(documents, SCHEMA), "n_removed", "rest", "size"
+    )
     write_benchmark(spark, tmp_path)
 
     columns, left, lost = docs.dtypes, {key for key, _ in texts}, []
@@ -39,7 +43,9 @@ def test_every_stage_takes_effect(spark, tmp_path):
 
     mixed = corpus_pipeline.mix_sources(spark, docs, str(tmp_path)).collect()
     assert all(row.n_chars == len(row.text) for row in [*found.values(), *mixed])
-    before, after = (sum(len(words_of(row.text)) for row in some) for some in (found.values(), mixed))
+    before, after = (
+        sum(len(words_of(row.text)) for row in some) for some in (found.values(), mixed)
+    )
     assert abs(after - 1.5 * before) < 100
 
 

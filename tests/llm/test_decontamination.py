@@ -12,7 +12,9 @@ from tests.llm.support import DOCUMENTS, invented, prose, with_clashing_columns
 from tests.support import rows
 
 ITEM, OTHER, COMMON = invented(40, "item"), invented(20, "other"), "to be or not to be".split()
-BENCHMARK = [(1, " ".join(ITEM)), (1, " ".join(ITEM)), (None, " ".join(OTHER)), (3, " ".join(COMMON))]
+BENCHMARK = [
+    (1, " ".join(ITEM)), (1, " ".join(ITEM)), (None, " ".join(OTHER)), (3, " ".join(COMMON))
+]
 BENCHMARK += [(4, None), (5, ""), (6, "to be")]
 
 
@@ -57,7 +59,9 @@ def test_alignment_of_many_pairs_equals_the_textbook_one():
     draw = random.Random(0)
     sides = [[draw.choices(range(4), k=draw.randint(1, 25)) for _ in range(300)] for _ in range(2)]
     lengths = [np.array([len(one) for one in side]) for side in sides]
-    packed = [Sequences(np.concatenate(side), offsets_of(n)[:-1], n) for side, n in zip(sides, lengths)]
+    packed = [
+        Sequences(np.concatenate(side), offsets_of(n)[:-1], n) for side, n in zip(sides, lengths)
+    ]
     assert list(zip(*align(*packed))) == list(map(smith_waterman, *sides))
 
 
@@ -95,6 +99,12 @@ def test_the_sample(spark, sample_folder):
     items = [bare(row["text"]) for row in rows.read(sample_folder, "benchmark")]
     texts = {row["doc_id"]: bare(row["text"]) for row in rows.read(sample_folder, "documents")}
     whole = {key for key, text in texts.items() if any(item in text for item in items)}
-    part = {key for key, text in texts.items() if any(i[:30] in text or i[-30:] in text for i in items)}
-    found = {row.doc_id for row in queries.benchmark_leaks(spark, sample_folder).collect() if row.contaminated}
+    part = {
+        key for key, text in texts.items() if any(i[:30] in text or i[-30:] in text for i in items)
+    }
+    found = {
+        row.doc_id
+        for row in queries.benchmark_leaks(spark, sample_folder).collect()
+        if row.contaminated
+    }
     assert whole and whole <= found <= part

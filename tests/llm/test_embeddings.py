@@ -37,7 +37,17 @@ def test_clusters_around_the_threshold_and_odd_rows(spark, monkeypatch, tile):
     centres = draw.normal(size=(12, 20))[draw.geometric(0.4, 330) % 12]
     noisy = centres + draw.normal(size=centres.shape) * draw.uniform(0, 0.4, (330, 1))
     table = [(key, vector.tolist(), int(key % 11 == 0)) for key, vector in enumerate(noisy)]
-    odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, np.nan], [np.inf, 1.0], [1e300, 1e300], [1e-300, 1e-300], [1.0]]
+    odd = [
+        None,
+        [],
+        [0.0, 0.0],
+        [1.0, None],
+        [1.0, np.nan],
+        [np.inf, 1.0],
+        [1e300, 1e300],
+        [1e-300, 1e-300],
+        [1.0],
+    ]
     table += [(400 + key, vector, 0) for key, vector in enumerate(odd * 2)]
     table += [table[1], (-1, table[2][1], 0), (500, table[3][1], None), (501, table[3][1], None)]
     frame = with_clashing_columns(spark.createDataFrame(table, SCHEMA), "content", "node", "kept")
@@ -46,7 +56,9 @@ def test_clusters_around_the_threshold_and_odd_rows(spark, monkeypatch, tile):
 
 def test_nothing_to_compare(spark):
     without_ids = spark.createDataFrame([(None, [1.0], 1)] * 2, SCHEMA)
-    assert rows.tuples(embeddings.near_duplicate_vectors(without_ids)) == [(None, 0, None, True)] * 2
+    assert rows.tuples(embeddings.near_duplicate_vectors(without_ids)) == [
+        (None, 0, None, True)
+    ] * 2
     assert embeddings.near_duplicate_vectors(without_ids.limit(0)).collect() == []
 
 

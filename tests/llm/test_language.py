@@ -61,7 +61,9 @@ def test_odd_texts_and_an_unknown_language(spark):
     assert sum(len(level.probabilities.keys) for one in model.models for level in one) == 5000
 
     texts = [None, "", "12 ?!", prose(100_000, "long"), "Это совсем другой язык.", "squwt rusty"]
-    frame = with_clashing_columns(spark.createDataFrame(enumerate(texts), DOCUMENTS), "score", "lang")
+    frame = with_clashing_columns(
+        spark.createDataFrame(enumerate(texts), DOCUMENTS), "score", "lang"
+    )
     found = language.identify_language(frame, model).orderBy("doc_id").collect()
     assert [(row.lang_pred, row.score, row.rejected) for row in found[:3]] == [("und", 0, True)] * 3
     assert (found[3].lang_pred, found[3].rejected, found[5].lang_pred) == ("one", False, "two")

@@ -22,30 +22,35 @@ LINKS = "<ul>" + "<li><a href='/'>Some section</a>" * 5 + "</ul>"
 CASES = {
     "semantic": (
         f"<header><h1>Site</h1><nav>{LINKS}</nav></header><main><article>{STORY}</article>"
-        f"<section id=comments><h2>Comments</h2>{f'<article><p>{OTHER}</p></article>' * 9}</section>"
+        f"<section id=comments><h2>Comments</h2>"
+        f"{f'<article><p>{OTHER}</p></article>' * 9}</section>"
         f"</main><aside><p>{OTHER}</p></aside><footer>{OTHER}</footer>",
         TEXT,
     ),
     "class names": (
-        f"<body class='single has-sidebar'><div id=cookieNotice>{OTHER}</div><div class=menu>{LINKS}</div>"
+        f"<body class='single has-sidebar'><div id=cookieNotice>{OTHER}</div>"
+        f"<div class=menu>{LINKS}</div>"
         f"<div class=wrap><div class=post-content>{STORY}</div><div class=sidebar><p>{OTHER}</div>"
-        f"<div class=comments><div class=comment-body><p>{ONE}</div></div></div><div id=footer>x</div>",
+        f"<div class=comments><div class=comment-body><p>{ONE}</div></div></div>"
+        "<div id=footer>x</div>",
         TEXT,
     ),
     "no hints": (f"<div>{LINKS}</div><div>{STORY}</div><div>{LINKS}</div><div>© Town</div>", TEXT),
     "table layout": (f"<TABLE><TR><TD>{LINKS}<TD>{STORY}<TR><TD><A HREF=/>Top</A></TABLE>", TEXT),
     "clutter inside": (
-        f"<article><h1>Title</h1><p>{ONE}<div class='ad-slot'>{OTHER}</div><form><label>Mail</label>"
-        f"<input><button>Go</button></form><p hidden>{OTHER}<p>{TWO} <span class=sponsored>Buy</span>"
-        f"<div class=share>{LINKS}</div></article>",
+        f"<article><h1>Title</h1><p>{ONE}<div class='ad-slot'>{OTHER}</div>"
+        f"<form><label>Mail</label><input><button>Go</button></form><p hidden>{OTHER}"
+        f"<p>{TWO} <span class=sponsored>Buy</span><div class=share>{LINKS}</div></article>",
         TEXT,
     ),
     "not shown": (
-        f"<title>No</title><article><script>a='</p><p>'</script><!-- <p>no -->{STORY}<style>p{{}}</style>",
+        "<title>No</title><article><script>a='</p><p>'</script><!-- <p>no -->"
+        f"{STORY}<style>p{{}}</style>",
         TEXT,
     ),
     "inline markup": (
-        f"<article>{STORY}<p title='a>b'>Un<b>bro</b>ken &amp;lt; caf&eacute;&#33;<br>1 < 2\n\t<a href=/>ok</a>",
+        f"<article>{STORY}<p title='a>b'>Un<b>bro</b>ken &amp;lt; caf&eacute;&#33;"
+        "<br>1 < 2\n\t<a href=/>ok</a>",
         f"{TEXT} Unbroken &lt; café! 1 < 2 ok",
     ),
     "plain text": (ONE, ONE),
@@ -79,8 +84,13 @@ def test_the_sample_gives_its_articles(spark, sample_folder):
         inner = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
         return " ".join(html.unescape(re.sub("<[^>]*>", " ", inner)).split())
 
-    pages = [(row["page_id"], row["url"], article(row["html"])) for row in rows.read(sample_folder, "pages")]
-    rows.assert_same_rows(queries.page_texts(spark, sample_folder), [(*p, len(p[2])) for p in pages])
+    pages = [
+        (row["page_id"], row["url"], article(row["html"]))
+        for row in rows.read(sample_folder, "pages")
+    ]
+    rows.assert_same_rows(
+        queries.page_texts(spark, sample_folder), [(*p, len(p[2])) for p in pages]
+    )
 
 
 def test_held_out_layouts(spark):
@@ -90,9 +100,14 @@ def test_held_out_layouts(spark):
 
 
 def test_a_model_for_one_site_learns_its_own_idea_of_main_text(spark):
-    pages = [(f"<article>{prose(30, n)}</article><footer>{prose(9, -n)}</footer>", prose(9, -n)) for n in range(1, 40)]
+    pages = [
+        (f"<article>{prose(30, n)}</article><footer>{prose(9, -n)}</footer>", prose(9, -n))
+        for n in range(1, 40)
+    ]
     model = main_text.fit_extractor(spark.createDataFrame(pages, "html string, text string"))
-    assert extracted(spark, [f"<article>{ONE}</article><footer>Small print.</footer>"], model) == ["Small print."]
+    assert extracted(
+        spark, [f"<article>{ONE}</article><footer>Small print.</footer>"], model
+    ) == ["Small print."]
 
 
 def test_decoding_finds_the_best_consistent_choice():
@@ -107,6 +122,7 @@ def test_decoding_finds_the_best_consistent_choice():
 
 def test_no_damage_stops_the_job(spark):
     draw = random.Random(0)
-    parts = "< > </ <p> </p> <li> <td> </div> <a href=' \" <!-- <script> <span class=ad> </span> x &# &#x".split()
+    parts = "< > </ <p> </p> <li> <td> </div> <a href=' \" <!-- <script> x &# &#x".split()
+    parts += ["<span class=ad>", "</span>"]
     pages = ["".join(draw.choices([*parts, " ", "9" * 5000], k=40)) for _ in range(500)]
     assert len(extracted(spark, pages)) == 500 and extracted(spark, []) == []

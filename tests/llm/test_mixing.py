@@ -32,7 +32,9 @@ def assert_meets_targets(plan, documents):
     for _, text, source in documents:
         sizes[source] += len(words_of(text))
     wanted = targets(sizes)
-    expected = [(key, len(words_of(text)), sizes[name], wanted[name]) for key, text, name in documents]
+    expected = [
+        (key, len(words_of(text)), sizes[name], wanted[name]) for key, text, name in documents
+    ]
     rows.assert_same_rows([row[:4] for row in plan], expected)
     for row in plan:
         assert 0 <= row.taken <= 2 * row.size
@@ -43,10 +45,14 @@ def assert_meets_targets(plan, documents):
 def test_seats_are_those_of_the_highest_quotients(spark):
     draw, parties, expected = random.Random(0), [], []
     for group in range(60):
-        votes = [draw.choice([0, 1, 3, 3, 9, draw.randrange(500)]) for _ in range(draw.randint(1, 12))]
+        votes = [
+            draw.choice([0, 1, 3, 3, 9, draw.randrange(500)]) for _ in range(draw.randint(1, 12))
+        ]
         house, seats = draw.randrange(80), [0] * len(votes)
         for _ in range(house if any(votes) else 0):
-            seats[max(range(len(votes)), key=lambda at: Fraction(votes[at], 2 * seats[at] + 1))] += 1
+            seats[
+                max(range(len(votes)), key=lambda at: Fraction(votes[at], 2 * seats[at] + 1))
+            ] += 1
         parties += [(group, party, count, house) for party, count in enumerate(votes)]
         expected += [(group, party, won) for party, won in enumerate(seats)]
     frame = spark.createDataFrame(parties, "group int, party int, votes long, house long")
@@ -55,19 +61,27 @@ def test_seats_are_those_of_the_highest_quotients(spark):
 
 
 def test_the_sample(spark, sample_folder):
-    documents = [(r["doc_id"], r["text"], r["source"]) for r in rows.read(sample_folder, "documents")]
+    documents = [
+        (r["doc_id"], r["text"], r["source"]) for r in rows.read(sample_folder, "documents")
+    ]
     assert_meets_targets(queries.source_mix(spark, sample_folder).collect(), documents)
 
 
 def test_the_mix_holds_what_the_plan_takes_however_rows_are_split(spark):
     names = ["hot", "hot", "Zebra", "hot", "é", None, "", "hot"]
     documents = [(n, "\n".join(invented(n % 90, n)), names[n % 8]) for n in range(400)]
-    documents += [documents[7], (None, "no id", "é"), (500, None, "blank"), (501, "w " * 50_000, "long")]
-    frame = with_clashing_columns(spark.createDataFrame(documents, SCHEMA), "size", "shard", "epoch")
+    documents += [
+        documents[7], (None, "no id", "é"), (500, None, "blank"), (501, "w " * 50_000, "long")
+    ]
+    frame = with_clashing_columns(
+        spark.createDataFrame(documents, SCHEMA), "size", "shard", "epoch"
+    )
     plan = mixing.plan_mix(frame).collect()
     assert_meets_targets(plan, documents)
 
-    texts, planned, mixed = {key: words_of(text) for key, text, _ in documents}, Counter(), Counter()
+    texts, planned, mixed = {
+        key: words_of(text) for key, text, _ in documents
+    }, Counter(), Counter()
     for row in plan:
         planned[row.doc_id] += row.taken
     for row in mixing.mix_documents(frame.repartition(3)).collect():

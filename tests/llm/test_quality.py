@@ -12,7 +12,9 @@ from tests.support import rows
 def test_accuracies_are_learned_from_agreement_alone():
     draw, accuracies = np.random.default_rng(0), np.array([0.95, 0.9, 0.8, 0.7, 0.55])
     truth = np.where(draw.random((50_000, 1)) < 0.7, 1, -1)
-    votes = np.where(draw.random((50_000, 5)) < accuracies, truth, -truth) * (draw.random((50_000, 5)) < 0.6)
+    votes = np.where(draw.random((50_000, 5)) < accuracies, truth, -truth) * (
+        draw.random((50_000, 5)) < 0.6
+    )
     model = fit_label_model(*np.unique(votes, axis=0, return_counts=True))
     assert model.accuracies == pytest.approx(accuracies, abs=0.015)
     assert model.good_share == pytest.approx(0.7, abs=0.015)
@@ -23,14 +25,20 @@ def test_agreement_with_the_hand_made_labels(spark, request, size):
     folder = request.getfixturevalue(f"{size}_folder")
     kept = {row.doc_id: row.kept for row in queries.document_quality(spark, folder).collect()}
     labels = rows.read(folder, "labels")
-    bad, good = (np.mean([kept[row["doc_id"]] for row in labels if row["quality"] == q]) for q in (0, 1))
+    bad, good = (
+        np.mean([kept[row["doc_id"]] for row in labels if row["quality"] == q]) for q in (0, 1)
+    )
     assert good > 0.99 and bad < 0.05
 
 
 def test_odd_rows_and_a_small_training_sample(spark):
     # Made-up junk: shouting, and lists of keywords.
-    junk = [separator.join(invented(80, n)).upper() for n in range(40) for separator in ("!! ", " | ")]
-    texts = [None, "", " \n", *junk, "Short.", prose(150_000, 0), *(prose(80, n) for n in range(300))]
+    junk = [
+        separator.join(invented(80, n)).upper() for n in range(40) for separator in ("!! ", " | ")
+    ]
+    texts = [
+        None, "", " \n", *junk, "Short.", prose(150_000, 0), *(prose(80, n) for n in range(300))
+    ]
     documents = [*enumerate(texts), (None, texts[-1]), (None, texts[-1])]
     frame = with_clashing_columns(spark.createDataFrame(documents, DOCUMENTS), "draw", "kept")
     model = quality.fit_quality_model(frame, max_training_documents=150)
@@ -38,4 +46,6 @@ def test_odd_rows_and_a_small_training_sample(spark):
     assert [row.quality_score for row in scored[:3]] == [0, 0, 0]
     assert [row.kept for row in scored] == [False] * 83 + [True] * 304
     kept = quality.drop_low_quality(frame, model)
-    rows.assert_same_rows(kept.select("doc_id", "text", "kept"), [(*row, "kept") for row in documents[83:]])
+    rows.assert_same_rows(
+        kept.select("doc_id", "text", "kept"), [(*row, "kept") for row in documents[83:]]
+    )

@@ -14,7 +14,13 @@ SCHEMA = "message_id long, thread_id string, sent int, role string, text string"
 LONG = prose(20_000, 0)
 MESSAGES = [
     (9, "a", 1, "user", "Is the pool open on Sunday? And who has the key?"),
-    (8, "a", 2, "assistant", "Ann wrote:\r\n> is the POOL open\r\n> on Sunday?\r\n\r\nYes, from nine."),
+    (
+        8,
+        "a",
+        2,
+        "assistant",
+        "Ann wrote:\r\n> is the POOL open\r\n> on Sunday?\r\n\r\nYes, from nine.",
+    ),
     (7, "a", 3, None, "> > Is the pool open on Sunday?\n> Yes, from nine.\nThanks, 2 > 1."),
     (6, "a", 4, "assistant", "The warden.\n\n> And who has the key?\n\nAsk there."),
     (5, "a", 5, "user", ">> The warden.\n> A message that was lost.\nReally?"),
@@ -54,13 +60,18 @@ def test_replies_find_their_parents(linked):
         (15, None, 15, 0, 1, ""),
         (16, None, 16, 0, 1, LONG),
         (17, 16, 16, 1, 2, "Too long."),
-        *((n, n - 1 if n > 100 else None, 100, n - 100, n - 99, f"Step {n}.") for n in range(100, 112)),
+        *(
+            (n, n - 1 if n > 100 else None, 100, n - 100, n - 99, f"Step {n}.")
+            for n in range(100, 112)
+        ),
     ]
     rows.assert_same_rows(found, expected)
 
 
 def test_long_conversations_go_on_in_further_parts(linked):
-    parts = format_conversations(linked, "%s: %s\n", 3).filter("conversation_id = 9").orderBy("part")
+    parts = format_conversations(
+        linked, "%s: %s\n", 3
+    ).filter("conversation_id = 9").orderBy("part")
     assert [row.n_messages for row in parts.collect()] == [3, 2]
     assert parts.collect()[1].text == "user: Thanks, 2 > 1.\nuser: Really?\n"
 
@@ -77,7 +88,11 @@ def test_an_as_of_join_splits_a_hot_key(spark):
         return [(key, draw.choice([None, *range(150)]), number) for number, key in enumerate(keys)]
 
     def latest(key, time):
-        earlier = (row[1:] for row in right if None not in (key, time, row[1]) and row[0] == key and row[1] < time)
+        earlier = (
+            row[1:]
+            for row in right
+            if None not in (key, time, row[1]) and row[0] == key and row[1] < time
+        )
         return max(earlier, default=(None, None))
 
     left, right = events(), events()[:60]
@@ -85,4 +100,6 @@ def test_an_as_of_join_splits_a_hot_key(spark):
     found = latest_earlier(*sides, "key", "time", "found")
     expected = [(number, *latest(key, time)) for key, time, number in left]
     rows.assert_same_rows(found.selectExpr("number AS asked", "found.*"), expected)
-    assert max(row["count"] for row in found.groupBy(F.spark_partition_id()).count().collect()) < 100
+    assert max(
+        row["count"] for row in found.groupBy(F.spark_partition_id()).count().collect()
+    ) < 100

@@ -15,7 +15,8 @@ BINARY = bytes(range(256)) * 4000 + b"\r\n\r\n"
 def record(name, kind, url, day, status, headers, body=b"", extra=""):
     block = "\r\n".join([f"HTTP/1.1 {status} X", *headers, "", ""]).encode("latin-1") + body
     fields = f"WARC-Type: {kind}\r\nWARC-Record-ID: {name}\r\nWARC-Target-URI: {url}\r\n{extra}"
-    head = f"WARC/1.1\r\n{fields}WARC-Date: 2024-01-{day:02}T00:00:00Z\r\ncontent-length: {len(block)}"
+    date = f"WARC-Date: 2024-01-{day:02}T00:00:00Z"
+    head = f"WARC/1.1\r\n{fields}{date}\r\ncontent-length: {len(block)}"
     return head.encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
@@ -27,8 +28,25 @@ OLD = ["Content-Type: a/b", 'ETag: "1"', "Set-Cookie: a", "set-cookie: b", "X-No
 RECORDS = [
     *[record("old", "response", "http://a.example/ü?x=1&y=2", 2, 200, OLD, BINARY)] * 2,
     record("error", "response", "http://a.example/ü?x=1&y=2", 3, 500, [], b"oops"),
-    record("cut", "response", "http://a.example/ü?x=1&y=2", 3, 200, [], b"c", "WARC-Truncated: time\r\n"),
-    record("new", "response", "http://a.example/ü?x=1&y=2", 5, 200, ['ETag: "2"', "Last-Modified: May"], b"two"),
+    record(
+        "cut",
+        "response",
+        "http://a.example/ü?x=1&y=2",
+        3,
+        200,
+        [],
+        b"c",
+        "WARC-Truncated: time\r\n",
+    ),
+    record(
+        "new",
+        "response",
+        "http://a.example/ü?x=1&y=2",
+        5,
+        200,
+        ['ETag: "2"', "Last-Modified: May"],
+        b"two",
+    ),
     record("tie1", "response", "http://b.example", 1, 200, [], b"first"),
     record("tie2", "response", "http://b.example", 1, 200, []),
     revisit("early", "http://a.example/ü?x=1&y=2", 1, 'ETag: "1"'),
@@ -36,7 +54,13 @@ RECORDS = [
         "merged",
         "HTTPS://www.A.example:443/ü?y=2&utm_source=z&x=1#top",
         4,
-        *('etag: W/"1"', "Content-Length: 0", "Set-Cookie: c;\r\n d", "Connection: x-hop", "X-Hop: 1"),
+        *(
+            'etag: W/"1"',
+            "Content-Length: 0",
+            "Set-Cookie: c;\r\n d",
+            "Connection: x-hop",
+            "X-Hop: 1",
+        ),
     ),
     revisit("same time", "http://a.example/ü?x=1&y=2", 5, 'ETag: "2"'),
     revisit("by date", "http://a.example/ü?x=1&y=2", 6, "Last-Modified: May"),
@@ -72,14 +96,24 @@ def test_revisits_in_plain_and_compressed_files(spark, tmp_path, set_option, bro
 
 
 def test_records_that_are_damaged_on_purpose(spark):
-    damaged = [None, b"", b"\xff\xfe", RECORDS[0][:400], b"WARC/1.1\r\nContent-Length: 99999999999\r\n\r\n"]
+    damaged = [
+        None, b"", b"\xff\xfe", RECORDS[0][:400], b"WARC/1.1\r\nContent-Length: 99999999999\r\n\r\n"
+    ]
     parsed = parse_records(spark.createDataFrame([(one,) for one in damaged], "record binary"))
     assert [row.complete for row in parsed.collect()] == [False] * len(damaged)
     assert resolve_revisits(parsed).collect() == resolve_revisits(parsed.limit(0)).collect() == []
 
 
 def test_different_addresses_stay_different(spark):
-    urls = ["http://a.example/P", "http://a.example/p", "http://a.example:8080/p", "http://a.example/p?q", None]
-    keys = spark.createDataFrame([(url,) for url in urls], "url string").select(canonical_url("url"))
+    urls = [
+        "http://a.example/P",
+        "http://a.example/p",
+        "http://a.example:8080/p",
+        "http://a.example/p?q",
+        None,
+    ]
+    keys = spark.createDataFrame(
+        [(url,) for url in urls], "url string"
+    ).select(canonical_url("url"))
     expected = ["a.example/P", "a.example/p", "a.example:8080/p", "a.example/p?q", None]
     assert [key for (key,) in keys.collect()] == expected

@@ -33,7 +33,9 @@ def crowded_fingerprints(count):
 
 
 def test_the_sample(spark, small_folder):
-    prints = {row["doc_id"]: fingerprint(row["text"]) for row in rows.read(small_folder, "documents")}
+    prints = {
+        row["doc_id"]: fingerprint(row["text"]) for row in rows.read(small_folder, "documents")
+    }
     expected = [(key, f"{prints[key]:016x}", root) for key, root in groups(prints).items()]
     rows.assert_same_rows(queries.simhash_groups(spark, small_folder), expected)
 
@@ -67,7 +69,9 @@ def test_components_of_a_chain_that_is_spread_over_tasks(spark, monkeypatch, set
 
 def test_odd_rows(spark):
     texts = [None, "", " \t", "One", "ONE", "one  two", "É a b c", "é a b c", "x y " * 70_000]
-    documents = [*enumerate(texts), (3, "One"), (None, "One"), (20, prose(900, 0)), (21, prose(901, 0))]
+    documents = [
+        *enumerate(texts), (3, "One"), (None, "One"), (20, prose(900, 0)), (21, prose(901, 0))
+    ]
     frame = with_clashing_columns(spark.createDataFrame(documents, DOCUMENTS), "fingerprint")
     prints = {key: fingerprint(text) for key, text in documents}
     roots = groups({key: value for key, value in prints.items() if key is not None})

@@ -16,14 +16,20 @@ def by_brute_force(documents, width):
         return [tuple(words[at : at + width]) for at in range(len(words) - width + 1)]
 
     first = {}
-    for doc_id, text in sorted((row for row in documents if row[0] is not None), key=lambda r: r[0]):
+    for doc_id, text in sorted(
+        (row for row in documents if row[0] is not None), key=lambda r: r[0]
+    ):
         for window in windows(text):
             first.setdefault(window, doc_id)
     for doc_id, text in documents:
-        starts = [at for at, one in enumerate(windows(text)) if doc_id is not None and first[one] < doc_id]
+        starts = [
+            at for at, one in enumerate(windows(text)) if doc_id is not None and first[one] < doc_id
+        ]
         removed = {at + step for at in starts for step in range(width)}
         words = words_of(text)
-        yield doc_id, len(words), len(removed), [w for at, w in enumerate(words) if at not in removed]
+        yield doc_id, len(words), len(removed), [
+            w for at, w in enumerate(words) if at not in removed
+        ]
 
 
 def outcome(cut):
@@ -59,8 +65,12 @@ def test_odd_rows_and_a_passage_that_many_share(spark):
     cut = remove_repeats(frame).cache()
     rows.assert_same_rows(outcome(cut), by_brute_force(documents, 50))
     found = {row.doc_id: row for row in cut.collect()}
-    assert [found[n].text for n in (1, 2, 3, 6)] == [None, "", " \n", "Before\tit.\nafter  it\xa0all"]
-    assert [tuple(repeat) for repeat in found[6].repeats + found[8].repeats] == [(2, 60, 5), (1, 120_000, 7)]
+    assert [found[n].text for n in (1, 2, 3, 6)] == [
+        None, "", " \n", "Before\tit.\nafter  it\xa0all"
+    ]
+    assert [tuple(repeat) for repeat in found[6].repeats + found[8].repeats] == [
+        (2, 60, 5), (1, 120_000, 7)
+    ]
     assert (found[6].shard, found[6]["a.b"]) == ("shard", "a.b")
 
 
