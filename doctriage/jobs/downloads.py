@@ -33,10 +33,10 @@ def rank_downloads(
     """Store ``extracted`` and ``pdf_links``, then the ``scores`` and the ranked CSV ``results``.
 
     Returns the scores, each with the page on which its PDF was first seen. A stopped job does not
-    read the files again once their text is stored.
+    read the files again once their text is stored, unless they have changed.
     """
     spark = files.sparkSession
-    steps = Steps(spark, output, "rank_downloads")
+    steps = Steps(spark, output, "rank_downloads", [files, link_log, runs])
     extracted, pdf_links = concurrently(
         spark,
         [
@@ -45,6 +45,6 @@ def rank_downloads(
         ],
     )
     corpus = with_from_page(extracted.drop("from_page"), pdf_links)
-    scores = score_corpus(corpus, model, output, refit_idf=False)
+    scores = score_corpus(corpus, model, output)
     steps.finish()
     return scores

@@ -2,46 +2,57 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from doctriage.sources import files
 from doctriage.sources.tables import Table
 
+_PLAN_IDS = re.compile(r"(?:(?<=lambda \w)_\d+)?#\d+")
+_NOT_FROM_FILES = re.compile("LocalRelation|LogicalRDD")
+
 _log = logging.getLogger(__name__)
 
 
 class Steps:
     """The tables of one pass of a job, remembered so that a restart skips the finished ones.
 
-    A pass stays open until ``finish`` is called. Starting the job again continues an open pass;
-    after a finished one it begins afresh and replaces every table.
+    A pass stays open until ``finish`` is called. Starting the job again continues an open pass if
+    its ``inputs`` are unchanged: the DataFrames that it reads, and plain values for all else that
+    decides its result. Otherwise it begins afresh and replaces every table.
     """
 
-    def __init__(self, spark: SparkSession, output: str, job: str) -> None:
+    def __init__(self, spark: SparkSession, output: str, job: str, inputs: Sequence) -> None:
         self.spark = spark
         self.output = output.rstrip("/")
         progress = f"{self.output}/_progress/{job}"
-        finished = files.child_names(spark, progress, "*.done")
-        self._pass = f"{progress}/{len(finished) + 1:06d}"
-        self._tables: dict[str, Table] = {}
+        self._pass = f"{progress}/{len(files.matching(spark, progress, '*.done')) + 1:06d}"
+        described = [_describe(one) if isinstance(one, DataFrame) else one for one in inputs]
+        self._notes = f"{self._pass}/{hashlib.sha256(repr(described).encode()).hexdigest()[:32]}"
 
     def table(self, name: str) -> Table:
         """The table ``name`` under the job's output."""
-        return self._tables.setdefault(name, Table(self.spark, f"{self.output}/{name}"))
+        return Table(self.spark, f"{self.output}/{name}")
 
     def store(
         self, name: str, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()
     ) -> str:
-        """Store the table ``name``, unless this pass has done so already; return its folder."""
-        note = f"{self._pass}/{name}"
-        if files.exists(self.spark, note):
-            _log.info("%s/%s was finished before the stop", self.output, name)
-            return files.read_text(self.spark, note)
-        folder = self.table(name).store(build(), partition_by=partition_by)
-        files.write_text(self.spark, note, folder)
+        """Store the table ``name``, unless it holds what this pass stored; return its folder."""
+        table = self.table(name)
+
+        def note_on(folder: str) -> str:
+            return f"{self._notes}/{name}.{table.name_of(folder)}"
+
+        if (current := table.current()) and files.exists(self.spark, note_on(current.folder)):
+            _log.info("%s was finished before the stop", table.location)
+            return current.folder
+        folder = table.store(build(), partition_by=partition_by)
+        files.write_text(self.spark, note_on(folder), "")
         return folder
 
     def keep(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
@@ -51,3 +62,12 @@ class Steps:
     def finish(self) -> None:
         """Close the pass, so that the next start of the job begins a new one."""
         files.write_text(self.spark, f"{self._pass}.done", self.output)
+
+
+def _describe(rows: DataFrame) -> tuple:
+    """What decides the rows: their plan, and the names, sizes and times of the files under it."""
+    plan = _PLAN_IDS.sub("", rows._jdf.queryExecution().analyzed().toString())
+    stamps = files.input_stamps(rows)
+    if stamps and not _NOT_FROM_FILES.search(plan):
+        return plan, stamps
+    return plan, tuple(rows.agg(F.sum(F.xxhash64(*rows.columns).cast("decimal(38)"))).first())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
@@ -64,6 +65,12 @@ class FormModel:
             raise ValueError("the model holds no document frequencies")
         return self.frequencies.idf * self.coefficients
 
+    def digest(self) -> str:
+        """A hash of all that decides the model's scores."""
+        weights = self.coefficients if self.frequencies is None else self.bucket_weights
+        described = repr((self.intercept, self.stop_words, self.frequencies is None))
+        return hashlib.sha256(described.encode() + weights.tobytes()).hexdigest()
+
     def with_frequencies(self, frequencies: DocumentFrequencies | None) -> FormModel:
         """The same weights with other document frequencies, or with none."""
         return replace(self, frequencies=frequencies)

@@ -1,14 +1,17 @@
-"""The few file-system calls that the DataFrame API lacks, for any Hadoop URI.
-
-Names cross from the JVM one at a time, so long lists are filtered or counted on that side.
-"""
+"""The few file-system calls that the DataFrame API lacks, for any Hadoop URI."""
 
 from __future__ import annotations
 
+import re
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+_STATUS = re.compile(
+    r"path=(.*?); isDirectory=\w+(?:; length=|)(\d*).*?modification_time=(\d+)", re.S
+)
+
 
 def _locate(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
@@ -36,13 +39,31 @@ def input_bytes(rows: DataFrame, max_files: int) -> int | None:
     return sum(system.getFileStatus(path).getLen() for system, path in located)
 
 
-def child_names(spark: SparkSession, location: str, pattern: str) -> list[str]:
-    """The sorted names in a folder that match a glob pattern; none if it does not exist."""
-    system, path = _locate(spark, location)
-    if not system.exists(path):
-        return []
-    matching = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
-    return sorted(status.getPath().getName() for status in system.listStatus(path, matching))
+def input_stamps(rows: DataFrame) -> list[tuple[str, str, str]]:
+    """Path, size and time of change of the files that ``rows`` come from, sorted."""
+    spark, stamps = rows.sparkSession, []
+    strings = getattr(spark._jvm, "org.apache.hadoop.util.StringUtils")
+    paths = {_bare(unquote(uri)) for uri in strings.join("  ", rows._jdf.inputFiles()).split()}
+    for folder in {path.rpartition("/")[0] for path in paths}:
+        system, path = _locate(spark, folder)
+        stamps += _stamps(spark, system.listStatus(path))
+    return sorted(stamp for stamp in stamps if _bare(stamp[0]) in paths)
+
+
+def matching(spark: SparkSession, location: str, pattern: str) -> list[str]:
+    """The sorted paths under a folder that match a glob pattern; none if it does not exist."""
+    system, path = _locate(spark, _GLOB_CHARACTER.sub(r"\\\g<0>", location) + f"/{pattern}")
+    return sorted(found for found, _, _ in _stamps(spark, system.globStatus(path)))
+
+
+def _stamps(spark: SparkSession, statuses) -> list[tuple[str, str, str]]:
+    """A listing's entries, fetched from the JVM in one call however many they are."""
+    arrays = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils")
+    return _STATUS.findall(arrays.toString(statuses))
+
+
+def _bare(uri: str) -> str:
+    return uri.replace(":///", ":/", 1)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

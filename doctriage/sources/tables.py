@@ -1,9 +1,10 @@
-"""Output tables that a rerun replaces in one step.
+"""Output tables that a rerun replaces as a whole.
 
-Each write goes to a new folder, ``<table>/v<number>-<attempt>``, and counts only once a marker
-file is in it. Readers take the highest marked number. A stop therefore leaves the old table or the
-new one, never a mix, a job may rewrite the table it is reading, and nothing is ever deleted.
-One job at a time may write to a table.
+A table's files lie right at its location, where any tool can read them. A new version is written
+beside it, to ``_versions/<table>/v<number>-<attempt>``, and is complete once a marker file is in
+it. It then changes places with the old version, which stays readable under ``_versions``. So a stop
+leaves the old table or the new one and never a mix, a job may rewrite the table it is reading, and
+nothing is ever deleted. One job at a time may write to a table.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql.types import StructType
 from doctriage.sources import files
 
 _MARKER = "_PUBLISHED"
-_VERSION_FOLDER = re.compile(r"v(\d+)-[0-9a-f]{8}")
+_PUBLISHED_VERSION = re.compile(rf"/(v(\d+)-[0-9a-f]{{8}})/{_MARKER}$")
 
 # RFC 4180 quoting with a header, and no trimming of values.
 CSV_OPTIONS = {
@@ -42,29 +43,23 @@ class Version(NamedTuple):
     folder: str
 
 
-class Table:
-    """The published versions under one location."""
+class Versions:
+    """Numbered writes side by side under one location, such as the batches of a stream."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
-        self.location = location.rstrip("/")
-        self._own_folders: list[str] = []
+        self.location = self._shelf = location.rstrip("/")
 
-    def versions(self, first: int = 0) -> dict[int, str]:
-        """The folder of each published version from ``first`` on, oldest first."""
-        return {
-            version: folder
-            for version, folder in self._attempts()
-            if version >= first and self._is_published(folder)
-        }
+    def versions(self) -> dict[int, str]:
+        """The folder of each complete version, oldest first; of several attempts, just one."""
+        return dict(self._complete())
 
     def current(self) -> Version | None:
-        """The newest published version, if there is one."""
-        newest_first = reversed(self._attempts())
-        return next((found for found in newest_first if self._is_published(found.folder)), None)
+        """The newest complete version, if there is one."""
+        return max(self._complete(), default=None)
 
     def read(self) -> DataFrame:
-        """The rows of the newest published version."""
+        """The rows of the current version."""
         current = self.current()
         if current is None:
             raise FileNotFoundError(f"no table has been published at {self.location}")
@@ -72,7 +67,7 @@ class Table:
 
     def read_folder(self, folder: str) -> DataFrame:
         """The rows of one version, with the schema and column order in which they were written."""
-        marker = json.loads(files.read_text(self.spark, f"{folder}/{_MARKER}"))
+        marker = self._marker(folder)
         if "schema" not in marker:
             raise ValueError(f"{folder} holds files, such as a model, rather than rows")
         schema = StructType.fromJson(marker["schema"])
@@ -99,16 +94,14 @@ class Table:
         """Publish what ``save`` writes to the folder that it is given; return that folder."""
         return self._add_version(save, {}, None)
 
-    def move_own_versions_to(self, archive: Table, *, version: int | None = None) -> None:
-        """Hand what this very object wrote over to another table, where it stays readable."""
-        while self._own_folders:
-            files.move(self.spark, self._own_folders.pop(0), archive._new_folder(version))
+    def name_of(self, folder: str) -> str:
+        """What tells the write in ``folder`` from every other one, wherever it is moved."""
+        return self._marker(folder)["name"]
 
-    def _new_folder(self, version: int | None = None) -> str:
-        if version is None:
-            current = self.current()
-            version = current.number + 1 if current else 1
-        return f"{self.location}/v{version:06d}-{uuid.uuid4().hex[:8]}"
+    def hand_over(self, archive: Versions) -> None:
+        """Move every complete version into ``archive``, where it stays readable."""
+        for _, folder in self._complete():
+            files.move(self.spark, folder, f"{archive._shelf}/{self.name_of(folder)}")
 
     def _write(
         self,
@@ -125,21 +118,58 @@ class Table:
         return self._add_version(writer.save, marker, version)
 
     def _add_version(self, save: Callable[[str], None], marker: dict, version: int | None) -> str:
-        folder = self._new_folder(version)
+        if version is None:
+            current = self.current()
+            version = current.number + 1 if current else 1
+        name = f"v{version:06d}-{uuid.uuid4().hex[:8]}"
+        folder = f"{self._shelf}/{name}"
         save(folder)
-        files.write_text(self.spark, f"{folder}/{_MARKER}", json.dumps(marker))
-        self._own_folders.append(folder)
-        _log.info("published %s", folder)
+        described = json.dumps({**marker, "number": version, "name": name})
+        files.write_text(self.spark, f"{folder}/{_MARKER}", described)
         return folder
 
-    def _attempts(self) -> list[Version]:
-        matches = map(_VERSION_FOLDER.fullmatch, files.child_names(self.spark, self.location, "v*"))
-        return sorted(
-            Version(int(match[1]), f"{self.location}/{match[0]}") for match in matches if match
-        )
+    def _complete(self) -> list[Version]:
+        markers = files.matching(self.spark, self._shelf, f"v*/{_MARKER}")
+        found = filter(None, map(_PUBLISHED_VERSION.search, markers))
+        return sorted(Version(int(match[2]), f"{self._shelf}/{match[1]}") for match in found)
+
+    def _marker(self, folder: str) -> dict:
+        return json.loads(files.read_text(self.spark, f"{folder}/{_MARKER}"))
+
+
+class Table(Versions):
+    """Versions of which the current one lies at ``location`` itself.
 
-    def _is_published(self, folder: str) -> bool:
-        return files.exists(self.spark, f"{folder}/{_MARKER}")
+    Rows that were read from a table must be used before it is published again.
+    """
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        super().__init__(spark, location)
+        parent, slash, name = self.location.rpartition("/")
+        self._shelf = f"{parent}{slash}_versions/{name}"
+
+    def current(self) -> Version | None:
+        """The version in place or, after a stop during a swap, the newest complete one."""
+        return self._in_place() or super().current()
+
+    def _in_place(self) -> Version | None:
+        if not files.exists(self.spark, f"{self.location}/{_MARKER}"):
+            return None
+        return Version(self._marker(self.location)["number"], self.location)
+
+    def _complete(self) -> list[Version]:
+        return super()._complete() + list(filter(None, [self._in_place()]))
+
+    def _add_version(self, save: Callable[[str], None], marker: dict, version: int | None) -> str:
+        replaced = self._in_place()
+        if replaced is None and files.exists(self.spark, self.location):
+            raise FileExistsError(f"{self.location} exists and is not a published table")
+        folder = super()._add_version(save, marker, version)
+        if replaced:
+            files.move(self.spark, self.location, f"{self._shelf}/{self.name_of(self.location)}")
+        files.move(self.spark, folder, self.location)
+        _log.info("published %s", self.location)
+        return self.location
 
 
 def publish(rows: DataFrame, location: str) -> DataFrame:
