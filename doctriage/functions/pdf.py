@@ -1,166 +1,194 @@
-"""The pieces of a PDF file: its numbered objects, their entries, and the text a stream shows.
+"""Expressions over the pieces of a PDF file: dictionary entries, drawing instructions and fonts.
 
 Bytes are handled as Latin-1 text, one character each, so that Spark's patterns apply to them.
+Characters beyond Latin-1 are then free to mark what lies between the strings of a page.
 """
 
 from __future__ import annotations
 
-import zlib
-from functools import reduce
-
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from doctriage.functions import text
 from doctriage.functions.binding import let
 
-# A stream that inflates beyond this is taken for a decompression bomb, and counts as unreadable.
-MAX_STREAM_BYTES = 256 * 1024 * 1024
+# The operators that decide what text a page shows.
+SHOW, SET_FONT, DRAW, SAVE, RESTORE = "Tj", "Tf", "Do", "q", "Q"
 
-_BYTES = "ISO-8859-1"
+UNDECODED = "\uffff"
+_LINE_MARK, _GAP_MARK, _OPERATOR_MARK = "\ufdd0", "\ufdd1", "\ufdd2"
 
-_STREAM_START = r"(?<=>>)\s*+stream\r?\n"
-_OBJECT = rf"(?s)(?<!\d)\d++\s++\d++\s++obj.*?(?:{_STREAM_START}.*?(?:endstream|\z)|endobj|\z)"
+_BYTES = "ISO-8859-1"
 _POINTER = r"(?<!\d)(\d{1,18}+)\s++\d++\s++R"
-
-# A string may hold balanced brackets without escapes; the pattern follows them eight deep.
-_STRING = reduce(lambda inner, _: rf"\((?:[^\\()]++|\\.|{inner})*+\)?", range(8), "(?!)")
-_PLAIN_STRING = r"^\([ -\[\]-\xff]*+(?<=\))\z"
+_NAME = r"/[^\s/\[\]()<>%]*+"
+_STRING = r"\((?:[^\\)]++|\\.)*+\)?"
+_PLAIN_STRING = r"^\([^\\]*+(?<=\))\z"
 _HEX_STRING = r"<[0-9A-Fa-f\s]*+>"
-_NOT_SHOWN = r"%[^\r\n]*+|<<.*?(?:>>|\z)|\bID\s.*?(?:\sEI\b|\z)"
+_STATE = rf"{_NAME}\s++(?:[-+.\d]++\s++Tf|Do)|(?<![\w*])[qQ](?!\w)"
+_NOT_SHOWN = rf"%[^\r\n]*+|<<(?:{_STRING}|[^(>]++|>(?!>))*+|\bID\s.*?(?:\sEI\b|\z)|{_NAME}"
 # Moving on by 0.15 of the font size between two strings, or along the same line, reads as a space.
 _WORD_GAP = r"-(?:\d{4,}+|1[5-9]\d|[2-9]\d\d)(?:\.\d*+)?(?=\s*+[(<])|(?<![\d.])0[.0]*+\s++T[dD]"
 _NEW_LINE = r"(?<![\w/])(?:T[*dDm]|ET)"
-_TEXT_PIECE = (
-    rf"""(?s){_NOT_SHOWN}|((?:{_STRING}|{_HEX_STRING})(?:\s*+['"])?|{_WORD_GAP}|{_NEW_LINE})"""
+_PIECE = (
+    rf"""(?s)((?:{_STRING}|{_HEX_STRING})(?:\s*+['"])?|{_WORD_GAP}|{_NEW_LINE}|{_STATE})"""
+    f"|{_NOT_SHOWN}"
 )
 
 # Embedded fonts often number their glyphs from 0 or 1, which no character encoding does.
-_GLYPH_NUMBER = r"[\x00-\x07\x0b\x0e-\x1f]"
-_UNDECODED = "\x00"
+_GLYPH_NUMBERS = r"[\x00-\x07\x0b\x0e-\x1f][\x00-\xff]*+"
+_CODE = r"<(\p{XDigit}{1,4})>\s*+"
+_VALID_UTF16 = r"(?i)^(?:(?!D[89A-F])\p{XDigit}{4}|D[89AB]\p{XDigit}{2}D[C-F]\p{XDigit}{2})*+$"
 
 
-def objects(body: Column) -> Column:
-    """The objects of a file as written, found by reading it through: offset tables can be wrong."""
-    return F.regexp_extract_all(F.decode(body, _BYTES), F.lit(_OBJECT), 0)
+def as_text(data: Column) -> Column:
+    """Bytes as one character each."""
+    return F.decode(data, _BYTES)
 
 
 def is_encrypted(body: Column) -> Column:
     """Whether a file names an encryption, without whose key its streams are noise."""
-    has_entry = F.decode(body, _BYTES).rlike(rf"/Encrypt\s*+(?:<<|{_POINTER})")
+    has_entry = as_text(body).rlike(rf"/Encrypt\s*+(?:<<|{_POINTER})")
     return F.contains(body, F.lit(b"/Encrypt")) & has_entry
 
 
-def object_number(written: Column) -> Column:
-    """The number by which other objects point to this one."""
-    return F.regexp_extract(written, r"^\d+", 0).try_cast("long")
+def has_name(entries: Column, key: str, *names: str) -> Column:
+    """Whether the entry ``key`` is one of the ``names``."""
+    return entries.rlike(rf"/{key}\s*+/(?:{'|'.join(names)})\b")
 
 
-def entries(written: Column) -> Column:
-    """An object without its number and its stream."""
-    return F.regexp_extract(written, rf"(?s)obj(.*?)(?:{_STREAM_START}|\z)", 1)
+def value(entries: Column, key: str) -> Column:
+    """The pointer, array or name under ``key``, or a dictionary and all after it; else null."""
+    pattern = rf"(?s)/{key}(?!\w)\s*+({_POINTER}|\[[^\]]*+|<<.*|/\w++)"
+    return F.get(F.regexp_extract_all(entries, F.lit(pattern), 1), 0)
 
 
-def stream_data(written: Column) -> Column:
-    """An object's stream as stored; null if it has none."""
-    data = F.regexp_extract(written, rf"(?s){_STREAM_START}(.*)endstream\z", 1)
-    return F.when(written.endswith("endstream"), data)
+def pointer(found: Column) -> Column:
+    """The number of the object that a ``value`` points to; null if it is no pointer."""
+    return F.get(F.regexp_extract_all(found, F.lit(f"^{_POINTER}"), 1), 0).cast("long")
 
 
-def has_name(object_entries: Column, key: str, *names: str) -> Column:
-    """Whether the entry ``key`` is one of the ``names``."""
-    return object_entries.rlike(rf"/{key}\s*+/(?:{'|'.join(names)})\b")
+def pointers(found: Column) -> Column:
+    """The numbers of all objects that an array or a single pointer names, in order."""
+    return F.regexp_extract_all(found, F.lit(_POINTER), 1).cast("array<bigint>")
 
 
-def pointers(object_entries: Column, key: str) -> Column:
-    """The numbers of the objects that the entry ``key`` points to, in order."""
-    value = F.regexp_extract(object_entries, rf"/{key}\s*+(\[[^\]]*+|<<[^>]*+|{_POINTER})", 1)
-    return F.regexp_extract_all(value, F.lit(_POINTER), 1).cast("array<bigint>")
+def named_pointers(dictionary: Column) -> Column:
+    """The ``names`` of a dictionary whose values are pointers, and the ``numbers`` of these."""
+    inside = F.regexp_extract(dictionary, r"<<(?:[^<>]++|<<[^<>]*+>>)*+", 0)
+    names, numbers = (
+        F.regexp_extract_all(inside, F.lit(rf"({_NAME})\s++{_POINTER}"), part) for part in (1, 2)
+    )
+    return F.struct(names.alias("names"), numbers.cast("array<bigint>").alias("numbers"))
 
 
-def decoded(data: Column, object_entries: Column) -> Column:
-    """The content of a plain or deflated stream; null if it is damaged or packed otherwise."""
+def look_up(keys: Column, values: Column, key: Column) -> Column:
+    """The value in the place of the first ``key``, or null. Unlike in a map, keys may repeat."""
+    return F.get(values, (F.array_position(keys, key) - 1).cast("int"))
 
-    @F.arrow_udf("binary")
-    def inflate_all(streams: pa.Array) -> pa.Array:
-        return pa.array([one and _inflate(one) for one in streams.to_pylist()], pa.binary())
 
-    is_deflated = object_entries.rlike(r"/Filter\s*+(?:/FlateDecode|\[\s*+/FlateDecode\s*+\])")
-    inflated = F.decode(inflate_all(F.when(is_deflated, F.encode(data, _BYTES))), _BYTES)
-    return F.when(object_entries.contains("/Filter"), inflated).otherwise(data)
+def step(operator: Column, operand: Column, target: Column | None = None) -> Column:
+    """One instruction; ``target`` is the object that its operand names, once that is known."""
+    target = F.lit(None).cast("long") if target is None else target
+    return F.struct(operator.alias("operator"), operand.alias("operand"), target.alias("target"))
 
 
-def _inflate(stream: bytes) -> bytes | None:
-    inflater = zlib.decompressobj()
-    try:
-        content = inflater.decompress(stream, MAX_STREAM_BYTES)
-    except zlib.error:
-        return None
-    return content if inflater.eof else None
+def steps(content: Column) -> Column:
+    """The instructions of a content stream that bear on text.
 
+    All strings between two of the others become one ``SHOW``, still in the codes of their font.
+    """
 
-def packed_objects(content: Column, object_entries: Column) -> Column:
-    """The ``number`` and ``entries`` of each object in an object stream.
+    def parsed(part: Column, index: Column) -> Column:
+        operator = F.regexp_extract(part, r"\w++\z", 0)
+        other = step(operator, F.regexp_extract(part, _NAME, 0))
+        return F.when(index % 2 == 0, step(F.lit(SHOW), part)).otherwise(other)
+
+    pieces = F.transform(F.regexp_extract_all(content, F.lit(_PIECE), 1), _piece_text)
+    parts = F.transform(F.split(F.array_join(pieces, ""), _OPERATOR_MARK), parsed)
+    return F.filter(parts, lambda one: (one.operator != SHOW) | (one.operand != ""))
 
-    Such a stream starts with pairs of number and offset; offsets count from its entry ``First``.
-    """
-    first = F.regexp_extract(object_entries, r"/First\s++(\d{1,9})", 1).try_cast("int")
-    numbers, offsets = (
-        F.regexp_extract_all(F.left(content, first), F.lit(r"(\d{1,9})\s+(\d{1,9})"), part)
-        for part in (1, 2)
-    )
-    starts = F.transform(offsets, lambda offset: first + offset.cast("int"))
-    ends = F.filter(F.array_append(starts, F.length(content)), lambda _, index: index > 0)
-    bodies = F.zip_with(starts, ends, lambda start, end: content.substr(start + 1, end - start))
-    return F.arrays_zip(numbers.cast("array<bigint>").alias("number"), bodies.alias("entries"))
 
+def glyph_table(content: Column) -> Column:
+    """Each ``code`` of a ToUnicode map with its ``letters``; empty for any other stream."""
 
-def leaves(root: Column, children: Column) -> Column:
-    """The leaves of a tree from left to right, given a map from its inner nodes to their children.
+    def listed(kind: str, entry: str) -> Column:
+        sections = F.regexp_extract_all(content, F.lit(f"(?s)beginbf{kind}(.*?)endbf{kind}"), 1)
+        return F.regexp_extract_all(F.array_join(sections, " "), F.lit(entry), 0)
 
-    No tree is deeper than it has inner nodes, so a damaged one with a cycle comes to an end too.
+    def expanded(entries: Column, ends: int) -> Column:
+        return F.transform(entries, lambda entry: _glyphs(entry, ends))
+
+    singles = listed("char", _CODE + _HEX_STRING)
+    ranges = listed("range", rf"{_CODE}{_CODE}(?:{_HEX_STRING}|\[[^\]]*+\])")
+    table = F.flatten(F.concat(expanded(singles, 1), expanded(ranges, 2)))
+    return F.when(content.contains("beginbf"), table).otherwise(F.array())
+
+
+def decoded(codes: Column, font: Column) -> Column:
+    """The letters of a ``SHOW``, with ``UNDECODED`` where the font does not tell them.
+
+    ``font`` has ``is_wide`` for two-byte codes, and a ``map`` with ``codes`` and ``letters``.
     """
-    inner = F.map_keys(children)
 
-    def descend(nodes: Column, _: Column) -> Column:
-        below = F.transform(nodes, lambda n: F.coalesce(F.try_element_at(children, n), F.array(n)))
-        deeper = F.array_distinct(F.flatten(below))
-        return F.when(F.arrays_overlap(nodes, inner), deeper).otherwise(nodes)
+    def letters(code: Column) -> Column:
+        high_byte = F.when(font.is_wide, F.ascii(code)).otherwise(0)
+        number = high_byte * 256 + F.ascii(F.right(code, F.lit(1)))
+        fallback = F.when(font.is_wide | (code < " "), UNDECODED).otherwise(code)
+        known = F.coalesce(look_up(font.map.codes, font.map.letters, number), fallback)
+        return F.when(F.ascii(code) > 255, code).otherwise(known)
 
-    lowest = F.aggregate(inner, F.array(root), descend)
-    return F.when(root.isNotNull(), F.array_except(lowest, inner))
+    pairs = F.regexp_extract_all(codes, F.lit(r"(?s)[\x00-\xff]{2}|."), 0)
+    each = F.when(font.is_wide, pairs).otherwise(F.split(codes, ""))
+    plain = text.as_windows_1252(F.regexp_replace(codes, _GLYPH_NUMBERS, UNDECODED))
+    is_mapped = font.is_wide | (F.array_size(font.map.codes) > 0)
+    return F.when(is_mapped, F.array_join(F.transform(each, letters), "")).otherwise(plain)
 
 
-def shown_text(content: Column) -> Column:
-    """The lines that a content stream shows; null if it shows only glyphs without known letters."""
+def lines(shown: Column) -> Column:
+    """The ``decoded`` text of a page as trimmed lines, none of them empty."""
+    spaced = F.regexp_replace(shown, f" ?[{_GAP_MARK}{UNDECODED}]++ ?", " ")
+    broken = F.regexp_replace(spaced, f"(?<! ) *+[\n{_LINE_MARK}][ \n{_LINE_MARK}]*+", "\n")
+    return F.btrim(broken, F.lit(" \n"))
 
-    def tidy(shown: Column) -> Column:
-        known = F.replace(text.as_windows_1252(shown), F.lit(_UNDECODED), F.lit(" "))
-        lines = F.btrim(F.regexp_replace(known, r"(?<! ) *+\n[ \n]*+", "\n"), F.lit(" \n"))
-        is_legible = ~shown.contains(_UNDECODED) | shown.rlike(r"[^\x00\s]")
-        return F.when(is_legible, lines)
 
-    pieces = F.regexp_extract_all(content, F.lit(_TEXT_PIECE), 1)
-    return let(F.array_join(F.transform(pieces, _piece_text), ""), tidy)
+def _glyphs(entry: Column, ends: int) -> Column:
+    """An entry has one code or the two ``ends`` of a range, then all its letters or the first."""
 
+    def of_numbers(numbers: Column) -> Column:
+        first, last = (F.conv(numbers[place], 16, 10).cast("int") for place in (0, ends - 1))
+        start = F.get(numbers, ends)
+        stem, last_unit = F.left(start, F.length(start) - 4), F.right(start, F.lit(4))
 
-def _piece_text(piece: Column) -> Column:
-    def letters(codes: Column) -> Column:
-        return F.when(codes.rlike(_GLYPH_NUMBER), _UNDECODED).otherwise(codes)
+        def glyph(code: Column, offset: Column) -> Column:
+            unit = F.lpad(F.hex(F.conv(last_unit, 16, 10).cast("int") + offset), 4, "0")
+            listed = F.when(entry.endswith("]"), F.get(numbers, ends + offset))
+            letters = let(listed.otherwise(F.concat(stem, unit)), _from_utf16)
+            return F.struct(code.alias("code"), letters.alias("letters"))
+
+        return F.transform(F.sequence(first, F.greatest(first, last)), glyph)
 
+    bare = F.regexp_replace(entry, r"\s", "")
+    return let(F.regexp_extract_all(bare, F.lit(r"<(\p{XDigit}*+)>"), 1), of_numbers)
+
+
+def _from_utf16(digits: Column) -> Column:
+    return F.when(digits.rlike(_VALID_UTF16), F.decode(F.unhex(digits), "UTF-16BE"))
+
+
+def _piece_text(piece: Column) -> Column:
     inside = F.regexp_extract(piece, r"(?s)^.(.*)[)>]", 1)
     # A hex string with an odd number of digits ends in an implied zero.
     digits = F.concat(F.regexp_replace(inside, r"\s", ""), F.lit("0"))
-    from_hex = F.decode(F.unhex(F.regexp_extract(digits, "^(?:..)*+", 0)), _BYTES)
+    from_hex = as_text(F.unhex(F.regexp_extract(digits, "^(?:..)*+", 0)))
     codes = F.when(piece.startswith("("), let(inside, _unescaped)).otherwise(from_hex)
-    line_break = F.when(piece.endswith("'") | piece.endswith('"'), "\n").otherwise("")
-    is_string = piece.startswith("(") | piece.startswith("<")
+    line_break = F.when(piece.endswith("'") | piece.endswith('"'), _LINE_MARK).otherwise("")
+    mark = F.lit(_OPERATOR_MARK)
     return (
-        F.when(piece.startswith("T") | (piece == "ET"), "\n")
+        F.when(piece.startswith("T") | (piece == "ET"), _LINE_MARK)
         .when(piece.rlike(_PLAIN_STRING), F.substring(piece, 2, F.length(piece) - 2))
-        .when(is_string, F.concat(line_break, let(codes, letters)))
-        .when(piece != "", " ")
+        .when(piece.startswith("(") | piece.startswith("<"), F.concat(line_break, codes))
+        .when(piece.startswith("/") | piece.isin(SAVE, RESTORE), F.concat(mark, piece, mark))
+        .when(piece != "", _GAP_MARK)
     )
 
 

@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doctriage.functions import text
+from doctriage.operators.joins import lookup_join
 from doctriage.operators.partitions import spread
 from doctriage.operators.pdf_pages import read_pdfs
 from doctriage.sources.schemas import CORPUS, EXTRACTED_COLUMNS
+from doctriage.sources.scratch import stage
 
 OK = "ok"
 
@@ -44,8 +46,8 @@ def triage(downloads: DataFrame) -> DataFrame:
 def extract_text(downloads: DataFrame) -> DataFrame:
     """One corpus row per download, under its id, with its run, time and ``triage`` verdict.
 
-    The text is null if no file came or none of its pages could be read; a file that came is then
-    flagged as unreadable.
+    The text is null if no file came or nothing in it could be read. A file is flagged as fillable
+    if its form has a text field, and otherwise as unreadable if it gave no text.
     """
     verdict = F.col("verdict")
     files = (
@@ -60,10 +62,9 @@ def extract_text(downloads: DataFrame) -> DataFrame:
             F.when(verdict == OK, F.col("body")).alias("body"),
         )
     )
-    has_text = F.col("text").isNotNull()
     flag = (
-        F.when(has_text & F.col("has_fields"), text.FILLABLE)
-        .when(has_text, text.NOT_FILLABLE)
+        F.when(F.col("has_text_field"), text.FILLABLE)
+        .when(F.col("text").isNotNull(), text.NOT_FILLABLE)
         .when(verdict.isin(OK, "not_pdf", "truncated"), text.UNREADABLE)
     )
     rows = read_pdfs(files).withColumns(
@@ -72,6 +73,21 @@ def extract_text(downloads: DataFrame) -> DataFrame:
     return rows.select(*CORPUS.names, "run_id", "downloaded_at", "verdict")
 
 
+def with_last_download(pdf_links: DataFrame, downloads: DataFrame) -> DataFrame:
+    """Add to distinct PDF links their run's latest ``download_id``, its text, and a ``status``.
+
+    Only those downloads are read. The status is their ``triage`` verdict, or ``missing``.
+    """
+    key = ["run_id", "pdf_url"]
+    last = F.max(F.struct("downloaded_at", "download_id")).download_id.alias("download_id")
+    links = stage(pdf_links.join(downloads.groupBy(*key).agg(last), key, "left"))
+    wanted = lookup_join(downloads, links.select("download_id").dropna(), ["download_id"], "semi")
+    extracted = extract_text(wanted).select(
+        *key, *EXTRACTED_COLUMNS, F.col("verdict").alias("status")
+    )
+    return links.join(extracted, key, "left").fillna("missing", ["status"])
+
+
 def as_attempts(extracted: DataFrame) -> DataFrame:
     """The rows of ``extract_text`` as attempts, for the jobs that keep a URL's latest text."""
     renamed = extracted.withColumnsRenamed({"pdf_id": "extract_id", "downloaded_at": "scraped_at"})

@@ -1,106 +1,254 @@
 """Reading PDF files as a table of their objects.
 
-A PDF is a graph: a catalog points to a tree of pages, and each page to the streams that draw it.
-Files are exploded into objects, and streams are reduced to their text before the first shuffle, so
-images and fonts never travel. One grouping keeps the last version of each object, which also drops
-copies of a file, and a second one follows the pointers to put the pages in order.
+A PDF is a graph: a catalog points to a tree of pages, and each page to the streams that draw it,
+to its fonts and to reusable drawings. Files are exploded into chunks of their objects, and these
+are reduced to the text they show before the first shuffle, so images, font programs and graphics
+never travel. One grouping puts each object together, which also drops copies of a file. A second
+one gathers a file's dictionaries and text, little more than its result row holds, and follows the
+pointers between them.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from doctriage.functions import pdf
-from doctriage.functions.binding import once
-from doctriage.operators.ordering import latest
+from doctriage.functions import pdf, pdf_bytes
+from doctriage.functions.binding import let, once
 
 PAGE_BREAK = "\f"
 
-# Field types that take input: text boxes, buttons and choices. A signature field does not.
-_INPUT_FIELDS = ("Tx", "Btn", "Ch")
+_CHUNKS = "position long, number long, part long, entries binary, content binary"
+_CHUNK_TYPES = [pa.int64()] * 3 + [pa.binary()] * 2
+_BATCH_BYTES, _BYTES_PER_ROW = 4 * 1024 * 1024, 64
+
+# Apart from reusable drawings, streams with these entries are images, fonts, tables or attachments.
+_NO_INSTRUCTIONS = re.compile(rb"/Subtype\s*+(?!/Form)|/Length1|/Type\s*/(?:XRef|EmbeddedFile)")
 
 
 def read_pdfs(files: DataFrame) -> DataFrame:
-    """Replace ``body`` by ``text``, ``num_pages``, ``num_pages_scraped`` and ``has_fields``.
+    """Replace ``body`` by ``text``, ``num_pages``, ``num_pages_scraped`` and ``has_text_field``.
 
     The other columns must identify a file; its copies give one row. Pages are separated by form
-    feeds, so a scan gives a blank text. The text is null if no page could be read, and the counts
-    are null if not even the list of pages could.
+    feeds, so a scan gives a blank text. A page counts as read only if all its streams are sound
+    and all its glyphs have known letters, but whatever is legible of it stays in the text. The text
+    is null if nothing could be read, and the counts are null if not even the list of pages could.
     """
     file_key = [name for name in files.columns if name != "body"]
-    documents = (
-        _objects(files, file_key)
-        .groupBy(*file_key)
-        .agg(
-            F.max_by("number", F.when(F.col("is_catalog"), F.col("position"))).alias("catalog"),
-            F.bool_or("is_field").alias("has_fields"),
-            *(_by_number(name).alias(f"{name}_of") for name in ("kids", "streams", "text")),
-        )
+    # An edited file has the new version of an object appended, so lookups go from back to front.
+    described = F.struct("position", "number", "entries", "steps", "codes", "letters")
+    newest_first = F.sort_array(F.collect_list(described), asc=False).alias("objects")
+    documents = _objects(files, file_key).groupBy("file").agg(newest_first)
+
+    def named(key: str, name: str) -> Column:
+        return F.filter("objects", lambda one: pdf.has_name(one.entries, key, name))
+
+    catalog = F.col("catalog")
+    fields = _pointers(pdf.value(_resolved(pdf.value(catalog, "AcroForm")), "Fields"))
+    page_tree = pdf.pointers(pdf.value(catalog, "Pages"))
+    # The helpers below read the earlier of these columns by name.
+    stages = {
+        "numbers": F.col("objects.number"),
+        "branches": F.filter("objects", lambda one: one.entries.contains("/Kids")).number,
+        "catalog": F.get(named("Type", "Catalog"), 0).entries,
+        "drawings": F.transform(named("Subtype", "Form"), _drawing),
+        "has_text_field": F.exists(_leaves(fields, "FT"), lambda field: field.inherited == "/Tx"),
+        "pages": F.transform(_leaves(page_tree, "Resources"), _page_steps),
+        "shown": F.transform("pages", _shown),
+    }
+    for name, column in stages.items():
+        documents = documents.withColumn(name, once(column))
+
+    pages = F.nullif(F.array_size("shown"), F.lit(0))
+    pages_read = F.array_size(F.filter("shown", lambda page: ~page.contains(pdf.UNDECODED)))
+    joined = F.array_join(F.transform("shown", pdf.lines), PAGE_BREAK, "")
+    return documents.select(
+        "file.*",
+        F.col("has_text_field").eqNullSafe(True).alias("has_text_field"),
+        let(joined, lambda text: F.when((pages_read > 0) | text.rlike(r"\S"), text)).alias("text"),
+        pages.alias("num_pages"),
+        F.when(pages > 0, pages_read).alias("num_pages_scraped"),
     )
 
-    def stream_texts(page: Column) -> Column:
-        streams = F.try_element_at("streams_of", page)
-        return F.transform(streams, lambda stream: F.try_element_at("text_of", stream))
-
-    def page_text(texts: Column) -> Column:
-        return F.when(F.forall(texts, F.isnotnull), F.array_join(F.array_remove(texts, ""), "\n"))
-
-    page_numbers = pdf.leaves(F.col("catalog"), F.col("kids_of"))
-    pages = F.transform(F.transform(page_numbers, stream_texts), page_text)
-    has_pages = F.array_size("pages") > 0
-    pages_read = F.when(has_pages, F.array_size(F.array_compact("pages")))
-    return documents.withColumn("pages", once(pages)).select(
-        *file_key,
-        "has_fields",
-        F.when(pages_read > 0, F.array_join("pages", PAGE_BREAK, "")).alias("text"),
-        F.when(has_pages, F.array_size("pages")).alias("num_pages"),
-        pages_read.alias("num_pages_scraped"),
-    )
 
+def chunk_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The chunks of each ``file``'s ``body``, in batches of a bounded number of bytes."""
+    for batch in batches:
+        held, size = [], 0
+        for row, body in enumerate(batch["body"]):
+            for chunk in _chunks(body.as_py() or b""):
+                if size > _BATCH_BYTES:
+                    yield _chunk_batch(batch["file"], held)
+                    held, size = [], 0
+                held.append((row, *chunk))
+                size += _BYTES_PER_ROW + len(chunk[-2] or b"") + len(chunk[-1] or b"")
+        if held:
+            yield _chunk_batch(batch["file"], held)
+
+
+def _chunks(body: bytes) -> Iterator[tuple]:
+    """An object's entries come with its part 0. A file without objects still has one row."""
+    position = 0
+    for position, (number, entries, stream) in enumerate(pdf_bytes.objects(body), start=1):
+        is_drawn = stream is not None and not _NO_INSTRUCTIONS.search(entries)
+        contents = pdf_bytes.instructions(entries, stream) if is_drawn else [None]
+        for part, content in enumerate(contents):
+            yield position, number, part, None if part else entries, content
+    if position == 0:
+        yield position, None, 0, None, None
 
-def _by_number(name: str) -> Column:
-    """A column of one file's objects as a map. They came from a single row, so they fit in one."""
-    entry = F.when(F.col(name).isNotNull() & F.col("number").isNotNull(), F.struct("number", name))
-    return F.map_from_entries(F.collect_list(entry))
+
+def _chunk_batch(files: pa.Array, chunks: list[tuple]) -> pa.RecordBatch:
+    rows, *columns = zip(*chunks)
+    names = ["file", *(column.split()[0] for column in _CHUNKS.split(","))]
+    return pa.record_batch([files.take(list(rows)), *map(pa.array, columns, _CHUNK_TYPES)], names)
 
 
 def _objects(files: DataFrame, file_key: list[str]) -> DataFrame:
-    """What each object points to or shows. A file without objects keeps one row of nulls."""
-    body, written, entries, content = map(F.col, ("body", "written", "entries", "content"))
-    is_image = pdf.has_name(entries, "Subtype", "Image")
-    # Apart from reusable drawings, streams with these entries are images, fonts or attachments.
-    may_hold_text = ~entries.rlike("/Subtype|/Length1") | pdf.has_name(entries, "Subtype", "Form")
-    itself = F.struct(pdf.object_number(written).alias("number"), entries)
-    members = F.when(pdf.has_name(entries, "Type", "ObjStm"), pdf.packed_objects(content, entries))
-
-    found = F.when(~pdf.is_encrypted(body), pdf.objects(body))
-    unpacked = (
-        files.select(*file_key, F.posexplode_outer(found).alias("position", "written"))
-        .withColumn("entries", pdf.entries(written))
-        .withColumns({"itself": itself, "data": F.when(may_hold_text, pdf.stream_data(written))})
-        .withColumn("content", pdf.decoded(F.col("data"), entries))
-        .withColumn("members", members)
-        .withColumn("text", F.when(F.col("members").isNull(), pdf.shown_text(content)))
-        .select(
-            *file_key, "position", "text", F.inline_outer(F.coalesce("members", F.array("itself")))
-        )
+    """Each object's entries, and its stream as ``steps`` and as a glyph map; null if damaged."""
+    body, content = F.col("body"), F.col("content")
+    bodies = files.select(
+        F.struct(*file_key).alias("file"), F.when(~pdf.is_encrypted(body), body).alias("body")
+    )
+    schema = StructType([bodies.schema["file"], *StructType.fromDDL(_CHUNKS)])
+    chunks = bodies.mapInArrow(chunk_rows, schema).withColumn("content", once(pdf.as_text(content)))
+    read = F.struct(
+        "part",
+        pdf.as_text(F.col("entries")).alias("entries"),
+        pdf.steps(content).alias("steps"),
+        pdf.glyph_table(content).alias("glyphs"),
     )
+    whole = chunks.withColumn("read", read).groupBy("file", "position", "number")
+    glyphs = F.flatten("parts.glyphs")
+    return whole.agg(F.sort_array(F.collect_set("read")).alias("parts")).withColumns(
+        {
+            "entries": F.col("parts")[0].entries,
+            "steps": F.flatten("parts.steps"),
+            "codes": glyphs.code,
+            "letters": glyphs.letters,
+        }
+    )
+
+
+def _object(number: Column) -> Column:
+    return pdf.look_up(F.col("numbers"), F.col("objects"), number)
+
+
+def _resolved(found: Column) -> Column:
+    """A value, or the object that it points to."""
+    return F.coalesce(_object(pdf.pointer(found)).entries, found)
+
+
+def _pointers(found: Column) -> Column:
+    """The objects that a value names: by one pointer, by an array, or by a pointer to an array."""
+    array = let(_resolved(found), lambda value: F.when(value.rlike(r"^\s*\["), value))
+    return pdf.pointers(F.coalesce(array, found))
+
+
+def _leaves(roots: Column, key: str) -> Column:
+    """The leaves under ``roots`` from left to right, each with the value of ``key`` it inherits.
+
+    No tree is deeper than it has branches, so a damaged one with a cycle comes to an end too.
+    """
+
+    def node(number: Column, above: Column) -> Column:
+        entries = _object(number).entries
+        inherited = F.coalesce(pdf.value(entries, key), above).alias("inherited")
+        kids = _pointers(pdf.value(entries, "Kids")).alias("kids")
+        return F.struct(number.alias("number"), inherited, kids)
+
+    def children(one: Column) -> Column:
+        return F.coalesce(F.transform(one.kids, lambda kid: node(kid, one.inherited)), F.array(one))
 
-    is_catalog = pdf.has_name(entries, "Type", "Catalog")
-    kids = F.when(is_catalog, pdf.pointers(entries, "Pages")).when(
-        pdf.has_name(entries, "Type", "Pages"), pdf.pointers(entries, "Kids")
+    def descend(nodes: Column, _: Column) -> Column:
+        deeper = F.array_distinct(F.flatten(F.transform(nodes, children)))
+        return F.when(F.exists(nodes.kids, F.isnotnull), deeper).otherwise(nodes)
+
+    top = F.struct(F.lit(None), F.lit(None), roots)
+    top = top.cast("struct<number: long, inherited: string, kids: array<long>>")
+    lowest = F.aggregate(F.array_append("branches", F.lit(0).cast("long")), F.array(top), descend)
+    return F.filter(lowest, lambda one: F.isnull(one.kids) & F.isnotnull(one.number))
+
+
+def _bound(steps: Column, resources: Column) -> Column:
+    """The steps with the targets that ``resources`` give to the names that have none yet."""
+
+    def bind(tables: Column) -> Column:
+        def with_target(one: Column) -> Column:
+            table = pdf.look_up(F.lit([pdf.SET_FONT, pdf.DRAW]), tables, one.operator)
+            target = F.coalesce(one.target, pdf.look_up(table.names, table.numbers, one.operand))
+            return pdf.step(one.operator, one.operand, target)
+
+        return F.transform(steps, with_target)
+
+    kinds = let(
+        _resolved(resources),
+        lambda some: F.array(pdf.value(some, "Font"), pdf.value(some, "XObject")),
     )
-    streams = F.concat(pdf.pointers(entries, "Contents"), pdf.pointers(entries, "XObject"))
-    described = unpacked.select(
-        *file_key,
-        "number",
-        "position",
-        is_catalog.alias("is_catalog"),
-        pdf.has_name(entries, "FT", *_INPUT_FIELDS).alias("is_field"),
-        kids.alias("kids"),
-        F.when(pdf.has_name(entries, "Type", "Page"), streams).alias("streams"),
-        F.when(is_image, "").otherwise(F.col("text")).alias("text"),
+    return let(F.transform(kinds, lambda kind: let(_resolved(kind), pdf.named_pointers)), bind)
+
+
+def _drawing(form: Column) -> Column:
+    """A reusable drawing, whose choice of font ends with it."""
+    save, restore = (F.array(pdf.step(F.lit(name), F.lit(""))) for name in (pdf.SAVE, pdf.RESTORE))
+    steps = F.concat(save, _bound(form.steps, pdf.value(form.entries, "Resources")), restore)
+    return F.struct(form.number.alias("number"), steps.alias("steps"))
+
+
+def _page_steps(page: Column) -> Column:
+    """A page's steps with those of its drawings put in, to any depth; null if one is damaged."""
+
+    def called(steps: Column, callers: Column) -> Column:
+        bound = _bound(steps, page.inherited)
+        return F.transform(bound, lambda one: F.struct(one.alias("step"), callers.alias("callers")))
+
+    def is_call(one: Column) -> Column:
+        target = one.step.target
+        is_drawing = (one.step.operator == pdf.DRAW) & F.array_contains("drawings.number", target)
+        return is_drawing & ~F.array_contains(one.callers, target)
+
+    def put_in(one: Column) -> Column:
+        drawing = pdf.look_up(F.col("drawings.number"), F.col("drawings"), one.step.target)
+        inner = called(drawing.steps, F.array_append(one.callers, one.step.target))
+        return F.when(is_call(one), inner).otherwise(F.array(one))
+
+    def deepen(steps: Column, _: Column) -> Column:
+        return F.when(
+            F.exists(steps, is_call), F.flatten(F.transform(steps, put_in))
+        ).otherwise(steps)
+
+    entries, nothing = _object(page.number).entries, F.array().cast("array<long>")
+    streams = F.coalesce(
+        _pointers(pdf.value(entries, "Contents")), F.when(F.isnotnull(entries), nothing)
     )
-    # An edited file has the new version of an object appended under the same number.
-    return latest(described, [*file_key, "number"], ["position"])
+    own = F.flatten(F.transform(streams, lambda stream: _object(stream).steps))
+    return F.aggregate("drawings", called(own, nothing), deepen).step
+
+
+def _shown(steps: Column) -> Column:
+    """The letters that the steps of a page show, each in the font that is set by then."""
+
+    def font_of(number: Column) -> Column:
+        entries = _object(number).entries
+        is_wide = pdf.has_name(entries, "Subtype", "Type0").alias("is_wide")
+        return F.struct(is_wide, _object(pdf.pointer(pdf.value(entries, "ToUnicode"))).alias("map"))
+
+    def apply(state: Column, one: Column) -> Column:
+        font, saved = F.get(state.fonts, 0), F.slice(state.fonts, 2, F.array_size(state.fonts))
+        fonts = (
+            F.when(one.operator == pdf.SET_FONT, F.concat(F.array(one.target), saved))
+            .when(one.operator == pdf.SAVE, F.concat(F.array(font), state.fonts))
+            .when(one.operator == pdf.RESTORE, saved)
+            .otherwise(state.fonts)
+        )
+        letters = let(font_of(font), lambda current: pdf.decoded(one.operand, current))
+        text = F.when(one.operator == pdf.SHOW, F.concat(state.text, letters)).otherwise(state.text)
+        return F.struct(fonts.alias("fonts"), text.alias("text"))
+
+    start = F.struct(F.array(), F.lit("")).cast("struct<fonts: array<long>, text: string>")
+    return F.aggregate(steps, start, apply).text

@@ -25,6 +25,14 @@ def extract_pdf_text(spark: SparkSession, data_dir: str, output: str | None = No
     return download_jobs.extract_pdf_text(files, output_folder(spark, output))
 
 
+def extract_archive_text(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """The same as ``extract_pdf_text`` for the archive, whose files come from many PDF writers."""
+    files = DataFolder(spark, data_dir).table("pdf_archive")
+    return download_jobs.extract_pdf_text(files, output_folder(spark, output))
+
+
 def retry_failed_pdfs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The PDFs whose last attempt failed, for the workers to try again."""
     return extracts.failed_last(DataFolder(spark, data_dir).table("pdf_extracts"))

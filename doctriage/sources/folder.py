@@ -17,6 +17,7 @@ TABLES = {
     "link_log": schemas.LINK_LOG,
     "visit_queue": schemas.VISIT_QUEUE,
     "pdf_downloads": schemas.PDF_DOWNLOADS,
+    "pdf_archive": schemas.PDF_DOWNLOADS,
     "pdf_extracts": schemas.PDF_EXTRACTS,
     "shard_records": schemas.SHARD_RECORDS,
     "pdf_corpus": schemas.CORPUS,

@@ -1,13 +1,18 @@
 """What is written into a PDF comes out again. All files, also the damaged ones, are made up."""
 
+import base64
 import random
+import re
+import zlib
 
+import pyarrow as pa
 import pytest
 
-from doctriage.operators import downloads
+from doctriage.functions import pdf_bytes
+from doctriage.operators import downloads, pdf_pages
 from doctriage.plans import ingest
 from doctriage.sources.inputs import read_corpus
-from tests.support import rows
+from tests.support import plain_pdf, rows
 from tests.support.pdf_files import assemble, content, objects, pdf, stream
 
 PLAIN, FILLABLE, UNREADABLE = "Not fillable.", "Fillable PDF.", "Unreadable PDF."
@@ -22,6 +27,30 @@ def edited(changes):
     return assemble({**TWO_PAGES, **changes})
 
 
+def with_font(kind, mapping, instructions, others=()):
+    """The first page with a second font, which a ToUnicode map explains."""
+    return edited(
+        {
+            2: b"<</Type/Pages/Kids[10 0 R]/Resources 20 0 R>>",
+            20: b"<</XObject<</X 23 0 R>>/Font<</F1 3 0 R/F2 21 0 R>>>>",
+            21: b"<</Type/Font/Subtype/%s/ToUnicode 22 0 R>>" % kind,
+            22: stream(mapping, compress=True),
+            11: stream(instructions),
+            **dict(others),
+        }
+    )
+
+
+def with_form(fields, others=()):
+    return edited(
+        {
+            1: b"<</Type/Catalog/Pages 2 0 R/AcroForm 30 0 R>>",
+            30: b"<</Fields%s>>" % fields,
+            **dict(others),
+        }
+    )
+
+
 def with_object_stream():
     packed = {number: body for number, body in TWO_PAGES.items() if b"stream" not in body}
     index, bodies = b"", b""
@@ -32,10 +61,75 @@ def with_object_stream():
     return assemble({**loose, 50: stream(index + bodies, entries, compress=True)})
 
 
+GLYPHS = (
+    b"2 beginbfchar <0001> <00660069> <0002> <D83DDE00> endbfchar "
+    b"2 beginbfrange <0003> <0005> <0061> <0028> <0029> [<00E9> <7533>] endbfrange"
+)
+NESTED = "(a" * 50 + "b)" * 50 + " end"
+KEYWORDS = "endstream endobj 7 0 obj and more"
+PACKED = base64.a85encode(zlib.compress(content(["packed"]))) + b"~>"
+TEXT_FIELD = {31: b"<</T(group)/Kids[32 0 R]>>", 32: b"<</FT/Tx/Kids[33 0 R]>>", 33: b"<</T(a)>>"}
+
 CASES = {
+    "deep brackets": (drawing(f"({NESTED}) Tj".encode()), (NESTED, 1, 1, PLAIN)),
+    "end of stream as text": (pdf([[KEYWORDS]]), (KEYWORDS, 1, 1, PLAIN)),
+    "length by pointer": (
+        edited({11: b"<</Length 9 0 R>>stream\n(%s)Tj\nendstream" % KEYWORDS.encode(), 9: b"37"}),
+        (f"{KEYWORDS}\ftwo", 2, 2, PLAIN),
+    ),
+    "contents by pointer": (
+        edited({10: b"<</Type/Page/Contents 20 0 R>>", 20: b"[13 0 R 11 0 R]"}),
+        ("two\none\ftwo", 2, 2, PLAIN),
+    ),
+    "other filters": (
+        edited(
+            {
+                11: stream(PACKED, b"/Filter[/ASCII85Decode/FlateDecode]"),
+                13: stream(content(["hex"]).hex(" ").encode() + b">", b"/Filter/ASCIIHexDecode"),
+            }
+        ),
+        ("packed\fhex", 2, 2, PLAIN),
+    ),
+    "wide codes": (
+        with_font(
+            b"Type0", GLYPHS, b"/F1 9 Tf (x ) Tj /F2 9 Tf <000100020005> Tj (\\0\\(\\0\\)) '"
+        ),
+        ("x fi😀c\né申", 1, 1, PLAIN),
+    ),
+    "narrow codes and a restored font": (
+        with_font(b"Type3", GLYPHS, b"/F2 9 Tf q /F1 9 Tf (()) Tj Q <0304> Tj (()) Tj"),
+        ("()abé申", 1, 1, PLAIN),
+    ),
+    "drawings with fonts of their own": (
+        with_font(
+            b"Type3",
+            GLYPHS,
+            b"/F2 9 Tf <03> Tj ET /X Do <05> Tj",
+            {
+                23: stream(b"/F2 9 Tf (()) Tj ET /X Do", b"/Subtype/Form/Resources 24 0 R"),
+                24: b"<</Font<</F2 3 0 R>>/XObject<</X 25 0 R>>>>",
+                25: stream(b"/F2 9 Tf <04> Tj ET /X Do", b"/Subtype/Form"),
+            },
+        ),
+        ("a\n()\nb\nc", 1, 1, PLAIN),
+    ),
+    "a glyph without a letter": (
+        with_font(b"Type0", GLYPHS, b"/F1 9 Tf (plain) Tj /F2 9 Tf <0099> Tj"),
+        ("plain", 1, 0, PLAIN),
+    ),
+    "nested field": (with_form(b"[31 0 R]", TEXT_FIELD), ("one\ftwo", 2, 2, FILLABLE)),
+    "empty form": (with_form(b"[]", TEXT_FIELD), ("one\ftwo", 2, 2, PLAIN)),
+    "form removed by an edit": (
+        with_form(b"[31 0 R]", TEXT_FIELD) + assemble({1: TWO_PAGES[1]}),
+        ("one\ftwo", 2, 2, PLAIN),
+    ),
+    "form without readable pages": (
+        with_form(b"[31 0 R]", {**TEXT_FIELD, 11: b"null", 13: b"null"}),
+        (None, 2, 0, FILLABLE),
+    ),
     "scan": (pdf([[], [], []]), ("\f\f", 3, 3, PLAIN)),
     "text field": (pdf([["Name"]], "Tx"), ("Name", 1, 1, FILLABLE)),
-    "check box": (pdf([["Tick"]], "Btn"), ("Tick", 1, 1, FILLABLE)),
+    "check box": (pdf([["Tick"]], "Btn"), ("Tick", 1, 1, PLAIN)),
     "signature only": (pdf([["Signed"]], "Sig"), ("Signed", 1, 1, PLAIN)),
     "keywords as text": (pdf([["/FT/Tx endobj 1 0 obj"]]), ("/FT/Tx endobj 1 0 obj", 1, 1, PLAIN)),
     "bytes before the header": (b"\xef\xbb\xbf\r\n" + edited({}), ("one\ftwo", 2, 2, PLAIN)),
@@ -63,6 +157,7 @@ CASES = {
         edited(
             {
                 10: b"<</Type/Page/Resources<</XObject<</A 7 0 R/B 8 0 R>>>>/Contents 11 0 R>>",
+                11: stream(content(["one"]) + b" /A Do /B Do"),
                 7: stream(content(["stamp"]), b"/Subtype/Form"),
                 8: stream(b"(\xff\xd8)", b"/Subtype/Image/Filter/DCTDecode"),
             }
@@ -123,6 +218,36 @@ def test_no_damage_stops_the_job(spark):
     assert len(extracted(spark, [damaged(body) for body in sound * 60])) == len(sound) * 60
 
 
+def test_a_huge_stream_is_read_whole_in_small_batches(spark):
+    packer, padding = zlib.compressobj(1), b" " * 2**20
+    parts = [content(["first"]), *[padding] * 257, content(["last"])]
+    packed = b"".join(map(packer.compress, parts)) + packer.flush()
+    body = edited({11: stream(packed, b"/Filter/FlateDecode")})
+    assert extracted(spark, [body]) == [("first\nlast\ftwo", 2, 2, PLAIN)]
+
+    wordy = pdf([["word " * 200] * 20_000], compress=True)
+    batches = pdf_pages.chunk_rows([pa.record_batch({"file": [1], "body": [wordy]})])
+    sizes = [batch.nbytes for batch in batches]
+    assert sum(sizes) > 20_000_000 and max(sizes) < 6 * 2**20
+
+
+def test_chunks_may_end_anywhere(spark, monkeypatch):
+    monkeypatch.setattr(pdf_bytes, "CHUNK_BYTES", 3)
+    bodies, expected = zip(*CASES.values())
+    assert extracted(spark, bodies) == list(expected)
+
+
+@pytest.mark.parametrize("table", ["pdf_downloads", "pdf_archive"])
+def test_words_of_the_sample_agree_with_a_plain_reader(spark, sample_folder, table):
+    query = ingest.extract_pdf_text if table == "pdf_downloads" else ingest.extract_archive_text
+    bodies = {row["download_id"]: row["body"] for row in rows.read(sample_folder, table)}
+    found = [row for row in rows.dicts(query(spark, sample_folder)) if row["verdict"] == "ok"]
+    assert sum(len(re.findall(r"\w+", row["text"] or "")) for row in found) > 1000
+    for row in found:
+        outcome = row["text"], row["num_pages_scraped"], row["is_fillable"] == FILLABLE
+        assert outcome == plain_pdf.read(bodies[row["pdf_id"]])
+
+
 def test_every_download_becomes_a_corpus_row(spark, folder, output):
     found = rows.dicts(ingest.extract_pdf_text(spark, folder, output))
     bodies = {row["download_id"]: row["body"] for row in rows.read(folder, "pdf_downloads")}
