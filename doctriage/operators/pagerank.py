@@ -2,128 +2,64 @@
 
 In every iteration a page passes ``DAMPING`` of its value on along its links. What is not passed on,
 including all that pages without links hold, is shared evenly, so a run's values always sum to 1.
+
+Passing on is linear, so the loop needs no totals per run. It only follows a value of 1 on every
+page through the links, step by step. The result is a sum of these waves, each scaled by the even
+share that set out so many iterations before the end, and the shares follow from the waves' sizes.
 """
 
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doctriage.operators.joins import lookup_join
-from doctriage.operators.run_sizes import large_runs, of_other_runs, of_runs
-from doctriage.session import shuffle_partitions
-from doctriage.sources.scratch import checkpoint, stage
+from doctriage.operators.link_layout import SOURCE, laid_out
+from doctriage.operators.links import PAGE_KEY
+from doctriage.sources.scratch import stage
 
 DAMPING = 0.85
 ITERATIONS = 20
 
-# The links of a hub page are cut into slices of this size, and its value is sent to each slice.
-LINKS_PER_SLICE = 100_000
-
-_RESULT = "run_id bigint, url string, importance double"
-_ROUTE_KEY = ["page", "slice"]
-
 _log = logging.getLogger(__name__)
 
 
 def page_rank(links: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
     """The ``importance`` of both ends of the distinct links, leaving out self-links."""
-    proper = links.filter(F.col("from_page") != F.col("url"))
-    edges = stage(proper.select("run_id", "from_page", "url").distinct())
-    large = large_runs(edges)
-    if large is None:
-        return _rank_in_tasks(edges, iterations)
-    by_joins = _rank_by_joins(of_runs(edges, large), iterations)
-    return _rank_in_tasks(of_other_runs(edges, large), iterations).union(by_joins)
-
-
-def _rank_in_tasks(edges: DataFrame, iterations: int) -> DataFrame:
-    def rank_run(run: pa.Table) -> pa.Table:
-        ends = pa.concat_arrays(run["from_page"].chunks + run["url"].chunks).dictionary_encode()
-        source, target = np.split(ends.indices.to_numpy(), 2)
-        size = len(ends.dictionary)
-        share = DAMPING / np.bincount(source)[source]
-        values = np.full(size, 1 / size)
-        for _ in range(iterations):
-            inflow = np.bincount(target, values[source] * share, size)
-            values = inflow + (1 - inflow.sum()) / size
-        run_id = pa.repeat(run["run_id"][0], size)
-        return pa.table({"run_id": run_id, "url": ends.dictionary, "importance": values})
-
-    return edges.groupBy("run_id").applyInArrow(rank_run, _RESULT)
-
-
-def _rank_by_joins(edges: DataFrame, iterations: int) -> DataFrame:
-    """Iterate on numbered pages, shuffling values while the links stay where they are."""
-    pages = _numbered_pages(edges)
-    routes = _routes(edges, pages)
-    state = unfed = pages.select("page", "run_id", "out_degree", F.lit(0.0).alias("inflow"))
-    routes.persist()
-    try:
-        for iteration in range(1, iterations + 1):
-            _log.info("ranking the large runs: iteration %d of %d", iteration, iterations)
-            state = stage(_passed_on(_with_importance(state), routes, unfed))
-    finally:
-        routes.unpersist()
-    ranks = _with_importance(state).select("page", "importance")
-    return pages.join(ranks, "page").select("run_id", "url", "importance")
-
-
-def _numbered_pages(edges: DataFrame) -> DataFrame:
-    """Both ends of the links, each with a number as ``page`` and its ``out_degree``."""
-    ends = F.array(
-        F.struct(F.col("from_page").alias("url"), F.lit(1).alias("out")),
-        F.struct("url", F.lit(0).alias("out")),
-    )
-    return stage(
-        edges.select("run_id", F.inline(ends))
-        .groupBy("run_id", "url")
-        .agg(F.sum("out").alias("out_degree"))
-        .withColumn("page", F.monotonically_increasing_id())
+    edges = stage(
+        links.filter(F.col("from_page") != F.col("url")).select(*SOURCE, "url").distinct()
     )
+    shares = stage(edges.groupBy(*SOURCE).agg((DAMPING / F.count("*")).alias("share")))
+    pages = edges.select("run_id", F.explode(F.array("from_page", "url")).alias("url")).distinct()
+    waves = [stage(pages.withColumns({"value": F.lit(1.0), "step": F.lit(0)}))]
+    passed_on = F.sum(
+        F.col("value") * F.col("share")
+    ).alias("value"), (F.max("step") + 1).alias("step")
+    with laid_out(lookup_join(edges, shares, SOURCE)) as follow:
+        for iteration in range(1, iterations + 1):
+            _log.info("ranking pages: iteration %d of %d", iteration, iterations)
+            arriving = follow(waves[-1].withColumnRenamed("url", "from_page"))
+            waves.append(stage(arriving.groupBy(*PAGE_KEY).agg(*passed_on)))
 
-
-def _slices() -> Column:
-    return F.ceil(F.col("out_degree") / LINKS_PER_SLICE)
-
-
-def _routes(edges: DataFrame, pages: DataFrame) -> DataFrame:
-    """The links as ``page``, ``slice`` and ``target``, laid out for the join of each iteration."""
-    sources = pages.select("run_id", F.col("url").alias("from_page"), "page", "out_degree")
-    targets = pages.select("run_id", "url", F.col("page").alias("target"))
-    routes = lookup_join(edges, sources, ["run_id", "from_page"])
-    routes = lookup_join(routes, targets, ["run_id", "url"], keys_like=edges)
-    sliced = routes.select("page", F.pmod(F.hash("target"), _slices()).alias("slice"), "target")
-    partitions = shuffle_partitions(edges.sparkSession)
-    return stage(sliced).repartition(partitions, *_ROUTE_KEY).sortWithinPartitions(*_ROUTE_KEY)
+    together = reduce(DataFrame.union, waves)
+    scaled = lookup_join(together, stage(_even_shares(together, iterations)), ["run_id"])
+    importance = F.sum(F.col("value") * F.col("shares")[F.col("step")])
+    return scaled.groupBy(*PAGE_KEY).agg(importance.alias("importance"))
 
 
-def _with_importance(state: DataFrame) -> DataFrame:
-    """Add to each page's ``inflow`` an even share of what its run did not pass along links."""
-    even_share = ((1 - F.sum("inflow")) / F.count("*")).alias("even_share")
-    shared = lookup_join(state, checkpoint(state.groupBy("run_id").agg(even_share)), ["run_id"])
-    return shared.withColumn("importance", F.col("inflow") + F.col("even_share"))
+def _even_shares(waves: DataFrame, iterations: int) -> DataFrame:
+    """Per run, what every page got for free in each iteration, from the last back to the start."""
+    sizes = waves.groupBy("run_id", "step").agg(F.sum("value").alias("size"))
+    by_step = F.map_from_entries(F.collect_list(F.struct("step", "size"))).alias("sizes")
 
+    def with_next(shares: Column, _: Column) -> Column:
+        under_way = F.transform(shares, lambda share, age: share * F.col("sizes")[age + 1])
+        left = F.aggregate(under_way, F.lit(1.0), lambda rest, part: rest - F.zeroifnull(part))
+        return F.array_prepend(shares, left / F.col("sizes")[0])
 
-def _passed_on(ranks: DataFrame, routes: DataFrame, unfed: DataFrame) -> DataFrame:
-    """The ``unfed`` pages with the ``inflow`` that they receive from pages of these ranks."""
-    sent = ranks.filter(F.col("out_degree") > 0).select(
-        "page",
-        F.explode(F.sequence(F.lit(0), _slices() - 1)).alias("slice"),
-        (DAMPING * F.col("importance") / F.col("out_degree")).alias("inflow"),
-    )
-    return (
-        routes.join(sent, _ROUTE_KEY)
-        .select(F.col("target").alias("page"), "inflow")
-        .unionByName(unfed, allowMissingColumns=True)
-        .groupBy("page")
-        .agg(
-            F.max("run_id").alias("run_id"),
-            F.max("out_degree").alias("out_degree"),
-            F.sum("inflow").alias("inflow"),
-        )
-    )
+    turns, none = F.sequence(F.lit(0), F.lit(iterations)), F.array().cast("array<double>")
+    shares = F.aggregate(turns, none, with_next).alias("shares")
+    return sizes.groupBy("run_id").agg(by_step).select("run_id", shares)

@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doctriage.concurrency import concurrently
+from doctriage.functions import urls
 from doctriage.operators import queues
 from doctriage.operators.anchors import fetch_succeeded
 from doctriage.operators.joins import lookup_join
-from doctriage.operators.links import PAGE_KEY, kept_links
+from doctriage.operators.links import PAGE_KEY, kept_links, of_runs
 from doctriage.operators.ordering import block_of, numbered, running
-from doctriage.operators.run_sizes import of_runs
-from doctriage.operators.walk import walk
+from doctriage.operators.walk import walk, with_paths
 from doctriage.sources.scratch import checkpoint
 
 
@@ -64,8 +63,8 @@ def failed_visits(pages: DataFrame, fetches: DataFrame) -> DataFrame:
 
 def pdf_click_paths(link_log: DataFrame, runs: DataFrame) -> DataFrame:
     """The shortest chain of pages from the start page to each PDF."""
-    reached = walk(runs, kept_links(link_log, runs), with_paths=True)
-    return reached.filter("is_pdf").select(
+    reached = walk(runs, kept_links(link_log, runs))
+    return with_paths(reached.filter("is_pdf"), reached.filter(~F.col("is_pdf"))).select(
         "run_id", F.col("url").alias("pdf_url"), F.col("depth").alias("clicks"), "path"
     )
 
@@ -84,22 +83,16 @@ def yield_by_depth(link_log: DataFrame, runs: DataFrame) -> DataFrame:
 
 def unreachable_pages(link_log: DataFrame, runs: DataFrame, fetches: DataFrame) -> DataFrame:
     """Live pages that no chain of kept links leads to, and whether skip words are the ``cause``."""
-
-    def reachable(links: DataFrame) -> DataFrame:
-        return walk(runs, links.filter(~F.col("is_pdf"))).select(*PAGE_KEY)
-
-    by_the_rules, without_skipping = concurrently(
-        runs.sparkSession,
-        [
-            lambda: reachable(kept_links(link_log, runs)),
-            lambda: reachable(kept_links(link_log, runs, skip_words=())),
-        ],
-    )
-    live = fetches.filter(fetch_succeeded()).select(*PAGE_KEY)
-    return (
-        of_runs(live, runs)
-        .distinct()
-        .join(by_the_rules, PAGE_KEY, "anti")
-        .join(without_skipping.withColumn("cause", F.lit("skip_words")), PAGE_KEY, "left")
-        .fillna("unlinked", ["cause"])
-    )
+    # Each run is walked twice in the same passes: by the rules, and without skipping any link.
+    both_ways = F.explode(F.lit([True, False]))
+    variant = F.struct("run_id", "by_the_rules")
+    links = kept_links(link_log, runs, skip_words=()).filter(~F.col("is_pdf"))
+    links = links.withColumn("by_the_rules", both_ways).withColumn("run_id", variant)
+    links = links.filter(~(F.col("by_the_rules") & urls.has_skip_word(F.lower("url"))))
+    reached = walk(runs.withColumn("by_the_rules", both_ways).withColumn("run_id", variant), links)
+
+    ways = reached.groupBy("run_id.run_id", "url").agg(F.max("run_id.by_the_rules").alias("found"))
+    live = of_runs(fetches.filter(fetch_succeeded()).select(*PAGE_KEY), runs).distinct()
+    missed = live.join(ways, PAGE_KEY, "left").filter(~F.col("found").eqNullSafe(True))
+    cause = F.when(F.isnull("found"), "unlinked").otherwise("skip_words")
+    return missed.select(*PAGE_KEY, cause.alias("cause"))

@@ -1,35 +1,29 @@
 """Breadth-first search from the start page of every run at once, to any depth.
 
-The state of a walk is one table of pending links: those whose target has not been reached yet. A
-link is queued, and has a ``depth``, once the page that it is on has been reached. Large runs
-advance by joins, a few levels per pass, and each pass shrinks their pending links. As soon as what
-is left of a run fits into a task, that task finishes it.
+The links are laid out once. Each level joins only the pages of the level before it to them, and is
+stored with a pointer from each page to its parent. PDFs lead nowhere, so they are looked up once,
+at the end.
 """
 
 from __future__ import annotations
 
 import itertools
 import logging
-import math
-from collections import defaultdict
 from collections.abc import Callable
-from functools import partial, reduce
+from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doctriage.operators.joins import lookup_join
-from doctriage.operators.run_sizes import large_runs, of_other_runs, of_runs
+from doctriage.operators.joins import broadcast_limit, fits_in, lookup_join
+from doctriage.operators.link_layout import SOURCE, laid_out
+from doctriage.operators.links import PAGE_KEY
 from doctriage.sources.scratch import stage
 
 Keep = Callable[[str, Callable[[], DataFrame]], DataFrame]
 
-# A level only reads the pending links; writing out what is left of them costs several times more.
-LEVELS_PER_PASS = 4
-
-_SOURCE = ["run_id", "from_page"]
-_TARGET = ["run_id", "url", "is_pdf"]
+# This many levels are merged into one table, and so are this many such tables, and so on.
+_TABLES_PER_MERGE = 8
 
 _log = logging.getLogger(__name__)
 
@@ -43,144 +37,107 @@ def walk(
     links: DataFrame,
     *,
     page_budget: Column | None = None,
-    with_paths: bool = False,
     keep: Keep = _keep_in_scratch,
 ) -> DataFrame:
     """Every page and PDF that can be reached from its run's ``start_page``.
 
-    ``links`` has ``run_id``, ``from_page``, ``url`` and ``is_pdf``; PDFs lead nowhere. The result
-    has the same columns and ``depth``, the fewest links needed. Its ``from_page`` is the first by
-    code point among the nearest pages that link to ``url``, and null for the start page.
-    ``with_paths`` adds, for PDFs, the ``path`` of pages from the start page to ``from_page``.
+    ``links`` has ``run_id``, ``from_page``, ``url`` and ``is_pdf``. The result has the same columns
+    and ``depth``, the fewest links needed. Its ``from_page`` is the first by code point among the
+    nearest pages that link to ``url``, and null for the start page.
 
-    Given a ``page_budget`` over the columns of ``runs``, the walk of a run may stop once it has
-    that many of the nearest pages and all that they link to.
+    Given a ``page_budget`` over the columns of ``runs``, the walk of a run ends with the level that
+    spends it, and with the PDFs on the pages so far.
 
-    ``keep`` stores each level's state under a name; give ``Steps.keep`` to make a walk resumable.
+    ``keep`` stores each level under a name; give ``Steps.keep`` to make a walk resumable.
     """
-    pending = keep("walk/0/pending", lambda: _initial_state(runs, links, with_paths))
-    pages_left = F.lit(math.inf) if page_budget is None else page_budget
-    budgets = runs.select("run_id", pages_left.alias("pages_left"))
-    reached = []
-    for first_depth in itertools.count(step=LEVELS_PER_PASS):
-        large = large_runs(pending)
-        if large is None:
-            reached.append(_finish_in_tasks(pending))
-            break
-        depths = range(first_depth, first_depth + LEVELS_PER_PASS)
-        _log.info("walking the large runs from depth %d", first_depth)
-        visited = _visit_levels(pending, large, depths, keep)
-        reached += [_finish_in_tasks(of_other_runs(pending, large)), visited]
-        budgets = stage(_going_on(budgets, visited, depths[-1]))
-        if budgets.isEmpty():
-            break
-        pending = keep(f"walk/{depths.stop}/pending", partial(_advance, pending, budgets, visited))
-    return reduce(DataFrame.unionByName, reached)
-
-
-def _initial_state(runs: DataFrame, links: DataFrame, with_paths: bool) -> DataFrame:
+    edges = keep("walk/links", lambda: links.select(*SOURCE, "url", "is_pdf").dropna().distinct())
     starts = runs.select(
         "run_id",
         F.col("start_page").alias("url"),
-        F.lit(False).alias("is_pdf"),
+        F.lit(None).cast("string").alias("from_page"),
+        (F.lit(None) if page_budget is None else page_budget).cast("long").alias("pages_left"),
         F.lit(0).alias("depth"),
     )
-    if with_paths:
-        starts = starts.withColumn("path", F.array().cast("array<string>"))
-    edges = links.select(*_TARGET, "from_page").dropna().distinct()
-    return edges.unionByName(starts, allowMissingColumns=True)
+    level = keep("walk/level0", lambda: starts)
+    spend = (lambda pages: pages) if page_budget is None else _spending(level)
+    tables = [level]
+    with laid_out(edges.filter(~F.col("is_pdf")).drop("is_pdf")) as follow:
 
+        def next_level() -> DataFrame:
+            frontier = spend(level).select("run_id", F.col("url").alias("from_page"), "pages_left")
+            return _unseen(follow(frontier), _union(tables)).withColumn("depth", F.lit(depth))
 
-def _visit_levels(pending: DataFrame, runs: DataFrame, depths: range, keep: Keep) -> DataFrame:
-    """What the given runs reach at each of the next ``depths``."""
-    levels: list[DataFrame] = []
+        for depth in itertools.count(1):
+            level = keep(f"walk/level{depth}", next_level)
+            if level.isEmpty():
+                break
+            _log.info("walked to depth %d", depth)
+            tables.append(level)
+            _merge_newest(tables, depth + 1)
 
-    def next_level() -> DataFrame:
-        if not levels:
-            return _first_links(of_runs(pending.filter(F.col("depth").isNotNull()), runs))
-        targets = _first_links(lookup_join(_waiting(pending), _handed_on(levels[-1]), _SOURCE))
-        seen = reduce(DataFrame.union, (level.select(*_TARGET) for level in levels))
-        return targets.join(seen, _TARGET, "anti")
+    pages = _union(tables).drop("pages_left")
+    pdfs = _first_pdf_links(edges.filter("is_pdf"), pages).withColumn("is_pdf", F.lit(True))
+    return pages.withColumn("is_pdf", F.lit(False)).unionByName(pdfs)
 
-    for depth in depths:
-        levels.append(keep(f"walk/{depth}/visited", next_level))
-    return reduce(DataFrame.unionByName, levels)
 
+def with_paths(targets: DataFrame, pages: DataFrame) -> DataFrame:
+    """Add to rows of a walk the ``path`` of ``pages`` from the start page to their ``from_page``.
 
-def _waiting(pending: DataFrame) -> DataFrame:
-    return pending.filter(F.col("depth").isNull()).select(*_TARGET, "from_page")
+    Each pass doubles the stretch of its path that a page knows.
+    """
+    known = pages.select(*PAGE_KEY, "from_page", F.array("url").alias("path"))
 
+    def climbed(rows: DataFrame) -> DataFrame:
+        above = known.select(
+            "run_id", F.col("url").alias("from_page"), F.struct("from_page", "path").alias("above")
+        )
+        path = F.coalesce(F.concat("above.path", "path"), "path")
+        joined = lookup_join(rows, above, SOURCE, "left")
+        return joined.withColumns(
+            {"from_page": F.col("above.from_page"), "path": path}
+        ).drop("above")
 
-def _first_links(queued: DataFrame) -> DataFrame:
-    """Of the queued links to each target, the one whose page comes first."""
-    details = [name for name in ("from_page", "depth", "path") if name in queued.columns]
-    first = queued.groupBy(*_TARGET).agg(F.min(F.struct(*details)).alias("link"))
-    return first.select(*_TARGET, "link.*")
+    for _ in range((pages.agg(F.max("depth")).first()[0] or 0).bit_length()):
+        known = stage(climbed(known).hint("rebalance"))
+    return climbed(targets.withColumn("path", F.array().cast("array<string>"))).drop("from_page")
 
 
-def _handed_on(visited: DataFrame) -> DataFrame:
-    """Per visited page, as ``from_page``, the depth and path of the links on it."""
-    columns = [F.col("url").alias("from_page"), (F.col("depth") + 1).alias("depth")]
-    if "path" in visited.columns:
-        columns.append(F.array_append("path", F.col("url")).alias("path"))
-    return visited.filter(~F.col("is_pdf")).select("run_id", *columns)
+def _spending(starts: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that charges a level's pages to their runs and keeps those with budget left."""
+    few_runs = fits_in(starts.select("run_id", "pages_left"), broadcast_limit(starts.sparkSession))
 
+    def spend(level: DataFrame) -> DataFrame:
+        left = level.groupBy("run_id").agg((F.max("pages_left") - F.count("*")).alias("pages_left"))
+        left, pages = left.filter(F.col("pages_left") > 0), level.drop("pages_left")
+        if few_runs:
+            return pages.join(F.broadcast(left), "run_id")
+        return lookup_join(pages, stage(left), ["run_id"])
 
-def _going_on(budgets: DataFrame, visited: DataFrame, last_depth: int) -> DataFrame:
-    """The runs that had budget for a page at ``last_depth``, with what they have left."""
-    pages = visited.filter(~F.col("is_pdf"))
-    spent = pages.groupBy("run_id").agg(
-        F.count("*").alias("pages"), F.count_if(F.col("depth") < last_depth).alias("nearer")
-    )
-    return (
-        budgets.join(spent, "run_id")
-        .filter(F.col("nearer") < F.least("pages", "pages_left"))
-        .select("run_id", (F.col("pages_left") - F.col("pages")).alias("pages_left"))
-    )
+    return spend
+
+
+def _unseen(links: DataFrame, seen: DataFrame) -> DataFrame:
+    """The targets of ``links`` that are not among the pages ``seen``, each with its first page."""
+    both = links.unionByName(seen.select(*PAGE_KEY, "depth"), allowMissingColumns=True)
+    firsts = (F.min(name).alias(name) for name in ("from_page", "pages_left", "depth"))
+    return both.groupBy(*PAGE_KEY).agg(*firsts).filter(F.isnull("depth"))
 
 
-def _advance(pending: DataFrame, runs: DataFrame, visited: DataFrame) -> DataFrame:
-    """For the given runs, drop the links to what was just visited and queue the links on it."""
-    waiting = of_runs(_waiting(pending), runs)
-    open_links = lookup_join(waiting, visited.select(*_TARGET), _TARGET, "anti")
-    queued = lookup_join(open_links, _handed_on(visited), _SOURCE, "left", keys_like=waiting)
-    return queued.select(*pending.columns)
-
-
-def _finish_in_tasks(pending: DataFrame) -> DataFrame:
-    return pending.groupBy("run_id").applyInArrow(_finish_run, pending.schema)
-
-
-def _finish_run(pending: pa.Table) -> pa.Table:
-    """Walk what is left of one run. Each reached target is reported on the link that led to it."""
-    pages, urls, is_pdf = (pending[name].to_numpy() for name in ("from_page", "url", "is_pdf"))
-    depths = pending["depth"].fill_null(-1).to_numpy().tolist()
-    targets = list(zip(urls, is_pdf.tolist()))
-    links_on, queue = defaultdict(list), []
-    for link, page in enumerate(pages):
-        (queue if depths[link] >= 0 else links_on[page, False]).append(link)
-
-    led_to = {}
-    while queue:
-        level, queue = sorted(queue, key=pages.__getitem__), []
-        for link in level:
-            if led_to.setdefault(targets[link], link) == link:
-                for onward in links_on.get(targets[link], ()):
-                    depths[onward] = depths[link] + 1
-                    queue.append(onward)
-
-    used = list(led_to.values())
-    columns = dict(zip(pending.column_names, pending.take(pa.array(used, pa.int64())).columns))
-    columns["depth"] = [depths[link] for link in used]
-    if "path" in columns:
-        known_paths = pending["path"].to_pylist()
-
-        def path_of(link: int) -> list[str]:
-            last_pages = []
-            while known_paths[link] is None:
-                last_pages.append(pages[link])
-                link = led_to[pages[link], False]
-            return known_paths[link] + last_pages[::-1]
-
-        columns["path"] = [path_of(link) if targets[link][1] else None for link in used]
-    return pa.table(columns, schema=pending.schema)
+def _merge_newest(tables: list[DataFrame], levels: int) -> None:
+    while levels % _TABLES_PER_MERGE == 0:
+        newest = _union(tables[-_TABLES_PER_MERGE:])
+        tables[-_TABLES_PER_MERGE:] = [stage(newest.hint("rebalance"))]
+        levels //= _TABLES_PER_MERGE
+
+
+def _union(tables: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, tables)
+
+
+def _first_pdf_links(links: DataFrame, pages: DataFrame) -> DataFrame:
+    depths = pages.select(
+        "run_id", F.col("url").alias("from_page"), (F.col("depth") + 1).alias("depth")
+    )
+    first = F.min(F.struct("depth", "from_page")).alias("first")
+    found = lookup_join(links, depths, SOURCE).groupBy(*PAGE_KEY).agg(first)
+    return found.select(*PAGE_KEY, "first.*")

@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from doctriage.operators import joins, ordering, pagerank, reports, run_sizes
+from doctriage.operators import joins, link_layout, ordering, pagerank, reports
 from doctriage.operators.partitions import spread
-from doctriage.operators.walk import walk
+from doctriage.operators.walk import walk, with_paths
 from doctriage.sources.scratch import stage
 from tests.support import rows
 from tests.support.statements import QUERIES, assert_matches_statement
@@ -55,6 +55,18 @@ def test_size_is_measured_in_memory_not_on_disk(spark):
     assert not joins.fits_in(spark.range(10**12), 1000)
 
 
+def test_measuring_a_large_table_stops_early(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    table = spark.range(0, 4_000_000, 1, 160).mapInArrow(counted, "id long")
+    assert not joins.fits_in(table, 1_000_000) and read.value < 400_000
+
+
 @pytest.mark.parametrize(
     "nested", ["zeros", "struct(zeros)", "map(1, zeros)", "array(zeros, null)"]
 )
@@ -148,28 +160,25 @@ def test_queries_without_broadcasts(spark, awkward_folder, no_broadcasts, name):
     assert_matches_statement(QUERIES[name](spark, awkward_folder), name, awkward_folder)
 
 
-@pytest.mark.parametrize(
-    "name, task_bytes",
-    [
-        ("pdf_click_paths", 0),
-        ("pdf_click_paths", 8000),
-        ("crawl_order", 0),
-        ("page_importance", 8000),
-    ],
-)
-def test_graphs_too_large_for_a_task(spark, awkward_folder, monkeypatch, name, task_bytes):
-    monkeypatch.setattr(run_sizes, "TASK_BYTES", task_bytes)
-    monkeypatch.setattr(pagerank, "LINKS_PER_SLICE", 3)
-    assert_matches_statement(QUERIES[name](spark, awkward_folder), name, awkward_folder)
-
-
-def test_page_ranks_by_joins_need_no_broadcast(spark, no_broadcasts, monkeypatch):
+def test_page_ranks_with_sliced_hubs_and_no_broadcast(spark, no_broadcasts, monkeypatch):
     links = spark.range(60).selectExpr(
-        "id % 2 AS run_id", "string(id % 7) AS from_page", "string(id * id % 11) AS url"
+        "1L AS run_id", "string(if(id % 2 = 0, 0, id % 7)) AS from_page", "string(id % 23) AS url"
     )
-    in_tasks = rows.tuples(pagerank.page_rank(links, iterations=2))
-    monkeypatch.setattr(run_sizes, "TASK_BYTES", 0)
-    rows.assert_same_rows(pagerank.page_rank(links, iterations=2), in_tasks)
+    whole = rows.tuples(pagerank.page_rank(links, iterations=2))
+    monkeypatch.setattr(link_layout, "LINKS_PER_SLICE", 3)
+    rows.assert_same_rows(pagerank.page_rank(links, iterations=2), whole)
+
+
+def test_following_links_moves_none_and_splits_a_hub(
+    spark, skewed, no_broadcasts, monkeypatch, capsys
+):
+    monkeypatch.setattr(link_layout, "LINKS_PER_SLICE", 100)
+    links = stage(skewed.fillna(0).selectExpr("1 AS run_id", "key AS from_page", "id AS url"))
+    with link_layout.laid_out(links) as follow:
+        followed = follow(spark.range(1000).selectExpr("int(id >= 0) AS run_id", "id AS from_page"))
+        assert followed.count() == 30_000 and largest_partition_share(followed) < 1 / 2
+        followed.explain()
+        assert capsys.readouterr().out.count("ENSURE_REQUIREMENTS") == 1
 
 
 def chain(spark, length):
@@ -180,23 +189,17 @@ def chain(spark, length):
     return runs, links
 
 
-def test_a_walk_has_no_depth_limit(spark):
-    found = walk(*chain(spark, 20_000)).select("url", "depth")
-    rows.assert_same_rows(found, [(str(depth), depth) for depth in range(20_001)])
-
-
-def test_a_task_takes_over_a_large_walk_with_its_paths(spark, monkeypatch):
-    monkeypatch.setattr(run_sizes, "TASK_BYTES", 600)
-    runs, links = chain(spark, 12)
-    found = walk(runs, links.withColumn("is_pdf", F.col("url") == "12"), with_paths=True)
-    expected = [(depth, None) for depth in range(12)] + [(12, [str(page) for page in range(12)])]
-    rows.assert_same_rows(found.select("depth", F.when(F.col("is_pdf"), F.col("path"))), expected)
+def test_a_long_walk_keeps_its_paths(spark):
+    runs, links = chain(spark, 18)
+    found = walk(runs, links.withColumn("is_pdf", F.col("url") == "18"))
+    expected = [(depth, [str(page) for page in range(depth)]) for depth in range(19)]
+    rows.assert_same_rows(with_paths(found, found).select("depth", "path"), expected)
 
 
-@pytest.mark.parametrize("budget, last_depth", [(2, 3), (3, 3), (4, 7)])
-def test_a_large_walk_ends_in_the_pass_that_spends_its_budget(
-    spark, monkeypatch, budget, last_depth
+@pytest.mark.parametrize("budget, broadcast_bytes", [(1, "10MB"), (2, "10MB"), (3, "-1")])
+def test_a_walk_ends_with_the_level_that_spends_its_budget(
+    spark, set_option, budget, broadcast_bytes
 ):
-    monkeypatch.setattr(run_sizes, "TASK_BYTES", 0)
+    set_option("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
     found = walk(*chain(spark, 1000), page_budget=F.lit(budget)).select("depth")
-    rows.assert_same_rows(found, [(depth,) for depth in range(last_depth + 1)])
+    rows.assert_same_rows(found, [(depth,) for depth in range(budget)])
