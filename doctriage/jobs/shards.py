@@ -1,7 +1,6 @@
 """From the workers' records to Parquet shards, one corpus, and a ranking.
 
-Jobs take ``parsed`` records, repeated ones included, from ``operators.shards.parse`` or from
-``sources.delimited.read_worker_files``.
+Jobs take ``parsed`` records, repeated ones included, from ``operators.shards.parse``.
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ from doctriage.operators.ordering import ranked
 from doctriage.sources.delimited import read_worker_files, write_worker_files
 from doctriage.sources.scratch import checkpoint
 from doctriage.sources.shard_files import SHARD_FOLDERS, by_shard, read_parquet_shards
-from doctriage.sources.tables import Table, publish
+from doctriage.sources.tables import Table, Versions, publish
 
 
 def _shard_rows(good: DataFrame, runs: DataFrame | None) -> DataFrame:
@@ -35,18 +34,19 @@ def write_worker_shards(
     """
     rows = as_corpus_rows(extracts, checkpoint(links.distinct_pdf_links(link_log, runs)))
     folder = write_worker_files(rows, f"{output}/worker_files")
-    return shards.good_records(read_worker_files(extracts.sparkSession, folder)).drop("record_no")
+    parsed = shards.parse(read_worker_files(extracts.sparkSession, folder))
+    return shards.good_records(parsed).drop("record_no")
 
 
 def convert_shards(parsed: DataFrame, runs: DataFrame | None, output: str) -> DataFrame:
     """Store the good records as Parquet ``shards`` and the rest in ``quarantine``.
 
     Returns the stored ``manifest``. The job reads its input once, into a ``working`` copy, which it
-    moves to ``retired`` only when all else is stored. After a stop it goes on from the copy that it
-    finds, and leaves that one in place.
+    moves to ``retired`` only when all else is stored. After a stop it goes on from that copy,
+    unless its input has changed.
     """
     spark = parsed.sparkSession
-    steps = Steps(spark, output, "convert")
+    steps = Steps(spark, output, "convert", [parsed, runs])
     working = steps.keep("working", lambda: shards.without_copies(parsed))
     good = shards.good_records(working)
     *_, manifest = concurrently(
@@ -57,8 +57,8 @@ def convert_shards(parsed: DataFrame, runs: DataFrame | None, output: str) -> Da
             lambda: steps.keep("manifest", lambda: shards.manifest(working, runs)),
         ],
     )
+    steps.table("working").hand_over(Versions(spark, f"{steps.output}/retired"))
     steps.finish()
-    steps.table("working").move_own_versions_to(steps.table("retired"))
     return manifest
 
 
@@ -78,13 +78,18 @@ def merge_shards(parsed: DataFrame, output: str) -> DataFrame:
     return unify_shards(spark, [location], output)
 
 
-def rank_shards(parsed: DataFrame, model: FormModel, output: str) -> DataFrame:
+def rank_shards(
+    parsed: DataFrame, model: FormModel, output: str, *, refit_idf: bool = True
+) -> DataFrame:
     """Store ``quarantine``, ``corpus``, ``scores``, ``ranks`` and the CSV ``ranking``.
 
-    Returns the ranks. A stopped job goes on from the last table that it finished.
+    Returns the ranks. ``refit_idf`` is as in ``score.corpus_scores``. A stopped job goes on from
+    the last table that it finished, unless its records or its model have changed.
     """
+    if refit_idf:
+        model = model.with_frequencies(None)
     spark = parsed.sparkSession
-    steps = Steps(spark, output, "rank")
+    steps = Steps(spark, output, "rank", [parsed, model.digest()])
     good, bad = shards.good_records(parsed), shards.bad_records(parsed)
     corpus, _ = concurrently(
         spark,

@@ -52,9 +52,15 @@ def with_from_page(rows: DataFrame, pdf_links: DataFrame) -> DataFrame:
 
 
 def as_corpus_rows(extracts: DataFrame, pdf_links: DataFrame) -> DataFrame:
-    """Each attempt once, under its id, with the ``from_page`` of its URL among distinct links."""
-    renamed = with_from_page(extracts, pdf_links).withColumnRenamed("extract_id", "pdf_id")
-    return renamed.select("run_id", "worker", *CORPUS.names).distinct()
+    """Each attempt under its id as two rows: one with its text, one with its ``from_page``.
+
+    The page is looked up among distinct links by the keys alone. Whoever next groups the rows by id
+    puts the two together, so the text needs no shuffle of its own.
+    """
+    attempts = extracts.withColumnRenamed("extract_id", "pdf_id")
+    key = ["run_id", "worker", "pdf_id", "pdf_url"]
+    pages = with_from_page(attempts.select(*key), pdf_links)
+    return attempts.select(*key, *EXTRACTED_COLUMNS).unionByName(pages, allowMissingColumns=True)
 
 
 def failed_last(extracts: DataFrame) -> DataFrame:

@@ -1,76 +1,143 @@
-"""The backtick-delimited files that PDF workers write, one or more per run and worker."""
+"""The backtick-delimited files that PDF workers write, one or more per run and worker.
+
+Files are only cut into records here. ``operators.shards.parse`` judges them, like any others.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+import itertools
+import re
+from collections import deque
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StringType, StructField, StructType
 
-from doctriage.functions.records import GOOD, SEPARATOR
+from doctriage.functions.records import SEPARATOR
+from doctriage.operators.joins import lookup_join
 from doctriage.session import shuffle_partitions
 from doctriage.sources.inputs import arriving_files
 from doctriage.sources.schemas import CORPUS
-from doctriage.sources.tables import CSV_OPTIONS, Table
+from doctriage.sources.tables import Table
 
-MALFORMED = "malformed"
+# The records of a shard's second file are numbered from this on, and so forth.
+RECORDS_PER_FILE = 2**32
 
-_WITH_RAW_RECORD = StructType([*CORPUS, StructField("raw_record", StringType())])
+_BATCH_CHARACTERS = 4 * 1024 * 1024
+
+_INSIDE = '(?:[^"]++|"")*+'
+_FIELD = f'(?:"{_INSIDE}"|(?!")[^{SEPARATOR}]*+)'
+_OPENS_QUOTE = re.compile(f'(?:{_FIELD}{SEPARATOR})*+"{_INSIDE}')
+_WHOLE_RECORD = re.compile(f"(?:{_FIELD}{SEPARATOR}){{{len(CORPUS) - 1}}}{_FIELD}\r?")
+_BEGINS_RECORD = re.compile(
+    f'"?-?[0-9]+"?{SEPARATOR}{_OPENS_QUOTE.pattern}|{_WHOLE_RECORD.pattern}'
+)
 
 
 def write_worker_files(rows: DataFrame, location: str) -> str:
     """Store corpus rows in a folder per ``run_id`` and ``worker``; return the folder above them.
 
-    Tasks take ranges of rows, so a small shard stays together and a large one is shared out.
+    Rows of a shard with the same ``pdf_id`` are copies or fill each other's nulls, and become one
+    record. Tasks take ranges of rows, so a small shard stays together and a large one is shared
+    out.
     """
-    spark, shard = rows.sparkSession, ("run_id", "worker")
-    ranges = rows.select(*CORPUS.names, *shard).repartitionByRange(
-        shuffle_partitions(spark), *shard, "pdf_id"
-    )
-    return Table(spark, location).store_csv(ranges, separator=SEPARATOR, partition_by=shard)
+    spark, key = rows.sparkSession, ["run_id", "worker", "pdf_id"]
+    values = (F.max(name).alias(name) for name in CORPUS.names if name not in key)
+    records = rows.repartitionByRange(shuffle_partitions(spark), *key).groupBy(*key).agg(*values)
+    return Table(spark, location).store_csv(records, separator=SEPARATOR, partition_by=key[:2])
 
 
 def read_worker_files(spark: SparkSession, location: str, run_id: int = 1) -> DataFrame:
-    """The records of the files at ``location``, in the form that ``operators.shards.parse`` gives.
+    """The ``run_id``, ``worker``, ``record_no`` and ``raw_record`` of the files at ``location``.
 
     Run and worker come from folders named ``run_id=<n>`` and ``worker=<n>``. Without those, the run
     is ``run_id`` and the worker is the number that ends the file's name, as in ``scrape2.csv``.
-
-    Fields may hold line breaks, so a file cannot be split and is streamed by one task. A quote that
-    is never closed takes the following lines with it, up to the next quote.
+    Each file starts with a header, which is record 0.
     """
-    current = Table(spark, location).current()
-    records = _records(spark.read, current.folder if current else location, run_id)
-    return records.withColumn("record_no", F.monotonically_increasing_id() + 1)
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(location)
+    named = _with_shard(listing.select(F.col("_metadata.file_path").alias("file")), run_id)
+    earlier_files = F.row_number().over(Window.partitionBy("run_id", "worker").orderBy("file")) - 1
+    offsets = named.select("file", (earlier_files * RECORDS_PER_FILE).alias("offset"))
+    records = framed_records(_lines(spark.read, location), run_id)
+    numbered = lookup_join(records, offsets, ["file"], keys_like=offsets)
+    record_no = F.when(F.col("record_no") > 0, F.col("record_no") + F.col("offset")).otherwise(0)
+    return numbered.select("run_id", "worker", record_no.alias("record_no"), "raw_record")
 
 
-def stream_worker_files(spark: SparkSession, location: str, run_id: int = 1) -> DataFrame:
-    """Like ``read_worker_files``, for the files that arrive at ``location``; ``record_no`` is null.
+def stream_worker_lines(spark: SparkSession, location: str) -> DataFrame:
+    """The lines of the files that arrive at ``location``, to be cut by ``framed_records``.
 
     A file is read once, so a worker must finish it elsewhere and then move it into place.
     """
-    return _records(arriving_files(spark), location, run_id)
+    return _lines(arriving_files(spark), location)
+
 
+def framed_records(lines: DataFrame, run_id: int = 1) -> DataFrame:
+    """The records that the lines of whole files make up, numbered from 0 in each ``file``.
 
-def _records(reader: DataFrameReader | DataStreamReader, location: str, run_id: int) -> DataFrame:
-    reader = reader.schema(_WITH_RAW_RECORD).options(
-        **CSV_OPTIONS,
-        sep=SEPARATOR,
-        columnNameOfCorruptRecord="raw_record",
-        recursiveFileLookup="true",
+    Fields may hold line breaks, so one task streams through the lines of a file in their order.
+    """
+    ordered = lines.withColumn("order", F.monotonically_increasing_id()).repartition("file")
+    ordered = ordered.sortWithinPartitions("file", "block", "order").select("file", "line")
+    records = ordered.mapInArrow(_frame_files, "file string, record_no long, raw_record string")
+    return _with_shard(records, run_id)
+
+
+def split_records(lines: Iterator[str]) -> Iterator[str]:
+    """Join the lines that a quoted field spans.
+
+    Where such a record turns out to be damaged, it ends before the first line that could begin a
+    record, and reading goes on from there. So an unclosed quote never swallows its neighbours.
+    """
+    returned: deque[str] = deque()
+
+    def take() -> str | None:
+        return returned.popleft() if returned else next(lines, None)
+
+    while (line := take()) is not None:
+        held, is_open = [line], _OPENS_QUOTE.fullmatch(line)
+        while is_open and (line := take()) is not None:
+            held.append(line)
+            is_open = '"' not in line or _OPENS_QUOTE.fullmatch(f'"{line}')
+        record = "\n".join(held)
+        if len(held) > 1 and not _WHOLE_RECORD.fullmatch(record):
+            starts = (n for n in range(1, len(held)) if _BEGINS_RECORD.fullmatch(held[n]))
+            end = next(starts, len(held))
+            returned.extendleft(reversed(held[end:]))
+            record = "\n".join(held[:end])
+        if record := record.removesuffix("\r"):
+            yield record
+
+
+def _lines(reader: DataFrameReader | DataStreamReader, location: str) -> DataFrame:
+    lines = reader.option("lineSep", "\n").option("recursiveFileLookup", "true").text(location)
+    return lines.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.make_valid_utf8("value").alias("line"),
     )
 
+
+def _with_shard(rows: DataFrame, run_id: int) -> DataFrame:
     def in_path(pattern: str) -> Column:
-        return F.regexp_extract("_metadata.file_path", pattern, 1).try_cast("long")
-
-    worker = F.coalesce(in_path(r"/worker=(\d+)/"), in_path(r"(\d{1,9})\.[^/]*$"), F.lit(1))
-    is_good = F.col("raw_record").isNull() & F.col("pdf_id").isNotNull()
-    as_written = F.to_csv(F.struct(*CORPUS.names), {**CSV_OPTIONS, "sep": SEPARATOR})
-    return reader.csv(location).select(
-        F.coalesce(in_path(r"/run_id=(-?\d+)/"), F.lit(run_id)).alias("run_id"),
-        worker.cast("int").alias("worker"),
-        F.lit(None).cast("long").alias("record_no"),
-        F.when(~is_good, F.coalesce("raw_record", as_written)).alias("raw_record"),
-        *CORPUS.names,
-        F.when(is_good, GOOD).otherwise(MALFORMED).alias("verdict"),
-    )
+        return F.get(F.regexp_extract_all("file", F.lit(pattern), 1), 0).try_cast("long")
+
+    worker = F.coalesce(in_path(r"/worker=(\d{1,9})/"), in_path(r"(\d{1,9})\.[^/]*$"), F.lit(1))
+    run = F.coalesce(in_path(r"/run_id=(-?\d+)/"), F.lit(run_id))
+    return rows.withColumns({"run_id": run, "worker": worker.cast("int")})
+
+
+def _frame_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    columns = ([column.to_numpy(zero_copy_only=False) for column in batch] for batch in batches)
+    lines = itertools.chain.from_iterable(itertools.starmap(zip, columns))
+    held, size = [], 0
+    for file, own in itertools.groupby(lines, key=lambda row: row[0]):
+        for number, record in enumerate(split_records(line for _, line in own)):
+            held.append({"file": file, "record_no": number, "raw_record": record})
+            if (size := size + len(file) + len(record)) > _BATCH_CHARACTERS:
+                yield pa.RecordBatch.from_pylist(held)
+                held, size = [], 0
+    if held:
+        yield pa.RecordBatch.from_pylist(held)

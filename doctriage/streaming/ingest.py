@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame
 
 from doctriage.concurrency import concurrently
 from doctriage.operators import shards
+from doctriage.sources.delimited import framed_records
 from doctriage.sources.stream_tables import AppendTable
-from doctriage.sources.tables import Table
+from doctriage.sources.tables import Versions
 from doctriage.streaming.job import StreamJob, first_deliveries
 
-GoodAndBad = tuple[DataFrame, DataFrame]
-
 
 def ingest_shards(records: DataFrame, output: str) -> StreamJob:
     """Append each good record to ``corpus`` and each bad one to ``quarantine``, exactly once.
@@ -22,37 +21,33 @@ def ingest_shards(records: DataFrame, output: str) -> StreamJob:
     The new records of a batch are first saved as a ``working`` copy, which moves to ``archive``
     once both tables have its rows. The arriving files themselves are left alone.
     """
-    return _ingest(first_deliveries(records, shards.RECORD_KEY), output, _parse_and_split)
+    unseen = first_deliveries(records, shards.RECORD_KEY)
+    return _ingest(unseen, output, lambda batch: batch, "written_at")
 
 
-def ingest_worker_files(records: DataFrame, output: str) -> StreamJob:
-    """Like ``ingest_shards``, for the records of ``sources.delimited.stream_worker_files``.
+def ingest_worker_files(lines: DataFrame, output: str) -> StreamJob:
+    """Like ``ingest_shards``, for ``sources.delimited.stream_worker_lines``; it needs no state."""
+    return _ingest(lines, output, framed_records)
 
-    Each file comes once, so this needs neither a shuffle nor any state.
-    """
-    return _ingest(records, output, _split)
 
+def _ingest(
+    stream: DataFrame, output: str, records_of: Callable[[DataFrame], DataFrame], *extra: str
+) -> StreamJob:
+    def split(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+        parsed = shards.parse(records)
+        return shards.good_records(parsed, *extra), shards.bad_records(parsed)
 
-def _ingest(records: DataFrame, output: str, split: Callable[[DataFrame], GoodAndBad]) -> StreamJob:
-    spark = records.sparkSession
-    good, bad = split(records)
+    spark = stream.sparkSession
+    good, bad = split(records_of(spark.createDataFrame([], stream.schema)))
     corpus = AppendTable(spark, f"{output}/corpus", good.schema)
     quarantine = AppendTable(spark, f"{output}/quarantine", bad.schema)
-    working, archive = Table(spark, f"{output}/working"), Table(spark, f"{output}/archive")
+    working, archive = Versions(spark, f"{output}/working"), Versions(spark, f"{output}/archive")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        copy = working.publish(batch, version=batch_id)
+        copy = working.publish(records_of(batch), version=batch_id)
         loads = zip((corpus, quarantine), split(copy))
         concurrently(spark, [partial(table.append, rows, batch_id) for table, rows in loads])
-        working.move_own_versions_to(archive, version=batch_id)
+        working.hand_over(archive)
 
-    sink = records.writeStream.foreachBatch(store)
+    sink = stream.writeStream.foreachBatch(store)
     return StreamJob(spark, sink, f"{output}/_checkpoints/ingest", corpus.read)
-
-
-def _parse_and_split(records: DataFrame) -> GoodAndBad:
-    return _split(shards.parse(records), "written_at")
-
-
-def _split(parsed: DataFrame, *extra: str) -> GoodAndBad:
-    return shards.good_records(parsed, *extra), shards.bad_records(parsed)
