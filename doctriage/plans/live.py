@@ -13,7 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from doctriage.jobs.score import pinned_model
 from doctriage.sources.folder import DataFolder
 from doctriage.sources.scratch import output_folder
-from doctriage.streaming import crawl, extracts, ingest
+from doctriage.streaming import crawl, downloads, extracts, ingest
+
+
+def _run_gate(data: DataFolder) -> crawl.RunGate:
+    return crawl.RunGate(data.stream("crawl_runs"), partial(data.table, "crawl_runs"))
 
 
 def stream_ingest_shards(
@@ -29,8 +33,8 @@ def stream_pdf_links(
 ) -> DataFrame:
     """Feed the PDF workers: as pages arrive, queue every PDF link of a run once."""
     data = DataFolder(spark, data_dir)
-    fetches, read_runs = data.stream("page_fetches"), partial(data.table, "crawl_runs")
-    return crawl.pdf_links(fetches, read_runs, output_folder(spark, output)).run(interval)
+    fetches = data.stream("page_fetches")
+    return crawl.pdf_links(fetches, _run_gate(data), output_folder(spark, output)).run(interval)
 
 
 def stream_frontier(
@@ -39,8 +43,8 @@ def stream_frontier(
     """Keep the queued, visited and failed pages of each run up to date."""
     data = DataFolder(spark, data_dir)
     link_log, fetches = data.stream("link_log"), data.stream("page_fetches")
-    read_runs = partial(data.table, "crawl_runs")
-    return crawl.frontier(link_log, fetches, read_runs, output_folder(spark, output)).run(interval)
+    job = crawl.frontier(link_log, fetches, _run_gate(data), output_folder(spark, output))
+    return job.run(interval)
 
 
 def stream_crawl_progress(
@@ -84,3 +88,12 @@ def stream_score_extracts(
     data, output = DataFolder(spark, data_dir), output_folder(spark, output)
     model = pinned_model(*data.corpus_and_model(), f"{output}/stream_model")
     return extracts.score_extracts(data.stream("pdf_extracts"), model, output).run(interval)
+
+
+def stream_extract_downloads(
+    spark: SparkSession, data_dir: str, output: str | None = None, interval: str | None = None
+) -> DataFrame:
+    """Turn each arriving download into text and a form probability, exactly once."""
+    data, output = DataFolder(spark, data_dir), output_folder(spark, output)
+    model = pinned_model(*data.corpus_and_model(), f"{output}/stream_model")
+    return downloads.extract_downloads(data.stream("pdf_downloads"), model, output).run(interval)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from doctriage.sources import files
-from doctriage.sources.tables import Table
+from doctriage.sources.tables import Versions
 
-# A keyed table folds its changes into a new snapshot after this many batches.
-BATCHES_PER_SNAPSHOT = 50
+# A keyed table folds this many batches into one, this many of those into one, and so on.
+BATCHES_PER_FOLD = 8
+
+# A lookup names up to this many values to the Parquet scan, and beyond that their range.
+_LISTED_VALUES = 1000
 
 _DEFINITION = "_DEFINITION"
 
@@ -24,14 +27,16 @@ def read_stream_table(spark: SparkSession, location: str) -> DataFrame | None:
     if files.exists(spark, f"{location}/{_DEFINITION}"):
         definition = json.loads(files.read_text(spark, f"{location}/{_DEFINITION}"))
         return KeyedTable(spark, location, **definition).read()
-    batches = list(Table(spark, f"{location}/batches").versions().values())
+    batches = list(Versions(spark, f"{location}/batches").versions().values())
     return spark.read.parquet(*batches) if batches else None
 
 
+def of_batch(spark: SparkSession, location: str, batch_id: int) -> Versions:
+    """The place under ``location`` for what one batch stores, found without listing the others."""
+    return Versions(spark, f"{location}/{batch_id:09d}")
+
+
 def _read(spark: SparkSession, folders: Iterable[str], schema: StructType | str) -> DataFrame:
-    folders = list(folders)
-    if not folders:
-        return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*folders)
 
 
@@ -39,7 +44,7 @@ class AppendTable:
     """A Parquet table that is the union of one published version per micro-batch."""
 
     def __init__(self, spark: SparkSession, location: str, schema: StructType | str) -> None:
-        self._batches = Table(spark, f"{location}/batches")
+        self._batches = Versions(spark, f"{location}/batches")
         self._schema = schema
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
@@ -53,12 +58,13 @@ class AppendTable:
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key, into which micro-batches are upserted.
+    """A table with one row per key, into which every micro-batch of a stream is upserted.
 
     ``merges`` gives for each value column the SQL aggregate that reduces several rows to one; the
     other columns of ``schema`` are the key. An aggregate must give the same answer in any order and
-    grouping. A batch stores only its own rows, so its cost does not grow with the table. Reading
-    merges the last snapshot with the batches since, by the definition that is stored beside them.
+    grouping. Most batches store only their own rows, sorted by key. Folds merge them like the
+    digits of a counter, so a row is rewritten, and a reader opens folders, a logarithmic number of
+    times. Reading merges the folds by the definition that is stored beside them.
     """
 
     spark: SparkSession
@@ -67,27 +73,62 @@ class KeyedTable:
     merges: Mapping[str, str]
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Store a batch's changes, and now and then a new snapshot."""
+        """Store a batch's changes, together with those of the earlier batches that it folds."""
         if not files.exists(self.spark, f"{self.location}/{_DEFINITION}"):
             definition = json.dumps({"schema": self.schema, "merges": self.merges})
             files.write_text(self.spark, f"{self.location}/{_DEFINITION}", definition)
-        self._part("changes").store(self._merged(rows), version=batch_id)
-        if (batch_id + 1) % BATCHES_PER_SNAPSHOT == 0:
-            self._part("snapshots").store(self.read(), version=batch_id)
+        folded = self._rows(batch_id - 1, after=batch_id - _span(batch_id))
+        merged = self._merged(folded.unionByName(rows.select(*folded.columns)))
+        self._batch(batch_id).store(merged.sortWithinPartitions(*self._key()))
 
     def read(self) -> DataFrame:
         """One row per key, as of the last stored batch."""
-        folded, snapshot = self._part("snapshots").current() or (-1, None)
-        changes = self._part("changes").versions(folded + 1).values()
-        folders = [snapshot, *changes] if snapshot else list(changes)
-        rows = _read(self.spark, folders, self.schema)
-        return self._merged(rows) if len(folders) > 1 else rows
-
-    def _part(self, name: str) -> Table:
-        return Table(self.spark, f"{self.location}/{name}")
+        begun = [
+            int(path[-9:]) for path in files.matching(self.spark, f"{self.location}/changes", "*")
+        ]
+        last = next((one for one in reversed(begun) if self._batch(one).current()), -1)
+        rows = self._rows(last)
+        return self._merged(rows) if len(list(_folds(last, -1))) > 1 else rows
+
+    def rows_near(self, wanted: DataFrame, batch_id: int) -> DataFrame:
+        """Unmerged rows up to a batch, including all that share their first key with ``wanted``.
+
+        The files are sorted by that column, so the scan passes over most of the other rows.
+        """
+        name = self._key()[0]
+        values = [value for (value,) in wanted.select(name).distinct().take(_LISTED_VALUES + 1)]
+        if len(values) <= _LISTED_VALUES:
+            return self._rows(batch_id).filter(F.col(name).isin(values))
+        lowest, highest = wanted.agg(F.min(name), F.max(name)).first()
+        return self._rows(batch_id).filter(F.col(name).between(lowest, highest))
+
+    def _batch(self, batch_id: int) -> Versions:
+        return of_batch(self.spark, f"{self.location}/changes", batch_id)
+
+    def _rows(self, last: int, after: int = -1) -> DataFrame:
+        folders = (self._batch(one).current().folder for one in _folds(last, after))
+        return _read(self.spark, folders, self.schema)
+
+    def _key(self) -> list[str]:
+        return [name for name in StructType.fromDDL(self.schema).names if name not in self.merges]
 
     def _merged(self, rows: DataFrame) -> DataFrame:
-        columns = StructType.fromDDL(self.schema).names
-        key = [name for name in columns if name not in self.merges]
+        if not self.merges:
+            return rows.distinct()
         values = [F.expr(aggregate).alias(name) for name, aggregate in self.merges.items()]
-        return rows.groupBy(*key).agg(*values).select(*columns)
+        return rows.groupBy(*self._key()).agg(*values).select(*rows.columns)
+
+
+def _span(batch_id: int) -> int:
+    """How many batches, its own included, the stored rows of a batch cover."""
+    span = 1
+    while (batch_id + 1) % (span * BATCHES_PER_FOLD) == 0:
+        span *= BATCHES_PER_FOLD
+    return span
+
+
+def _folds(last: int, after: int) -> Iterator[int]:
+    """The batches whose stored rows together cover those beyond ``after`` up to ``last``."""
+    while last > after:
+        yield last
+        last -= _span(last)

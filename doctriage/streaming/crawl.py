@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from doctriage.functions import times
 from doctriage.operators import anchors, links
 from doctriage.operators.anchors import fetch_succeeded
+from doctriage.operators.joins import lookup_join
 from doctriage.operators.links import PAGE_KEY
-from doctriage.operators.run_sizes import of_runs
 from doctriage.sources.scratch import checkpoint
-from doctriage.sources.stream_tables import AppendTable, KeyedTable
+from doctriage.sources.stream_tables import AppendTable, KeyedTable, of_batch
 from doctriage.streaming.job import StreamJob, first_deliveries
 
 # A page only ever moves forward through these states, in whatever order its rows arrive.
@@ -27,27 +27,53 @@ _PROGRESS = (
 )
 
 
-def pdf_links(fetches: DataFrame, read_runs: Callable[[], DataFrame], output: str) -> StreamJob:
-    """Append every PDF link of a run to ``pdf_queue`` when a page first shows it.
+class RunGate:
+    """Holds back the rows of a run until the run's own row has arrived, however late that is.
 
-    The runs are read again for each batch, so those that start later are picked up.
+    ``arriving`` is the table of runs as a stream. It only starts a batch when a run comes; which
+    runs exist is then asked of ``read``.
     """
+
+    def __init__(self, arriving: DataFrame, read: Callable[[], DataFrame]) -> None:
+        self._arriving, self._read = arriving, read
+
+    def watching(self, stream: DataFrame) -> DataFrame:
+        """The same rows, in a stream that also has a batch whenever runs arrive."""
+        return stream.unionByName(self._arriving.select("run_id"), allowMissingColumns=True)
+
+    def admit(self, batch: DataFrame, batch_id: int, location: str) -> tuple[DataFrame, DataFrame]:
+        """The rows that can go on now, of this batch or an earlier one, and the runs.
+
+        The decision is stored under ``location`` and holds if the batch is repeated.
+        """
+        spark, runs = batch.sparkSession, self._read()
+        decided = of_batch(spark, location, batch_id)
+        rows = checkpoint(batch.dropna(subset="url"))
+        if not decided.current():
+            if batch_id > 0:
+                earlier = of_batch(spark, location, batch_id - 1).read()
+                rows = rows.unionByName(earlier.filter(F.isnull("admitted")).drop("admitted"))
+            known = runs.select("run_id", F.lit(True).alias("admitted"))
+            decided.store(lookup_join(rows, known, ["run_id"], "left"))
+        return decided.read().filter("admitted").drop("admitted"), runs
+
+
+def pdf_links(fetches: DataFrame, gate: RunGate, output: str) -> StreamJob:
+    """Append every PDF link of a run to ``pdf_queue`` when a page first shows it."""
     spark = fetches.sparkSession
     queue = AppendTable(spark, f"{output}/pdf_queue", _PDF_QUEUE)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         # The site test needs the runs. Here it is a batch join, which can salt a hot run.
-        kept = links.kept_pdf_links(checkpoint(batch), read_runs())
+        kept = links.kept_pdf_links(*gate.admit(batch, batch_id, f"{output}/_admitted/pdf_links"))
         queue.append(kept.select("run_id", "pdf_url", "from_page"), batch_id)
 
     new_links = first_deliveries(links.to_pdfs(anchors.page_links(fetches)), PAGE_KEY)
-    sink = new_links.writeStream.foreachBatch(store)
+    sink = gate.watching(new_links).writeStream.foreachBatch(store)
     return StreamJob(spark, sink, f"{output}/_checkpoints/pdf_links", queue.read)
 
 
-def frontier(
-    link_log: DataFrame, fetches: DataFrame, read_runs: Callable[[], DataFrame], output: str
-) -> StreamJob:
+def frontier(link_log: DataFrame, fetches: DataFrame, gate: RunGate, output: str) -> StreamJob:
     """Keep in ``frontier`` the state of every page of a run, and when it was first seen."""
     spark, (queued, failed, visited) = fetches.sparkSession, PAGE_STATES
     outcome = F.when(fetch_succeeded(), visited).otherwise(failed)
@@ -64,13 +90,13 @@ def frontier(
     table = KeyedTable(spark, f"{output}/frontier", _FRONTIER, merges)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        runs, is_link = read_runs(), F.col("state") == queued
-        earliest = F.min("first_seen").alias("first_seen")
-        pages = checkpoint(batch.groupBy(*PAGE_KEY, "state").agg(earliest))
+        changes = batch.groupBy(*PAGE_KEY, "state").agg(F.min("first_seen").alias("first_seen"))
+        pages, runs = gate.admit(changes, batch_id, f"{output}/_admitted/frontier")
+        is_link = F.col("state") == queued
         found = links.kept_page_links(pages.filter(is_link), runs)
-        table.upsert(found.unionByName(of_runs(pages.filter(~is_link), runs)), batch_id)
+        table.upsert(found.unionByName(pages.filter(~is_link)), batch_id)
 
-    sink = events.writeStream.foreachBatch(store)
+    sink = gate.watching(events).writeStream.foreachBatch(store)
     return StreamJob(spark, sink, f"{output}/_checkpoints/frontier", table.read)
 
 

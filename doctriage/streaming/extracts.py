@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doctriage.model import FormModel
@@ -12,8 +12,8 @@ from doctriage.operators import cleaning, features, scoring
 from doctriage.operators.extracts import ATTEMPT_ORDER, earliest_cause, queue_waits, with_text
 from doctriage.operators.joins import lookup_join
 from doctriage.sources.schemas import EXTRACTED_COLUMNS
-from doctriage.sources.scratch import checkpoint
-from doctriage.sources.stream_tables import AppendTable, KeyedTable
+from doctriage.sources.scratch import checkpoint, stage
+from doctriage.sources.stream_tables import KeyedTable
 from doctriage.streaming.job import StreamJob, first_deliveries
 
 _PDF_KEY = ["run_id", "pdf_url"]
@@ -22,22 +22,25 @@ _LATEST_EXTRACTS = (
     "pdf_url string, extract_id bigint, scraped_at timestamp_ntz, text string, num_pages int, "
     "num_pages_scraped int, is_fillable string"
 )
+_QUEUE_EVENTS = (
+    "run_id bigint, pdf_url string, found_at timestamp_ntz, extract_id bigint, "
+    "scraped_at timestamp_ntz"
+)
 _QUEUE_WAITS = (
     "extract_id bigint, run_id bigint, pdf_url string, found_at timestamp_ntz, wait_seconds bigint"
 )
 
 
-def _new_documents(extracts: DataFrame, *columns: str) -> DataFrame:
-    usable = cleaning.scoring_documents(extracts).select("extract_id", *columns, "text")
-    return first_deliveries(usable, ["extract_id"])
+def _documents(extracts: DataFrame, *columns: str) -> DataFrame:
+    return cleaning.scoring_documents(extracts).select("extract_id", *columns, "text")
 
 
 def score_extracts(extracts: DataFrame, model: FormModel, output: str) -> StreamJob:
     """Append the score of every usable extraction to ``extract_scores``, once."""
     if model.frequencies is None:
         raise ValueError("scoring a stream needs a model with fixed document frequencies")
-    scored = scoring.score(_new_documents(extracts, "run_id", "pdf_url"), model)
-    results = scoring.with_prediction(scored).select(
+    scored = scoring.score(_documents(extracts, "run_id", "pdf_url"), model)
+    results = scoring.with_prediction(first_deliveries(scored, ["extract_id"])).select(
         "extract_id", "run_id", "pdf_url", "prediction", "prob"
     )
     spark, location = extracts.sparkSession, f"{output}/extract_scores"
@@ -75,17 +78,17 @@ def document_frequencies(extracts: DataFrame, stop_words: Sequence[str], output:
         idf = features.idf(F.col("doc_freq"), documents)
         return counts.filter(~is_total).withColumn("idf", idf)
 
-    counted = features.term_counts(_new_documents(extracts), stop_words)
-    sink = counted.writeStream.foreachBatch(store)
+    counted = features.term_counts(_documents(extracts), stop_words)
+    sink = first_deliveries(counted, ["extract_id"]).writeStream.foreachBatch(store)
     return StreamJob(extracts.sparkSession, sink, f"{output}/_checkpoints/frequencies", result)
 
 
 def queue_wait(link_log: DataFrame, extracts: DataFrame, output: str) -> StreamJob:
     """Keep in ``queue_waits`` how long each extraction came after the link that led to it.
 
-    Both streams are logged in ``queue_events``. A batch matches again, from that log, just the URLs
-    that it touches, so either side may come first and by any margin. A stream-to-stream join would
-    hold the same history in its state and emit every pair of link and extraction.
+    Both streams are logged in ``queue_events``. A batch reads the log of just the runs that it
+    touches and matches its URLs again, so either side may come first and by any margin. A join of
+    the streams would hold the same history in its state and emit every pair of link and extraction.
     """
     spark = extracts.sparkSession
     attempts = extracts.select(*_PDF_KEY, "extract_id", "scraped_at")
@@ -94,13 +97,14 @@ def queue_wait(link_log: DataFrame, extracts: DataFrame, output: str) -> StreamJ
         .unionByName(attempts, allowMissingColumns=True)
         .filter(F.col("pdf_url").isNotNull())
     )
-    log = AppendTable(spark, f"{output}/queue_events", events.schema)
+    log = KeyedTable(spark, f"{output}/queue_events", _QUEUE_EVENTS, {})
     longest = {"found_at": "min(found_at)", "wait_seconds": "max(wait_seconds)"}
     waits = KeyedTable(spark, f"{output}/queue_waits", _QUEUE_WAITS, longest)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        arrived = log.append(batch, batch_id)
-        waits.upsert(queue_waits(*_affected(log.read(), arrived)), batch_id)
+        arrived = stage(batch)
+        log.upsert(arrived, batch_id)
+        waits.upsert(queue_waits(*_affected(log.rows_near(arrived, batch_id), arrived)), batch_id)
 
     sink = events.writeStream.foreachBatch(store)
     return StreamJob(spark, sink, f"{output}/_checkpoints/queue_wait", waits.read)
@@ -109,15 +113,18 @@ def queue_wait(link_log: DataFrame, extracts: DataFrame, output: str) -> StreamJ
 def _affected(history: DataFrame, arrived: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The logged sightings and attempts that have to be matched again after an arrival.
 
-    Only attempts from the oldest arrival on can change. That bound reaches the Parquet scan, which
-    then passes over the files of older batches by their statistics.
+    Of a URL, only the attempts from its own oldest arrival on can change. The oldest of all also
+    reaches the Parquet scan, which passes over older files by their statistics.
     """
-    (oldest,) = arrived.agg(F.min(F.coalesce("found_at", "scraped_at")).cast("string")).first()
-    since = F.lit(oldest).cast("timestamp_ntz")
-    is_attempt = F.col("scraped_at") >= since
-    is_sighting = F.col("found_at") >= earliest_cause(since)
-    attempted = history.filter(is_attempt).select(*_PDF_KEY).distinct()
-    touched = checkpoint(arrived.select(*_PDF_KEY).distinct().join(attempted, _PDF_KEY))
-    recent = history.filter(is_sighting | is_attempt)
-    events = checkpoint(lookup_join(recent, touched, _PDF_KEY, "semi"))
-    return events.filter(is_sighting), events.filter(is_attempt)
+
+    def counts_since(moment: Column) -> Column:
+        return (F.col("scraped_at") >= moment) | (F.col("found_at") >= earliest_cause(moment))
+
+    oldest = F.min(F.coalesce("found_at", "scraped_at"))
+    (oldest_of_all,) = arrived.agg(oldest.cast("string")).first()
+    recent = history.filter(counts_since(F.lit(oldest_of_all).cast("timestamp_ntz")))
+    attempted = recent.dropna(subset="scraped_at").select(*_PDF_KEY).distinct()
+    touched = arrived.groupBy(*_PDF_KEY).agg(oldest.alias("since")).join(attempted, _PDF_KEY)
+    events = lookup_join(recent, checkpoint(touched), _PDF_KEY)
+    events = checkpoint(events.filter(counts_since(F.col("since"))))
+    return events.dropna(subset="found_at"), events.dropna(subset="scraped_at")

@@ -1,5 +1,6 @@
 """Streams give the batch answer, however rows are cut up, delayed, repeated or interrupted."""
 
+import itertools
 import os
 import random
 from pathlib import Path
@@ -7,17 +8,17 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from doctriage.plans import ingest_sql, live
+from doctriage.plans import ingest_sql, live, live_sql
 from doctriage.sources import files, stream_tables
 from doctriage.sources.folder import DataFolder
 from doctriage.sources.inputs import read_corpus, read_stored
 from doctriage.sources.schemas import SchemaError
-from doctriage.sources.tables import Table
+from doctriage.sources.tables import Versions
 from doctriage.streaming import crawl
-from tests.support import awkward_crawl, plain_crawl, rows
+from tests.support import awkward_crawl, plain_crawl, plain_pdf, rows
 from tests.support.statements import QUERIES, assert_matches_statement
 
-LOGS = ("page_fetches", "link_log", "pdf_extracts", "shard_records")
+LOGS = ("page_fetches", "link_log", "pdf_downloads", "pdf_extracts", "shard_records")
 STREAMS = [name for name, query in QUERIES.items() if query.__module__ == live.__name__]
 STORED_AS = {
     "stream_ingest_shards": "corpus",
@@ -28,6 +29,7 @@ STORED_AS = {
     "stream_pdf_queue_wait": "queue_waits",
     "stream_document_frequencies": "document_frequencies",
     "stream_score_extracts": "extract_scores",
+    "stream_extract_downloads": "corpus",
 }
 
 
@@ -42,7 +44,22 @@ def deliveries(folder, count):
         yield part
 
 
+def assert_downloads_read_and_scored(result, folder):
+    downloads = {row["download_id"]: row for row in rows.read(folder, "pdf_downloads")}
+    read = {key: plain_pdf.read_download(row)[:2] for key, row in downloads.items()}
+    attempts = [{"extract_id": key, "text": text} for key, (text, _) in read.items()]
+    scored = rows.run_sql(folder, live_sql.STREAM_SCORE_EXTRACTS, pdf_extracts=attempts)
+    scores = {row[0]: row[-2:] for row in rows.tuples(scored)}
+    expected = [
+        (key, row["run_id"], row["pdf_url"], *read[key], *scores.get(key, (None, None)))
+        for key, row in downloads.items()
+    ]
+    rows.assert_same_rows(result, expected)
+
+
 def assert_final_result(result, name, folder):
+    if name == "stream_extract_downloads":
+        return assert_downloads_read_and_scored(result, folder)
     if name != "stream_pdf_links":
         return assert_matches_statement(result, name, folder)
     runs = {run["run_id"]: run for run in rows.read(folder, "crawl_runs")}
@@ -71,7 +88,7 @@ def test_pdf_links_match_a_parser(spark, folder):
 def test_restarts_and_a_repeated_batch(
     spark, awkward_folder, tmp_path, output, monkeypatch, set_option, name
 ):
-    monkeypatch.setattr(stream_tables, "BATCHES_PER_SNAPSHOT", 2)
+    monkeypatch.setattr(stream_tables, "BATCHES_PER_FOLD", 2)
     set_option("spark.sql.session.timeZone", "America/Chicago")
     for part in deliveries(tmp_path / "data", 3):
         result = QUERIES[name](spark, str(tmp_path / "data"), output)
@@ -79,6 +96,8 @@ def test_restarts_and_a_repeated_batch(
             forget_commit(output, 1)
     assert_final_result(result, name, awkward_folder)
     stored = read_stored(spark, f"{output}/{STORED_AS[name]}")
+    if name == "stream_extract_downloads":
+        stored, result = stored.select("pdf_id", "text"), result.select("download_id", "text")
     if name == "stream_document_frequencies":
         stored = stored.filter("bucket >= 0")
     rows.assert_same_rows(stored, result.drop("idf"))
@@ -93,7 +112,7 @@ def test_a_backlog_and_a_file_with_an_old_date(spark, awkward_folder, tmp_path,
     os.utime(data / "page_fetches.parquet" / "3.parquet", (86_400, 86_400))
     result = live.stream_crawl_progress(spark, str(data), str(output))
     assert_final_result(result, "stream_crawl_progress", awkward_folder)
-    assert list(Table(spark, f"{output}/progress/changes").versions()) == [0, 1, 2, 3]
+    assert len(list(output.glob("progress/changes/*"))) == 4
 
 
 def test_a_stream_starts_on_an_empty_folder_but_not_on_wrong_files(spark, tmp_path):
@@ -121,17 +140,15 @@ def test_ingest_archives_only_what_is_stored(spark, awkward_folder, output, monk
             raise OSError("the store is gone")
         write_text(session, location, text)
 
-    working, archive = Table(spark, f"{output}/working"), Table(spark, f"{output}/archive")
+    working, archive = Versions(spark, f"{output}/working"), Versions(spark, f"{output}/archive")
     with monkeypatch.context() as broken, pytest.raises(StreamingQueryException):
         broken.setattr(files, "write_text", fail_at_corpus)
         live.stream_ingest_shards(spark, awkward_folder, output)
-    left_by_the_stop = working.current()
-    assert left_by_the_stop and not archive.current()
+    assert working.current() and not archive.current()
 
     result = live.stream_ingest_shards(spark, awkward_folder, output)
     assert_matches_statement(result, "stream_ingest_shards", awkward_folder)
-    assert archive.current()
-    assert [str(copy) for copy in Path(working.location).iterdir()] == [left_by_the_stop.folder]
+    assert list(archive.versions()) == [0] and not list(Path(working.location).iterdir())
     expected = rows.run_sql(awkward_folder, ingest_sql.QUARANTINE_SHARD_RECORDS)
     rows.assert_same_rows(read_stored(spark, f"{output}/quarantine"), expected)
 
@@ -146,7 +163,8 @@ def test_running_stream_picks_up_a_run_that_starts_later(spark, tmp_path, output
     start_run(1)
     data = DataFolder(spark, tmp_path)
     logs = data.stream("link_log"), data.stream("page_fetches")
-    job = crawl.frontier(*logs, lambda: data.table("crawl_runs"), output)
+    gate = crawl.RunGate(data.stream("crawl_runs"), lambda: data.table("crawl_runs"))
+    job = crawl.frontier(*logs, gate, output)
     query = job.start("100 milliseconds")
     try:
         query.processAllAvailable()
@@ -157,3 +175,43 @@ def test_running_stream_picks_up_a_run_that_starts_later(spark, tmp_path, output
     finally:
         query.stop()
     rows.assert_same_rows(job.result().select("run_id", "state"), [(1, "queued"), (2, "queued")])
+
+
+@pytest.mark.parametrize("name", ["stream_pdf_links", "stream_frontier"])
+def test_run_fetch_and_link_may_arrive_in_any_order(spark, tmp_path, output, name):
+    page, time = "https://town.example/", awkward_crawl.START
+    arrivals = {
+        "crawl_runs": {"site_domain": "town.example"},
+        "page_fetches": {
+            "url": page, "fetched_at": time, "http_status": 200, "html": "<a href=a.pdf>"
+        },
+        "link_log": {"url": page, "found_at": time},
+    }
+    # Each run gets its three rows in another order, with a restart after each.
+    orders = dict(enumerate(itertools.permutations(arrivals)))
+    for turn in range(3):
+        for table, row in arrivals.items():
+            due = [run_id for run_id, order in orders.items() if order[turn] == table]
+            rows.deliver(tmp_path, table, [{**row, "run_id": run_id} for run_id in due])
+        QUERIES[name](spark, str(tmp_path), output)
+    # The last run comes in a batch of its own.
+    for table in ("page_fetches", "crawl_runs"):
+        rows.deliver(tmp_path, table, [{**arrivals[table], "run_id": 6}])
+        result = QUERIES[name](spark, str(tmp_path), output)
+    outcome = (f"{page}a.pdf", page) if name == "stream_pdf_links" else (page, "visited", time)
+    rows.assert_same_rows(result, [(run_id, *outcome) for run_id in range(7)])
+
+
+def test_a_lookup_opens_few_folders_however_many_batches_came(spark, output, monkeypatch):
+    assert max(len(list(stream_tables._folds(last, -1))) for last in range(10_000)) < 32
+    monkeypatch.setattr(stream_tables, "BATCHES_PER_FOLD", 3)
+    table = stream_tables.KeyedTable(
+        spark, output, "key bigint, total bigint", {"total": "sum(total)"}
+    )
+    for batch_id in range(13):
+        # Every batch brings a new key and a late row for the oldest one.
+        batch = spark.sql(f"SELECT explode(array(0L, {batch_id + 1}L)) AS key, 1L AS total")
+        table.upsert(batch, batch_id)
+    near = table.rows_near(batch, 12)
+    assert len(near.inputFiles()) == 3 and near.count() == 4
+    rows.assert_same_rows(table.read(), [(0, 13), *((key, 1) for key in range(1, 14))])
