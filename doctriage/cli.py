@@ -19,9 +19,10 @@ from doctriage.operators.shards import DEFAULT_PREFIX, parse
 from doctriage.operators.training import DEFAULTS, Settings, coefficient_table
 from doctriage.session import build_session
 from doctriage.sources import inputs, schemas
-from doctriage.sources.delimited import read_worker_files, stream_worker_files
+from doctriage.sources.delimited import read_worker_files, stream_worker_lines
 from doctriage.sources.models import CURRENT, load_model
 from doctriage.sources.pdf_files import read_pdf_files
+from doctriage.sources.shard_files import read_parquet_shards
 from doctriage.sources.tables import publish
 from doctriage.streaming.ingest import ingest_worker_files
 
@@ -45,6 +46,9 @@ def _collect(spark: SparkSession, args: Arguments) -> DataFrame:
         own_site = urls.site(F.col("start_page"))
         runs = runs.withColumn("site_domain", F.coalesce("site_domain", own_site))
     fetches = inputs.read_table(spark, args.fetches, schemas.PAGE_FETCHES)
+    if args.downloads:
+        files = inputs.read_table(spark, args.extracts, schemas.PDF_DOWNLOADS)
+        return collect.collect_from_downloads(runs, fetches, files, args.output, args.skip_words)
     extracts = _attempts(spark, args)
     return collect.collect_corpus(runs, fetches, extracts, args.output, args.skip_words)
 
@@ -60,7 +64,7 @@ def _extract(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _parsed_shards(spark: SparkSession, args: Arguments) -> DataFrame:
     if args.delimited:
-        return read_worker_files(spark, args.shards)
+        return parse(read_worker_files(spark, args.shards))
     return parse(inputs.read_table(spark, args.shards, schemas.SHARD_RECORDS))
 
 
@@ -72,8 +76,8 @@ def _convert(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _watch(spark: SparkSession, args: Arguments) -> DataFrame:
     """Append the PDF workers' delimited files to a corpus as they arrive, each file once."""
-    records = stream_worker_files(spark, args.shards)
-    return ingest_worker_files(records, args.output).run(args.interval)
+    lines = stream_worker_lines(spark, args.shards)
+    return ingest_worker_files(lines, args.output).run(args.interval)
 
 
 def _merge(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -93,6 +97,12 @@ def _validate(spark: SparkSession, args: Arguments) -> DataFrame:
     return corpus.validate_corpus(inputs.read_corpus(spark, args.corpus), args.output)
 
 
+def _corpus(spark: SparkSession, args: Arguments) -> DataFrame:
+    if args.convert_types:
+        return read_parquet_shards(spark, [args.corpus], convert_types=True)
+    return inputs.read_corpus(spark, args.corpus)
+
+
 def _settings(args: Arguments) -> Settings:
     return Settings(args.reg_param, args.elastic_net, args.max_iter, args.balanced)
 
@@ -100,7 +110,7 @@ def _settings(args: Arguments) -> Settings:
 def _train(spark: SparkSession, args: Arguments) -> DataFrame:
     """Train the classifier on a corpus, report on it, and save the model."""
     stop_words = inputs.read_stop_words(spark, args.stop_words)
-    documents, settings = inputs.read_corpus(spark, args.corpus), _settings(args)
+    documents, settings = _corpus(spark, args), _settings(args)
     train.train_classifier(documents, stop_words, args.model, args.output, settings, args.seed)
     return inputs.read_stored(spark, f"{args.output}/counts")
 
@@ -108,7 +118,7 @@ def _train(spark: SparkSession, args: Arguments) -> DataFrame:
 def _export(spark: SparkSession, args: Arguments) -> DataFrame:
     """Train on a whole corpus and save the model as a Spark ML pipeline."""
     stop_words = inputs.read_stop_words(spark, args.stop_words)
-    documents = inputs.read_corpus(spark, args.corpus)
+    documents = _corpus(spark, args)
     folder = train.export_model(documents, stop_words, args.model, _settings(args))
     if folder is None:
         raise SystemExit(f"{args.corpus} holds no text to train on")
@@ -118,7 +128,7 @@ def _export(spark: SparkSession, args: Arguments) -> DataFrame:
 def _score(spark: SparkSession, args: Arguments) -> DataFrame:
     """Rank the PDFs of a corpus by their probability of being a form."""
     model = load_model(spark, args.model, args.model_name, args.stop_words)
-    documents = inputs.read_corpus(spark, args.corpus)
+    documents = _corpus(spark, args)
     scores = score.score_corpus(documents, model, args.output, refit_idf=not args.saved_idf)
     return reports.result_list(scores)
 
@@ -126,7 +136,17 @@ def _score(spark: SparkSession, args: Arguments) -> DataFrame:
 def _rank(spark: SparkSession, args: Arguments) -> DataFrame:
     """Go from the PDF workers' delimited shards to the ranking in one job."""
     model = load_model(spark, args.model, args.model_name, args.stop_words)
-    return shards.rank_shards(_parsed_shards(spark, args), model, args.output).orderBy("rank")
+    parsed, refit_idf = _parsed_shards(spark, args), not args.saved_idf
+    return shards.rank_shards(parsed, model, args.output, refit_idf=refit_idf).orderBy("rank")
+
+
+def _import(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Unify Parquet shards from another tool into one corpus, and rank it."""
+    model = load_model(spark, args.model, args.model_name, args.stop_words)
+    scores = score.import_and_score(
+        spark, args.shards, model, args.output, convert_types=args.convert_types
+    )
+    return reports.result_list(scores)
 
 
 def _query(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -172,18 +192,16 @@ def build_parser() -> argparse.ArgumentParser:
     merging = add(_merge)
     merging.add_argument("shards", nargs="+")
     merging.add_argument("output")
-    merging.add_argument(
-        "--convert-types", action="store_true", help="accept guessed types, such as pandas writes"
-    )
+    importing = add(_import)
+    importing.add_argument("shards", nargs="+")
+    importing.add_argument("model")
+    importing.add_argument("output")
     updating = add(_update, "corpus", "extracts", "output")
     add(_validate, "corpus", "output")
     training = add(_train, "corpus", "model", "output")
     training.add_argument("--seed", type=int, default=sampling.SEED, help="decides the 70/30 split")
     exporting = add(_export, "corpus", "model")
     scoring = add(_score, "corpus", "model", "output")
-    scoring.add_argument(
-        "--saved-idf", action="store_true", help="use the model's document frequencies, if any"
-    )
     ranking = add(_rank, "shards", "model", "output")
     showing = add(_show, "table")
     showing.add_argument("--sql", default="TABLE data", help="a query; the table is named data")
@@ -198,9 +216,17 @@ def build_parser() -> argparse.ArgumentParser:
         )
     for command in (training, exporting):
         _add_fit_options(command)
-    for command in (training, exporting, scoring, ranking):
+    for command in (merging, importing, training, exporting, scoring):
+        command.add_argument(
+            "--convert-types", action="store_true", help="accept guessed types, as pandas writes"
+        )
+    for command in (training, exporting, scoring, ranking, importing):
         command.add_argument("--stop-words", help="table or text file; default: English")
     for command in (scoring, ranking):
+        command.add_argument(
+            "--saved-idf", action="store_true", help="use the model's document frequencies, if any"
+        )
+    for command in (scoring, ranking, importing):
         command.add_argument("--model-name", default=CURRENT, help="row of a table of models")
 
     queries = commands.add_parser("query", help=_query.__doc__)

@@ -1,16 +1,33 @@
-"""The collector: from stored fetches and extractions to Parquet shards of PDF text."""
+"""The collector: from stored fetches to Parquet shards of PDF text, and on to the pages with forms.
+
+Tables under a job's ``output``:
+
+* ``collected``: a corpus row per PDF, with its run and the worker that takes it.
+* ``shards``: the same rows in a folder per run and PDF worker.
+* ``pages``: the pages found, in visiting order; those not ``visited`` are still queued.
+* ``failed_urls``: the visited pages that were dead or never reached.
+* ``failed_pdfs``: the PDFs that gave no text.
+* ``reached`` and ``walk``: the visited and queued URLs of the walk, saved level by level.
+
+A stopped job goes on from the last of these that it finished, unless its input has changed.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from doctriage.concurrency import concurrently
 from doctriage.functions.sampling import stable_id
 from doctriage.functions.urls import SKIP_WORDS
+from doctriage.jobs.score import corpus_scores
 from doctriage.jobs.steps import Steps
-from doctriage.operators import anchors, links, queues, reach
+from doctriage.model import FormModel
+from doctriage.operators import anchors, links, queues, reach, reports
+from doctriage.operators.downloads import with_last_download
 from doctriage.operators.extracts import with_last_attempt
 from doctriage.operators.shards import with_shard_name
 from doctriage.operators.walk import walk
@@ -25,21 +42,61 @@ def collect_corpus(
     output: str,
     skip_words: Sequence[str] = SKIP_WORDS,
 ) -> DataFrame:
-    """Walk each run's site within its budgets and store the PDFs found; return ``collected``.
+    """Walk each site within its budgets, take the text from ``extracts``; give ``collected``."""
+    steps = Steps(runs.sparkSession, output, "collect", [runs, fetches, extracts, *skip_words])
+    with_text = partial(with_last_attempt, extracts=extracts)
+    collected = _collect(steps, runs, fetches, with_text, skip_words)
+    steps.finish()
+    return collected
 
-    Tables under ``output``:
 
-    * ``collected``: a corpus row per PDF, with its run and the worker that takes it.
-    * ``shards``: the same rows in a folder per run and PDF worker.
-    * ``pages``: the pages found, in visiting order; those not ``visited`` are still queued.
-    * ``failed_urls``: the visited pages that were dead or never reached.
-    * ``reached`` and ``walk``: the visited and queued URLs of the walk, saved level by level.
+def collect_from_downloads(
+    runs: DataFrame,
+    fetches: DataFrame,
+    downloads: DataFrame,
+    output: str,
+    skip_words: Sequence[str] = SKIP_WORDS,
+) -> DataFrame:
+    """Like ``collect_corpus``, but read the PDFs that are found from their latest downloads."""
+    steps = Steps(runs.sparkSession, output, "collect", [runs, fetches, downloads, *skip_words])
+    with_text = partial(with_last_download, downloads=downloads)
+    collected = _collect(steps, runs, fetches, with_text, skip_words)
+    steps.finish()
+    return collected
+
 
-    A stopped job goes on from the last of these that it finished.
+def find_form_pages(
+    runs: DataFrame, fetches: DataFrame, downloads: DataFrame, model: FormModel, output: str
+) -> DataFrame:
+    """Collect from downloads, unify the shards into a ``corpus`` and store its ``scores``.
+
+    The ranked PDFs and the pages that offer forms are published as the CSV reports ``results`` and
+    ``pages_with_forms``. Returns those pages.
     """
     spark = runs.sparkSession
-    steps = Steps(spark, output, "collect")
+    steps = Steps(spark, output, "form_pages", [runs, fetches, downloads, model.digest()])
+    _collect(steps, runs, fetches, partial(with_last_download, downloads=downloads), SKIP_WORDS)
+    corpus = steps.keep("corpus", lambda: steps.table("shards").read().select(*CORPUS.names))
+    scores = steps.keep("scores", lambda: corpus_scores(corpus, model))
+    pages = steps.keep("form_pages", lambda: reports.pages_with_forms(scores))
+    lists = {
+        "results": reports.result_list(scores),
+        "pages_with_forms": reports.by_score(pages, "max_prob"),
+    }
+    concurrently(
+        spark, [partial(steps.table(name).store_csv, rows) for name, rows in lists.items()]
+    )
+    steps.finish()
+    return pages
 
+
+def _collect(
+    steps: Steps,
+    runs: DataFrame,
+    fetches: DataFrame,
+    with_text: Callable[[DataFrame], DataFrame],
+    skip_words: Sequence[str],
+) -> DataFrame:
     def walk_sites() -> DataFrame:
         kept = links.kept_links(anchors.page_links(fetches), runs, skip_words, keys_like=fetches)
         return walk(runs, kept, page_budget=queues.page_budget(), keep=steps.keep)
@@ -49,18 +106,20 @@ def collect_corpus(
 
     def corpus_rows() -> DataFrame:
         pdfs = with_shard_name(reach.pdfs_within_budget(reached, pages, runs), runs)
-        pdf_id = stable_id("run_id", "pdf_url")
-        return with_last_attempt(pdfs, extracts).withColumn("pdf_id", pdf_id)
+        return with_text(pdfs).withColumn("pdf_id", stable_id("run_id", "pdf_url"))
 
     def store_pdfs() -> DataFrame:
         collected = steps.keep("collected", corpus_rows)
         shards = by_shard(collected, "queue_position").select(*SHARD_FOLDERS, *CORPUS.names)
         steps.store("shards", lambda: shards, SHARD_FOLDERS)
+        failed = collected.filter(F.isnull("text")).select(
+            "run_id", "pdf_url", "from_page", "status"
+        )
+        steps.store("failed_pdfs", lambda: failed)
         return collected
 
     def store_failures() -> None:
         steps.store("failed_urls", lambda: reach.failed_visits(pages, fetches))
 
-    collected, _ = concurrently(spark, [store_pdfs, store_failures])
-    steps.finish()
+    collected, _ = concurrently(steps.spark, [store_pdfs, store_failures])
     return collected

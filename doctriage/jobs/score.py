@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,13 +12,13 @@ from doctriage.model import FormModel
 from doctriage.operators import cleaning, features, reports, scoring
 from doctriage.operators.extracts import ATTEMPT_ORDER, newest_texts
 from doctriage.sources.models import load_model, save_model
+from doctriage.sources.schemas import CORPUS
+from doctriage.sources.shard_files import read_parquet_shards
 from doctriage.sources.tables import Table, publish, publish_csv
 
 
-def score_corpus(
-    corpus: DataFrame, model: FormModel, output: str, *, refit_idf: bool = True
-) -> DataFrame:
-    """Store the ``scores`` of every usable PDF and the ranked CSV ``results``; return the scores.
+def corpus_scores(corpus: DataFrame, model: FormModel, *, refit_idf: bool = True) -> DataFrame:
+    """The score of every usable PDF.
 
     Document frequencies are fitted on this corpus. Without ``refit_idf``, a model that holds its
     own uses those, so that a score does not depend on the other documents.
@@ -24,11 +26,45 @@ def score_corpus(
     if refit_idf:
         model = model.with_frequencies(None)
     scored = scoring.with_prediction(scoring.score(cleaning.scoring_documents(corpus), model))
-    scores = publish(scored.select("pdf_id", *reports.RESULT_COLUMNS), f"{output}/scores")
+    return scored.select("pdf_id", *reports.RESULT_COLUMNS)
+
+
+def score_corpus(
+    corpus: DataFrame, model: FormModel, output: str, *, refit_idf: bool = True
+) -> DataFrame:
+    """Store the ``corpus_scores`` as ``scores`` and as the ranked CSV ``results``; return them."""
+    scores = publish(corpus_scores(corpus, model, refit_idf=refit_idf), f"{output}/scores")
     publish_csv(reports.result_list(scores), f"{output}/results")
     return scores
 
 
+def import_and_score(
+    spark: SparkSession,
+    locations: Sequence[str],
+    model: FormModel,
+    output: str,
+    *,
+    convert_types: bool = False,
+) -> DataFrame:
+    """Unify another tool's Parquet shards into a ``corpus``, and rank it in the CSV ``results``.
+
+    Returns the stored ``scores``: every imported row without its text, and with a null score if
+    that is too short. A mistyped column is refused unless ``convert_types`` is set.
+    """
+    shards = read_parquet_shards(spark, locations, convert_types=convert_types)
+    corpus = publish(shards.select(*CORPUS.names), f"{output}/corpus")
+    scored = scoring.score(cleaning.scoring_documents(corpus), model.with_frequencies(None))
+    unscored = corpus.filter(~cleaning.longer_than(cleaning.SCORING_LENGTH).eqNullSafe(True))
+    rows = scoring.with_prediction(scored).unionByName(
+        unscored.drop("text"), allowMissingColumns=True
+    )
+    scores = publish(
+        rows.select(*corpus.drop("text").columns, "prediction", "prob"), f"{output}/scores"
+    )
+    publish_csv(reports.result_list(scores.dropna(subset="prob")), f"{output}/results")
+    return scores
+
+
 def pinned_model(corpus: DataFrame, model: FormModel, location: str) -> FormModel:
     """The model with the corpus's frequencies, as they were when first saved at ``location``."""
     spark = corpus.sparkSession

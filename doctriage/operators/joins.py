@@ -48,7 +48,9 @@ def lookup_join(
     """
     keys = list(keys)
     if fits_in(table, broadcast_limit(table.sparkSession)):
-        return facts.join(F.broadcast(table.dropDuplicates(keys) if has_copies else table), keys, how)
+        return facts.join(
+            F.broadcast(table.dropDuplicates(keys) if has_copies else table), keys, how
+        )
     hot_keys = _hot_keys(facts if keys_like is None else keys_like, keys)
     facts, table = _salted(facts, table, keys, hot_keys)
     if has_copies:

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from doctriage.functions.text import FILLABLE
 from doctriage.jobs import collect, crawl_state
 from doctriage.operators import anchors, extracts, links, pagerank, queues, reach, sketches
+from doctriage.operators.downloads import OK
 from doctriage.operators.links import PAGE_KEY
 from doctriage.sources.folder import DataFolder
 from doctriage.sources.schemas import EXTRACTED_COLUMNS
@@ -21,6 +23,17 @@ def collect_corpus(spark: SparkSession, data_dir: str, output: str | None = None
     return collected.select("run_id", "pdf_url", "from_page", *EXTRACTED_COLUMNS)
 
 
+def collect_from_downloads(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Walk each site within its budgets, read the PDFs found from their bytes, and store shards."""
+    tables = DataFolder(spark, data_dir).tables("crawl_runs", "page_fetches", "pdf_downloads")
+    collected = collect.collect_from_downloads(*tables, output_folder(spark, output))
+    fillable = F.when(F.col("status") == OK, F.col("is_fillable") == FILLABLE)
+    columns = ["run_id", "pdf_url", "from_page", "download_id", "text", "num_pages"]
+    return collected.select(*columns, fillable.alias("fillable"))
+
+
 def extract_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every link target in the fetched HTML, in page order."""
     return anchors.page_hrefs(DataFolder(spark, data_dir).table("page_fetches"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from doctriage.functions import text, urls
 from doctriage.jobs import score
+from doctriage.jobs.collect import find_form_pages
 from doctriage.jobs.downloads import rank_downloads
 from doctriage.jobs.shards import rank_shards
 from doctriage.operators import cleaning, reports, scoring, shards
@@ -49,6 +50,13 @@ def downloads_to_ranking(
     return rank_downloads(*tables, data.model(), output_folder(spark, output))
 
 
+def crawl_to_form_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Walk, read, unify and score in one restartable job, and list the pages that offer forms."""
+    data = DataFolder(spark, data_dir)
+    tables = data.tables("crawl_runs", "page_fetches", "pdf_downloads")
+    return find_form_pages(*tables, data.model(), output_folder(spark, output))
+
+
 def refresh_scores(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the scores of newly extracted PDFs into the stored ones, scoring the corpus once."""
     data, output = DataFolder(spark, data_dir), output_folder(spark, output)

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import FractionalType, StructField, StructType
 
+from doctriage.concurrency import concurrently
 from doctriage.session import shuffle_partitions
 from doctriage.sources.schemas import CORPUS, SchemaError, require_columns
 from doctriage.sources.tables import Table
@@ -35,11 +38,11 @@ def read_parquet_shards(
     all of them the same columns with the same types.
 
     ``convert_types`` is for shards from a writer that guesses types: pandas turns counts with
-    gaps into floats. Just the corpus columns are then kept, each cast to its declared type.
+    gaps into floats. Just the corpus columns are then kept, each cast to its declared type, with
+    NaN as null. The files of one location may then differ from each other as well.
     """
-    shard_sets = [_read_shard_set(spark, location) for location in locations]
-    if convert_types:
-        shard_sets = [_with_declared_types(shards) for shards in shard_sets]
+    read = _read_converting if convert_types else _read_shard_set
+    shard_sets = [read(spark, location) for location in locations]
     for location, shards in zip(locations, shard_sets):
         require_columns(shards.schema, CORPUS, location)
         require_columns(shards.schema, shard_sets[0].schema, location)
@@ -47,9 +50,30 @@ def read_parquet_shards(
     return reduce(DataFrame.unionByName, shard_sets)
 
 
+def _read_converting(spark: SparkSession, location: str) -> DataFrame:
+    try:
+        return _with_declared_types(_read_shard_set(spark, location))
+    except SchemaError:
+        paths = [unquote(path) for path in spark.read.parquet(location).inputFiles()]
+    schemas = concurrently(spark, [partial(_stored_schema, spark, path) for path in paths])
+    alike = defaultdict(list)
+    for path, schema in zip(paths, schemas):
+        alike[schema].append(path)
+    groups = [_with_declared_types(spark.read.parquet(*some)) for some in alike.values()]
+    for group in groups:
+        require_columns(group.schema, CORPUS, location)
+    return reduce(DataFrame.unionByName, groups)
+
+
+def _stored_schema(spark: SparkSession, path: str) -> str:
+    return spark.read.parquet(path).schema.simpleString()
+
+
 def _with_declared_types(shards: DataFrame) -> DataFrame:
     def converted(column: StructField) -> Column:
         stored = F.col(column.name)
+        if isinstance(shards.schema[column.name].dataType, FractionalType):
+            stored = F.when(~F.isnan(stored), stored)
         cast = stored.try_cast(column.dataType)
         is_same = cast.try_cast(shards.schema[column.name].dataType).eqNullSafe(stored)
         problem = f"{column.name} holds a value that is no {column.dataType.simpleString()}"
