@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from doctriage.sources.folder import TABLES
-from doctriage.sources.tables import Table
 
 
 def arrow_table(name, records):
@@ -43,21 +42,22 @@ def read(location, name):
     return pq.read_table(f"{location}/{name}.parquet").to_pylist()
 
 
-def read_report(spark, location):
+def read_report(location):
     """The lines of a published CSV report, taking its files in the order of their names."""
-    _, folder = Table(spark, location).current()
     lines = []
-    for part in sorted(Path(folder).glob("part-*.csv")):
+    for part in sorted(Path(location).glob("part-*.csv")):
         with part.open(newline="", encoding="utf-8") as file:
             lines += csv.DictReader(file)
     return lines
 
 
-def run_sql(location, statement):
-    """The result of a DuckDB statement over the tables of a data folder."""
+def run_sql(location, statement, **replaced):
+    """The result of a DuckDB statement over a data folder, with other rows for some tables."""
     with duckdb.connect() as database:
         for name in TABLES:
             database.register(name, pq.read_table(f"{location}/{name}.parquet"))
+        for name, records in replaced.items():
+            database.register(name, arrow_table(name, records))
         return database.sql(statement).to_arrow_table()
 
 

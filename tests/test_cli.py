@@ -2,10 +2,12 @@
 
 from datetime import datetime
 
+import pandas as pd
 import pytest
 
 from doctriage.cli import main
 from doctriage.sources.inputs import read_corpus, read_stored
+from doctriage.sources.schemas import SchemaError
 from tests.support import awkward_crawl, plain_crawl, rows
 from tests.support.pdf_files import pdf
 from tests.support.statements import QUERIES, assert_matches_statement
@@ -37,7 +39,7 @@ def test_collect_merge_train_and_score(spark, run, awkward_folder, output):
     collected = rows.dicts(read_corpus(spark, f"{output}/corpus"))
     assert sorted((row["pdf_url"], row["from_page"]) for row in collected) == sorted(pdfs)
     usable = sorted(row["pdf_url"] for row in collected if len(row["text"] or "") > 20)
-    listed = sorted(row["pdf_url"] for row in rows.read_report(spark, f"{output}/results"))
+    listed = sorted(row["pdf_url"] for row in rows.read_report(f"{output}/results"))
     assert usable and listed == usable
 
 
@@ -74,7 +76,7 @@ def test_delimited_files_to_ranking(spark, run, small_folder, output):
     texts = {row["extract_id"]: row["text"] for row in rows.read(small_folder, "pdf_extracts")}
     converted = read_corpus(spark, f"{output}/shards").select("pdf_id", "text")
     rows.assert_same_rows(converted, [(key, text or None) for key, text in texts.items()])
-    ranked = [int(row["pdf_id"]) for row in rows.read_report(spark, f"{output}/ranking")]
+    ranked = [int(row["pdf_id"]) for row in rows.read_report(f"{output}/ranking")]
     assert sorted(ranked) == sorted(key for key, text in texts.items() if len(text or "") > 20)
 
 
@@ -120,7 +122,7 @@ def test_a_folder_of_files_is_scored_by_an_exported_model(spark, run, awkward_fo
     corpus, model = f"{awkward_folder}/pdf_corpus.parquet", tmp_path / "model"
     assert "coefficient" in run("export", corpus, model, "--balanced", "--max-iter", 5)
     run("score", tmp_path / "extracted", model, tmp_path, "--saved-idf")
-    listed = [row["pdf_url"] for row in rows.read_report(spark, f"{tmp_path}/results")]
+    listed = [row["pdf_url"] for row in rows.read_report(f"{tmp_path}/results")]
     assert [url.rpartition("/site/")[2] for url in listed] == list(texts)
 
 
@@ -135,3 +137,18 @@ def test_help_describes_every_query(capsys):
         main(["query", "--help"])
     listing = capsys.readouterr().out
     assert all(name in listing and query.__doc__ for name, query in QUERIES.items())
+
+
+def test_a_corpus_from_pandas_is_scored_only_if_types_may_be_converted(
+    spark, run, small_folder, tmp_path
+):
+    shard, output = tmp_path / "shard.parquet", tmp_path / "out"
+    pd.read_parquet(f"{small_folder}/pdf_corpus.parquet").to_parquet(shard)
+    model = [f"{small_folder}/saved_models.parquet", output, "--stop-words"]
+    model.append(f"{small_folder}/stop_words.parquet")
+    for command in ("score", "import"):
+        with pytest.raises(SchemaError, match="num_pages is double"):
+            run(command, shard, *model)
+        run(command, shard, *model, "--convert-types")
+        scores = read_stored(spark, f"{output}/scores").dropna(subset="prob")
+        assert_matches_statement(scores, "score_corpus", small_folder)

@@ -2,10 +2,11 @@
 
 import contextlib
 from collections import Counter
+from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.dataset as ds
 import pytest
-from pyspark.sql import functions as F
 
 from doctriage.jobs import collect, crawl_state, score, shards
 from doctriage.operators import queues, reports
@@ -15,8 +16,8 @@ from doctriage.sources import files
 from doctriage.sources.folder import DataFolder
 from doctriage.sources.inputs import read_corpus, read_stored
 from doctriage.sources.schemas import EXTRACTED_COLUMNS
-from doctriage.sources.tables import Table
-from tests.support import plain_crawl, rows
+from doctriage.sources.tables import Table, Versions
+from tests.support import awkward_crawl, plain_crawl, plain_pdf, rows
 from tests.support.statements import STATEMENTS, assert_matches_statement
 
 
@@ -70,55 +71,105 @@ def test_collector(spark, folder, output):
     runs = {run["run_id"]: run for run in rows.read(folder, "crawl_runs")}
     stored = read_stored(spark, f"{output}/shards").select("run_id", "shard_name")
     sizes = Counter(rows.tuples(stored))
-    assert len(sizes) == len(list(Path(output).glob("shards/*/run_id=*/shard_name=*/*.parquet")))
+    assert len(sizes) == len(list(Path(output).glob("shards/run_id=*/shard_name=*/*.parquet")))
     for (run_id, name), size in sizes.items():
         run, (prefix, _, worker) = runs[run_id], name.rpartition("_")
         assert prefix == run["file_prefix"]
         assert size <= run["pdfs_per_process"] + 20 * (int(worker) == run["pdf_processes"])
 
 
-def test_collector_goes_on_from_its_saved_walk(data, output, stopping_at, monkeypatch):
-    monkeypatch.setattr("doctriage.operators.run_sizes.TASK_BYTES", 12_000)
-    runs, fetches, extracts = data.tables("crawl_runs", "page_fetches", "pdf_extracts")
-    with stopping_at("walk/2/visited"):
-        collect.collect_corpus(runs, fetches, extracts, output)
-    without_html = fetches.withColumn("html", F.lit(""))
-    resumed = collect.collect_corpus(runs, without_html, extracts, output)
-    columns = ["run_id", "pdf_url", "from_page", *EXTRACTED_COLUMNS]
-    rows.assert_same_rows(resumed.select(*columns), collected_by_hand(data.location)[0])
+def read_by_hand(folder):
+    """The PDFs that the collector finds, each with its latest download and what that holds."""
+    downloads = rows.read(folder, "pdf_downloads")
+    downloads.sort(key=lambda row: (row["downloaded_at"], row["download_id"]))
+    last = {(row["run_id"], row["pdf_url"]): row for row in downloads}
+    for run_id, url, page, *_ in collected_by_hand(folder)[0]:
+        download = last.get((run_id, url), {})
+        yield run_id, url, page, download.get("download_id"), *plain_pdf.read_download(download)
 
 
-def test_conversion_retires_its_copy_last(spark, data, tmp_path, stopping_at):
-    output = tmp_path.as_uri()
-    parsed, runs = parse(data.table("shard_records")), data.table("crawl_runs")
-    working, retired = Table(spark, f"{output}/working"), Table(spark, f"{output}/retired")
-    shards.convert_shards(parsed.limit(5), runs, output)
-    assert retired.current() and not working.current()
+def test_collector_reads_the_latest_downloads(spark, small_folder, output):
+    expected = list(read_by_hand(small_folder))
+    assert {row[-1] for row in expected} >= {None, False}
+    rows.assert_same_rows(crawl.collect_from_downloads(spark, small_folder, output), expected)
+    failed = read_stored(spark, f"{output}/failed_pdfs").drop("status")
+    rows.assert_same_rows(failed, [row[:3] for row in expected if row[4] is None])
+
+
+def test_a_crawl_goes_on_from_its_saved_walk_to_the_pages_with_forms(
+    spark, small_folder, tmp_path, output, stopping_at
+):
+    with stopping_at("level2"):
+        ranking.crawl_to_form_pages(spark, small_folder, output)
+    pages = ranking.crawl_to_form_pages(spark, small_folder, output)
+    assert list(Table(spark, f"{output}/walk/level1").versions()) == [1]
 
+    tables = {name: rows.read(small_folder, name) for name in ("stop_words", "saved_models")}
+    found = read_by_hand(small_folder)
+    tables["pdf_corpus"] = [
+        {"pdf_url": row[1], "from_page": row[2], "text": row[4]} for row in found
+    ]
+    assert_matches_statement(
+        pages, "pages_with_forms", rows.write_folder(tmp_path / "read", tables)
+    )
+    assert len(rows.read_report(f"{output}/pages_with_forms")) == pages.count()
+
+
+def test_conversion_retires_its_copy_last(spark, awkward_folder, tmp_path, stopping_at):
+    output = tmp_path.as_uri()
+    working, retired = Table(spark, f"{output}/working"), Versions(spark, f"{output}/retired")
     with stopping_at("shards"):
-        shards.convert_shards(parsed, runs, output)
-    left_by_the_stop = working.current()
-    assert left_by_the_stop and len(retired.versions()) == 1
+        ingest.convert_shards(spark, awkward_folder, output)
+    left_by_the_stop = working.name_of(working.current().folder)
+    assert not retired.current()
 
-    manifest = shards.convert_shards(parsed.limit(0), runs, output)
-    assert_matches_statement(manifest, "convert_shards", data.location)
-    assert working.current() == left_by_the_stop
+    manifest = ingest.convert_shards(spark, awkward_folder, output)
+    assert_matches_statement(manifest, "convert_shards", awkward_folder)
+    assert not working.current() and retired.name_of(retired.current().folder) == left_by_the_stop
     written = read_stored(spark, f"{output}/shards").groupBy("run_id", "shard_name").count()
     promised = manifest.filter("good_records > 0").select("run_id", "shard_name", "good_records")
     rows.assert_same_rows(written, promised)
     quarantine = read_stored(spark, f"{output}/quarantine")
-    assert_matches_statement(quarantine, "quarantine_shard_records", data.location)
+    assert_matches_statement(quarantine, "quarantine_shard_records", awkward_folder)
+
+
+def test_records_that_arrive_during_a_stop_count(
+    spark, awkward_folder, tmp_path, output, stopping_at
+):
+    source, data = awkward_crawl.tables(), tmp_path / "data"
+    rows.deliver(data, "crawl_runs", source["crawl_runs"])
+    rows.deliver(data, "shard_records", source["shard_records"][:5])
+    with stopping_at("shards"):
+        ingest.convert_shards(spark, str(data), output)
+    rows.deliver(data, "shard_records", source["shard_records"][5:])
+    manifest = ingest.convert_shards(spark, str(data), output)
+    assert_matches_statement(manifest, "convert_shards", awkward_folder)
 
 
-def test_ranking_goes_on_after_a_stop_and_then_starts_afresh(spark, data, output, stopping_at):
-    parsed, model = parse(data.table("shard_records")), data.model()
+@pytest.mark.parametrize("shift, scorings", [(0, 1), (2, 2)])
+def test_ranking_scores_again_only_with_another_model(
+    spark, data, output, stopping_at, shift, scorings
+):
+    model = data.model()
     with stopping_at("ranks"):
-        shards.rank_shards(parsed, model, output)
-    ranks = shards.rank_shards(parsed.limit(0), model, output)
+        earlier = replace(model, intercept=model.intercept + shift)
+        shards.rank_shards(parse(data.table("shard_records")), earlier, output)
+    ranks = shards.rank_shards(parse(data.table("shard_records")), model, output)
     assert_matches_statement(ranks, "shards_to_ranking", data.location)
-    listed = [int(row["rank"]) for row in rows.read_report(spark, f"{output}/ranking")]
+    assert len(Table(spark, f"{output}/scores").versions()) == scorings
+    listed = [int(row["rank"]) for row in rows.read_report(f"{output}/ranking")]
     assert listed == sorted(row["rank"] for row in rows.dicts(ranks))
-    assert shards.rank_shards(parsed.limit(0), model, output).isEmpty()
+
+
+def test_any_reader_finds_only_the_latest_run(
+    spark, small_folder, awkward_folder, output, stopping_at
+):
+    ingest.merge_shards(spark, small_folder, output)
+    merged = rows.tuples(ingest.merge_shards(spark, awkward_folder, output))
+    with stopping_at("corpus"):
+        ingest.merge_shards(spark, small_folder, output)
+    rows.assert_same_rows(spark.read.parquet(f"{output}/corpus"), merged)
+    rows.assert_same_rows(ds.dataset(f"{output}/corpus").to_table(), merged)
 
 
 def test_downloads_are_ranked_with_their_linking_pages(spark, folder, output, tmp_path):
@@ -126,12 +177,18 @@ def test_downloads_are_ranked_with_their_linking_pages(spark, folder, output, tm
     first_seen = rows.dicts(rows.run_sql(folder, STATEMENTS["distinct_pdf_links"]))
     pages = {(link["run_id"], link["pdf_url"]): link["from_page"] for link in first_seen}
     tables = {name: rows.read(folder, name) for name in ("stop_words", "saved_models")}
-    tables["pdf_corpus"] = [
-        {**row, "from_page": pages.get((row["run_id"], row["pdf_url"]))}
-        for row in rows.dicts(read_stored(spark, f"{output}/extracted"))
-    ]
+
+    def corpus_row(download):
+        text, count, fillable = plain_pdf.read_download(download)
+        values = text, count, count, "Fillable PDF." if fillable else "Not fillable."
+        page = pages.get((download["run_id"], download["pdf_url"]))
+        known = {"pdf_id": download["download_id"], "from_page": page, **download}
+        return known | dict(zip(EXTRACTED_COLUMNS, values))
+
+    downloads = {row["download_id"]: row for row in rows.read(folder, "pdf_downloads")}
+    tables["pdf_corpus"] = list(map(corpus_row, downloads.values()))
     assert_matches_statement(found, "score_corpus", rows.write_folder(tmp_path / "read", tables))
-    listed = [float(row["prob"]) for row in rows.read_report(spark, f"{output}/results")]
+    listed = [float(row["prob"]) for row in rows.read_report(f"{output}/results")]
     assert listed == sorted((row["prob"] for row in rows.dicts(found)), reverse=True)
 
 
@@ -184,7 +241,7 @@ def test_results_are_ordered_across_files_and_replaced(
     ranking.score_corpus(spark, small_folder, output)
     scored = rows.dicts(ranking.score_corpus(spark, awkward_folder, output))
     scores = [row["prob"] for row in scored]
-    listed = rows.read_report(spark, f"{output}/results")
+    listed = rows.read_report(f"{output}/results")
     assert len(read_stored(spark, f"{output}/results").inputFiles()) > 1
     assert tuple(listed[0]) == reports.RESULT_COLUMNS
     assert [float(row["prob"]) for row in listed] == sorted(scores, reverse=True)
@@ -192,7 +249,7 @@ def test_results_are_ordered_across_files_and_replaced(
 
 def test_pages_are_listed_best_first(spark, awkward_folder, output):
     pages = rows.dicts(ranking.pages_with_forms(spark, awkward_folder, output))
-    report = rows.read_report(spark, f"{output}/pages_with_forms")
+    report = rows.read_report(f"{output}/pages_with_forms")
     listed = [float(row["max_prob"]) for row in report]
     assert listed == sorted((page["max_prob"] for page in pages), reverse=True)
 

@@ -6,6 +6,8 @@ import pytest
 
 from doctriage.operators import anchors, cleaning, features, links, reports, scoring, shards
 from doctriage.sources.folder import DataFolder
+from doctriage.sources.tables import Versions
+from doctriage.streaming import extracts as streams
 from tests.support.statements import QUERIES
 
 
@@ -69,3 +71,27 @@ def test_top_lists_are_cut_before_the_shuffle(spark, data, plan_of):
     assert "TakeOrderedAndProject" in plan_of(QUERIES["top_forms"](spark, data.location))
     scored = data.table("pdf_corpus").selectExpr("pdf_url", "1 / pdf_id AS prob")
     assert "row_number(), 10, Partial" in plan_of(reports.top_urls_per_site(scored))
+
+
+@pytest.mark.parametrize("name, shuffles", [("write_worker_shards", 1), ("upsert_corpus", 0)])
+def test_text_is_shuffled_no_more_than_needed_on_its_way_to_storage(
+    spark, data, plan_of, monkeypatch, name, shuffles
+):
+    def explain_and_stop(table, rows, *_):
+        raise InterruptedError(plan_of(rows))
+
+    monkeypatch.setattr(Versions, "_write", explain_and_stop)
+    with pytest.raises(InterruptedError) as stopped:
+        QUERIES[name](spark, data.location)
+    assert len(re.findall(r"\) Exchange\nInput .*\btext#", str(stopped.value))) == shuffles
+
+
+@pytest.mark.parametrize("name", ["stream_score_extracts", "stream_document_frequencies"])
+def test_streams_drop_repeats_only_after_the_text_is_gone(spark, data, monkeypatch, name):
+    def stop(stream, keys):
+        raise InterruptedError(stream.columns)
+
+    monkeypatch.setattr(streams, "first_deliveries", stop)
+    with pytest.raises(InterruptedError) as stopped:
+        QUERIES[name](spark, data.location)
+    assert "text" not in stopped.value.args[0]

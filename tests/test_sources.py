@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from doctriage.model import DocumentFrequencies, FormModel
 from doctriage.operators import cleaning, scoring, shards
 from doctriage.plans import live, ranking
-from doctriage.sources import scratch
+from doctriage.sources import files, scratch
 from doctriage.sources.delimited import read_worker_files, write_worker_files
 from doctriage.sources.folder import DataFolder
 from doctriage.sources.inputs import read_corpus, read_stop_words
@@ -24,6 +24,7 @@ from doctriage.sources.schemas import CORPUS, SchemaError
 from doctriage.sources.shard_files import read_parquet_shards
 from doctriage.sources.tables import Table
 from tests.support import awkward_crawl, rows
+from tests.support.statements import STATEMENTS, assert_matches_statement
 
 
 @pytest.fixture
@@ -64,9 +65,12 @@ def test_guessed_types_are_converted_only_without_loss(spark, tmp_path):
         pd.DataFrame({**columns, **counts}).to_parquet(tmp_path / name)
         return str(tmp_path / name)
 
-    merged = read_parquet_shards(spark, [shard("a", 3), shard("b", 4, None)], convert_types=True)
-    assert merged.schema.simpleString() == CORPUS.simpleString()
-    rows.assert_same_rows(merged, [(7, None, "p", "u", pages, 1, "f") for pages in (3, 4, None)])
+    for locations in ([shard("a", 3), shard("b", 4, None)], [str(tmp_path)]):
+        merged = read_parquet_shards(spark, locations, convert_types=True)
+        assert merged.schema.simpleString() == CORPUS.simpleString()
+        rows.assert_same_rows(
+            merged, [(7, None, "p", "u", pages, 1, "f") for pages in (3, 4, None)]
+        )
     with pytest.raises(SparkRuntimeException, match="num_pages holds a value that is no int"):
         read_parquet_shards(spark, [shard("c", 2.5)], convert_types=True).collect()
 
@@ -75,10 +79,31 @@ def test_a_table_can_be_rewritten_from_itself(spark, output):
     table = Table(spark, output)
     with pytest.raises(FileNotFoundError):
         table.read()
-    first = table.publish(spark.range(3))
+    table.publish(spark.range(3))
     table.publish(table.read().filter("id > 0"))
     rows.assert_same_rows(table.read(), [(1,), (2,)])
-    assert first.count() == 3
+    assert table.read_folder(table.versions()[1]).count() == 3
+
+
+def test_a_stop_in_the_middle_of_a_swap_leaves_the_new_table(spark, output, monkeypatch):
+    def move_or_stop(session, source, target, move=files.move):
+        if target == output:
+            raise InterruptedError(target)
+        move(session, source, target)
+
+    table = Table(spark, output)
+    table.store(spark.range(1))
+    with monkeypatch.context() as broken, pytest.raises(InterruptedError):
+        broken.setattr(files, "move", move_or_stop)
+        table.store(spark.range(2))
+    assert table.read().count() == 2
+    assert table.publish(spark.range(3)).count() == 3 and list(table.versions()) == [1, 2, 3]
+
+
+def test_a_folder_of_other_files_is_never_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError):
+        Table(spark, str(tmp_path)).store(spark.range(1))
 
 
 def test_a_published_folder_of_files_holds_no_rows(spark, output):
@@ -93,21 +118,54 @@ def test_worker_files_keep_every_character(spark, output):
     records = [{"pdf_id": number, "text": text} for number, text in enumerate(texts)]
     written = rows.frame(spark, "pdf_corpus", records).selectExpr("7L run_id", "2 worker", "*")
     write_worker_files(written, output)
-    rows.assert_same_rows(read_worker_files(spark, output).select(*written.columns), written)
-
-
-def test_worker_files_from_another_writer(spark, tmp_path):
-    # Made-up records, four of them damaged on purpose.
-    good = ['1`"two\nlines"`p`u`2`1`f', "2``````"]
-    bad = ["3`too`few", "4`t`p`u`many`1`f", "`no id`p`u`1`1`f", "5`t`p`u`1`1`f`extra"]
-    (tmp_path / "scrape12.csv").write_text("\n".join([awkward_crawl.HEADER, *bad, *good]) + "\n")
-    parsed = read_worker_files(spark, str(tmp_path), run_id=5)
+    parsed = shards.parse(read_worker_files(spark, output))
     rows.assert_same_rows(
-        shards.good_records(parsed).drop("record_no"),
-        [(5, 12, 1, "two\nlines", "p", "u", 2, 1, "f"), (5, 12, 2, *[None] * 6)],
+        shards.without_copies(shards.good_records(parsed)).drop("record_no"), written
     )
-    found = sorted(rows.tuples(shards.bad_records(parsed)))
-    assert [record.strip() for *_, record in found] == bad
+
+
+def test_worker_files_from_another_writer(spark, tmp_path, set_option):
+    set_option("spark.sql.files.maxPartitionBytes", "40")
+    # Made-up records, most of them damaged on purpose.
+    records = {
+        awkward_crawl.HEADER: "header",
+        '8`"never closed\nsecond line`p': "quoting",
+        "2``````": "good",
+        '1`"two\n9`t`p`u`1`1`f\nlines"`p`u`2`1`f': "good",
+        "3`too`few": "field_count",
+        "4`t`p`u`many`1`f": "page_count",
+        "+7`t`p`u`1`1`f": "pdf_id",
+        '5`"a"b`p`u`1`1`f': "quoting",
+        '6`"open until the end': "quoting",
+        "7`t`p`u`1`1`f": "good",
+    }
+    (tmp_path / "scrape12.csv").write_bytes("\r\n".join(records).encode())
+    (tmp_path / "scrape13.csv").write_text(awkward_crawl.HEADER + "\n")
+    raw = read_worker_files(spark, str(tmp_path), run_id=5)
+    expected = [(5, 12, *numbered) for numbered in enumerate(records)]
+    rows.assert_same_rows(raw, [*expected, (5, 13, 0, awkward_crawl.HEADER)])
+    verdicts = shards.parse(raw).filter("worker = 12").select("record_no", "verdict")
+    rows.assert_same_rows(verdicts, enumerate(records.values()))
+
+
+def test_records_fare_alike_in_files_and_in_a_table(spark, sample_folder, tmp_path):
+    records = {
+        (r["run_id"], r["worker"], r["record_no"]): r
+        for r in rows.read(sample_folder, "shard_records")
+    }
+    for (run_id, worker, _), record in sorted(records.items()):
+        (tmp_path / f"run_id={run_id}").mkdir(exist_ok=True)
+        with (tmp_path / f"run_id={run_id}" / f"scrape{worker}.csv").open("ab") as file:
+            file.write(record["raw_record"].encode() + b"\n")
+    parsed = scratch.stage(shards.parse(read_worker_files(spark, str(tmp_path))))
+    runs = DataFolder(spark, sample_folder).table("crawl_runs")
+    assert_matches_statement(shards.manifest(parsed, runs), "convert_shards", sample_folder)
+    sides = {"merge_shards": shards.good_records, "quarantine_shard_records": shards.bad_records}
+    for name, side in sides.items():
+        found = side(parsed).drop("record_no")
+        rows.assert_same_rows(
+            found, rows.run_sql(sample_folder, STATEMENTS[name]).select(found.columns)
+        )
 
 
 def test_saving_again_replaces_the_whole_model(spark, output):

@@ -61,7 +61,7 @@ def test_training_job(spark, folder, output, documents, features, labels, train)
     assert trained_on == set(documents.column("pdf_id")[train])
 
     def report(name, column):
-        return [float(row[column]) for row in rows.read_report(spark, f"{output}/{name}")]
+        return [float(row[column]) for row in rows.read_report(f"{output}/{name}")]
 
     assert report("counts", "training_rows") == [len(labels)]
     assert report("counts", "positives") == [labels.sum()]
@@ -121,6 +121,16 @@ def test_holdout_curves(spark, folder, documents, labels, train):
         assert points[-1] == (1, 1)
         assert np.trapezoid(tpr, fpr) == pytest.approx(auc(exact[side], labels[side]), abs=0.005)
 
+        forms, others, best_first = labels[side].sum(), (
+            1 - labels[side]
+        ).sum(), -np.sort(-exact[side])
+        for row in (row for row in found if row["split"] == split):
+            hits, false_alarms = row["tpr"] * forms, row["fpr"] * others
+            called = round(hits + false_alarms)
+            assert row["threshold"] == pytest.approx(best_first[called - 1], abs=0.02)
+            assert row["precision"] == pytest.approx(hits / called)
+            assert row["f_measure"] == pytest.approx(2 * hits / (called + forms))
+
 
 def test_preview_lists_the_best_held_out_rows(spark, folder, documents, features, labels, train):
     found = rows.dicts(learning.preview_test_scores(spark, folder).orderBy("position"))
