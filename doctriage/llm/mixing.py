@@ -58,40 +58,34 @@ def plan_mix(documents: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     ``taken`` with repeats counted, and ``source``. Null is a source like any other. Null and empty
     texts have size 0. Repeated rows and rows without an id count as documents of their own.
     """
-    placed = _placed(documents, recipe, F.col("doc_id"))
-    taken = F.aggregate("stretches", F.lit(0).cast("long"), lambda total, one: total + one.n_words)
-    return placed.select(
-        F.col("carried").alias("doc_id"),
-        "size",
-        "source_size",
-        "target",
-        taken.alias("taken"),
-        F.col("source.name").alias("source"),
-    )
+    placed = _placed(documents, recipe, F.col("doc_id")).withColumnRenamed("carried", "doc_id")
+    source = F.col("source.name").alias("source")
+    return placed.select("doc_id", "size", "source_size", "target", "taken", source)
 
 
 def mix_documents(documents: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """The mix that ``plan_mix`` describes: a row for each time that it takes a document.
 
-    Rows keep their columns, and ``epoch`` (from 0), ``first_word`` (from 0) and ``n_words`` are
-    added or replaced. ``text`` is cut where only a part is taken; texts without words never appear.
+    Rows keep their columns, and ``epoch`` (from 0) and ``n_words`` are added or replaced. Where the
+    words taken are no multiple of a document's size, its last row has only the first words of the
+    ``text``. Texts without words never appear.
     """
     placed = _placed(documents, recipe, F.struct(*map(named, documents.columns)))
-    taken = placed.select("carried", "size", F.posexplode("stretches").alias("epoch", "stretch"))
-    text, stretch = F.col("carried.text"), F.col("stretch")
-    words = F.regexp_extract_all(text, F.lit(f"{WORD}{SPACE}*"), 0)
-    part = F.slice(words, (stretch.first_word + 1).cast("int"), stretch.n_words.cast("int"))
+    size, taken, text = F.col("size"), F.col("taken"), F.col("carried.text")
+    epochs = F.when(taken > 0, F.sequence(F.lit(0), ((taken - 1) / size).cast("int")))
+    n_words = F.least(size, taken - F.col("epoch") * size)
+    part = F.slice(F.regexp_extract_all(text, F.lit(f"{WORD}{SPACE}*"), 0), 1, n_words.cast("int"))
     columns = {name: F.col("carried")[name] for name in documents.columns} | {
-        "text": F.when(stretch.n_words == F.col("size"), text).otherwise(F.array_join(part, "")),
+        "text": F.when(n_words == size, text).otherwise(F.array_join(part, "")),
         "epoch": F.col("epoch"),
-        "first_word": stretch.first_word,
-        "n_words": stretch.n_words,
+        "n_words": n_words,
     }
-    return taken.select(*(column.alias(name) for name, column in columns.items()))
+    repeated = placed.withColumn("epoch", F.explode(epochs))
+    return repeated.select(*(column.alias(name) for name, column in columns.items()))
 
 
 def _placed(documents: DataFrame, recipe: Recipe, carried: Column) -> DataFrame:
-    """Each document with its source's figures and the ``stretches`` of it that the mix takes."""
+    """Each document with its source's figures and the number of its words ``taken``."""
     # As a struct, a null source joins with itself and sorts last.
     source = F.struct(F.isnull("source").alias("missing"), F.col("source").alias("name"))
     rows = spread(documents).select(
@@ -108,18 +102,17 @@ def _placed(documents: DataFrame, recipe: Recipe, carried: Column) -> DataFrame:
     sizes = stage(rows.groupBy("source", "shard").agg(F.sum("size").alias("shard_size")))
     rows = lookup_join(rows, stage(_quotas(sizes, recipe)), ["source", "shard"])
 
-    in_order = Window.partitionBy("source", "shard").orderBy("draw", "size")
+    size, in_order = F.col("size"), Window.partitionBy("source", "shard").orderBy("draw", "size")
     so_far = F.sum("size").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
-    rows = rows.withColumn("offset", so_far - F.col("size"))
 
-    def overlap(lap: Column) -> Column:
-        begins = F.col("offset") + lap * F.col("shard_size")
-        first = F.greatest(F.col("start") - begins, F.lit(0))
-        last = F.least(F.col("stop") - begins, F.col("size"))
-        return F.struct(first.alias("first_word"), (last - first).alias("n_words"))
+    def passed_until(point: Column) -> Column:
+        """How many of a document's words lie before a point, on all laps of the ring."""
+        in_last_lap = point % F.col("shard_size")
+        laps = ((point - in_last_lap) / F.col("shard_size")).cast("long")
+        return laps * size + F.least(F.greatest(in_last_lap - F.col("offset"), F.lit(0)), size)
 
-    laps = F.transform(F.sequence(F.lit(0), F.lit(recipe.max_epochs)), overlap)
-    return rows.withColumn("stretches", F.filter(laps, lambda one: one.n_words > 0))
+    taken = F.when(size > 0, passed_until(F.col("stop")) - passed_until(F.col("start")))
+    return rows.withColumn("offset", so_far - size).withColumn("taken", taken.otherwise(0))
 
 
 def _quotas(shards: DataFrame, recipe: Recipe) -> DataFrame:

@@ -85,7 +85,7 @@ def test_the_mix_holds_what_the_plan_takes_however_rows_are_split(spark):
     for row in plan:
         planned[row.doc_id] += row.taken
     for row in mixing.mix_documents(frame.repartition(3)).collect():
-        assert words_of(row.text) == texts[row.doc_id][row.first_word :][: row.n_words]
+        assert words_of(row.text) == texts[row.doc_id][: row.n_words]
         assert row.size == "size"
         mixed[row.doc_id] += row.n_words
     assert mixed == planned
