@@ -34,6 +34,7 @@ from doctriage.session import shuffle_partitions
 
 MIN_REPEAT_WORDS = 50
 SHARD_BYTES = 6 * 1024 * 1024
+_SHARDS_PER_TASK = 16
 
 # A probe is 32 bits: part of its hash and two flags. Its bucket stands for more of the hash, and
 # buckets do not grow with the corpus, so neither does the share of false hits that step 2 rejects.
@@ -71,11 +72,13 @@ def remove_repeats(documents: DataFrame, min_words: int = MIN_REPEAT_WORDS) -> D
     if min_words < 1:
         raise ValueError("min_words must be at least 1")
     text_bytes = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = max(shuffle_partitions(documents.sparkSession), math.ceil(text_bytes / SHARD_BYTES))
+    needed = math.ceil(text_bytes / SHARD_BYTES)
+    tasks = max(shuffle_partitions(documents.sparkSession), math.ceil(needed / _SHARDS_PER_TASK))
+    parts = tasks * max(1, math.ceil(needed / tasks))
     search = _AnchorSearch(min_words, parts)
 
     def by(key: str, rows: DataFrame) -> GroupedData:
-        return rows.repartitionById(parts, key).groupBy(key)
+        return rows.repartitionById(tasks, key).groupBy(key)
 
     others = [name for name in documents.columns if name != "text"]
     sharded = documents.select(
