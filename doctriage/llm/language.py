@@ -33,8 +33,10 @@ FALSE_REJECTION_RATE = 0.005
 
 _TRIAL_FOLDS, _MIN_TRIAL_TEXTS = 10, 5
 
-# Of choices that do equally well in the trial the first is taken, so the moderate ones lead.
-_SHARPNESS_CHOICES = 2.0 ** np.array(sorted(np.arange(-6, 2.5, 0.5), key=abs))
+# Each doubling or halving must save this much squared error, so one odd text decides nothing.
+_SHARPNESS_CHOICES = 2.0 ** np.arange(-6, 2.5, 0.5)
+_SHARPNESS_COSTS = 0.25 * np.abs(np.log2(_SHARPNESS_CHOICES))
+
 _BINS_PER_BIT = 100
 _COUNTS_IN_MEMORY = 500_000
 _PREDICTION = "lang_pred string, score double, cross_entropy double, rejected boolean"
@@ -203,7 +205,7 @@ def _calibrate(rows: DataFrame, model: LanguageModel, rate: float) -> tuple[np.n
         normal = np.average(bins, weights=texts) + NormalDist().inv_cdf(1 - rate) * deviation
         if texts.sum() >= _MIN_TRIAL_TEXTS:
             limits[int(language)] = max(limit, normal) / _BINS_PER_BIT
-    return limits, float(_SHARPNESS_CHOICES[table[:, 3:].sum(axis=0).round(6).argmin()])
+    return limits, float(_SHARPNESS_CHOICES[np.argmin(table[:, 3:].sum(axis=0) + _SHARPNESS_COSTS)])
 
 
 def _trial_outcomes(model: LanguageModel, rows: pa.RecordBatch) -> pa.RecordBatch:
