@@ -33,7 +33,7 @@ class _Layout:
         self.semantic = draw.choice([0, 0, 0.6, 1, 1])
         self.named = draw.choice([0, 0.8, 1, 1])
         self.paragraph_words = draw.choice([6, 25, 50, 100])
-        self.variety = draw.choice([0, 0.1, 0.3])
+        self.variety = draw.choice([0, 0.2, 0.5])
         self.has_opaque_names = self.chance(0.5)
         self.main_blocks: list[str] = []
 
@@ -113,13 +113,14 @@ class _Layout:
             return f"<pre>{self.prose(words)}</pre>"
         if kind < 0.22:
             return f"<figure><img><figcaption>{self.prose(8)}</figcaption></figure>"
-        text = self.prose(words)
+        text = self.prose(words if self.chance(0.85) else 3)
         if self.chance(self.variety):
-            cut = self.draw.randint(1, 40)
+            cut = self.draw.randint(1, 25)
             text = f"<a href=/>{text[:cut]}</a>{text[cut:]}"
         if style == "wrapped":
             return f"<div><p>{text}</p></div>"
-        return f"{text}<br><br>" if style == "br" else f"<{style}>{text}</{style}>"
+        mark = self.maybe(0.1, lambda: f" id=n{self.draw.randrange(1000)}")
+        return f"{text}<br><br>" if style == "br" else f"<{style}{mark}>{text}</{style}>"
 
     def inset(self) -> str:
         """Clutter between paragraphs, which always shows what it is in some way."""
