@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from doctriage.concurrency import concurrently
 from doctriage.functions.sampling import SEED
@@ -34,7 +35,9 @@ def train_classifier(
     training document there is no model to save, and all scores are null.
     """
     spark = corpus.sparkSession
-    documents = cleaning.with_split(cleaning.training_documents(corpus), seed)
+    funnel = Observation()
+    observed = corpus.observe(funnel, *profiling.funnel_counts())
+    documents = cleaning.with_split(cleaning.training_documents(observed), seed)
     data = TrainingSet.from_documents(documents, stop_words)
     model = training.fit(data.where(in_training_split()), settings)
     scored = scoring.with_prediction(training.apply(data.rows, model).drop("counts"))
@@ -42,8 +45,14 @@ def train_classifier(
 
     confusion = checkpoint(evaluation.confusion_by_threshold(scores.filter(in_training_split())))
     coefficients = training.coefficient_table(spark, model).filter("bucket >= 0")
+    if data.frequencies.documents:
+        seen = (F.lit(count).cast("long").alias(name) for name, count in funnel.get.items())
+        counts = spark.range(1, numPartitions=1).select(*seen)
+    else:
+        # Spark drops an observation together with a branch of the plan that gave no rows.
+        counts = profiling.cleaning_funnel(corpus)
     tables = {
-        "counts": profiling.cleaning_funnel(corpus),
+        "counts": counts,
         "test_results": reports.result_list(scores.filter(~in_training_split())),
         "auc": evaluation.area_under_roc(confusion),
         "roc": evaluation.roc_curve(confusion).orderBy("point"),

@@ -18,8 +18,13 @@ PERCENTILES = (5, 25, 50, 75, 95, 99)
 
 def cleaning_funnel(corpus: DataFrame) -> DataFrame:
     """One row: how many PDFs failed, are too short, and remain for training and scoring."""
+    return corpus.agg(*funnel_counts())
+
+
+def funnel_counts() -> tuple[Column, ...]:
+    """The aggregates of ``cleaning_funnel``."""
     trains = longer_than(TRAINING_LENGTH)
-    return corpus.agg(
+    return (
         F.count("*").alias("total_rows"),
         F.count_if(F.col("text").isNull()).alias("null_text"),
         F.count_if(~trains).alias("too_short"),
