@@ -132,5 +132,6 @@ def _salted(
     salted = with_salt(facts, F.when(has_null, origin).otherwise(origin % slices))
 
     # Equal keys hash alike only if they have the same type.
-    table = table.withColumns({key: F.col(key).cast(facts.schema[key].dataType) for key in keys})
+    types = facts.select(*keys).schema.toNullable()
+    table = table.withColumns({key: F.col(key).cast(types[key].dataType) for key in keys})
     return salted, with_salt(table, F.explode(F.sequence(F.lit(0), slices - 1)))

@@ -42,6 +42,12 @@ def test_salted_join_equals_a_plain_one(spark, skewed, no_broadcasts, how):
     rows.assert_same_rows(joined, skewed.join(table, "key", how))
 
 
+def test_salted_join_on_a_stored_struct_with_copies(spark, skewed, no_broadcasts):
+    facts = skewed.select("id", F.struct("key", F.lit(1).alias("never_null")).alias("key"))
+    joined = joins.lookup_join(facts, stage(facts.select("key")), ["key"], has_copies=True)
+    assert joined.count() == 30_000
+
+
 def test_salted_join_is_balanced(spark, skewed, no_broadcasts):
     table = spark.range(1000).select(F.col("id").alias("key"), F.col("id").alias("value"))
     assert largest_partition_share(skewed.join(table, "key", "left")) > 1 / 3
