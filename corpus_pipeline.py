@@ -7,13 +7,17 @@ at most part of one stage. All stages but the last return the columns that they
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doctriage.llm import decontamination, mixing, quality, simhash, substrings
 from doctriage.llm.columns import named
 from doctriage.llm.queries import read
+from doctriage.session import build_session
 from doctriage.sources.scratch import stage
+from doctriage.sources.tables import publish
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,10 +32,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the passages that an earlier document holds; a document that loses every word goes."""
-    rows = docs.select(
-        "doc_id", "text", F.struct(*map(named, docs.drop("text").columns)).alias("rest")
-    )
-    cut = substrings.remove_repeats(rows)
+    rest = F.struct(*map(named, docs.drop("text").columns)).alias("rest")
+    cut = substrings.remove_repeats(docs.select("doc_id", "text", rest))
     left = cut.filter((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_words")))
     return _with_lengths(left.select("text", "rest.*").select(*map(named, docs.columns)))
 
@@ -68,3 +70,16 @@ def _with_lengths(docs: DataFrame) -> DataFrame:
     if "n_chars" not in docs.columns:
         return docs
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="table that receives the mix")
+    args = parser.parse_args()
+    publish(run(build_session(), args.data_dir), args.output)
+
+
+if __name__ == "__main__":
+    main()

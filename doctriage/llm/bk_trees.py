@@ -53,9 +53,8 @@ def search(
         found.append(np.stack([probes, nodes])[:, distances <= radius])
         first = np.searchsorted(forest.edge_keys, _edge_key(nodes, distances - radius))
         last = np.searchsorted(forest.edge_keys, _edge_key(nodes, distances + radius), "right")
-        probes, nodes = np.repeat(probes, last - first), forest.children[
-            ranges(first, last - first)
-        ]
+        probes = np.repeat(probes, last - first)
+        nodes = forest.children[ranges(first, last - first)]
     return tuple(np.hstack(found))
 
 

@@ -47,9 +47,8 @@ def fit_boosted_trees(
     for _ in range(trees):
         predicted = sigmoid(scores)
         gradients, curvatures = labels - predicted, predicted * (1 - predicted)
-        chances = np.clip(
-            _ROW_SHARE * np.abs(gradients) / (np.abs(gradients).mean() + 1e-12), 0.01, 1
-        )
+        errors = np.abs(gradients)
+        chances = np.clip(_ROW_SHARE * errors / (errors.mean() + 1e-12), 0.01, 1)
         drawn = np.flatnonzero(random.random(len(labels)) < chances)
         weighted = (gradients[drawn] / chances[drawn], curvatures[drawn] / chances[drawn])
         features, splits = _choose_splits(bins[:, drawn], *weighted, depth, random)
@@ -82,13 +81,10 @@ def _choose_splits(
     for level in range(depth):
         features = random.permutation(len(bins))[: max(1, round(_FEATURE_SHARE * len(bins)))]
         shape = (len(features), 2**level, _BINS)
-        cells = (
-            (np.arange(len(features))[:, None] * 2**level + leaves) * _BINS + bins[features]
-        ).ravel()
+        histograms = np.arange(len(features))[:, None] * 2**level + leaves
+        cells = (histograms * _BINS + bins[features]).ravel()
         pull, weight = (
-            np.bincount(
-                cells, np.tile(values, len(features)), np.prod(shape)
-            ).reshape(shape).cumsum(2)
+            np.bincount(cells, np.tile(values, shape[0]), np.prod(shape)).reshape(shape).cumsum(2)
             for values in (gradients, curvatures)
         )
         gains = pull**2 / (weight + _PENALTY)

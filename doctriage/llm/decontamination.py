@@ -97,9 +97,8 @@ def find_leaks(
     for items in _item_blocks(benchmark):
         words = split_terms(items["text"].combine_chunks())
         frequencies = _word_frequencies(texts, words.vocabulary)
-        index = broadcast(
-            spark, _index(items["item_id"].combine_chunks(), words, frequencies, rules)
-        )
+        item_ids = items["item_id"].combine_chunks()
+        index = broadcast(spark, _index(item_ids, words, frequencies, rules))
         found.append(stage(texts.mapInArrow(partial(_search, index, rules), _MATCHES)))
         index.destroy()
     return reduce(DataFrame.union, found)
@@ -143,9 +142,8 @@ def drop_contaminated(
 
 def _identity() -> Column:
     """A join key that tells rows apart even where their ids are null or equal."""
-    return F.struct(
-        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")
-    )
+    doc_id = F.col("doc_id").cast("long").alias("doc_id")
+    return F.struct(doc_id, F.xxhash64("text").alias("text_hash"))
 
 
 def _item_blocks(benchmark: DataFrame) -> Iterator[pa.Table]:

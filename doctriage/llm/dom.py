@@ -101,9 +101,8 @@ class Forest:
         self._inline: list[tuple[str, int]] = []
         parts = _MARKUP.split(html)
         self._add_text(parts[0])
-        for closing, tag, attributes, text in zip(
-            parts[2::5], parts[3::5], parts[4::5], parts[5::5]
-        ):
+        tags = zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5])
+        for closing, tag, attributes, text in tags:
             if tag and (tag := tag.lower()) not in _IGNORED:
                 if tag == "br":
                     self._run.append(" ")

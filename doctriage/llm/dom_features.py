@@ -104,9 +104,8 @@ class _Nodes:
         self.below = trees.upwards(marks, np.bitwise_or)
         self.has_headline = self.below & _ROLE_BITS["headline"] > 0
         # A form or a "sidebar-layout" that is wrapped around the article says nothing about it.
-        wraps = (self.has_headline | (self.below & _ROLE_BITS["main"] > 0)) & (
-            self.page_share > 0.5
-        )
+        wraps = self.has_headline | (self.below & _ROLE_BITS["main"] > 0)
+        wraps &= self.page_share > 0.5
         wraps |= (self.page_share > 0.98) & (self.runs > 2) & (self.link_density < 0.5)
         self.marks = np.where(wraps, marks & ~_CLUTTER, marks)
         self.above = trees.downwards(self.marks, np.bitwise_or)
@@ -116,17 +115,15 @@ class _Nodes:
         self.own_prose = np.maximum(self.own_size - np.array(forest.linked), 0) * is_open
         self.prose = trees.upwards(self.own_prose)
         is_frame = (self.runs > 1) | (self.marks & _CONTENT > 0)
-        self.is_frame = is_frame & (
-            self.marks & (_ROLE_BITS["paragraph"] | _ROLE_BITS["list"]) == 0
-        )
+        is_block = self.marks & (_ROLE_BITS["paragraph"] | _ROLE_BITS["list"]) > 0
+        self.is_frame = is_frame & ~is_block
         self.frame = trees.nearest(self.is_frame)
 
     def markup(self) -> list[np.ndarray]:
         """Tags and attribute words of a node, its ancestors, its descendants and its page."""
         depths, roles = self.trees.depths, _ROLE_BITS
-        clutter, content = (
-            self.trees.nearest(self.marks & bits > 0) for bits in (_CLUTTER, _CONTENT)
-        )
+        clutter = self.trees.nearest(self.marks & _CLUTTER > 0)
+        content = self.trees.nearest(self.marks & _CONTENT > 0)
         on_page = self.below[self.page]
         return [
             *(self.marks & bit > 0 for bit in roles.values()),

@@ -13,7 +13,6 @@ enter once. A meeting returns link counts and a spanning forest rather than pair
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -102,9 +101,8 @@ def _meetings(vectors: DataFrame, join: _SubspaceJoin) -> GroupedData:
     )
     placed = placed.withColumn("cell", F.slice("cell", 1, F.col("axes")))
     place = ["space", "block", "cell"]
-    cells = stage(
-        placed.groupBy(*place).agg(F.ceil(F.count("*") / VECTORS_PER_TILE).alias("pieces"))
-    )
+    pieces = F.ceil(F.count("*") / VECTORS_PER_TILE).alias("pieces")
+    cells = stage(placed.groupBy(*place).agg(pieces))
 
     tile = F.struct(*place, "piece").alias("tile")
     members = lookup_join(placed, cells, place)

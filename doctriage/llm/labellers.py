@@ -41,9 +41,8 @@ class Profile:
         classes = map_characters(points, _character_class)
         kinds = np.bitwise_or.reduceat(classes, offsets[:-1])
         self.kinds = kinds[words.codes]
-        self.shapes = (
-            kinds << 16 | classes[offsets[:-1]] << 8 | classes[offsets[1:] - 1]
-        )[words.codes]
+        first, last = classes[offsets[:-1]], classes[offsets[1:] - 1]
+        self.shapes = (kinds << 16 | first << 8 | last)[words.codes]
 
         self.follows = np.diff(self.owners, prepend=-1) == 0
         uses = _numbered(self.owners * len(words.vocabulary) + words.codes)

@@ -108,9 +108,8 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     @F.arrow_udf(_PREDICTION)
     def language_of(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays(
-            [_predict(shared.value, texts[part]) for part in text_pieces(texts)]
-        )
+        pieces = [_predict(shared.value, texts[piece]) for piece in text_pieces(texts)]
+        return pa.concat_arrays(pieces)
 
     prediction = language_of(valid_text())
     names = language_of.returnType.names
@@ -145,9 +144,8 @@ def _count_grams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
         grams = kneser_ney.character_grams(texts, order)
         size = len(grams.distinct)
         strings = pa.array(grams.distinct.view(f"<U{order}").ravel().tolist(), pa.string())
-        columns = [
-            pa.repeat(lang, size), pa.repeat(in_trial, size), strings, np.bincount(grams.codes)
-        ]
+        uses = np.bincount(grams.codes)
+        columns = [pa.repeat(lang, size), pa.repeat(in_trial, size), strings, uses]
         held.append(pa.table(columns, ["lang", "in_trial", "gram", "uses"]))
         if sum(map(len, held)) > _COUNTS_IN_MEMORY:
             yield from summed(held)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -43,16 +44,13 @@ def fit_logistic(rows: SparseRows, targets: np.ndarray, penalty: float) -> np.nd
         margins = rows.times(trial)
         return np.sum(np.logaddexp(0, margins) - targets * margins) + penalty * np.sum(trial**2) / 2
 
+    def curvature(variances: np.ndarray, vector: np.ndarray) -> np.ndarray:
+        return rows.transposed_times(variances * rows.times(vector)) + penalty * vector
+
     for _ in range(_NEWTON_STEPS):
         predicted = sigmoid(rows.times(weights))
         gradient = rows.transposed_times(predicted - targets) + penalty * weights
-
-        def curve(
-            vector: np.ndarray, spread: np.ndarray = predicted * (1 - predicted)
-        ) -> np.ndarray:
-            return rows.transposed_times(spread * rows.times(vector)) + penalty * vector
-
-        step = _conjugate_gradients(curve, gradient)
+        step = _conjugate_gradients(partial(curvature, predicted * (1 - predicted)), gradient)
         weights = min((weights - length * step for length in (1, 0.5, 0.1)), key=loss)
     return weights
 

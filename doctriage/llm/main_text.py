@@ -41,9 +41,8 @@ def extract_main_text(pages: DataFrame, model: BoostedTrees | None = None) -> Da
         pieces = (_main_texts(html[piece].to_pylist(), trees) for piece in text_pieces(html))
         return pa.concat_arrays([pa.array(texts, pa.string()) for texts in pieces])
 
-    return spread(pages).withColumn(
-        "text", main_text(F.make_valid_utf8(F.col("html").cast("string")))
-    )
+    html = F.make_valid_utf8(F.col("html").cast("string"))
+    return spread(pages).withColumn("text", main_text(html))
 
 
 @cache
@@ -69,9 +68,8 @@ def fit_extractor(
                 features = arrays.lists(offsets, columns.ravel("F"))
                 yield pa.record_batch({"features": features, "label": labels})
 
-    nodes = labelled.select("html", "text").mapInArrow(
-        describe, "features array<float>, label boolean"
-    )
+    schema = "features array<float>, label boolean"
+    nodes = labelled.select("html", "text").mapInArrow(describe, schema)
     sample = nodes.orderBy(F.xxhash64("features", "label")).limit(max_training_nodes).toArrow()
     if len(sample) == 0:
         raise ValueError("there are no labelled pages to train on")
@@ -94,9 +92,8 @@ def _labelled_nodes(
 def _main_texts(html: list[str | None], model: BoostedTrees) -> list[str]:
     forest = Forest(html)
     trees = Trees(forest)
-    chosen = np.flatnonzero(
-        trees.decode(model.log_odds(node_features(forest, trees))) & trees.is_text
-    )
+    is_kept = trees.decode(model.log_odds(node_features(forest, trees)))
+    chosen = np.flatnonzero(is_kept & trees.is_text)
     breaks = np.cumsum(trees.is_text & ~np.array(forest.joins))[chosen]
     runs = [[] for _ in html]
     for node, page, gap in zip(chosen.tolist(), trees.pages[chosen], np.diff(breaks, prepend=0)):

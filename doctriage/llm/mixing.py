@@ -43,12 +43,10 @@ class Recipe:
 
     def __post_init__(self) -> None:
         weights = self.weights.values() if isinstance(self.weights, Mapping) else self.weights
-        if not weights or min(self.scale, *weights) < 0 or min(
-            self.max_epochs, self.block_words
-        ) < 1:
-            raise ValueError(
-                "weights and scale must not be negative, epochs and blocks not below 1"
-            )
+        if not weights or min(self.scale, *weights) < 0:
+            raise ValueError("there must be weights, and neither they nor the scale below 0")
+        if min(self.max_epochs, self.block_words) < 1:
+            raise ValueError("max_epochs and block_words must be at least 1")
 
 
 def plan_mix(documents: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
@@ -130,9 +128,8 @@ def _quotas(shards: DataFrame, recipe: Recipe) -> DataFrame:
     blocks = F.ceil(F.sum("target").over(everyone) / recipe.block_words)
     sources = sainte_lague(sources.withColumn("blocks", blocks), "target", "blocks", "source")
     sources = sources.select("source", "source_size", "target", F.col("seats").alias("blocks"))
-    quotas = sainte_lague(
-        shards.join(sources, "source"), "shard_size", "blocks", "shard", ["source"]
-    )
+    shards = shards.join(sources, "source")
+    quotas = sainte_lague(shards, "shard_size", "blocks", "shard", ["source"])
 
     ring_blocks = F.greatest(F.ceil(F.col("shard_size") / recipe.block_words), F.lit(1))
     first_block = F.pmod(F.xxhash64(F.lit(recipe.seed), "source", "shard"), ring_blocks)

@@ -39,24 +39,19 @@ class _Layout:
 
     def page(self) -> str:
         """Everything from the top of the body to its end."""
-        column = self.some(0.15, self.menu, self.advert) + self.maybe(
-            1 - 0.05 * (self.named == 1), self.article
-        )
+        column = self.some(0.15, self.menu, self.advert)
+        column += self.maybe(1 - 0.05 * (self.named == 1), self.article)
         column += self.some(0.25, self.sharing, self.related, self.advert, self.form, self.comments)
-        columns = [
-            self.main(column), *(self.sidebar() for _ in range(self.draw.choice([0, 0, 1, 2])))
-        ]
+        columns = [self.main(column)]
+        columns += [self.sidebar() for _ in range(self.draw.choice([0, 0, 1, 2]))]
         self.draw.shuffle(columns)
         if self.chance(0.1):
-            middle = "<table><tr>" + "".join(
-                f"<td>{cell}</td>" for cell in columns
-            ) + "</tr></table>"
+            middle = f"<table><tr><td>{'</td><td>'.join(columns)}</td></tr></table>"
         else:
             middle = self.wrap("".join(columns))
         top = self.some(0.6, self.header, self.menu) + self.some(0.35, self.notice, self.advert)
-        bottom = self.some(
-            0.15, self.comments, self.advert, self.form, self.teasers
-        ) + self.maybe(0.9, self.footer)
+        bottom = self.some(0.15, self.comments, self.advert, self.form, self.teasers)
+        bottom += self.maybe(0.9, self.footer)
         body = self.wrap(top + middle + bottom + self.maybe(0.15, self.notice))
         if self.chance(0.04):
             body = f"<form>{body}</form>"
@@ -80,9 +75,8 @@ class _Layout:
         ending = self.some(0.1, self.sharing, self.related, self.form)
         ending += self.maybe(0.15 * (self.named == 1), self.comments)
         ending += self.maybe(0.1 * (self.semantic == 1), self.footer)
-        tag = self.draw.choice(
-            ["article", "article", "main"]
-        ) if self.chance(self.semantic) else "div"
+        tags = ["article", "article", "main"]
+        tag = self.draw.choice(tags) if self.chance(self.semantic) else "div"
         if self.chance(0.15 * (self.named == 1)):
             return headline + body + ending
         name = self.maybe(0.85, lambda: self.name("content"))
@@ -124,9 +118,7 @@ class _Layout:
 
     def inset(self) -> str:
         """Clutter between paragraphs, which always shows what it is in some way."""
-        kind = self.draw.choice(
-            ["advert", "advert", "notice", "hidden", "form", "sidebar", "sharing"]
-        )
+        kind = self.draw.choice("advert advert notice hidden form sidebar sharing".split())
         tag = self.draw.choice(["div", "div", "p", "section", "span"])
         return self.draw.choice(
             [
@@ -169,16 +161,15 @@ class _Layout:
 
     def sidebar(self) -> str:
         parts = [self.related, self.advert, self.form, self.teasers, lambda: self.paragraphs(2, 35)]
-        return self.box(
-            "sidebar", self.title() + self.repeat(1, 3, lambda: self.draw.choice(parts)())
-        )
+        inner = self.title() + self.repeat(1, 3, lambda: self.draw.choice(parts)())
+        return self.box("sidebar", inner)
 
     def form(self) -> str:
         fields = f"<label>{self.filler(3)}</label><input><button>{self.filler(1)}</button>"
         pitch = self.maybe(0.6, lambda: self.paragraphs(1, 15))
-        return self.box("form", f"{pitch}<form>{fields}</form>") if self.chance(0.5) else (
-            f"<form>{pitch}{fields}</form>"
-        )
+        if self.chance(0.5):
+            return self.box("form", f"{pitch}<form>{fields}</form>")
+        return f"<form>{pitch}{fields}</form>"
 
     def comments(self) -> str:
         tag = self.draw.choice(["div", "div", "li", "article" if self.semantic else "div"])
@@ -200,17 +191,16 @@ class _Layout:
             tag, name = _SEMANTIC_TAGS[kind], self.maybe(0.4, lambda: self.name(kind))
         else:
             tag = self.draw.choice(["div", "div", "div", "section"])
-            name = self.name(
-                kind, *self.draw.choice([(), (), (), ("layout",), ("content",), ("prose",)])
-            )
+            suffix = self.draw.choice([(), (), (), ("layout",), ("content",), ("prose",)])
+            name = self.name(kind, *suffix)
         return f"<{tag}{name}>{self.wrap(inner) if self.chance(0.3) else inner}</{tag}>"
 
     def main(self, inner: str) -> str:
         if self.chance(0.4 * self.semantic):
             return f"<main>{inner}</main>"
-        return f"<div{self.name('content')}>{inner}</div>" if self.chance(0.25) else self.wrap(
-            inner
-        )
+        if self.chance(0.25):
+            return f"<div{self.name('content')}>{inner}</div>"
+        return self.wrap(inner)
 
     def wrap(self, inner: str) -> str:
         for _ in range(self.draw.choice([0, 0, 0, 1, 1, 3])):

@@ -71,9 +71,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page, and its length."""
     extracted = main_text.extract_main_text(read(spark, data_dir, "pages"))
-    return extracted.select(
-        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
-    )
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,9 +44,8 @@ def quotations(text: Column) -> Column:
         bare = F.regexp_replace(paragraph, f"(?md)^{_MARKS}", "")
         return F.struct(level.alias("level"), bare.alias("text"))
 
-    return F.transform(
-        F.regexp_extract_all(_without_attributions(text), F.lit(_SAME_LEVEL), 0), parsed
-    )
+    paragraphs = F.regexp_extract_all(_without_attributions(text), F.lit(_SAME_LEVEL), 0)
+    return F.transform(paragraphs, parsed)
 
 
 def link_replies(messages: DataFrame) -> DataFrame:
@@ -116,12 +115,9 @@ def _parents(parsed: DataFrame) -> DataFrame:
     moment = F.struct("sent", "message_id").alias("moment")
     written = parsed.select(moment, F.explode("written").alias("passage"))
     quoted = parsed.select(moment, F.inline("quoted"))
-    traced = latest_earlier(
-        quoted, written, "passage", "moment", "original"
-    ).dropna(subset="original")
-    shares = traced.groupBy("moment.message_id", "level", "original").agg(
-        F.sum("length").alias("length")
-    )
+    traced = latest_earlier(quoted, written, "passage", "moment", "original")
+    by_original = traced.dropna(subset="original").groupBy("moment.message_id", "level", "original")
+    shares = by_original.agg(F.sum("length").alias("length"))
     best = F.max(F.struct(-F.col("level"), "length", "original"))
     return shares.groupBy("message_id").agg(best.original.moment.message_id.alias("reply_to"))
 

@@ -108,9 +108,8 @@ def merged_headers(stored: Column, fresh: Column) -> Column:
             names, lambda some: F.filter(headers, lambda line: ~F.array_contains(some, name(line)))
         )
 
-    per_connection = F.split(
-        F.lower(F.coalesce(header(fresh, "Connection"), F.lit(""))), r"\s*,\s*"
-    )
+    connection = F.lower(F.coalesce(header(fresh, "Connection"), F.lit("")))
+    per_connection = F.split(connection, r"\s*,\s*")
     updates = without(F.concat(F.lit(list(PROTECTED_HEADERS)), per_connection), lines(fresh))
     merged = let(updates, lambda new: F.concat(without(F.transform(new, name), lines(stored)), new))
     return F.array_join(merged, "\r\n")

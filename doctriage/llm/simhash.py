@@ -68,9 +68,8 @@ def near_duplicate_groups(
     if shingle_words < 1 or not 0 <= max_distance <= 62:
         raise ValueError("shingle_words must be positive and max_distance between 0 and 62")
     rows = spread(documents.select(F.col("doc_id").cast("long"), "text"))
-    rows = stage(
-        rows.select("doc_id", fingerprint(F.col("text"), shingle_words).alias("fingerprint"))
-    )
+    simhash = fingerprint(F.col("text"), shingle_words).alias("fingerprint")
+    rows = stage(rows.select("doc_id", simhash))
     nodes = stage(rows.dropna().groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
     roots = connected_components(near_links(nodes, max_distance))
     components = nodes.join(roots, "node", "left").select(
@@ -107,9 +106,8 @@ def near_links(nodes: DataFrame, max_distance: int) -> DataFrame:
     bands = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks]
     entries = nodes.withColumn("band", F.explode(F.array(*bands)))
     entries = entries.withColumn("shard", F.pmod("band", F.lit(shards)))
-    sizes = stage(
-        entries.groupBy("shard").agg(F.ceil(F.count("*") / NODES_PER_PIECE).alias("pieces"))
-    )
+    pieces = F.ceil(F.count("*") / NODES_PER_PIECE).alias("pieces")
+    sizes = stage(entries.groupBy("shard").agg(pieces))
     entries = lookup_join(entries, sizes, ["shard"])
     entries = entries.withColumn("piece", F.pmod(F.xxhash64("fingerprint"), "pieces"))
     trees = stage(entries.groupBy("shard", "piece").applyInArrow(_plant, _TREES))

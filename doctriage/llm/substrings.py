@@ -246,9 +246,7 @@ class _AnchorSearch:
 def _pack(shards: int | np.ndarray, buckets: int | np.ndarray, **values: np.ndarray) -> pa.Table:
     """One row of lists for each run of entries that go between the same shard and bucket."""
     runs = arrays.run_offsets(shards if np.ndim(shards) else buckets)
-    shards, buckets = (
-        ids[runs[:-1]].astype(np.int32) for ids in np.broadcast_arrays(shards, buckets)
-    )
+    shards, buckets = (np.int32(ids[runs[:-1]]) for ids in np.broadcast_arrays(shards, buckets))
     packed = {name: arrays.lists(runs, entries) for name, entries in values.items()}
     return pa.table({"shard": shards, "bucket": buckets, **packed})
 

@@ -61,9 +61,8 @@ def parse_records(records: DataFrame) -> DataFrame:
 
 def header(lines: Column, name: str) -> Column:
     """The first value of a field in header lines, whatever its case; null if absent or empty."""
-    return F.nullif(
-        F.rtrim(F.regexp_extract(lines, rf"(?im)^{name}:[ \t]*+([^\r\n]*+)", 1)), F.lit("")
-    )
+    value = F.regexp_extract(lines, rf"(?im)^{name}:[ \t]*+([^\r\n]*+)", 1)
+    return F.nullif(F.rtrim(value), F.lit(""))
 
 
 def canonical_url(url: Column) -> Column:
