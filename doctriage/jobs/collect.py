@@ -112,9 +112,8 @@ def _collect(
         collected = steps.keep("collected", corpus_rows)
         shards = by_shard(collected, "queue_position").select(*SHARD_FOLDERS, *CORPUS.names)
         steps.store("shards", lambda: shards, SHARD_FOLDERS)
-        failed = collected.filter(F.isnull("text")).select(
-            "run_id", "pdf_url", "from_page", "status"
-        )
+        failed = collected.filter(F.isnull("text"))
+        failed = failed.select("run_id", "pdf_url", "from_page", "status")
         steps.store("failed_pdfs", lambda: failed)
         return collected
 

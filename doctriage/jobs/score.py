@@ -55,12 +55,9 @@ def import_and_score(
     corpus = publish(shards.select(*CORPUS.names), f"{output}/corpus")
     scored = scoring.score(cleaning.scoring_documents(corpus), model.with_frequencies(None))
     unscored = corpus.filter(~cleaning.longer_than(cleaning.SCORING_LENGTH).eqNullSafe(True))
-    rows = scoring.with_prediction(scored).unionByName(
-        unscored.drop("text"), allowMissingColumns=True
-    )
-    scores = publish(
-        rows.select(*corpus.drop("text").columns, "prediction", "prob"), f"{output}/scores"
-    )
+    rows = scoring.with_prediction(scored).select("pdf_id", *reports.RESULT_COLUMNS)
+    rows = rows.unionByName(unscored.drop("text"), allowMissingColumns=True)
+    scores = publish(rows, f"{output}/scores")
     publish_csv(reports.result_list(scores.dropna(subset="prob")), f"{output}/results")
     return scores
 

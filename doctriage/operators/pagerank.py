@@ -29,20 +29,18 @@ _log = logging.getLogger(__name__)
 
 def page_rank(links: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
     """The ``importance`` of both ends of the distinct links, leaving out self-links."""
-    edges = stage(
-        links.filter(F.col("from_page") != F.col("url")).select(*SOURCE, "url").distinct()
-    )
+    proper = links.filter(F.col("from_page") != F.col("url"))
+    edges = stage(proper.select(*SOURCE, "url").distinct())
     shares = stage(edges.groupBy(*SOURCE).agg((DAMPING / F.count("*")).alias("share")))
     pages = edges.select("run_id", F.explode(F.array("from_page", "url")).alias("url")).distinct()
     waves = [stage(pages.withColumns({"value": F.lit(1.0), "step": F.lit(0)}))]
-    passed_on = F.sum(
-        F.col("value") * F.col("share")
-    ).alias("value"), (F.max("step") + 1).alias("step")
+    inflow = F.sum(F.col("value") * F.col("share")).alias("value")
+    next_step = (F.max("step") + 1).alias("step")
     with laid_out(lookup_join(edges, shares, SOURCE)) as follow:
         for iteration in range(1, iterations + 1):
             _log.info("ranking pages: iteration %d of %d", iteration, iterations)
             arriving = follow(waves[-1].withColumnRenamed("url", "from_page"))
-            waves.append(stage(arriving.groupBy(*PAGE_KEY).agg(*passed_on)))
+            waves.append(stage(arriving.groupBy(*PAGE_KEY).agg(inflow, next_step)))
 
     together = reduce(DataFrame.union, waves)
     scaled = lookup_join(together, stage(_even_shares(together, iterations)), ["run_id"])

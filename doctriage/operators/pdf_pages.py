@@ -112,9 +112,8 @@ def _chunk_batch(files: pa.Array, chunks: list[tuple]) -> pa.RecordBatch:
 def _objects(files: DataFrame, file_key: list[str]) -> DataFrame:
     """Each object's entries, and its stream as ``steps`` and as a glyph map; null if damaged."""
     body, content = F.col("body"), F.col("content")
-    bodies = files.select(
-        F.struct(*file_key).alias("file"), F.when(~pdf.is_encrypted(body), body).alias("body")
-    )
+    readable = F.when(~pdf.is_encrypted(body), body).alias("body")
+    bodies = files.select(F.struct(*file_key).alias("file"), readable)
     schema = StructType([bodies.schema["file"], *StructType.fromDDL(_CHUNKS)])
     chunks = bodies.mapInArrow(chunk_rows, schema).withColumn("content", once(pdf.as_text(content)))
     read = F.struct(
@@ -218,14 +217,12 @@ def _page_steps(page: Column) -> Column:
         return F.when(is_call(one), inner).otherwise(F.array(one))
 
     def deepen(steps: Column, _: Column) -> Column:
-        return F.when(
-            F.exists(steps, is_call), F.flatten(F.transform(steps, put_in))
-        ).otherwise(steps)
+        deeper = F.flatten(F.transform(steps, put_in))
+        return F.when(F.exists(steps, is_call), deeper).otherwise(steps)
 
     entries, nothing = _object(page.number).entries, F.array().cast("array<long>")
-    streams = F.coalesce(
-        _pointers(pdf.value(entries, "Contents")), F.when(F.isnotnull(entries), nothing)
-    )
+    contents = _pointers(pdf.value(entries, "Contents"))
+    streams = F.coalesce(contents, F.when(F.isnotnull(entries), nothing))
     own = F.flatten(F.transform(streams, lambda stream: _object(stream).steps))
     return F.aggregate("drawings", called(own, nothing), deepen).step
 

@@ -88,14 +88,12 @@ def with_paths(targets: DataFrame, pages: DataFrame) -> DataFrame:
     known = pages.select(*PAGE_KEY, "from_page", F.array("url").alias("path"))
 
     def climbed(rows: DataFrame) -> DataFrame:
-        above = known.select(
-            "run_id", F.col("url").alias("from_page"), F.struct("from_page", "path").alias("above")
-        )
+        stretch = F.struct("from_page", "path").alias("above")
+        above = known.select("run_id", F.col("url").alias("from_page"), stretch)
         path = F.coalesce(F.concat("above.path", "path"), "path")
         joined = lookup_join(rows, above, SOURCE, "left")
-        return joined.withColumns(
-            {"from_page": F.col("above.from_page"), "path": path}
-        ).drop("above")
+        longer = joined.withColumns({"from_page": F.col("above.from_page"), "path": path})
+        return longer.drop("above")
 
     for _ in range((pages.agg(F.max("depth")).first()[0] or 0).bit_length()):
         known = stage(climbed(known).hint("rebalance"))
@@ -135,9 +133,8 @@ def _union(tables: list[DataFrame]) -> DataFrame:
 
 
 def _first_pdf_links(links: DataFrame, pages: DataFrame) -> DataFrame:
-    depths = pages.select(
-        "run_id", F.col("url").alias("from_page"), (F.col("depth") + 1).alias("depth")
-    )
+    one_deeper = (F.col("depth") + 1).alias("depth")
+    depths = pages.select("run_id", F.col("url").alias("from_page"), one_deeper)
     first = F.min(F.struct("depth", "from_page")).alias("first")
     found = lookup_join(links, depths, SOURCE).groupBy(*PAGE_KEY).agg(first)
     return found.select(*PAGE_KEY, "first.*")

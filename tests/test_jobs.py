@@ -8,7 +8,7 @@ from pathlib import Path
 import pyarrow.dataset as ds
 import pytest
 
-from doctriage.jobs import collect, crawl_state, score, shards
+from doctriage.jobs import crawl_state, score, shards
 from doctriage.operators import queues, reports
 from doctriage.operators.shards import parse
 from doctriage.plans import corpus, crawl, ingest, ranking, terms
