@@ -14,6 +14,9 @@ import pyarrow as pa
 from doctriage.llm import arrays
 from doctriage.llm.words import code_points, map_characters
 
+# Stands for all those characters after a context for which a pruned model has no room.
+PRUNED = "\0"
+
 _BLANK = ord(" ")
 
 # Below the lowest order, each of about this many letters is equally likely.
@@ -91,9 +94,10 @@ def fit_level(grams: np.ndarray, counts: np.ndarray) -> Level:
     discount = once / (once + 2 * twice)
     contexts, owners = np.unique(_hash_columns(grams.T[:-1], len(grams)), return_inverse=True)
     totals = np.bincount(owners, counts)
+    is_kept = grams[:, -1] != ord(PRUNED)
     return Level(
-        SortedTable(keys, (counts - discount) / totals[owners]),
-        SortedTable(contexts, discount * np.bincount(owners) / totals),
+        SortedTable(keys[is_kept], ((counts - discount) / totals[owners])[is_kept]),
+        SortedTable(contexts, np.bincount(owners, np.where(is_kept, discount, counts)) / totals),
     )
 
 

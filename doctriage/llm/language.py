@@ -71,8 +71,9 @@ def fit_language_model(
     """Learn from ``text`` and ``lang``. Rows that lack either, or any letter, teach nothing.
 
     The model is broadcast, so it holds at most ``max_ngrams`` n-grams: lower orders before higher
-    ones, and the frequent before the rare. About ``false_rejection_rate`` of the texts in a known
-    language will be rejected; a language with hardly a text in the trial rejects none.
+    ones, and the frequent before the rare. The counts of any others go to the next lower order.
+    About ``false_rejection_rate`` of the texts in a known language will be rejected; a language
+    with hardly a text in the trial rejects none.
     """
     if order < 2:
         raise ValueError("order must be at least 2")
@@ -81,10 +82,7 @@ def fit_language_model(
     rows = labelled.select(F.col("lang").cast("string"), valid_text(), in_trial.alias("in_trial"))
     rows = spread(rows.dropna())
     counts = stage(_kneser_ney_counts(rows, order))
-    if counts.count() > max_ngrams:
-        worth = [F.length("gram"), F.desc("outside_trial"), F.xxhash64("lang", "gram")]
-        counts = counts.orderBy(*worth).limit(max_ngrams)
-    counts = counts.toArrow()
+    counts = (_pruned(counts, max_ngrams) if counts.count() > max_ngrams else counts).toArrow()
     model = _assemble(counts, "all", order)
     if not model.languages:
         return model
@@ -134,6 +132,17 @@ def _kneser_ney_counts(rows: DataFrame, order: int) -> DataFrame:
     return highest.unionByName(lower)
 
 
+def _pruned(counts: DataFrame, max_ngrams: int) -> DataFrame:
+    """The most useful n-grams, and for each of their contexts the sum of all others."""
+    key = ["lang", "gram"]
+    worth = [F.length("gram"), F.desc("outside_trial"), F.xxhash64(*key)]
+    kept = stage(counts.orderBy(*worth).limit(max_ngrams))
+    lumped = F.concat(F.left("gram", F.length("gram") - 1), F.lit(kneser_ney.PRUNED))
+    others = counts.join(kept, key, "anti").withColumn("gram", lumped).groupBy(*key)
+    others = others.agg(*(F.sum(name).alias(name) for name in ("all", "outside_trial")))
+    return kept.unionByName(others.join(kept.withColumn("gram", lumped), key, "semi"))
+
+
 def _count_grams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def summed(tables: list[pa.Table]) -> list[pa.RecordBatch]:
         groups = pa.concat_tables(tables).group_by(["lang", "in_trial", "gram"], use_threads=False)

@@ -59,6 +59,8 @@ def test_odd_texts_and_an_unknown_language(spark):
     labelled += [("two", text.lower().translate(shifted)) for _, text in labelled]
     model = language.fit_language_model(spark.createDataFrame(labelled, LABELLED), max_ngrams=5000)
     assert sum(len(level.probabilities.keys) for one in model.models for level in one) == 5000
+    endings = np.array([[*map(ord, " ab"), last] for last in range(2**16)], np.uint32)
+    assert np.exp2(-kneser_ney.bits(model.models[0], endings)).sum() == pytest.approx(1)
 
     texts = [None, "", "12 ?!", prose(100_000, "long"), "Это совсем другой язык.", "squwt rusty"]
     frame = with_clashing_columns(
