@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -44,24 +45,7 @@ def read_pdfs(files: DataFrame) -> DataFrame:
     described = F.struct("position", "number", "entries", "steps", "codes", "letters")
     newest_first = F.sort_array(F.collect_list(described), asc=False).alias("objects")
     documents = _objects(files, file_key).groupBy("file").agg(newest_first)
-
-    def named(key: str, name: str) -> Column:
-        return F.filter("objects", lambda one: pdf.has_name(one.entries, key, name))
-
-    catalog = F.col("catalog")
-    fields = _pointers(pdf.value(_resolved(pdf.value(catalog, "AcroForm")), "Fields"))
-    page_tree = pdf.pointers(pdf.value(catalog, "Pages"))
-    # The helpers below read the earlier of these columns by name.
-    stages = {
-        "numbers": F.col("objects.number"),
-        "branches": F.filter("objects", lambda one: one.entries.contains("/Kids")).number,
-        "catalog": F.get(named("Type", "Catalog"), 0).entries,
-        "drawings": F.transform(named("Subtype", "Form"), _drawing),
-        "has_text_field": F.exists(_leaves(fields, "FT"), lambda field: field.inherited == "/Tx"),
-        "pages": F.transform(_leaves(page_tree, "Resources"), _page_steps),
-        "shown": F.transform("pages", _shown),
-    }
-    for name, column in stages.items():
+    for name, column in _document_columns().items():
         documents = documents.withColumn(name, once(column))
 
     pages = F.nullif(F.array_size("shown"), F.lit(0))
@@ -134,6 +118,27 @@ def _objects(files: DataFrame, file_key: list[str]) -> DataFrame:
     )
 
 
+@cache
+def _document_columns() -> dict[str, Column]:
+    """From a file's ``objects`` to what its pages show; each column reads earlier ones by name."""
+
+    def named(key: str, name: str) -> Column:
+        return F.filter("objects", lambda one: pdf.has_name(one.entries, key, name))
+
+    catalog = F.col("catalog")
+    fields = _pointers(pdf.value(_resolved(pdf.value(catalog, "AcroForm")), "Fields"))
+    page_tree = pdf.pointers(pdf.value(catalog, "Pages"))
+    return {
+        "numbers": F.col("objects.number"),
+        "branches": F.filter("objects", lambda one: one.entries.contains("/Kids")).number,
+        "catalog": F.get(named("Type", "Catalog"), 0).entries,
+        "drawings": F.transform(named("Subtype", "Form"), _drawing),
+        "has_text_field": F.exists(_leaves(fields, "FT"), lambda field: field.inherited == "/Tx"),
+        "pages": F.transform(_leaves(page_tree, "Resources"), _page_steps),
+        "shown": F.transform("pages", _shown),
+    }
+
+
 def _object(number: Column) -> Column:
     return pdf.look_up(F.col("numbers"), F.col("objects"), number)
 
