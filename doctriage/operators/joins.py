@@ -22,6 +22,7 @@ _SLICES_PER_PARTITION = 8
 PROBED_SHARE = 0.01
 
 _BYTES_PER_FIELD = 8
+_IDS_AND_TIMES = (T.LongType, T.TimestampType, T.TimestampNTZType)
 
 # A table's first rows tell how many more must be read to reach a size limit.
 _FIRST_ROWS_MEASURED = 20_000
@@ -48,9 +49,8 @@ def lookup_join(
     """
     keys = list(keys)
     if fits_in(table, broadcast_limit(table.sparkSession)):
-        return facts.join(
-            F.broadcast(table.dropDuplicates(keys) if has_copies else table), keys, how
-        )
+        single = table.dropDuplicates(keys) if has_copies else table
+        return facts.join(F.broadcast(single), keys, how)
     hot_keys = _hot_keys(facts if keys_like is None else keys_like, keys)
     facts, table = _salted(facts, table, keys, hot_keys)
     if has_copies:
@@ -125,11 +125,13 @@ def _salted(
         sliced = hashed.join(F.broadcast(hot_keys), "_key", "left")
         return sliced.withColumn("_salt", salt).drop("_key", "_slices")
 
-    # Salting by input partition also splits exact copies, and a retried task salts as before.
-    # Null keys match nothing, so they may go anywhere.
-    origin, slices = F.spark_partition_id(), F.coalesce("_slices", F.lit(1))
+    # Ids and times split a hot key's rows within an input partition, and the partition's number
+    # splits exact copies. A retried task salts as before. Null keys match nothing and go anywhere.
+    cheap = [f"`{one.name}`" for one in facts.schema if isinstance(one.dataType, _IDS_AND_TIMES)]
+    draw = F.spark_partition_id() + F.hash(F.lit(0), *cheap).cast("long")
+    slices = F.coalesce("_slices", F.lit(1)).cast("long")
     has_null = reduce(operator.or_, (F.col(key).isNull() for key in keys))
-    salted = with_salt(facts, F.when(has_null, origin).otherwise(origin % slices))
+    salted = with_salt(facts, F.when(has_null, draw).otherwise(F.pmod(draw, slices)))
 
     # Equal keys hash alike only if they have the same type.
     types = facts.select(*keys).schema.toNullable()

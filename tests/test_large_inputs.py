@@ -51,7 +51,8 @@ def test_salted_join_on_a_stored_struct_with_copies(spark, skewed, no_broadcasts
 def test_salted_join_is_balanced(spark, skewed, no_broadcasts):
     table = spark.range(1000).select(F.col("id").alias("key"), F.col("id").alias("value"))
     assert largest_partition_share(skewed.join(table, "key", "left")) > 1 / 3
-    assert largest_partition_share(joins.lookup_join(skewed, table, ["key"], "left")) < 1 / 4
+    for facts in (skewed, skewed.select("key"), stage(skewed.coalesce(1))):
+        assert largest_partition_share(joins.lookup_join(facts, table, ["key"], "left")) < 1 / 4
 
 
 def test_size_is_measured_in_memory_not_on_disk(spark):
