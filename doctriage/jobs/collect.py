@@ -29,6 +29,7 @@ from doctriage.model import FormModel
 from doctriage.operators import anchors, links, queues, reach, reports
 from doctriage.operators.downloads import with_last_download
 from doctriage.operators.extracts import with_last_attempt
+from doctriage.operators.joins import lookup_join
 from doctriage.operators.shards import with_shard_name
 from doctriage.operators.walk import walk
 from doctriage.sources.schemas import CORPUS
@@ -71,7 +72,7 @@ def find_form_pages(
     """Collect from downloads, unify the shards into a ``corpus`` and store its ``scores``.
 
     The ranked PDFs and the pages that offer forms are published as the CSV reports ``results`` and
-    ``pages_with_forms``. Returns those pages.
+    ``pages_with_forms``. Returns every scored PDF with the number of ``forms_on_page``.
     """
     spark = runs.sparkSession
     steps = Steps(spark, output, "form_pages", [runs, fetches, downloads, model.digest()])
@@ -87,7 +88,8 @@ def find_form_pages(
         spark, [partial(steps.table(name).store_csv, rows) for name, rows in lists.items()]
     )
     steps.finish()
-    return pages
+    counts = pages.select("from_page", F.col("n_forms").alias("forms_on_page"))
+    return lookup_join(scores, counts, ["from_page"], "left").fillna(0, ["forms_on_page"])
 
 
 def _collect(

@@ -13,7 +13,7 @@ from doctriage.operators import queues, reports
 from doctriage.operators.shards import parse
 from doctriage.plans import corpus, crawl, ingest, ranking, terms
 from doctriage.sources import files
-from doctriage.sources.folder import DataFolder
+from doctriage.sources.folder import TABLES, DataFolder
 from doctriage.sources.inputs import read_corpus, read_stored
 from doctriage.sources.schemas import EXTRACTED_COLUMNS
 from doctriage.sources.tables import Table, Versions
@@ -99,20 +99,27 @@ def test_collector_reads_the_latest_downloads(spark, small_folder, output):
 def test_a_crawl_goes_on_from_its_saved_walk_to_the_pages_with_forms(
     spark, small_folder, tmp_path, output, stopping_at
 ):
+    # A higher intercept makes forms of some of these few PDFs.
+    tables = {name: rows.read(small_folder, name) for name in TABLES}
+    tables["saved_models"] = [{**model, "intercept": 0.5} for model in tables["saved_models"]]
+    tables["pdf_corpus"] = [
+        {"pdf_url": row[1], "from_page": row[2], "text": row[4]}
+        for row in read_by_hand(small_folder)
+    ]
+    folder = rows.write_folder(tmp_path / "data", tables)
     with stopping_at("level2"):
-        ranking.crawl_to_form_pages(spark, small_folder, output)
-    pages = ranking.crawl_to_form_pages(spark, small_folder, output)
+        ranking.crawl_to_form_pages(spark, folder, output)
+    scored = ranking.crawl_to_form_pages(spark, folder, output)
     assert list(Table(spark, f"{output}/walk/level1").versions()) == [1]
 
-    tables = {name: rows.read(small_folder, name) for name in ("stop_words", "saved_models")}
-    found = read_by_hand(small_folder)
-    tables["pdf_corpus"] = [
-        {"pdf_url": row[1], "from_page": row[2], "text": row[4]} for row in found
-    ]
-    assert_matches_statement(
-        pages, "pages_with_forms", rows.write_folder(tmp_path / "read", tables)
-    )
-    assert len(rows.read_report(f"{output}/pages_with_forms")) == pages.count()
+    columns = ["from_page", "pdf_url", "prob"]
+    expected = rows.run_sql(folder, STATEMENTS["score_corpus"]).select(columns)
+    rows.assert_same_rows(scored.select(columns), expected)
+    pages = read_stored(spark, f"{output}/form_pages")
+    assert_matches_statement(pages, "pages_with_forms", folder)
+    offering = scored.select("from_page", "forms_on_page").filter("forms_on_page > 0").distinct()
+    rows.assert_same_rows(offering, pages.select("from_page", "n_forms"))
+    assert len(rows.read_report(f"{output}/pages_with_forms")) == pages.count() > 0
 
 
 def test_conversion_retires_its_copy_last(spark, awkward_folder, tmp_path, stopping_at):
