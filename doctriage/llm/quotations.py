@@ -3,7 +3,11 @@
 Lines that start with ``>`` quote an earlier message, with one more mark for each further level.
 Mail programs wrap and trim what they quote, so the passages that are compared are sentences, in
 lower case and reduced to their letters and digits. A quoted passage is joined by its hash to the
-latest earlier message of the thread that wrote it. Everything here is a Spark SQL expression.
+latest earlier message of the thread that wrote it. Most replies quote a message in full, which one
+hash over all its sentences finds; only the others are traced sentence by sentence.
+
+Messages are parsed before they are grouped, so quotations cross the joins only as hashes.
+Everything here is a Spark SQL expression.
 """
 
 from __future__ import annotations
@@ -23,6 +27,8 @@ MESSAGES_PER_PART = 256
 CHAT_TEMPLATE = "<|im_start|>%s\n%s<|im_end|>\n"
 DEFAULT_ROLE = "user"
 
+_HEADERS = ("message_id", "thread_id", "sent", "role")
+
 _MARKS = r"[ \t]*+>[> \t]*+"
 _ATTRIBUTION = rf"(?md)^[^\n]*+(?<=wrote:|writes:|schrieb:|écrit :|escribió:)\n++(?={_MARKS})"
 _QUOTED_LINE = rf"(?md)^{_MARKS}.*+\n?"
@@ -54,26 +60,27 @@ def link_replies(messages: DataFrame) -> DataFrame:
     ``messages`` has ``message_id``, ``thread_id``, ``sent`` (anything that sorts), ``role`` and
     ``text``; other columns are ignored. The result has these, with ``text`` free of quotes, and
 
-    * ``reply_to``: the message that wrote most of its least nested quotations that can be traced,
-      the later one in a tie. So a reply whose parent is lost links to its grandparent.
+    * ``reply_to``: the latest earlier message that its least nested quotations repeat in full.
+      Failing that, the one that wrote most of its least nested quotations that can be traced, the
+      later one in a tie. So a reply whose parent is lost links to its grandparent.
     * ``conversation_id``: the message at the top of that chain, and ``depth``: its length.
     * ``position``: the rank in the conversation from 1, by depth, time and id.
 
     Messages with equal times follow each other by id, and a null time is the earliest. Null is a
     thread like any other, and a null text is empty. Rows without an id are left out. Of rows that
-    share an id, only the first by thread, time, role and text counts.
+    share an id, only the first by thread, time, role and the hash of its text counts.
     """
-    rows = messages.filter(F.isnotnull("message_id")).groupBy("message_id")
-    rows = rows.agg(F.min(F.struct("thread_id", "sent", "role", "text")).alias("message"))
-    rows = spread(rows.select("message_id", "message.*"))
+    rows = spread(messages.filter(F.isnotnull("message_id")).select(*_HEADERS, "text"))
     quoted = F.transform(quotations(F.col("text")), lambda one: _passages(one.text, one.level))
-    rows = rows.withColumns({"quoted": F.flatten(quoted), "text": own_text(F.col("text"))})
+    rows = rows.withColumns(
+        {"digest": F.xxhash64("text"), "quoted": F.flatten(quoted), "text": own_text(F.col("text"))}
+    )
     parsed = stage(rows.withColumn("written", _passages(F.col("text"), F.lit(0)).passage))
 
-    links = parsed.select("message_id", "sent").join(_parents(parsed), "message_id", "left")
+    links = _parents(stage(_one_per_id(parsed, "quoted", "written")))
     order = ["depth", "sent", "message_id"]
     placed = numbered(_rooted(links), "position", order, ["conversation_id"])
-    return parsed.drop("quoted", "written").join(placed.drop("sent"), "message_id")
+    return _one_per_id(parsed, "text").join(placed.drop("sent"), "message_id")
 
 
 def format_conversations(
@@ -110,11 +117,49 @@ def _passages(text: Column, level: Column) -> Column:
     return F.transform(F.array_remove(F.array_distinct(sentences), ""), hashed)
 
 
-def _parents(parsed: DataFrame) -> DataFrame:
-    """``message_id`` and ``reply_to`` for the messages of which a quotation can be traced."""
-    moment = F.struct("sent", "message_id").alias("moment")
-    written = parsed.select(moment, F.explode("written").alias("passage"))
-    quoted = parsed.select(moment, F.inline("quoted"))
+def _one_per_id(parsed: DataFrame, *columns: str) -> DataFrame:
+    """The headers and some ``columns`` of each message, from the same row whichever are named."""
+    first = F.min(F.struct(*_HEADERS[1:], "digest", *columns)).alias("first")
+    return parsed.groupBy("message_id").agg(first).select("message_id", "first.*").drop("digest")
+
+
+def _moment() -> Column:
+    return F.struct("sent", "message_id").alias("moment")
+
+
+def _parents(messages: DataFrame) -> DataFrame:
+    """``message_id``, ``sent`` and ``reply_to`` of every message."""
+    in_full = stage(_quoted_in_full(messages))
+    untraced = in_full.filter(F.col("quotes") & F.isnull("reply_to")).select("message_id")
+    trimmed = lookup_join(messages, untraced, ["message_id"], "semi")
+    in_part = _quoted_in_part(trimmed, messages).withColumnRenamed("reply_to", "most_quoted")
+    reply_to = F.coalesce("reply_to", "most_quoted").alias("reply_to")
+    return in_full.join(in_part, "message_id", "left").select("message_id", "sent", reply_to)
+
+
+def _quoted_in_full(messages: DataFrame) -> DataFrame:
+    """Per message, whether it ``quotes`` at all, and as ``reply_to`` the one it quotes in full."""
+
+    def as_one(passages: Column) -> Column:
+        whole = F.xxhash64(F.array_distinct(passages))
+        return F.when(F.size(passages) > 0, whole).alias("passage")
+
+    least_nested = F.filter("quoted", lambda one: one.level == F.col("least")).passage
+    quoted = messages.withColumn("least", F.array_min("quoted.level"))
+    quoted = quoted.select(_moment(), as_one(least_nested))
+    written = messages.select(_moment(), as_one(F.col("written")))
+    return latest_earlier(quoted, written, "passage", "moment", "original").select(
+        "moment.*",
+        F.isnotnull("passage").alias("quotes"),
+        F.col("original.moment.message_id").alias("reply_to"),
+    )
+
+
+def _quoted_in_part(replies: DataFrame, messages: DataFrame) -> DataFrame:
+    """``message_id`` and ``reply_to`` for the replies of which a sentence can be traced."""
+    quoted = stage(replies.select(_moment(), F.inline("quoted")))
+    written = messages.select(_moment(), F.explode("written").alias("passage"))
+    written = lookup_join(written, quoted.select("passage"), ["passage"], "semi", has_copies=True)
     traced = latest_earlier(quoted, written, "passage", "moment", "original")
     by_original = traced.dropna(subset="original").groupBy("moment.message_id", "level", "original")
     shares = by_original.agg(F.sum("length").alias("length"))

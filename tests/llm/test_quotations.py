@@ -76,6 +76,34 @@ def test_long_conversations_go_on_in_further_parts(linked):
     assert parts.collect()[1].text == "user: Thanks, 2 > 1.\nuser: Really?\n"
 
 
+def test_a_full_quotation_outweighs_a_later_echo_and_a_trimmed_one_does_not(spark):
+    messages = [
+        (1, "a", 1, "user", "The meeting is moved to the town hall. Agreed?"),
+        (2, "a", 2, "user", "The meeting is moved to the town hall. So I hear."),
+        (3, "a", 3, "user", "> The meeting is moved\n> to the town hall.\nFine.\n> Agreed?\nYes."),
+        (4, "a", 4, "user", "> The meeting is moved to the town hall.\nWhy?"),
+    ]
+    linked = link_replies(spark.createDataFrame(messages, SCHEMA))
+    expected = [(1, None), (2, None), (3, 1), (4, 2)]
+    rows.assert_same_rows(linked.select("message_id", "reply_to"), expected)
+
+
+def test_text_and_link_of_a_repeated_id_come_from_one_row(spark, set_option):
+    set_option("spark.sql.autoBroadcastJoinThreshold", "-1")
+    messages = [
+        (1, "a", 1, "user", "Tea? It is fresh."),
+        (2, "a", 2, "user", "Coffee? It is strong."),
+        *(
+            (number, "a", 3, "user", f"> {drink}?\n{drink} for {number}.")
+            for number in range(3, 13)
+            for drink in ("Tea", "Coffee")
+        ),
+    ]
+    replies = link_replies(spark.createDataFrame(messages, SCHEMA)).filter("depth = 1").collect()
+    assert sorted(row.message_id for row in replies) == list(range(3, 13))
+    assert {(row.reply_to, row.text.split()[0]) for row in replies} == {(1, "Tea"), (2, "Coffee")}
+
+
 def test_an_empty_table(spark):
     assert format_conversations(link_replies(spark.createDataFrame([], SCHEMA))).collect() == []
 
