@@ -170,18 +170,20 @@ def _quoted_in_part(replies: DataFrame, messages: DataFrame) -> DataFrame:
 def _rooted(links: DataFrame) -> DataFrame:
     """Add ``conversation_id`` and ``depth`` by pointer jumping, in log(depth) passes.
 
-    A message that has reached its root leaves the loop's join, and only the others are dealt anew.
+    A message that has reached its root is set aside, and stays in the join only while another one
+    points to it. So the late passes, which a few deep threads need, touch nothing but those.
     """
-    is_root = F.isnull("reply_to")
+    is_root, step = F.isnull("reply_to"), F.col("step")
     start = {"above": F.coalesce("reply_to", "message_id"), "depth": (~is_root).cast("long")}
+    as_step = F.col("message_id").alias("above"), F.struct("above", "depth", "done").alias("step")
     rows = stage(links.withColumns({**start, "done": is_root}))
+    steps, finished = rows.select(*as_step), rows.filter("done")
     while not (climbing := rows.filter(~F.col("done"))).isEmpty():
-        steps = rows.select(
-            F.col("message_id").alias("above"), F.struct("above", "depth", "done").alias("step")
-        )
-        step = F.col("step")
-        climbed = lookup_join(climbing, steps, ["above"]).withColumns(
+        joined = stage(lookup_join(climbing, steps, ["above"]))
+        rows = joined.withColumns(
             {"above": step.above, "depth": F.col("depth") + step.depth, "done": step.done}
-        )
-        rows = stage(rows.filter("done").unionByName(climbed.drop("step")).hint("rebalance"))
-    return rows.drop("done").withColumnRenamed("above", "conversation_id")
+        ).drop("step")
+        pointed_to = joined.filter(step.done).select("above", "step").distinct()
+        steps = rows.select(*as_step).union(pointed_to)
+        finished = finished.unionByName(rows.filter("done"))
+    return finished.drop("done").withColumnRenamed("above", "conversation_id")

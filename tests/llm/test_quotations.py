@@ -104,6 +104,18 @@ def test_text_and_link_of_a_repeated_id_come_from_one_row(spark, set_option):
     assert {(row.reply_to, row.text.split()[0]) for row in replies} == {(1, "Tea"), (2, "Coffee")}
 
 
+def test_deep_and_branching_threads_reach_their_roots(spark):
+    draw, messages, expected = random.Random(0), [], []
+    for number in range(400):
+        parent = None if number % 150 == 0 else max(number - draw.choice([1, 1, 1, 2, 5]), 0)
+        root, depth = (number, -1) if parent is None else expected[parent][2:]
+        messages.append((number, "a", number, "user", f"> Note {parent}.\nNote {number}."))
+        expected.append((number, parent, root, depth + 1))
+    linked = link_replies(spark.createDataFrame(messages, SCHEMA))
+    found = linked.select("message_id", "reply_to", "conversation_id", "depth")
+    rows.assert_same_rows(found, expected)
+
+
 def test_an_empty_table(spark):
     assert format_conversations(link_replies(spark.createDataFrame([], SCHEMA))).collect() == []
 
