@@ -33,7 +33,8 @@ _MARKS = r"[ \t]*+>[> \t]*+"
 _ATTRIBUTION = rf"(?md)^[^\n]*+(?<=wrote:|writes:|schrieb:|écrit :|escribió:)\n++(?={_MARKS})"
 _QUOTED_LINE = rf"(?md)^{_MARKS}.*+\n?"
 _SAME_LEVEL = rf"(?md)^({_MARKS})(.++(?:\n\1(?![> \t]).++)*+)"
-_PASSAGE_END = r"(?<=[.!?。])\s++|\n[ \t]*+\n"
+# The end of a sentence or a blank line. One leading class lets most characters fail at once.
+_PASSAGE_END = r"[.!?。\n](?:(?<!\n)\s++|(?<=\n)[ \t]*+\n)"
 
 
 def own_text(text: Column) -> Column:
@@ -113,7 +114,9 @@ def _passages(text: Column, level: Column) -> Column:
         return F.struct(passage, level.alias("level"), F.octet_length(sentence).alias("length"))
 
     marked = F.regexp_replace(F.lower(text), _PASSAGE_END, "\0")
-    sentences = F.split(F.regexp_replace(marked, r"[^\pL\pN\x00]++", ""), "\0")
+    # Spaces are most of what must go, and a plain replacement is far cheaper than a match.
+    unspaced = F.replace(marked, F.lit(" "))
+    sentences = F.split(F.regexp_replace(unspaced, r"[^\pL\pN\x00]++", ""), "\0")
     return F.transform(F.array_remove(F.array_distinct(sentences), ""), hashed)
 
 
