@@ -7,12 +7,14 @@ find it. The first block that does verifies it on the whole vectors, so each lin
 
 Each range join lays a grid over its block, with more axes the larger the label is, and lets
 neighbouring cells meet. A crowded cell is cut into tiles of bounded size, and copies of a vector
-enter once. A meeting returns link counts and a spanning forest rather than pairs.
+enter once. Grids without any axis are the same for all blocks, which then share one meeting. A
+meeting sweeps along the block and returns link counts and a spanning forest rather than pairs.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -29,7 +31,10 @@ from doctriage.sources.scratch import stage
 
 MIN_COSINE = 0.93
 BLOCK_WIDTH = 8
-VECTORS_PER_TILE = 2048
+
+# A vector travels to every meeting of its tile, so tiles are as large as a task comfortably holds.
+VECTORS_PER_TILE = 16_384
+COORDINATES_PER_TILE = 1 << 21
 
 # Each further axis of the grid divides the fullest cell by about this much.
 _SPLIT_PER_AXIS = 3.0
@@ -66,14 +71,16 @@ def near_duplicate_vectors(
     found = stage(meetings.applyInArrow(lambda tiles: join.link(tiles), f"{EDGES}, links long"))
     roots = connected_components(found.filter(F.col("root") < F.col("node")).drop("links"))
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
-    described = vectors.join(degrees, "node", "left").join(roots, "node", "left")
+    described = vectors.select("node", "copies", _digest())
+    described = described.join(degrees, "node", "left").join(roots, "node", "left")
     described = described.select(
-        "content",
+        "digest",
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("root", "node").alias("root"),
     )
     component_id = F.coalesce("root", "vec_id")
-    return lookup_join(rows, stage(described), ["content"], "left").select(
+    named = rows.select("vec_id", _digest())
+    return lookup_join(named, stage(described), ["digest"], "left").select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component_id.alias("component_id"),
@@ -81,6 +88,12 @@ def near_duplicate_vectors(
     )
 
 
+def _digest() -> Column:
+    """128 bits that stand for ``content`` in joins, so that the vector need not travel."""
+    halves = (F.xxhash64(F.lit(half), "content").alias(half) for half in ("high", "low"))
+    return F.when(F.isnotnull("content"), F.struct(*halves)).alias("digest")
+
+
 def _is_comparable() -> Column:
     is_finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
     has_length = F.exists("embedding", lambda value: value != 0)
@@ -90,19 +103,21 @@ def _is_comparable() -> Column:
 def _meetings(vectors: DataFrame, join: _SubspaceJoin) -> GroupedData:
     """Tiles of vectors, grouped so that each group is one tile or two that must be compared."""
     vectors = vectors.withColumn("space", F.struct("label", F.size("embedding").alias("width")))
-    axes = F.ceil(F.log(_SPLIT_PER_AXIS, F.count("*") / VECTORS_PER_TILE))
+    by_width = F.ceil(COORDINATES_PER_TILE / F.col("space.width"))
+    tiles_needed = F.count("*") / F.least(F.lit(VECTORS_PER_TILE), by_width)
+    axes = F.ceil(F.log(_SPLIT_PER_AXIS, tiles_needed))
     grids = vectors.groupBy("space").agg(F.greatest(axes, F.lit(0)).cast("int").alias("axes"))
     grid_cells = F.arrow_udf(join.grid_cells, "array<array<int>>")
+    most_grids = F.when(F.col("axes") == 0, 1).otherwise(F.col("space.width"))
     placed = lookup_join(vectors, stage(grids), ["space"]).select(
         "space",
         "axes",
         F.struct("node", "copies", "embedding").alias("member"),
-        F.posexplode_outer(grid_cells("embedding")).alias("block", "cell"),
+        F.posexplode_outer(F.slice(grid_cells("embedding"), 1, most_grids)).alias("block", "cell"),
     )
     placed = placed.withColumn("cell", F.slice("cell", 1, F.col("axes")))
     place = ["space", "block", "cell"]
-    pieces = F.ceil(F.count("*") / VECTORS_PER_TILE).alias("pieces")
-    cells = stage(placed.groupBy(*place).agg(pieces))
+    cells = stage(placed.groupBy(*place).agg(F.ceil(tiles_needed).alias("pieces")))
 
     tile = F.struct(*place, "piece").alias("tile")
     members = lookup_join(placed, cells, place)
@@ -117,7 +132,8 @@ def _meetings(vectors: DataFrame, join: _SubspaceJoin) -> GroupedData:
     seats = pairs.withColumn("tile", F.explode(F.array_distinct(F.array("home", "guest"))))
     seated = seats.join(tiles.hint("merge"), "tile")
     meeting = F.to_json(F.struct("home", "guest")).alias("meeting")
-    return seated.select(meeting, "tile.block", "members").groupBy("meeting")
+    block = F.when(F.size("tile.cell") > 0, F.col("tile.block")).alias("block")
+    return seated.select(meeting, block, "members").groupBy("meeting")
 
 
 def _neighbours(cell: Column) -> Column:
@@ -132,6 +148,10 @@ def _neighbours(cell: Column) -> Column:
     return F.aggregate(cell, F.array(F.array()).cast("array<array<int>>"), extend)
 
 
+# Some rows, some columns, and a matrix that marks pairs of them.
+_Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+
 class _Tile(NamedTuple):
     nodes: np.ndarray
     copies: np.ndarray
@@ -165,47 +185,70 @@ class _SubspaceJoin:
         return arrays.lists(np.searchsorted(block_starts, starts), cells)
 
     def link(self, meeting: pa.Table) -> pa.Table:
-        """The linked nodes of one or two tiles, with their ``links`` and their ``root``."""
-        block = meeting["block"][0].as_py()
+        """The linked nodes of one or two tiles, with their ``links`` and their ``root``.
+
+        A meeting serves its ``block``, or all blocks if that is null.
+        """
         tiles = [self._tile(members.values) for members in meeting["members"]]
         everyone = _Tile(*map(np.concatenate, zip(*tiles)))
-        home_size, size = len(tiles[0].nodes), len(everyone.nodes)
-        links, edges = np.zeros(size, np.int64), np.empty((2, 0), np.int64)
+        home_size, (size, width) = len(tiles[0].nodes), everyone.rotated.shape
+        served = meeting["block"][0].as_py()
+        links, groups = np.zeros(size, np.int64), np.arange(size)
+        for block in range(math.ceil(width / self.block_width)) if served is None else [served]:
+            for candidates in self._range_join(everyone, home_size, block):
+                rows, columns, marks = self._verified(everyone, *candidates, block)
+                links[rows] += marks @ everyone.copies[columns]
+                links[columns] += everyone.copies[rows] @ marks
+                groups = _merged(groups, rows, columns, marks)
+        roots = np.full(size, np.iinfo(np.int64).max)
+        np.minimum.at(roots, groups, everyone.nodes)
+        found = pa.table({"node": everyone.nodes, "root": roots[groups], "links": links})
+        return found.filter(links > 0)
+
+    def _range_join(self, tile: _Tile, home_size: int, block: int) -> Iterator[_Pairs]:
+        """Each pair of a home vector and a guest that keeps the block's budget, a few rows at once.
+
+        Without guests, the home vectors meet each other. Both sides are sorted along the block's
+        last axis, which the grid uses least, and rows see only the stretch within their radius.
+        """
+        points = self._block(tile, block)
+        axis, radius = points[:, -1], self._radius(points.shape[1], tile.rotated.shape[1])
+        home, alone = np.argsort(axis[:home_size]), home_size == len(axis)
+        guests = home if alone else home_size + np.argsort(axis[home_size:])
+        along = axis[guests]
         for start in range(0, home_size, _ROWS_AT_ONCE):
-            rows = np.arange(start, min(start + _ROWS_AT_ONCE, home_size))
-            columns = np.arange(start if len(tiles) == 1 else home_size, size)
-            left, right = self._verified_pairs(everyone, rows, columns, block)
-            np.add.at(links, left, everyone.copies[right])
-            np.add.at(links, right, everyone.copies[left])
-            edges = star_edges(np.hstack([edges, [everyone.nodes[left], everyone.nodes[right]]]))
-        nodes = everyone.nodes[links > 0]
-        edge = arrays.index_in(nodes, edges[0])
-        roots = np.where(edge >= 0, np.append(edges[1], 0)[edge], nodes)
-        return pa.table({"node": nodes, "root": roots, "links": links[links > 0]})
-
-    def _verified_pairs(
-        self, tile: _Tile, rows: np.ndarray, columns: np.ndarray, block: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The links between ``rows`` and later ``columns`` that no earlier block finds."""
-
-        def narrowed(marks: np.ndarray) -> tuple[np.ndarray, ...]:
+            rows = home[start : start + _ROWS_AT_ONCE]
+            first = start if alone else np.searchsorted(along, axis[rows[0]] - radius)
+            columns = guests[first : np.searchsorted(along, axis[rows[-1]] + radius, "right")]
+            marks = self._in_budget(tile, rows, columns, block)
+            if alone:
+                marks[:, : len(rows)] &= ~np.tri(len(rows), dtype=bool)
+            yield rows, columns, marks
+
+    def _verified(
+        self, tile: _Tile, rows: np.ndarray, columns: np.ndarray, marks: np.ndarray, block: int
+    ) -> _Pairs:
+        """Those candidates of a block that are links and that no earlier block finds."""
+
+        def narrowed(marks: np.ndarray) -> _Pairs:
             some_rows, some_columns = marks.any(axis=1), marks.any(axis=0)
             return rows[some_rows], columns[some_columns], marks[some_rows][:, some_columns]
 
-        rows, columns, marks = narrowed(self._in_budget(tile, rows, columns, block))
+        rows, columns, marks = narrowed(marks)
         products = tile.vectors[rows] @ tile.vectors[columns].T
         cosines = products / np.outer(tile.norms[rows], tile.norms[columns])
-        marks &= (cosines >= self.min_cosine) & (rows[:, None] < columns)
-        rows, columns, marks = narrowed(marks)
+        rows, columns, marks = narrowed(marks & (cosines >= self.min_cosine))
         for earlier in range(block):
             rows, columns, marks = narrowed(marks & ~self._in_budget(tile, rows, columns, earlier))
-        left, right = np.nonzero(marks)
-        return rows[left], columns[right]
+        return rows, columns, marks
+
+    def _block(self, tile: _Tile, block: int) -> np.ndarray:
+        return tile.rotated[:, block * self.block_width : (block + 1) * self.block_width]
 
     def _in_budget(
         self, tile: _Tile, rows: np.ndarray, columns: np.ndarray, block: int
     ) -> np.ndarray:
-        points = tile.rotated[:, block * self.block_width : (block + 1) * self.block_width]
+        points = self._block(tile, block)
         radius = self._radius(points.shape[1], tile.rotated.shape[1])
         left, right = points[rows], points[columns]
         # Two more coordinates fold both squared lengths into a single matrix product.
@@ -232,6 +275,24 @@ class _SubspaceJoin:
         return np.rint(units @ self.rotations[width] / _RESOLUTION)
 
 
+def _merged(
+    groups: np.ndarray, rows: np.ndarray, columns: np.ndarray, marks: np.ndarray
+) -> np.ndarray:
+    """Each vector's group once the marked pairs are joined.
+
+    A pass follows one link per vector and at least halves the groups that still have to merge, so
+    the pairs of a dense group are never listed.
+    """
+    while (apart := marks & (groups[rows][:, None] != groups[columns])).any():
+        across = np.stack([rows, columns[apart.argmax(axis=1)]])[:, apart.any(axis=1)]
+        down = np.stack([columns, rows[apart.argmax(axis=0)]])[:, apart.any(axis=0)]
+        moved, targets = star_edges(groups[np.hstack([across, down])])
+        renamed = np.arange(len(groups))
+        renamed[moved] = targets
+        groups = renamed[groups]
+    return groups
+
+
 def _scaled(embeddings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Equally long vectors and their norms, scaled by powers of two so that no square overflows."""
     vectors = arrays.flat(embeddings).astype(np.float64).reshape(len(embeddings), -1)

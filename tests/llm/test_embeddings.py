@@ -54,6 +54,21 @@ def test_clusters_around_the_threshold_and_odd_rows(spark, monkeypatch, tile):
     rows.assert_same_rows(embeddings.near_duplicate_vectors(frame), by_brute_force(table))
 
 
+@pytest.mark.parametrize("tile", [2048, 300])
+def test_a_dense_group_and_a_long_chain_without_broadcasts(spark, monkeypatch, set_option, tile):
+    monkeypatch.setattr(embeddings, "COORDINATES_PER_TILE", 12 * tile)
+    set_option("spark.sql.autoBroadcastJoinThreshold", "-1")
+    draw = np.random.default_rng(tile)
+    dense = draw.normal(size=12) + draw.normal(size=(450, 12)) * 0.1
+    chain = [draw.normal(size=12)]
+    for step in draw.normal(size=(400, 12)):
+        chain.append(chain[-1] / np.linalg.norm(chain[-1]) + 0.08 * step)
+    vectors = draw.permutation(np.vstack([dense, dense[:20], chain]))
+    table = [(key, vector.tolist(), 0) for key, vector in enumerate(vectors)]
+    found = embeddings.near_duplicate_vectors(spark.createDataFrame(table, SCHEMA))
+    rows.assert_same_rows(found, by_brute_force(table))
+
+
 def test_nothing_to_compare(spark):
     without_ids = spark.createDataFrame([(None, [1.0], 1)] * 2, SCHEMA)
     assert rows.tuples(embeddings.near_duplicate_vectors(without_ids)) == [
