@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial, reduce
 
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -82,9 +83,15 @@ def in_training_split() -> Column:
 
 def fit(data: TrainingSet, settings: Settings = DEFAULTS) -> FormModel | None:
     """Logistic regression on TF-IDF features; ``None`` if there is nothing to train on."""
-    fitted = _fit_regression(data, settings)
-    if fitted is None:
+    return _fit_examples(_examples(data), data, settings)
+
+
+def _fit_examples(
+    examples: DataFrame | None, data: TrainingSet, settings: Settings
+) -> FormModel | None:
+    if examples is None:
         return None
+    fitted = _fit_regression(examples, settings)
     return FormModel(
         intercept=fitted.intercept,
         coefficients=fitted.coefficients.toArray(),
@@ -101,20 +108,26 @@ def fit_spark_ml(
 
     It reads a ``text`` column without nulls, in any language that Spark has, without this package.
     """
-    data = TrainingSet.from_documents(documents.select("label", "text"), stop_words)
-    fitted = _fit_regression(data, settings)
-    if fitted is None:
+    counted = checkpoint(features.term_counts(documents.select("label", "text"), stop_words))
+    if counted.isEmpty():
         return None
-    return PipelineModel([*features.spark_ml_stages(data.rows, data.stop_words), fitted])
+    *stages, idf = features.spark_ml_stages(counted, stop_words)
+    frequencies = DocumentFrequencies(idf.numDocs, np.array(idf.docFreq))
+    examples = _examples(TrainingSet(counted, tuple(stop_words), frequencies))
+    return PipelineModel([*stages, idf, _fit_regression(examples, settings)])
 
 
-def _fit_regression(data: TrainingSet, settings: Settings) -> LogisticRegressionModel | None:
+def _examples(data: TrainingSet) -> DataFrame | None:
+    """The ``label`` and TF-IDF ``features`` that a fit reads; ``None`` if there are no rows."""
     if data.rows.isEmpty():
         return None
-    _log.info("fitting a model with %s", settings)
     tasks = data.frequencies.documents // _MIN_ROWS_PER_TASK + 1
     rows = features.scaled(data.rows, data.frequencies.idf, "features")
-    rows = rows.select("label", "features").coalesce(tasks)
+    return rows.select("label", "features").coalesce(tasks)
+
+
+def _fit_regression(rows: DataFrame, settings: Settings) -> LogisticRegressionModel:
+    _log.info("fitting a model with %s", settings)
     regression = LogisticRegression(
         family="binomial",
         regParam=settings.reg_param,
@@ -122,7 +135,7 @@ def _fit_regression(data: TrainingSet, settings: Settings) -> LogisticRegression
         maxIter=settings.max_iter,
     )
     if settings.balanced:
-        rows = rows.withColumn("weight", _class_weight(data.rows))
+        rows = rows.withColumn("weight", _class_weight(rows))
         regression.setWeightCol("weight")
     return regression.fit(rows)
 
@@ -174,12 +187,7 @@ def held_out_scores(
     data: TrainingSet, reg_params: Sequence[float] = (DEFAULTS.reg_param,), folds: int = FOLDS
 ) -> DataFrame:
     """Per document and ``reg_param``, the ``prob`` from a model that never saw its ``fold``."""
-    pairs = [(fold, reg_param) for fold in range(folds) for reg_param in reg_params]
-    fits = [
-        partial(fit, data.where(F.col("fold") != fold), Settings(reg_param))
-        for fold, reg_param in pairs
-    ]
-    models = dict(zip(pairs, concurrently(data.rows.sparkSession, fits)))
+    models = _fit_without_each_fold(data, reg_params, folds)
 
     def score_fold(fold: int) -> DataFrame:
         rows, scores = data.rows.filter(F.col("fold") == fold), []
@@ -192,6 +200,24 @@ def held_out_scores(
     return reduce(DataFrame.unionByName, map(score_fold, range(folds)))
 
 
+def _fit_without_each_fold(
+    data: TrainingSet, reg_params: Sequence[float], folds: int
+) -> dict[tuple[int, float], FormModel | None]:
+    """A model per fold and penalty. The penalties of a fold share one scaled copy of its rows."""
+    examples = [_examples(data.where(F.col("fold") != fold)) for fold in range(folds)]
+    fits = {
+        (fold, reg_param): partial(_fit_examples, rows, data, Settings(reg_param))
+        for fold, rows in enumerate(examples)
+        for reg_param in reg_params
+    }
+    shared = [rows.persist() for rows in examples if rows is not None and len(reg_params) > 1]
+    try:
+        return dict(zip(fits, concurrently(data.rows.sparkSession, fits.values())))
+    finally:
+        for rows in shared:
+            rows.unpersist()
+
+
 def cross_validate(
     data: TrainingSet, reg_params: Sequence[float] = REG_PARAM_GRID, folds: int = FOLDS
 ) -> DataFrame:
