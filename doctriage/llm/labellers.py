@@ -8,15 +8,15 @@ from __future__ import annotations
 
 import math
 import unicodedata
-from collections.abc import Callable
-from typing import NamedTuple
+from collections.abc import Callable, Sequence
+from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
 
 from doctriage.llm import arrays
 from doctriage.llm.label_model import BAD, GOOD
-from doctriage.llm.words import code_points, map_characters, split_words
+from doctriage.llm.words import Words, code_points, map_characters, split_words
 
 _LOWER, _UPPER, _DIGIT, _STOP, _EXCLAMATION, _PUNCTUATION, _SYMBOL = (1 << bit for bit in range(7))
 
@@ -31,6 +31,27 @@ _PRIOR_WORDS = 5
 _LOOP_WORDS = 8
 
 
+class Features(NamedTuple):
+    """Text ``i`` has the ``hashes[:, offsets[i]:offsets[i + 1]]``, each worth ``scales[i]``."""
+
+    hashes: np.ndarray
+    offsets: np.ndarray
+    scales: np.ndarray
+
+    def buckets(self, count: int) -> np.ndarray:
+        """The hashes as numbers below ``count``."""
+        return (self.hashes % np.uint64(count)).view(np.int64)
+
+
+class Aspect(Protocol):
+    """One side of a batch of texts, which labellers vote on and a scorer weighs."""
+
+    words: Words
+
+    def features(self) -> Features:
+        """What the scorer sees of each text."""
+
+
 class Profile:
     """What each word of a batch of texts looks like."""
 
@@ -67,17 +88,29 @@ class Profile:
         """For each word, whether it alone makes up over a quarter of its text."""
         return 4 * self.uses > self.words.counts()[self.owners] + 4 * _PRIOR_WORDS
 
+    def features(self) -> Features:
+        """Three hashes per word: of itself, of its shape after the last one, of its novelty."""
+        shapes = self.shapes.astype(np.uint64)
+        novelty = (1 + self.is_fresh + 2 * self.is_echo).astype(np.uint64)
+        hashes = [
+            self.words.hashes(),
+            arrays.combine_hashes(shapes, np.roll(shapes, 1) * self.follows),
+            arrays.combine_hashes(shapes, novelty),
+        ]
+        per_word = 1 / np.maximum(self.words.counts(), 1)
+        return Features(np.stack(hashes), self.words.offsets, per_word)
+
 
 class Labeller(NamedTuple):
-    """Votes by a measure of how unlike prose a text is, and abstains between its two limits."""
+    """Votes by a measure of how bad a text is, and abstains between its two limits."""
 
     name: str
-    measure: Callable[[Profile], np.ndarray]
+    measure: Callable[[Aspect], np.ndarray]
     bad_above: float
     good_below: float = -math.inf
 
 
-LABELLERS = (
+FORM_LABELLERS = (
     Labeller("symbols", lambda text: text.share(text.has(_SYMBOL)), 0.2),
     Labeller("no_letters", lambda text: text.share(~text.has(_LOWER | _UPPER)), 0.3),
     Labeller("capitals", lambda text: text.share(text.has(_UPPER) & ~text.has(_LOWER)), 0.3),
@@ -95,29 +128,17 @@ LABELLERS = (
 )
 
 
-def votes(profile: Profile) -> np.ndarray:
-    """One row per text with the vote of each of ``LABELLERS``; all abstain on an empty text."""
-    cast = np.zeros((len(profile.words.counts()), len(LABELLERS)), np.int8)
-    for column, labeller in zip(cast.T, LABELLERS):
-        measured = labeller.measure(profile)
+def votes(labellers: Sequence[Labeller], aspect: Aspect) -> np.ndarray:
+    """One row per text with the vote of each labeller; all abstain on an empty text."""
+    cast = np.zeros((len(aspect.words.counts()), len(labellers)), np.int8)
+    for column, labeller in zip(cast.T, labellers):
+        measured = labeller.measure(aspect)
         column[measured < labeller.good_below] = GOOD
         column[measured > labeller.bad_above] = BAD
-    cast[profile.words.counts() == 0] = 0
+    cast[aspect.words.counts() == 0] = 0
     return cast
 
 
-def feature_buckets(profile: Profile, buckets: int) -> np.ndarray:
-    """Three hash buckets per word: of itself, of its shape after the last one, of its novelty."""
-    shapes = profile.shapes.astype(np.uint64)
-    novelty = (1 + profile.is_fresh + 2 * profile.is_echo).astype(np.uint64)
-    hashes = [
-        profile.words.hashes(),
-        arrays.combine_hashes(shapes, np.roll(shapes, 1) * profile.follows),
-        arrays.combine_hashes(shapes, novelty),
-    ]
-    return (np.stack(hashes) % np.uint64(buckets)).view(np.int64)
-
-
 def _numbered(values: np.ndarray) -> np.ndarray:
     return pa.array(values).dictionary_encode().indices.to_numpy()
 

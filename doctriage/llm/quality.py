@@ -1,27 +1,33 @@
 """A quality classifier that needs no hand-made labels.
 
-Rules of thumb vote on every document, and Spark counts the patterns of votes. From these counts a
+A text is judged on two aspects: its form (prose or junk) and its tone (civil or abusive). For each,
+rules of thumb vote on every document, and Spark counts the patterns of votes. From these counts a
 label model learns how far to trust each rule. Its posteriors are the soft labels of a logistic
-regression over hashed words and word shapes, which then also judges texts on which no rule votes.
-The regression is fitted on several folds side by side, and their weights are averaged.
+regression over hashed features, which then also judges texts on which no rule votes. The regression
+is fitted on several folds side by side, and their weights are averaged.
+
+The aspects share every pass over the text but not a label model: abuse is mostly well-formed, so
+the rules of form would outvote those of tone.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doctriage.llm import arrays
 from doctriage.llm.columns import valid_text
 from doctriage.llm.label_model import LabelModel, fit_label_model
-from doctriage.llm.labellers import LABELLERS, Profile, feature_buckets, votes
+from doctriage.llm.labellers import FORM_LABELLERS, Aspect, Features, Profile, votes
 from doctriage.llm.logistic import SparseRows, fit_logistic, sigmoid
+from doctriage.llm.tone import TONE_LABELLERS, Tone, reported_stems
 from doctriage.llm.words import WORD, text_pieces
 from doctriage.operators.partitions import spread
 from doctriage.session import shuffle_partitions
@@ -31,108 +37,163 @@ HASH_BUCKETS = 1 << 16
 MAX_TRAINING_DOCUMENTS = 20_000
 MIN_SCORE = 0.5
 
+_LABELLERS = FORM_LABELLERS, TONE_LABELLERS
 _PENALTY = 0.02
 _DOCUMENTS_PER_FOLD = 2000
+_BALLOTS = "draw long, aspect int, votes array<tinyint>"
 _FIT = "fold long, weights array<double>"
 
 
 @dataclass(frozen=True)
-class QualityModel:
-    """The label model, and the linear scorer that was trained on its posteriors."""
+class Scorer:
+    """The label model of one aspect, and the linear scorer that was trained on its posteriors."""
 
     labels: LabelModel
     weights: np.ndarray
     intercept: float
 
+    def score(self, aspect: Aspect) -> np.ndarray:
+        """For each text, the probability that it is good; 0 if it has no words."""
+        features = aspect.features()
+        per_word = self.weights[features.buckets(len(self.weights))].sum(axis=0)
+        margins = arrays.segment_sums(per_word, features.offsets) * features.scales
+        return sigmoid(self.intercept + margins) * (aspect.words.counts() > 0)
+
+
+@dataclass(frozen=True)
+class QualityModel:
+    """The scorers of both aspects, and the ``stems`` that count as abusive."""
+
+    form: Scorer
+    tone: Scorer
+    stems: tuple[str, ...]
+
     def accuracies(self) -> dict[str, float]:
         """The estimated accuracy of each rule, by name."""
-        return {rule.name: float(value) for rule, value in zip(LABELLERS, self.labels.accuracies)}
+        estimates = np.concatenate([self.form.labels.accuracies, self.tone.labels.accuracies])
+        names = (rule.name for rules in _LABELLERS for rule in rules)
+        return dict(zip(names, estimates.tolist()))
 
 
 def fit_quality_model(
-    documents: DataFrame, max_training_documents: int = MAX_TRAINING_DOCUMENTS
+    documents: DataFrame,
+    max_training_documents: int = MAX_TRAINING_DOCUMENTS,
+    reports: DataFrame | None = None,
 ) -> QualityModel:
-    """Learn from ``doc_id`` and ``text`` alone.
+    """Learn from ``doc_id`` and ``text``.
 
-    The label model sees the votes on all documents. The scorer is fitted on at most
+    The label models see the votes on all documents. The scorers are fitted on at most
     ``max_training_documents`` of them, chosen by hash, without repeated rows and texts that have no
-    words. If there are none, it gives every text with words the score 0.5.
+    words. If there are none, they give every text with words the score 0.5.
+
+    Moderators' ``reports`` are optional. As many of them at most teach the rules of tone more
+    abusive words than the English insults that they know; see ``tone.reported_stems``.
     """
+    stems = () if reports is None else reported_stems(documents, reports, max_training_documents)
     rows = documents.select(F.xxhash64("doc_id", "text").alias("draw"), valid_text())
     rows = rows.filter(F.col("text").rlike(WORD))
-    ballots = stage(spread(rows).mapInArrow(_vote, "draw long, votes array<tinyint>"))
-    tally = sorted(ballots.groupBy("votes").count().collect())
-    patterns = np.array([pattern for pattern, _ in tally]).reshape(-1, len(LABELLERS))
-    labels = fit_label_model(patterns, np.array([count for _, count in tally]))
-    if not tally:
-        return QualityModel(labels, np.zeros(HASH_BUCKETS), 0.0)
+    ballots = stage(spread(rows).mapInArrow(partial(_vote, stems), _BALLOTS))
+    labels = _label_models(ballots)
 
     draws = ballots.select("draw").distinct().orderBy("draw").limit(max_training_documents)
     size, last_draw = draws.agg(F.count("*"), F.max("draw")).first()
-    fold = F.pmod("draw", F.lit(math.ceil(size / _DOCUMENTS_PER_FOLD)))
-    folds = rows.filter(F.col("draw") <= last_draw).distinct().withColumn("fold", fold)
-    folds = folds.repartition(shuffle_partitions(documents.sparkSession), "fold").groupBy("fold")
-    fits = folds.applyInArrow(lambda fold: _fit_fold(labels, fold), _FIT)
-    fitted = arrays.flat(fits.toArrow().sort_by("fold")["weights"])
-    *weights, intercept = fitted.reshape(-1, HASH_BUCKETS + 1).mean(axis=0)
-    return QualityModel(labels, np.array(weights), intercept)
+    fitted = np.zeros((len(labels), HASH_BUCKETS + 1))
+    if size:
+        fold = F.pmod("draw", F.lit(math.ceil(size / _DOCUMENTS_PER_FOLD)))
+        folds = rows.filter(F.col("draw") <= last_draw).distinct().withColumn("fold", fold)
+        folds = folds.repartition(shuffle_partitions(documents.sparkSession), "fold")
+        fits = folds.groupBy("fold").applyInArrow(lambda one: _fit_fold(labels, stems, one), _FIT)
+        per_fold = arrays.flat(fits.toArrow().sort_by("fold")["weights"])
+        fitted = per_fold.reshape(-1, *fitted.shape).mean(axis=0)
+    scorers = (Scorer(model, weights[:-1], weights[-1]) for model, weights in zip(labels, fitted))
+    return QualityModel(*scorers, stems)
 
 
 def score_quality(
     documents: DataFrame, model: QualityModel, min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """Add or replace ``quality_score`` (0 to 1) and ``kept``: whether it reaches ``min_score``.
+    """Add or replace ``quality_score``, ``tone_score`` and ``kept``: both reach ``min_score``.
 
-    A score depends only on the row's whole ``text``, so repeated rows agree. A null text or one
-    without words scores 0.
+    The first is near 1 for prose and near 0 for junk, the second near 1 for a civil text and near 0
+    for an abusive one. Scores depend only on the row's whole ``text``, so repeated rows agree. A
+    null text or one without words scores 0 in both.
     """
-    scored = spread(documents).withColumn("quality_score", _scorer(model)(valid_text()))
-    return scored.withColumn("kept", F.col("quality_score") >= min_score)
+    scores = F.col("quality_score")
+    scored = spread(documents).withColumn("quality_score", _scores(model))
+    kept = F.array_min(scores) >= min_score
+    return scored.withColumns({"quality_score": scores[0], "tone_score": scores[1], "kept": kept})
 
 
 def drop_low_quality(
     documents: DataFrame, model: QualityModel, min_score: float = MIN_SCORE
 ) -> DataFrame:
     """The rows that ``score_quality`` keeps, with their columns unchanged."""
-    return spread(documents).filter(_scorer(model).asNondeterministic()(valid_text()) >= min_score)
+    return spread(documents).filter(F.array_min(_scores(model)) >= min_score)
+
+
+def _aspects(texts: pa.Array, stems: tuple[str, ...]) -> tuple[Aspect, Aspect]:
+    profile = Profile(texts)
+    return profile, Tone(profile, stems)
 
 
-def _scorer(model: QualityModel):
-    @F.arrow_udf("double")
-    def quality_score(texts: pa.Array) -> pa.Array:
-        scores = []
+def _scores(model: QualityModel) -> Column:
+    """The scores of ``text`` for form and tone, computed once however often they are used."""
+
+    @F.arrow_udf("array<double>")
+    def quality_scores(texts: pa.Array) -> pa.Array:
+        scores = np.empty((len(texts), 2))
         for piece in text_pieces(texts):
-            profile = Profile(texts[piece])
-            per_word = model.weights[feature_buckets(profile, len(model.weights))].sum(axis=0)
-            counts = profile.words.counts()
-            means = arrays.segment_sums(per_word, profile.words.offsets) / np.maximum(counts, 1)
-            scores.append(sigmoid(model.intercept + means) * (counts > 0))
-        return pa.array(np.concatenate(scores).round(6))
+            form, tone = _aspects(texts[piece], model.stems)
+            scores[piece] = np.column_stack([model.form.score(form), model.tone.score(tone)])
+        return _as_lists(scores.round(6))
 
-    return quality_score
+    return quality_scores.asNondeterministic()(valid_text())
 
 
-def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _vote(stems: tuple[str, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for piece in text_pieces(batch["text"]):
-            cast = votes(Profile(batch["text"][piece]))
-            ballots = arrays.lists(np.arange(len(cast) + 1) * len(LABELLERS), cast.ravel())
-            yield pa.record_batch({"draw": batch["draw"][piece], "votes": ballots})
+            draws = batch["draw"][piece]
+            for number, aspect in enumerate(_aspects(batch["text"][piece], stems)):
+                numbers = np.full(len(draws), number, np.int32)
+                cast = _as_lists(votes(_LABELLERS[number], aspect))
+                yield pa.record_batch({"draw": draws, "aspect": numbers, "votes": cast})
+
+
+def _label_models(ballots: DataFrame) -> list[LabelModel]:
+    """A model per aspect; ``n`` rules have at most ``3 ** n`` patterns of votes to count."""
+    tally, models = sorted(ballots.groupBy("aspect", "votes").count().collect()), []
+    for number, rules in enumerate(_LABELLERS):
+        own = [row for row in tally if row.aspect == number]
+        patterns = np.array([row.votes for row in own]).reshape(-1, len(rules))
+        models.append(fit_label_model(patterns, np.array([row["count"] for row in own])))
+    return models
 
 
-def _fit_fold(labels: LabelModel, fold: pa.Table) -> pa.Table:
-    """The weights and intercept that fit one fold; a feature is a bucket's uses per word."""
+def _fit_fold(labels: Sequence[LabelModel], stems: tuple[str, ...], fold: pa.Table) -> pa.Table:
+    """The weights and the intercept that fit one fold, for one aspect after the other."""
     texts = fold.sort_by("draw")["text"].combine_chunks()
-    parts = []
+    examples = [[] for _ in labels]
     for piece in text_pieces(texts):
-        profile = Profile(texts[piece])
-        cells = profile.owners * HASH_BUCKETS + feature_buckets(profile, HASH_BUCKETS)
-        cells, uses = np.unique(cells, return_counts=True)
-        owners, buckets = np.divmod(cells, HASH_BUCKETS)
-        shares = uses / profile.words.counts()[owners]
-        parts.append((np.bincount(owners), buckets, shares, labels.posterior(votes(profile))))
-    sizes, buckets, shares, targets = map(np.concatenate, zip(*parts))
-    rows = SparseRows(arrays.offsets_of(sizes), buckets, shares, HASH_BUCKETS)
-    weights = fit_logistic(rows, targets, _PENALTY)
-    packed = arrays.lists(np.array([0, len(weights)]), weights)
-    return pa.table({"fold": fold["fold"][:1], "weights": packed})
+        for number, aspect in enumerate(_aspects(texts[piece], stems)):
+            targets = labels[number].posterior(votes(_LABELLERS[number], aspect))
+            examples[number].append((*_sparse(aspect.features()), targets))
+    fitted = []
+    for parts in examples:
+        sizes, buckets, values, targets = map(np.concatenate, zip(*parts))
+        rows = SparseRows(arrays.offsets_of(sizes), buckets, values, HASH_BUCKETS)
+        fitted.append(fit_logistic(rows, targets, _PENALTY))
+    return pa.table({"fold": fold["fold"][:1], "weights": _as_lists(np.hstack(fitted)[None])})
+
+
+def _sparse(features: Features) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """How many buckets each text uses, then these buckets and their values."""
+    counts = np.diff(features.offsets)
+    first_cells = np.repeat(np.arange(len(counts)), counts) * HASH_BUCKETS
+    cells, uses = np.unique(first_cells + features.buckets(HASH_BUCKETS), return_counts=True)
+    owners, buckets = np.divmod(cells, HASH_BUCKETS)
+    return np.bincount(owners, minlength=len(counts)), buckets, uses * features.scales[owners]
+
+
+def _as_lists(matrix: np.ndarray) -> pa.ListArray:
+    return arrays.lists(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())

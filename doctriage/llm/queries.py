@@ -1,7 +1,8 @@
 """The operators of this package applied to a data folder, with their default parameters.
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``benchmark`` (item_id, text),
-``embeddings`` (vec_id, embedding, label) and ``pages`` (page_id, url, html).
+``embeddings`` (vec_id, embedding, label) and ``pages`` (page_id, url, html). It may also hold
+``labels`` (doc_id, toxic), the moderators' reports on some of the documents.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from doctriage.llm import (
     substrings,
 )
 from doctriage.llm.words import SPACE
+from doctriage.sources import files
 from doctriage.sources.folder import DataFolder
 from doctriage.sources.inputs import read_stored
 
@@ -29,6 +31,13 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_stored(spark, DataFolder(spark, data_dir).path(table))
 
 
+def read_reports(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    """``doc_id`` and ``toxic`` of the folder's ``labels``, if it has that table."""
+    if not files.exists(spark, DataFolder(spark, data_dir).path("labels")):
+        return None
+    return read(spark, data_dir, "labels").select("doc_id", "toxic")
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the words lost to repeats of earlier ones, and a digest of the words kept."""
     cut = substrings.remove_repeats(read(spark, data_dir, "documents").select("doc_id", "text"))
@@ -76,6 +85,7 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's quality score and whether it is kept, learned without any labels."""
+    """Each document's scores for form and for tone, and whether it is kept."""
     documents = read(spark, data_dir, "documents").select("doc_id", "text")
-    return quality.score_quality(documents, quality.fit_quality_model(documents)).drop("text")
+    model = quality.fit_quality_model(documents, reports=read_reports(spark, data_dir))
+    return quality.score_quality(documents, model).drop("text")

@@ -25,6 +25,14 @@ def prose(count, seed):
     return " ".join(" ".join(words[at : at + 10]).capitalize() + "." for at in range(0, count, 10))
 
 
+def laced(text, extras):
+    """The text with one of ``extras``, in turn, before every fortieth word."""
+    words = text.split()
+    for turn, at in enumerate(range(0, len(words), 40)):
+        words[at] = f"{extras[turn % len(extras)]} {words[at]}"
+    return " ".join(words)
+
+
 def with_clashing_columns(frame, *names):
     """The frame with extra columns, each of which holds its own name."""
     extra = (f"'{name}' AS `{name}`" for name in (*names, "row", "_key", "_salt", "a.b"))

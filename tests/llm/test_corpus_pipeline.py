@@ -2,7 +2,7 @@
 
 import corpus_pipeline
 from doctriage.sources.scratch import stage
-from tests.llm.support import invented, prose, with_clashing_columns, words_of
+from tests.llm.support import invented, laced, prose, with_clashing_columns, words_of
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 ITEM, PASSAGE = prose(30, "item"), prose(70, "passage")
@@ -16,6 +16,7 @@ def write_benchmark(spark, folder):
 def test_every_stage_takes_effect(spark, tmp_path):
     clean = {n: prose(200, n) for n in range(100)} | {100: PASSAGE, None: prose(60_000, "long")}
     junk = {200 + n: "$$$ ".join(invented(60, n)) for n in range(20)} | {220: None, 221: ""}
+    junk |= {230 + n: laced(prose(200, f"rant {n}"), ["idiot", "moron", "scum"]) for n in range(3)}
     planted = {
         300: clean[1].replace(" ", "\n"),
         301: f"{prose(200, 'own')}\n{PASSAGE}",

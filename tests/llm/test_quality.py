@@ -2,12 +2,16 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from doctriage.llm import quality, queries
+from doctriage.llm import quality, queries, tone
 from doctriage.llm.label_model import fit_label_model
-from tests.llm.support import DOCUMENTS, invented, prose, with_clashing_columns
+from tests.conftest import data_folder
+from tests.llm.support import DOCUMENTS, invented, laced, prose, with_clashing_columns
 from tests.support import rows
 
+REPORTS = "doc_id long, toxic int"
+
 
 def test_accuracies_are_learned_from_agreement_alone():
     draw, accuracies = np.random.default_rng(0), np.array([0.95, 0.9, 0.8, 0.7, 0.55])
@@ -23,12 +27,51 @@ def test_accuracies_are_learned_from_agreement_alone():
 @pytest.mark.parametrize("size", ["small", "sample"])
 def test_agreement_with_the_hand_made_labels(spark, request, size):
     folder = request.getfixturevalue(f"{size}_folder")
-    kept = {row.doc_id: row.kept for row in queries.document_quality(spark, folder).collect()}
-    labels = rows.read(folder, "labels")
+    scored = {row.doc_id: row for row in queries.document_quality(spark, folder).collect()}
+    labelled = [(label, scored[label["doc_id"]]) for label in rows.read(folder, "labels")]
     bad, good = (
-        np.mean([kept[row["doc_id"]] for row in labels if row["quality"] == q]) for q in (0, 1)
+        np.mean([row.quality_score >= 0.5 for label, row in labelled if label["quality"] == q])
+        for q in (0, 1)
     )
     assert good > 0.99 and bad < 0.05
+    clean = [row.kept for label, row in labelled if label["quality"] and not label["toxic"]]
+    assert np.mean(clean) > 0.99
+    assert all(row.kept == (min(row.quality_score, row.tone_score) >= 0.5) for _, row in labelled)
+
+
+def test_tone_agrees_with_reports_that_were_held_out(spark):
+    folder = data_folder("sf0.1")
+    documents = queries.read(spark, folder, "documents")
+    reports, held_out = queries.read_reports(spark, folder), F.col("doc_id") % 3 == 0
+    model = quality.fit_quality_model(documents, reports=reports.filter(~held_out))
+    scored = quality.score_quality(documents, model).join(reports.filter(held_out), "doc_id")
+    shares = F.avg(F.col("kept").cast("int")), F.avg((F.col("tone_score") >= 0.5).cast("int"))
+    cleared, toxic = sorted(rows.tuples(scored.groupBy("toxic").agg(*shares)))
+    assert toxic[1] < 0.05 and cleared[2] > 0.99
+
+
+@pytest.mark.parametrize("has_reports", [False, True])
+def test_abuse_goes_and_a_passing_mention_stays(spark, has_reports):
+    # Made-up abuse: English insults, and the forms of a slur in an invented language.
+    civil = {n: prose(200, n) for n in range(300)}
+    civil |= {300: "He played the idiot well.", 301: f"Loser. {prose(3000, 'essay')} Moron."}
+    english = {400 + n: laced(prose(200, -n), ["Idiots,", "MORON!", "scum"]) for n in range(10)}
+    foreign = {500 + n: laced(prose(200, -n), [f"zuxw{n}", "zuxwy", "Zuxws."]) for n in range(20)}
+    texts = civil | english | foreign
+    frame = with_clashing_columns(spark.createDataFrame(texts.items(), DOCUMENTS), "toxic", "word")
+    marks = [(key, int(key >= 500)) for key in [*range(250), *range(500, 510)]]
+    marks += [(None, 1), (260, None), (500, 0), (500, 1), (999, 1)]
+    reports = with_clashing_columns(spark.createDataFrame(marks, REPORTS), "text")
+
+    model = quality.fit_quality_model(frame, reports=reports if has_reports else None)
+    kept = {row.doc_id for row in quality.drop_low_quality(frame, model).collect()}
+    assert kept == set(civil if has_reports else civil | foreign)
+
+
+@pytest.mark.parametrize("marks", [[], [(0, 1), (1, 1)], [(0, 0)], [(0, 0), (2, 1)]])
+def test_reports_without_text_on_both_sides_give_no_stems(spark, marks):
+    documents = spark.createDataFrame(enumerate([prose(900, 0), prose(900, 1), None]), DOCUMENTS)
+    assert tone.reported_stems(documents, spark.createDataFrame(marks, REPORTS), 100) == ()
 
 
 def test_odd_rows_and_a_small_training_sample(spark):
@@ -43,7 +86,7 @@ def test_odd_rows_and_a_small_training_sample(spark):
     frame = with_clashing_columns(spark.createDataFrame(documents, DOCUMENTS), "draw", "kept")
     model = quality.fit_quality_model(frame, max_training_documents=150)
     scored = quality.score_quality(frame, model).collect()
-    assert [row.quality_score for row in scored[:3]] == [0, 0, 0]
+    assert [(row.quality_score, row.tone_score) for row in scored[:3]] == [(0, 0)] * 3
     assert [row.kept for row in scored] == [False] * 83 + [True] * 304
     kept = quality.drop_low_quality(frame, model)
     rows.assert_same_rows(
