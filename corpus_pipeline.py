@@ -14,15 +14,16 @@ from pyspark.sql import functions as F
 
 from doctriage.llm import decontamination, mixing, quality, simhash, substrings
 from doctriage.llm.columns import named
-from doctriage.llm.queries import read
+from doctriage.llm.queries import read, read_reports
 from doctriage.session import build_session
 from doctriage.sources.scratch import stage
 from doctriage.sources.tables import publish
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier trained on ``docs`` rejects, which includes texts without words."""
-    return quality.drop_low_quality(docs, quality.fit_quality_model(docs))
+    """Drop what a classifier trained on ``docs`` rejects: junk, abuse, and texts without words."""
+    model = quality.fit_quality_model(docs, reports=read_reports(spark, sf_dir))
+    return quality.drop_low_quality(docs, model)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
