@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doctriage.concurrency import concurrently
 from doctriage.functions.sampling import TEST, TRAIN
 from doctriage.operators import cleaning, validation
 from doctriage.operators.extracts import merge_into_corpus
 from doctriage.sources.schemas import CORPUS
-from doctriage.sources.tables import Table, publish
+from doctriage.sources.tables import Table, publish, publish_apart
 
 TRAINING_VIEW = "labelled_documents"
 
@@ -62,11 +59,8 @@ def publish_training_set(corpus: DataFrame, output: str, view: str = TRAINING_VI
 def split_corpus(corpus: DataFrame, output: str) -> DataFrame:
     """Store the ``train`` and ``test`` documents apart; return where each ``pdf_id`` went."""
     documents = cleaning.with_split(cleaning.training_documents(corpus))
-    writes = [
-        partial(publish, documents.filter(F.col("split") == side), f"{output}/{side}")
-        for side in (TRAIN, TEST)
-    ]
-    train, test = concurrently(corpus.sparkSession, writes)
+    sides = {TRAIN: documents.columns, TEST: documents.columns}
+    train, test = publish_apart(documents, F.col("split"), output, sides)
     return (
         train.union(test)
         .groupBy("pdf_id", "split")

@@ -8,6 +8,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from doctriage.concurrency import concurrently
 from doctriage.jobs.steps import Steps
@@ -16,9 +17,10 @@ from doctriage.operators import cleaning, links, reports, scoring, shards
 from doctriage.operators.extracts import as_corpus_rows
 from doctriage.operators.ordering import ranked
 from doctriage.sources.delimited import read_worker_files, write_worker_files
+from doctriage.sources.schemas import CORPUS
 from doctriage.sources.scratch import checkpoint
 from doctriage.sources.shard_files import SHARD_FOLDERS, by_shard, read_parquet_shards
-from doctriage.sources.tables import Table, Versions, publish
+from doctriage.sources.tables import Table, Versions, publish, publish_apart
 
 
 def _shard_rows(good: DataFrame, runs: DataFrame | None) -> DataFrame:
@@ -88,17 +90,9 @@ def rank_shards(
     """
     if refit_idf:
         model = model.with_frequencies(None)
-    spark = parsed.sparkSession
-    steps = Steps(spark, output, "rank", [parsed, model.digest()])
-    good, bad = shards.good_records(parsed), shards.bad_records(parsed)
-    corpus, _ = concurrently(
-        spark,
-        [
-            lambda: steps.keep("corpus", lambda: shards.without_copies(good)),
-            lambda: steps.store("quarantine", lambda: shards.without_copies(bad)),
-        ],
-    )
-    documents = cleaning.scoring_documents(corpus).select(
+    steps = Steps(parsed.sparkSession, output, "rank", [parsed, model.digest()])
+    steps.run(["corpus", "quarantine"], lambda: _sort_out(parsed, steps.output))
+    documents = cleaning.scoring_documents(steps.table("corpus").read()).select(
         *shards.RECORD_KEY, "pdf_id", "from_page", "pdf_url", "text"
     )
     scores = steps.keep("scores", lambda: scoring.score(documents, model))
@@ -106,3 +100,16 @@ def rank_shards(
     steps.table("ranking").store_csv(reports.by_score(ranks))
     steps.finish()
     return ranks
+
+
+def _sort_out(parsed: DataFrame, output: str) -> None:
+    """Store the good records as ``corpus`` and the bad as ``quarantine``, parsing each once."""
+    records = shards.without_copies(parsed.filter(shards.is_good() | shards.is_faulty()))
+    reason = F.when(shards.is_faulty(), F.col("verdict")).alias("reason")
+    rows = records.select(*shards.RECORD_KEY, *CORPUS.names, reason, "raw_record")
+    columns = {
+        "corpus": [*shards.RECORD_KEY, *CORPUS.names],
+        "quarantine": [*shards.RECORD_KEY, "reason", "raw_record"],
+    }
+    table = F.when(F.isnull("reason"), "corpus").otherwise("quarantine")
+    publish_apart(rows, table, output, columns)

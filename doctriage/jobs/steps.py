@@ -44,16 +44,18 @@ class Steps:
     ) -> str:
         """Store the table ``name``, unless it holds what this pass stored; return its folder."""
         table = self.table(name)
-
-        def note_on(folder: str) -> str:
-            return f"{self._notes}/{name}.{table.name_of(folder)}"
-
-        if (current := table.current()) and files.exists(self.spark, note_on(current.folder)):
-            _log.info("%s was finished before the stop", table.location)
-            return current.folder
-        folder = table.store(build(), partition_by=partition_by)
-        files.write_text(self.spark, note_on(folder), "")
-        return folder
+        self.run([name], lambda: table.store(build(), partition_by=partition_by))
+        return table.current().folder
+
+    def run(self, names: Sequence[str], write: Callable[[], object]) -> None:
+        """Let ``write`` store the named tables, unless they all hold what this pass stored."""
+        notes = [self._note_on(name) for name in names]
+        if all(note and files.exists(self.spark, note) for note in notes):
+            _log.info("finished before the stop: %s", ", ".join(names))
+            return
+        write()
+        for name in names:
+            files.write_text(self.spark, self._note_on(name), "")
 
     def keep(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """``store`` a table and read it back."""
@@ -63,6 +65,12 @@ class Steps:
         """Close the pass, so that the next start of the job begins a new one."""
         files.write_text(self.spark, f"{self._pass}.done", self.output)
 
+    def _note_on(self, name: str) -> str | None:
+        """The file by which this pass claims the current version of a table, if there is one."""
+        table = self.table(name)
+        current = table.current()
+        return f"{self._notes}/{name}.{table.name_of(current.folder)}" if current else None
+
 
 def _describe(rows: DataFrame) -> tuple:
     """What decides the rows: their plan, and the names, sizes and times of the files under it."""

@@ -14,9 +14,10 @@ import logging
 import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from doctriage.sources import files
@@ -94,6 +95,16 @@ class Versions:
         """Publish what ``save`` writes to the folder that it is given; return that folder."""
         return self._add_version(save, {}, None)
 
+    def adopt(self, folder: str, schema: StructType) -> str:
+        """Publish the Parquet files that were just written to ``folder``, by moving them.
+
+        Spark makes no folder for a partition without rows, so a missing one is an empty table.
+        """
+        if not files.exists(self.spark, folder):
+            return self.store(self.spark.createDataFrame([], schema).coalesce(1))
+        marker = {"format": "parquet", "options": {}, "schema": schema.jsonValue()}
+        return self._add_version(partial(files.move, self.spark, folder), marker, None)
+
     def name_of(self, folder: str) -> str:
         """What tells the write in ``folder`` from every other one, wherever it is moved."""
         return self._marker(folder)["name"]
@@ -177,6 +188,23 @@ def publish(rows: DataFrame, location: str) -> DataFrame:
     return Table(rows.sparkSession, location).publish(rows)
 
 
+def publish_apart(
+    rows: DataFrame, table: Column, output: str, columns: Mapping[str, Sequence[str]]
+) -> list[DataFrame]:
+    """Replace several tables under ``output`` in one pass over ``rows``, and read them back.
+
+    ``table`` names the one that each row goes to, and ``columns`` lists those of each table. The
+    files hold all columns of ``rows``, so other tools see those of the other tables too.
+    """
+    draft, published = f"{output}/_versions/_drafts/{uuid.uuid4().hex}", []
+    rows.withColumn("_table", table).write.partitionBy("_table").parquet(draft)
+    for name, own in columns.items():
+        target = Table(rows.sparkSession, f"{output}/{name}")
+        folder = target.adopt(f"{draft}/_table={name}", rows.select(*own).schema)
+        published.append(target.read_folder(folder))
+    return published
+
+
 def publish_csv(rows: DataFrame, location: str) -> str:
     """Replace the CSV report at ``location`` by ``rows`` and return the folder of its files."""
     return Table(rows.sparkSession, location).store_csv(rows)

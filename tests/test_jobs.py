@@ -7,8 +7,10 @@ from pathlib import Path
 
 import pyarrow.dataset as ds
 import pytest
+from pyspark.sql import functions as F
 
 from doctriage.jobs import crawl_state, score, shards
+from doctriage.jobs.corpus import split_corpus
 from doctriage.operators import queues, reports
 from doctriage.operators.shards import parse
 from doctriage.plans import corpus, crawl, ingest, ranking, terms
@@ -168,6 +170,41 @@ def test_ranking_scores_again_only_with_another_model(
     assert listed == sorted(row["rank"] for row in rows.dicts(ranks))
 
 
+def counting_reads(frame):
+    """The frame, and a counter of the rows that have been read from it."""
+    reads = frame.sparkSession.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted():
+        reads.add(1)
+        return True
+
+    return frame.filter(counted.asNondeterministic()()), reads
+
+
+def test_records_are_read_once_for_corpus_and_quarantine(spark, data, output):
+    records, reads = counting_reads(data.table("shard_records"))
+    shards.rank_shards(parse(records), data.model(), output)
+    assert reads.value == data.table("shard_records").count()
+    quarantine = read_stored(spark, f"{output}/quarantine")
+    assert_matches_statement(quarantine, "quarantine_shard_records", data.location)
+
+
+def test_a_stop_between_corpus_and_quarantine_leaves_neither_out(spark, data, output, stopping_at):
+    with stopping_at("quarantine"):
+        shards.rank_shards(parse(data.table("shard_records")), data.model(), output)
+    ranks = shards.rank_shards(parse(data.table("shard_records")), data.model(), output)
+    assert_matches_statement(ranks, "shards_to_ranking", data.location)
+    quarantine = read_stored(spark, f"{output}/quarantine")
+    assert_matches_statement(quarantine, "quarantine_shard_records", data.location)
+
+
+def test_the_corpus_is_read_once_for_both_sides_of_the_split(data, output):
+    documents, reads = counting_reads(data.table("pdf_corpus"))
+    split_corpus(documents, output).collect()
+    assert reads.value == data.table("pdf_corpus").count()
+
+
 def test_any_reader_finds_only_the_latest_run(
     spark, small_folder, awkward_folder, output, stopping_at
 ):
