@@ -34,6 +34,10 @@ _HEADER = HINT_BITS["header"] | _ROLE_BITS["header"]
 _CLUTTER = sum(
     bit for name, bit in HINT_BITS.items() if name not in ("content", "prose", "header", "layout")
 ) | sum(_ROLE_BITS[role] for role in ("outskirts", "form", "control"))
+_TITLES = sum(_ROLE_BITS[role] for role in ("headline", "heading", "subheading"))
+
+# A run of text that is shorter than this may be the name of a commenter.
+_NAME_CHARACTERS = 40
 
 
 class Trees:
@@ -86,6 +90,7 @@ def node_features(forest: Forest, trees: Trees) -> np.ndarray:
     """One row per feature and one column per node. None depends on the language of the text."""
     nodes = _Nodes(forest, trees)
     groups = (nodes.markup(), nodes.density(), nodes.relation_to_core(), nodes.siblings())
+    groups += (nodes.relation_to_articles(), nodes.openings())
     return np.array([column for group in groups for column in group], np.float32)
 
 
@@ -119,6 +124,11 @@ class _Nodes:
         self.is_frame = is_frame & ~is_block
         self.frame = trees.nearest(self.is_frame)
 
+        start_tags = zip(forest.tags, forest.attributes, trees.pages.tolist())
+        own = np.array(list(map(hash, start_tags))).view(np.uint64)
+        _, self.path = np.unique(trees.downwards(own, arrays.combine_hashes), return_inverse=True)
+        self.alike = np.bincount(self.path)[self.path]
+
     def markup(self) -> list[np.ndarray]:
         """Tags and attribute words of a node, its ancestors, its descendants and its page."""
         depths, roles = self.trees.depths, _ROLE_BITS
@@ -185,19 +195,52 @@ class _Nodes:
         trees, parents = self.trees, self.trees.parents
         count = np.bincount(parents, minlength=len(parents))[parents]
         before = np.cumsum(self.own_size) - self.own_size
-        start_tags = zip(self.forest.tags, self.forest.attributes, trees.pages.tolist())
-        own = np.array(list(map(hash, start_tags))).view(np.uint64)
-        _, alike = np.unique(trees.downwards(own, arrays.combine_hashes), return_inverse=True)
-        path_share = self._share_of_best(np.bincount(alike, self.own_prose)[alike])
+        path_share = self._share_of_best(np.bincount(self.path, self.own_prose)[self.path])
         return [
             count,
             self.size[parents] / count,
             self.size / (self.size[parents] + 1),
-            np.bincount(alike)[alike],
+            self.alike,
             trees.upwards(path_share, np.maximum),
             (before - before[self.page]) / (self.size[self.page] + 1),
             self.size[self.page] - (before - before[self.page]) - self.size,
         ]
 
+    def relation_to_articles(self) -> list[np.ndarray]:
+        """Whether a node lies beside the article that has the headline, or in a nested one."""
+        trees, is_article = self.trees, self.marks & _ROLE_BITS["article"] > 0
+        nesting = trees.downwards(is_article * 1, np.add)
+        is_headlined = is_article & self.has_headline
+        holds_story = trees.upwards(is_headlined, np.logical_or)
+        in_story = trees.downwards(is_headlined, np.logical_or)
+        return [
+            nesting,
+            nesting * (trees.upwards(is_article * 1)[self.page] == 1),
+            trees.upwards(self.own_size * (nesting > 1)) / (self.size + 1),
+            holds_story[self.page] & ~holds_story & ~in_story,
+            trees.upwards(self.prose * is_article, np.maximum)[self.page] * (nesting == 0),
+        ]
+
+    def openings(self) -> list[np.ndarray]:
+        """How a node's group of runs begins: a comment with a name, a section with a title."""
+        trees, nodes = self.trees, np.arange(len(self.size))
+        group = trees.nearest(self.runs > 1)
+        first = trees.upwards(np.where(trees.is_text, nodes, len(nodes)), np.minimum)
+        first = np.where(self.runs > 0, first, nodes)
+        is_titled = self.has_headline | (self.marks[trees.parents[first]] & _TITLES > 0)
+        is_signed = (self.runs > 1) & (self.own_size[first] < _NAME_CHARACTERS) & ~is_titled
+        in_signed = trees.upwards(self.own_size * is_signed[group]) / (self.size + 1)
+        is_headed = np.isin(nodes, group[self.marks & _ROLE_BITS["headline"] > 0])
+        return [
+            self.own_size[first[group]],
+            self.marks[trees.parents[first[group]]] & _ROLE_BITS["paragraph"] > 0,
+            is_titled[group],
+            self.alike[group],
+            in_signed,
+            in_signed[trees.parents[group]],
+            in_signed[group],
+            is_headed[group] | (is_headed[trees.parents[group]] & is_titled[group]),
+        ]
+
     def _share_of_best(self, values: np.ndarray) -> np.ndarray:
         return values / (np.maximum.reduceat(values, self.trees.roots)[self.trees.pages] + 1e-9)

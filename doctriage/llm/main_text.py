@@ -1,8 +1,9 @@
 """Extract the main text of web pages with gradient-boosted trees over the nodes of their DOM.
 
 The trees score each node for holding main text, from its subtree's density, the words in its own
-and its ancestors' attributes, its depth and its siblings. A decoder then picks the best choice in
-which no kept node lies under a dropped one. Each page is handled in the task that reads it.
+and its ancestors' attributes, its depth, its siblings and the way its text begins. A decoder then
+picks the best choice in which no kept node lies under a dropped one. Each page is handled in the
+task that reads it.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from doctriage.llm.words import text_pieces
 from doctriage.operators.partitions import spread
 
 MAX_TRAINING_NODES = 200_000
-LAYOUT_PAGES = 1500
+LAYOUT_PAGES = 2000
 
 
 def extract_main_text(pages: DataFrame, model: BoostedTrees | None = None) -> DataFrame:

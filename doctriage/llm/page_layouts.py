@@ -19,6 +19,9 @@ _SEMANTIC_TAGS = {
     "sidebar": "aside",
     "form": "form",
 }
+_SIGNATURES = (
+    "<div>{}</div>", "<b>{}</b>", "<span>{}</span>", "<header>{}</header>", "<footer>{}</footer>"
+)
 
 
 def example_page(seed: int) -> tuple[str, str]:
@@ -35,13 +38,15 @@ class _Layout:
         self.paragraph_words = draw.choice([6, 25, 50, 100])
         self.variety = draw.choice([0, 0.2, 0.5])
         self.has_opaque_names = self.chance(0.5)
+        self.section_tags = draw.choice(["section", "div"]), draw.choice(["h2", "h3"])
         self.main_blocks: list[str] = []
 
     def page(self) -> str:
         """Everything from the top of the body to its end."""
         column = self.some(0.15, self.menu, self.advert)
         column += self.maybe(1 - 0.05 * (self.named == 1), self.article)
-        column += self.some(0.25, self.sharing, self.related, self.advert, self.form, self.comments)
+        column += self.some(0.25, self.sharing, self.related, self.advert, self.form)
+        column += self.maybe(0.4, self.comments)
         columns = [self.main(column)]
         columns += [self.sidebar() for _ in range(self.draw.choice([0, 0, 1, 2]))]
         self.draw.shuffle(columns)
@@ -61,7 +66,7 @@ class _Layout:
         """The main text, with some clutter among its blocks."""
         headline = self.maybe(0.8, self.headline)
         count = self.draw.choice([1, 1, 2, 3, 5, 8, 12, 20])
-        style = self.draw.choices(["p", "div", "br", "wrapped"], [16, 2, 1, 2])[0]
+        style = self.draw.choices(["p", "div", "br", "wrapped", "titled"], [16, 2, 1, 2, 5])[0]
         blocks = [self.block(style) + self.maybe(0.05, self.inset) for _ in range(count)]
         if count > 1 and self.chance(0.2):
             if self.chance(0.5):
@@ -77,8 +82,9 @@ class _Layout:
         ending += self.maybe(0.1 * (self.semantic == 1), self.footer)
         tags = ["article", "article", "main"]
         tag = self.draw.choice(tags) if self.chance(self.semantic) else "div"
-        if self.chance(0.15 * (self.named == 1)):
+        if self.chance(0.2 * (self.named == 1 or self.semantic == 1)):
             return headline + body + ending
+        ending += self.maybe(0.2 * (tag == "article"), lambda: self.comments("article"))
         name = self.maybe(0.85, lambda: self.name("content"))
         if self.chance(0.1):
             return f"{headline}<{tag}{name}>{body}{ending}</{tag}>"
@@ -94,6 +100,10 @@ class _Layout:
     def block(self, style: str) -> str:
         """One part of the article."""
         kind, words = self.draw.random() if self.variety else 1, self.paragraph_words
+        if style == "titled":
+            tag, level = self.section_tags
+            title = f"<{level}>{self.prose(4)}</{level}>"
+            return f"<{tag}>{title}{self.repeat(1, 3, lambda: f'<p>{self.prose(words)}')}</{tag}>"
         if kind < 0.07:
             return f"<h2>{self.prose(5)}</h2>"
         if kind < 0.12:
@@ -171,13 +181,15 @@ class _Layout:
             return self.box("form", f"{pitch}<form>{fields}</form>")
         return f"<form>{pitch}{fields}</form>"
 
-    def comments(self) -> str:
-        tag = self.draw.choice(["div", "div", "li", "article" if self.semantic else "div"])
+    def comments(self, tag: str | None = None) -> str:
+        tag = tag or self.draw.choice(["div", "div", "li", "article" if self.semantic else "div"])
         name = self.maybe(0.7, lambda: self.name("comment"))
         is_signed, words = self.named < 1 or self.chance(0.6), self.draw.choice([12, 30, 70])
+        signature, has_profile = self.draw.choice(_SIGNATURES), self.chance(0.35)
 
         def comment() -> str:
-            author = f"<div>{self.links(1)} {self.filler(2)}</div>" if is_signed else ""
+            profile = f"{self.links(1)} " if has_profile else ""
+            author = signature.format(profile + self.filler(2)) if is_signed else ""
             return f"<{tag}{name}>{author}{self.paragraphs(2, words)}</{tag}>"
 
         return self.box("comment", self.maybe(0.7, self.title) + self.repeat(1, 6, comment))

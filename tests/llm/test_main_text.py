@@ -18,8 +18,30 @@ from tests.support import rows
 ONE, TWO, OTHER = prose(60, 1), prose(40, 2), prose(30, 3)
 STORY, TEXT = f"<h1>Title</h1><p>{ONE}</p><p>{TWO}</p>", f"Title {ONE} {TWO}"
 LINKS = "<ul>" + "<li><a href='/'>Some section</a>" * 5 + "</ul>"
+SIGNED = f"<div><b>Some reader</b><p>{OTHER}</p></div>" * 6
 
 CASES = {
+    "unnamed comments beside the article": (
+        f"<nav>{LINKS}</nav><main><article>{STORY}</article><section>{SIGNED}</section></main>",
+        TEXT,
+    ),
+    "unnamed comments without any hint": (
+        f"<div>{LINKS}</div><div><div>{STORY}</div><div><h3>Your say</h3>{SIGNED}</div></div>",
+        TEXT,
+    ),
+    "comments as nested articles": (
+        f"<nav>{LINKS}</nav><article>{STORY}<section><h2>Your say</h2>"
+        f"{f'<article><footer>Some reader</footer><p>{OTHER}</article>' * 4}</section></article>",
+        TEXT,
+    ),
+    "sections that are no comments": (
+        f"<div>{LINKS}</div><div><h1>Title</h1>{f'<div><h3>Part</h3><p>{TWO}</div>' * 4}</div>",
+        "Title" + f" Part {TWO}" * 4,
+    ),
+    "story right in the body": (
+        f"<body><header>Site<nav>{LINKS}</nav></header>{STORY}<aside><p>{OTHER}</aside></body>",
+        TEXT,
+    ),
     "semantic": (
         f"<header><h1>Site</h1><nav>{LINKS}</nav></header><main><article>{STORY}</article>"
         f"<section id=comments><h2>Comments</h2>"
