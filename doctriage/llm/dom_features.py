@@ -217,6 +217,7 @@ class _Nodes:
             nesting,
             nesting * (trees.upwards(is_article * 1)[self.page] == 1),
             trees.upwards(self.own_size * (nesting > 1)) / (self.size + 1),
+            in_story & (self.above & _ROLE_BITS["headline"] > 0),
             holds_story[self.page] & ~holds_story & ~in_story,
             trees.upwards(self.prose * is_article, np.maximum)[self.page] * (nesting == 0),
         ]

@@ -42,7 +42,9 @@ class _Layout:
         self.main_blocks: list[str] = []
 
     def page(self) -> str:
-        """Everything from the top of the body to its end."""
+        """Everything from the top of the body to its end, or now and then a bare article."""
+        if self.chance(0.05):
+            return self.article()
         column = self.some(0.15, self.menu, self.advert)
         column += self.maybe(1 - 0.05 * (self.named == 1), self.article)
         column += self.some(0.25, self.sharing, self.related, self.advert, self.form)
