@@ -2,22 +2,33 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doctriage.concurrency import concurrently
 from doctriage.functions.sampling import SEED
 from doctriage.model import FormModel
-from doctriage.operators import cleaning, evaluation, profiling, reports, scoring, training
+from doctriage.operators import (
+    cleaning,
+    evaluation,
+    features,
+    profiling,
+    reports,
+    scoring,
+    training,
+)
 from doctriage.operators.training import DEFAULTS, Settings, TrainingSet, in_training_split
 from doctriage.sources import spark_ml
 from doctriage.sources.models import save_model
 from doctriage.sources.scratch import checkpoint
 from doctriage.sources.tables import publish, publish_csv
 
+_FUNNEL = "cleaning_funnel"
+
 
 def train_classifier(
     corpus: DataFrame,
@@ -35,10 +46,10 @@ def train_classifier(
     training document there is no model to save, and all scores are null.
     """
     spark = corpus.sparkSession
-    funnel = Observation()
-    observed = corpus.observe(funnel, *profiling.funnel_counts())
+    observed = corpus.observe(_FUNNEL, *profiling.funnel_counts())
     documents = cleaning.with_split(cleaning.training_documents(observed), seed)
-    data = TrainingSet.from_documents(documents, stop_words)
+    counted = features.term_counts(documents, stop_words)
+    data = TrainingSet.from_features(checkpoint(counted), stop_words)
     model = training.fit(data.where(in_training_split()), settings)
     scored = scoring.with_prediction(training.apply(data.rows, model).drop("counts"))
     scores = publish(scored, f"{output}/scores")
@@ -46,8 +57,7 @@ def train_classifier(
     confusion = checkpoint(evaluation.confusion_by_threshold(scores.filter(in_training_split())))
     coefficients = training.coefficient_table(spark, model).filter("bucket >= 0")
     if data.frequencies.documents:
-        seen = (F.lit(count).cast("long").alias(name) for name, count in funnel.get.items())
-        counts = spark.range(1, numPartitions=1).select(*seen)
+        counts = _observed_funnel(counted)
     else:
         # Spark drops an observation together with a branch of the plan that gave no rows.
         counts = profiling.cleaning_funnel(corpus)
@@ -84,3 +94,15 @@ def export_model(
     """Like ``train_final_model``, but save a Spark ML ``PipelineModel`` and return its folder."""
     model = training.fit_spark_ml(cleaning.training_documents(corpus), stop_words, settings)
     return model and spark_ml.save(corpus.sparkSession, model, model_location)
+
+
+def _observed_funnel(computed: DataFrame) -> DataFrame:
+    """The counts that were observed while these rows were computed.
+
+    An ``Observation`` would deliver them too. But in Spark 4.1 it leaves the session unable to be
+    serialised, and no logistic regression that is fitted in that session can then transform rows.
+    """
+    observed = computed._jdf.queryExecution().observedMetrics().apply(_FUNNEL)
+    counts = json.loads(observed.json())
+    columns = (F.lit(count).cast("long").alias(name) for name, count in counts.items())
+    return computed.sparkSession.range(1, numPartitions=1).select(*columns)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from doctriage.model import DocumentFrequencies, FormModel
 from doctriage.operators import cleaning, scoring, shards
-from doctriage.plans import live, ranking
+from doctriage.plans import learning, live, ranking
 from doctriage.sources import files, scratch
 from doctriage.sources.delimited import read_worker_files, write_worker_files
 from doctriage.sources.folder import DataFolder
@@ -216,6 +216,13 @@ def test_a_spark_ml_model_scores_as_in_its_pipeline(spark, documents, pipeline,
     rows.assert_same_rows(found, pipeline.transform(documents).select("pdf_id", prob))
 
 
+def test_fitted_spark_ml_models_still_work_after_a_training_job(
+    spark, documents, pipeline, awkward_folder, output
+):
+    learning.train_form_classifier(spark, awkward_folder, output)
+    assert pipeline.transform(documents).select("probability").collect()
+
+
 def test_a_pipeline_with_other_features_is_refused(spark, pipeline, output):
     by_spaces = RegexTokenizer(inputCol="text", outputCol="split")
     PipelineModel([by_spaces, *pipeline.stages[1:]]).save(output)
