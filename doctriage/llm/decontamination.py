@@ -38,6 +38,7 @@ BLOCK_BYTES = 16 * 1024 * 1024
 
 _BYTES_PER_ITEM = 16
 _CELLS_AT_ONCE = 500_000
+_HITS_AT_ONCE = 500_000
 _MATCHES = (
     "doc_id long, text_hash long, item_id long, score long, similarity double,"
     " start long, length long"
@@ -48,9 +49,9 @@ _MATCHES = (
 class LeakRules:
     """What makes a seed, and how good an alignment must be to count as a leak.
 
-    An n-gram of ``seed_words`` is a seed if its chance at a given place is at most ``max_chance``
-    and at most ``max_items`` items of the block share it. The ``min_seeds`` rarest n-grams of an
-    item are seeds in any case, so that every item can be found.
+    An n-gram of ``seed_words`` is a seed if its chance at a given place is at most ``max_chance``,
+    however many items share it. The ``min_seeds`` rarest n-grams of an item are seeds in any case,
+    so that every item can be found.
 
     An alignment counts if it scores as much as a verbatim copy of ``min_similarity`` of the item,
     but of no fewer than ``min_words`` (or all of a shorter item) and no more than ``enough_words``.
@@ -58,7 +59,6 @@ class LeakRules:
 
     seed_words: int = 3
     max_chance: float = 1e-9
-    max_items: int = 16
     min_seeds: int = 8
     min_similarity: float = 0.5
     min_words: int = 8
@@ -71,14 +71,18 @@ class LeakRules:
 
 
 class _SeedIndex(NamedTuple):
-    """A block of items and their seeds; those of ``keys[i]`` lie at ``offsets[i]:offsets[i+1]``."""
+    """A block of items and their seeds; those of ``keys[i]`` lie at ``offsets[i]:offsets[i+1]``.
+
+    An n-gram that an item repeats is one seed, with its first and its last place in the item.
+    """
 
     item_ids: pa.Array
     items: Sequences
     keys: np.ndarray
     offsets: np.ndarray
     seed_items: np.ndarray
-    seed_places: np.ndarray
+    first_places: np.ndarray
+    last_places: np.ndarray
 
 
 def find_leaks(
@@ -185,19 +189,20 @@ def _index(
     starts = np.flatnonzero(words.remaining() >= rules.seed_words)
     items, keys = words.owners()[starts], window_hashes(hashes, rules.seed_words)[starts]
     chances = math.prod(frequencies[words.codes[starts + step]] for step in range(rules.seed_words))
-    _, grams = np.unique(keys, return_inverse=True)
-    items_per_gram = np.bincount(np.unique(np.stack([grams, items]), axis=1)[0])
-    is_template = items_per_gram[grams] > rules.max_items
 
-    by_rarity = np.lexsort((chances, is_template, items))
-    is_seed = (chances <= rules.max_chance) & ~is_template
+    by_rarity = np.lexsort((chances, items))
+    is_seed = chances <= rules.max_chance
     is_seed[by_rarity] |= np.arange(len(items)) - np.searchsorted(items, items) < rules.min_seeds
     seeds = np.flatnonzero(is_seed)
-    seeds = seeds[np.argsort(keys[seeds])]
-    runs = arrays.run_offsets(keys[seeds])
-    places = starts[seeds] - words.offsets[items[seeds]]
+    seeds = seeds[np.argsort(keys[seeds], kind="stable")]
+    keys, items, places = keys[seeds], items[seeds], starts[seeds] - words.offsets[items[seeds]]
+    repeats = np.union1d(arrays.run_offsets(keys), arrays.run_offsets(items))
+    firsts, lasts = repeats[:-1], repeats[1:] - 1
+    runs = arrays.run_offsets(keys[firsts])
     sequences = Sequences(hashes, words.offsets[:-1], words.counts())
-    return _SeedIndex(item_ids, sequences, keys[seeds[runs[:-1]]], runs, items[seeds], places)
+    return _SeedIndex(
+        item_ids, sequences, np.unique(keys), runs, items[firsts], places[firsts], places[lasts]
+    )
 
 
 def _search(
@@ -211,7 +216,21 @@ def _search(
 def _leaks(rows: pa.RecordBatch, index: _SeedIndex, rules: LeakRules) -> Iterator[pa.RecordBatch]:
     words = split_terms(rows["text"])
     hashes = words.hashes()
-    owners, items, starts, stops = _seeded_passages(words, hashes, index, rules.seed_words)
+    for hits, seeds in _seed_hits(words, hashes, index, rules.seed_words):
+        passages = _seeded_passages(words, index, hits, seeds)
+        yield from _aligned(rows, words, hashes, passages, index, rules)
+
+
+def _aligned(
+    rows: pa.RecordBatch,
+    words: Words,
+    hashes: np.ndarray,
+    passages: tuple[np.ndarray, ...],
+    index: _SeedIndex,
+    rules: LeakRules,
+) -> Iterator[pa.RecordBatch]:
+    """Those of the passages that align well enough with their items."""
+    owners, items, starts, stops = passages
 
     def pairs(chosen: slice | np.ndarray) -> tuple[Sequences, Sequences]:
         values, item_starts, item_lengths = index.items
@@ -239,23 +258,44 @@ def _leaks(rows: pa.RecordBatch, index: _SeedIndex, rules: LeakRules) -> Iterato
         )
 
 
-def _seeded_passages(
+def _seed_hits(
     words: Words, hashes: np.ndarray, index: _SeedIndex, seed_words: int
-) -> tuple[np.ndarray, ...]:
-    """Text, item, start and stop of the passages around seeds; those that overlap are merged."""
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Every pair of a place in the texts and a seed that stands there, a few items at a time.
+
+    An item has one pair per place at most, so memory does not grow with the items that share seeds.
+    """
     found = arrays.index_in(window_hashes(hashes, seed_words), index.keys)
     hits = np.flatnonzero((found >= 0) & (words.remaining() >= seed_words))
-    fan_out = np.diff(index.offsets)[found[hits]]
-    seeds, hits = arrays.ranges(index.offsets[found[hits]], fan_out), np.repeat(hits, fan_out)
-    items, before = index.seed_items[seeds], index.seed_places[seeds]
+    found = found[hits]
+    keys, uses = np.unique(found, return_counts=True)
+    hits, first_hits = hits[np.argsort(found)], arrays.offsets_of(uses)[:-1]
+
+    fan_out = index.offsets[keys + 1] - index.offsets[keys]
+    seeds = arrays.ranges(index.offsets[keys], fan_out)
+    by_item = np.argsort(index.seed_items[seeds])
+    seeds = seeds[by_item]
+    first_hits, uses = np.repeat(first_hits, fan_out)[by_item], np.repeat(uses, fan_out)[by_item]
+    runs = arrays.run_offsets(index.seed_items[seeds])
+    for items in arrays.slices_within(arrays.segment_sums(uses, runs), _HITS_AT_ONCE):
+        some = slice(runs[items.start], runs[items.stop])
+        yield hits[arrays.ranges(first_hits[some], uses[some])], np.repeat(seeds[some], uses[some])
+
+
+def _seeded_passages(
+    words: Words, index: _SeedIndex, hits: np.ndarray, seeds: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """Text, item, start and stop of the passages around seeds; those that overlap are merged."""
+    items = index.seed_items[seeds]
+    before, after = index.last_places[seeds], index.items.lengths[items] - index.first_places[seeds]
     owners = np.searchsorted(words.offsets, hits, "right") - 1
 
     # Insertions may have doubled the length of a copy on either side of the seed.
     starts = np.maximum(hits - 2 * before, words.offsets[owners])
-    stops = np.minimum(hits + 2 * (index.items.lengths[items] - before), words.offsets[owners + 1])
+    stops = np.minimum(hits + 2 * after, words.offsets[owners + 1])
     order = np.lexsort((starts, items))
     owners, items, starts, stops = owners[order], items[order], starts[order], stops[order]
-    apart = items * len(hashes)
+    apart = items * len(words.codes)
     reach = np.maximum.accumulate(stops + apart)
     opens = starts + apart >= np.concatenate([[0], reach])[:-1]
     return owners[opens], items[opens], starts[opens], (reach - apart)[np.roll(opens, -1)]

@@ -86,6 +86,30 @@ def test_an_item_that_leaked_into_every_document_keeps_its_seeds(spark, tables):
     assert decontamination.find_leaks(documents, tables[1]).count() == 500
 
 
+def best_scores(spark, texts, items):
+    """The best score found for each pair of a text and an item, both given as lists of words."""
+    documents = spark.createDataFrame(enumerate(map(" ".join, texts)), DOCUMENTS)
+    benchmark = spark.createDataFrame(enumerate(map(" ".join, items)), "item_id long, text string")
+    leaks = decontamination.find_leaks(documents, benchmark)
+    return {row[:2]: row[2] for row in leaks.groupBy("doc_id", "item_id").max("score").collect()}
+
+
+@pytest.mark.parametrize("count, hits_at_once", [(17, 500_000), (40, 700)])
+def test_a_passage_that_many_items_share(spark, monkeypatch, count, hits_at_once):
+    monkeypatch.setattr(decontamination, "_HITS_AT_ONCE", hits_at_once, raising=False)
+    passage = invented(200, "passage")
+    items = [passage + invented(12, f"question {n}") for n in range(count)]
+    texts = [invented(30, 1) + passage + invented(30, 2), passage[90:104], passage[:12], items[3]]
+    scores = {
+        (doc_id, item_id): smith_waterman(item, text)[0]
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+    }
+    expected = {pair: score for pair, score in scores.items() if score >= 13 * MATCH}
+    assert len(expected) == 3 * count
+    assert best_scores(spark, [*texts, invented(20_000, "clean")], items) == expected
+
+
 def test_empty_tables(tables):
     documents, benchmark = tables
     assert decontamination.flag_contaminated(documents.limit(0), benchmark).collect() == []
