@@ -14,9 +14,6 @@ import pyarrow as pa
 from doctriage.llm import arrays
 from doctriage.llm.words import code_points, map_characters
 
-# Stands for all those characters after a context for which a pruned model has no room.
-PRUNED = "\0"
-
 _BLANK = ord(" ")
 
 # Below the lowest order, each of about this many letters is equally likely.
@@ -80,27 +77,39 @@ def character_grams(texts: pa.Array, order: int) -> Grams:
     return Grams(distinct, codes, arrays.offsets_of(counts))
 
 
-def fit_level(grams: np.ndarray, counts: np.ndarray) -> Level:
+def estimate_discount(once: int, twice: int) -> float:
+    """What every count of an order gives up, from how many of its counts are 1 and 2."""
+    return (once + 1) / (once + 1 + 2 * (twice + 1))
+
+
+def fit_level(grams: np.ndarray, counts: np.ndarray, discount: float | None = None) -> Level:
     """One order from its distinct n-grams.
 
     ``counts`` are occurrences at the highest order. At lower ones they are continuation counts: the
-    number of different characters seen in front of the n-gram.
+    number of different characters seen in front of the n-gram. Given the ``discount`` of the whole
+    order, it can be fitted in parts, each of which has all the n-grams of its contexts.
     """
     keys = _hash_columns(grams.T, len(grams))
     seen = np.flatnonzero(counts > 0)
     seen = seen[np.argsort(keys[seen])]
     keys, grams, counts = keys[seen], grams[seen], counts[seen]
-    once, twice = np.sum(counts == 1) + 1, np.sum(counts == 2) + 1
-    discount = once / (once + 2 * twice)
+    if discount is None:
+        discount = estimate_discount(np.sum(counts == 1), np.sum(counts == 2))
     contexts, owners = np.unique(_hash_columns(grams.T[:-1], len(grams)), return_inverse=True)
     totals = np.bincount(owners, counts)
-    is_kept = grams[:, -1] != ord(PRUNED)
     return Level(
-        SortedTable(keys[is_kept], ((counts - discount) / totals[owners])[is_kept]),
-        SortedTable(contexts, np.bincount(owners, np.where(is_kept, discount, counts)) / totals),
+        SortedTable(keys, (counts - discount) / totals[owners]),
+        SortedTable(contexts, discount * np.bincount(owners) / totals),
     )
 
 
+def needed_keys(grams: np.ndarray) -> list[np.ndarray]:
+    """The keys that ``bits`` looks up for these n-grams, in each table of each level in turn."""
+    endings = (grams.T[-length:] for length in range(1, grams.shape[1] + 1))
+    parts = (part for columns in endings for part in (columns, columns[:-1]))
+    return [pa.array(_hash_columns(part, len(grams))).unique().to_numpy() for part in parts]
+
+
 def bits(model: list[Level], grams: np.ndarray) -> np.ndarray:
     """How surprising the last character of each n-gram is; ``model`` starts at the lowest order."""
     probabilities = np.full(len(grams), 1 / _ALPHABET)

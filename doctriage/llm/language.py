@@ -4,11 +4,15 @@ A text belongs to the language whose model needs the fewest bits per character f
 the n-grams of all labelled texts, summing inside each task first. A tenth of the texts is counted
 apart as well, so that models without them can be tried on them. That trial calibrates the
 confidence, and the cross-entropy above which a text is rejected as being in no known language.
+
+Every n-gram stays in the model. A small model is broadcast. A large one is a stored table, from
+which a join brings each piece of text the entries that it needs. Both give the same results.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 from statistics import NormalDist
@@ -16,13 +20,15 @@ from statistics import NormalDist
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from doctriage.llm import arrays, kneser_ney
-from doctriage.llm.columns import valid_text
+from doctriage.llm.columns import named, valid_text
 from doctriage.llm.tasks import broadcast
 from doctriage.llm.words import code_points, text_pieces
+from doctriage.operators.joins import lookup_join
 from doctriage.operators.partitions import spread
 from doctriage.sources.scratch import stage
 
@@ -40,6 +46,7 @@ _SHARPNESS_COSTS = 0.25 * np.abs(np.log2(_SHARPNESS_CHOICES))
 _BINS_PER_BIT = 100
 _COUNTS_IN_MEMORY = 500_000
 _PREDICTION = "lang_pred string, score double, cross_entropy double, rejected boolean"
+_ENTRIES = "language int, table int, key long, value double"
 
 
 @dataclass(frozen=True)
@@ -62,16 +69,31 @@ class LanguageModel:
         return np.stack(totals, axis=1) / np.maximum(lengths, 1)[:, None], lengths
 
 
+@dataclass(frozen=True)
+class StoredLanguageModel:
+    """A ``LanguageModel`` whose numbers are the rows of ``entries``, in the shared folder.
+
+    A row names its ``language`` by position, and its ``table`` by position among those of all
+    levels, as in ``kneser_ney.needed_keys``.
+    """
+
+    languages: list[str]
+    order: int
+    entries: DataFrame
+    max_entropies: np.ndarray
+    sharpness: float = 1.0
+
+
 def fit_language_model(
     labelled: DataFrame,
     order: int = ORDER,
     max_ngrams: int = MAX_NGRAMS,
     false_rejection_rate: float = FALSE_REJECTION_RATE,
-) -> LanguageModel:
+) -> LanguageModel | StoredLanguageModel:
     """Learn from ``text`` and ``lang``. Rows that lack either, or any letter, teach nothing.
 
-    The model is broadcast, so it holds at most ``max_ngrams`` n-grams: lower orders before higher
-    ones, and the frequent before the rare. The counts of any others go to the next lower order.
+    A model of more than ``max_ngrams`` n-grams is fitted in shards and stored instead of being
+    held in memory, which changes none of its results.
     About ``false_rejection_rate`` of the texts in a known language will be rejected; a language
     with hardly a text in the trial rejects none.
     """
@@ -82,16 +104,21 @@ def fit_language_model(
     rows = labelled.select(F.col("lang").cast("string"), valid_text(), in_trial.alias("in_trial"))
     rows = spread(rows.dropna())
     counts = stage(_kneser_ney_counts(rows, order))
-    counts = (_pruned(counts, max_ngrams) if counts.count() > max_ngrams else counts).toArrow()
-    model = _assemble(counts, "all", order)
+    if (size := counts.count()) > max_ngrams:
+        fit = partial(_store, counts, math.ceil(size / _COUNTS_IN_MEMORY))
+    else:
+        fit = partial(_assemble, counts.toArrow())
+    model = fit("all", order)
     if not model.languages:
         return model
-    trial_model = _assemble(counts, "outside_trial", order)
+    trial_model = fit("outside_trial", order)
     limits, sharpness = _calibrate(rows.filter("in_trial"), trial_model, false_rejection_rate)
     return replace(model, max_entropies=limits, sharpness=sharpness)
 
 
-def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_language(
+    documents: DataFrame, model: LanguageModel | StoredLanguageModel
+) -> DataFrame:
     """Add or replace four columns that depend on the row's whole ``text`` and nothing else.
 
     * ``lang_pred``: the best language, the first by code point of any that tie.
@@ -100,8 +127,10 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     * ``rejected``: whether even that language fits too badly.
 
     A null text, a text without a letter, and any text if the model knows no language, is ``und``
-    with score 0, no cross-entropy, and rejected.
+    with score 0, no cross-entropy, and rejected. A stored model takes a stream only batch by batch.
     """
+    if isinstance(model, StoredLanguageModel):
+        return _identify_by_join(documents, model)
     shared = broadcast(documents.sparkSession, model)
 
     @F.arrow_udf(_PREDICTION)
@@ -114,6 +143,73 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     return spread(documents).withColumns({name: prediction[name] for name in names})
 
 
+def _identify_by_join(documents: DataFrame, model: StoredLanguageModel) -> DataFrame:
+    def predict(known: LanguageModel, rows: pa.RecordBatch) -> pa.RecordBatch:
+        return rows.select(["digest"]).append_column("prediction", _predict(known, rows["text"]))
+
+    digest = F.unhex(F.sha2(F.coalesce(valid_text(), F.lit("")), 256)).alias("digest")
+    texts = spread(documents.select(digest, valid_text()))
+    schema = f"digest binary, prediction struct<{_PREDICTION}>"
+    predictions = stage(_map_pieces(texts, model, predict, schema))
+    rows = documents.select(digest, F.struct(*map(named, documents.columns)).alias("row"))
+    columns = {name: F.col("row")[name] for name in documents.columns}
+    names = predictions.schema["prediction"].dataType.names
+    columns |= {name: F.col("prediction")[name] for name in names}
+    joined = lookup_join(rows, predictions, ["digest"], "left", has_copies=True)
+    return joined.select(*(column.alias(name) for name, column in columns.items()))
+
+
+def _map_pieces(
+    rows: DataFrame,
+    model: StoredLanguageModel,
+    work: Callable[[LanguageModel, pa.RecordBatch], pa.RecordBatch],
+    schema: str,
+) -> DataFrame:
+    """Apply ``work`` to each piece of the rows and the part of the model that its texts need."""
+    order = model.order
+    outline = LanguageModel(model.languages, [], model.max_entropies, model.sharpness)
+
+    def apply(piece: pa.Table, entries: pa.Table) -> pa.Table:
+        known = replace(outline, models=_levels(entries, len(outline.languages), order))
+        batches = piece.combine_chunks().to_batches()
+        return pa.Table.from_batches([work(known, batch) for batch in batches])
+
+    pieces = stage(rows.mapInArrow(_number_pieces, f"{rows.schema.toDDL()}, piece long"))
+    needed = pieces.select("piece", "text").mapInArrow(
+        partial(_needed_entries, order), "piece long, table int, key long"
+    )
+    entries = needed.join(model.entries.hint("merge"), ["table", "key"])
+    return pieces.groupBy("piece").cogroup(entries.groupBy("piece")).applyInArrow(apply, schema)
+
+
+def _number_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pieces = (batch[piece] for batch in batches for piece in text_pieces(batch["text"]))
+    for number, rows in enumerate(pieces, start=TaskContext.get().partitionId() << 32):
+        yield rows.append_column("piece", pa.array(np.full(len(rows), number, np.int64)))
+
+
+def _needed_entries(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        runs = arrays.run_offsets(batch["piece"].to_numpy())
+        for start, stop in zip(runs, runs[1:]):
+            grams = kneser_ney.character_grams(batch["text"][start:stop], order)
+            for table, keys in enumerate(kneser_ney.needed_keys(grams.distinct)):
+                piece = pa.repeat(batch["piece"][start], len(keys))
+                tables = np.full(len(keys), table, np.int32)
+                yield pa.record_batch({"piece": piece, "table": tables, "key": keys.view(np.int64)})
+
+
+def _levels(entries: pa.Table, languages: int, order: int) -> list[list[kneser_ney.Level]]:
+    """The character models that some entries of a stored model make up. Repeats do no harm."""
+    numbers = entries["language"].to_numpy() * 2 * order + entries["table"].to_numpy()
+    keys, values = entries["key"].to_numpy().view(np.uint64), entries["value"].to_numpy()
+    ranks = np.lexsort((keys, numbers))
+    bounds = np.searchsorted(numbers[ranks], np.arange(1, languages * 2 * order))
+    tables = [kneser_ney.SortedTable(keys[own], values[own]) for own in np.split(ranks, bounds)]
+    levels = list(map(kneser_ney.Level, tables[::2], tables[1::2]))
+    return [levels[start : start + order] for start in range(0, len(levels), order)]
+
+
 def _kneser_ney_counts(rows: DataFrame, order: int) -> DataFrame:
     """Per ``lang`` and ``gram`` of any order, its count in ``all`` texts and ``outside_trial``."""
     schema = "lang string, in_trial boolean, gram string, uses long"
@@ -132,17 +228,6 @@ def _kneser_ney_counts(rows: DataFrame, order: int) -> DataFrame:
     return highest.unionByName(lower)
 
 
-def _pruned(counts: DataFrame, max_ngrams: int) -> DataFrame:
-    """The most useful n-grams, and for each of their contexts the sum of all others."""
-    key = ["lang", "gram"]
-    worth = [F.length("gram"), F.desc("outside_trial"), F.xxhash64(*key)]
-    kept = stage(counts.orderBy(*worth).limit(max_ngrams))
-    lumped = F.concat(F.left("gram", F.length("gram") - 1), F.lit(kneser_ney.PRUNED))
-    others = counts.join(kept, key, "anti").withColumn("gram", lumped).groupBy(*key)
-    others = others.agg(*(F.sum(name).alias(name) for name in ("all", "outside_trial")))
-    return kept.unionByName(others.join(kept.withColumn("gram", lumped), key, "semi"))
-
-
 def _count_grams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def summed(tables: list[pa.Table]) -> list[pa.RecordBatch]:
         groups = pa.concat_tables(tables).group_by(["lang", "in_trial", "gram"], use_threads=False)
@@ -177,8 +262,7 @@ def _pieces_by_label(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
 def _assemble(counts: pa.Table, column: str, order: int) -> LanguageModel:
     def level(rows: pa.Table, length: int) -> kneser_ney.Level:
         rows = rows.filter(pc.equal(pc.utf8_length(rows["gram"]), length))
-        grams = code_points(rows["gram"].to_numpy().tolist())[0].reshape(-1, length)
-        return kneser_ney.fit_level(grams, rows[column].to_numpy())
+        return _fit_level(rows, column, length)
 
     languages = sorted(counts["lang"].unique().to_pylist())
     by_language = (counts.filter(pc.equal(counts["lang"], lang)) for lang in languages)
@@ -186,8 +270,46 @@ def _assemble(counts: pa.Table, column: str, order: int) -> LanguageModel:
     return LanguageModel(languages, models, np.full(len(languages), np.inf))
 
 
-def _calibrate(rows: DataFrame, model: LanguageModel, rate: float) -> tuple[np.ndarray, float]:
-    """Each language's cross-entropy quantile, and the sharpness with the least squared error."""
+def _store(counts: DataFrame, shards: int, column: str, order: int) -> StoredLanguageModel:
+    """Fit each order of each language in shards; the n-grams of a context stay together."""
+    counts = counts.withColumn("length", F.length("gram"))
+    rare = counts.groupBy("lang", "length").agg(*(F.count_if(F.col(column) == n) for n in (1, 2)))
+    discounts = {row[:2]: kneser_ney.estimate_discount(*row[2:]) for row in rare.collect()}
+    languages = sorted({lang for lang, _ in discounts})
+
+    def fit(rows: pa.Table) -> pa.Table:
+        lang, length = rows["lang"][0].as_py(), rows["length"][0].as_py()
+        level, parts = _fit_level(rows, column, length, discounts[lang, length]), []
+        for table, (keys, values) in enumerate(level, start=2 * (length - 1)):
+            numbers = (np.full(len(keys), n, np.int32) for n in (languages.index(lang), table))
+            columns = [*numbers, keys.view(np.int64), values]
+            parts.append(pa.table(columns, ["language", "table", "key", "value"]))
+        return pa.concat_tables(parts)
+
+    shard = F.pmod(F.xxhash64(F.left("gram", F.col("length") - 1)), F.lit(shards))
+    groups = counts.withColumn("shard", shard).groupBy("lang", "length", "shard")
+    entries = stage(groups.applyInArrow(fit, _ENTRIES))
+    return StoredLanguageModel(languages, order, entries, np.full(len(languages), np.inf))
+
+
+def _fit_level(
+    rows: pa.Table, column: str, length: int, discount: float | None = None
+) -> kneser_ney.Level:
+    grams = code_points(rows["gram"].to_numpy().tolist())[0].reshape(-1, length)
+    return kneser_ney.fit_level(grams, rows[column].to_numpy(), discount)
+
+
+def _trial_histogram(rows: DataFrame, model: LanguageModel | StoredLanguageModel) -> list[Row]:
+    """Per language and bin of cross-entropy, the texts and their errors at each sharpness."""
+    known = rows.filter(F.col("lang").isin(model.languages))
+    schema = "language long, bin long, errors array<double>"
+
+    def summed(outcomes: DataFrame) -> list[Row]:
+        errors = [F.sum(F.col("errors")[choice]) for choice in range(len(_SHARPNESS_CHOICES))]
+        return outcomes.groupBy("language", "bin").agg(F.count("*"), *errors).collect()
+
+    if isinstance(model, StoredLanguageModel):
+        return summed(_map_pieces(known, model, _trial_outcomes, schema))
     shared = broadcast(rows.sparkSession, model)
 
     def try_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,11 +317,16 @@ def _calibrate(rows: DataFrame, model: LanguageModel, rate: float) -> tuple[np.n
             for piece in text_pieces(batch["text"]):
                 yield _trial_outcomes(shared.value, batch[piece])
 
-    known = rows.filter(F.col("lang").isin(model.languages))
-    outcomes = known.mapInArrow(try_out, "language long, bin long, errors array<double>")
-    errors = [F.sum(F.col("errors")[choice]) for choice in range(len(_SHARPNESS_CHOICES))]
-    histogram = outcomes.groupBy("language", "bin").agg(F.count("*"), *errors).collect()
+    histogram = summed(known.mapInArrow(try_out, schema))
     shared.destroy()
+    return histogram
+
+
+def _calibrate(
+    rows: DataFrame, model: LanguageModel | StoredLanguageModel, rate: float
+) -> tuple[np.ndarray, float]:
+    """Each language's cross-entropy quantile, and the sharpness with the least squared error."""
+    histogram = _trial_histogram(rows, model)
     limits = model.max_entropies.copy()
     if not histogram:
         return limits, model.sharpness

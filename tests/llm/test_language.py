@@ -58,9 +58,17 @@ def test_odd_texts_and_an_unknown_language(spark):
     labelled = [("one", prose(60, n)) for n in range(150)]
     labelled += [("two", text.lower().translate(shifted)) for _, text in labelled]
     model = language.fit_language_model(spark.createDataFrame(labelled, LABELLED), max_ngrams=5000)
-    assert sum(len(level.probabilities.keys) for one in model.models for level in one) == 5000
+    models = language._levels(model.entries.toArrow(), 2, language.ORDER)
+    padded = [(lang, f"   {text.lower().replace('.', '')} ") for lang, text in labelled]
+    seen = {
+        (lang, text[stop - size : stop])
+        for lang, text in padded
+        for stop in range(4, len(text) + 1)
+        for size in range(1, 5)
+    }
+    assert sum(len(level.probabilities.keys) for one in models for level in one) == len(seen) > 5000
     endings = np.array([[*map(ord, " ab"), last] for last in range(2**16)], np.uint32)
-    assert np.exp2(-kneser_ney.bits(model.models[0], endings)).sum() == pytest.approx(1)
+    assert np.exp2(-kneser_ney.bits(models[0], endings)).sum() == pytest.approx(1)
 
     texts = [None, "", "12 ?!", prose(100_000, "long"), "Это совсем другой язык.", "squwt rusty"]
     frame = with_clashing_columns(
@@ -72,6 +80,23 @@ def test_odd_texts_and_an_unknown_language(spark):
     assert found[4].rejected and found[4].lang_pred in model.languages
 
 
+def test_a_model_too_large_to_broadcast_gives_the_same_results(spark, monkeypatch):
+    # Made-up languages: a large one, a small one close to it, and one with a single text.
+    shifted = str.maketrans("ab", "qr")
+    labelled = [("large", prose(60, n)) for n in range(150)] + [("tiny", "甲乙丙丁戊己庚辛")]
+    labelled += [("small", prose(60, -n).lower().translate(shifted)) for n in range(1, 20)]
+    texts = [None, "", "42", *(prose(n, "new") for n in (1, 5, 5, 900))]
+    documents = spark.createDataFrame(enumerate(texts + [text for _, text in labelled]), DOCUMENTS)
+    labelled = spark.createDataFrame(labelled, LABELLED)
+    whole = language.fit_language_model(labelled)
+    monkeypatch.setattr(language, "_COUNTS_IN_MEMORY", 10_000)
+    stored = language.fit_language_model(labelled, max_ngrams=5000)
+    expected, found = (language.identify_language(documents, model) for model in (whole, stored))
+    assert found.dtypes == expected.dtypes
+    assert sorted(found.collect()) == sorted(expected.collect())
+    assert (stored.sharpness, *stored.max_entropies) == (whole.sharpness, *whole.max_entropies)
+
+
 def test_nothing_to_learn_from(spark):
     model = language.fit_language_model(spark.createDataFrame([], LABELLED))
     found = language.identify_language(spark.createDataFrame([(1, "text")], DOCUMENTS), model)
