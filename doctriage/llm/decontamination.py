@@ -2,7 +2,7 @@
 
 Rare n-grams of the items are the seeds. Wherever a document holds one, the passage around it is
 aligned with the item by Smith-Waterman. Texts are compared as lower-cased runs of letters and
-digits.
+digits; in scripts that are written without spaces, each character counts as a word.
 
 A seed is rare if its words, at their frequencies in the whole corpus, seldom meet by chance. The
 n-gram's own count would be the wrong measure: an item that leaked a million times would lose its
@@ -51,7 +51,8 @@ class LeakRules:
 
     An n-gram of ``seed_words`` is a seed if its chance at a given place is at most ``max_chance``,
     however many items share it. The ``min_seeds`` rarest n-grams of an item are seeds in any case,
-    so that every item can be found.
+    and so is the rarest of every stretch that is long enough to be a leak. An item shorter than
+    ``seed_words`` is its own seed. So no verbatim leak is missed.
 
     An alignment counts if it scores as much as a verbatim copy of ``min_similarity`` of the item,
     but of no fewer than ``min_words`` (or all of a shorter item) and no more than ``enough_words``.
@@ -74,10 +75,12 @@ class _SeedIndex(NamedTuple):
     """A block of items and their seeds; those of ``keys[i]`` lie at ``offsets[i]:offsets[i+1]``.
 
     An n-gram that an item repeats is one seed, with its first and its last place in the item.
+    ``widths`` are the lengths that seeds have, in words.
     """
 
     item_ids: pa.Array
     items: Sequences
+    widths: np.ndarray
     keys: np.ndarray
     offsets: np.ndarray
     seed_items: np.ndarray
@@ -92,8 +95,8 @@ def find_leaks(
 
     A row has ``doc_id``, ``text_hash``, the benchmark's ``item_id``, the alignment's ``score``, its
     ``similarity`` (1 for a whole verbatim copy) and the passage's ``start`` and ``length`` in
-    words. Null and empty texts match nothing, nor do items shorter than a seed. Repeated documents
-    give repeated rows, repeated items count once, and null ids are passed on.
+    words. Null and empty texts match nothing. Repeated documents give repeated rows, repeated items
+    count once, and null ids are passed on.
     """
     texts = spread(documents.select(_identity().alias("identity"), valid_text()))
     texts = texts.select("identity.*", "text")
@@ -185,14 +188,24 @@ def _word_frequencies(texts: DataFrame, vocabulary: pa.Array) -> np.ndarray:
 def _index(
     item_ids: pa.Array, words: Words, frequencies: np.ndarray, rules: LeakRules
 ) -> _SeedIndex:
-    hashes = words.hashes()
-    starts = np.flatnonzero(words.remaining() >= rules.seed_words)
-    items, keys = words.owners()[starts], window_hashes(hashes, rules.seed_words)[starts]
-    chances = math.prod(frequencies[words.codes[starts + step]] for step in range(rules.seed_words))
+    hashes, owners = words.hashes(), words.owners()
+    item_widths = np.minimum(words.counts(), rules.seed_words)
+    starts = np.flatnonzero(words.remaining() >= item_widths[owners])
+    items = owners[starts]
+    widths = np.unique(item_widths[items])
+    keys, chances = np.zeros(len(starts), np.uint64), np.ones(len(starts))
+    for width in widths:
+        own = item_widths[items] == width
+        keys[own] = window_hashes(hashes, width)[starts[own]]
+        for step in range(width):
+            chances[own] *= frequencies[words.codes[starts[own] + step]]
 
     by_rarity = np.lexsort((chances, items))
     is_seed = chances <= rules.max_chance
     is_seed[by_rarity] |= np.arange(len(items)) - np.searchsorted(items, items) < rules.min_seeds
+    leak_words = np.ceil(rules.needed_scores(words.counts()) / MATCH).astype(np.int64)
+    spans = np.maximum(leak_words - item_widths + 1, 1)
+    is_seed[_rarest_of_stretches(chances, items, spans[items])] = True
     seeds = np.flatnonzero(is_seed)
     seeds = seeds[np.argsort(keys[seeds], kind="stable")]
     keys, items, places = keys[seeds], items[seeds], starts[seeds] - words.offsets[items[seeds]]
@@ -200,9 +213,19 @@ def _index(
     firsts, lasts = repeats[:-1], repeats[1:] - 1
     runs = arrays.run_offsets(keys[firsts])
     sequences = Sequences(hashes, words.offsets[:-1], words.counts())
-    return _SeedIndex(
-        item_ids, sequences, np.unique(keys), runs, items[firsts], places[firsts], places[lasts]
-    )
+    located = items[firsts], places[firsts], places[lasts]
+    return _SeedIndex(item_ids, sequences, widths, np.unique(keys), runs, *located)
+
+
+def _rarest_of_stretches(chances: np.ndarray, items: np.ndarray, spans: np.ndarray) -> np.ndarray:
+    """For each n-gram ``i``, the rarest of the ``spans[i]`` from there, if its item has so many."""
+    left = np.searchsorted(items, items, "right") - np.arange(len(items))
+    firsts = np.flatnonzero(left >= spans)
+    rarest, lasts = firsts, firsts + spans[firsts] - 1
+    for step in range(1, spans.max(initial=0)):
+        others = np.minimum(firsts + step, lasts)
+        rarest = np.where(chances[others] < chances[rarest], others, rarest)
+    return rarest
 
 
 def _search(
@@ -216,7 +239,7 @@ def _search(
 def _leaks(rows: pa.RecordBatch, index: _SeedIndex, rules: LeakRules) -> Iterator[pa.RecordBatch]:
     words = split_terms(rows["text"])
     hashes = words.hashes()
-    for hits, seeds in _seed_hits(words, hashes, index, rules.seed_words):
+    for hits, seeds in _seed_hits(words, hashes, index):
         passages = _seeded_passages(words, index, hits, seeds)
         yield from _aligned(rows, words, hashes, passages, index, rules)
 
@@ -259,15 +282,17 @@ def _aligned(
 
 
 def _seed_hits(
-    words: Words, hashes: np.ndarray, index: _SeedIndex, seed_words: int
+    words: Words, hashes: np.ndarray, index: _SeedIndex
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Every pair of a place in the texts and a seed that stands there, a few items at a time.
 
     An item has one pair per place at most, so memory does not grow with the items that share seeds.
     """
-    found = arrays.index_in(window_hashes(hashes, seed_words), index.keys)
-    hits = np.flatnonzero((found >= 0) & (words.remaining() >= seed_words))
-    found = found[hits]
+    hits = found = np.zeros(0, np.int64)
+    for width in index.widths:
+        known = arrays.index_in(window_hashes(hashes, width), index.keys)
+        places = np.flatnonzero((known >= 0) & (words.remaining() >= width))
+        hits, found = np.append(hits, places), np.append(found, known[places])
     keys, uses = np.unique(found, return_counts=True)
     hits, first_hits = hits[np.argsort(found)], arrays.offsets_of(uses)[:-1]
 

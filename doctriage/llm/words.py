@@ -27,6 +27,7 @@ _PIECE_BYTES = 2 * 1024 * 1024
 _ASCII_SEPARATORS = string.punctuation.encode() + bytes([*range(32), 127])
 _BLANK_SEPARATORS = bytes.maketrans(_ASCII_SEPARATORS, b" " * len(_ASCII_SEPARATORS))
 _OTHER_SEPARATORS = r"[^\x00-\x7F\pL\pN\pM]+"
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]\pM*"
 
 
 def word_count(text: Column) -> Column:
@@ -73,9 +74,13 @@ def split_words(texts: pa.Array) -> Words:
 
 
 def split_terms(texts: pa.Array) -> Words:
-    """The lower-cased runs of letters and digits of each text."""
+    """The lower-cased runs of letters and digits of each text.
+
+    In scripts that are written without spaces, each character with its marks is a term.
+    """
     lowered = pc.replace_substring_regex(pc.utf8_lower(texts.fill_null("")), _OTHER_SEPARATORS, " ")
-    blanked = [raw.translate(_BLANK_SEPARATORS) for raw in _as_bytes(lowered)]
+    spaced = pc.replace_substring_regex(lowered, _UNSPACED, r" \0 ")
+    blanked = [raw.translate(_BLANK_SEPARATORS) for raw in _as_bytes(spaced)]
     return split_words(pa.array(blanked, pa.binary()).view(pa.string()))
 
 

@@ -110,6 +110,22 @@ def test_a_passage_that_many_items_share(spark, monkeypatch, count, hits_at_once
     assert best_scores(spark, [*texts, invented(20_000, "clean")], items) == expected
 
 
+def test_every_excerpt_of_an_item_of_frequent_words(spark):
+    item = invented(60, "frequent")
+    excerpts = [item[at : at + 13] for at in range(48)]
+    found = best_scores(spark, [*excerpts, item[::-1] * 50], [item])
+    assert found == {(doc_id, 0): 13 * MATCH for doc_id in range(48)}
+
+
+def test_short_items_and_scripts_without_spaces(spark):
+    # Made-up questions in Chinese and Japanese, and made-up texts around them.
+    items = [["zorbic"], ["plim", "quax"], ["哪一条河流经过这座城市？"], ["この町を流れる川はどれですか"]]
+    texts = [["a", "Zorbic."], ["plim", "quax", "b"], ["他问哪一条河流经过这座城市呢"]]
+    texts += [["ではこの町を流れる川はどれですかと聞いた"], ["quax", "plim"], ["quax"], ["这座城市很大"]]
+    found = best_scores(spark, texts, items)
+    assert found == {(n, n): terms * MATCH for n, terms in enumerate([1, 2, 11, 14])}
+
+
 def test_empty_tables(tables):
     documents, benchmark = tables
     assert decontamination.flag_contaminated(documents.limit(0), benchmark).collect() == []
