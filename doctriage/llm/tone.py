@@ -39,6 +39,9 @@ _PUNCTUATION = r"[^\pL\pN\pM\x20\x09-\x0D]+"
 # This many words of a text dilute its abuse as much as one more abusive word sharpens it.
 _DILUTING_WORDS = 100
 
+# Every stretch of this many words is also judged alone, so that a long text cannot hide it.
+_WINDOW_WORDS = 300
+
 
 def reported_stems(documents: DataFrame, reports: DataFrame, max_documents: int) -> tuple[str, ...]:
     """The beginnings of words that mark toxic documents, the ``MAX_STEMS`` commonest at most.
@@ -75,17 +78,35 @@ class Tone:
 
     def __init__(self, profile: Profile, stems: tuple[str, ...]) -> None:
         bare = pc.replace_substring_regex(pc.utf8_lower(profile.words.vocabulary), _PUNCTUATION, "")
-        self.words, self.uses, self.bare = profile.words, profile.uses, bare
+        self.words, self.owners, self.bare = profile.words, profile.owners, bare
         starts = [_is_in(pc.utf8_slice_codeunits(bare, 0, n), stems) for n in _STEM_LENGTHS]
         self.is_insult = _is_in(bare, INSULTS)[self.words.codes]
         self.is_reported = np.any(starts, axis=0)[self.words.codes]
         self.is_abusive = self.is_insult | self.is_reported
 
-    def intensity(self, marks: np.ndarray) -> np.ndarray:
-        """For each text, from 0 to 1, how much the marked words stand out. One alone does not."""
-        marked = arrays.segment_sums(marks, self.words.offsets)
-        diluted = marked + self.words.counts() / _DILUTING_WORDS
-        return np.maximum(marked - 1, 0) / np.maximum(diluted, 1)
+    def intensity(self, marks: np.ndarray, distinct: bool = False) -> np.ndarray:
+        """For each text, from 0 to 1, how much the marked words stand out. One alone does not.
+
+        It is the highest of the whole text and of all its windows. With ``distinct``, a word counts
+        once in each of these, however often it stands there.
+        """
+        places, sizes = np.flatnonzero(marks), self.words.counts()
+        owners = self.owners[places]
+        previous = np.full(len(places), -1)
+        if distinct:
+            keys = owners * len(self.bare) + self.words.codes[places]
+            order = np.argsort(keys, kind="stable")
+            is_repeat = np.diff(keys[order]) == 0
+            previous[order[1:][is_repeat]] = order[:-1][is_repeat]
+
+        # A window starts at each marked word. A word counts in those from ``first`` up to its own.
+        reach = np.maximum(places - _WINDOW_WORDS + 1, self.words.offsets[owners])
+        first = np.maximum(np.searchsorted(places, reach), previous + 1)
+        in_window = np.cumsum(np.bincount(first, minlength=len(places))) - np.arange(len(places))
+        densest = np.zeros(len(sizes), np.int64)
+        np.maximum.at(densest, owners, in_window)
+        whole = _intensity(np.bincount(owners[previous < 0], minlength=len(sizes)), sizes)
+        return np.maximum(whole, _intensity(densest, np.minimum(sizes, _WINDOW_WORDS)))
 
     def features(self) -> Features:
         """Two hashes per abusive word, its own and one that all share, scaled to the intensity."""
@@ -99,9 +120,15 @@ TONE_LABELLERS = (
     Labeller("insults", lambda text: text.intensity(text.is_insult), 0.25),
     Labeller("reported_stems", lambda text: text.intensity(text.is_reported), 0.25),
     Labeller("abuse", lambda text: text.intensity(text.is_abusive), 0.25, 0.2),
-    Labeller("varied_abuse", lambda text: text.intensity(text.is_abusive / text.uses), 0.25, 0.02),
+    Labeller(
+        "varied_abuse", lambda text: text.intensity(text.is_abusive, distinct=True), 0.25, 0.02
+    ),
 )
 
 
+def _intensity(marked: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return np.maximum(marked - 1, 0) / np.maximum(marked + words / _DILUTING_WORDS, 1)
+
+
 def _is_in(strings: pa.Array, known: tuple[str, ...]) -> np.ndarray:
     return pc.is_in(strings, pa.array(known, strings.type)).to_numpy(zero_copy_only=False)

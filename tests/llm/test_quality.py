@@ -1,11 +1,13 @@
 """The label model recovers known accuracies, and the classifier agrees with labels it never saw."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from doctriage.llm import quality, queries, tone
 from doctriage.llm.label_model import fit_label_model
+from doctriage.llm.labellers import Profile
 from tests.conftest import data_folder
 from tests.llm.support import DOCUMENTS, invented, laced, prose, with_clashing_columns
 from tests.support import rows
@@ -68,6 +70,41 @@ def test_abuse_goes_and_a_passing_mention_stays(spark, has_reports):
     assert kept == set(civil if has_reports else civil | foreign)
 
 
+def test_an_abusive_paragraph_in_a_very_long_text(spark):
+    # Made-up abuse: English insults among invented words.
+    insults = ["Idiots,", "MORON!", "scum"]
+    before, after = prose(10_000, "before"), prose(10_000, "after")
+    civil = {n: prose(200, n) for n in range(300)} | {300: f"Loser. {before} Moron. {after} Scum."}
+    abusive = {400 + n: laced(prose(200, -n), insults) for n in range(10)}
+    paragraph = laced(prose(200, "paragraph"), insults)
+    abusive |= {500: f"{before} {paragraph} {after}", 501: f"{before} {after} {paragraph}"}
+    frame = spark.createDataFrame((civil | abusive).items(), DOCUMENTS)
+    scored = quality.score_quality(frame, quality.fit_quality_model(frame)).collect()
+    assert {row.doc_id for row in scored if row.tone_score < 0.5} == set(abusive)
+
+
+@pytest.mark.parametrize("distinct", [False, True])
+def test_intensity_is_the_highest_of_the_text_and_all_its_windows(distinct):
+    def plain(words):
+        marked = [word for word in words if word != "word"]
+        count = len(set(marked) if distinct else marked)
+        return max(count - 1, 0) / max(count + len(words) / 100, 1)
+
+    # Made-up texts with insults at random places.
+    draw = np.random.default_rng(0)
+    texts = [
+        np.where(draw.random(size) < share, draw.choice(tone.INSULTS, size), "word").tolist()
+        for size in (0, 1, 40, 300, 301, 1500)
+        for share in (0, 0.005, 0.05, 1)
+    ]
+    expected = [
+        max([plain(text), *(plain(text[at : at + 300]) for at in range(len(text) - 299))])
+        for text in texts
+    ]
+    judged = tone.Tone(Profile(pa.array(map(" ".join, texts))), ())
+    assert judged.intensity(judged.is_abusive, distinct).tolist() == pytest.approx(expected)
+
+
 @pytest.mark.parametrize("marks", [[], [(0, 1), (1, 1)], [(0, 0)], [(0, 0), (2, 1)]])
 def test_reports_without_text_on_both_sides_give_no_stems(spark, marks):
     documents = spark.createDataFrame(enumerate([prose(900, 0), prose(900, 1), None]), DOCUMENTS)
