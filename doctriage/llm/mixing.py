@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from doctriage.functions.binding import let
 from doctriage.llm.apportionment import capped_shares, sainte_lague
 from doctriage.llm.columns import named
 from doctriage.llm.words import SPACE, WORD, word_count
@@ -65,14 +66,23 @@ def mix_documents(documents: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """The mix that ``plan_mix`` describes: a row for each time that it takes a document.
 
     Rows keep their columns, and ``epoch`` (from 0) and ``n_words`` are added or replaced. Where the
-    words taken are no multiple of a document's size, its last row has only the first words of the
-    ``text``. Texts without words never appear.
+    words taken are no multiple of a document's size, its last row has only those words of the
+    ``text`` that the chosen blocks cover once more than the others, in their order. If a stretch
+    both starts and ends in the document, these may be its head and its tail. Texts without words
+    never appear.
     """
     placed = _placed(documents, recipe, F.struct(*map(named, documents.columns)))
     size, taken, text = F.col("size"), F.col("taken"), F.col("carried.text")
     epochs = F.when(taken > 0, F.sequence(F.lit(0), ((taken - 1) / size).cast("int")))
     n_words = F.least(size, taken - F.col("epoch") * size)
-    part = F.slice(F.regexp_extract_all(text, F.lit(f"{WORD}{SPACE}*"), 0), 1, n_words.cast("int"))
+    skipped = F.col("skipped")
+    wrapped = F.greatest(skipped + n_words - size, F.lit(0))
+
+    def chosen(words: Column) -> Column:
+        rest = F.slice(words, (skipped + 1).cast("int"), (n_words - wrapped).cast("int"))
+        return F.concat(F.slice(words, 1, wrapped.cast("int")), rest)
+
+    part = let(F.regexp_extract_all(text, F.lit(f"{WORD}{SPACE}*"), 0), chosen)
     columns = {name: F.col("carried")[name] for name in documents.columns} | {
         "text": F.when(n_words == size, text).otherwise(F.array_join(part, "")),
         "epoch": F.col("epoch"),
@@ -83,7 +93,10 @@ def mix_documents(documents: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
 
 
 def _placed(documents: DataFrame, recipe: Recipe, carried: Column) -> DataFrame:
-    """Each document with its source's figures and the number of its words ``taken``."""
+    """Each document with its source's figures and the number of its words ``taken``.
+
+    ``skipped`` of its words lie before the start of its shard's stretch, if it holds that start.
+    """
     # As a struct, a null source joins with itself and sorts last.
     source = F.struct(F.isnull("source").alias("missing"), F.col("source").alias("name"))
     rows = spread(documents).select(
@@ -110,7 +123,10 @@ def _placed(documents: DataFrame, recipe: Recipe, carried: Column) -> DataFrame:
         return laps * size + F.least(F.greatest(in_last_lap - F.col("offset"), F.lit(0)), size)
 
     taken = F.when(size > 0, passed_until(F.col("stop")) - passed_until(F.col("start")))
-    return rows.withColumn("offset", so_far - size).withColumn("taken", taken.otherwise(0))
+    ahead = F.col("start") - F.col("offset")
+    skipped = F.when(ahead.between(0, size - 1), ahead).otherwise(0)
+    rows = rows.withColumn("offset", so_far - size)
+    return rows.withColumns({"taken": taken.otherwise(0), "skipped": skipped})
 
 
 def _quotas(shards: DataFrame, recipe: Recipe) -> DataFrame:

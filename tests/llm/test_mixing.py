@@ -5,6 +5,7 @@ from collections import Counter
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from doctriage.llm import mixing, queries
 from doctriage.llm.apportionment import sainte_lague
@@ -67,6 +68,31 @@ def test_the_sample(spark, sample_folder):
     assert_meets_targets(queries.source_mix(spark, sample_folder).collect(), documents)
 
 
+def words_on_the_ring(frame, recipe):
+    """Id, epoch and words of each row of the mix, by walking each stretch word by word."""
+    expected = Counter()
+    for row in mixing._placed(frame, recipe, F.struct("doc_id", "text")).collect():
+        visits = Counter(at % row.shard_size - row.offset for at in range(row.start, row.stop))
+        words = words_of(row.carried.text)
+        for epoch in range(recipe.max_epochs):
+            if chosen := tuple(word for at, word in enumerate(words) if visits[at] > epoch):
+                expected[row.carried.doc_id, epoch, chosen] += 1
+    return expected
+
+
+def words_in_the_mix(mix):
+    return Counter((row.doc_id, row.epoch, tuple(words_of(row.text))) for row in mix)
+
+
+@pytest.mark.parametrize("scale", [0.4, 1.5])
+def test_a_partly_taken_document_gives_the_chosen_blocks(spark, scale):
+    documents = [(n, " ".join(invented(150 + n, n)), f"source {min(n, 12)}") for n in range(30)]
+    frame, recipe = spark.createDataFrame(documents, SCHEMA), mixing.Recipe(scale=scale)
+    mix = mixing.mix_documents(frame, recipe).collect()
+    assert words_in_the_mix(mix) == words_on_the_ring(frame, recipe)
+    assert any(not documents[row.doc_id][1].startswith(row.text) for row in mix)
+
+
 def test_the_mix_holds_what_the_plan_takes_however_rows_are_split(spark):
     names = ["hot", "hot", "Zebra", "hot", "é", None, "", "hot"]
     documents = [(n, "\n".join(invented(n % 90, n)), names[n % 8]) for n in range(400)]
@@ -79,13 +105,13 @@ def test_the_mix_holds_what_the_plan_takes_however_rows_are_split(spark):
     plan = mixing.plan_mix(frame).collect()
     assert_meets_targets(plan, documents)
 
-    texts, planned, mixed = {
-        key: words_of(text) for key, text, _ in documents
-    }, Counter(), Counter()
+    planned, mixed = Counter(), Counter()
     for row in plan:
         planned[row.doc_id] += row.taken
-    for row in mixing.mix_documents(frame.repartition(3)).collect():
-        assert words_of(row.text) == texts[row.doc_id][: row.n_words]
+    mix = mixing.mix_documents(frame.repartition(3)).collect()
+    assert words_in_the_mix(mix) == words_on_the_ring(frame, mixing.Recipe())
+    for row in mix:
+        assert len(words_of(row.text)) == row.n_words
         assert row.size == "size"
         mixed[row.doc_id] += row.n_words
     assert mixed == planned
