@@ -33,7 +33,7 @@ from doctriage.operators.joins import lookup_join
 from doctriage.operators.shards import with_shard_name
 from doctriage.operators.walk import walk
 from doctriage.sources.schemas import CORPUS
-from doctriage.sources.shard_files import SHARD_FOLDERS, by_shard
+from doctriage.sources.shard_files import SHARD_FOLDERS, by_shard, store_shards
 
 
 def collect_corpus(
@@ -113,7 +113,7 @@ def _collect(
     def store_pdfs() -> DataFrame:
         collected = steps.keep("collected", corpus_rows)
         shards = by_shard(collected, "queue_position").select(*SHARD_FOLDERS, *CORPUS.names)
-        steps.store("shards", lambda: shards, SHARD_FOLDERS)
+        steps.run(["shards"], lambda: store_shards(shards, steps.table("shards")))
         failed = collected.filter(F.isnull("text"))
         failed = failed.select("run_id", "pdf_url", "from_page", "status")
         steps.store("failed_pdfs", lambda: failed)

@@ -19,12 +19,12 @@ from doctriage.operators.ordering import ranked
 from doctriage.sources.delimited import read_worker_files, write_worker_files
 from doctriage.sources.schemas import CORPUS
 from doctriage.sources.scratch import checkpoint
-from doctriage.sources.shard_files import SHARD_FOLDERS, by_shard, read_parquet_shards
+from doctriage.sources.shard_files import by_shard, read_parquet_shards, store_shards
 from doctriage.sources.tables import Table, Versions, publish, publish_apart
 
 
-def _shard_rows(good: DataFrame, runs: DataFrame | None) -> DataFrame:
-    return by_shard(shards.with_shard_name(good, runs), "record_no")
+def _store_shards(good: DataFrame, runs: DataFrame | None, table: Table) -> None:
+    store_shards(by_shard(shards.with_shard_name(good, runs), "record_no"), table)
 
 
 def write_worker_shards(
@@ -54,7 +54,7 @@ def convert_shards(parsed: DataFrame, runs: DataFrame | None, output: str) -> Da
     *_, manifest = concurrently(
         spark,
         [
-            lambda: steps.store("shards", lambda: _shard_rows(good, runs), SHARD_FOLDERS),
+            lambda: steps.run(["shards"], lambda: _store_shards(good, runs, steps.table("shards"))),
             lambda: steps.store("quarantine", lambda: shards.bad_records(working)),
             lambda: steps.keep("manifest", lambda: shards.manifest(working, runs)),
         ],
@@ -76,7 +76,7 @@ def merge_shards(parsed: DataFrame, output: str) -> DataFrame:
     """Store the good records as Parquet ``shards``, and those as one ``corpus``; return that."""
     spark, location = parsed.sparkSession, f"{output}/shards"
     good = shards.without_copies(shards.good_records(parsed))
-    Table(spark, location).store(_shard_rows(good, None), partition_by=SHARD_FOLDERS)
+    _store_shards(good, None, Table(spark, location))
     return unify_shards(spark, [location], output)
 
 

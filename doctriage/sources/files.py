@@ -30,6 +30,13 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return system.exists(path) and system.getFileStatus(path).isFile()
 
 
+def mounted_path(spark: SparkSession, location: str) -> str | None:
+    """The absolute path of ``location`` on a mounted file system; ``None`` on any other storage."""
+    system, path = _locate(spark, location)
+    uri = system.makeQualified(path).toUri()
+    return uri.getPath() if uri.getScheme() == "file" else None
+
+
 def input_bytes(rows: DataFrame, max_files: int) -> int | None:
     """The size of the files that ``rows`` come from; ``None`` if there are none or too many."""
     uris = rows._jdf.inputFiles()

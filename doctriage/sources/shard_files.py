@@ -14,6 +14,7 @@ from pyspark.sql.types import FractionalType, StructField, StructType
 
 from doctriage.concurrency import concurrently
 from doctriage.session import shuffle_partitions
+from doctriage.sources import files, mounted
 from doctriage.sources.schemas import CORPUS, SchemaError, require_columns
 from doctriage.sources.tables import Table
 
@@ -29,6 +30,18 @@ def by_shard(rows: DataFrame, sequence: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), "run_id", "worker", stretch)
 
 
+def store_shards(rows: DataFrame, table: Table) -> str:
+    """Publish rows that are partitioned ``by_shard``; return the folder of the table."""
+
+    def save(folder: str) -> None:
+        if path := files.mounted_path(table.spark, folder):
+            mounted.write_partitioned(rows, SHARD_FOLDERS, path)
+        else:
+            rows.write.partitionBy(*SHARD_FOLDERS).parquet(folder)
+
+    return table.store_parquet(save, rows.schema)
+
+
 def read_parquet_shards(
     spark: SparkSession, locations: Sequence[str], *, convert_types: bool = False
 ) -> DataFrame:

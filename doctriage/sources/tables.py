@@ -95,6 +95,11 @@ class Versions:
         """Publish what ``save`` writes to the folder that it is given; return that folder."""
         return self._add_version(save, {}, None)
 
+    def store_parquet(self, save: Callable[[str], None], schema: StructType) -> str:
+        """Like ``store_files``, for Parquet files that hold rows of the given schema."""
+        marker = {"format": "parquet", "options": {}, "schema": schema.jsonValue()}
+        return self._add_version(save, marker, None)
+
     def adopt(self, folder: str, schema: StructType) -> str:
         """Publish the Parquet files that were just written to ``folder``, by moving them.
 
@@ -102,8 +107,7 @@ class Versions:
         """
         if not files.exists(self.spark, folder):
             return self.store(self.spark.createDataFrame([], schema).coalesce(1))
-        marker = {"format": "parquet", "options": {}, "schema": schema.jsonValue()}
-        return self._add_version(partial(files.move, self.spark, folder), marker, None)
+        return self.store_parquet(partial(files.move, self.spark, folder), schema)
 
     def name_of(self, folder: str) -> str:
         """What tells the write in ``folder`` from every other one, wherever it is moved."""
