@@ -98,6 +98,22 @@ def test_collector_reads_the_latest_downloads(spark, small_folder, output):
     rows.assert_same_rows(failed, [row[:3] for row in expected if row[4] is None])
 
 
+def test_pdfs_read_before_a_stop_become_one_file_per_shard(
+    spark, small_folder, output, stopping_at
+):
+    with stopping_at("shards"):
+        crawl.collect_from_downloads(spark, small_folder, output)
+    assert not Table(spark, f"{output}/shards").current()
+    crawl.collect_from_downloads(spark, small_folder, output)
+    assert list(Table(spark, f"{output}/collected").versions()) == [1]
+
+    stored = read_stored(spark, f"{output}/shards")
+    expected = [(*row[:3], row[4]) for row in read_by_hand(small_folder)]
+    rows.assert_same_rows(stored.select("run_id", "pdf_url", "from_page", "text"), expected)
+    made = list(Path(output).glob("shards/run_id=*/shard_name=*/*"))
+    assert len(made) == stored.select("run_id", "shard_name").distinct().count()
+
+
 def test_a_crawl_goes_on_from_its_saved_walk_to_the_pages_with_forms(
     spark, small_folder, tmp_path, output, stopping_at
 ):
