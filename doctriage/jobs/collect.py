@@ -33,7 +33,7 @@ from doctriage.operators.joins import lookup_join
 from doctriage.operators.shards import with_shard_name
 from doctriage.operators.walk import walk
 from doctriage.sources.schemas import CORPUS
-from doctriage.sources.shard_files import SHARD_FOLDERS, by_shard, store_shards
+from doctriage.sources.shard_files import SHARD_FOLDERS, by_shard, read_shards, store_shards
 
 
 def collect_corpus(
@@ -77,7 +77,7 @@ def find_form_pages(
     spark = runs.sparkSession
     steps = Steps(spark, output, "form_pages", [runs, fetches, downloads, model.digest()])
     _collect(steps, runs, fetches, partial(with_last_download, downloads=downloads), SKIP_WORDS)
-    corpus = steps.keep("corpus", lambda: steps.table("shards").read().select(*CORPUS.names))
+    corpus = steps.keep("corpus", lambda: read_shards(steps.table("shards")).select(*CORPUS.names))
     scores = steps.keep("scores", lambda: corpus_scores(corpus, model))
     pages = steps.keep("form_pages", lambda: reports.pages_with_forms(scores))
     lists = {

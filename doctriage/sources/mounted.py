@@ -3,24 +3,37 @@
 There, Hadoop without its native library starts a ``chmod`` process for each folder, file and
 checksum that it makes, and the job's commit then moves the files one by one. That takes far longer
 than writing a few rows, so the tasks write these files with Arrow, in the layout that Spark uses.
+
+Spark's reader in turn holds the list of all files on the driver, and spends a task on each top
+folder and on every few dozen files. Here the list is a DataFrame, and a task reads its share of it.
 """
 
 from __future__ import annotations
 
 import itertools
+import json
+import os
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from operator import itemgetter
 from pathlib import Path
+from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.types import StructType
+
+from doctriage.session import shuffle_partitions
 
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 _ESCAPED_IN_FOLDERS = re.compile(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 
+_ROWS_PER_BATCH = 1024
+
 
 def write_partitioned(rows: DataFrame, partition_by: Sequence[str], path: str) -> None:
     """Like ``rows.write.partitionBy(*partition_by).parquet(path)``, for strings and numbers.
@@ -73,3 +86,81 @@ def _write_file(folder: Path, pieces: Iterator[pa.RecordBatch]) -> None:
         for piece in itertools.chain([first], pieces):
             writer.write_batch(piece)
     draft.replace(folder / f"part-{task.partitionId():05d}.snappy.parquet")
+
+
+def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Like ``spark.read.schema(schema).parquet(path)``, for reading all files in full."""
+    fields = to_arrow_schema(schema.toNullable())
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name in _strings(batches):
+            in_folders = dict(map(_folder_value, Path(name).relative_to(path).parts[:-1]))
+            with pa.OSFile(name) as file:
+                reader = pq.ParquetFile(file, page_checksum_verification=True)
+                for rows in reader.iter_batches(_ROWS_PER_BATCH, use_threads=False):
+                    columns = [_column(rows, field, in_folders) for field in fields]
+                    yield pa.record_batch(columns, fields.names)
+
+    return _files(spark, path).mapInArrow(read, schema.toNullable())
+
+
+def file_schemas(spark: SparkSession, path: str) -> list[StructType]:
+    """The different schemas of the files under ``path``, from the footer of each."""
+
+    def footer(name: str) -> Iterator[str]:
+        with pa.OSFile(name) as file:
+            yield from_arrow_schema(pq.read_schema(file)).toNullable().json()
+
+    found = _expanded(_files(spark, path), footer).distinct().collect()
+    return [StructType.fromJson(json.loads(schema)) for (schema,) in found]
+
+
+def _column(rows: pa.RecordBatch, field: pa.Field, in_folders: dict[str, str | None]) -> pa.Array:
+    """A column from the file or else from the names of its folders; null if neither has it."""
+    if field.name in rows.schema.names:
+        stored = rows[field.name]
+    else:
+        stored = pa.repeat(pa.scalar(in_folders.get(field.name), pa.string()), len(rows))
+    return stored if stored.type == field.type else stored.cast(field.type)
+
+
+def _folder_value(name: str) -> tuple[str, str | None]:
+    key, _, written = name.partition("=")
+    return key, None if written == _NO_VALUE else unquote(written)
+
+
+def _files(spark: SparkSession, path: str) -> DataFrame:
+    """The paths of the data files under ``path``, listed by tasks and dealt out evenly."""
+    partitions = shuffle_partitions(spark)
+    root = spark.range(1, numPartitions=1).select(F.lit(path).alias("value"))
+    folders = _expanded(root, _entries).repartition(partitions, "value")
+    return _expanded(folders, _files_under).repartition(partitions, "value")
+
+
+def _expanded(paths: DataFrame, expand: Callable[[str], Iterator[str]]) -> DataFrame:
+    """The strings that ``expand`` gives for each of the paths."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = itertools.chain.from_iterable(map(expand, _strings(batches)))
+        while some := list(itertools.islice(found, _ROWS_PER_BATCH)):
+            yield pa.record_batch({"value": some})
+
+    return paths.mapInArrow(apply, "value string")
+
+
+def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[str]:
+    for batch in batches:
+        yield from batch["value"].to_pylist()
+
+
+def _entries(folder: str) -> Iterator[str]:
+    with os.scandir(folder) as entries:
+        yield from (entry.path for entry in entries if not entry.name.startswith((".", "_")))
+
+
+def _files_under(path: str) -> Iterator[str]:
+    if os.path.isdir(path):
+        for entry in _entries(path):
+            yield from _files_under(entry)
+    else:
+        yield path

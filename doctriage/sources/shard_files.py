@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Sequence
 from functools import partial, reduce
+from pathlib import Path
 from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
@@ -23,6 +24,8 @@ SHARD_FOLDERS = ("run_id", "shard_name")
 # A longer shard is written by several tasks, as several files in its folder.
 _RECORDS_PER_TASK = 100_000
 
+_TYPES_DIFFER = "shards give one column different types"
+
 
 def by_shard(rows: DataFrame, sequence: str) -> DataFrame:
     """Partition rows for writing, so that a shard of ordinary length becomes a single file."""
@@ -42,6 +45,21 @@ def store_shards(rows: DataFrame, table: Table) -> str:
     return table.store_parquet(save, rows.schema)
 
 
+def read_shards(table: Table) -> DataFrame:
+    """All rows of the shards that ``store_shards`` has published."""
+    if path := _mounted_shards(table):
+        return mounted.read_partitioned(table.spark, path, table.schema_of(table.current().folder))
+    return table.read()
+
+
+def _mounted_shards(table: Table) -> str | None:
+    """The path of a published table, if it lies in shard folders on a mounted file system."""
+    current = table.current()
+    path = files.mounted_path(table.spark, current.folder) if current else None
+    folders = "/".join(f"{name}=*" for name in SHARD_FOLDERS)
+    return path if path and any(Path(path).glob(f"{folders}/*.parquet")) else None
+
+
 def read_parquet_shards(
     spark: SparkSession, locations: Sequence[str], *, convert_types: bool = False
 ) -> DataFrame:
@@ -97,6 +115,11 @@ def _with_declared_types(shards: DataFrame) -> DataFrame:
 
 def _read_shard_set(spark: SparkSession, location: str) -> DataFrame:
     table = Table(spark, location)
+    if path := _mounted_shards(table):
+        shards = read_shards(table)
+        stored = _merged(mounted.file_schemas(spark, path), location)
+        require_columns(stored, _in_files(shards.schema), location)
+        return shards
     current = table.current()
     reader = spark.read.option("mergeSchema", "true")
     try:
@@ -104,10 +127,23 @@ def _read_shard_set(spark: SparkSession, location: str) -> DataFrame:
             return reader.parquet(location)
         shards = table.read_folder(current.folder)
         if not shards.isEmpty():
-            in_files = StructType([c for c in shards.schema if c.name not in SHARD_FOLDERS])
-            require_columns(reader.parquet(current.folder).schema, in_files, location)
+            stored = reader.parquet(current.folder).schema
+            require_columns(stored, _in_files(shards.schema), location)
         return shards
     except Py4JJavaError as error:
         if "CANNOT_MERGE" in str(error):
-            raise SchemaError(f"{location}: shards give one column different types") from error
+            raise SchemaError(f"{location}: {_TYPES_DIFFER}") from error
         raise
+
+
+def _in_files(schema: StructType) -> StructType:
+    return StructType([column for column in schema if column.name not in SHARD_FOLDERS])
+
+
+def _merged(schemas: Sequence[StructType], location: str) -> StructType:
+    columns: dict[str, StructField] = {}
+    for schema in schemas:
+        for column in schema:
+            if columns.setdefault(column.name, column).dataType != column.dataType:
+                raise SchemaError(f"{location}: {_TYPES_DIFFER}")
+    return StructType(list(columns.values()))

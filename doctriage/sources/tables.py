@@ -68,12 +68,16 @@ class Versions:
 
     def read_folder(self, folder: str) -> DataFrame:
         """The rows of one version, with the schema and column order in which they were written."""
+        marker, schema = self._marker(folder), self.schema_of(folder)
+        rows = self.spark.read.load(folder, marker["format"], schema, **marker["options"])
+        return rows.select(*schema.names)
+
+    def schema_of(self, folder: str) -> StructType:
+        """The schema in which one version was written, without a look at its data files."""
         marker = self._marker(folder)
         if "schema" not in marker:
             raise ValueError(f"{folder} holds files, such as a model, rather than rows")
-        schema = StructType.fromJson(marker["schema"])
-        rows = self.spark.read.load(folder, marker["format"], schema, **marker["options"])
-        return rows.select(*schema.names)
+        return StructType.fromJson(marker["schema"])
 
     def store(
         self, rows: DataFrame, *, version: int | None = None, partition_by: Sequence[str] = ()

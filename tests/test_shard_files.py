@@ -6,9 +6,11 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from doctriage.plans import crawl, ingest
+from doctriage.jobs.shards import unify_shards
+from doctriage.plans import crawl, ingest, ranking
 from doctriage.sources import mounted
-from doctriage.sources.shard_files import SHARD_FOLDERS, by_shard, store_shards
+from doctriage.sources.schemas import CORPUS, SchemaError
+from doctriage.sources.shard_files import SHARD_FOLDERS, by_shard, read_shards, store_shards
 from doctriage.sources.tables import Table
 from tests.support import rows
 
@@ -47,6 +49,7 @@ def test_shards_lie_where_spark_would_put_them(spark, records, output):
     records.write.partitionBy(*SHARD_FOLDERS).parquet(f"{output}/by_spark")
     assert folders_of(f"{output}/shards") == folders_of(f"{output}/by_spark")
     rows.assert_same_rows(table.read(), records)
+    rows.assert_same_rows(read_shards(table), records)
 
 
 def test_shards_reach_storage_that_is_not_mounted(spark, records, tmp_path):
@@ -56,6 +59,7 @@ def test_shards_reach_storage_that_is_not_mounted(spark, records, tmp_path):
     store_shards(records, table)
     assert len(folders_of(tmp_path / "shards")) == 3 * len(NAMES)
     rows.assert_same_rows(table.read(), records)
+    rows.assert_same_rows(read_shards(table), records)
 
 
 def test_a_task_that_dies_within_a_file_doubles_no_row(spark, records, output, monkeypatch):
@@ -72,3 +76,55 @@ def test_a_task_that_dies_within_a_file_doubles_no_row(spark, records, output, m
     store_shards(records, table)
     assert list(Path(output).rglob(".draft-*"))
     rows.assert_same_rows(table.read(), records)
+    rows.assert_same_rows(read_shards(table), records)
+
+
+def one_record_per_run(spark, runs):
+    empty = {column.name: F.lit(None).cast(column.dataType) for column in CORPUS}
+    known = {"pdf_id": F.col("run_id"), "worker": F.lit(1), "shard_name": F.lit("scrape_1")}
+    return by_shard(spark.range(runs).toDF("run_id").withColumns({**empty, **known}), "pdf_id")
+
+
+def test_more_shards_take_no_more_tasks_to_unify(spark, tmp_path):
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+
+    def most_tasks_in_a_stage(runs):
+        output = f"{tmp_path}/{runs}"
+        store_shards(one_record_per_run(spark, runs), Table(spark, f"{output}/shards"))
+        context.setLocalProperty("spark.jobGroup.id", output)
+        try:
+            corpus = unify_shards(spark, [f"{output}/shards"], output)
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        rows.assert_same_rows(corpus.select("run_id", "pdf_id"), [(n, n) for n in range(runs)])
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(output))
+        stages = (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds)
+        return max(stage.numTasks for stage in stages if stage)
+
+    assert most_tasks_in_a_stage(400) == most_tasks_in_a_stage(40)
+
+
+def test_a_mistyped_file_among_published_shards_is_refused(spark, output):
+    shards = one_record_per_run(spark, 2)
+    store_shards(shards, Table(spark, f"{output}/shards"))
+    mistyped = shards.drop(*SHARD_FOLDERS).withColumn("num_pages", F.lit("3"))
+    mistyped.write.parquet(f"{output}/shards/run_id=9/shard_name=other_1")
+    with pytest.raises(SchemaError, match="different types"):
+        unify_shards(spark, [f"{output}/shards"], output)
+
+
+def test_a_crawl_unifies_its_shards_without_listing_them_centrally(
+    spark, small_folder, output, monkeypatch
+):
+    listed, store = {}, Table.store
+
+    def note_files(table, frame, **options):
+        listed[Path(table.location).name] = frame.inputFiles()
+        return store(table, frame, **options)
+
+    monkeypatch.setattr(Table, "store", note_files)
+    ranking.crawl_to_form_pages(spark, small_folder, output)
+    assert listed["corpus"] == []
+    collected = Table(spark, f"{output}/collected").read().select(*CORPUS.names)
+    assert not collected.isEmpty()
+    rows.assert_same_rows(Table(spark, f"{output}/corpus").read(), collected)
