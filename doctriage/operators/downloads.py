@@ -82,7 +82,7 @@ def with_last_download(pdf_links: DataFrame, downloads: DataFrame) -> DataFrame:
     last = F.max(F.struct("downloaded_at", "download_id")).download_id.alias("download_id")
     links = stage(pdf_links.join(downloads.groupBy(*key).agg(last), key, "left"))
     wanted = lookup_join(downloads, links.select("download_id").dropna(), ["download_id"], "semi")
-    extracted = extract_text(wanted).select(
+    extracted = extract_text(spread(wanted, chosen_from=downloads)).select(
         *key, *EXTRACTED_COLUMNS, F.col("verdict").alias("status")
     )
     return links.join(extracted, key, "left").fillna("missing", ["status"])

@@ -11,10 +11,14 @@ SMALL_INPUT_BYTES_PER_CORE = 16 * 1024 * 1024
 _FEW_FILES = 64
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal the rows of a few small files out to all cores. Any other input is left alone."""
+def spread(rows: DataFrame, *, chosen_from: DataFrame | None = None) -> DataFrame:
+    """Deal the rows of a few small files out to all cores. Any other input is left alone.
+
+    If a join has ``chosen_from`` a table which rows to keep, only the files of that table count.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = None if rows.isStreaming else files.input_bytes(rows, min(cores - 1, _FEW_FILES))
+    source = rows if chosen_from is None else chosen_from
+    size = None if rows.isStreaming else files.input_bytes(source, min(cores - 1, _FEW_FILES))
     if size is None or size > cores * SMALL_INPUT_BYTES_PER_CORE:
         return rows
     return rows.repartition(cores)

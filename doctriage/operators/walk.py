@@ -1,8 +1,12 @@
 """Breadth-first search from the start page of every run at once, to any depth.
 
-The links are laid out once. Each level joins only the pages of the level before it to them, and is
-stored with a pointer from each page to its parent. PDFs lead nowhere, so they are looked up once,
-at the end.
+The links are laid out by page. Each level joins only the pages of the level before it to them, and
+is stored with a pointer from each page to its parent. PDFs lead nowhere, so they are looked up
+once, at the end.
+
+Most pages lie near the start, and a few chains go on for many levels. So when the levels thin out,
+the links are narrowed to those that can still lead to a new page. Later levels then read neither
+the other links nor the pages found until then.
 """
 
 from __future__ import annotations
@@ -17,7 +21,7 @@ from pyspark.sql import functions as F
 
 from doctriage.operators.joins import broadcast_limit, fits_in, lookup_join
 from doctriage.operators.link_layout import SOURCE, laid_out
-from doctriage.operators.links import PAGE_KEY
+from doctriage.operators.links import PAGE_KEY, of_runs
 from doctriage.sources.scratch import stage
 
 Keep = Callable[[str, Callable[[], DataFrame]], DataFrame]
@@ -25,6 +29,11 @@ Keep = Callable[[str, Callable[[], DataFrame]], DataFrame]
 # This many levels are merged into one table, and so are this many such tables, and so on.
 _TABLES_PER_MERGE = 8
 
+# Narrowing the links pays once they have led to this many pages, and the newest level holds less
+# than this share of them.
+PAGES_BEFORE_NARROWING = 100_000
+_THIN_LEVEL_SHARE = 1 / 8
+
 _log = logging.getLogger(__name__)
 
 
@@ -60,22 +69,35 @@ def walk(
     )
     level = keep("walk/level0", lambda: starts)
     spend = (lambda pages: pages) if page_budget is None else _spending(level)
-    tables = [level]
-    with laid_out(edges.filter(~F.col("is_pdf")).drop("is_pdf")) as follow:
-
-        def next_level() -> DataFrame:
-            frontier = spend(level).select("run_id", F.col("url").alias("from_page"), "pages_left")
-            return _unseen(follow(frontier), _union(tables)).withColumn("depth", F.lit(depth))
-
-        for depth in itertools.count(1):
-            level = keep(f"walk/level{depth}", next_level)
-            if level.isEmpty():
-                break
-            _log.info("walked to depth %d", depth)
-            tables.append(level)
-            _merge_newest(tables, depth + 1)
-
-    pages = _union(tables).drop("pages_left")
+    open_links = edges.filter(~F.col("is_pdf")).drop("is_pdf")
+    settled, tables, depths = [], [level], itertools.count(1)
+
+    def next_level() -> DataFrame:
+        frontier = spend(level).select("run_id", F.col("url").alias("from_page"), "pages_left")
+        return _unseen(follow(frontier), _union(tables)).withColumn("depth", F.lit(depth))
+
+    def narrowed() -> DataFrame:
+        return _links_ahead(open_links, spend(level), _union([*tables, level]))
+
+    while True:
+        with laid_out(open_links) as follow:
+            found = 0
+            for levels, depth in enumerate(depths, start=2):
+                level = keep(f"walk/level{depth}", next_level)
+                size = level.count()
+                found += size
+                if not size or found >= max(PAGES_BEFORE_NARROWING, size / _THIN_LEVEL_SHARE):
+                    break
+                _log.info("walked to depth %d", depth)
+                tables.append(level)
+                _merge_newest(tables, levels)
+        settled += tables
+        if not size:
+            break
+        _log.info("walked to depth %d, narrowing the links", depth)
+        open_links, tables = keep(f"walk/links{depth}", narrowed), [level]
+
+    pages = _union(settled).drop("pages_left")
     pdfs = _first_pdf_links(edges.filter("is_pdf"), pages).withColumn("is_pdf", F.lit(True))
     return pages.withColumn("is_pdf", F.lit(False)).unionByName(pdfs)
 
@@ -121,6 +143,13 @@ def _unseen(links: DataFrame, seen: DataFrame) -> DataFrame:
     return both.groupBy(*PAGE_KEY).agg(*firsts).filter(F.isnull("depth"))
 
 
+def _links_ahead(links: DataFrame, frontier: DataFrame, seen: DataFrame) -> DataFrame:
+    """The links of the runs that still have a ``frontier``, to pages that are not yet ``seen``."""
+    walking = stage(frontier.select("run_id").distinct())
+    behind = stage(of_runs(seen.select(*PAGE_KEY), walking).hint("rebalance"))
+    return lookup_join(of_runs(links, walking), behind, PAGE_KEY, "anti").hint("rebalance")
+
+
 def _merge_newest(tables: list[DataFrame], levels: int) -> None:
     while levels % _TABLES_PER_MERGE == 0:
         newest = _union(tables[-_TABLES_PER_MERGE:])

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from doctriage.operators import joins, link_layout, ordering, pagerank, reports
+from doctriage.operators import downloads, joins, link_layout, ordering, pagerank, reports
+from doctriage.operators import walk as walking
 from doctriage.operators.partitions import spread
 from doctriage.operators.walk import walk, with_paths
 from doctriage.sources.scratch import stage
@@ -142,6 +143,26 @@ def test_only_small_files_are_spread(spark, tmp_path, monkeypatch):
     assert spread(stored) is stored
 
 
+def test_downloads_in_one_file_are_spread_however_many_files_list_them(spark, monkeypatch):
+    read_pdfs, shares = downloads.read_pdfs, []
+
+    def measured(files):
+        shares.append(largest_partition_share(files))
+        return read_pdfs(files)
+
+    monkeypatch.setattr(downloads, "read_pdfs", measured)
+    links = spark.range(0, 4000, 1, 80).selectExpr("1L AS run_id", "string(id) AS pdf_url")
+    failures = links.selectExpr(
+        "*",
+        "bigint(pdf_url) AS download_id",
+        "timestamp_ntz'2025-03-01 00:00:00' AS downloaded_at",
+        "404 AS http_status",
+        "binary('') AS body",
+    )
+    downloads.with_last_download(links, stage(failures.coalesce(1)))
+    assert max(shares) < 1.5 / spark.sparkContext.defaultParallelism
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -210,3 +231,39 @@ def test_a_walk_ends_with_the_level_that_spends_its_budget(
     set_option("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
     found = walk(*chain(spark, 1000), page_budget=F.lit(budget)).select("depth")
     rows.assert_same_rows(found, [(depth,) for depth in range(budget)])
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["10MB", "-1"])
+def test_deep_levels_leave_the_links_and_pages_near_the_start_behind(
+    spark, set_option, monkeypatch, broadcast_bytes
+):
+    set_option("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
+    # Forty pages link to each other, and one of them starts a chain that also links back to them.
+    wide, deep = [f"w{number:02d}" for number in range(40)], ["d2", "d3", "d4"]
+    pairs = [(page, url) for page in ["start", *wide, *deep] for url in ["start", *wide]]
+    pairs += [("w07", "d2"), ("d2", "d3"), ("d3", "d2"), ("d3", "d4"), ("d4", "a.pdf")]
+    links = spark.createDataFrame(
+        [(run, page, url, url == "a.pdf") for run in (1, 2) for page, url in pairs],
+        "run_id long, from_page string, url string, is_pdf boolean",
+    )
+    runs = spark.range(1, 3).selectExpr("id AS run_id", "'start' AS start_page")
+    laid_out, unseen, links_held, pages_held = walking.laid_out, walking._unseen, [], []
+
+    def counting_links(links):
+        links_held.append(links.count())
+        return laid_out(links)
+
+    def counting_pages(links, seen):
+        pages_held.append(seen.count())
+        return unseen(links, seen)
+
+    monkeypatch.setattr(walking, "laid_out", counting_links)
+    monkeypatch.setattr(walking, "_unseen", counting_pages)
+    monkeypatch.setattr(walking, "PAGES_BEFORE_NARROWING", 10, raising=False)
+    found = walk(runs, links, page_budget=F.when(F.col("run_id") == 1, 100).otherwise(42))
+
+    near = [("start", None, 0), *((url, "start", 1) for url in wide), ("d2", "w07", 2)]
+    far = [("d3", "d2", 3), ("d4", "d3", 4), ("a.pdf", "d4", 5)]
+    expected = [(1, *page) for page in near + far] + [(2, *page) for page in near]
+    rows.assert_same_rows(found.select("run_id", "url", "from_page", "depth"), expected)
+    assert links_held[1:] == [2] and pages_held[2:] == [2, 3, 4]
