@@ -33,6 +33,7 @@ _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 _ESCAPED_IN_FOLDERS = re.compile(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 
 _ROWS_PER_BATCH = 1024
+_BYTES_PER_BATCH = 4 * 1024 * 1024
 
 
 def write_partitioned(rows: DataFrame, partition_by: Sequence[str], path: str) -> None:
@@ -91,15 +92,19 @@ def _write_file(folder: Path, pieces: Iterator[pa.RecordBatch]) -> None:
 def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Like ``spark.read.schema(schema).parquet(path)``, for reading all files in full."""
     fields = to_arrow_schema(schema.toNullable())
+    wanted, depth = list(fields), os.path.join(path, "").count(os.sep)
+
+    def rows_of(name: str) -> Iterator[pa.RecordBatch]:
+        in_folders = dict(map(_folder_value, name.split(os.sep)[depth:-1]))
+        with pa.OSFile(name) as file:
+            reader = pq.ParquetFile(file, pre_buffer=False, page_checksum_verification=True)
+            for rows in reader.iter_batches(_ROWS_PER_BATCH, use_threads=False):
+                stored = dict(zip(rows.schema.names, rows.columns))
+                columns = [_column(field, stored, in_folders, len(rows)) for field in wanted]
+                yield pa.RecordBatch.from_arrays(columns, schema=fields)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for name in _strings(batches):
-            in_folders = dict(map(_folder_value, Path(name).relative_to(path).parts[:-1]))
-            with pa.OSFile(name) as file:
-                reader = pq.ParquetFile(file, page_checksum_verification=True)
-                for rows in reader.iter_batches(_ROWS_PER_BATCH, use_threads=False):
-                    columns = [_column(rows, field, in_folders) for field in fields]
-                    yield pa.record_batch(columns, fields.names)
+        return _gathered(itertools.chain.from_iterable(map(rows_of, _strings(batches))))
 
     return _files(spark, path).mapInArrow(read, schema.toNullable())
 
@@ -115,13 +120,28 @@ def file_schemas(spark: SparkSession, path: str) -> list[StructType]:
     return [StructType.fromJson(json.loads(schema)) for (schema,) in found]
 
 
-def _column(rows: pa.RecordBatch, field: pa.Field, in_folders: dict[str, str | None]) -> pa.Array:
+def _column(
+    field: pa.Field, stored: dict[str, pa.Array], in_folders: dict[str, str | None], length: int
+) -> pa.Array:
     """A column from the file or else from the names of its folders; null if neither has it."""
-    if field.name in rows.schema.names:
-        stored = rows[field.name]
+    if field.name in stored:
+        values = stored[field.name]
     else:
-        stored = pa.repeat(pa.scalar(in_folders.get(field.name), pa.string()), len(rows))
-    return stored if stored.type == field.type else stored.cast(field.type)
+        values = pa.repeat(pa.scalar(in_folders.get(field.name), pa.string()), length)
+    return values if values.type == field.type else values.cast(field.type)
+
+
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Small batches joined into larger ones, since handing one to Spark has a fixed cost."""
+    held, rows, size = [], 0, 0
+    for batch in batches:
+        held.append(batch)
+        rows, size = rows + len(batch), size + batch.get_total_buffer_size()
+        if rows >= _ROWS_PER_BATCH or size >= _BYTES_PER_BATCH:
+            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+            held, rows, size = [], 0, 0
+    if held:
+        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
 
 
 def _folder_value(name: str) -> tuple[str, str | None]:

@@ -2,12 +2,14 @@
 
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from doctriage.jobs.shards import unify_shards
 from doctriage.plans import crawl, ingest, ranking
+from doctriage.session import shuffle_partitions
 from doctriage.sources import mounted
 from doctriage.sources.schemas import CORPUS, SchemaError
 from doctriage.sources.shard_files import SHARD_FOLDERS, by_shard, read_shards, store_shards
@@ -128,3 +130,28 @@ def test_a_crawl_unifies_its_shards_without_listing_them_centrally(
     collected = Table(spark, f"{output}/collected").read().select(*CORPUS.names)
     assert not collected.isEmpty()
     rows.assert_same_rows(Table(spark, f"{output}/corpus").read(), collected)
+
+
+def test_small_shards_reach_spark_in_few_batches(spark, output, monkeypatch):
+    table, shards = Table(spark, f"{output}/shards"), one_record_per_run(spark, 400)
+    store_shards(shards, table)
+    handed_over, map_in_arrow = spark.sparkContext.accumulator(0), type(shards).mapInArrow
+
+    def counting(frame, function, schema):
+        def counted(batches):
+            for batch in function(batches):
+                handed_over.add(int("pdf_id" in batch.schema.names))
+                yield batch
+
+        return map_in_arrow(frame, counted, schema)
+
+    monkeypatch.setattr(type(shards), "mapInArrow", counting)
+    rows.assert_same_rows(read_shards(table), shards)
+    assert 0 < handed_over.value <= shuffle_partitions(spark)
+
+
+def test_shards_of_long_texts_are_gathered_in_batches_of_bounded_size():
+    texts = [letter * 2**20 for letter in "abcdefghij"]
+    batches = list(mounted._gathered(pa.record_batch({"text": [text]}) for text in texts))
+    assert [len(batch) for batch in batches] == [4, 4, 2]
+    assert pa.Table.from_batches(batches)["text"].to_pylist() == texts
