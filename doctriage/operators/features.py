score_site_batches: shuffle word counts, not weighted doubles

Symptom: Scoring a 57 MB corpus site by site shuffled 155 MB.
Evidence: The join to the sites' weights read 100 MB of that. Counts were multiplied by the coefficients first, so each used bucket travelled as an int and a double that hardly compresses.
Fix: Send buckets as smallint and counts as int, and look up the coefficient after the join. The arithmetic keeps its order, so scores do not change.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 632 -> 598 s, shuffle 1.77 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 705 -> 137 MB; at 6 GB of input CPU 2281 -> 1966 s, shuffle 10.40 -> 3.67 GB, spill 1.37 -> 0.00 GB, read 3.37 -> 3.37 GB, longest task 24 -> 25 s, peak JVM execution memory of a task 1242 -> 210 MB; with hot keys, at 1 GB of input CPU 619 -> 707 s, shuffle 1.77 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 15 -> 22 s, peak JVM execution memory of a task 705 -> 137 MB.

@@ -33,6 +33,11 @@ def buckets_of(vector: str) -> Column:
     return F.unwrap_udt(vector)["indices"]
 
 
+def short_buckets_of(vector: str) -> Column:
+    """``buckets_of`` in the narrowest type that holds every bucket, for rows that are shuffled."""
+    return buckets_of(vector).cast("array<smallint>")
+
+
 def values_of(vector: str) -> Column:
     """The values of a sparse vector column, in the order of ``buckets_of``."""
     return F.unwrap_udt(vector)["values"]
@@ -161,6 +166,12 @@ def per_bucket(spark: SparkSession, **vectors: np.ndarray) -> DataFrame:
     return spark.createDataFrame(pa.table({"bucket": buckets, **vectors}))
 
 
+def as_array(spark: SparkSession, vector: np.ndarray) -> Column:
+    """A fixed-width vector as a constant array, to be indexed by bucket."""
+    # A literal would spell out all of its entries in every description of the plan.
+    return spark.createDataFrame(pa.table({"vector": [vector]})).scalar()
+
+
 def bucket_statistics(counted: DataFrame) -> DataFrame:
     """Occurrences, document frequency and IDF of every bucket, with the number of documents."""
     entries = F.arrays_zip(

@@ -80,15 +80,20 @@ def score_within_batches(documents: DataFrame, model: FormModel, batch: str) ->
     counted, frequencies = features.count_and_fit(numbered, model.stop_words)
     scored = with_probability(counted, model.with_frequencies(frequencies))
     kept = [name for name in scored.columns if name != "counts"]
-    vectors = features.scaled(scored, model.coefficients, "_parts").select(
-        *kept, buckets_of("_parts").alias("_buckets"), values_of("_parts").alias("_parts")
+    # The join may shuffle these. Small integers compress well; their products with weights do not.
+    vectors = scored.select(
+        *kept,
+        features.short_buckets_of("counts").alias("_buckets"),
+        values_of("counts").cast("array<int>").alias("_uses"),
     )
     weights = checkpoint(features.idf_per_group(counted, batch))
     joined = lookup_join(vectors, weights, [batch], "left", keys_like=counted)
 
     # An array function in place of the generator would copy the batch's weights for each document.
     entries = joined.select("*", F.posexplode_outer("_buckets").alias("_index", "_bucket"))
-    part = F.col("_parts")[F.col("_index")] * features.idf_of(F.col("idf"), F.col("_bucket"))
+    coefficient = features.as_array(documents.sparkSession, model.coefficients)[F.col("_bucket")]
+    idf = features.idf_of(F.col("idf"), F.col("_bucket"))
+    part = F.col("_uses")[F.col("_index")] * coefficient * idf
     log_odds = F.coalesce(F.sum(part), F.lit(0.0)) + model.intercept
     return entries.groupBy(*kept).agg(probability(log_odds).alias("batch_prob")).drop("_document")
 
