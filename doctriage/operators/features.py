score_site_batches: gather small sites before counting their buckets

Symptom: Fitting each site's document frequencies caused half of the remaining 92 MB of shuffle and the largest tasks.
Evidence: Small sites repeat few buckets, so partial aggregation still left 5,639,143 (site, bucket) rows: 44 MB shuffled, and 101 MB in a task on either side.
Fix: Shuffle one bucket list per document of a small site, then count and build its weights in that task. Large sites are still counted where their documents lie, so no task gets a whole one.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 632 -> 598 s, shuffle 1.77 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 705 -> 137 MB; at 6 GB of input CPU 2281 -> 1966 s, shuffle 10.40 -> 3.67 GB, spill 1.37 -> 0.00 GB, read 3.37 -> 3.37 GB, longest task 24 -> 25 s, peak JVM execution memory of a task 1242 -> 210 MB; with hot keys, at 1 GB of input CPU 619 -> 707 s, shuffle 1.77 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 15 -> 22 s, peak JVM execution memory of a task 705 -> 137 MB.

@@ -1,7 +1,8 @@
 """Hashed TF-IDF features.
 
 A document stays one row throughout: its tokens become a sparse vector of counts, which is scaled
-by a fixed-width weight vector. Only the 10,000 document frequencies are ever shuffled.
+by a fixed-width weight vector. Only the 10,000 document frequencies are shuffled, unless they are
+fitted per group.
 """
 
 from __future__ import annotations
@@ -18,7 +19,9 @@ from pyspark.sql import functions as F
 
 from doctriage.functions import text
 from doctriage.model import MIN_DOC_FREQ, NUM_BUCKETS, DocumentFrequencies
+from doctriage.operators.joins import split_by_hot_keys
 from doctriage.operators.partitions import spread
+from doctriage.session import shuffle_partitions
 from doctriage.sources.scratch import checkpoint
 
 # Every document counts towards this extra bucket, so one aggregate also counts the documents.
@@ -27,6 +30,10 @@ ALL_DOCUMENTS = -1
 # Spark searches a map from its start, so weights per bucket are split into this many short maps.
 _MAP_PARTS = 100
 
+# A task that counts whole groups holds both the partial and the final counts, so it gets only
+# a fraction of an ordinary shuffle partition.
+_TASKS_PER_PARTITION = 4
+
 
 def buckets_of(vector: str) -> Column:
     """The buckets that a sparse vector column uses, ascending."""
@@ -84,12 +91,31 @@ def bucket_doc_freq(counted: DataFrame, *group: str) -> DataFrame:
     return held.groupBy(*group, "bucket").agg(F.count("*").alias("doc_freq"))
 
 
-def idf_per_group(counted: DataFrame, group: str) -> DataFrame:
+def idf_per_group(
+    counted: DataFrame, group: str, *, keys_like: DataFrame | None = None
+) -> DataFrame:
     """One row per group whose documents give any bucket a weight, with all of them as ``idf``.
 
     A row holds at most 10,001 weights, however large its group is. Read them with ``idf_of``.
+
+    Large groups are counted where their documents lie. Small ones repeat too few buckets for that
+    to shrink them, so their documents are brought together first, each as one list of buckets.
+    The sizes of the groups are estimated from ``keys_like`` if that is cheaper to read.
     """
-    common = bucket_doc_freq(counted, group).filter(F.col("doc_freq") >= MIN_DOC_FREQ)
+    large, small = split_by_hot_keys(counted, [group], keys_like=keys_like)
+    small_doc_freq = (
+        small.select(group, short_buckets_of("counts").alias("buckets"))
+        .repartition(_TASKS_PER_PARTITION * shuffle_partitions(counted.sparkSession), group)
+        .withColumn("bucket", F.explode(F.array_append("buckets", ALL_DOCUMENTS)))
+        .groupBy(group, "bucket")
+        .agg(F.count("*").alias("doc_freq"))
+    )
+    large_idf = _idf_maps(bucket_doc_freq(large, group), group)
+    return large_idf.unionByName(_idf_maps(small_doc_freq, group))
+
+
+def _idf_maps(doc_freq: DataFrame, group: str) -> DataFrame:
+    common = doc_freq.filter(F.col("doc_freq") >= MIN_DOC_FREQ)
     documents = F.max("doc_freq").over(Window.partitionBy(group))
 
     def as_map(key: str) -> Column:

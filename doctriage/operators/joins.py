@@ -58,6 +58,18 @@ def lookup_join(
     return facts.join(table.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def split_by_hot_keys(
+    rows: DataFrame, keys: Sequence[str], *, keys_like: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of the hot keys, and all others, which are safe to partition by key.
+
+    All rows of a key, also of a null one, are on one side. ``keys_like`` is as in ``lookup_join``.
+    """
+    hot_keys = F.broadcast(_hot_keys(rows if keys_like is None else keys_like, list(keys)))
+    is_hot = F.xxhash64(*keys) == hot_keys["_key"]
+    return rows.join(hot_keys, is_hot, "semi"), rows.join(hot_keys, is_hot, "anti")
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are off."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()

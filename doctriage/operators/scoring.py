@@ -86,8 +86,9 @@ def score_within_batches(documents: DataFrame, model: FormModel, batch: str) ->
         features.short_buckets_of("counts").alias("_buckets"),
         values_of("counts").cast("array<int>").alias("_uses"),
     )
-    weights = checkpoint(features.idf_per_group(counted, batch))
-    joined = lookup_join(vectors, weights, [batch], "left", keys_like=counted)
+    batches = checkpoint(counted.select(batch))
+    weights = checkpoint(features.idf_per_group(counted, batch, keys_like=batches))
+    joined = lookup_join(vectors, weights, [batch], "left", keys_like=batches)
 
     # An array function in place of the generator would copy the batch's weights for each document.
     entries = joined.select("*", F.posexplode_outer("_buckets").alias("_index", "_bucket"))

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from doctriage.model import NUM_BUCKETS, FormModel
-from doctriage.operators import joins, scoring
+from doctriage.operators import features, joins, scoring
+from doctriage.sources.scratch import checkpoint
 from tests.support import rows
 
 MODEL = FormModel(-0.25, np.random.default_rng(0).normal(0, 0.05, NUM_BUCKETS), ("the",))
@@ -43,10 +44,10 @@ def shuffled_bytes(set_option):
     return measure
 
 
-@pytest.mark.parametrize("broadcast_bytes", ["10MB", "-1"])
-def test_a_batch_scores_as_if_it_were_alone(spark, set_option, broadcast_bytes):
+@pytest.mark.parametrize("broadcast_bytes, without_site", [("10MB", 9), ("-1", 9), ("-1", 500)])
+def test_a_batch_scores_as_if_it_were_alone(spark, set_option, broadcast_bytes, without_site):
     set_option("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
-    sizes = {"large": 1500, "small": 12, "": 8, None: 9}
+    sizes = {"large": 1500, "small": 12, "": 8, None: without_site}
     listed = [
         (number, site, f"w{number % 2} w{number % 3} w{number % 3} w{number % 50}")
         for site, size in sizes.items()
@@ -72,3 +73,19 @@ def test_documents_meet_their_weights_at_a_few_bytes_per_word(spark, shuffled_by
     listed = [(number, f"site{number % 100}", made_up_text(number)) for number in range(1000)]
     scored = scoring.score_within_batches(spark.createDataFrame(listed, COLUMNS), MODEL, "site")
     assert 0 < shuffled_bytes(scored) < 4 * WORDS_PER_TEXT * len(listed)
+
+
+def test_small_batches_are_counted_without_shuffling_a_row_per_word(spark, shuffled_bytes):
+    listed = [(number, f"site{number % 100}", made_up_text(number)) for number in range(1000)]
+    counted = features.term_counts(spark.createDataFrame(listed, COLUMNS), ())
+    weights = features.idf_per_group(counted, "site")
+    assert 0 < shuffled_bytes(weights) < 3 * WORDS_PER_TEXT * len(listed)
+
+
+def test_a_large_batch_is_counted_where_its_documents_lie(spark, shuffled_bytes):
+    def shuffled_for(copies):
+        columns = {"site": F.lit("large"), "text": F.lit(made_up_text(0))}
+        documents = checkpoint(spark.range(0, copies, 1, 4).withColumns(columns))
+        return shuffled_bytes(features.idf_per_group(features.term_counts(documents, ()), "site"))
+
+    assert shuffled_for(2000) < 1.2 * shuffled_for(200)
