@@ -53,10 +53,9 @@ def import_and_score(
     """
     shards = read_parquet_shards(spark, locations, convert_types=convert_types)
     corpus = publish(shards.select(*CORPUS.names), f"{output}/corpus")
-    scored = scoring.score(cleaning.scoring_documents(corpus), model.with_frequencies(None))
-    unscored = corpus.filter(~cleaning.longer_than(cleaning.SCORING_LENGTH).eqNullSafe(True))
+    flagged = cleaning.scoring_documents(corpus, flag="is_document")
+    scored = scoring.score(flagged, model.with_frequencies(None), flag="is_document")
     rows = scoring.with_prediction(scored).select("pdf_id", *reports.RESULT_COLUMNS)
-    rows = rows.unionByName(unscored.drop("text"), allowMissingColumns=True)
     scores = publish(rows, f"{output}/scores")
     publish_csv(reports.result_list(scores.dropna(subset="prob")), f"{output}/results")
     return scores

@@ -18,9 +18,13 @@ def longer_than(length: int) -> Column:
     return (F.octet_length("text") > 4 * length) | (F.length("text") > length)
 
 
-def usable(rows: DataFrame, length: int) -> DataFrame:
-    """The rows whose extraction succeeded and gave more than ``length`` code points."""
-    return rows.filter(F.col("text").isNotNull() & longer_than(length))
+def usable(rows: DataFrame, length: int, *, flag: str | None = None) -> DataFrame:
+    """The rows whose extraction succeeded and gave more than ``length`` code points.
+
+    With ``flag``, the others stay too, and are false in a new boolean column of that name.
+    """
+    is_usable = F.col("text").isNotNull() & longer_than(length)
+    return rows.withColumn(flag, is_usable) if flag else rows.filter(is_usable)
 
 
 def with_label(rows: DataFrame) -> DataFrame:
@@ -38,6 +42,6 @@ def training_documents(corpus: DataFrame) -> DataFrame:
     return with_label(usable(corpus, TRAINING_LENGTH))
 
 
-def scoring_documents(rows: DataFrame) -> DataFrame:
-    """The rows with enough text to be given a score."""
-    return usable(rows, SCORING_LENGTH)
+def scoring_documents(rows: DataFrame, *, flag: str | None = None) -> DataFrame:
+    """The rows with enough text to be given a score; ``flag`` is as in ``usable``."""
+    return usable(rows, SCORING_LENGTH, flag=flag)

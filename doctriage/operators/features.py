@@ -149,14 +149,15 @@ def fit_frequencies(counted: DataFrame) -> DocumentFrequencies:
 
 
 def count_and_fit(
-    documents: DataFrame, stop_words: Sequence[str]
+    documents: DataFrame, stop_words: Sequence[str], *, flag: str | None = None
 ) -> tuple[DataFrame, DocumentFrequencies]:
     """The ``term_counts`` of the documents and their frequencies, reading the texts once.
 
-    Every other column is stored along with the counts, so select the ones you need first.
+    Every other column is stored along with the counts, so select the ones you need first. If
+    ``flag`` names a boolean one, only the rows in which it is true count towards the frequencies.
     """
     counted = checkpoint(term_counts(documents, stop_words))
-    return counted, fit_frequencies(counted)
+    return counted, fit_frequencies(counted.filter(F.col(flag)) if flag else counted)
 
 
 def scaled(counted: DataFrame, weights: np.ndarray, name: str) -> DataFrame:

@@ -42,18 +42,24 @@ def with_probability(counted: DataFrame, model: FormModel, name: str = "prob") -
     return with_log_odds(counted, model, name).withColumn(name, probability(F.col(name)))
 
 
-def score(documents: DataFrame, model: FormModel) -> DataFrame:
+def score(documents: DataFrame, model: FormModel, *, flag: str | None = None) -> DataFrame:
     """Replace ``text`` by ``prob``.
 
     With document frequencies in the model this is a plain map, and works on streams. Without
     them, they are fitted on these documents first, so a score depends on its batch.
+
+    If ``flag`` names a boolean column, rows in which it is not true are only carried along: they
+    affect no score, and their ``prob`` is null.
     """
+    if flag:
+        documents = documents.withColumn("text", F.when(F.col(flag), F.col("text")).otherwise(""))
     if model.frequencies is None:
-        counted, frequencies = features.count_and_fit(documents, model.stop_words)
+        counted, frequencies = features.count_and_fit(documents, model.stop_words, flag=flag)
         model = model.with_frequencies(frequencies)
     else:
         counted = features.term_counts(documents, model.stop_words)
-    return with_probability(counted, model).drop("counts")
+    scored = with_probability(counted, model).drop("counts")
+    return scored.withColumn("prob", F.when(F.col(flag), F.col("prob"))) if flag else scored
 
 
 def score_with_spark_ml(documents: DataFrame, model: Transformer | None) -> DataFrame:

@@ -221,6 +221,41 @@ def test_the_corpus_is_read_once_for_both_sides_of_the_split(data, output):
     assert reads.value == data.table("pdf_corpus").count()
 
 
+def test_an_imported_corpus_is_read_once_for_scored_and_unscored_rows(
+    spark, data, output, monkeypatch
+):
+    publish, reads = score.publish, {}
+
+    def publish_and_count(frame, location):
+        stored, reads[location] = counting_reads(publish(frame, location))
+        return stored
+
+    monkeypatch.setattr(score, "publish", publish_and_count)
+    score.import_and_score(spark, [data.path("pdf_corpus")], data.model(), output)
+    assert reads[f"{output}/corpus"].value == data.table("pdf_corpus").count()
+
+
+@pytest.mark.parametrize("usable_copies, unusable_copies", [(5, 2), (0, 2), (0, 0)])
+def test_imported_rows_without_enough_text_are_kept_but_affect_no_score(
+    spark, output, tmp_path, usable_copies, unusable_copies
+):
+    # The texts are made up for the test.
+    usable = ["please sign and date this form", "minutes of the budget meeting", " " * 21]
+    unusable = [None, "", "sign this form".ljust(20), "📝" * 20]
+    records = [{"pdf_id": 1, "text": text} for text in usable * usable_copies]
+    records += [{"pdf_id": 1, "text": text, "num_pages": 3} for text in unusable * unusable_copies]
+    tables = {**awkward_crawl.tables(), "pdf_corpus": records}
+    data = DataFolder(spark, rows.write_folder(tmp_path / "data", tables))
+
+    scores = score.import_and_score(spark, [data.path("pdf_corpus")], data.model(), output)
+    assert_matches_statement(scores.dropna(subset="prob"), "score_corpus", data.location)
+    unscored = [(1, None, None, 3, None, None, None, None)] * len(unusable) * unusable_copies
+    rows.assert_same_rows(scores.filter(F.isnull("prob")), unscored)
+    rows.assert_same_rows(read_corpus(spark, f"{output}/corpus"), data.table("pdf_corpus"))
+    listed = [float(row["prob"]) for row in rows.read_report(f"{output}/results")]
+    assert len(listed) == len(usable) * usable_copies and listed == sorted(listed, reverse=True)
+
+
 def test_any_reader_finds_only_the_latest_run(
     spark, small_folder, awkward_folder, output, stopping_at
 ):
